@@ -1,0 +1,36 @@
+"""Runs a function on every micro-batch of a stream, with exactly-once effects."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from stocktide.storage.table import Progress
+
+
+def start_batches(
+    stream: DataFrame,
+    apply: Callable[[DataFrame, Progress], None],
+    checkpoint: str,
+    interval: timedelta | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a query that runs every ``interval``, or without one, until it has caught up.
+
+    Spark marks a batch as done only after ``apply`` returns, and offers it again after a failure.
+    ``apply`` gets a label to pass to its table writes, which then skip a batch they already hold.
+    """
+
+    def apply_labelled(batch: DataFrame, number: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, {f"stream {query_id}": number})
+
+    writer = stream.writeStream.foreachBatch(apply_labelled).outputMode(output_mode)
+    if interval is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
+    return writer.option("checkpointLocation", checkpoint).start()
