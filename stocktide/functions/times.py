@@ -19,6 +19,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def duration(span: timedelta) -> str:
+    """A duration as triggers, windows and watermarks take it."""
+    return f"{micros(span)} microseconds"
+
+
 def as_utc(moment: date | datetime) -> datetime:
     """A moment in UTC. A date means its midnight, and a time without a zone is UTC already."""
     if not isinstance(moment, datetime):
@@ -36,18 +41,30 @@ def month_start(day: date, months_later: int = 0) -> date:
 
 @dataclass(frozen=True)
 class Days:
-    """The days from ``first`` to ``last``, both included. An end that is left out is open."""
+    """The days of a run: those from ``first`` to ``last``, and among ``listed`` if that is given.
+
+    Both ends are included, and an end that is left out is open.
+    """
 
     first: date | None = None
     last: date | None = None
+    listed: tuple[date, ...] | None = None
 
     @classmethod
-    def only(cls, day: date) -> Days:
-        return cls(day, day)
+    def only(cls, *days: date) -> Days:
+        return cls(min(days, default=None), max(days, default=None), days)
+
+    @property
+    def is_single(self) -> bool:
+        return self.first is not None and self.first == self.last
 
     def include(self, day: str) -> Column:
-        from_first = F.col(day) >= self.first if self.first else F.lit(True)
-        return from_first & (F.col(day) <= self.last) if self.last else from_first
+        condition = F.lit(True) if self.listed is None else F.col(day).isin(list(self.listed))
+        if self.first:
+            condition &= F.col(day) >= self.first
+        if self.last:
+            condition &= F.col(day) <= self.last
+        return condition
 
 
 @dataclass(frozen=True)

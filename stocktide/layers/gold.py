@@ -19,7 +19,7 @@ from stocktide.functions.inventory import (
     value_at_cost,
 )
 from stocktide.functions.times import Days, utc_date
-from stocktide.operators.merge import clustered, replace_where
+from stocktide.operators.merge import clustered, replace_days
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 
@@ -95,8 +95,8 @@ class BusinessLayer:
 
     def rebuild_reported(self, positions: DataFrame, days: Days) -> None:
         """Rebuild one date or a range of them, and leave the other dates as they are."""
-        in_run = days.include("snapshot_date")
-        replace_where(self.reported, in_run, snapshot_from_positions(positions.where(in_run)))
+        snapshot = snapshot_from_positions(positions.where(days.include("snapshot_date")))
+        replace_days(self.reported, days, snapshot, *PAIR)
 
     def rebuild_derived(self, transactions: DataFrame, progress: Progress | None = None) -> None:
         """Rebuild all dates, since one late transaction changes every balance after it."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stocktide import schemas
 from stocktide.functions.times import Days
@@ -60,8 +59,7 @@ def silver_transactions(
     """Type, flag and deduplicate the raw transactions of each ingestion day in a range."""
     inputs = Inputs(spark, data_dir)
     layer = silver.CleanedLayer(Store(spark, store))
-    layer.clean_range(inputs.raw, inputs.warehouses, Days(first_day, last_day))
-    return layer.daily.read()
+    return layer.clean_days(inputs.raw, inputs.warehouses, Days(first_day, last_day))
 
 
 def silver_merge(
@@ -70,9 +68,9 @@ def silver_merge(
     """Upsert the cleaned days, load by load, into a table with one row per transaction."""
     inputs = Inputs(spark, data_dir)
     layer = silver.CleanedLayer(Store(spark, store))
-    cleaned = silver.clean_each_day(inputs.raw, inputs.warehouses)
     for days in in_loads(silver.ingestion_days(inputs.raw), loads):
-        layer.merge_load(cleaned.where(F.col("ingestion_date").between(days[0], days[-1])))
+        load = inputs.raw.where(Days(days[0], days[-1]).include("ingestion_date"))
+        layer.merge_load(silver.clean_across_days(load, inputs.warehouses))
     return layer.merged.read()
 
 

@@ -5,7 +5,7 @@ Only repeats are removed. Of the rows that share a transaction id, the one inges
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from stocktide.functions.text import parse_amount, parse_business_time, parse_id
 from stocktide.functions.times import Days
 from stocktide.operators.folds import latest_per_key
 from stocktide.operators.joins import lookup
-from stocktide.operators.merge import merge, replace_where
+from stocktide.operators.merge import merge, replace_days
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 
@@ -51,7 +51,7 @@ _ID = ("transaction_id",)
 
 def clean_each_day(raw: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Cleaned transactions, one per ingestion day and transaction id."""
-    return _clean(raw, warehouses, ("ingestion_date", *_ID))
+    return _clean(raw, warehouses, (*_ID, "ingestion_date"))
 
 
 def clean_across_days(raw: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -76,15 +76,10 @@ class CleanedLayer:
         self.daily = store.table("silver/daily_transactions", CLEANED, ["ingestion_date"])
         self.merged = store.table("silver/transactions", CLEANED)
 
-    def clean_range(self, raw: DataFrame, warehouses: DataFrame, days: Days) -> None:
-        """Clean one run date or a range of them, reading and replacing only those days' rows."""
+    def clean_days(self, raw: DataFrame, warehouses: DataFrame, days: Days) -> DataFrame:
+        """Clean one run date or several, reading and replacing only those days; returns their rows."""
         in_run = days.include("ingestion_date")
-        replace_where(self.daily, in_run, clean_each_day(raw.where(in_run), warehouses))
-
-    def clean_days(self, raw: DataFrame, warehouses: DataFrame, days: Collection[date]) -> DataFrame:
-        """Like ``clean_range`` for scattered days; returns their stored rows."""
-        in_run = F.col("ingestion_date").isin(list(days))
-        replace_where(self.daily, in_run, clean_each_day(raw.where(in_run), warehouses))
+        replace_days(self.daily, days, clean_each_day(raw.where(in_run), warehouses), *_ID)
         return self.daily.read().where(in_run)
 
     def merge_load(self, cleaned: DataFrame, progress: Progress | None = None) -> None:

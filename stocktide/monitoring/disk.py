@@ -27,7 +27,7 @@ def node_usage(catalog: DataFrame) -> DataFrame:
     )
     percent = F.try_divide(nodes.used_mb.cast("decimal(19,0)") * 100, nodes.capacity_mb)
     shown = nodes.withColumn("percent_used", percent.cast("decimal(18,2)"))
-    return shown.orderBy(F.desc_nulls_first("percent_used"))
+    return shown.orderBy(F.desc_nulls_first("percent_used"), "node")
 
 
 def largest(catalog: DataFrame, top: int) -> DataFrame:
@@ -46,7 +46,7 @@ def unsorted_tables(catalog: DataFrame, above_percent: float) -> DataFrame:
     return (
         catalog.where(F.col("unsorted") > above_percent)
         .select("table_id", "table_name", "unsorted", "vacuum_sort_benefit")
-        .orderBy(F.desc_nulls_first("vacuum_sort_benefit"))
+        .orderBy(F.desc_nulls_first("vacuum_sort_benefit"), "table_id")
     )
 
 
@@ -57,7 +57,7 @@ def work_table_slices(catalog: DataFrame) -> DataFrame:
         .select("table_id", "table_name", F.inline("slices"))
         .where("size_mb > 0")
         .select("table_id", "table_name", "slice_no", "row_count", "unsorted", "size_mb")
-        .orderBy(F.desc("size_mb"))
+        .orderBy(F.desc("size_mb"), "table_id", "slice_no")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.text import mentions
 from stocktide.functions.times import instant, interval_start, micros, micros_between
+from stocktide.operators.joins import lookup
 
 # The word stem by which a serialization error is recognized, and how much of a reason is shown.
 ERROR_STEM = "serializ"
@@ -29,13 +30,16 @@ def first_failures(errors: DataFrame) -> DataFrame:
 def failures_since(statements: DataFrame, errors: DataFrame, since: datetime) -> DataFrame:
     """Each such error of a known user's statement that began at ``since`` or later, newest first."""
     reasons = serialization_failures(errors).select(
-        "query_id", F.substring("err_reason", 1, SHOWN_REASON_LENGTH).alias("err_reason")
+        "query_id",
+        F.substring("err_reason", 1, SHOWN_REASON_LENGTH).alias("err_reason"),
+        F.col("starttime").alias("logged_at"),
     )
+    shown = ("query_id", "starttime", "endtime", "usename")
+    recent = statements.where(F.isnotnull("usename") & (F.col("starttime") >= instant(since)))
     return (
-        statements.where(F.isnotnull("usename") & (F.col("starttime") >= instant(since)))
-        .select("query_id", "starttime", "endtime", "usename")
-        .join(reasons, "query_id")
-        .orderBy(F.desc("starttime"))
+        lookup(reasons, recent.select(*shown), "query_id", spread_by="logged_at")
+        .orderBy(F.desc("starttime"), "query_id", "logged_at")
+        .select(*shown, "err_reason")
     )
 
 

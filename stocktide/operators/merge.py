@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from stocktide.functions.times import Days
 from stocktide.operators.folds import sum_per_key
 from stocktide.operators.joins import with_keys_in, without_keys_in
 from stocktide.operators.lineage import cached
@@ -81,12 +82,24 @@ def replace_where(
     """
     base = base or table.current()
     files = files_named(table.read_with_file(base.files).where(condition)) if base.files else []
-    written = [] if rows is None else table.write_files(compacted(table, rows))
+    written = [] if rows is None else table.write_files(rows)
     if files:
-        written += table.write_files(table.read_files(files).where(~condition.eqNullSafe(True)))
+        kept = table.read_files(files).where(~condition.eqNullSafe(True))
+        written += [] if kept.isEmpty() else table.write_files(kept)
     table.publish(base, written, files, progress)
 
 
+def replace_days(table: Table, days: Days, rows: DataFrame, *sort_by: str) -> None:
+    """Replace some days of a table that is partitioned by day, and leave the others as they are.
+
+    One day is written as it comes. Several are shuffled first, or each task would write a small
+    file for each of them.
+    """
+    (day,) = table.partition_by
+    laid_out = rows if days.is_single else clustered(rows, day, *sort_by)
+    replace_where(table, days.include(day), laid_out)
+
+
 def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share their keys with one of ``rows``."""
     return _matches(table, table.current(), rows, keys).drop(FILE_COLUMN)
@@ -106,7 +119,7 @@ def unseen_rows(
         if not base.files:
             yield rows
             return
-        stored = table.read(base).where(within_range_of(rows, *table.partition_by, keys[0]))
+        stored = table.read(base).where(within_range_of(rows, keys[0], table.partition_by))
         # The semi join comes first because it can broadcast a small batch; an anti join against
         # the whole table would have to shuffle the table.
         seen = with_keys_in(stored, rows, keys).select(*keys).distinct()
@@ -122,7 +135,8 @@ def insert_unseen(
     if base.covers(progress):
         return
     with unseen_rows(table, rows.distinct(), keys, base) as unseen:
-        table.publish(base, table.write_files(compacted(table, unseen)), progress=progress)
+        laid_out = clustered(unseen, *table.partition_by, *keys)
+        table.publish(base, table.write_files(laid_out), progress=progress)
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
@@ -130,24 +144,24 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
-def compacted(table: Table, rows: DataFrame) -> DataFrame:
-    """Lay rows out as few files per partition; adaptive execution splits large partitions."""
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+def within_range_of(rows: DataFrame, key: str, partitions: Sequence[str] = ()) -> Column:
+    """A filter of literals, which scans can push down, that every row of ``rows`` passes.
 
-
-def within_range_of(rows: DataFrame, *columns: str) -> Column:
-    """A filter of literals, which scans can push down, that every row of ``rows`` passes."""
+    It holds the range of ``key`` and the values of the partition columns.
+    """
     # Timestamps travel as numbers, since Python would shift them through its local time zone.
-    times = {name for name in columns if rows.schema[name].dataType == TimestampType()}
-    values = [F.unix_micros(name) if name in times else F.col(name) for name in columns]
-    ranges = rows.agg(
-        *(F.struct(F.min(value), F.max(value), F.bool_or(value.isNull())) for value in values)
+    is_time = rows.schema[key].dataType == TimestampType()
+    value = F.unix_micros(key) if is_time else F.col(key)
+    folders = [F.collect_set(F.struct(name)) for name in partitions]
+    low, high, has_null, *listed = rows.agg(
+        F.min(value), F.max(value), F.bool_or(value.isNull()), *folders
     ).first()
-    condition = F.lit(True)
-    for name, (low, high, has_null) in zip(columns, ranges):
-        ends = [F.lit(low), F.lit(high)]
-        inside = F.col(name).between(*(map(F.timestamp_micros, ends) if name in times else ends))
-        condition &= (inside | F.col(name).isNull()) if has_null else inside
+
+    ends = [F.timestamp_micros(F.lit(end)) if is_time else F.lit(end) for end in (low, high)]
+    condition = F.col(key).between(*ends) | (F.isnull(key) & bool(has_null))
+    for name, found in zip(partitions, listed):
+        values = [folder[name] for folder in found]
+        condition &= F.col(name).isin(values) | (F.isnull(name) & (None in values))
     return condition
 
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.times import Days
 from stocktide.layers.bronze import RawLayer
 from stocktide.layers.gold import BusinessLayer
 from stocktide.layers.silver import CleanedLayer, countable, ingestion_days
@@ -50,7 +49,7 @@ class Medallion:
         position, done = self.raw.position(), self.business.derived.current()
         if not done.covers(position):
             new = self.raw.added_between(done.progress, position)
-            days = ingestion_days(new if done.progress else self._with_history(new))
+            days = Days.only(*ingestion_days(new if done.progress else self._with_history(new)))
             raw = self._with_history(self.raw.read())
             load = self.cleaned.clean_days(raw, self._warehouses, days)
             self._record_tests(load, days)
@@ -69,11 +68,11 @@ class Medallion:
             return raw
         return self._history.unionByName(raw.select(*self._history.columns))
 
-    def _record_tests(self, load: DataFrame, days: Sequence[date]) -> None:
+    def _record_tests(self, load: DataFrame, days: Days) -> None:
         """Failures don't stop the run: faulty rows are flagged and stay out of the snapshot."""
         breaches = check_thresholds(load).report.withColumn("passed", F.lit(False))
         columns = check_columns(load, self._warehouses).report
-        in_run = F.col("ingestion_date").isin(list(days))
+        in_run = days.include("ingestion_date")
         results = columns.unionByName(breaches, allowMissingColumns=True)
         replace_where(self.test_results, in_run, results)
         if failed := self.verdict().failures.where(in_run).count():

@@ -62,6 +62,15 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
+def to_kafka(rows: DataFrame, topic: str, keys: Sequence[str]) -> DataFrame:
+    """Turn rows, such as alert notices, into JSON messages for Spark's Kafka sink."""
+    return rows.select(
+        F.lit(topic).alias("topic"),
+        F.concat_ws(":", *keys).alias("key"),
+        F.to_json(F.struct(*rows.columns), {"timeZone": "UTC"}).alias("value"),
+    )
+
+
 class Replay:
     """Feeds stored rows to a stream in instalments, in the order of their ``arrived_at``."""
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
+from time import monotonic, sleep, time
 from typing import TypeVar
 
 from stocktide.storage.journal import Journal, WriteConflict
@@ -37,12 +37,12 @@ class WritePolicy:
 def write_lock(table: Table, policy: WritePolicy = WritePolicy()) -> Iterator[None]:
     """Hold the table's lock; raises ``TimeoutError`` if it does not come free in time."""
     leases = Journal(table.spark, f"{table.root}/_locks")
-    give_up_at = time.monotonic() + policy.lock_wait_seconds
+    give_up_at = monotonic() + policy.lock_wait_seconds
     while not (lease := _take_lease(leases, policy.lease_seconds)):
-        if time.monotonic() >= give_up_at:
+        if monotonic() >= give_up_at:
             raise TimeoutError(f"another writer still holds {table.root}")
         log.info("waiting for the writer that holds %s", table.root)
-        time.sleep(policy.poll_seconds)
+        sleep(policy.poll_seconds)
     log.info("locked %s", table.root)
     try:
         yield
@@ -66,7 +66,7 @@ def write_exclusively(
                 log.warning("attempt %d to write %s failed: %s", attempt, table.root, error)
                 if not isinstance(error, WriteConflict) or attempt >= policy.attempts:
                     raise
-                time.sleep(policy.first_backoff_seconds * 2 ** (attempt - 1))
+                sleep(policy.first_backoff_seconds * 2 ** (attempt - 1))
             else:
                 log.info("attempt %d to write %s succeeded", attempt, table.root)
                 return result
@@ -74,6 +74,6 @@ def write_exclusively(
 
 def _take_lease(leases: Journal, seconds: float) -> int | None:
     last = leases.last_number()
-    if last and leases.entry(last)["held_until"] > time.time():
+    if last and leases.entry(last)["held_until"] > time():
         return None
-    return last + 1 if leases.try_add(last + 1, {"held_until": time.time() + seconds}) else None
+    return last + 1 if leases.try_add(last + 1, {"held_until": time() + seconds}) else None

@@ -132,6 +132,10 @@ class Table:
         base = self.current()
         return self.publish(base, files, base.files)
 
+    def partition_of(self, file: str) -> tuple[str, ...]:
+        """The partition folders that a file lies in."""
+        return tuple(file.split("/")[-1 - len(self.partition_by) : -1])
+
 
 def files_behind(scan: DataFrame) -> list[str]:
     """The files that a plain Parquet scan reads."""

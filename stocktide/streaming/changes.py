@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.times import MINUTE, interval_start
 from stocktide.operators.folds import latest_per_key
+from stocktide.operators.joins import lookup
 from stocktide.operators.ordered import ChunkedWindow
 from stocktide.sources.topics import OPERATIONS
 
@@ -47,4 +48,5 @@ def affected_by(stored: DataFrame, until: str, changes: DataFrame, at: str = "ts
     earliest = changes.groupBy(*STOCK_KEY).agg(F.min(at).alias("since"))
     horizon = changes.agg(F.min(at)).scalar()
     recent = stored.where(F.isnull(until) | (F.col(until) >= horizon))
-    return recent.join(earliest, list(STOCK_KEY)).where(f"{until} is null or {until} >= since")
+    touched = lookup(recent, earliest, STOCK_KEY, spread_by=until)
+    return touched.where(f"{until} is null or {until} >= since")

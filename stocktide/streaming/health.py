@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import SECOND, elapsed, utc_date
+from stocktide.functions.times import DAY, HOUR, SECOND, duration, elapsed, utc_date
+from stocktide.operators.lineage import cached
+from stocktide.operators.merge import replace_keys
 from stocktide.operators.ordered import ChunkedWindow
 from stocktide.sources.topics import with_event_time
 from stocktide.storage.store import Store
@@ -80,6 +84,47 @@ def latency(records: DataFrame) -> DataFrame:
     )
 
 
+class Throughput(Consumer):
+    """Records and payload bytes per partition and interval of arrival; a redelivery counts once.
+
+    Arrival time, unlike event time, runs forward, so Spark's own state can do the counting and a
+    watermark keeps it small. ``max_lag`` is how far one partition may be read behind another; a
+    record that is further behind is not counted, and shows in the query's progress as dropped.
+    """
+
+    output_mode = "update"
+    _KEYS = ("window_start", *_PARTITION)
+
+    def __init__(self, store: Store, width: timedelta = HOUR, max_lag: timedelta = 7 * DAY) -> None:
+        super().__init__(store)
+        self.table = store.table(
+            "throughput",
+            """window_start timestamp, topic string, partition_id bigint, records bigint,
+            payload_bytes bigint""",
+        )
+        self._width, self._max_lag = duration(width), duration(max_lag)
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        size = F.zeroifnull(F.octet_length("payload")).alias("size")
+        return (
+            records.select(*_PARTITION, "record_offset", "arrived_at", size)
+            .withWatermark("arrived_at", self._max_lag)
+            .dropDuplicatesWithinWatermark([*_PARTITION, "record_offset"])
+            .groupBy(F.window("arrived_at", self._width), *_PARTITION)
+            .agg(F.count("*").alias("records"), F.sum("size").alias("payload_bytes"))
+            .withColumn("window_start", F.col("window.start"))
+            .drop("window")
+        )
+
+    def apply(self, rows: DataFrame, batch: Progress) -> None:
+        # Spark saves its state only when a batch is computed, so a repeated one is not skipped.
+        with cached(rows):
+            replace_keys(self.table, rows, self._KEYS, stale=rows)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 class HotKeys(Consumer):
     """The record keys that carry at least ``share`` of their topic's load, redeliveries included.
 
@@ -107,7 +152,7 @@ class HotKeys(Consumer):
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         keys = rows.selectExpr("*", "inline(keys) as (record_key, estimated_rows)")
         hot = keys.where(keys.estimated_rows >= keys.topic_rows * self._reported_share)
-        self.table.overwrite(hot, batch)
+        self.table.overwrite(hot)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -214,6 +214,12 @@ def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.latency(Inputs(spark, data_dir).records)
 
 
+def stream_throughput(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Count the records and bytes that each topic partition takes per hour."""
+    consumer = health.Throughput(_folder(spark, store, "throughput"))
+    return consumer.catch_up(_stream(spark, data_dir)).read()
+
+
 def stream_hot_keys_approx(
     spark: SparkSession, data_dir: str, *, store: str | None = None, share: float = 0.01
 ) -> DataFrame:

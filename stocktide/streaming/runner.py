@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stocktide.functions.times import duration
 from stocktide.storage.table import Progress
 
 
@@ -32,5 +33,5 @@ def start_batches(
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
+        writer = writer.trigger(processingTime=duration(interval))
     return writer.option("checkpointLocation", checkpoint).start()

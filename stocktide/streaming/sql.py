@@ -265,6 +265,12 @@ FROM (
 GROUP BY ALL
 """
 
+HOURLY_THROUGHPUT = """
+SELECT date_trunc('hour', arrived_at) AS window_start, topic, partition_id, count(*) AS records,
+       sum(ifnull(strlen(payload), 0))::BIGINT AS payload_bytes
+FROM (SELECT DISTINCT * FROM stream_records) GROUP BY ALL
+"""
+
 _WELL_FORMED = " UNION ALL ".join(
     f"SELECT topic, arrived_at, ts {records}"
     for records in (

@@ -21,8 +21,10 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """Same columns, same types and, in any order, the same rows."""
-    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+    """Same columns, same types and, in any order, the same rows, of which there are some."""
+    expected = run_sql(sql, data_dir)
+    assert expected.num_rows > 0, "the data does not exercise this job"
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
@@ -30,8 +32,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
+    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
