@@ -1,13 +1,19 @@
 """A seasonal forecast of each product category's monthly sales.
 
-A month is forecast from the same calendar month of all earlier years, each scaled up by the yearly
-growth of the whole business. Growth is shared because a single category sells too little to show
+A month is forecast from the same calendar month of all earlier years, each scaled up by the growth
+of the whole business since. Growth is shared because a single category sells too little to show
 its own; the seasons differ too much between categories to be shared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+from decimal import Decimal
+from typing import TypeVar
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import is_sale
@@ -15,12 +21,26 @@ from stocktide.functions.times import Months, month_number, utc_month
 from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import materialize
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 # The weight of a year against the one after it.
 _YEARLY_DISCOUNT = 0.8
 # Growth outside this range comes from too little history and not from the business.
 _GROWTH_RANGE = (0.5, 2.0)
 
 
+@dataclass(frozen=True)
+class Growth:
+    """A business that grows by the same ``factor`` or by the same ``step`` every year."""
+
+    factor: float = 1.0
+    step: float = 0.0
+
+    def size(self, years_ago: Numbers) -> Numbers:
+        """Its size in a year, against 1 in the coming year."""
+        return (1 - self.step * years_ago) / self.factor**years_ago
+
+
 def monthly_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The ``units`` sold per product category and month."""
     month = utc_month("transaction_timestamp").alias("month")
@@ -44,12 +64,12 @@ def forecast(demand: DataFrame, months: Months) -> DataFrame:
         (month_number(F.lit(months.start)) - month_number("month")).alias("months_ago"),
         "units",
     )
-    growth = _yearly_growth(history)
+    growth = fit_growth(dict(history.groupBy("months_ago").sum("units").collect()))
     steps = F.explode(F.sequence(F.lit(0), F.lit(months.count - 1)))
     step = F.col("step")
     # A category with less than a year of history has only its mean for the other months.
     next_year = F.coalesce(F.try_element_at("seasons", step % 12), "mean")
-    units = F.greatest(next_year * F.pow(F.lit(growth), F.floor(step / 12)), F.lit(0.0))
+    units = F.greatest(next_year * growth.size(-F.floor(step / 12)), F.lit(0.0))
     return (
         _seasons(history, growth)
         .withColumn("step", steps)
@@ -61,19 +81,29 @@ def forecast(demand: DataFrame, months: Months) -> DataFrame:
     )
 
 
-def _yearly_growth(history: DataFrame) -> float:
-    """All sales but the first year's, against all but the last year's."""
-    totals = dict(history.groupBy("months_ago").sum("units").collect())  # One row per month.
-    span = max(totals, default=0)
-    later = sum(units for months_ago, units in totals.items() if months_ago <= span - 12)
-    earlier = sum(units for months_ago, units in totals.items() if months_ago > 12)
-    if min(later, earlier) <= 0:
-        return 1.0
-    lowest, highest = _GROWTH_RANGE
-    return min(max(float(later / earlier), lowest), highest)
+def fit_growth(units_by_months_ago: Mapping[int, Decimal]) -> Growth:
+    """Steady or compound growth, whichever better predicts each year from the one before."""
+    span = max(units_by_months_ago, default=0)
+    sold = np.array([units_by_months_ago.get(ago, 0) for ago in range(1, span + 1)], dtype=float)
+    later, earlier = sold[:-12], sold[12:]
+    if min(later.sum(), earlier.sum()) <= 0:
+        return Growth()
+    years_ago = np.arange(len(later)) // 12 + 1
+
+    def error(growth: Growth) -> float:
+        predicted = earlier * growth.size(years_ago) / growth.size(years_ago + 1)
+        return np.abs(np.bincount(years_ago, predicted - later)).sum().round(2)
+
+    compound = Growth(factor=float(np.clip(later.sum() / earlier.sum(), *_GROWTH_RANGE)))
+    gain = (later - earlier).mean()
+    coming = sold[:12].mean() + gain
+    # A straight line is of no use if it passes through zero between the first year and the next.
+    if min(coming, coming - gain * (years_ago[-1] + 1)) <= 0:
+        return compound
+    return min(Growth(step=float(gain / coming)), compound, key=error)
 
 
-def _seasons(history: DataFrame, growth: float) -> DataFrame:
+def _seasons(history: DataFrame, growth: Growth) -> DataFrame:
     """Per category, a map from each month of the coming year (0 to 11) to its expected units."""
     # Months without sales count from the category's first sale on.
     every_month = F.explode(F.sequence(F.lit(1), F.max("months_ago"))).alias("months_ago")
@@ -81,11 +111,10 @@ def _seasons(history: DataFrame, growth: float) -> DataFrame:
     series = observed.join(history, ["product_category", "months_ago"], "left")
 
     years_ago = F.ceil(F.col("months_ago") / 12)
-    weight = F.pow(F.lit(_YEARLY_DISCOUNT * min(growth, 1.0)), years_ago)
-    level = F.pow(F.lit(_YEARLY_DISCOUNT / max(growth, 1.0)), years_ago)
-    expected = series.groupBy(
-        "product_category", F.pmod(-F.col("months_ago"), F.lit(12)).alias("season")
-    ).agg((F.sum(weight * F.zeroifnull("units")) / F.sum(level)).alias("units"))
+    weight = _YEARLY_DISCOUNT**years_ago
+    units = F.sum(weight * F.zeroifnull("units")) / F.sum(weight * growth.size(years_ago))
+    season = F.pmod(-F.col("months_ago"), F.lit(12)).alias("season")
+    expected = series.groupBy("product_category", season).agg(units.alias("units"))
     return expected.groupBy("product_category").agg(
         F.map_from_entries(F.collect_list(F.struct("season", "units"))).alias("seasons"),
         F.avg("units").alias("mean"),

@@ -19,7 +19,7 @@ from stocktide.functions.inventory import (
     value_at_cost,
 )
 from stocktide.functions.times import Days, utc_date
-from stocktide.operators.merge import clustered, replace_days
+from stocktide.operators.merge import replace_days
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 
@@ -31,7 +31,7 @@ _SNAPSHOT = """
 
 
 def reported_stock(positions: DataFrame) -> DataFrame:
-    """The storage zones of each day, warehouse and product added up, with the rate ``Supply`` uses."""
+    """The zones of each day, warehouse and product added up, with the rate ``Supply`` uses."""
     return positions.groupBy("snapshot_date", *PAIR).agg(
         F.sum("quantity_on_hand").alias("total_quantity"),
         mean("unit_cost").alias("avg_unit_cost"),
@@ -101,7 +101,7 @@ class BusinessLayer:
     def rebuild_derived(self, transactions: DataFrame, progress: Progress | None = None) -> None:
         """Rebuild all dates, since one late transaction changes every balance after it."""
         snapshot = snapshot_from_movements(transactions)
-        self.derived.overwrite(clustered(snapshot, "snapshot_date", *PAIR), progress)
+        self.derived.overwrite(snapshot.sortWithinPartitions("snapshot_date"), progress)
 
 
 def _with_supply(stock: DataFrame) -> DataFrame:

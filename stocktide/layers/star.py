@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stocktide.layers.silver import CLEANED
 from stocktide.operators.folds import latest_per_key
 from stocktide.operators.joins import lookup
+from stocktide.operators.layout import clustered
 from stocktide.operators.lineage import cached
-from stocktide.operators.merge import clustered, unseen_rows
+from stocktide.operators.merge import unseen_rows
 from stocktide.quality.constraints import violations
 from stocktide.schemas import FACT, FACT_STAGING
 from stocktide.storage.locking import WritePolicy, write_exclusively

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import PAIR
-from stocktide.operators.merge import clustered
-from stocktide.storage.journal import WriteConflict
-from stocktide.storage.table import FILE_COLUMN, Table, files_named
+from stocktide.storage.table import Table
 
 DISTRIBUTION_KEY = "warehouse_id"
 SORT_KEY = ("transaction_timestamp", "warehouse_id", "product_id")
@@ -33,23 +30,7 @@ def rewrite(
     laid_out = table.read(base).repartitionByRange(distribute_by, *sort_by)
     files = table.write_files(laid_out.sortWithinPartitions(*sort_by))
     previous.point_to(base.files)
-    _swap(table, base.files, files)
-
-
-def compact(table: Table, sort_by: Sequence[str], small_bytes: int = 32 * 2**20) -> int:
-    """Merge and sort the small files that frequent appends leave; returns how many there were."""
-    base = table.current()
-    if not base.files:
-        return 0
-    listing = table.spark.read.format("binaryFile").load(list(base.files))
-    located = listing.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
-    small = files_named(located.where(F.col("length") < small_bytes))
-    per_partition = Counter(map(table.partition_of, small))
-    crowded = [file for file in small if per_partition[table.partition_of(file)] > 1]
-    if crowded:
-        merged = clustered(table.read_files(crowded), *table.partition_by, *sort_by)
-        _swap(table, crowded, table.write_files(merged))
-    return len(crowded)
+    table.swap_files(base.files, files)
 
 
 def save_bucketed(
@@ -80,11 +61,3 @@ def key_skew(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
         )
     )
     return keys.withColumn("skew_ratio", keys.top_share * keys.distinct_values)
-
-
-def _swap(table: Table, old: Sequence[str], new: Sequence[str]) -> None:
-    """Exchange files for others with the same rows, keeping what was appended meanwhile."""
-    latest = table.current()
-    if not set(old) <= set(latest.files):
-        raise WriteConflict(f"rows of {table.root} were changed while it was being rewritten")
-    table.publish(latest, add=new, drop=old)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import instant, utc_date
-from stocktide.operators.merge import clustered, replace_where
+from stocktide.operators.layout import clustered
+from stocktide.operators.merge import replace_where
 from stocktide.storage.store import Store
 from stocktide.storage.table import Table, Version
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 16
+# To find hot keys, rows are counted in this many slots by the hash of their key.
+_SLOTS = 8192
+# A slot is hot if it has this many times the average load. So at most 1,024 slots are.
+_HOT_LOAD = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,18 +28,19 @@ def lookup(
     *,
     spread_by: str,
 ) -> DataFrame:
-    """Join rows to a dimension with an inner, left, semi or anti join.
+    """Join rows, of which one key may hold most, to a dimension: inner, left, semi or anti.
 
-    A small dimension is broadcast. A larger one is joined on the key and a salt taken from the
-    column ``spread_by``, which deals the rows of a hot key out to several tasks; adaptive
-    execution splits any of those that is still too large. The salt is a hash and not a random
-    number, so a retried task sends its rows to the same places.
+    A small dimension is broadcast. For a larger one the rows' keys are counted first, and those
+    that are hot get a salt from the column ``spread_by``. Only their part of the dimension is
+    copied, so it about doubles at most. The salt is a hash and not a random number, so a retried
+    task sends its rows to the same places.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salts = _salt_count(rows, keys)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -53,3 +58,19 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how
     renamed = others.select(*keys).toDF(*(f"_other_{key}" for key in keys))
     same = " and ".join(f"`{key}` <=> `_other_{key}`" for key in keys)
     return rows.join(renamed, F.expr(same), how)
+
+
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """How many salts a key needs so that each of them has no more rows than the average slot."""
+    typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
+    slot = F.pmod(F.xxhash64(*typed), F.lit(_SLOTS)).cast("int")
+    loads = dict(rows.groupBy(slot).count().collect())
+    average = max(sum(loads.values()) / _SLOTS, 1)
+    hot = [
+        f"{number}, {math.ceil(load / average)}"
+        for number, load in loads.items()
+        if load >= _HOT_LOAD * average
+    ]
+    if not hot:
+        return F.lit(1)
+    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), slot), F.lit(1))

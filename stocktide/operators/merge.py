@@ -7,7 +7,7 @@ skipped by their Parquet statistics and a change costs what it touches, not what
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +17,15 @@ from pyspark.sql.types import TimestampType
 from stocktide.functions.times import Days
 from stocktide.operators.folds import sum_per_key
 from stocktide.operators.joins import with_keys_in, without_keys_in
+from stocktide.operators.layout import by_partition, clustered, compact
 from stocktide.operators.lineage import cached
 from stocktide.storage.table import FILE_COLUMN, Progress, Table, Version, files_named
 
 Fold = Callable[[DataFrame], DataFrame]
 
+# A table that is changed by key has its small files merged once in this many versions.
+COMPACTION_INTERVAL = 50
+
 
 def merge(
     table: Table,
@@ -35,14 +39,25 @@ def merge(
     ``fold`` reduces rows to at most one per key. It is applied to the changes alone, which
     shrinks hot keys before the shuffle, and again to its own output, so it must be associative.
     """
+    merge_folded(table, fold(changes), keys, fold, progress)
+
+
+def merge_folded(
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    fold: Fold,
+    progress: Progress | None = None,
+) -> None:
+    """A ``merge`` of changes that have one row per key already."""
     base = table.current()
     if base.covers(progress):
         return
-    with cached(fold(changes)) as folded:
-        files = _files_holding(table, base, folded, keys)
-        rows = table.read_files(files).unionByName(folded).repartitionByRange(*keys)
+    with cached(changes):
+        files = _files_holding(table, base, changes, keys)
+        rows = table.read_files(files).unionByName(changes).repartitionByRange(*keys)
         merged = (fold(rows) if files else rows).sortWithinPartitions(*keys)
-        table.publish(base, table.write_files(merged), files, progress)
+        _publish(table, base, merged, keys, progress, replaced=files)
 
 
 def merge_sums(
@@ -63,10 +78,10 @@ def replace_keys(
     base = table.current()
     if base.covers(progress):
         return
-    files = _files_holding(table, base, stale, keys)
-    kept = without_keys_in(table.read_files(files), stale, keys)
-    revised = clustered(kept.unionByName(rows), *table.partition_by, *keys)
-    table.publish(base, table.write_files(revised), files, progress)
+    if files := _files_holding(table, base, stale, keys):
+        rows = without_keys_in(table.read_files(files), stale, keys).unionByName(rows)
+    revised = clustered(rows, *table.partition_by, *keys)
+    _publish(table, base, revised, keys, progress, replaced=files)
 
 
 def replace_where(
@@ -96,13 +111,28 @@ def replace_days(table: Table, days: Days, rows: DataFrame, *sort_by: str) -> No
     file for each of them.
     """
     (day,) = table.partition_by
-    laid_out = rows if days.is_single else clustered(rows, day, *sort_by)
+    laid_out = rows if days.is_single else by_partition(rows, day, *sort_by)
     replace_where(table, days.include(day), laid_out)
 
 
-def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share their keys with one of ``rows``."""
-    return _matches(table, table.current(), rows, keys).drop(FILE_COLUMN)
+def append_sorted(
+    table: Table, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
+) -> None:
+    """Append rows in the order of the keys by which they will be searched."""
+    base = table.current()
+    if not base.covers(progress):
+        _publish(table, base, clustered(rows, *table.partition_by, *keys), keys, progress)
+
+
+def insert_unseen(
+    table: Table, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
+) -> None:
+    """Append one copy of each row whose keys the table lacks. Equal keys must mean equal rows."""
+    base = table.current()
+    if base.covers(progress):
+        return
+    with unseen_rows(table, rows.distinct(), keys, base) as unseen:
+        _publish(table, base, clustered(unseen, *table.partition_by, *keys), keys, progress)
 
 
 @contextmanager
@@ -119,7 +149,8 @@ def unseen_rows(
         if not base.files:
             yield rows
             return
-        stored = table.read(base).where(within_range_of(rows, keys[0], table.partition_by))
+        in_range, partitions = _extent(rows, keys[0], table.partition_by)
+        stored = table.read_files(table.files_in(base, partitions)).where(in_range)
         # The semi join comes first because it can broadcast a small batch; an anti join against
         # the whole table would have to shuffle the table.
         seen = with_keys_in(stored, rows, keys).select(*keys).distinct()
@@ -127,42 +158,36 @@ def unseen_rows(
             yield unseen
 
 
-def insert_unseen(
-    table: Table, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
-) -> None:
-    """Append one copy of each row whose keys the table lacks. Equal keys must mean equal rows."""
-    base = table.current()
-    if base.covers(progress):
-        return
-    with unseen_rows(table, rows.distinct(), keys, base) as unseen:
-        laid_out = clustered(unseen, *table.partition_by, *keys)
-        table.publish(base, table.write_files(laid_out), progress=progress)
-
-
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Lay rows out so that each written file covers a narrow range of the columns."""
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-
+def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share their keys with one of ``rows``."""
+    return _matches(table, table.current(), rows, keys).drop(FILE_COLUMN)
 
-def within_range_of(rows: DataFrame, key: str, partitions: Sequence[str] = ()) -> Column:
-    """A filter of literals, which scans can push down, that every row of ``rows`` passes.
 
-    It holds the range of ``key`` and the values of the partition columns.
-    """
-    # Timestamps travel as numbers, since Python would shift them through its local time zone.
-    is_time = rows.schema[key].dataType == TimestampType()
-    value = F.unix_micros(key) if is_time else F.col(key)
-    folders = [F.collect_set(F.struct(name)) for name in partitions]
-    low, high, has_null, *listed = rows.agg(
-        F.min(value), F.max(value), F.bool_or(value.isNull()), *folders
+def within_range_of(rows: DataFrame, key: str) -> Column:
+    """A filter of literals, which scans can push down, that every value of ``key`` passes."""
+    in_range, _ = _extent(rows, key, partition_by=())
+    return in_range
+
+
+def _extent(
+    rows: DataFrame, key: str, partition_by: Sequence[str]
+) -> tuple[Column, list[list[str | None]]]:
+    """From one pass: ``within_range_of``, and the partitions that the rows fall into, as text."""
+    # Python would shift a timestamp through its local time zone, and cannot pass on every date.
+    kind = rows.schema[key].dataType
+    if kind == TimestampType():
+        pack, unpack = F.unix_micros, F.timestamp_micros
+    else:
+        pack, unpack = lambda value: value.cast("string"), lambda text: text.cast(kind)
+    partition = F.array(*(F.col(name).cast("string") for name in partition_by))
+    low, high, has_null, partitions = rows.agg(
+        pack(F.min(key)),
+        pack(F.max(key)),
+        F.bool_or(F.isnull(key)),
+        F.collect_set(partition) if partition_by else F.array(partition),
     ).first()
-
-    ends = [F.timestamp_micros(F.lit(end)) if is_time else F.lit(end) for end in (low, high)]
-    condition = F.col(key).between(*ends) | (F.isnull(key) & bool(has_null))
-    for name, found in zip(partitions, listed):
-        values = [folder[name] for folder in found]
-        condition &= F.col(name).isin(values) | (F.isnull(name) & (None in values))
-    return condition
+    in_range = F.col(key).between(unpack(F.lit(low)), unpack(F.lit(high)))
+    return in_range | (F.isnull(key) & bool(has_null)), partitions
 
 
 def _files_holding(table: Table, base: Version, rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -170,7 +195,22 @@ def _files_holding(table: Table, base: Version, rows: DataFrame, keys: Sequence[
 
 
 def _matches(table: Table, base: Version, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    stored = table.read_with_file(base.files)
     if not base.files:
-        return stored
-    return with_keys_in(stored.where(within_range_of(rows, keys[0])), rows, keys)
+        return table.read_with_file([])
+    by_keys = set(table.partition_by) <= set(keys)
+    in_range, partitions = _extent(rows, keys[0], table.partition_by if by_keys else ())
+    stored = table.read_with_file(table.files_in(base, partitions) if by_keys else base.files)
+    return with_keys_in(stored.where(in_range), rows, keys)
+
+
+def _publish(
+    table: Table,
+    base: Version,
+    rows: DataFrame,
+    keys: Sequence[str],
+    progress: Progress | None,
+    replaced: Collection[str] = (),
+) -> None:
+    version = table.publish(base, table.write_files(rows), replaced, progress)
+    if version.number % COMPACTION_INTERVAL == 0:
+        compact(table, keys)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from stocktide.functions.inventory import PAIR, value_at_cost
 from stocktide.functions.times import instant, utc_month
 from stocktide.operators.joins import fits_broadcast, lookup
-from stocktide.operators.merge import clustered
 from stocktide.storage.store import Store
 from stocktide.storage.table import Table
 
@@ -60,11 +59,14 @@ def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_dimensions(
     rows: DataFrame, warehouses: DataFrame, products: DataFrame, *warehouse_columns: str
 ) -> DataFrame:
-    """Keep the rows whose warehouse and product are known, and add their category."""
+    """Keep the rows whose warehouse and product are known, and add their category.
+
+    Unless the products can be broadcast, pass totals per month, warehouse and product. Among
+    those no product is hot, however well it sells.
+    """
     sites = warehouses.select("warehouse_id", *warehouse_columns)
     placed = lookup(rows, sites, "warehouse_id", spread_by="product_id")
-    categories = products.select("product_id", "product_category")
-    return lookup(placed, categories, "product_id", spread_by="warehouse_id")
+    return placed.join(products.select("product_id", "product_category"), "product_id")
 
 
 def category_totals(
@@ -109,7 +111,7 @@ def stored_summary(
     """The table of ``category_totals``, built if it is missing or if ``rebuild`` is set."""
     table = store.table("gold/monthly_category_summary", SUMMARY)
     if rebuild or not table.exists():
-        table.overwrite(clustered(category_totals(fact, warehouses, products), *SUMMARY_KEYS))
+        table.overwrite(category_totals(fact, warehouses, products).sortWithinPartitions("month"))
     return table
 
 

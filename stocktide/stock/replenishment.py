@@ -30,7 +30,8 @@ def reorder_list(positions: DataFrame, products: DataFrame) -> DataFrame:
     chunks, by_urgency = in_balanced_chunks(short, ["warehouse_id"], ["urgency", "product_id"])
     ranked = by_urgency.with_rank(chunks, "priority")
     sources = products.select("product_id", "sku", "supplier")
-    return lookup(ranked, sources, "product_id", "left", spread_by="warehouse_id").select(
+    # A product has at most one row per warehouse here, so this join meets no hot key.
+    return ranked.join(sources, "product_id", "left").select(
         *PAIR,
         "sku",
         "supplier",

@@ -7,7 +7,7 @@ change, and a job that is run again can tell what it has done. No file is altere
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stocktide.storage.journal import Journal
+from stocktide.storage.journal import Journal, WriteConflict
 
 Progress = Mapping[str, int]
 """For each named input, such as a stream, the number of the last batch taken from it."""
@@ -26,6 +26,8 @@ FILE_COLUMN = "_file"
 
 # Keeps files small enough that rewriting one for a few changed rows stays cheap.
 _MAX_ROWS_PER_FILE = 8_000_000
+# What Spark puts in a folder's name for a partition value that is null or empty.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -132,9 +134,24 @@ class Table:
         base = self.current()
         return self.publish(base, files, base.files)
 
+    def swap_files(self, old: Collection[str], new: Collection[str]) -> Version:
+        """Exchange files for others with the same rows, keeping what was appended meanwhile."""
+        latest = self.current()
+        if not set(old) <= set(latest.files):
+            raise WriteConflict(f"rows of {self.root} were changed while it was being rewritten")
+        return self.publish(latest, add=new, drop=old)
+
     def partition_of(self, file: str) -> tuple[str, ...]:
-        """The partition folders that a file lies in."""
-        return tuple(file.split("/")[-1 - len(self.partition_by) : -1])
+        """The partition that a file lies in, as ``column=value`` for each partition column."""
+        return tuple(map(unquote, file.split("/")[-1 - len(self.partition_by) : -1]))
+
+    def files_in(self, version: Version, partitions: Iterable[Sequence[str | None]]) -> list[str]:
+        """A version's files in some partitions, each given by its values as text."""
+        wanted = {
+            tuple(f"{name}={value or _NO_VALUE}" for name, value in zip(self.partition_by, values))
+            for values in partitions
+        }
+        return [file for file in version.files if self.partition_of(file) in wanted]
 
 
 def files_behind(scan: DataFrame) -> list[str]:

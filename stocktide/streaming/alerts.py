@@ -11,7 +11,13 @@ from stocktide.functions.inventory import PAIR, REORDER_DAYS, Supply
 from stocktide.layers.gold import latest_stock
 from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import cached
-from stocktide.operators.merge import insert_unseen, merge, replace_keys, stored_matches
+from stocktide.operators.merge import (
+    append_sorted,
+    insert_unseen,
+    merge_folded,
+    replace_keys,
+    stored_matches,
+)
 from stocktide.sources.topics import CHANGES, STOCK_LEVELS, decode, events
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
@@ -52,7 +58,7 @@ class AlertBoard:
             .select("sequence", "notice", "alert.*")
         )
         with cached(notices):
-            self.notices.append(notices, batch)
+            append_sorted(self.notices, notices, ["sequence", *self._keys], batch)
             valid = notices.where("notice != 'withdrawn'").drop("sequence", "notice")
             replace_keys(self.standing, valid, self._keys, stale=notices, progress=batch)
 
@@ -64,7 +70,8 @@ class LowStockAlerts(OncePerEvent):
         super().__init__(store, CHANGES)
         self.board = AlertBoard(
             store,
-            "wh bigint, sku string, raised_at timestamp, op string, qty bigint, cleared_at timestamp",
+            """wh bigint, sku string, raised_at timestamp, op string, qty bigint,
+            cleared_at timestamp""",
             ["raised_at", *STOCK_KEY, "op"],
         )
         self._threshold = threshold
@@ -182,7 +189,7 @@ class RestockSignals(Consumer):
             levels = last_record(arrived.unionByName(stored_matches(self.levels, arrived, key)))
             standing = stored_matches(self.board.standing, arrived, key)
             self.board.revise(standing, self._signals(levels), batch)
-            merge(self.levels, arrived, key, last_record, batch)
+            merge_folded(self.levels, arrived, key, last_record, batch)
 
     def read(self) -> DataFrame:
         return self.board.standing.read().drop("record_key")

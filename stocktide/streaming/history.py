@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import utc_date
+from stocktide.operators.layout import by_partition
 from stocktide.operators.lineage import cached
-from stocktide.operators.merge import clustered, merge, replace_keys
+from stocktide.operators.merge import merge, replace_keys
 from stocktide.sources.topics import CHANGES, events
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress, Table
@@ -86,5 +87,5 @@ def backfill_daily_stock(records: DataFrame, store: Store) -> Table:
     schema = "stock_date date, wh bigint, sku string, qty bigint, updated_at timestamp"
     table = store.table("daily_stock", schema, ["stock_date"])
     replay = DailyClosings(Store(store.spark)).catch_up(records)
-    table.overwrite(clustered(replay.read(), "stock_date", *STOCK_KEY))
+    table.overwrite(by_partition(replay.read(), "stock_date", *STOCK_KEY))
     return table

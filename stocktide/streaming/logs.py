@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import utc_date
-from stocktide.operators.merge import clustered, insert_unseen, unseen_rows
+from stocktide.operators.merge import append_sorted, insert_unseen, unseen_rows
 from stocktide.schemas import STREAM_RECORDS
 from stocktide.sources.topics import Topic, decode, events
 from stocktide.storage.store import Store
@@ -54,7 +54,7 @@ class Archive(_RecordLog):
 
 
 class EventLog(_RecordLog):
-    """The topic's well-formed records as typed events. A producer's retry is a record of its own."""
+    """The topic's well-formed records as typed events. A retry is a record of its own."""
 
     def __init__(self, store: Store, topic: Topic) -> None:
         super().__init__(store, f"{_POSITION}, {topic.schema}")
@@ -124,7 +124,7 @@ class OncePerEvent(Consumer):
         with unseen_rows(self.seen, rows.distinct(), self._topic.key) as fresh:
             self.add(fresh.drop("event_date"), batch)
             # Written last, so that a batch that failed halfway finds the same events fresh again.
-            self.seen.append(clustered(fresh, "event_date", *self._topic.key), batch)
+            append_sorted(self.seen, fresh, self._topic.key, batch)
 
 
 class DistinctEvents(OncePerEvent):

@@ -53,6 +53,12 @@ def test_forecast_continues_season_and_growth_and_ignores_the_future(growth):
     assert tuples(forecast) == [("a", months[s], pytest.approx(units(s))) for s in range(36, 50)]
 
 
+def test_steady_growth_is_not_compounded():
+    past = [("a", month_start(date(2022, 1, 1), step), 100 + step // 12 * 50) for step in range(36)]
+    forecast = demand.forecast(frame(DEMAND, past), Months(date(2026, 1, 1), 13))
+    assert tuples(forecast, "forecast_units") == [(250,)] * 12 + [(300,)]
+
+
 def test_forecast_from_one_month_is_flat_and_never_negative():
     history = frame(DEMAND, [("returns", "2024-12-01", -5), ("young", "2024-12-01", 8)])
     forecast = demand.forecast(history, Months(date(2025, 6, 1), 6))

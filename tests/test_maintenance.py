@@ -13,6 +13,7 @@ from stocktide.layers.star import fact_table
 from stocktide.maintenance import layout
 from stocktide.maintenance.recovery import DisasterRecovery
 from stocktide.maintenance.tiering import TieredFact
+from stocktide.operators.layout import compact
 from stocktide.sources.inputs import REPORT_TIME
 from stocktide.storage.journal import WriteConflict
 from stocktide.storage.store import Store
@@ -80,7 +81,7 @@ def test_compaction_merges_small_files_and_keeps_progress(spark, store):
     rows = spark.range(4).selectExpr("id", "id div 3 as day")
     for number in range(4):
         table.append(rows.where(rows.id == number), {"stream": number})
-    assert [layout.compact(table, ["id"]) for _ in range(2)] == [3, 0]
+    assert [compact(table, ["id"]) for _ in range(2)] == [3, 0]
     assert len(table.current().files) == 2
     assert table.current().covers({"stream": 3})
     assert_same_rows(table.read(), rows)

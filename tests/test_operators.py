@@ -1,5 +1,6 @@
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -122,6 +123,26 @@ def test_keys_are_found_at_the_ends_of_the_calendar(spark, store):
     assert table.read().count() == 4
 
 
+def test_search_for_seen_keys_opens_only_their_partitions(store):
+    table = store.table("log", "id int, name string", ["name"])
+    rows = [(1, "a/b=c%20"), (2, None), (3, "other")]
+    insert_unseen(table, frame(table.ddl, rows), ["id"])
+    with patch.object(table, "read_files", wraps=table.read_files) as read_files:
+        insert_unseen(table, frame(table.ddl, rows[:2]), ["id"])
+    assert len(read_files.call_args.args[0]) == 2
+    assert tuples(table.read()) == rows
+
+
+def test_small_appends_are_compacted_along_the_way(spark, store):
+    table = store.table("log", "id bigint")
+    with patch("stocktide.operators.merge.COMPACTION_INTERVAL", 3):
+        for number in range(3):
+            insert_unseen(table, spark.range(number + 1), ["id"], {"stream": number})
+    assert set(table.current().files).isdisjoint(table.version(3).files)
+    assert table.current().covers({"stream": 2})
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_replacing_keys_deletes_updates_and_inserts(store):
     table = store.table("rows", "id int, text string")
     table.append(frame(table.ddl, [(1, "old"), (2, "old"), (3, "old")]))

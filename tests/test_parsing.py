@@ -23,7 +23,7 @@ READINGS = {
     | dict.fromkeys(["2025-01-01", " 2025-01-01 00:00:00", "2025-01-01T00:00:00"]),
     text.parse_event_time: {"2025-06-29T08:15:00.250Z": utc("2025-06-29 08:15:00.250")}
     | dict.fromkeys(["2025-06-29T08:15:00Z", "2025-06-29T08:15:00.250+00:00"]),
-    text.standard_text: {"  GRÜN ": "grün", "\tA ": "\ta ", "  ": ""},
+    text.standard_text: {"  GRÜN ": "grün", "\tA\u00a0 ": "\ta\u00a0", "  ": ""},
     text.csv_cells: {'a,"b,""c""", d ,,""': ["a", 'b,"c"', " d ", "", ""], '"a\\",': ["a\\", ""]},
 }
 
