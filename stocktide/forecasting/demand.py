@@ -45,7 +45,7 @@ def monthly_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The ``units`` sold per product category and month."""
     month = utc_month("transaction_timestamp").alias("month")
     categories = products.select("product_id", "product_category")
-    sales = lookup(fact.where(is_sale()), categories, "product_id", spread_by="transaction_id")
+    sales = lookup(fact.where(is_sale()), categories, "product_id")
     return sales.groupBy("product_category", month).agg(F.sum("quantity").alias("units"))
 
 

@@ -70,7 +70,7 @@ def silver_merge(
     layer = silver.CleanedLayer(Store(spark, store))
     for days in in_loads(silver.ingestion_days(inputs.raw), loads):
         load = inputs.raw.where(Days(days[0], days[-1]).include("ingestion_date"))
-        layer.merge_load(silver.clean_across_days(load, inputs.warehouses))
+        layer.clean_and_merge(load, inputs.warehouses)
     return layer.merged.read()
 
 

@@ -15,7 +15,7 @@ from stocktide.functions.text import parse_amount, parse_business_time, parse_id
 from stocktide.functions.times import Days
 from stocktide.operators.folds import latest_per_key
 from stocktide.operators.joins import lookup
-from stocktide.operators.merge import merge, replace_days
+from stocktide.operators.merge import merge, merge_folded, replace_days
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 
@@ -77,26 +77,30 @@ class CleanedLayer:
         self.merged = store.table("silver/transactions", CLEANED)
 
     def clean_days(self, raw: DataFrame, warehouses: DataFrame, days: Days) -> DataFrame:
-        """Clean one run date or several, reading and replacing only those days; returns their rows."""
+        """Clean one run date or several, reading and replacing only those; returns their rows."""
         in_run = days.include("ingestion_date")
         replace_days(self.daily, days, clean_each_day(raw.where(in_run), warehouses), *_ID)
         return self.daily.read().where(in_run)
 
     def merge_load(self, cleaned: DataFrame, progress: Progress | None = None) -> None:
         """Upsert a load by transaction id. Loads may come in any order, and more than once."""
-        merge(self.merged, cleaned, _ID, lambda rows: _last_ingested(rows, _ID), progress)
+        merge(self.merged, cleaned, _ID, _last_ingested, progress)
+
+    def clean_and_merge(self, raw: DataFrame, warehouses: DataFrame) -> None:
+        """Like ``merge_load`` straight from raw rows, for when the daily table is not wanted."""
+        merge_folded(self.merged, clean_across_days(raw, warehouses), _ID, _last_ingested)
 
 
 def _clean(raw: DataFrame, warehouses: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Repeats go first, so that the warehouse check has fewer rows and no hot transaction id.
     unique = _last_ingested(_typed_and_flagged(raw), keys)
     known = warehouses.select("warehouse_id", F.lit(True).alias("_known")).distinct()
-    checked = lookup(unique, known, "warehouse_id", "left", spread_by="transaction_id")
+    checked = lookup(unique, known, "warehouse_id", "left")
     unknown = F.col("_known").isNull().alias("is_invalid_warehouse_id")
     return checked.select(*unique.columns, unknown)
 
 
-def _last_ingested(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _last_ingested(rows: DataFrame, keys: Sequence[str] = _ID) -> DataFrame:
     return latest_per_key(rows, keys, ["ingestion_timestamp"])
 
 

@@ -38,7 +38,7 @@ def fact_table(store: Store, initial: DataFrame | None = None) -> Table:
 def conform(cleaned: DataFrame, products: DataFrame) -> DataFrame:
     """Add the fact's columns and ``reject_reason``, which is null for a row the fact can take."""
     suppliers = products.select("product_id", "supplier_id", F.lit(True).alias("_listed"))
-    priced = lookup(cleaned, suppliers, "product_id", "left", spread_by="transaction_id").select(
+    priced = lookup(cleaned, suppliers, "product_id", "left").select(
         "*",
         F.col("unit_price").try_cast("decimal(18,4)").alias("unit_cost"),
         (F.col("quantity") * F.col("unit_price")).try_cast("decimal(18,4)").alias("total_value"),

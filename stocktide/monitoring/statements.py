@@ -37,7 +37,7 @@ def failures_since(statements: DataFrame, errors: DataFrame, since: datetime) ->
     shown = ("query_id", "starttime", "endtime", "usename")
     recent = statements.where(F.isnotnull("usename") & (F.col("starttime") >= instant(since)))
     return (
-        lookup(reasons, recent.select(*shown), "query_id", spread_by="logged_at")
+        lookup(reasons, recent.select(*shown), "query_id")
         .orderBy(F.desc("starttime"), "query_id", "logged_at")
         .select(*shown, "err_reason")
     )

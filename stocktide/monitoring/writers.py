@@ -54,7 +54,7 @@ def job_pools(statements: DataFrame, chunks: DataFrame) -> DataFrame:
     targets = materialize(writes(scheduled, chunks).select("job_name", "target_table").distinct())
     # Linking each writer to its table's first writer connects them all without pairing them.
     leads = targets.groupBy("target_table").agg(F.min("job_name").alias("lead_job"))
-    links = lookup(targets, leads, "target_table", spread_by="job_name")
+    links = lookup(targets, leads, "target_table")
     pooled = connected_components(links, "job_name", "lead_job").toDF("job_name", "pool_name")
 
     jobs = (
@@ -66,5 +66,5 @@ def job_pools(statements: DataFrame, chunks: DataFrame) -> DataFrame:
     sizes = jobs.groupBy("pool_name").agg(
         F.count("*").alias("pool_jobs"), F.sum("tables_led").alias("pool_tables")
     )
-    sized = lookup(jobs, sizes, "pool_name", spread_by="job_name")
+    sized = lookup(jobs, sizes, "pool_name")
     return sized.select("job_name", "pool_name", "pool_jobs", "pool_tables")

@@ -28,13 +28,13 @@ def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours over to its least neighbour."""
-    joined = lookup(links, _least_neighbours(links, "low"), "low", "left", spread_by="high")
+    joined = lookup(links, _least_neighbours(links, "low"), "low", "left")
     return joined.selectExpr("high", "coalesce(least, low) as low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node hands itself and its lesser neighbours over to its least neighbour."""
-    joined = lookup(links, _least_neighbours(links, "high"), "high", spread_by="low")
+    joined = lookup(links, _least_neighbours(links, "high"), "high")
     return joined.selectExpr("if(low = least, high, low) as high", "least as low").distinct()
 
 

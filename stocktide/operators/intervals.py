@@ -97,7 +97,7 @@ def _enclosures(spans: DataFrame) -> DataFrame:
         .where("outers > 0 and inners > 0")
     )
     chunks, by_upper_bound = in_balanced_chunks(
-        lookup(members, mixed_cells, cell, spread_by="key"), cell, ["high", "is_inner", "key"]
+        lookup(members, mixed_cells, cell), cell, ["high", "is_inner", "key"]
     )
     lower = {"inners_below": F.expr("int(is_inner)"), "outers_below": F.expr("int(not is_inner)")}
     return by_upper_bound.with_totals_before(chunks, lower).selectExpr(

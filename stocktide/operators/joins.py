@@ -21,25 +21,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame,
-    dimension: DataFrame,
-    key: str | Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
+    rows: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows, of which one key may hold most, to a dimension: inner, left, semi or anti.
 
     A small dimension is broadcast. For a larger one the rows' keys are counted first, and those
-    that are hot get a salt from the column ``spread_by``. Only their part of the dimension is
-    copied, so it about doubles at most. The salt is a hash and not a random number, so a retried
-    task sends its rows to the same places.
+    that are hot get a salt. Only their part of the dimension is copied, so it about doubles at
+    most. A row's salt follows from the partition it comes from: unlike a hash of its values, that
+    separates exact copies, and unlike a random number, it stays the same when a task is retried.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
     salts = _salt_count(rows, keys)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -61,14 +61,13 @@ def _failing_rows(
     parents: Mapping[str, DataFrame],
 ) -> DataFrame:
     """All tests that judge a row by itself share one pass."""
-    rows = rows.withColumn("_spread", F.hash(*(test.column for test in tests)))
     outcomes = []
     for number, test in enumerate(tests):
         fails = F.isnull(test.column)
         if isinstance(test, Relationship):
             found = f"_found_{number}"
             parent = parents[test.parent].select(test.column, F.lit(True).alias(found)).distinct()
-            rows = lookup(rows, parent, test.column, "left", spread_by="_spread")
+            rows = lookup(rows, parent, test.column, "left")
             fails = F.isnotnull(test.column) & F.isnull(found)
         outcomes.append(_outcome(test, fails))
     return rows.groupBy(per).agg(F.array(*outcomes).alias("outcomes"))

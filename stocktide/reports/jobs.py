@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.functions.times import Months
-from stocktide.plans.loads import in_loads
 from stocktide.reports import monthly, trends
-from stocktide.reports.refresh import IncrementalSummary, RestatedSummary, pending_batches
+from stocktide.reports.refresh import IncrementalSummary, RestatedSummary, refresh_points
 from stocktide.sources.inputs import REPORT_DAY, REPORT_MONTHS, Inputs
 from stocktide.storage.store import Store
 
@@ -74,9 +73,9 @@ def summary_incremental_refresh(
     """
     inputs = Inputs(spark, data_dir)
     summary = IncrementalSummary(Store(spark, store), inputs.warehouses, inputs.products)
-    loads = in_loads(pending_batches(summary.table, inputs.fact), refreshes)
-    for batches in loads + loads[-1:]:
-        summary.refresh(inputs.fact, through_batch=batches[-1])
+    points = refresh_points(summary.table, inputs.fact, refreshes)
+    for last_batch in points + points[-1:]:
+        summary.refresh(inputs.fact, through_batch=last_batch)
     return summary.table.read()
 
 
@@ -86,8 +85,8 @@ def summary_restatement(
     """Bring up to date a monthly summary in which corrections replace what they correct."""
     inputs = Inputs(spark, data_dir)
     summary = RestatedSummary(Store(spark, store), inputs.warehouses, inputs.products)
-    for batches in in_loads(pending_batches(summary.table, inputs.fact), refreshes):
-        summary.refresh(inputs.fact, through_batch=batches[-1])
+    for last_batch in refresh_points(summary.table, inputs.fact, refreshes):
+        summary.refresh(inputs.fact, through_batch=last_batch)
     return summary.table.read()
 
 

@@ -65,7 +65,7 @@ def with_dimensions(
     those no product is hot, however well it sells.
     """
     sites = warehouses.select("warehouse_id", *warehouse_columns)
-    placed = lookup(rows, sites, "warehouse_id", spread_by="product_id")
+    placed = lookup(rows, sites, "warehouse_id")
     return placed.join(products.select("product_id", "product_category"), "product_id")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import PAIR
-from stocktide.operators.folds import latest_per_key, negated, sum_per_key
+from stocktide.operators.folds import sum_per_key
 from stocktide.operators.joins import lookup
 from stocktide.operators.merge import merge, within_range_of
 from stocktide.reports.monthly import (
@@ -54,50 +54,47 @@ class IncrementalSummary:
 class RestatedSummary:
     """Totals per month, warehouse and category, in which only a transaction's last version counts.
 
-    ``postings`` records what each version added and where. A correction takes back exactly that,
-    even if the dimensions have changed in between.
+    ``postings`` keeps each version with the category it was booked under, or null if it counted
+    nowhere. A correction takes back exactly that, even if the dimensions have changed in between.
     """
 
     def __init__(self, store: Store, warehouses: DataFrame, products: DataFrame) -> None:
         self.table = store.table("gold/restated_summary", SUMMARY, ["month"])
         self.postings = store.table(
             "gold/restated_summary_postings",
-            f"transaction_id bigint, batch_id bigint, counted boolean, {SUMMARY}",
+            """transaction_id bigint, batch_id bigint, transaction_timestamp timestamp,
+            quantity decimal(18,2), unit_cost decimal(18,4), warehouse_id bigint,
+            product_id bigint, product_category string""",
         )
         self._sites = warehouses.select("warehouse_id", F.lit(True).alias("_placed"))
         self._categories = products.select("product_id", "product_category")
 
     def refresh(self, fact: DataFrame, through_batch: int) -> None:
-        """Apply the batches after the last applied one; only the months they touch are rewritten."""
+        """Apply the batches after the last applied one, rewriting only the months they touch."""
         progress = {_FACT: through_batch}
         unposted = fact.where(_is_pending(self.postings, through_batch))
-        self.postings.append(self._postings_of(unposted), progress)
+        self.postings.append(self._categorized(unposted), progress)
 
-        postings = self.postings.read()
-        new = postings.where(_is_pending(self.table, through_batch))
-        changes = _counted(new)
+        postings, is_applied = self.postings.read(), ~_is_after_applied(self.table)
+        versions = postings.where(_is_pending(self.table, through_batch))
         if self.table.exists():
-            earlier = postings.where(~_is_after_applied(self.table))
-            replaced = earlier.where(within_range_of(new, "transaction_id")).join(
-                new.select("transaction_id"), "transaction_id", "left_semi"
-            )
-            changes = changes.unionByName(negated(_counted(replaced), SUMMARY_KEYS))
-        merge(self.table, changes, SUMMARY_KEYS, _net_totals, progress)
+            earlier = postings.where(is_applied & within_range_of(versions, "transaction_id"))
+            ids = versions.select("transaction_id").distinct()
+            versions = versions.unionByName(lookup(earlier, ids, "transaction_id", "left_semi"))
+        merge(self.table, _corrections(versions, is_applied), SUMMARY_KEYS, _net_totals, progress)
 
-    def _postings_of(self, fact: DataFrame) -> DataFrame:
-        """One posting per transaction and batch, so that a refresh can end after any batch."""
-        keys = ["transaction_id", "batch_id"]
-        versions = latest_per_key(fact.select(keys[0], *_VERSION_ORDER), keys, _VERSION_ORDER)
-        rows = contributions(versions, *keys)
-        rows = lookup(rows, self._sites, "warehouse_id", "left", spread_by="transaction_id")
-        rows = lookup(rows, self._categories, "product_id", "left", spread_by="transaction_id")
-        return rows.withColumn("counted", F.isnotnull("_placed") & F.isnotnull("product_category"))
+    def _categorized(self, fact: DataFrame) -> DataFrame:
+        rows = lookup(fact, self._categories, "product_id", "left")
+        rows = lookup(rows, self._sites, "warehouse_id", "left")
+        return rows.withColumn("product_category", F.expr("if(_placed, product_category, null)"))
 
 
-def pending_batches(summary: Table, fact: DataFrame) -> list[int]:
-    """The numbers of the daily loads that a summary does not hold yet, in order."""
-    batches = fact.where(_is_after_applied(summary)).select("batch_id").distinct()
-    return sorted(number for (number,) in batches.collect())
+def refresh_points(summary: Table, fact: DataFrame, refreshes: int = 1) -> list[int]:
+    """The batch numbers that cut a summary's backlog into refreshes of equally many batches."""
+    pending = fact.where(_is_after_applied(summary)).select("batch_id").distinct()
+    fractions = [step / refreshes for step in range(1, refreshes + 1)]
+    cuts, last = pending.agg(F.percentile_approx("batch_id", fractions), F.max("batch_id")).first()
+    return [] if last is None else sorted({min(cut, last) for cut in cuts} | {last})
 
 
 def _is_after_applied(table: Table) -> Column:
@@ -109,9 +106,18 @@ def _is_pending(table: Table, through_batch: int) -> Column:
     return _is_after_applied(table) & (F.col("batch_id") <= through_batch)
 
 
-def _counted(postings: DataFrame) -> DataFrame:
-    valid = latest_per_key(postings, ["transaction_id"], ["batch_id"])
-    return valid.where("counted").select(*SUMMARY_KEYS, *MEASURES)
+def _corrections(versions: DataFrame, is_applied: Column) -> DataFrame:
+    """Per transaction, what its valid version adds, less what the one valid until now has added."""
+    version = F.struct(*_VERSION_ORDER, "product_category")
+    signed = (
+        versions.groupBy("transaction_id")
+        .agg(F.max(version).alias("valid"), F.max(F.when(is_applied, version)).alias("replaced"))
+        .selectExpr("stack(2, 1, valid, -1, replaced) as (sign, version)")
+        .select("sign", "version.*")
+        .where("product_category is not null")
+    )
+    measures = (f"if(sign = 1, {name}, -{name}) as {name}" for name in MEASURES)
+    return contributions(signed, "sign", "product_category").selectExpr(*SUMMARY_KEYS, *measures)
 
 
 def _net_totals(totals: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _SKETCH_BITS = 14
 def year_over_year(summary: DataFrame, warehouses: DataFrame, months: Months) -> DataFrame:
     """Each month's value beside that of the same month a year earlier, if that had any rows."""
     names = warehouses.select("warehouse_id", "warehouse_name")
-    named = lookup(_with_prior_year(summary, months), names, "warehouse_id", spread_by="month")
+    named = lookup(_with_prior_year(summary, months), names, "warehouse_id")
     change = F.try_divide(F.col("yoy_change").cast("double") * 100, F.abs("prior_year_value"))
     return named.select(
         "month",
@@ -40,7 +40,7 @@ def top_movers(summary: DataFrame, warehouses: DataFrame, months: Months, places
     board = ("month", "region", "direction")
     ranking = Window.partitionBy(*board).orderBy(F.abs("yoy_change").desc(), *_SERIES)
     return (
-        lookup(changed, regions, "warehouse_id", spread_by="month")
+        lookup(changed, regions, "warehouse_id")
         .withColumn("direction", F.when(F.col("yoy_change") > 0, "up").otherwise("down"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
@@ -51,7 +51,7 @@ def top_movers(summary: DataFrame, warehouses: DataFrame, months: Months, places
 def quarterly_rollup(summary: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Quarterly totals by region and category, with the subtotals of each and the grand total."""
     regions = warehouses.select("warehouse_id", "region")
-    quarters = lookup(summary, regions, "warehouse_id", spread_by="month").withColumn(
+    quarters = lookup(summary, regions, "warehouse_id").withColumn(
         "quarter_start", F.trunc("month", "quarter")
     )
     # In the order of their grouping ids.
@@ -127,7 +127,7 @@ def active_products(fact: DataFrame, warehouses: DataFrame) -> DataFrame:
     if not fits_broadcast(regions):
         moved = moved.distinct()
     sketches = (
-        lookup(moved, regions, "warehouse_id", spread_by="product_id")
+        lookup(moved, regions, "warehouse_id")
         .groupBy("region", "month")
         .agg(F.hll_sketch_agg("product_id", _SKETCH_BITS).alias("sketch"))
     )

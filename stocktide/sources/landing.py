@@ -206,7 +206,7 @@ class LandingFolder(Landing):
         )
         rows = self._load(reader, source_system).select(*_FILE, F.array(*cells).alias("cells"))
         positions = headers.select("file_name", _positions())
-        return lookup(rows, positions, "file_name", spread_by="cells")
+        return lookup(rows, positions, "file_name")
 
     def _typed_rows(self, source_system: str) -> DataFrame:
         reader = self._spark.read.format("parquet").option("mergeSchema", True)

@@ -27,38 +27,63 @@ def on_hand(transactions: DataFrame, first_day: date, last_day: date) -> DataFra
             F.sum(F.when(day >= first_day, movement()).otherwise(0)).alias("moved"),
         )
     )
-    balances = active_days.withColumn("quantity_on_hand", F.sum("added").over(_by("day")))
-    return _with_quiet_days(balances, "snapshot_date", until=F.lit(last_day)).select(
+    in_time = Window.partitionBy(*PAIR).orderBy("day")
+    balances = active_days.withColumns(
+        {
+            "quantity_on_hand": _running_sum("added", in_time).cast("decimal(28,2)"),
+            "next_day": F.coalesce(F.lead("day").over(in_time), F.lit(last_day + DAY)),
+        }
+    )
+    return _until_next_day(balances, "snapshot_date").selectExpr(
         "snapshot_date",
         *PAIR,
-        F.expr("if(snapshot_date = day, moved, 0)").alias("net_movement"),
-        F.col("quantity_on_hand").cast("decimal(28,2)"),
+        "if(snapshot_date = day, moved, 0) as net_movement",
+        "quantity_on_hand",
     )
 
 
 def trailing_sales(transactions: DataFrame) -> DataFrame:
-    """Units sold on each day and in the week up to it, for as long as a sale is in that week."""
-    sales_days = (
+    """Units sold on each day and in the week up to it, for as long as a sale is in that week.
+
+    A day's sales enter the week's total on that day and leave it a week later. Only those steps
+    are sorted and added up; the many days on which the total stays the same are filled in last.
+    """
+    steps = (
         transactions.where(is_sale())
         .groupBy(*PAIR, utc_date("transaction_timestamp").alias("day"))
         .agg(F.sum("quantity").alias("sold"))
+        .repartition(*PAIR)
+        .selectExpr(
+            *PAIR,
+            f"stack(2, day, 1, sold, day + {SALES_RATE_DAYS}, -1, -sold) as (day, sign, units)",
+        )
     )
-    days = _with_quiet_days(sales_days, "sales_date", until=F.date_add("day", SALES_RATE_DAYS - 1))
-    week = _by("sales_date").rangeBetween(1 - SALES_RATE_DAYS, 0)
-    return (
-        days.select("sales_date", *PAIR, F.expr("if(sales_date = day, sold, 0) as units_sold"))
-        .withColumn("units_7d", F.sum("units_sold").over(week).cast("decimal(28,2)"))
+    in_time = Window.partitionBy(*PAIR).orderBy("day", "sign")
+    weeks = (
+        steps.withColumns(
+            {
+                "units_7d": _running_sum("units", in_time).cast("decimal(28,2)"),
+                "sales_days": _running_sum("sign", in_time),
+                "next_day": F.lead("day").over(in_time),
+            }
+        )
+        .where("sales_days > 0 and next_day > day")
         .withColumn("avg_daily_sales_7d", F.col("units_7d").cast("double") / SALES_RATE_DAYS)
     )
+    return _until_next_day(weeks, "sales_date").selectExpr(
+        "sales_date",
+        *PAIR,
+        "if(sales_date = day and sign = 1, units, 0) as units_sold",
+        "units_7d",
+        "avg_daily_sales_7d",
+    )
 
 
-def _by(day: str) -> WindowSpec:
-    return Window.partitionBy(*PAIR).orderBy(F.unix_date(day))
+def _running_sum(column: str, window: WindowSpec) -> Column:
+    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _with_quiet_days(active_days: DataFrame, name: str, until: Column) -> DataFrame:
-    """Repeat each row for the dates from its ``day`` to the next active one, at most ``until``."""
-    last = F.least(F.date_sub(F.lead("day").over(_by("day")), 1), until)
-    spans = active_days.withColumn("_quiet_days", F.datediff(last, "day"))
-    steps = spans.withColumn("_step", F.explode(F.sequence(F.lit(0), "_quiet_days")))
-    return steps.withColumn(name, F.date_add("day", "_step"))
+def _until_next_day(rows: DataFrame, name: str) -> DataFrame:
+    """Repeat each row for the dates from its ``day`` up to, but without, its ``next_day``."""
+    offsets = F.sequence(F.lit(0), F.datediff("next_day", "day") - 1)
+    return rows.withColumn(name, F.explode(offsets)).withColumn(name, F.date_add("day", name))

@@ -79,7 +79,7 @@ def warehouse_health(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
     sites = warehouses.select("warehouse_id", "region", "capacity")
     used = F.when(F.col("capacity") > 0, F.col("units").cast("double") * 100 / F.col("capacity"))
-    return lookup(days, sites, "warehouse_id", spread_by="snapshot_date").select(
+    return lookup(days, sites, "warehouse_id").select(
         "snapshot_date",
         "warehouse_id",
         "region",

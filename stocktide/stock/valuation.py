@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import PAIR, movement
 from stocktide.functions.times import Months, instant, utc_date, utc_month
-from stocktide.operators.ordered import ChunkedWindow
 from stocktide.reports.monthly import SUMMARY_KEYS, with_dimensions
 
 # The order in which a product's transactions are booked.
@@ -20,6 +19,7 @@ _BOOKING_ORDER = (
     "quantity",
     "unit_cost",
 )
+_FIRST_ROW = Window.unboundedPreceding
 
 
 def month_end_value(
@@ -65,22 +65,19 @@ def moving_average_value(fact: DataFrame) -> DataFrame:
     old stock in the new. Such steps combine into a step of the same form, so no task has to walk
     a product's whole history: receipts are combined within each day, and then the days.
     """
+    dated = fact.withColumn("day", utc_date("transaction_timestamp"))
     # Exact copies follow each other, and act like one movement of their summed quantity.
-    movements = (
-        fact.groupBy(*PAIR, *_BOOKING_ORDER)
-        .agg(F.sum(movement()).alias("moved"))
-        .withColumn("day", utc_date("transaction_timestamp"))
+    movements = dated.groupBy(*PAIR, "day", *_BOOKING_ORDER).agg(F.sum(movement()).alias("moved"))
+    rest_of_day = _backwards([*PAIR, "day"], _BOOKING_ORDER).rowsBetween(_FIRST_ROW, 0)
+    booked = movements.join(_closing_stock(dated), [*PAIR, "day"]).withColumn(
+        "stock_before", F.col("closing") - F.sum("moved").over(rest_of_day)
     )
-    booked = ChunkedWindow(PAIR, "day", _BOOKING_ORDER).with_totals_before(
-        movements, sums={"stock_before": F.col("moved")}
-    )
-    is_receipt = (F.col("transaction_type") == "receipt") & (F.col("quantity") > 0)
     old, new = F.greatest("stock_before", F.lit(0)).cast("double"), F.col("moved").cast("double")
     steps = booked.withColumns(
         {
-            "kept": F.when(is_receipt, old / (old + new)).otherwise(1.0),
-            "added": F.when(is_receipt, new / (old + new) * F.col("unit_cost")).otherwise(0.0),
-            "first_cost": F.when(is_receipt, F.col("unit_cost").cast("double")),
+            "kept": F.when(_is_receipt(), old / (old + new)).otherwise(1.0),
+            "added": F.when(_is_receipt(), new / (old + new) * F.col("unit_cost")).otherwise(0.0),
+            "first_cost": F.when(_is_receipt(), F.col("unit_cost").cast("double")),
         }
     )
     days = _combine_steps(steps, [*PAIR, "day"], _BOOKING_ORDER)
@@ -89,16 +86,37 @@ def moving_average_value(fact: DataFrame) -> DataFrame:
     cost = histories.kept * histories.first_cost + histories.added
     return histories.select(
         *PAIR,
-        histories.moved.cast("decimal(28,2)").alias("quantity_on_hand"),
+        histories.final_stock.alias("quantity_on_hand"),
         cost.alias("average_cost"),
-        (histories.moved * cost).alias("stock_value"),
+        (histories.final_stock * cost).alias("stock_value"),
+    )
+
+
+def _is_receipt() -> Column:
+    return (F.col("transaction_type") == "receipt") & (F.col("quantity") > 0)
+
+
+def _closing_stock(transactions: DataFrame) -> DataFrame:
+    """The stock at the end of the days that matter: those with a receipt, and a product's last."""
+    in_time = Window.partitionBy(*PAIR).orderBy("day")
+    closing = F.sum("moved").over(in_time.rowsBetween(_FIRST_ROW, 0)).cast("decimal(28,2)")
+    return (
+        transactions.groupBy(*PAIR, "day")
+        .agg(F.sum(movement()).alias("moved"), F.bool_or(_is_receipt()).alias("has_receipt"))
+        .withColumns({"closing": closing, "is_last": F.lead("day").over(in_time).isNull()})
+        .where("has_receipt or is_last")
+        .selectExpr(*PAIR, "day", "closing", "if(is_last, closing, null) as final_stock")
     )
 
 
+def _backwards(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+
+
 def _combine_steps(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One step per group with the effect of all its steps: each is diluted by those after it."""
-    backwards = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    backwards = _backwards(keys, order)
+    later = backwards.rowsBetween(_FIRST_ROW, -1)
     weighted = steps.withColumns(
         {
             "surviving": F.coalesce(F.product("kept").over(later), F.lit(1.0)),
@@ -106,7 +124,7 @@ def _combine_steps(steps: DataFrame, keys: Sequence[str], order: Sequence[str])
         }
     )
     return weighted.groupBy(*keys).agg(
-        F.sum("moved").alias("moved"),
+        F.max("final_stock").alias("final_stock"),
         F.product("kept").alias("kept"),
         F.sum(F.col("added") * F.col("surviving")).alias("added"),
         F.max_by("first_cost", "age").alias("first_cost"),

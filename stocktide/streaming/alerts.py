@@ -146,7 +146,7 @@ class AnomalyAlerts(Consumer):
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         varying = self.baseline.read().where("baseline_stddev > 0")
-        scored = lookup(rows, varying, STOCK_KEY, spread_by="ts").selectExpr(
+        scored = lookup(rows, varying, STOCK_KEY).selectExpr(
             "*", "n * qty - total as excess", "double(excess) / n / baseline_stddev as z_score"
         )
         exactly = F.expr(

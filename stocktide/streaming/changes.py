@@ -48,5 +48,5 @@ def affected_by(stored: DataFrame, until: str, changes: DataFrame, at: str = "ts
     earliest = changes.groupBy(*STOCK_KEY).agg(F.min(at).alias("since"))
     horizon = changes.agg(F.min(at)).scalar()
     recent = stored.where(F.isnull(until) | (F.col(until) >= horizon))
-    touched = lookup(recent, earliest, STOCK_KEY, spread_by=until)
+    touched = lookup(recent, earliest, STOCK_KEY)
     return touched.where(f"{until} is null or {until} >= since")

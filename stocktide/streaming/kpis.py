@@ -38,7 +38,7 @@ class RegionActivity(OncePerEvent):
 
     def add(self, fresh: DataFrame, batch: Progress) -> None:
         counts = (
-            lookup(fresh, self._regions, "wh", "left", spread_by="ts")
+            lookup(fresh, self._regions, "wh", "left")
             .withColumn("window_start", interval_start("ts", self._width))
             .selectExpr(
                 "window_start",
@@ -138,7 +138,7 @@ class MovesDashboard(OncePerEvent):
 
     def read(self) -> DataFrame:
         figures = self.table.read()
-        placed = lookup(figures, self._regions, "warehouse_id", "left", spread_by="window_start")
+        placed = lookup(figures, self._regions, "warehouse_id", "left")
         return placed.selectExpr(
             "window_start",
             "warehouse_id",

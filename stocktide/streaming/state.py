@@ -88,7 +88,7 @@ class LiveStock(Consumer):
         return changes
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        with cached(lookup(rows, self._products, "sku", "left", spread_by="ts")) as resolved:
+        with cached(lookup(rows, self._products, "sku", "left")) as resolved:
             unmatched = resolved.where("product_id is null").select(*CHANGES.columns)
             insert_unseen(self.unmatched, unmatched, CHANGES.key, batch)
             changes = resolved.where("product_id is not null").selectExpr(

@@ -37,15 +37,23 @@ def test_latest_row_is_whole_and_ties_do_not_depend_on_order():
 def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
     dimension = spark.range(20).selectExpr("id as key", "-id as label")
     assert not fits_broadcast(dimension)
-    salted = lookup(skewed, dimension, "key", how, spread_by="id")
+    salted = lookup(skewed, dimension, "key", how)
     assert_same_rows(salted, skewed.join(dimension, "key", how))
 
 
 def test_salted_lookup_deals_a_hot_key_out_to_all_tasks(spark, skewed):
-    joined = lookup(skewed, spark.range(1).toDF("key"), "key", spread_by="id")
+    joined = lookup(skewed, spark.range(1).toDF("key"), "key")
     assert joined.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_salted_lookup_separates_exact_copies_whatever_the_key_types(spark):
+    copies = spark.range(0, 6000, numPartitions=60).select(F.lit(7).alias("key"))
+    joined = lookup(copies, spark.range(10).toDF("key"), "key")
+    per_task = [count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 6000
+    assert max(per_task) < 2500
+
+
 @pytest.mark.parametrize("balanced", [False, True])
 def test_chunked_window_equals_a_plain_window(skewed, balanced):
     rows, chunked = skewed, ChunkedWindow(["key"], "chunk", ["id"])

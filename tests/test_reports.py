@@ -8,7 +8,7 @@ from stocktide import schemas
 from stocktide.monitoring import jobs as monitoring
 from stocktide.plans.loads import in_loads
 from stocktide.reports import jobs, sql
-from stocktide.reports.refresh import IncrementalSummary, RestatedSummary, pending_batches
+from stocktide.reports.refresh import IncrementalSummary, RestatedSummary, refresh_points
 from tests.build import frame
 from tests.compare import assert_matches_sql, run_sql, tuples
 from tests.crashes import run_despite_crashes
@@ -76,7 +76,7 @@ def test_refreshes_survive_crashes_and_repeats(store, awkward, awkward_dir, kind
     summary = kind(store, awkward.warehouses, awkward.products)
     for through_batch in (-1, 2, 0, 9):
         run_despite_crashes(partial(summary.refresh, awkward.fact, through_batch))
-    assert pending_batches(summary.table, awkward.fact) == []
+    assert refresh_points(summary.table, awkward.fact) == []
     assert_matches_sql(summary.table.read(), expected, awkward_dir)
 
 
@@ -107,6 +107,14 @@ def test_backlog_is_cut_into_even_loads():
     assert in_loads([], 3) == []
 
 
+def test_backlog_is_cut_by_batches_however_many_rows_each_has(store, awkward):
+    summary = IncrementalSummary(store, awkward.warehouses, awkward.products)
+    batches = [1] * 50 + [7, 2**63 - 2]
+    fact = transactions(*((n, "2025-01-05", 1, batch) for n, batch in enumerate(batches)))
+    assert refresh_points(summary.table, fact, 3) == [1, 7, 2**63 - 2]
+    assert refresh_points(summary.table, fact.where("batch_id = 7"), 3) == [7]
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_active_products_are_close_to_the_exact_counts(spark, request, data):
     data_dir = request.getfixturevalue(data)
