@@ -25,6 +25,11 @@ def is_sale() -> Column:
     return F.col("transaction_type").eqNullSafe("pick")
 
 
+def is_receipt() -> Column:
+    """Whether a transaction brings in goods at a cost of their own, unlike a return."""
+    return (F.col("transaction_type") == "receipt") & (F.col("quantity") > 0)
+
+
 def movement() -> Column:
     """What a transaction adds to stock: sales take their quantity out, the rest bring it in."""
     return F.when(is_sale(), -F.col("quantity")).otherwise(F.col("quantity"))
@@ -85,6 +90,12 @@ class Supply:
         whole = F.ceil(self._scaled_shortfall(days))
         return F.call_function("div", whole + F.col("sold_days") - 1, F.col("sold_days"))
 
+    def units_beyond(self, days: int) -> Column:
+        """The most whole units that can go and leave ``days`` of supply; null if none can."""
+        surplus = F.floor(-self._scaled_shortfall(days))
+        can_give = (F.col("sold_units") >= 0) & (surplus >= F.col("sold_days"))
+        return F.when(can_give, F.call_function("div", surplus, F.col("sold_days")))
+
     def days_to_six_places(self) -> Column:
         """Days of supply as a decimal, so that equal supplies tie when sorted."""
         return F.round(F.try_divide(self._scaled_stock(), "sold_units"), 6)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import PAIR
+from stocktide.operators.layout import clustered
 from stocktide.storage.table import Table
 
 DISTRIBUTION_KEY = "warehouse_id"
@@ -27,8 +28,7 @@ def rewrite(
     large warehouse into several files by time. Rows appended during the rewrite are kept.
     """
     base = table.current()
-    laid_out = table.read(base).repartitionByRange(distribute_by, *sort_by)
-    files = table.write_files(laid_out.sortWithinPartitions(*sort_by))
+    files = table.write_files(clustered(table.read(base), distribute_by, *sort_by, sort_by=sort_by))
     previous.point_to(base.files)
     table.swap_files(base.files, files)
 

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# To find hot keys, rows are counted in this many slots by the hash of their key.
-_SLOTS = 8192
-# A slot is hot if it has this many times the average load. So at most 1,024 slots are.
-_HOT_LOAD = 8
+from stocktide.operators.skew import measure_skew
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -33,9 +29,11 @@ def lookup(
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    salts = _salt_count(rows, keys)
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    skew = measure_skew(rows, keys)
+    if not skew.parts_by_slot:
+        return rows.join(dimension, keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), skew.parts()))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), skew.parts() - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -53,19 +51,3 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how
     renamed = others.select(*keys).toDF(*(f"_other_{key}" for key in keys))
     same = " and ".join(f"`{key}` <=> `_other_{key}`" for key in keys)
     return rows.join(renamed, F.expr(same), how)
-
-
-def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """How many salts a key needs so that each of them has no more rows than the average slot."""
-    typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
-    slot = F.pmod(F.xxhash64(*typed), F.lit(_SLOTS)).cast("int")
-    loads = dict(rows.groupBy(slot).count().collect())
-    average = max(sum(loads.values()) / _SLOTS, 1)
-    hot = [
-        f"{number}, {math.ceil(load / average)}"
-        for number, load in loads.items()
-        if load >= _HOT_LOAD * average
-    ]
-    if not hot:
-        return F.lit(1)
-    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), slot), F.lit(1))

@@ -13,12 +13,15 @@ from stocktide.storage.table import FILE_COLUMN, Table, files_named
 SMALL_FILE_BYTES = 16 * 2**20
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+def clustered(rows: DataFrame, *columns: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Lay rows out so that each written file covers a narrow range of the columns.
 
+    Files are sorted by ``sort_by``, or else by the columns. Rows that are equal in all the columns
+    are told apart by the partition they come from, so even a flood of copies fills many files.
     The ranges come from a sample, which computes the rows' last stage twice unless they are cached.
     """
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    ranges = rows.repartitionByRange(*columns, F.spark_partition_id())
+    return ranges.sortWithinPartitions(*(sort_by or columns))
 
 
 def by_partition(rows: DataFrame, partition: str, *sort_by: str) -> DataFrame:

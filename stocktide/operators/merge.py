@@ -3,16 +3,20 @@
 Each change finds the files that hold affected rows and rewrites only those. Rows are written in
 key order, so where the first key grows with time (an id, an hour) the files of the past are
 skipped by their Parquet statistics and a change costs what it touches, not what the table holds.
+
+A change that is labelled with a ``progress`` which the table covers already is skipped. That makes
+it safe to offer a micro-batch or a load again after a failure.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import DataType, TimestampType
 
 from stocktide.functions.times import Days
 from stocktide.operators.folds import sum_per_key
@@ -22,6 +26,7 @@ from stocktide.operators.lineage import cached
 from stocktide.storage.table import FILE_COLUMN, Progress, Table, Version, files_named
 
 Fold = Callable[[DataFrame], DataFrame]
+"""Reduces rows to at most one per key. It meets its own output again, so it must be associative."""
 
 # A table that is changed by key has its small files merged once in this many versions.
 COMPACTION_INTERVAL = 50
@@ -34,10 +39,9 @@ def merge(
     fold: Fold,
     progress: Progress | None = None,
 ) -> None:
-    """Combine changes with the stored rows of the same keys, and insert those with new keys.
+    """Fold changes into the stored rows of the same keys, and insert those with new keys.
 
-    ``fold`` reduces rows to at most one per key. It is applied to the changes alone, which
-    shrinks hot keys before the shuffle, and again to its own output, so it must be associative.
+    The changes are folded by themselves first, which shrinks hot keys before any join.
     """
     merge_folded(table, fold(changes), keys, fold, progress)
 
@@ -67,6 +71,24 @@ def merge_sums(
     merge(table, changes, keys, lambda rows: sum_per_key(rows, keys), progress)
 
 
+def merge_partitions(
+    table: Table, changes: DataFrame, fold: Fold, progress: Progress | None = None
+) -> None:
+    """A merge that rewrites every partition with a change as a whole, and leaves the others.
+
+    It saves the search for files where a partition, such as a month of totals, changes all over.
+    """
+    base = table.current()
+    if base.covers(progress):
+        return
+    (partition,) = table.partition_by
+    with cached(changes):
+        touched = _extent(changes, partition, [partition]).partitions if base.files else []
+        files = table.files_in(base, touched)
+        merged = fold(table.read_files(files).unionByName(changes)) if files else changes
+        table.publish(base, table.write_files(by_partition(merged, partition)), files, progress)
+
+
 def replace_keys(
     table: Table,
     rows: DataFrame,
@@ -96,6 +118,8 @@ def replace_where(
     A caller whose decision rests on a version it has read passes that version as ``base``.
     """
     base = base or table.current()
+    if base.covers(progress):
+        return
     files = files_named(table.read_with_file(base.files).where(condition)) if base.files else []
     written = [] if rows is None else table.write_files(rows)
     if files:
@@ -149,11 +173,11 @@ def unseen_rows(
         if not base.files:
             yield rows
             return
-        in_range, partitions = _extent(rows, keys[0], table.partition_by)
-        stored = table.read_files(table.files_in(base, partitions)).where(in_range)
-        # The semi join comes first because it can broadcast a small batch; an anti join against
-        # the whole table would have to shuffle the table.
-        seen = with_keys_in(stored, rows, keys).select(*keys).distinct()
+        extent = _extent(rows, keys[0], table.partition_by)
+        stored = table.read_files(table.files_in(base, extent.partitions)).where(extent.in_range)
+        # An anti join against the table would always shuffle the table. This semi join broadcasts
+        # a small batch and then runs before the distinct; a large one meets each stored key once.
+        seen = with_keys_in(stored.select(*keys).distinct(), rows, keys)
         with cached(without_keys_in(rows, seen, keys)) as unseen:
             yield unseen
 
@@ -165,29 +189,36 @@ def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFr
 
 def within_range_of(rows: DataFrame, key: str) -> Column:
     """A filter of literals, which scans can push down, that every value of ``key`` passes."""
-    in_range, _ = _extent(rows, key, partition_by=())
-    return in_range
+    return _extent(rows, key, partition_by=()).in_range
+
+
+class _Extent(NamedTuple):
+    """Where some rows lie: a filter on their first key, and their partitions' values as text."""
+
+    in_range: Column
+    partitions: list[list[str | None]]
 
 
-def _extent(
-    rows: DataFrame, key: str, partition_by: Sequence[str]
-) -> tuple[Column, list[list[str | None]]]:
-    """From one pass: ``within_range_of``, and the partitions that the rows fall into, as text."""
-    # Python would shift a timestamp through its local time zone, and cannot pass on every date.
+def _extent(rows: DataFrame, key: str, partition_by: Sequence[str]) -> _Extent:
     kind = rows.schema[key].dataType
-    if kind == TimestampType():
-        pack, unpack = F.unix_micros, F.timestamp_micros
-    else:
-        pack, unpack = lambda value: value.cast("string"), lambda text: text.cast(kind)
     partition = F.array(*(F.col(name).cast("string") for name in partition_by))
     low, high, has_null, partitions = rows.agg(
-        pack(F.min(key)),
-        pack(F.max(key)),
+        _to_python(F.min(key), kind),
+        _to_python(F.max(key), kind),
         F.bool_or(F.isnull(key)),
         F.collect_set(partition) if partition_by else F.array(partition),
     ).first()
-    in_range = F.col(key).between(unpack(F.lit(low)), unpack(F.lit(high)))
-    return in_range | (F.isnull(key) & bool(has_null)), partitions
+    in_range = F.col(key).between(_from_python(low, kind), _from_python(high, kind))
+    return _Extent(in_range | (F.isnull(key) & bool(has_null)), partitions)
+
+
+def _to_python(value: Column, kind: DataType) -> Column:
+    """Python would shift a timestamp through its local time zone, and cannot hold every date."""
+    return F.unix_micros(value) if kind == TimestampType() else value.cast("string")
+
+
+def _from_python(value: int | str | None, kind: DataType) -> Column:
+    return F.timestamp_micros(F.lit(value)) if kind == TimestampType() else F.lit(value).cast(kind)
 
 
 def _files_holding(table: Table, base: Version, rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -197,10 +228,8 @@ def _files_holding(table: Table, base: Version, rows: DataFrame, keys: Sequence[
 def _matches(table: Table, base: Version, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not base.files:
         return table.read_with_file([])
-    by_keys = set(table.partition_by) <= set(keys)
-    in_range, partitions = _extent(rows, keys[0], table.partition_by if by_keys else ())
-    stored = table.read_with_file(table.files_in(base, partitions) if by_keys else base.files)
-    return with_keys_in(stored.where(in_range), rows, keys)
+    stored = table.read_with_file(base.files).where(within_range_of(rows, keys[0]))
+    return with_keys_in(stored, rows, keys)
 
 
 def _publish(

@@ -1,35 +1,54 @@
 """Window functions for groups too large for one task.
 
-A plain window sorts each whole group in one task. These operators sort a group in *chunks* and
-pass only a summary of each chunk along the group. ``chunk`` names a column that never decreases
-in the group's order: a unit of time, or the numbers given by ``in_balanced_chunks``.
+A plain window sorts each whole group in one task. A ``ChunkedWindow`` sorts a group in *chunks*,
+which are unbroken stretches of its order, and passes only a summary of each chunk along the group.
+``in_time_chunks`` and ``in_balanced_chunks`` cut groups into chunks and return a window over them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktide.functions.times import interval_start
 from stocktide.operators.lineage import materialize
+from stocktide.operators.skew import measure_skew
+
+_CHUNK = "_chunk"
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class ChunkedWindow:
-    """Groups by non-null ``keys``, each in the ascending order of ``order``, which has no ties."""
+    """Groups by non-null ``keys``, each in the ascending order of ``order``.
+
+    ``chunk`` names a column that never decreases in that order. It is null throughout a group that
+    is not split, and such a group costs no more than in a plain window.
+    """
 
     keys: Sequence[str]
     chunk: str
     order: Sequence[str]
 
+    @property
+    def chunk_keys(self) -> list[str]:
+        """The columns that name a chunk."""
+        return [*self.keys, self.chunk]
+
+    def is_split(self) -> Column:
+        """Whether a row's group is cut into chunks."""
+        return F.isnotnull(self.chunk)
+
     def with_next(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        """Add the value of ``column`` on the group's next row, like ``lead``."""
+        """Add the value of ``column`` on the group's next row, like ``lead``; no rows may tie."""
         return self._with_neighbour(rows, name, column, toward=F.lead, away=F.lag)
 
     def with_previous(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        """Add the value of ``column`` on the group's previous row, like ``lag``."""
+        """Add the value of ``column`` on the row before, like ``lag``; no rows may tie."""
         return self._with_neighbour(rows, name, column, toward=F.lag, away=F.lead)
 
     def with_totals_before(
@@ -41,21 +60,19 @@ class ChunkedWindow:
         """Add sums (0 at the start) and minima (null at the start) of the group's earlier rows."""
         totals = {name: (F.sum, value) for name, value in sums.items()}
         totals |= {name: (F.min, value) for name, value in (minima or {}).items()}
-        chunk_keys = [*self.keys, self.chunk]
-        earlier = (Window.unboundedPreceding, -1)
-        earlier_chunks = Window.partitionBy(*self.keys).orderBy(self.chunk).rowsBetween(*earlier)
-        earlier_rows = Window.partitionBy(*chunk_keys).orderBy(*self.order).rowsBetween(*earlier)
+        earlier_chunks = Window.partitionBy(*self.keys).orderBy(self.chunk).rowsBetween(*_EARLIER)
+        in_chunk = Window.partitionBy(*self.chunk_keys).orderBy(*self.order)
 
         of_chunk, carried, combined = [], {}, {}
         for name, (aggregate, value) in totals.items():
             of_chunk.append(aggregate(value).alias(name))
             carried[name] = aggregate(name).over(earlier_chunks)
-            own = aggregate(value).over(earlier_rows)
+            own = aggregate(value).over(in_chunk.rowsBetween(*_EARLIER))
             combined[name] = (
                 F.zeroifnull(name) + F.zeroifnull(own) if name in sums else F.least(name, own)
             )
-        openings = rows.groupBy(*chunk_keys).agg(*of_chunk).withColumns(carried)
-        return rows.join(openings, chunk_keys).withColumns(combined)
+        chunks = rows.where(self.is_split()).groupBy(*self.chunk_keys).agg(*of_chunk)
+        return rows.join(chunks.withColumns(carried), self.chunk_keys, "left").withColumns(combined)
 
     def with_rank(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1, like ``row_number``."""
@@ -69,18 +86,30 @@ class ChunkedWindow:
         toward: Callable[..., Column],
         away: Callable[..., Column],
     ) -> DataFrame:
-        in_chunk = Window.partitionBy(*self.keys, self.chunk).orderBy(*self.order)
+        """Only the two outermost rows of each chunk meet the rest of their group.
+
+        One of them *asks* for a neighbour that lies in another chunk, and the other *answers*.
+        """
+        in_chunk = Window.partitionBy(*self.chunk_keys).orderBy(*self.order)
         in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
         marked = rows.withColumns(
             {
                 name: toward(column).over(in_chunk),
-                "_asks": toward(F.lit(False), 1, True).over(in_chunk),
+                "_asks": self.is_split() & toward(F.lit(False), 1, True).over(in_chunk),
                 "_answers": away(F.lit(False), 1, True).over(in_chunk),
             }
         )
-        # Only the two outermost rows of each chunk meet the rest of their group.
-        edges = marked.where("_asks or _answers").withColumn(name, toward(column).over(in_group))
-        return marked.where("not _asks").unionByName(edges.where("_asks")).drop("_asks", "_answers")
+        edges = marked.where(self.is_split()).where("_asks or _answers")
+        answered = edges.withColumn(name, toward(column).over(in_group)).where("_asks")
+        return marked.where("not _asks").unionByName(answered).drop("_asks", "_answers")
+
+
+def in_time_chunks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: timedelta
+) -> tuple[DataFrame, ChunkedWindow]:
+    """Cut the hot groups, and only those, into intervals of the time that ``order`` begins with."""
+    chunk = F.when(measure_skew(rows, keys).is_hot(), interval_start(order[0], width))
+    return rows.withColumn(_CHUNK, chunk), ChunkedWindow(keys, _CHUNK, order)
 
 
 def in_balanced_chunks(
@@ -91,5 +120,5 @@ def in_balanced_chunks(
     The cuts come from range partitioning, which samples; the rows are written out so that every
     later step sees the same cuts.
     """
-    chunked = rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
-    return materialize(chunked), ChunkedWindow(keys, "_chunk", order)
+    chunked = rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
+    return materialize(chunked), ChunkedWindow(keys, _CHUNK, order)

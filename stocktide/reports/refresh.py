@@ -7,13 +7,15 @@ and however often it is offered.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import PAIR
 from stocktide.operators.folds import sum_per_key
 from stocktide.operators.joins import lookup
-from stocktide.operators.merge import merge, within_range_of
+from stocktide.operators.merge import merge_partitions, within_range_of
 from stocktide.reports.monthly import (
     MEASURES,
     SUMMARY,
@@ -42,13 +44,9 @@ class IncrementalSummary:
     def refresh(self, fact: DataFrame, through_batch: int) -> None:
         """Add the batches after the last applied one; only the months they touch are rewritten."""
         new = fact.where(_is_pending(self.table, through_batch))
-        merge(
-            self.table,
-            category_totals(new, *self._dimensions),
-            SUMMARY_KEYS,
-            lambda totals: add_up(totals, SUMMARY_KEYS),
-            {_FACT: through_batch},
-        )
+        totals = category_totals(new, *self._dimensions)
+        fold = partial(add_up, keys=SUMMARY_KEYS)
+        merge_partitions(self.table, totals, fold, {_FACT: through_batch})
 
 
 class RestatedSummary:
@@ -81,7 +79,8 @@ class RestatedSummary:
             earlier = postings.where(is_applied & within_range_of(versions, "transaction_id"))
             ids = versions.select("transaction_id").distinct()
             versions = versions.unionByName(lookup(earlier, ids, "transaction_id", "left_semi"))
-        merge(self.table, _corrections(versions, is_applied), SUMMARY_KEYS, _net_totals, progress)
+        changes = _net_totals(_corrections(versions, is_applied))
+        merge_partitions(self.table, changes, _net_totals, progress)
 
     def _categorized(self, fact: DataFrame) -> DataFrame:
         rows = lookup(fact, self._categories, "product_id", "left")

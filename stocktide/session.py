@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch needs more generated classes than the 100 that Spark keeps by default, and
+    # streams share them only without isolation. Otherwise every batch compiles them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Applied only where neither the cluster nor the caller has chosen a value.

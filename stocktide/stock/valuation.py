@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.inventory import PAIR, movement
-from stocktide.functions.times import Months, instant, utc_date, utc_month
+from stocktide.functions.inventory import PAIR, is_receipt, movement
+from stocktide.functions.times import HOUR, Months, instant, utc_month
+from stocktide.operators.folds import sum_per_key
+from stocktide.operators.ordered import in_time_chunks
 from stocktide.reports.monthly import SUMMARY_KEYS, with_dimensions
 
 # The order in which a product's transactions are booked.
@@ -19,7 +21,6 @@ _BOOKING_ORDER = (
     "quantity",
     "unit_cost",
 )
-_FIRST_ROW = Window.unboundedPreceding
 
 
 def month_end_value(
@@ -63,68 +64,50 @@ def moving_average_value(fact: DataFrame) -> DataFrame:
 
     A receipt turns the cost ``c`` into ``kept * c + added``, where ``kept`` is the share of the
     old stock in the new. Such steps combine into a step of the same form, so no task has to walk
-    a product's whole history: receipts are combined within each day, and then the days.
+    the whole history of a hot product: its steps are combined hour by hour, and then the hours.
     """
-    dated = fact.withColumn("day", utc_date("transaction_timestamp"))
-    # Exact copies follow each other, and act like one movement of their summed quantity.
-    movements = dated.groupBy(*PAIR, "day", *_BOOKING_ORDER).agg(F.sum(movement()).alias("moved"))
-    rest_of_day = _backwards([*PAIR, "day"], _BOOKING_ORDER).rowsBetween(_FIRST_ROW, 0)
-    booked = movements.join(_closing_stock(dated), [*PAIR, "day"]).withColumn(
-        "stock_before", F.col("closing") - F.sum("moved").over(rest_of_day)
+    movements = fact.select(*PAIR, *_BOOKING_ORDER, movement().alias("moved"))
+    chunked, history = in_time_chunks(movements, PAIR, _BOOKING_ORDER, HOUR)
+    # No hour separates exact copies. They follow each other, and act like one large movement.
+    hot = sum_per_key(chunked.where(history.is_split()), [*history.chunk_keys, *_BOOKING_ORDER])
+    booked = history.with_totals_before(
+        chunked.where(~history.is_split()).unionByName(hot), {"stock_before": F.col("moved")}
     )
-    old, new = F.greatest("stock_before", F.lit(0)).cast("double"), F.col("moved").cast("double")
-    steps = booked.withColumns(
-        {
-            "kept": F.when(_is_receipt(), old / (old + new)).otherwise(1.0),
-            "added": F.when(_is_receipt(), new / (old + new) * F.col("unit_cost")).otherwise(0.0),
-            "first_cost": F.when(_is_receipt(), F.col("unit_cost").cast("double")),
-        }
-    )
-    days = _combine_steps(steps, [*PAIR, "day"], _BOOKING_ORDER)
-    histories = _combine_steps(days, PAIR, ["day"])
+
+    order = [*_BOOKING_ORDER, "stock_before"]
+    chunks = _combine_steps(_cost_steps(booked), history.chunk_keys, order)
+    costs = _combine_steps(chunks, PAIR, [history.chunk])
+    stock = sum_per_key(movements.select(*PAIR, "moved"), PAIR)
     # Stock that precedes the first receipt takes that receipt's cost.
-    cost = histories.kept * histories.first_cost + histories.added
-    return histories.select(
+    cost = F.col("kept") * F.col("first_cost") + F.col("added")
+    return stock.join(costs, list(PAIR), "left").select(
         *PAIR,
-        histories.final_stock.alias("quantity_on_hand"),
+        F.col("moved").cast("decimal(28,2)").alias("quantity_on_hand"),
         cost.alias("average_cost"),
-        (histories.final_stock * cost).alias("stock_value"),
+        (F.col("moved") * cost).alias("stock_value"),
     )
 
 
-def _is_receipt() -> Column:
-    return (F.col("transaction_type") == "receipt") & (F.col("quantity") > 0)
-
-
-def _closing_stock(transactions: DataFrame) -> DataFrame:
-    """The stock at the end of the days that matter: those with a receipt, and a product's last."""
-    in_time = Window.partitionBy(*PAIR).orderBy("day")
-    closing = F.sum("moved").over(in_time.rowsBetween(_FIRST_ROW, 0)).cast("decimal(28,2)")
-    return (
-        transactions.groupBy(*PAIR, "day")
-        .agg(F.sum(movement()).alias("moved"), F.bool_or(_is_receipt()).alias("has_receipt"))
-        .withColumns({"closing": closing, "is_last": F.lead("day").over(in_time).isNull()})
-        .where("has_receipt or is_last")
-        .selectExpr(*PAIR, "day", "closing", "if(is_last, closing, null) as final_stock")
+def _cost_steps(booked: DataFrame) -> DataFrame:
+    """What each receipt does to the cost. Stock below zero has no weight in the average."""
+    old, new = F.greatest(F.col("stock_before").cast("double"), F.lit(0.0)), F.col("moved")
+    cost = F.col("unit_cost").cast("double")
+    return booked.where(is_receipt()).withColumns(
+        {"kept": old / (old + new), "added": new / (old + new) * cost, "first_cost": cost}
     )
 
 
-def _backwards(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-
-
 def _combine_steps(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One step per group with the effect of all its steps: each is diluted by those after it."""
-    backwards = _backwards(keys, order)
-    later = backwards.rowsBetween(_FIRST_ROW, -1)
+    backwards = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     weighted = steps.withColumns(
         {
             "surviving": F.coalesce(F.product("kept").over(later), F.lit(1.0)),
-            "age": F.when(F.isnotnull("first_cost"), F.row_number().over(backwards)),
+            "age": F.row_number().over(backwards),
         }
     )
     return weighted.groupBy(*keys).agg(
-        F.max("final_stock").alias("final_stock"),
         F.product("kept").alias("kept"),
         F.sum(F.col("added") * F.col("surviving")).alias("added"),
         F.max_by("first_cost", "age").alias("first_cost"),

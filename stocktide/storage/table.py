@@ -1,8 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
-Spark writes every change to a new folder. A journal entry then names the files that make up the
-table, together with how far its inputs have been applied. Readers therefore never see half a
-change, and a job that is run again can tell what it has done. No file is altered or removed.
+Plain Parquet has no atomic overwrite and no merge. So Spark writes every change to a new folder,
+and one journal entry then names the files that join and leave the table, together with how far its
+inputs have been applied. Readers never see half a change, and a job that is run again can tell
+what it has done. No file is ever altered or removed.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ FILE_COLUMN = "_file"
 
 # Keeps files small enough that rewriting one for a few changed rows stays cheap.
 _MAX_ROWS_PER_FILE = 8_000_000
+# One journal entry in this many lists all files, so a reader never has to go back further.
+_FULL_ENTRY_INTERVAL = 100
 # What Spark puts in a folder's name for a partition value that is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,6 +48,11 @@ class Version:
             for name, position in progress.items()
         )
 
+    def changed(self, add: Iterable[str], drop: Iterable[str], progress: Progress) -> Version:
+        """The version after this one."""
+        files = sorted(set(self.files).difference(drop).union(add))
+        return Version(self.number + 1, files, {**self.progress, **progress})
+
 
 class Table:
     """A table with a declared schema, stored under ``root``."""
@@ -58,14 +66,25 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = tuple(partition_by)
         self._journal = Journal(spark, f"{root}/_versions")
+        self._last_seen = Version()
 
     def version(self, number: int) -> Version:
-        return Version(number, **self._journal.entry(number)) if number else Version()
+        """An earlier or the current state of the table."""
+        known = self._last_seen
+        before_full_entry = max(number - number % _FULL_ENTRY_INTERVAL - 1, 0)
+        if not before_full_entry < known.number <= number:
+            known = Version(before_full_entry)
+        while known.number < number:
+            known = known.changed(**self._journal.entry(known.number + 1))
+        return known
 
     def current(self) -> Version:
-        return self.version(self._journal.last_number())
+        """The newest state, including what other writers have published."""
+        self._last_seen = latest = self.version(self._journal.last_number())
+        return latest
 
     def exists(self) -> bool:
+        """Whether anything was ever published, if only a change without rows."""
         return self._journal.last_number() > 0
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -107,12 +126,12 @@ class Table:
 
         Raises ``WriteConflict`` if ``base`` is no longer the current version.
         """
-        entry = {
-            "files": sorted(set(base.files).difference(drop).union(add)),
-            "progress": {**base.progress, **(progress or {})},
-        }
-        self._journal.add(base.number + 1, entry)
-        return Version(base.number + 1, **entry)
+        version = base.changed(add, drop, progress or {})
+        listed = add if version.number % _FULL_ENTRY_INTERVAL else version.files
+        entry = {"add": list(listed), "drop": list(drop), "progress": version.progress}
+        self._journal.add(version.number, entry)
+        self._last_seen = version
+        return version
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, unless the table covers ``progress`` already."""
@@ -141,6 +160,16 @@ class Table:
             raise WriteConflict(f"rows of {self.root} were changed while it was being rewritten")
         return self.publish(latest, add=new, drop=old)
 
+    def files_in_use(self, versions: int) -> set[str]:
+        """The files that readers of the last few versions need.
+
+        A clean-up must keep these for every table of a store, since tables may share files.
+        """
+        last = self._journal.last_number()
+        oldest = self.version(max(last - versions + 1, 0))
+        later = (self._journal.entry(n)["add"] for n in range(oldest.number + 1, last + 1))
+        return set(oldest.files).union(*later)
+
     def partition_of(self, file: str) -> tuple[str, ...]:
         """The partition that a file lies in, as ``column=value`` for each partition column."""
         return tuple(map(unquote, file.split("/")[-1 - len(self.partition_by) : -1]))

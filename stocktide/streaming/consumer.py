@@ -70,8 +70,8 @@ class Consumer(ABC):
         query = self.start(records, interval)
         try:
             yield
-        finally:
             query.processAllAvailable()
+        finally:
             query.stop()
 
 

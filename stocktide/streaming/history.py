@@ -34,21 +34,24 @@ class StockHistory(Consumer):
         return events(records, CHANGES)
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        with cached(last_change(rows, self._KEYS)) as changes:
-            stored = affected_by(self.table.read(), "valid_to", changes).select(*CHANGES.columns)
-            timeline, by_key = in_event_order(last_change(changes.union(stored), self._KEYS))
-            intervals = (
-                by_key.with_next(timeline, "valid_to", "ts")
-                .withColumn("is_current", F.isnull("valid_to"))
-                .select(*self.table.schema.names)
-            )
-            with cached(intervals):
+        with cached(rows):
+            stored = affected_by(self.table.read(), "valid_to", rows).select(*CHANGES.columns)
+            with cached(stored), cached(self._intervals(rows.unionByName(stored))) as intervals:
                 replace_keys(self.table, intervals, self._KEYS, stale=intervals, progress=batch)
 
     def read(self) -> DataFrame:
         held = self.table.read().where("op != 'DELETE'")
         return held.selectExpr(*STOCK_KEY, "ts as valid_from", "valid_to", "qty", "is_current")
 
+    def _intervals(self, changes: DataFrame) -> DataFrame:
+        """Of a key's events at one time the last counts, and it holds until the next that does."""
+        ordered, by_key = in_event_order(changes)
+        return (
+            by_key.with_next(last_change(ordered, ["ts", *by_key.chunk_keys]), "valid_to", "ts")
+            .withColumn("is_current", F.isnull("valid_to"))
+            .select(*self.table.schema.names)
+        )
+
 
 class DailyClosings(Consumer):
     """The stock at the end of each date on which anything changed."""

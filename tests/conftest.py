@@ -1,22 +1,27 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from stocktide.operators.skew import MIN_HOT_ROWS_SETTING
 from stocktide.session import build_session
-from stocktide.sources.inputs import Inputs
+from stocktide.sources.inputs import TABLES, Inputs
 from stocktide.storage.store import Store
 from tests.awkward import write_awkward_tables
+from tests.build import arrow_table
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session far from UTC, so that any result that depends on the time zone comes out wrong."""
     settings = {
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.log.level": "FATAL",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -39,6 +44,14 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def awkward(spark: SparkSession, awkward_dir: str) -> Inputs:
     return Inputs(spark, awkward_dir)
@@ -51,14 +64,26 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Treat small data as large: nothing is broadcast, and shuffles keep all their partitions."""
+    """Treat small data as large: no broadcasts, no merged partitions, and busy keys are hot."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        MIN_HOT_ROWS_SETTING: "1",
     }
-    before = {name: spark.conf.get(name) for name in settings}
+    with changed_settings(spark, settings):
+        yield
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

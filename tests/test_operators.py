@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stocktide.functions.times import MINUTE
 from stocktide.operators.components import connected_components
 from stocktide.operators.folds import latest_per_key
 from stocktide.operators.intervals import count_overlaps
 from stocktide.operators.joins import fits_broadcast, lookup
+from stocktide.operators.layout import clustered
 from stocktide.operators.merge import insert_unseen, merge_sums, replace_keys, replace_where
-from stocktide.operators.ordered import ChunkedWindow, in_balanced_chunks
+from stocktide.operators.ordered import ChunkedWindow, in_balanced_chunks, in_time_chunks
+from stocktide.operators.skew import measure_skew
 from tests.build import frame
 from tests.compare import assert_same_rows, tuples
 
@@ -22,7 +25,11 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 def skewed(spark):
     """Key 0 holds half of the rows."""
     return spark.range(600).selectExpr(
-        "if(id % 2 = 0, 0, id % 41) as key", "id", "id div 50 as chunk", "nullif(id % 7, 3) as value"
+        "if(id % 2 = 0, 0, id % 41) as key",
+        "id",
+        "timestamp_seconds(id) as time",
+        "id div 50 as chunk",
+        "nullif(id % 7, 3) as value",
     )
 
 
@@ -54,12 +61,29 @@ def test_salted_lookup_separates_exact_copies_whatever_the_key_types(spark):
     assert max(per_task) < 2500
 
 
-@pytest.mark.parametrize("balanced", [False, True])
-def test_chunked_window_equals_a_plain_window(skewed, balanced):
-    rows, chunked = skewed, ChunkedWindow(["key"], "chunk", ["id"])
-    if balanced:
-        rows, chunked = in_balanced_chunks(skewed, ["key"], ["id"])
-        assert rows.where("key = 0").select(chunked.chunk).distinct().count() > 1
+def test_only_keys_that_would_overload_a_task_are_hot(skewed):
+    hot = skewed.where(measure_skew(skewed, ["key"]).is_hot())
+    assert set(tuples(hot, "key")) == {(0,)}
+    assert skewed.where(measure_skew(skewed, ["id"]).is_hot()).isEmpty()
+
+
+def test_clustering_spreads_a_flood_of_copies(spark):
+    rows = spark.range(0, 6000, numPartitions=60).selectExpr("if(id % 10 = 0, id, 7) as key")
+    per_task = clustered(rows, "key").groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tuples(per_task)) < 2500
+
+
+CHUNKINGS = {
+    "given": lambda rows: (rows, ChunkedWindow(["key"], "chunk", ["id"])),
+    "balanced": lambda rows: in_balanced_chunks(rows, ["key"], ["id"]),
+    "by time": lambda rows: in_time_chunks(rows, ["key"], ["time"], MINUTE),
+}
+
+
+@pytest.mark.parametrize("chunking", CHUNKINGS)
+def test_chunked_window_equals_a_plain_window(skewed, chunking):
+    rows, chunked = CHUNKINGS[chunking](skewed)
+    assert rows.where("key = 0").select(chunked.chunk).distinct().count() > 1
     plain = Window.partitionBy("key").orderBy("id")
     earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
     value = F.col("value")

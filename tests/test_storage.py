@@ -54,6 +54,19 @@ def test_change_based_on_an_old_version_is_refused(spark, table):
     assert tuples(table.read()) == [(0,)]
 
 
+def test_any_version_is_found_again_without_reading_the_whole_journal(store, table):
+    with patch("stocktide.storage.table._FULL_ENTRY_INTERVAL", 4):
+        versions = [table.current()]
+        for n in range(10):
+            versions.append(table.publish(versions[-1], [f"{n}"], [f"{n // 3}"], {f"input {n}": n}))
+        reader = store.table("numbers", table.ddl)
+        with patch.object(Journal, "entry", autospec=True, side_effect=Journal.entry) as entry:
+            assert reader.current() == reader.current() == versions[10]
+        assert entry.call_count == 3
+        assert [reader.version(number) for number in range(11)] == versions
+        assert reader.files_in_use(2) == {*versions[9].files, *versions[10].files}
+
+
 def test_partition_values_survive_in_folder_names(store):
     table = store.table("named", "name string, n int", ["name"])
     rows = [(None, 0), ("007", 1), ("a b/c=d%20*[x]{y}", 2)]
