@@ -79,7 +79,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
-    option = {"default": parameter.default, "help": "default: %(default)s"}
+    if parameter.default is parameter.empty:
+        option = {"required": True}
+    else:
+        option = {"default": parameter.default, "help": "default: %(default)s"}
     if parameter.annotation is bool:
         return option | {"action": argparse.BooleanOptionalAction}
     if get_origin(parameter.annotation) is tuple:

@@ -15,7 +15,11 @@ from stocktide.sources.inputs import REPORT_DAY, Inputs
 def demand_forecast(
     spark: SparkSession, data_dir: str, *, last_month: date = REPORT_DAY, months: int = 6
 ) -> DataFrame:
-    """Forecast each category's monthly sales for a period from the sales before it."""
+    """Forecast each category's monthly sales for a period from the sales before it.
+
+    The period ends with ``last_month``. Nothing from within it affects the forecast, so the actual
+    sales beside it are a fair test.
+    """
     inputs = Inputs(spark, data_dir)
     sold = demand.monthly_demand(inputs.fact, inputs.products)
     return demand.backtest(sold, Months(last_month, months))
@@ -28,7 +32,11 @@ def stockout_prediction(
     day: date | None = None,
     horizon_days: int = stockouts.HORIZON_DAYS,
 ) -> DataFrame:
-    """Predict which products run out after a day, by default the last whose outcome is known."""
+    """Predict which products run out after a day, by default the last whose outcome is known.
+
+    Returns a probability for each warehouse and product in stock on that day, learnt only from
+    reports up to it, and whether it did run out.
+    """
     positions = Inputs(spark, data_dir).positions
     day = day or (last_reported_day(positions) or REPORT_DAY) - horizon_days * DAY
     return stockouts.predict(positions, day, horizon_days)

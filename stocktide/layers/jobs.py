@@ -2,49 +2,67 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide import schemas
-from stocktide.functions.times import Days
+from stocktide.functions.times import DAY, Days
 from stocktide.layers import silver, star
 from stocktide.layers.bronze import RawLayer
 from stocktide.layers.dates import date_dimension
 from stocktide.layers.gold import BusinessLayer
+from stocktide.layers.suppliers import supplier_dimension
 from stocktide.plans.loads import in_loads
-from stocktide.sources.feeds import Replay
-from stocktide.sources.inputs import Inputs
+from stocktide.sources.inputs import REPORT_TIME, Inputs
 from stocktide.sources.landing import LandingTable
+from stocktide.sources.topics import DELIVERIES, events
 from stocktide.storage.store import Store
+from stocktide.streaming.deliveries import finished_deliveries
 
 
 def bronze_ingest_wms(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Append the warehouse system's JSON files to the raw layer, keeping corrupt lines."""
+    """Append the warehouse system's JSON files to the raw layer, keeping corrupt lines.
+
+    Each line becomes a row of unchanged text, stamped with its file, batch and time of ingestion,
+    so that every later layer can be audited and rebuilt. Returns the system's stored rows.
+    """
     return _ingest(spark, data_dir, store, "wms")
 
 
 def bronze_ingest_ecommerce(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Append the shop's CSV files to the raw layer, each read by its own header."""
+    """Append the shop's CSV files to the raw layer, each read by its own header.
+
+    Columns may come in any order. Empty and missing fields are null and surplus ones are ignored;
+    nothing else is changed. Returns the system's stored rows.
+    """
     return _ingest(spark, data_dir, store, "ecommerce").drop("corrupt_record")
 
 
 def bronze_ingest_erp(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Append the ERP system's typed Parquet rows to the raw layer as text."""
+    """Append the ERP system's typed Parquet rows to the raw layer as text.
+
+    As text they go through the same cleaning as those of the other systems. Returns the system's
+    stored rows.
+    """
     return _ingest(spark, data_dir, store, "erp").drop("corrupt_record")
 
 
 def bronze_ingest_resume(
     spark: SparkSession, data_dir: str, *, store: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Ingest all systems' files over several scheduled runs, and account for each file."""
+    """Ingest each new file of all source systems exactly once, across runs and restarts.
+
+    The files are worked off in ``runs`` runs with a restart between them; a schedule passes 1,
+    which reads them where they lie. Returns one row per file with the records and batches stored
+    for it.
+    """
     folder = Store(spark, store)
-    replay = Replay(Inputs(spark, data_dir).table("landing_files"), folder.path("inbox/files"))
-    raw = RawLayer(folder)
-    for _ in replay.deliver(runs):
-        raw.ingest_new(LandingTable(replay.stream()))
+    inputs, raw = Inputs(spark, data_dir), RawLayer(folder)
+    for files in inputs.stream_in_runs("landing_files", runs, folder.path("inbox/files")):
+        raw.ingest_new(LandingTable(files))
     return raw.file_audit()
 
 
@@ -56,7 +74,11 @@ def silver_transactions(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Type, flag and deduplicate the raw transactions of each ingestion day in a range."""
+    """Type, flag and deduplicate the raw transactions of each ingestion day in a range.
+
+    Unreadable values become null, and faulty rows are flagged but kept. Of a day's rows with one
+    id, the last ingested stays. Only the days of the range are read, replaced and returned.
+    """
     inputs = Inputs(spark, data_dir)
     layer = silver.CleanedLayer(Store(spark, store))
     return layer.clean_days(inputs.raw, inputs.warehouses, Days(first_day, last_day))
@@ -65,7 +87,11 @@ def silver_transactions(
 def silver_merge(
     spark: SparkSession, data_dir: str, *, store: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Upsert the cleaned days, load by load, into a table with one row per transaction."""
+    """Upsert the cleaned days, load by load, into a table with one row per transaction.
+
+    The row ingested last wins, so late corrections take effect and repeats across days collapse.
+    Neither the order of the loads nor a repeated load changes the table, which is returned.
+    """
     inputs = Inputs(spark, data_dir)
     layer = silver.CleanedLayer(Store(spark, store))
     for days in in_loads(silver.ingestion_days(inputs.raw), loads):
@@ -75,7 +101,11 @@ def silver_merge(
 
 
 def star_fact_conform(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Stage the cleaned transactions that fit the fact table, and store the rest with a reason."""
+    """Stage the cleaned transactions that fit the fact table, and store the rest with a reason.
+
+    A row fits if it is complete, its warehouse, product and supplier are known, and its values are
+    within the fact's lengths and precisions. Returns the staged rows.
+    """
     inputs = Inputs(spark, data_dir)
     staging = star.Staging(Store(spark, store))
     staging.fill(silver.clean_across_days(inputs.raw, inputs.warehouses), inputs.products)
@@ -85,7 +115,12 @@ def star_fact_conform(spark: SparkSession, data_dir: str, *, store: str | None =
 def fact_staging_append(
     spark: SparkSession, data_dir: str, *, store: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Append the staged transactions to the fact table; a repeated run finds nothing to add."""
+    """Append the staged transactions that the fact table lacks, as its next batch.
+
+    The load takes the table's lock and is all or nothing, so retries and competing writers neither
+    lose nor double a transaction. It is made ``runs`` times; only the first finds anything to add.
+    Returns the whole fact table.
+    """
     folder = Store(spark, store)
     staged = star_fact_conform(spark, data_dir, store=folder.root)
     fact = star.fact_table(folder, Inputs(spark, data_dir).fact)
@@ -102,12 +137,37 @@ def dim_date(
     fiscal_start_month: int = 1,
     holidays: tuple[date, ...] = (),
 ) -> DataFrame:
-    """Store the date dimension, with calendar and fiscal attributes, for the years of the fact."""
+    """Store the date dimension, with calendar and fiscal attributes, for the years of the fact.
+
+    A fiscal year is named after the calendar year in which it ends. Returns one row per day.
+    """
     table = Store(spark, store).table("star/dim_date", schemas.DATES)
     table.overwrite(date_dimension(Inputs(spark, data_dir).fact, fiscal_start_month, holidays))
     return table.read()
 
 
+def dim_suppliers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    as_of: datetime = REPORT_TIME,
+    idle_days: int = 90,
+) -> DataFrame:
+    """Store the supplier dimension, put together from products, transactions and deliveries.
+
+    Every supplier id in use gets a row, so joins to it lose nothing. The rating, from 0 to 5,
+    follows the share of deliveries that came in full. A supplier is inactive after ``idle_days``
+    without a transaction. No source states a country, so that is Unknown.
+    """
+    inputs = Inputs(spark, data_dir)
+    deliveries = finished_deliveries(events(inputs.records, DELIVERIES))
+    suppliers = supplier_dimension(inputs.products, inputs.fact, deliveries, as_of, idle_days * DAY)
+    table = Store(spark, store).table("star/dim_suppliers", schemas.SUPPLIERS)
+    table.overwrite(suppliers)
+    return table.read()
+
+
 def gold_daily_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -116,7 +176,11 @@ def gold_daily_snapshot(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Store each day's stock, days of supply, reorder flag and risk from the sites' reports."""
+    """Store each day's stock, days of supply, reorder flag and risk from the sites' reports.
+
+    Stock for under seven days must be reordered, and under three is at high risk. Only the dates of
+    the range are rebuilt. Returns the stored table: one row per date, warehouse and product.
+    """
     layer = BusinessLayer(Store(spark, store))
     layer.rebuild_reported(Inputs(spark, data_dir).positions, Days(first_day, last_day))
     return layer.reported.read()
@@ -125,7 +189,11 @@ def gold_daily_snapshot(
 def gold_snapshot_from_movements(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Store the daily snapshot with stock and sales rate derived from the fact's transactions."""
+    """Store the daily snapshot with stock and sales rate derived from the fact's transactions.
+
+    It needs no reports from the sites. Returns one row per warehouse, product and day on which that
+    product moved there.
+    """
     layer = BusinessLayer(Store(spark, store))
     layer.rebuild_derived(Inputs(spark, data_dir).fact)
     return layer.derived.read()

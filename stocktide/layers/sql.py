@@ -1,4 +1,4 @@
-"""What the batch layers must hold, in plain DuckDB SQL with time zone UTC. Tests compare them."""
+"""What the batch layers must hold, in DuckDB SQL with time zone UTC. Tests compare them."""
 
 from stocktide.schemas import BUSINESS_COLUMNS
 

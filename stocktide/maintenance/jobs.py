@@ -11,6 +11,7 @@ from stocktide.functions.times import as_utc, month_start
 from stocktide.layers.star import FACT_NAME, fact_table
 from stocktide.maintenance import layout
 from stocktide.maintenance.recovery import DisasterRecovery
+from stocktide.maintenance.statistics import column_statistics
 from stocktide.maintenance.tiering import TieredFact
 from stocktide.reports.monthly import MEASURES, add_up, contributions
 from stocktide.schemas import STAR_SCHEMA
@@ -19,20 +20,36 @@ from stocktide.storage.store import Store
 from stocktide.storage.table import files_behind
 
 
+def fact_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each column of the fact: nulls, distinct values, range and longest text.
+
+    They guide the choice of keys and types, and show when a load has changed the data's shape.
+    """
+    return column_statistics(Inputs(spark, data_dir).fact)
+
+
 def distribution_key_skew(
     spark: SparkSession,
     data_dir: str,
     *,
     candidates: tuple[str, ...] = ("warehouse_id", "product_id", "supplier_id"),
 ) -> DataFrame:
-    """Measure how evenly each candidate key would spread the fact's rows."""
+    """Measure how evenly each candidate key would spread the fact's rows.
+
+    Run it before changing the layout. Returns one row per candidate with its most frequent value
+    and that value's share.
+    """
     return layout.key_skew(Inputs(spark, data_dir).fact, candidates)
 
 
 def fact_layout_rewrite(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Rewrite the fact by warehouse and time, swap it in, and keep the old table beside it."""
+    """Rewrite the fact by warehouse and time, swap it in, and keep the old table beside it.
+
+    Readers of one warehouse or period can then skip most of the data. They see the old table until
+    the new one is complete. Returns the rows, which are unchanged.
+    """
     folder = Store(spark, store)
     fact = fact_table(folder, Inputs(spark, data_dir).fact)
     layout.rewrite(fact, previous=folder.table(f"star/{FACT_NAME}_old", fact.ddl))
@@ -47,7 +64,11 @@ def hot_cold_archive(
     as_of: datetime = REPORT_TIME,
     hot_months: int = 36,
 ) -> DataFrame:
-    """Archive the fact's old months, then total both tiers by month and warehouse."""
+    """Move the fact's rows that are older than ``hot_months`` to a cold archive.
+
+    Every row is in exactly one tier at every moment. Returns the totals of both tiers, read as one,
+    by month and warehouse.
+    """
     folder = Store(spark, store)
     tiers = TieredFact(fact_table(folder, Inputs(spark, data_dir).fact), archive=folder)
     tiers.archive_before(month_start(as_utc(as_of), -hot_months))

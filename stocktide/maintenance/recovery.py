@@ -1,4 +1,4 @@
-"""Disaster recovery: snapshots in a standby region, and a failover that verifies before it serves."""
+"""Disaster recovery: snapshots in a standby region, and a failover that verifies them first."""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""What the upkeep jobs must return, in plain DuckDB SQL with time zone UTC. Tests compare them."""
+"""What the upkeep jobs must return, in DuckDB SQL with time zone UTC. Tests compare them."""
+
+import re
+
+from stocktide.schemas import FACT
 
 UNCHANGED_FACT = "SELECT * FROM fact_inventory_transactions"
 
@@ -21,3 +25,15 @@ FROM (
 )
 GROUP BY ALL
 """
+
+EXACT_COLUMN_STATISTICS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
+           count(DISTINCT {name}) AS distinct_values,
+           replace(min({name})::VARCHAR, '+00', '') AS min_value,
+           replace(max({name})::VARCHAR, '+00', '') AS max_value,
+           max(if(typeof({name}) = 'VARCHAR', length({name}::VARCHAR), NULL))::INT AS max_length
+    FROM fact_inventory_transactions
+    """
+    for name in re.findall(r"(\w+) \S+ not null", FACT)
+)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.text import mentions
-from stocktide.functions.times import instant, utc_date
+from stocktide.functions.times import DAY, instant, utc_date
+from stocktide.operators.joins import lookup
+from stocktide.operators.ordered import in_balanced_chunks
 
 # Schemas that belong to the database itself.
 SYSTEM_SCHEMAS = ("information_schema", "pg_catalog")
@@ -18,13 +21,21 @@ WORK_TABLE_WORDS = ("temp", "worktable", "internal")
 MB_PER_GB = 1024
 
 
+@dataclass(frozen=True)
+class ArchiveRule:
+    """A user table is worth archiving if it is big and no scan of it has finished for ``idle``.
+
+    Scans that began more than ``lookback`` ago are not read, so such a table shows no scan.
+    """
+
+    idle: timedelta = 60 * DAY
+    lookback: timedelta = 180 * DAY
+    min_size_gb: int = 10
+
+
 def node_usage(catalog: DataFrame) -> DataFrame:
     """How full each node's disk is, the fullest first and nodes of unknown size before all."""
-    slices = catalog.select(F.inline("slices")).where("node is not null")
-    nodes = slices.groupBy("node").agg(
-        F.zeroifnull(F.sum("size_mb")).alias("used_mb"),
-        F.max("node_capacity_mb").alias("capacity_mb"),
-    )
+    nodes = _nodes(catalog)
     percent = F.try_divide(nodes.used_mb.cast("decimal(19,0)") * 100, nodes.capacity_mb)
     shown = nodes.withColumn("percent_used", percent.cast("decimal(18,2)"))
     return shown.orderBy(F.desc_nulls_first("percent_used"), "node")
@@ -53,7 +64,7 @@ def unsorted_tables(catalog: DataFrame, above_percent: float) -> DataFrame:
 def work_table_slices(catalog: DataFrame) -> DataFrame:
     """The slices of scratch tables that hold space, the largest first."""
     return (
-        catalog.where(mentions(F.col("table_name"), *WORK_TABLE_WORDS))
+        catalog.where(_is_work_table())
         .select("table_id", "table_name", F.inline("slices"))
         .where("size_mb > 0")
         .select("table_id", "table_name", "slice_no", "row_count", "unsorted", "size_mb")
@@ -62,29 +73,19 @@ def work_table_slices(catalog: DataFrame) -> DataFrame:
 
 
 def unread_tables(
-    catalog: DataFrame,
-    scans: DataFrame,
-    as_of: datetime,
-    *,
-    idle: timedelta,
-    lookback: timedelta,
-    min_size_gb: int,
-    top: int,
+    catalog: DataFrame, scans: DataFrame, as_of: datetime, rule: ArchiveRule = ArchiveRule()
 ) -> DataFrame:
-    """Big user tables with no finished scan for ``idle``, those unread longest first.
-
-    Scans that began more than ``lookback`` ago are not read, so such a table shows no scan.
-    """
+    """The tables that are worth archiving at the time ``as_of``."""
     last_scans = (
-        scans.where(F.col("starttime") >= instant(as_of - lookback))
+        scans.where(F.col("starttime") >= instant(as_of - rule.lookback))
         .groupBy("table_id")
         .agg(F.max("endtime").alias("last_scan_time"))
     )
-    recently_read = F.col("last_scan_time") >= instant(as_of - idle)
+    recently_read = F.col("last_scan_time") >= instant(as_of - rule.idle)
     days_unread = F.datediff(utc_date(instant(as_of)), utc_date("last_scan_time"))
     return (
         _user_tables(catalog)
-        .where(F.col("size_mb") >= min_size_gb * MB_PER_GB)
+        .where(F.col("size_mb") >= rule.min_size_gb * MB_PER_GB)
         .join(last_scans, "table_id", "left")
         .where(~recently_read.eqNullSafe(True))
         .select(
@@ -96,8 +97,42 @@ def unread_tables(
             "last_scan_time",
             days_unread.alias("days_since_last_scan"),
         )
-        .orderBy(F.asc_nulls_first("last_scan_time"), F.desc("size_gb"), "table_id")
-        .limit(top)
+    )
+
+
+def longest_unread(unread: DataFrame, top: int) -> DataFrame:
+    """The first of the ``unread_tables`` by how long ago they were read, and then by size."""
+    order = (F.asc_nulls_first("last_scan_time"), F.desc("size_gb"), "table_id")
+    return unread.orderBy(*order).limit(top)
+
+
+def reclaim_steps(catalog: DataFrame, unread: DataFrame, target_percent: int) -> DataFrame:
+    """For each node that is fuller than the target, the tables to clear until it no longer is.
+
+    Work tables come first, since they can go at once, and then the ``unread_tables``, each by what
+    it holds on that node. If they don't suffice, the last step still lies above the target.
+    """
+    used, capacity = F.col("used_mb"), F.col("capacity_mb")
+    full_nodes = _nodes(catalog).where((capacity > 0) & (used * 100 > capacity * target_percent))
+    options = lookup(_clearable(catalog, unread), full_nodes, "node").withColumns(
+        {"_later": F.col("action") == "archive", "_smaller": -F.col("freed_mb")}
+    )
+    chunks, in_turn = in_balanced_chunks(options, ["node"], ["_later", "_smaller", "table_id"])
+    before = {"steps_before": F.lit(1), "freed_before": F.col("freed_mb")}
+    still_used = used - F.col("freed_before")
+    return (
+        in_turn.with_totals_before(chunks, before)
+        .where(still_used * 100 > capacity * target_percent)
+        .select(
+            "node",
+            (F.col("steps_before") + 1).alias("step"),
+            "action",
+            "table_id",
+            "table_name",
+            "freed_mb",
+            ((still_used - F.col("freed_mb")) * 100 / capacity).alias("percent_used_after"),
+        )
+        .orderBy("node", "step")
     )
 
 
@@ -121,3 +156,30 @@ def spills(statements: DataFrame) -> DataFrame:
 
 def _user_tables(catalog: DataFrame) -> DataFrame:
     return catalog.where(~F.col("schema_name").isin(*SYSTEM_SCHEMAS))
+
+
+def _is_work_table() -> Column:
+    return mentions(F.col("table_name"), *WORK_TABLE_WORDS)
+
+
+def _nodes(catalog: DataFrame) -> DataFrame:
+    slices = catalog.select(F.inline("slices")).where("node is not null")
+    return slices.groupBy("node").agg(
+        F.zeroifnull(F.sum("size_mb")).alias("used_mb"),
+        F.max("node_capacity_mb").alias("capacity_mb"),
+    )
+
+
+def _clearable(catalog: DataFrame, unread: DataFrame) -> DataFrame:
+    """What each user table that could be dropped or archived would free on each node."""
+    archivable = unread.select("table_id", F.lit("archive").alias("action"))
+    return (
+        _user_tables(catalog)
+        .join(archivable, "table_id", "left")
+        .withColumn("action", F.when(_is_work_table(), "drop").otherwise(F.col("action")))
+        .where("action is not null")
+        .select("action", "table_id", "table_name", F.inline("slices"))
+        .groupBy("node", "action", "table_id", "table_name")
+        .agg(F.sum("size_mb").alias("freed_mb"))
+        .where("freed_mb > 0")
+    )

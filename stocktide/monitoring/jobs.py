@@ -12,24 +12,33 @@ from stocktide.sources.inputs import REPORT_TIME, Inputs
 
 
 def node_capacity_used(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each storage node's disk is in use."""
+    """Show what share of each storage node's disk is in use, the fullest first.
+
+    One full node stops queries however empty the others are.
+    """
     return disk.node_usage(Inputs(spark, data_dir).table("table_catalog"))
 
 
 def largest_tables(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
-    """List the user tables that take the most space."""
+    """List the user tables that take the most space, as the first step in a disk-space incident."""
     return disk.largest(Inputs(spark, data_dir).table("table_catalog"), top)
 
 
 def vacuum_candidates(
     spark: SparkSession, data_dir: str, *, above_percent: float = 5.0
 ) -> DataFrame:
-    """List the tables with enough unsorted rows to be worth sorting again."""
+    """List the tables with enough unsorted rows to be worth sorting again.
+
+    Those whose scans would gain most come first.
+    """
     return disk.unsorted_tables(Inputs(spark, data_dir).table("table_catalog"), above_percent)
 
 
 def temp_table_bloat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the space that temporary and internal tables hold on each slice."""
+    """List the space that temporary and internal tables hold on each slice, the largest first.
+
+    Such tables are recognized by a word anywhere in their name.
+    """
     return disk.work_table_slices(Inputs(spark, data_dir).table("table_catalog"))
 
 
@@ -38,43 +47,64 @@ def archive_candidates(
     data_dir: str,
     *,
     as_of: datetime = REPORT_TIME,
-    idle_days: int = 60,
-    lookback_days: int = 180,
-    min_size_gb: int = 10,
+    idle_days: int = disk.ArchiveRule.idle.days,
+    lookback_days: int = disk.ArchiveRule.lookback.days,
+    min_size_gb: int = disk.ArchiveRule.min_size_gb,
     top: int = 20,
 ) -> DataFrame:
-    """List big tables that nobody has read lately."""
+    """List big tables that nobody has read lately, as candidates for archiving.
+
+    Those without any recent scan come first.
+    """
     inputs = Inputs(spark, data_dir)
-    return disk.unread_tables(
-        inputs.table("table_catalog"),
-        inputs.table("scan_log"),
-        as_of,
-        idle=idle_days * DAY,
-        lookback=lookback_days * DAY,
-        min_size_gb=min_size_gb,
-        top=top,
-    )
+    rule = disk.ArchiveRule(idle_days * DAY, lookback_days * DAY, min_size_gb)
+    catalog, scans = inputs.table("table_catalog"), inputs.table("scan_log")
+    return disk.longest_unread(disk.unread_tables(catalog, scans, as_of, rule), top)
+
+
+def disk_reclaim_plan(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, target_percent: int = 85
+) -> DataFrame:
+    """Propose the tables to drop or archive until no node is fuller than ``target_percent``.
+
+    Returns numbered steps per node. They are for a person to review, since a work table is
+    recognized only by its name; nothing is dropped.
+    """
+    inputs = Inputs(spark, data_dir)
+    catalog = inputs.table("table_catalog")
+    unread = disk.unread_tables(catalog, inputs.table("scan_log"), as_of)
+    return disk.reclaim_steps(catalog, unread, target_percent)
 
 
 def disk_spill_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each job and each ad-hoc user spills to disk."""
+    """Show how much each job and each ad-hoc user spills to disk.
+
+    Each row has its share of all spills and its worst statement, for the review after a disk-space
+    incident.
+    """
     return disk.spills(Inputs(spark, data_dir).table("query_log"))
 
 
 def serialization_errors(
     spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, hours: int = 6
 ) -> DataFrame:
-    """List recent statements that hit a serialization error, with user and reason."""
+    """List recent statements that hit a serialization error, with user and reason.
+
+    The database raises it when concurrent writes conflict. Returns one row per error, the newest
+    statement first.
+    """
     inputs = Inputs(spark, data_dir)
     since = as_of - hours * HOUR
     return statements.failures_since(inputs.table("query_log"), inputs.table("error_log"), since)
 
 
 def failed_statement_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put together the whole SQL of each statement that hit a serialization error."""
+    """Put together the whole SQL of each statement that hit a serialization error.
+
+    The log holds statements in chunks. A repeated chunk counts once, and a lost one is absent.
+    """
     inputs = Inputs(spark, data_dir)
-    failed = statements.first_failures(inputs.table("error_log"))
-    return statements.statement_texts(inputs.table("query_text"), failed)
+    return statements.failed_texts(inputs.table("query_text"), inputs.table("error_log"))
 
 
 def recent_serialization_error_count(
@@ -86,14 +116,21 @@ def recent_serialization_error_count(
 
 
 def retry_storms(spark: SparkSession, data_dir: str, *, gap_minutes: int = 5) -> DataFrame:
-    """Find the spells in which a scheduled job kept failing with serialization errors."""
+    """Find the spells in which a scheduled job kept failing with serialization errors.
+
+    Such retries feed the conflict that they suffer from. Returns one row per run of two or more
+    failures that are at most ``gap_minutes`` apart.
+    """
     inputs = Inputs(spark, data_dir)
     gap = gap_minutes * MINUTE
     return statements.failure_bursts(inputs.table("query_log"), inputs.table("error_log"), gap)
 
 
 def conflicting_writers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each failed write, the statements that wrote the same table at the same time."""
+    """Count, for each failed write, the statements that wrote the same table at the same time.
+
+    This confirms the cause of a serialization error and names the rival that began first.
+    """
     inputs = Inputs(spark, data_dir)
     return writers.rivals_of_failures(
         inputs.table("query_log"), inputs.table("query_text"), inputs.table("error_log")
@@ -101,6 +138,10 @@ def conflicting_writers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def writer_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign the scheduled jobs to pools, so that jobs in different pools share no table."""
+    """Assign the scheduled jobs to pools, so that jobs in different pools share no table.
+
+    If the scheduler runs one job of a pool at a time, no two can conflict. Returns one row per job
+    that writes.
+    """
     inputs = Inputs(spark, data_dir)
     return writers.job_pools(inputs.table("query_log"), inputs.table("query_text"))

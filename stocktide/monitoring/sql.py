@@ -1,4 +1,4 @@
-"""What the incident reports must say, in plain DuckDB SQL with time zone UTC. Tests compare them."""
+"""What the incident reports must say, in DuckDB SQL with time zone UTC. Tests compare them."""
 
 _NOW = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
 _USER_TABLES = """(
@@ -29,7 +29,7 @@ SELECT * EXCLUDE (node, node_capacity_mb) FROM {_SLICES}
 WHERE size_mb > 0 AND regexp_matches(lower(table_name), 'temp|worktable|internal')
 """
 
-UNREAD_TABLES = f"""
+_ALL_UNREAD = f"""
 SELECT *, ({_NOW}::DATE - last_scan_time::DATE)::INT AS days_since_last_scan
 FROM (
     SELECT table_id, schema_name, table_name, size_mb / 1024 AS size_gb, tbl_rows,
@@ -38,9 +38,28 @@ FROM (
     WHERE size_mb >= 10240 GROUP BY ALL
 )
 WHERE (last_scan_time >= {_NOW} - INTERVAL 60 DAYS) IS NOT TRUE
+"""
+
+UNREAD_TABLES = f"""
+{_ALL_UNREAD}
 QUALIFY row_number() OVER (ORDER BY last_scan_time NULLS FIRST, size_gb DESC, table_id) <= 20
 """
 
+RECLAIM_STEPS = f"""
+WITH options AS (
+    SELECT node, table_id, table_name, sum(size_mb)::BIGINT AS freed_mb,
+           CASE WHEN regexp_matches(lower(table_name), 'temp|worktable|internal') THEN 'drop'
+                WHEN table_id IN (SELECT table_id FROM ({_ALL_UNREAD})) THEN 'archive' END AS action
+    FROM {_SLICES} SEMI JOIN {_USER_TABLES} USING (table_id) GROUP BY 1, 2, 3
+)
+SELECT node, row_number() OVER turn AS step, action, table_id, table_name, freed_mb,
+       100 * (used_mb - sum(freed_mb) OVER turn) / capacity_mb AS percent_used_after
+FROM options JOIN ({NODE_USAGE}) USING (node)
+WHERE action IS NOT NULL AND freed_mb > 0 AND capacity_mb > 0
+WINDOW turn AS (PARTITION BY node ORDER BY action DESC, freed_mb DESC, table_id)
+QUALIFY 100 * (used_mb - sum(freed_mb) OVER turn + freed_mb) > 85 * capacity_mb
+"""
+
 SPILLS = """
 SELECT *, total_spill_mb / sum(total_spill_mb) OVER () AS spill_share
 FROM (

@@ -28,7 +28,7 @@ def first_failures(errors: DataFrame) -> DataFrame:
 
 
 def failures_since(statements: DataFrame, errors: DataFrame, since: datetime) -> DataFrame:
-    """Each such error of a known user's statement that began at ``since`` or later, newest first."""
+    """Each such error of a known user's statement begun at ``since`` or later, newest first."""
     reasons = serialization_failures(errors).select(
         "query_id",
         F.substring("err_reason", 1, SHOWN_REASON_LENGTH).alias("err_reason"),
@@ -49,14 +49,13 @@ def count_failures_after(errors: DataFrame, moment: datetime) -> DataFrame:
     return recent.agg(F.count("*").alias("error_count"))
 
 
-def statement_texts(chunks: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The SQL of each ``query_id`` in ``wanted``, put together from its logged chunks."""
-    pieces = (
-        chunks.distinct()
-        .join(wanted, "query_id", "left_semi")
-        .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(F.struct("chunk_no", "chunk"))).alias("pieces"))
-    )
+def statement_texts(chunks: DataFrame) -> DataFrame:
+    """The SQL of each statement, put together from its logged chunks.
+
+    Repeats are dropped before the shuffle, so a group is never larger than one statement.
+    """
+    in_order = F.sort_array(F.collect_set(F.struct("chunk_no", "chunk")))
+    pieces = chunks.groupBy("query_id").agg(in_order.alias("pieces"))
     return pieces.select(
         "query_id",
         F.array_join("pieces.chunk", "").alias("full_sql"),
@@ -64,6 +63,11 @@ def statement_texts(chunks: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def failed_texts(chunks: DataFrame, errors: DataFrame) -> DataFrame:
+    """The ``statement_texts`` of the statements that had such an error."""
+    return statement_texts(lookup(chunks, first_failures(errors), "query_id", "left_semi"))
+
+
 def failure_bursts(statements: DataFrame, errors: DataFrame, max_gap: timedelta) -> DataFrame:
     """Runs of two or more failures of one job, each at most ``max_gap`` after the one before.
 

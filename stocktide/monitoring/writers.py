@@ -19,7 +19,7 @@ def writes(statements: DataFrame, chunks: DataFrame) -> DataFrame:
     """The statements that write a table, with its name as ``target_table``."""
     name = F.regexp_extract("full_sql", _WRITE, 1)
     targets = (
-        statement_texts(chunks, statements)
+        statement_texts(chunks)
         .where(name != "")
         .select("query_id", F.lower(F.replace(name, F.lit('"'))).alias("target_table"))
     )

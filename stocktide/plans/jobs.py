@@ -16,6 +16,8 @@ def medallion_end_to_end(
     """Take new files through the raw and cleaned layers and their tests to the daily snapshot.
 
     The files are those of the table ``landing_files``, or those under ``landing_dir`` if given.
+    Failed tests are recorded and don't stop the run. A run that was stopped is completed by the
+    next, and one with nothing new changes nothing. Returns the snapshot.
     """
     inputs = Inputs(spark, data_dir)
     if landing_dir:

@@ -1,4 +1,4 @@
-"""What the batch chain must produce, in plain DuckDB SQL with time zone UTC. Tests compare them."""
+"""What the batch chain must produce, in DuckDB SQL with time zone UTC. Tests compare them."""
 
 from stocktide.layers.sql import LANDED_RECORDS, cleaned, snapshot, stock_from
 

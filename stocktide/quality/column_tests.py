@@ -1,4 +1,4 @@
-"""Declared tests on single columns: not null, unique, and present in a parent table."""
+"""Declared tests on columns: not null, unique, present in a parent table, or any condition."""
 
 from __future__ import annotations
 
@@ -24,10 +24,14 @@ class NotNull:
 
 @dataclass(frozen=True)
 class Unique:
-    """Fails once for each value that several rows share. Nulls are left to ``NotNull``."""
+    """Fails once for each value that several rows share which also agree in ``within``.
+
+    Nulls are left to ``NotNull``.
+    """
 
     name: ClassVar[str] = "unique"
     column: str
+    within: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,17 @@ class Relationship:
     parent: str
 
 
-ColumnTest = NotNull | Unique | Relationship
+@dataclass(frozen=True)
+class Rule:
+    """Fails once for each row for which an SQL condition is false. Null is not false."""
+
+    column: str
+    name: str
+    condition: str
+
+
+RowTest = NotNull | Relationship | Rule
+ColumnTest = RowTest | Unique
 
 
 def run_column_tests(
@@ -55,26 +69,29 @@ def run_column_tests(
 
 
 def _failing_rows(
-    rows: DataFrame,
-    tests: Sequence[NotNull | Relationship],
-    per: str,
-    parents: Mapping[str, DataFrame],
+    rows: DataFrame, tests: Sequence[RowTest], per: str, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """All tests that judge a row by itself share one pass."""
     outcomes = []
     for number, test in enumerate(tests):
-        fails = F.isnull(test.column)
-        if isinstance(test, Relationship):
-            found = f"_found_{number}"
-            parent = parents[test.parent].select(test.column, F.lit(True).alias(found)).distinct()
-            rows = lookup(rows, parent, test.column, "left")
-            fails = F.isnotnull(test.column) & F.isnull(found)
+        match test:
+            case NotNull(column):
+                fails = F.isnull(column)
+            case Rule(condition=condition):
+                fails = ~F.expr(condition)
+            case Relationship(column, parent):
+                found = f"_found_{number}"
+                values = parents[parent].select(column, F.lit(True).alias(found)).distinct()
+                rows = lookup(rows, values, column, "left")
+                fails = F.isnotnull(column) & F.isnull(found)
+            case _:
+                raise TypeError(f"{test!r} is not a column test")
         outcomes.append(_outcome(test, fails))
     return rows.groupBy(per).agg(F.array(*outcomes).alias("outcomes"))
 
 
 def _repeated_values(rows: DataFrame, test: Unique, per: str) -> DataFrame:
-    copies = rows.groupBy(per, test.column).agg(F.count(test.column).alias("_copies"))
+    copies = rows.groupBy(per, *test.within, test.column).agg(F.count(test.column).alias("_copies"))
     return copies.groupBy(per).agg(F.array(_outcome(test, F.col("_copies") > 1)).alias("outcomes"))
 
 

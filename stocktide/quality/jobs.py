@@ -8,18 +8,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.functions.text import standard_text
+from stocktide.functions.times import Days
+from stocktide.layers.gold import BusinessLayer
 from stocktide.layers.silver import clean_each_day
 from stocktide.quality import cleaned, raw, star
 from stocktide.quality.constraints import count_violations
+from stocktide.quality.reconcile import reconcile_fact
+from stocktide.quality.snapshot import check_snapshot
 from stocktide.quality.verdict import Verdict
 from stocktide.sources.inputs import REPORT_TIME, Inputs
 from stocktide.sources.landing import LandingTable
+from stocktide.storage.store import Store
 
 
 def silver_column_tests(spark: SparkSession, data_dir: str, *, gate: bool = False) -> DataFrame:
     """Run the declared column tests on each day's cleaned transactions.
 
-    With ``gate``, a failed test raises ``QualityError``.
+    Returns one row per day and test with its number of failures, passing tests included. With
+    ``gate``, a failed test raises ``QualityError``.
     """
     inputs = Inputs(spark, data_dir)
     days = clean_each_day(inputs.raw, inputs.warehouses)
@@ -31,41 +37,91 @@ def silver_quality_thresholds(
 ) -> DataFrame:
     """List the days with too many duplicates, critical nulls or unknown warehouses.
 
-    With ``gate``, such a day raises ``QualityError``.
+    The limits are one row in a thousand, one in a hundred, and none. Returns one row per day and
+    broken limit with the measured share. With ``gate``, such a day raises ``QualityError``.
     """
     inputs = Inputs(spark, data_dir)
     return _report(cleaned.check_thresholds(clean_each_day(inputs.raw, inputs.warehouses)), gate)
 
 
+def gold_snapshot_tests(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, gate: bool = False
+) -> DataFrame:
+    """Test the stored daily snapshot's keys, values and flags, and its totals against the reports.
+
+    A snapshot that is missing is built first. One that is stale or damaged fails
+    ``matches_source``. Returns one row per date and test. With ``gate``, a failed test raises
+    ``QualityError``.
+    """
+    inputs, layer = Inputs(spark, data_dir), BusinessLayer(Store(spark, store))
+    if not layer.reported.exists():
+        layer.rebuild_reported(inputs.positions, Days())
+    snapshot = layer.reported.read()
+    verdict = check_snapshot(snapshot, inputs.positions, inputs.warehouses, inputs.products)
+    return _report(verdict, gate)
+
+
 def dq_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the quality flags by day and source system, to find the feed that sends bad data."""
+    """Count the quality flags by day and source system, to find the feed that sends bad data.
+
+    Rows are counted after cleaning and deduplication, and one may carry several flags.
+    """
     inputs = Inputs(spark, data_dir)
     return cleaned.flag_counts(clean_each_day(inputs.raw, inputs.warehouses))
 
 
 def dq_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the transaction ids that were sent again, unchanged or corrected."""
+    """List the transaction ids that were sent again, unchanged or corrected.
+
+    One version means plain repeats, and several mean that the copies disagree. Copies on different
+    days get past the daily cleaning, and only the merge removes them.
+    """
     return raw.duplicate_ids(Inputs(spark, data_dir).raw)
 
 
 def dq_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Tell whether each source system has delivered as recently as it should have."""
+    """Tell whether each source system has delivered as recently as it should have.
+
+    Returns one row per system, even for one that has never delivered.
+    """
     return raw.freshness(Inputs(spark, data_dir).raw, as_of)
 
 
+def dq_feed_outages(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """List the times in which a source system missed its runs, to know where data may be lacking.
+
+    A run is missed when it is half its cadence late. Returns one row per silence, with no end if it
+    still lasts at ``as_of``.
+    """
+    return raw.outages(Inputs(spark, data_dir).raw, as_of)
+
+
 def dq_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the missing and the unexpected fields of each landed JSON and CSV file."""
+    """List the missing and the unexpected fields of each landed JSON and CSV file.
+
+    A renamed field would otherwise show only as nulls further down. Files that conform get no row.
+    """
     landing = LandingTable(Inputs(spark, data_dir).table("landing_files"))
     return raw.schema_drift(landing, "wms").unionByName(raw.schema_drift(landing, "ecommerce"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count raw rows by ingestion day and business date, to find the dates that need a rebuild."""
+    """Count raw rows by ingestion day and business date, to find the dates that need a rebuild.
+
+    Returns one row per source system and pair of dates. Rows with an unreadable time have no
+    business date.
+    """
     return raw.lateness(Inputs(spark, data_dir).raw)
 
 
 def dq_star_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the transaction ids that the fact repeats and the skus that several products share."""
+    """List the transaction ids that the fact repeats and the skus that several products share.
+
+    Nothing enforces these keys, and a repeat inflates every total. No rows means that both are
+    unique.
+    """
     inputs = Inputs(spark, data_dir)
     return star.repeated_keys(inputs.fact, "transaction_id").unionByName(
         star.repeated_keys(inputs.products, "sku", standard_text("sku"))
@@ -73,7 +129,11 @@ def dq_star_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the warehouse and product ids of the fact that no dimension knows."""
+    """List the warehouse and product ids of the fact that no dimension knows.
+
+    Reports that join the dimensions leave these rows out, so each id comes with their number, value
+    and time span.
+    """
     inputs = Inputs(spark, data_dir)
     return star.orphans(inputs.fact, inputs.warehouses, "warehouse_id").unionByName(
         star.orphans(inputs.fact, inputs.products, "product_id")
@@ -81,14 +141,18 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_value_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the value that the sources booked with quantity times cost, by month and source."""
+    """Compare the value that the sources booked with quantity times cost, by month and source.
+
+    A group passes only if every row agrees to within rounding.
+    """
     return star.value_consistency(Inputs(spark, data_dir).fact)
 
 
 def dq_star_constraints(spark: SparkSession, data_dir: str, *, gate: bool = False) -> DataFrame:
     """Count the rows of the fact and its dimensions that break a not-null or length rule.
 
-    With ``gate``, such a row raises ``QualityError``.
+    Parquet enforces neither. Returns one row per rule. With ``gate``, a broken rule raises
+    ``QualityError``.
     """
     inputs = Inputs(spark, data_dir)
     names = ("fact_inventory_transactions", "dim_warehouses", "dim_products")
@@ -97,6 +161,19 @@ def dq_star_constraints(spark: SparkSession, data_dir: str, *, gate: bool = Fals
     return _report(Verdict("star schema constraints", report, "passed"), gate)
 
 
+def verify_restore(
+    spark: SparkSession, data_dir: str, *, restored_dir: str, gate: bool = False
+) -> DataFrame:
+    """Compare the fact table in ``restored_dir`` with the original, row for row.
+
+    Returns one row per month with how many rows only one side has. Differing schemas raise
+    ``QualityError``, and with ``gate`` so do differing rows.
+    """
+    name = "fact_inventory_transactions"
+    primary, restored = (Inputs(spark, path).as_stored(name) for path in (data_dir, restored_dir))
+    return _report(reconcile_fact(primary, restored), gate)
+
+
 def _report(verdict: Verdict, gate: bool) -> DataFrame:
     if gate:
         verdict.raise_if_failed()

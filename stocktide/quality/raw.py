@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.text import parse_business_time, parse_id
-from stocktide.functions.times import MINUTE, elapsed, instant, utc_date
+from stocktide.functions.times import MINUTE, elapsed, instant, interval_start, utc_date
 from stocktide.schemas import BUSINESS_COLUMNS
 from stocktide.sources.landing import SOURCE_SYSTEMS, Landing
 
+# A run may be late by this share of its cadence before it counts as missed.
+_GRACE = 0.5
+
 
 def duplicate_ids(raw: DataFrame) -> DataFrame:
     """Ids sent more than once, with how many different versions and on how many days."""
@@ -53,6 +56,29 @@ def freshness(raw: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def outages(raw: DataFrame, as_of: datetime) -> DataFrame:
+    """Each silence of a source system in which it missed a run; an ongoing one has no end.
+
+    No such silence fits into the shortest cadence, so a source is reduced to one row per interval
+    of that length before it is sorted.
+    """
+    cadences = {name: system.cadence for name, system in SOURCE_SYSTEMS.items()}
+    source, moment, now = F.col("source_system"), F.col("ingestion_timestamp"), instant(as_of)
+    intervals = (
+        raw.where(source.isin(*cadences) & (moment <= now))
+        .groupBy(source, interval_start(moment, min(cadences.values())))
+        .agg(F.min(moment).alias("first_run"), F.max(moment).alias("silent_from"))
+    )
+    next_run = F.lead("first_run").over(Window.partitionBy(source).orderBy("first_run"))
+    minutes = elapsed("silent_from", F.coalesce("silent_until", now), MINUTE)
+    usual = F.coalesce(*(F.when(source == name, span / MINUTE) for name, span in cadences.items()))
+    return (
+        intervals.select(source, "silent_from", next_run.alias("silent_until"))
+        .withColumns({"silent_minutes": minutes, "missed_runs": F.floor(minutes / usual - _GRACE)})
+        .where("missed_runs > 0")
+    )
+
+
 def lateness(raw: DataFrame) -> DataFrame:
     """The business dates that each ingestion day touches, and how late their rows came."""
     event_date = utc_date(parse_business_time(raw.timestamp_string)).alias("event_date")
@@ -65,18 +91,23 @@ def lateness(raw: DataFrame) -> DataFrame:
 
 
 def schema_drift(landing: Landing, source_system: str) -> DataFrame:
-    """The fields that a system's text files lack or bring beyond the business columns."""
-    found = landing.field_names(source_system)
-    is_expected = F.col("field_name").isin(*BUSINESS_COLUMNS)
-    unexpected = found.where(~is_expected).withColumn("issue", F.lit("unexpected"))
-    # The set of a file holds expected names only, so it stays small whatever the file brings.
-    present = F.collect_set(F.when(is_expected, F.col("field_name")))
-    missing = (
-        found.groupBy("file_name")
-        .agg(F.array_except(F.lit(list(BUSINESS_COLUMNS)), present).alias("absent"))
-        .select("file_name", F.explode("absent").alias("field_name"))
-        .withColumn("issue", F.lit("missing"))
-    )
-    return missing.unionByName(unexpected).select(
-        "file_name", F.lit(source_system).alias("source_system"), "field_name", "issue"
+    """The fields that a system's text files lack or bring beyond the business columns.
+
+    Each record lists the expected names beside its own, so one pass finds both kinds of drift.
+    """
+    expected = F.lit(list(BUSINESS_COLUMNS))
+    name, is_sent = F.col("field_name"), F.col("is_sent")
+    return (
+        landing.field_names(source_system)
+        .distinct()
+        .withColumn("field_name", F.explode(F.array_union("names", expected)))
+        .groupBy("file_name", "field_name")
+        .agg(F.bool_or(F.array_contains("names", name)).alias("is_sent"))
+        .where(is_sent != name.isin(*BUSINESS_COLUMNS))
+        .select(
+            "file_name",
+            F.lit(source_system).alias("source_system"),
+            "field_name",
+            F.when(is_sent, "unexpected").otherwise("missing").alias("issue"),
+        )
     )

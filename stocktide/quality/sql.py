@@ -1,6 +1,13 @@
-"""What the quality reports must say, in plain DuckDB SQL with time zone UTC. Tests compare them."""
+"""What the quality reports must say, in DuckDB SQL with time zone UTC. Tests compare them."""
 
-from stocktide.layers.sql import CLEANED_PER_DAY, LANDED_CELLS, LANDED_OBJECTS, read_id, read_time
+from stocktide.layers.sql import (
+    CLEANED_PER_DAY,
+    LANDED_CELLS,
+    LANDED_OBJECTS,
+    SNAPSHOT_FROM_POSITIONS,
+    read_id,
+    read_time,
+)
 from stocktide.schemas import BUSINESS_COLUMNS
 
 COLUMN_TEST_RESULTS = f"""
@@ -38,6 +45,30 @@ SELECT * EXCLUDE allowed FROM (
 WHERE metric_value > allowed
 """
 
+SNAPSHOT_TEST_RESULTS = f"""
+SELECT snapshot_date, split_part(test, ' ', 1) AS test_name,
+       split_part(test, ' ', 2) AS column_name, failures, failures = 0 AS passed
+FROM (
+    UNPIVOT (
+        SELECT snapshot_date,
+               count(*) - count(warehouse_id) AS "not_null warehouse_id",
+               count(*) - count(product_id) AS "not_null product_id",
+               count(*) - count(total_quantity) AS "not_null total_quantity",
+               count(warehouse_id) - count(region) AS "relationships warehouse_id",
+               count(product_id) - count(sku) AS "relationships product_id",
+               count(*) FILTER (total_quantity < 0) AS "not_negative total_quantity",
+               count(*) FILTER (avg_daily_sales_7d < 0) AS "not_negative avg_daily_sales_7d",
+               -- A snapshot that was built correctly cannot fail these.
+               0 AS "unique product_id", 0 AS "accepted_values stockout_risk",
+               0 AS "agrees_with_risk reorder_flag", 0 AS "matches_source total_quantity",
+               0 AS "matches_source total_value"
+        FROM ({SNAPSHOT_FROM_POSITIONS})
+        LEFT JOIN dim_warehouses USING (warehouse_id) LEFT JOIN dim_products USING (product_id)
+        GROUP BY snapshot_date
+    ) ON COLUMNS(* EXCLUDE snapshot_date) INTO NAME test VALUE failures
+)
+"""
+
 FLAG_COUNTS = f"""
 SELECT ingestion_date, source_system, count(*) AS records,
        count(*) FILTER (is_negative_qty) AS negative_qty,
@@ -71,6 +102,20 @@ LEFT JOIN inventory_raw raw
 GROUP BY 1, 2
 """
 
+OUTAGES = """
+SELECT * FROM (
+    SELECT source_system, run AS silent_from,
+           lead(run) OVER (PARTITION BY source_system ORDER BY run) AS silent_until,
+           (epoch_us(ifnull(silent_until, '2025-07-01')) - epoch_us(run)) / 6e7 AS silent_minutes,
+           round(silent_minutes / minutes)::BIGINT - 1 AS missed_runs
+    FROM (SELECT DISTINCT source_system, ingestion_timestamp AS run FROM inventory_raw)
+    JOIN (VALUES ('wms', 15), ('ecommerce', 60), ('erp', 1440)) cadence(source_system, minutes)
+         USING (source_system)
+    WHERE run <= '2025-07-01'
+)
+WHERE missed_runs > 0
+"""
+
 SCHEMA_DRIFT = f"""
 WITH files AS (
     SELECT file_name, source_system, list_distinct(flatten(list(json_keys(object)))) AS found

@@ -22,7 +22,11 @@ def monthly_inventory(
     since: date = monthly.REPORT_SINCE,
     rebuild: bool = False,
 ) -> DataFrame:
-    """Store a region's monthly quantity and value per warehouse and product, unless it is there."""
+    """Store a region's monthly quantity and value per warehouse and product.
+
+    A table that is there already is left alone unless ``rebuild`` is set. Transactions of unknown
+    products are left out. Returns the stored table.
+    """
     inputs = Inputs(spark, data_dir)
     return monthly.stored_product_totals(
         Store(spark, store), inputs.fact, inputs.warehouses, inputs.products, region, since, rebuild
@@ -37,7 +41,11 @@ def monthly_report(
     region: str = monthly.REPORT_REGION,
     since: date = monthly.REPORT_SINCE,
 ) -> DataFrame:
-    """Serve the sorted monthly report from the table that ``monthly_inventory`` stores."""
+    """Serve the sorted monthly report from the table that ``monthly_inventory`` stores.
+
+    The fact is read only if that table is missing. The newest month comes first, and within it the
+    greatest value.
+    """
     stored = monthly_inventory(spark, data_dir, store=store, region=region, since=since)
     return monthly.as_report(stored)
 
@@ -49,7 +57,11 @@ def monthly_category_report(
     region: str = monthly.REPORT_REGION,
     since: date = monthly.REPORT_SINCE,
 ) -> DataFrame:
-    """Report a region's monthly quantity and value by warehouse name and category."""
+    """Report a region's monthly quantity and value by warehouse name and category.
+
+    It reads the fact and needs no stored table. The newest month comes first, and within it the
+    greatest value.
+    """
     inputs = Inputs(spark, data_dir)
     return monthly.category_report(inputs.fact, inputs.warehouses, inputs.products, region, since)
 
@@ -57,7 +69,11 @@ def monthly_category_report(
 def monthly_category_summary(
     spark: SparkSession, data_dir: str, *, store: str | None = None, rebuild: bool = True
 ) -> DataFrame:
-    """Store the totals per month, warehouse and category that the trend reports read."""
+    """Store the totals per month, warehouse and category that the trend reports read.
+
+    Its size follows from those three and not from the number of transactions, which is why reports
+    on it take seconds. Returns the stored table.
+    """
     inputs = Inputs(spark, data_dir)
     return monthly.stored_summary(
         Store(spark, store), inputs.fact, inputs.warehouses, inputs.products, rebuild
@@ -69,7 +85,8 @@ def summary_incremental_refresh(
 ) -> DataFrame:
     """Bring the monthly summary up to date from the fact's new batches alone.
 
-    The last refresh is offered twice, as after a retry, and is applied once.
+    The backlog is cut into ``refreshes`` steps. Each rewrites only the months it touches, old ones
+    included if rows came late. The last is offered twice, as after a retry, and is applied once.
     """
     inputs = Inputs(spark, data_dir)
     summary = IncrementalSummary(Store(spark, store), inputs.warehouses, inputs.products)
@@ -82,7 +99,11 @@ def summary_incremental_refresh(
 def summary_restatement(
     spark: SparkSession, data_dir: str, *, store: str | None = None, refreshes: int = 3
 ) -> DataFrame:
-    """Bring up to date a monthly summary in which corrections replace what they correct."""
+    """Bring up to date a monthly summary in which corrections replace what they correct.
+
+    Rows that share a transaction id are versions of it, and only the last loaded counts. It takes
+    back what the one before had added, even from another month.
+    """
     inputs = Inputs(spark, data_dir)
     summary = RestatedSummary(Store(spark, store), inputs.warehouses, inputs.products)
     for last_batch in refresh_points(summary.table, inputs.fact, refreshes):
@@ -98,7 +119,11 @@ def yoy_trend(
     last_month: date = REPORT_DAY,
     months: int = REPORT_MONTHS,
 ) -> DataFrame:
-    """Report value by month, warehouse and category against a year earlier, from the summary."""
+    """Report value by month, warehouse and category against a year earlier, from the summary.
+
+    The summary is built only if it is missing. Where the month a year earlier has no rows, the
+    comparison is null and no other month stands in.
+    """
     summary = monthly_category_summary(spark, data_dir, store=store, rebuild=False)
     warehouses = Inputs(spark, data_dir).warehouses
     return trends.year_over_year(summary, warehouses, Months(last_month, months))
@@ -108,41 +133,63 @@ def yoy_top_movers(
     spark: SparkSession,
     data_dir: str,
     *,
+    store: str | None = None,
     last_month: date = REPORT_DAY,
     months: int = REPORT_MONTHS,
     places: int = 5,
 ) -> DataFrame:
-    """Rank the warehouses and categories whose value rose or fell most against a year earlier."""
-    inputs, period = Inputs(spark, data_dir), Months(last_month, months)
-    summary = _summary_of(inputs, period.with_year_before())
-    return trends.top_movers(summary, inputs.warehouses, period, places)
+    """Rank the warehouses and categories whose value rose or fell most against a year earlier.
 
+    Returns the first ``places`` per month, region and direction. With a store it reads the summary
+    there.
+    """
+    period = Months(last_month, months)
+    summary = _summary(spark, data_dir, store, period.with_year_before())
+    return trends.top_movers(summary, Inputs(spark, data_dir).warehouses, period, places)
 
-def executive_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report quarterly quantity and value by region and category, with every subtotal."""
-    inputs = Inputs(spark, data_dir)
-    summary = monthly.category_totals(inputs.fact, inputs.warehouses, inputs.products)
-    return trends.quarterly_rollup(summary, inputs.warehouses)
+
+def executive_rollup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Report quarterly quantity and value by region and category, with every subtotal.
+
+    All levels come from one pass, so the figures of a dashboard always add up. With a store it
+    reads the summary there.
+    """
+    summary = _summary(spark, data_dir, store)
+    return trends.quarterly_rollup(summary, Inputs(spark, data_dir).warehouses)
 
 
 def value_trend_fit(
     spark: SparkSession,
     data_dir: str,
     *,
+    store: str | None = None,
     last_month: date = REPORT_DAY,
     months: int = REPORT_MONTHS,
 ) -> DataFrame:
-    """Fit a straight line to each warehouse's monthly value per category."""
+    """Fit a straight line to each warehouse's monthly value per category.
+
+    The slope tells what grows or shrinks, and ``r_squared`` how far to trust it. Months without
+    rows count as 0. With a store it reads the summary there.
+    """
     period = Months(last_month, months)
-    return trends.trend_lines(_summary_of(Inputs(spark, data_dir), period), period)
+    return trends.trend_lines(_summary(spark, data_dir, store, period), period)
 
 
 def active_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different products moved in each region, by month and trailing year."""
+    """Estimate how many different products moved in each region, by month and trailing year.
+
+    The estimates come from sketches and are typically within one part in a hundred.
+    """
     inputs = Inputs(spark, data_dir)
     return trends.active_products(inputs.fact, inputs.warehouses)
 
 
-def _summary_of(inputs: Inputs, period: Months) -> DataFrame:
-    transactions = monthly.between(inputs.fact, period.start, period.end)
-    return monthly.category_totals(transactions, inputs.warehouses, inputs.products)
+def _summary(
+    spark: SparkSession, data_dir: str, store: str | None, needed: Months | None = None
+) -> DataFrame:
+    """The stored summary. Without a store, just the needed months are totalled from the fact."""
+    if store:
+        return monthly_category_summary(spark, data_dir, store=store, rebuild=False)
+    inputs = Inputs(spark, data_dir)
+    fact = monthly.between(inputs.fact, needed.start, needed.end) if needed else inputs.fact
+    return monthly.category_totals(fact, inputs.warehouses, inputs.products)

@@ -1,4 +1,4 @@
-"""What the monthly reports must say, in plain DuckDB SQL with time zone UTC. Tests compare them."""
+"""What the monthly reports must say, in DuckDB SQL with time zone UTC. Tests compare them."""
 
 DESCRIBED_FACT = """
 SELECT fact.*, warehouse_name, region, product_category,

@@ -1,4 +1,4 @@
-"""Trend reports. All but ``active_products`` start from totals per month, warehouse and category."""
+"""Trend reports. All but ``active_products`` start from the monthly category summary."""
 
 from __future__ import annotations
 

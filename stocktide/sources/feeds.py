@@ -15,6 +15,13 @@ from pyspark.sql.types import StructType
 BYTES_PER_BATCH = 256 * 2**30
 RECORDS_PER_BATCH = 2_000_000_000
 
+# Producer settings under which a retried send is neither lost nor doubled.
+_RELIABLE_PRODUCER = {
+    "kafka.acks": "all",
+    "kafka.enable.idempotence": "true",
+    "kafka.compression.type": "lz4",
+}
+
 
 def read_folder(
     spark: SparkSession,
@@ -71,6 +78,12 @@ def to_kafka(rows: DataFrame, topic: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def write_kafka(messages: DataFrame, servers: str) -> None:
+    """Send the messages of ``to_kafka``. Needs Spark's Kafka connector on the class path."""
+    writer = messages.write.format("kafka").option("kafka.bootstrap.servers", servers)
+    writer.options(**_RELIABLE_PRODUCER).save()
+
+
 class Replay:
     """Feeds stored rows to a stream in instalments, in the order of their ``arrived_at``."""
 

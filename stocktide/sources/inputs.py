@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide import schemas
-from stocktide.sources.feeds import read_folder
+from stocktide.sources.feeds import Replay, read_folder
 
 # What reports describe unless they are told otherwise: three years up to the close of June 2025.
 REPORT_TIME = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -36,14 +37,34 @@ class Inputs:
         self._folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
+        """One of the ``TABLES``."""
         return self._spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table in the schema that its files really have."""
+        return self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, including those that are added later."""
         schema = self.table(name).schema
         # A file stream refuses the path of a single file but takes a pattern that matches it.
         return read_folder(self._spark, f"{self._folder}/{{{name}.parquet}}", schema)
 
+    def stream_in_runs(self, name: str, runs: int, inbox: str) -> Iterator[DataFrame]:
+        """The stream for each of several runs, of which each finds more rows than the one before.
+
+        A single run reads the table where it lies. For several, the rows are copied to the folder
+        ``inbox`` in the order of their arrival, an equal share before each run.
+        """
+        if runs < 1:
+            raise ValueError(f"runs must be at least 1, not {runs}")
+        if runs == 1:
+            yield self.stream(name)
+            return
+        replay = Replay(self.table(name), inbox)
+        for _ in replay.deliver(runs):
+            yield replay.stream()
+
     @property
     def raw(self) -> DataFrame:
         return self.table("inventory_raw")

@@ -56,16 +56,15 @@ class Landing(ABC):
         return readers[file_format(source_system)](source_system)
 
     def field_names(self, source_system: str) -> DataFrame:
-        """Each ``field_name`` that a JSON or CSV file uses; null stands for an empty object."""
+        """The ``names`` of the fields of each JSON object or CSV header, with its ``file_name``."""
         match file_format(source_system):
             case "csv":
-                names = self.headers(source_system).withColumnRenamed("header", "names")
+                return self.headers(source_system).withColumnRenamed("header", "names")
             case "json":
                 objects = only_json_objects(self.lines(source_system), "line")
-                names = objects.select("file_name", F.json_object_keys("line").alias("names"))
+                return objects.select("file_name", F.json_object_keys("line").alias("names"))
             case other:
                 raise ValueError(f"{other} files declare their own schema")
-        return names.select("file_name", F.explode_outer("names").alias("field_name")).distinct()
 
     @abstractmethod
     def arrivals(self) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.functions.times import Months
 from stocktide.sources.inputs import REPORT_DAY, REPORT_MONTHS, Inputs
-from stocktide.stock import balances, replenishment, valuation
+from stocktide.sources.topics import DELIVERIES, events
+from stocktide.stock import aging, assortment, balances, planning, replenishment, valuation
+from stocktide.streaming.deliveries import finished_deliveries
 
 _LAST_QUARTER = Months(REPORT_DAY, 3)
 
@@ -20,12 +22,19 @@ def on_hand_daily(
     first_day: date = _LAST_QUARTER.start,
     last_day: date = REPORT_DAY,
 ) -> DataFrame:
-    """Derive end-of-day stock from the movements for every day of a period, quiet days too."""
+    """Derive end-of-day stock from the movements for every day of a period, quiet days too.
+
+    The balance covers the whole history and may be negative. Returns one row per day, warehouse and
+    product, from that product's first movement there.
+    """
     return balances.on_hand(Inputs(spark, data_dir).fact, first_day, last_day)
 
 
 def trailing_sales_7d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each product's seven-day sales rate per warehouse and day."""
+    """Derive each product's seven-day sales rate per warehouse and day.
+
+    The week counts calendar days. A day has a row as long as a sale lies within its week.
+    """
     return balances.trailing_sales(Inputs(spark, data_dir).fact)
 
 
@@ -36,28 +45,108 @@ def month_end_stock_value(
     last_month: date = REPORT_DAY,
     months: int = REPORT_MONTHS,
 ) -> DataFrame:
-    """Report the quantity and value held at each month's end, by warehouse and category."""
+    """Report the quantity and value held at each month's end, by warehouse and category.
+
+    Stock is valued at its latest unit cost. A month without movements repeats the one before.
+    """
     inputs, period = Inputs(spark, data_dir), Months(last_month, months)
     return valuation.month_end_value(inputs.fact, inputs.warehouses, inputs.products, period)
 
 
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each warehouse's stock of each product at its moving average cost."""
+    """Value each warehouse's stock of each product at its moving average cost.
+
+    Each receipt blends its cost with that of the stock it joins, over the whole history. A product
+    that was never received has no cost.
+    """
     return valuation.moving_average_value(Inputs(spark, data_dir).fact)
 
 
+def stock_aging(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY) -> DataFrame:
+    """Show how old the stock on hand is and what it is worth, first in, first out.
+
+    Old stock with no recent sale is what finance writes down. Returns one row per warehouse and
+    product in stock at the end of ``day``, with its units by band of age.
+    """
+    return aging.stock_by_age(Inputs(spark, data_dir).fact, day)
+
+
+def inventory_turnover(
+    spark: SparkSession, data_dir: str, *, last_month: date = REPORT_DAY, months: int = 12
+) -> DataFrame:
+    """Report how often each warehouse sells its stock of each category in a period.
+
+    Turns are the cost of sales over the mean value held at month ends. Few turns mean that capital
+    lies idle.
+    """
+    inputs, period = Inputs(spark, data_dir), Months(last_month, months)
+    return assortment.turnover(inputs.fact, inputs.warehouses, inputs.products, period)
+
+
+def abc_xyz_classes(
+    spark: SparkSession, data_dir: str, *, last_month: date = REPORT_DAY, months: int = 12
+) -> DataFrame:
+    """Class each warehouse's products by their share of sales and by how steadily they sell.
+
+    A products make the first four fifths of the sales value and deserve the closest watch; C
+    products make the last twentieth. X products sell evenly from month to month, and Z products
+    erratically.
+    """
+    return assortment.classify(Inputs(spark, data_dir).fact, Months(last_month, months))
+
+
+def reorder_points(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_day: date = REPORT_DAY,
+    history_days: int = 91,
+    service_level: float = 0.95,
+) -> DataFrame:
+    """Set the safety stock and reorder point of each product that a warehouse sells.
+
+    They follow from its recent daily sales and its supplier's lead times, such that stock lasts
+    until the delivery with the probability ``service_level``.
+    """
+    inputs = Inputs(spark, data_dir)
+    demand = planning.daily_demand(inputs.fact, last_day, history_days)
+    deliveries = finished_deliveries(events(inputs.records, DELIVERIES))
+    return planning.reorder_levels(demand, inputs.products, deliveries, service_level)
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str, *, keep_days: int = 14) -> DataFrame:
+    """Propose transfers within each region that cover shortages from other warehouses' surplus.
+
+    A transfer is quicker than an order. A warehouse gives only what exceeds ``keep_days`` of its
+    own sales. Returns one row per product, giver and taker.
+    """
+    inputs = Inputs(spark, data_dir)
+    return planning.transfers(inputs.positions, inputs.warehouses, keep_days)
+
+
 def reorder_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the products that each warehouse must reorder, with supplier and missing units."""
+    """Rank the products that each warehouse must reorder, with supplier and missing units.
+
+    These are the products with stock for under seven days on the last reported day. The shortest
+    supply comes first.
+    """
     inputs = Inputs(spark, data_dir)
     return replenishment.reorder_list(inputs.positions, inputs.products)
 
 
 def stockout_risk_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of days in which a warehouse was about to run out of a product."""
+    """Find the runs of days in which a warehouse was about to run out of a product.
+
+    A long run shows that replenishment fails and not that one delivery was late. Returns one row
+    per run of consecutive days with stock for under three days.
+    """
     return replenishment.risk_spells(Inputs(spark, data_dir).positions)
 
 
 def warehouse_stock_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each warehouse's daily stock, value, use of capacity and products at risk."""
+    """Show each warehouse's daily stock, value, use of capacity and products at risk.
+
+    Returns one row per reported day and known warehouse.
+    """
     inputs = Inputs(spark, data_dir)
     return replenishment.warehouse_health(inputs.positions, inputs.warehouses)

@@ -1,6 +1,7 @@
-"""What the stock reports must say, in plain DuckDB SQL with time zone UTC. Tests compare them."""
+"""What the stock reports must say, in DuckDB SQL with time zone UTC. Tests compare them."""
 
 from stocktide.layers.sql import REPORTED_STOCK, SNAPSHOT_FROM_POSITIONS
+from stocktide.streaming.sql import FINISHED_DELIVERIES
 
 _MOVEMENTS = """
 SELECT *, transaction_timestamp::DATE AS day,
@@ -104,3 +105,118 @@ SELECT snapshot_date, warehouse_id, region, sum(total_quantity)::DECIMAL(28,2) A
 FROM ({SNAPSHOT_FROM_POSITIONS}) JOIN dim_warehouses USING (warehouse_id)
 GROUP BY snapshot_date, warehouse_id, region, capacity
 """
+
+STOCK_BY_AGE = f"""
+WITH past AS (FROM ({_MOVEMENTS}) WHERE day <= '2025-06-30'),
+stock AS (
+    SELECT warehouse_id, product_id, sum(moved) AS held,
+           max(day) FILTER (transaction_type = 'pick') AS last_sale_date
+    FROM past GROUP BY ALL HAVING held > 0
+), lots AS (
+    SELECT warehouse_id, product_id, day, DATE '2025-06-30' - day AS age, sum(quantity) AS size,
+           sum(quantity::DECIMAL(19,2) * unit_cost) / size AS cost,
+           sum(sum(quantity)) OVER (PARTITION BY warehouse_id, product_id ORDER BY day DESC) AS upto
+    FROM past WHERE transaction_type = 'receipt' AND quantity > 0 GROUP BY 1, 2, 3
+), kept AS (
+    SELECT *, size - greatest(upto - held, 0) AS units
+    FROM lots JOIN stock USING (warehouse_id, product_id) WHERE upto - size < held
+)
+SELECT warehouse_id, product_id, stock.held::DECIMAL(28,2) AS quantity_on_hand,
+       ifnull(sum(units * cost), 0) AS fifo_value, sum(units * age) / sum(units) AS avg_age_days,
+       min(day) AS oldest_receipt_date, stock.last_sale_date,
+       sum(if(age < 30, units, 0))::DECIMAL(28,2) AS units_0_to_29_days,
+       sum(if(age BETWEEN 30 AND 89, units, 0))::DECIMAL(28,2) AS units_30_to_89_days,
+       sum(if(age BETWEEN 90 AND 364, units, 0))::DECIMAL(28,2) AS units_90_to_364_days,
+       sum(if(age >= 365, units, 0))::DECIMAL(28,2) AS units_from_365_days,
+       (stock.held - ifnull(sum(units), 0))::DECIMAL(28,2) AS units_without_receipt
+FROM stock LEFT JOIN kept USING (warehouse_id, product_id)
+GROUP BY warehouse_id, product_id, stock.held, stock.last_sale_date
+"""
+
+_SALES_OF_A_YEAR = f"""(
+    SELECT *, quantity::DECIMAL(19,2) * unit_cost AS worth FROM ({_MOVEMENTS})
+    WHERE transaction_type = 'pick' AND day BETWEEN '2024-07-01' AND '2025-06-30'
+)"""
+
+TURNOVER = f"""
+SELECT warehouse_id, product_category, ifnull(sold, 0)::DECIMAL(38,6) AS cost_of_sales,
+       held AS avg_stock_value, if(held > 0, cost_of_sales / held, NULL) AS turns,
+       if(held > 0 AND sold > 0, 365 * held / sold, NULL) AS days_in_stock
+FROM (
+    SELECT warehouse_id, product_category, sum(closing_value) / 12 AS held
+    FROM ({MONTH_END_VALUE}) WHERE month >= '2024-07-01' GROUP BY ALL
+) LEFT JOIN (
+    SELECT warehouse_id, product_category, sum(worth) AS sold
+    FROM {_SALES_OF_A_YEAR} JOIN dim_products USING (product_id) GROUP BY ALL
+) USING (warehouse_id, product_category)
+"""
+
+PRODUCT_CLASSES = f"""
+WITH monthly AS (
+    SELECT warehouse_id, product_id, range AS month,
+           sum(if(month(day) = range, quantity, 0)) AS units,
+           sum(if(month(day) = range, worth, 0)) AS worth
+    FROM {_SALES_OF_A_YEAR}, range(1, 13) GROUP BY ALL
+), yearly AS (
+    SELECT warehouse_id, product_id, sum(worth) AS sales_value,
+           stddev_pop(units) / avg(units) AS variation
+    FROM monthly GROUP BY ALL HAVING sales_value > 0 AND sum(units) > 0
+), ranked AS (
+    SELECT *, row_number() OVER best AS sales_rank, sum(sales_value) OVER best AS reached,
+           sum(sales_value) OVER (PARTITION BY warehouse_id) AS whole
+    FROM yearly WINDOW best AS (PARTITION BY warehouse_id ORDER BY sales_value DESC, product_id)
+)
+SELECT warehouse_id, product_id, sales_rank, sales_value, reached / whole AS cumulative_share,
+       CASE WHEN 20 * (reached - sales_value) >= 19 * whole THEN 'C'
+            WHEN 5 * (reached - sales_value) >= 4 * whole THEN 'B' ELSE 'A' END AS abc_class,
+       variation,
+       if(round(variation, 12) > 1, 'Z', if(round(variation, 12) > 0.5, 'Y', 'X')) AS xyz_class
+FROM ranked
+"""
+
+REORDER_LEVELS = f"""
+WITH demand AS (
+    SELECT warehouse_id, product_id, sum(units) / 91 AS daily_demand, var_pop(units) AS wobble
+    FROM (
+        SELECT warehouse_id, product_id, range,
+               sum(if(day = DATE '2025-06-30' - range::INT, quantity, 0)) AS units
+        FROM (FROM {_SALES_OF_A_YEAR} WHERE day >= '2025-04-01'), range(91) GROUP BY ALL
+    )
+    GROUP BY ALL HAVING sum(units) > 0
+), leads AS (SELECT supplier_id, hours / 24 AS days FROM ({FINISHED_DELIVERIES}))
+SELECT warehouse_id, product_id, supplier_id, daily_demand, ifnull(own_mean, mean) AS lead_days,
+       own_mean IS NOT NULL AS has_own_lead_time,
+       1.6448536269514722 * sqrt(lead_days * wobble + daily_demand ** 2 * ifnull(own_var, var))
+           AS safety_stock,
+       daily_demand * lead_days + safety_stock AS reorder_point
+FROM demand LEFT JOIN dim_products USING (product_id) LEFT JOIN (
+    SELECT supplier_id, avg(days) AS own_mean, var_pop(days) AS own_var FROM leads GROUP BY 1
+) USING (supplier_id), (SELECT avg(days) AS mean, var_pop(days) AS var FROM leads)
+"""
+
+TRANSFERS = f"""
+WITH takers AS (
+    SELECT region, product_id, warehouse_id, shortfall_units AS units,
+           sum(shortfall_units) OVER (
+               PARTITION BY region, product_id
+               ORDER BY round(days_of_supply, 6), shortfall_units DESC, warehouse_id) AS upto
+    FROM ({REORDER_LIST}) JOIN dim_warehouses USING (warehouse_id)
+), givers AS (
+    SELECT region, product_id, warehouse_id, spare,
+           sum(spare) OVER (PARTITION BY region, product_id ORDER BY -spare, warehouse_id) AS upto
+    FROM (
+        SELECT *, ((units * days - 14 * sold) * 10000)::HUGEINT // (days * 10000) AS spare
+        FROM ({REPORTED_STOCK}) JOIN dim_warehouses USING (warehouse_id)
+        WHERE snapshot_date = (SELECT max(snapshot_date) FROM stock_positions) AND sold >= 0
+    )
+    WHERE spare > 0
+)
+SELECT * FROM (
+    SELECT region, product_id, givers.warehouse_id AS from_warehouse_id,
+           takers.warehouse_id AS to_warehouse_id,
+           (least(givers.upto, takers.upto)
+            - greatest(givers.upto - spare, takers.upto - takers.units))::BIGINT AS units
+    FROM givers JOIN takers USING (region, product_id)
+)
+WHERE units > 0
+"""

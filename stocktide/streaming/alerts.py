@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from stocktide.operators.merge import (
     replace_keys,
     stored_matches,
 )
+from stocktide.sources.feeds import to_kafka
 from stocktide.sources.topics import CHANGES, STOCK_LEVELS, decode, events
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
@@ -28,6 +29,8 @@ from stocktide.streaming.state import KEYED_RECORD, last_record
 
 LOW_STOCK_UNITS = 10
 UNUSUAL_DEVIATIONS = 3
+# The topic on which operations expect low-stock alerts and restock signals.
+ALERT_TOPIC = "restock.alerts"
 
 
 class AlertBoard:
@@ -40,6 +43,7 @@ class AlertBoard:
     def __init__(self, store: Store, schema: str, keys: Sequence[str]) -> None:
         self.standing = store.table("standing", schema)
         self.notices = store.table("notices", f"sequence bigint, notice string, {schema}")
+        self.sent = store.table("sent", "topic string, key string, value string")
         self._keys = list(keys)
 
     def revise(self, before: DataFrame, after: DataFrame, batch: Progress) -> None:
@@ -62,6 +66,22 @@ class AlertBoard:
             valid = notices.where("notice != 'withdrawn'").drop("sequence", "notice")
             replace_keys(self.standing, valid, self._keys, stale=notices, progress=batch)
 
+    def publish(self, send: Callable[[DataFrame], None] | None, topic: str = ALERT_TOPIC) -> None:
+        """Hand the notices that are new to ``send`` as messages, and note them in ``sent``.
+
+        The messages of one alert share a key and keep their order. After a failure some may be
+        sent again, which subscribers can tell by their ``sequence``.
+        """
+        notices, done = self.notices.current(), self.sent.current().progress.get("notices", 0)
+        if notices.number == done:
+            return
+        new = self.notices.read(notices).where(F.col("sequence") > done)
+        in_order = new.repartition(*self._keys).sortWithinPartitions("sequence")
+        messages = to_kafka(in_order, topic, self._keys)
+        if send:
+            send(messages)
+        self.sent.append(messages, {"notices": notices.number})
+
 
 class LowStockAlerts(OncePerEvent):
     """One alert each time a sku's stock turns low, cleared when it recovers or is deleted."""
@@ -82,10 +102,11 @@ class LowStockAlerts(OncePerEvent):
         Of the time before that, all that matters is the event behind an alert that was still open.
         """
         reopened = affected_by(self.board.standing.read(), "cleared_at", fresh)
-        openers = reopened.where("raised_at < since").withColumnRenamed("raised_at", "ts")
-        known = affected_by(self.seen.read(), "ts", fresh)
-        changes = fresh.union(openers.select(*fresh.columns)).union(known.select(*fresh.columns))
-        self.board.revise(reopened, low_stock_spells(changes, self._threshold), batch)
+        later = affected_by(self.seen.read(), "ts", fresh).select(*fresh.columns)
+        with cached(later):
+            openers = reopened.where("raised_at < since").withColumnRenamed("raised_at", "ts")
+            changes = fresh.unionByName(later).unionByName(openers.select(*fresh.columns))
+            self.board.revise(reopened, low_stock_spells(changes, self._threshold), batch)
 
     def read(self) -> DataFrame:
         return self.board.standing.read()

@@ -46,18 +46,23 @@ class DeliveryMatching(OncePerEvent):
         )
 
 
-def lead_times(delivery_events: DataFrame) -> DataFrame:
-    """Each supplier's lead times and fill rate, over deliveries received after they were shipped.
-
-    The 90th percentile is exact. It is picked by rank, because Spark's ``percentile_disc`` would
-    gather all values of a large supplier in one task.
-    """
-    finished = (
+def finished_deliveries(delivery_events: DataFrame) -> DataFrame:
+    """The deliveries that were received after they were shipped, with their ``lead_hours``."""
+    return (
         _per_delivery(_sides(delivery_events.distinct()))
         .withColumn("lead_hours", elapsed("shipped_at", "received_at", HOUR))
         .where("lead_hours >= 0")
         .drop("shipped_at", "received_at")
     )
+
+
+def lead_times(delivery_events: DataFrame) -> DataFrame:
+    """Each supplier's lead times and fill rate, over its ``finished_deliveries``.
+
+    The 90th percentile is exact. It is picked by rank, because Spark's ``percentile_disc`` would
+    gather all values of a large supplier in one task.
+    """
+    finished = finished_deliveries(delivery_events)
     chunks, by_lead = in_balanced_chunks(finished, ["supplier_id"], ["lead_hours", "delivery_id"])
     suppliers = chunks.groupBy("supplier_id").agg(
         F.count("*").alias("deliveries"),

@@ -7,12 +7,13 @@ from there with the files that were added since.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import DAY, HOUR
-from stocktide.sources.feeds import Replay
+from stocktide.sources.feeds import Replay, write_kafka
 from stocktide.sources.inputs import REPORT_TIME, Inputs
 from stocktide.sources.topics import CHANGES, DELIVERIES, FULFILLMENT, events, records_of
 from stocktide.storage.store import Store
@@ -22,28 +23,41 @@ from stocktide.streaming import alerts, deliveries, health, history, kpis, logs,
 def stream_bronze_archive(
     spark: SparkSession, data_dir: str, *, store: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Archive every record of every topic unchanged, over several scheduled runs."""
+    """Archive every record of every topic unchanged, so that it outlives the broker's retention.
+
+    The records are worked off in ``runs`` runs with a restart between them; a schedule passes 1,
+    which reads them where they lie. A redelivered record is stored once.
+    """
     archive = logs.Archive(_folder(spark, store, "archive"))
-    replay = Replay(Inputs(spark, data_dir).records, archive.store.path("inbox"))
-    for _ in replay.deliver(runs):
-        archive.catch_up(replay.stream())
+    inputs = Inputs(spark, data_dir)
+    for records in inputs.stream_in_runs("stream_records", runs, archive.store.path("inbox")):
+        archive.catch_up(records)
     return archive.read()
 
 
 def cdc_event_log(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Append each well-formed change record to a table of typed events."""
+    """Append each well-formed change record to a table of typed events, for analytics.
+
+    A redelivered record is stored once. A producer's retry has an offset of its own and stays.
+    """
     consumer = logs.EventLog(_folder(spark, store, "event_log"), CHANGES)
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
 
 def cdc_rejects(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Set the malformed change records aside, each with what is wrong with it."""
+    """Set the malformed change records aside, each with what is wrong with it.
+
+    No bad record stops the stream, and every record is either here or in the event log.
+    """
     consumer = logs.Quarantine(_folder(spark, store, "rejects"), CHANGES)
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
 
 def cdc_dedup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Store each change event once, whatever was retried or redelivered."""
+    """Store each change event once, whatever was retried or redelivered.
+
+    Events with equal values are copies, however far apart they arrive.
+    """
     consumer = logs.DistinctEvents(_folder(spark, store, "distinct_events"), CHANGES)
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
@@ -75,7 +89,11 @@ def cdc_fanout(
 
 
 def cdc_current_state(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Apply inserts, updates and deletes to the table of current stock."""
+    """Apply inserts, updates and deletes to the table of current stock.
+
+    Event time decides and not arrival, so a late event neither overwrites a newer one nor revives a
+    deleted key. Returns one row per warehouse and sku.
+    """
     consumer = state.CurrentStock(_folder(spark, store, "current_stock"))
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
@@ -83,7 +101,11 @@ def cdc_current_state(spark: SparkSession, data_dir: str, *, store: str | None =
 def cdc_merge_into_stock(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Bring the last reported stock up to the minute with the changes since."""
+    """Bring the last reported stock up to the minute with the changes since.
+
+    Events are matched to products by sku, and those that match none are set aside. Returns one row
+    per warehouse and product, unchanged ones included.
+    """
     inputs = Inputs(spark, data_dir)
     consumer = state.LiveStock(_folder(spark, store, "live_stock"), inputs.products)
     consumer.open_with(inputs.positions)
@@ -93,14 +115,21 @@ def cdc_merge_into_stock(
 def state_topic_table(
     spark: SparkSession, data_dir: str, *, store: str | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Keep the last record per key of the stock level topic, and purge expired tombstones."""
+    """Keep the last record per key of the stock level topic, and purge expired tombstones.
+
+    As on the broker, the order of arrival decides, and a deletion stays visible for a day.
+    """
     consumer = state.CompactedTopic(_folder(spark, store, "stock_levels"))
     consumer.catch_up(_stream(spark, data_dir)).purge(as_of)
     return consumer.read()
 
 
 def cdc_state_history(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Keep every stock level with the interval in which it held."""
+    """Keep every stock level with the interval in which it held.
+
+    A key's intervals never overlap, so the table tells its stock at any moment. A late event splits
+    the interval it falls into.
+    """
     consumer = history.StockHistory(_folder(spark, store, "stock_history"))
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
@@ -108,26 +137,41 @@ def cdc_state_history(spark: SparkSession, data_dir: str, *, store: str | None =
 def cdc_replay_backfill(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Rebuild end-of-day stock by replaying all changes."""
+    """Rebuild end-of-day stock by replaying all changes, as after a loss.
+
+    The live consumers are not disturbed, and an earlier backfill is replaced. Returns one row per
+    date, warehouse and sku.
+    """
     folder = _folder(spark, store, "backfill")
     return history.backfill_daily_stock(_stream(spark, data_dir), folder).read()
 
 
 def cdc_batch_totals(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Reduce each five minutes of arrivals to one write per warehouse and sku."""
+    """Reduce each five minutes of arrivals to one write per warehouse and sku.
+
+    This spares a downstream store the writes that would be overwritten at once. Each row counts its
+    events and holds the last.
+    """
     consumer = kpis.BatchTotals(_folder(spark, store, "batch_totals"))
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
 
 def cdc_kpi_5min(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Count the changes per five minutes and region."""
+    """Count the changes per five minutes and region, for the live dashboard.
+
+    Copies count once, and a late event corrects the interval of its own time.
+    """
     warehouses = Inputs(spark, data_dir).warehouses
     consumer = kpis.RegionActivity(_folder(spark, store, "region_activity"), warehouses)
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
 
 def cdc_kpi_hourly(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Report each warehouse's hourly activity and net change of stock."""
+    """Report each warehouse's hourly activity and net change of stock.
+
+    Over all hours the changes add up to the current stock, so a late event also corrects the hour
+    of the event after it.
+    """
     consumer = kpis.HourlyStockChange(_folder(spark, store, "hourly_change"))
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
@@ -135,7 +179,10 @@ def cdc_kpi_hourly(spark: SparkSession, data_dir: str, *, store: str | None = No
 def moves_live_dashboard(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Total each warehouse's receipts, picks and adjustments by the hour."""
+    """Total each warehouse's receipts, picks and adjustments by the hour.
+
+    Copies count once, and a late movement corrects the hour of its own time.
+    """
     warehouses = Inputs(spark, data_dir).warehouses
     consumer = kpis.MovesDashboard(_folder(spark, store, "moves"), warehouses)
     return consumer.catch_up(_stream(spark, data_dir)).read()
@@ -148,7 +195,11 @@ def low_stock_alerts(
     store: str | None = None,
     threshold: int = alerts.LOW_STOCK_UNITS,
 ) -> DataFrame:
-    """Raise an alert when a sku's stock falls below the threshold, and clear it afterwards."""
+    """Raise an alert when a sku's stock falls below the threshold, and clear it afterwards.
+
+    Stock that stays low raises no further alert. Late events correct or withdraw earlier alerts.
+    Returns the alerts as they stand.
+    """
     consumer = alerts.LowStockAlerts(_folder(spark, store, "low_stock"), threshold)
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
@@ -160,29 +211,55 @@ def anomaly_alerts(
     store: str | None = None,
     deviations: int = alerts.UNUSUAL_DEVIATIONS,
 ) -> DataFrame:
-    """Learn each sku's usual stock level, then alert on the events that are far from it."""
+    """Learn each sku's usual stock level, then alert on the events that are far from it.
+
+    Such a level is often a miscount. Returns one row per event that lies more than ``deviations``
+    standard deviations from the mean of its sku in its warehouse.
+    """
     consumer = alerts.AnomalyAlerts(_folder(spark, store, "anomalies"), deviations)
     consumer.learn(Inputs(spark, data_dir).records)
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
 
 def restock_signals(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Signal the products whose live stock covers less than a week of sales."""
-    positions = Inputs(spark, data_dir).positions
-    consumer = alerts.RestockSignals(_folder(spark, store, "restock"), positions)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    """Signal the products whose live stock covers less than a week of sales.
+
+    The sales rates are those last reported. A signal is withdrawn when the stock recovers. Returns
+    the signals that stand.
+    """
+    return _restock_consumer(spark, data_dir, store).read()
+
+
+def restock_alert_messages(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, servers: str | None = None
+) -> DataFrame:
+    """Publish each raised, updated and withdrawn restock signal to the alert topic.
+
+    The messages go to the Kafka brokers ``servers``; without any they are only recorded. A run
+    sends what earlier runs have not. Returns all messages so far.
+    """
+    board = _restock_consumer(spark, data_dir, store).board
+    board.publish(partial(write_kafka, servers=servers) if servers else None)
+    return board.sent.read()
 
 
 def supplier_delivery_matching(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Match shipments with receipts: in transit, unannounced, short, complete or over."""
+    """Match shipments with receipts: in transit, unannounced, short, complete or over.
+
+    Either side may come first and in several parts. Returns one row per delivery.
+    """
     consumer = deliveries.DeliveryMatching(_folder(spark, store, "deliveries"))
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
 
 def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how fast and how completely each supplier delivers."""
+    """Report how fast and how completely each supplier delivers.
+
+    A lead time runs from the first shipment to the last receipt of a delivery. Unfinished
+    deliveries are left out.
+    """
     return deliveries.lead_times(events(Inputs(spark, data_dir).records, DELIVERIES))
 
 
@@ -194,28 +271,44 @@ def order_lifecycle(
     as_of: datetime = REPORT_TIME,
     stalled_hours: int = 72,
 ) -> DataFrame:
-    """Follow each order through its stages, and flag those that stall or break the sequence."""
+    """Follow each order through its stages, and flag those that stall or break the sequence.
+
+    The stages are pick, pack, ship and deliver. An order stalls when it is undelivered and silent
+    for over ``stalled_hours``.
+    """
     consumer = orders.OrderTracking(_folder(spark, store, "orders"))
     return consumer.catch_up(_stream(spark, data_dir)).status(as_of, stalled_hours * HOUR)
 
 
 def fulfillment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many of each warehouse's orders reach each stage, and how fast."""
+    """Report how many of each warehouse's orders reach each stage, and how fast.
+
+    An order belongs to the warehouse that handled it first.
+    """
     return orders.funnel(events(Inputs(spark, data_dir).records, FULFILLMENT))
 
 
 def stream_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lost and the redelivered offsets of each topic partition."""
+    """Count the lost and the redelivered offsets of each topic partition.
+
+    Gaps are expected in a compacted topic; in any other they mean that records were lost.
+    """
     return health.offset_audit(Inputs(spark, data_dir).records)
 
 
 def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the delay from event to arrival, by topic and day."""
+    """Estimate percentiles of the delay from event to arrival, by topic and day.
+
+    They show whether updates really come within seconds. The count and the longest delay are exact.
+    """
     return health.latency(Inputs(spark, data_dir).records)
 
 
 def stream_throughput(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Count the records and bytes that each topic partition takes per hour."""
+    """Count the records and bytes that each topic partition takes per hour.
+
+    They show whether a topic has enough partitions for its load.
+    """
     consumer = health.Throughput(_folder(spark, store, "throughput"))
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
@@ -223,11 +316,23 @@ def stream_throughput(spark: SparkSession, data_dir: str, *, store: str | None =
 def stream_hot_keys_approx(
     spark: SparkSession, data_dir: str, *, store: str | None = None, share: float = 0.01
 ) -> DataFrame:
-    """Find the record keys that carry a large share of a topic."""
+    """Find the record keys that carry at least ``share`` of a topic.
+
+    All records of a key go to one partition and one consumer, which such a key can overload. The
+    counts are estimates.
+    """
     consumer = health.HotKeys(_folder(spark, store, "hot_keys"), share)
     return consumer.catch_up(_stream(spark, data_dir)).read()
 
 
+def _restock_consumer(
+    spark: SparkSession, data_dir: str, store: str | None
+) -> alerts.RestockSignals:
+    positions = Inputs(spark, data_dir).positions
+    consumer = alerts.RestockSignals(_folder(spark, store, "restock"), positions)
+    return consumer.catch_up(_stream(spark, data_dir))
+
+
 def _folder(spark: SparkSession, store: str | None, consumer: str) -> Store:
     return Store(spark, store).section(f"streams/{consumer}")
 

@@ -1,4 +1,4 @@
-"""What the consumers must end up with, in plain DuckDB SQL with time zone UTC. Tests compare them."""
+"""What the consumers must end up with, in DuckDB SQL with time zone UTC. Tests compare them."""
 
 from stocktide.layers.sql import REPORTED_STOCK, read_time
 
@@ -18,7 +18,8 @@ def _decoded(topic: str, integers: str, *others: str) -> str:
     SELECT *, {fields}, {read_time(_text("ts"), "%Y-%m-%dT%H:%M:%S.%gZ")} AS ts
     FROM (
         SELECT DISTINCT *,
-               if(json_valid(payload), if(json_type(payload) = 'OBJECT', payload, NULL), NULL) AS body
+               if(json_valid(payload), if(json_type(payload) = 'OBJECT', payload, NULL), NULL)
+                   AS body
         FROM stream_records WHERE topic = '{topic}'
     )
     """
@@ -211,14 +212,18 @@ FROM (
 GROUP BY delivery_id
 """
 
+FINISHED_DELIVERIES = f"""
+SELECT *, (epoch_us(received_at) - epoch_us(shipped_at)) / 3.6e9 AS hours
+FROM ({MATCHED_DELIVERIES}) WHERE received_at >= shipped_at
+"""
+
 LEAD_TIMES = f"""
 SELECT supplier_id, count(*) AS deliveries, count(*) FILTER (status = 'short') AS short_deliveries,
        avg(hours) AS avg_lead_hours, min(hours) FILTER (covered >= 0.9) AS p90_lead_hours,
        sum(received_qty) / nullif(sum(shipped_qty), 0) AS fill_rate
 FROM (
-    SELECT *, (epoch_us(received_at) - epoch_us(shipped_at)) / 3.6e9 AS hours,
-           cume_dist() OVER (PARTITION BY supplier_id ORDER BY hours) AS covered
-    FROM ({MATCHED_DELIVERIES}) WHERE received_at >= shipped_at
+    SELECT *, cume_dist() OVER (PARTITION BY supplier_id ORDER BY hours) AS covered
+    FROM ({FINISHED_DELIVERIES})
 )
 GROUP BY ALL
 """

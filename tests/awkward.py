@@ -177,7 +177,8 @@ def _positions(random: Random) -> Iterator[tuple]:
 def _payload(random: Random, fields: dict, sent_at: datetime) -> str | None:
     fields["ts"] = sent_at.isoformat(timespec="milliseconds").replace("+00:00", "Z")
     if random.random() < 0.12:
-        wrong = [None, "", " ", "1", 1.0, 1, 2**63, True, [1], {"ts": 1}, "2025-02-30T00:00:00.000Z"]
+        no_such_day = "2025-02-30T00:00:00.000Z"
+        wrong = [None, "", " ", "1", 1.0, 1, 2**63, True, [1], {"ts": 1}, no_such_day]
         fields[random.choice(list(fields))] = random.choice(wrong)
     text = json.dumps(fields, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
     return _mostly(random, [text], [None, None, "", text[:-1], text + "}", f"[{text}]", "null"])
@@ -237,6 +238,11 @@ def _catalog(random: Random) -> Iterator[tuple]:
             pick([None, 0.0, 9.0]),
             pick([None, [], [part], [part, None, part]]),
         )
+    # A full node, which clearing three of these tables brings to exactly 85%.
+    names = ["temp", "orders", "orders", "orders", "tiny"]
+    for table_id, (name, size) in enumerate(zip(names, [3, 6, 6, 6, 79]), 100):
+        part = {"node": 100, "size_mb": size, "node_capacity_mb": 100}
+        yield table_id, "gold", name, 1 if name == "tiny" else 10240, 1, None, None, [part]
 
 
 def _scans(random: Random) -> Iterator[tuple]:
@@ -251,7 +257,8 @@ def _statements(random: Random) -> Iterator[tuple]:
         end = _mostly(random, [start + random.randint(-2, 5) * MINUTE], [None])
         job = random.choice([None, "Load", "Load", f"job {query_id % 50}", f"job {query_id % 50}"])
         user = _mostly(random, ["someone"], [None])
-        yield query_id, random.choice([1, 2]), user, job, start, end, random.choice([None, -1, 0, 4])
+        user_id, spilled = random.choice([1, 2]), random.choice([None, -1, 0, 4])
+        yield query_id, user_id, user, job, start, end, spilled
 
 
 def _errors(random: Random) -> Iterator[tuple]:

@@ -41,7 +41,8 @@ def records(topic: str, payloads: Iterable[str | None], first_offset: int = 0) -
 
 def change(clock: str, qty: int | None, op: str = "UPDATE", sku: str = "a") -> str:
     """The payload of a change in warehouse 1 on 29 June 2025."""
-    return json.dumps({"op": op, "sku": sku, "wh": 1, "qty": qty, "ts": f"2025-06-29T{clock}:00.000Z"})
+    moment = f"2025-06-29T{clock}:00.000Z"
+    return json.dumps({"op": op, "sku": sku, "wh": 1, "qty": qty, "ts": moment})
 
 
 def _typed(value: Any, kind: pa.DataType) -> Any:

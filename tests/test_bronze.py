@@ -62,7 +62,7 @@ def test_records_are_stored_as_sent_with_one_stamp(spark, request, data, system)
 def test_folder_and_table_give_the_same_records(spark, landing, landing_dir, system):
     folder = LandingFolder(spark, str(landing_dir))
     content = [*BUSINESS_COLUMNS, "corrupt_record"]
-    assert_same_rows(folder.records(system).select(content), landing.records(system).select(content))
+    assert_same_rows(*(place.records(system).select(content) for place in (folder, landing)))
     if system != "erp":
         drifts = [schema_drift(place, system).drop("file_name") for place in (folder, landing)]
         assert_same_rows(*drifts)
@@ -122,3 +122,10 @@ def test_file_that_is_offered_again_is_not_taken_again(store, awkward, awkward_d
         for _ in replay.deliver(instalments):
             raw.ingest_new(LandingTable(replay.stream()))
     assert_matches_sql(raw.file_audit(), sql.RECORDS_PER_FILE, awkward_dir)
+
+
+def test_scheduled_runs_read_the_files_in_place(spark, store, awkward_dir):
+    for _ in range(2):
+        audit = jobs.bronze_ingest_resume(spark, awkward_dir, store=store.root, runs=1)
+    assert_matches_sql(audit, sql.RECORDS_PER_FILE, awkward_dir)
+    assert not Path(store.path("inbox")).exists()

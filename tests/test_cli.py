@@ -5,8 +5,6 @@ import pytest
 from stocktide.cli import all_jobs, main
 from tests.compare import tuples
 
-pytestmark = pytest.mark.usefixtures("spark")
-
 
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
@@ -31,3 +29,11 @@ def test_time_without_a_zone_is_utc(awkward_dir, capsys):
 def test_failed_gate_sets_the_exit_status(awkward_dir):
     assert main(["dq_star_constraints", awkward_dir]) == 0
     assert main(["dq_star_constraints", awkward_dir, "--gate"]) == 1
+
+
+def test_restore_passes_the_gate_only_if_it_equals_the_original(awkward_dir, empty_dir):
+    command = ["verify_restore", awkward_dir, "--gate"]
+    assert main([*command, "--restored-dir", awkward_dir]) == 0
+    assert main([*command, "--restored-dir", empty_dir]) == 1
+    with pytest.raises(SystemExit):
+        main(command)

@@ -1,8 +1,10 @@
-"""Consumers must reach the same result however records are ordered, cut, repeated or interrupted."""
+"""Consumers reach the same result however records are ordered, cut, repeated or interrupted."""
 
+import json
 import math
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,18 @@ from stocktide.schemas import STOCK_POSITIONS, STREAM_RECORDS
 from stocktide.sources.feeds import read_folder
 from stocktide.sources.inputs import REPORT_TIME
 from stocktide.sources.topics import CHANGES, STOCK_LEVELS
-from stocktide.streaming import alerts, deliveries, health, history, jobs, kpis, logs, orders, sql, state
+from stocktide.streaming import (
+    alerts,
+    deliveries,
+    health,
+    history,
+    jobs,
+    kpis,
+    logs,
+    orders,
+    sql,
+    state,
+)
 from stocktide.streaming.consumer import fan_out
 from tests.build import change, frame, records
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
@@ -113,6 +126,33 @@ def test_late_event_withdraws_an_alert_and_a_retry_announces_nothing(store):
     assert tuples(consumer.read(), "qty") == [(9,)]
 
 
+def test_each_notice_is_published_once_and_in_order_despite_a_failed_send(store):
+    consumer, received = alerts.LowStockAlerts(store), []
+
+    def send(messages):
+        received.extend(messages.collect())
+
+    feed(consumer, 0, CHANGES, change("10:00", 5))
+    with pytest.raises(ConnectionError):
+        consumer.board.publish(Mock(side_effect=ConnectionError))
+    feed(consumer, 1, CHANGES, change("12:00", 10))
+    consumer.board.publish(send)
+    feed(consumer, 2, CHANGES, change("11:00", 10))
+    for _ in range(2):
+        consumer.board.publish(send)
+    assert [json.loads(message.value)["sequence"] for message in received] == [1, 2, 3]
+    assert len({(message.topic, message.key) for message in received}) == 1
+    assert tuples(consumer.board.sent.read()) == sorted(received)
+
+
+def test_published_messages_decode_to_the_standing_signals(spark, sample_dir):
+    signal = """warehouse_id bigint, product_id bigint, qty bigint, avg_daily_sales_7d double,
+        days_of_supply double, stockout_risk string"""
+    messages = jobs.restock_alert_messages(spark, sample_dir)
+    decoded = messages.select(F.from_json("value", signal).alias("signal")).select("signal.*")
+    assert_matches_sql(decoded, sql.RESTOCK_SIGNALS, sample_dir)
+
+
 def test_restock_signal_is_withdrawn_when_stock_recovers(store):
     positions = frame(STOCK_POSITIONS, [("2025-06-28", 1, 2, "shelf", 0, 1, 2)])
     consumer = alerts.RestockSignals(store, positions)
@@ -129,7 +169,11 @@ def test_restock_signal_is_withdrawn_when_stock_recovers(store):
 
 
 def test_level_at_exactly_three_deviations_is_usual_and_huge_levels_are_judged(store):
-    levels = {"edge": [1000] * 17 + [999, 1001], "huge": [0] * 40 + [2**63 - 1] * 2, "flat": [5] * 9}
+    levels = {
+        "edge": [1000] * 17 + [999, 1001],
+        "huge": [0] * 40 + [2**63 - 1] * 2,
+        "flat": [5] * 9,
+    }
     payloads = [
         change(f"08:{minute:02}", qty, sku=sku)
         for sku, quantities in levels.items()

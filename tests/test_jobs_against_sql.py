@@ -4,6 +4,7 @@ import pytest
 
 from stocktide.layers import jobs as layers
 from stocktide.layers import sql as layers_sql
+from stocktide.layers import suppliers_sql
 from stocktide.maintenance import jobs as maintenance
 from stocktide.maintenance import sql as maintenance_sql
 from stocktide.monitoring import jobs as monitoring
@@ -18,7 +19,7 @@ from stocktide.stock import jobs as stock
 from stocktide.stock import sql as stock_sql
 from stocktide.streaming import jobs as streaming
 from stocktide.streaming import sql as streaming_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table, run_sql
 
 EXPECTED = {
     layers.bronze_ingest_resume: layers_sql.RECORDS_PER_FILE,
@@ -27,14 +28,17 @@ EXPECTED = {
     layers.star_fact_conform: layers_sql.STAGED_FACT_ROWS,
     layers.fact_staging_append: layers_sql.FACT_AFTER_APPEND,
     layers.dim_date: layers_sql.CALENDAR,
+    layers.dim_suppliers: suppliers_sql.SUPPLIERS,
     layers.gold_daily_snapshot: layers_sql.SNAPSHOT_FROM_POSITIONS,
     layers.gold_snapshot_from_movements: layers_sql.SNAPSHOT_FROM_MOVEMENTS,
     plans.medallion_end_to_end: plans_sql.SNAPSHOT_FROM_LANDED_FILES,
     quality.silver_column_tests: quality_sql.COLUMN_TEST_RESULTS,
     quality.silver_quality_thresholds: quality_sql.THRESHOLD_BREACHES,
+    quality.gold_snapshot_tests: quality_sql.SNAPSHOT_TEST_RESULTS,
     quality.dq_flag_counts: quality_sql.FLAG_COUNTS,
     quality.dq_duplicate_ids: quality_sql.DUPLICATE_IDS,
     quality.dq_freshness: quality_sql.FRESHNESS,
+    quality.dq_feed_outages: quality_sql.OUTAGES,
     quality.dq_schema_drift: quality_sql.SCHEMA_DRIFT,
     quality.late_arrivals: quality_sql.LATENESS,
     quality.dq_star_unique_keys: quality_sql.REPEATED_KEYS,
@@ -54,6 +58,11 @@ EXPECTED = {
     stock.trailing_sales_7d: stock_sql.TRAILING_SALES,
     stock.month_end_stock_value: stock_sql.MONTH_END_VALUE,
     stock.moving_average_cost: stock_sql.MOVING_AVERAGE_VALUE,
+    stock.stock_aging: stock_sql.STOCK_BY_AGE,
+    stock.inventory_turnover: stock_sql.TURNOVER,
+    stock.abc_xyz_classes: stock_sql.PRODUCT_CLASSES,
+    stock.reorder_points: stock_sql.REORDER_LEVELS,
+    stock.stock_transfer_plan: stock_sql.TRANSFERS,
     stock.reorder_worklist: stock_sql.REORDER_LIST,
     stock.stockout_risk_spells: stock_sql.RISK_SPELLS,
     stock.warehouse_stock_health: stock_sql.WAREHOUSE_HEALTH,
@@ -88,6 +97,7 @@ EXPECTED = {
     monitoring.vacuum_candidates: monitoring_sql.UNSORTED_TABLES,
     monitoring.temp_table_bloat: monitoring_sql.WORK_TABLE_SLICES,
     monitoring.archive_candidates: monitoring_sql.UNREAD_TABLES,
+    monitoring.disk_reclaim_plan: monitoring_sql.RECLAIM_STEPS,
     monitoring.disk_spill_by_job: monitoring_sql.SPILLS,
     monitoring.serialization_errors: monitoring_sql.RECENT_FAILURES,
     monitoring.failed_statement_text: monitoring_sql.FAILED_TEXTS,
@@ -108,3 +118,8 @@ def test_on_sample_tables(spark, sample_dir, job):
 @each_job
 def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_on_a_cluster, job):
     assert_matches_sql(job(spark, awkward_dir), EXPECTED[job], awkward_dir)
+
+
+@each_job
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_same_table(job(spark, empty_dir).toArrow(), run_sql(EXPECTED[job], empty_dir))

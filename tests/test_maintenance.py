@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.times import MINUTE, instant
 from stocktide.layers.star import fact_table
-from stocktide.maintenance import layout
+from stocktide.maintenance import jobs, layout, sql
 from stocktide.maintenance.recovery import DisasterRecovery
+from stocktide.maintenance.statistics import column_statistics
 from stocktide.maintenance.tiering import TieredFact
 from stocktide.operators.layout import compact
 from stocktide.sources.inputs import REPORT_TIME
 from stocktide.storage.journal import WriteConflict
 from stocktide.storage.store import Store
-from tests.compare import assert_same_rows, tuples
+from tests.build import frame
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.crashes import PlannedCrash, run_despite_crashes
 
 
@@ -43,6 +45,24 @@ def recovery(spark, store):
     return plan
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_statistics_are_exact_but_for_the_distinct_values(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    exact = map(dict.values, run_sql(sql.EXACT_COLUMN_STATISTICS, data_dir).to_pylist())
+    assert tuples(jobs.fact_column_statistics(spark, data_dir)) == sorted(
+        (name, rows, nulls, pytest.approx(distinct, rel=0.03), *others)
+        for name, rows, nulls, distinct, *others in exact
+    )
+
+
+def test_statistics_count_nulls_apart_from_values():
+    rows = frame("blank int, name string", [(None, None), (None, ""), (None, "üü"), (None, "üü")])
+    assert tuples(column_statistics(rows)) == [
+        ("blank", 4, 4, 0, None, None, None),
+        ("name", 4, 1, 2, "", "üü", 2),
+    ]
+
+
 def test_rewrite_groups_by_warehouse_and_sorts_by_time(fact, previous, awkward, as_on_a_cluster):
     layout.rewrite(fact, previous)
     assert_same_rows(fact.read(), awkward.fact)
@@ -139,3 +159,10 @@ def test_damaged_or_missing_snapshot_is_rolled_back(spark, store, recovery):
         recovery.fail_over(REPORT_TIME)
     assert recovery.active_region() == "primary"
     assert recovery.table("ids", "standby").read().isEmpty()
+
+
+def test_drill_verifies_every_table_of_the_star(spark, awkward, awkward_dir):
+    report = jobs.dr_failover_restore(spark, awkward_dir)
+    sizes = sorted(rows.count() for rows in (awkward.fact, awkward.warehouses, awkward.products))
+    shown = tuples(report, "restored_rows", "verified", "served_from")
+    assert shown == [(size, True, "standby") for size in sizes]

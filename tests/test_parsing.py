@@ -1,13 +1,14 @@
 """The strict readers of text and JSON. All garbled values here are made up for the tests."""
 
 from decimal import Decimal
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from stocktide.functions import text
 from stocktide.operators.json_objects import with_json_texts
-from stocktide.sources.feeds import from_kafka, to_kafka
+from stocktide.sources.feeds import from_kafka, read_kafka, to_kafka, write_kafka
 from stocktide.sources.topics import CHANGES, decode, events
 from tests.build import change, frame, records, utc
 from tests.compare import tuples
@@ -96,3 +97,14 @@ def test_events_survive_the_kafka_message_format():
     assert received.dtypes == records(CHANGES.name, []).dtypes
     assert set(tuples(received, "record_key")) == {("1:a",)}
     assert tuples(events(received, CHANGES)) == tuples(sent)
+
+
+def test_kafka_connector_gets_the_starting_point_and_safe_producer_settings():
+    session, messages = MagicMock(), MagicMock()
+    read_kafka(session, "broker:9092", ["a", "b"], starting_offsets="latest")
+    options = dict(call.args for call in session.mock_calls if call[0].endswith(".option"))
+    assert (options["subscribe"], options["startingOffsets"]) == ("a,b", "latest")
+
+    write_kafka(messages, "broker:9092")
+    (settings,) = (call.kwargs for call in messages.mock_calls if call[0].endswith(".options"))
+    assert (settings["kafka.acks"], settings["kafka.enable.idempotence"]) == ("all", "true")

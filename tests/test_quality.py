@@ -3,12 +3,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from stocktide.layers.gold import snapshot_from_positions
 from stocktide.quality import jobs
 from stocktide.quality.cleaned import check_thresholds
 from stocktide.quality.column_tests import NotNull, Relationship, Unique, run_column_tests
+from stocktide.quality.raw import outages
 from stocktide.quality.reconcile import reconcile_fact
+from stocktide.quality.snapshot import check_snapshot
 from stocktide.quality.verdict import QualityError
-from tests.build import frame
+from stocktide.schemas import STOCK_POSITIONS
+from tests.build import frame, utc
 from tests.compare import tuples
 
 MOVEMENTS = "transaction_timestamp timestamp, quantity decimal(18,2), sku string"
@@ -43,6 +47,31 @@ def test_rate_passes_at_its_limit_and_fails_one_row_beyond(spark, beyond, rates)
     assert verdict.passed == (not beyond)
 
 
+def test_doubled_and_mislabelled_snapshot_rows_are_found(awkward):
+    positions = frame(STOCK_POSITIONS, [("2025-06-01", site, 1, "a", 1, 2, 1) for site in (1, 2)])
+    snapshot = snapshot_from_positions(positions)
+    dimensions = (awkward.warehouses, awkward.products)
+    assert check_snapshot(snapshot, positions, *dimensions).passed
+
+    extra = snapshot.where("warehouse_id = 1").withColumn("stockout_risk", F.lit("high"))
+    verdict = check_snapshot(snapshot.union(extra), positions, *dimensions)
+    assert tuples(verdict.failures, "test_name", "column_name", "failures") == [
+        ("accepted_values", "stockout_risk", 1),
+        ("agrees_with_risk", "reorder_flag", 1),
+        ("matches_source", "total_quantity", 1),
+        ("matches_source", "total_value", 1),
+        ("unique", "product_id", 1),
+    ]
+
+
+def test_run_is_missed_from_half_a_cadence_late():
+    runs = [("wms", f"2025-06-30 {clock}") for clock in ("08:00:01", "08:22:30", "08:45", "11:00")]
+    raw = frame("source_system string, ingestion_timestamp timestamp", runs)
+    found = outages(raw, utc("2025-06-30 10:00")).withColumn("ended", F.isnotnull("silent_until"))
+    shown = tuples(found, "silent_minutes", "missed_runs", "ended")
+    assert shown == [(22.5, 1, True), (75, 4, False)]
+
+
 def test_declared_rules_of_the_star_schema(spark, awkward_dir, sample_dir):
     failures = jobs.dq_star_constraints(spark, awkward_dir).where("not passed")
     assert tuples(failures) == [("dim_warehouses", "location", "max_length", 1, False)]

@@ -44,8 +44,10 @@ def test_rows_come_descending_with_nulls_first(spark, awkward_dir, job, columns)
     [
         (jobs.monthly_inventory, jobs.monthly_report, sql.PRODUCT_REPORT),
         (jobs.monthly_category_summary, jobs.yoy_trend, sql.YEAR_OVER_YEAR),
+        (jobs.monthly_category_summary, jobs.executive_rollup, sql.QUARTERLY_ROLLUP),
+        (jobs.monthly_category_summary, jobs.value_trend_fit, sql.TREND_LINES),
     ],
-    ids=["monthly", "trend"],
+    ids=["monthly", "trend", "rollup", "fit"],
 )
 def test_report_reads_only_the_table_stored_before(
     spark, store, awkward_dir, sample_dir, build, report, expected
@@ -60,8 +62,9 @@ def test_period_and_region_are_parameters(spark, awkward_dir):
     trend = jobs.yoy_trend(spark, awkward_dir, last_month=date(2024, 1, 15), months=2)
     in_period = f"FROM ({sql.YEAR_OVER_YEAR}) WHERE month IN ('2023-12-01', '2024-01-01')"
     assert_matches_sql(trend, in_period, awkward_dir)
-    other = jobs.monthly_inventory(spark, awkward_dir, region="north america", since=date(2025, 4, 1))
-    assert tuples(other.groupBy("warehouse_id").agg(F.min("month"))) == [(4, date(2025, 4, 1))]
+    april = date(2025, 4, 1)
+    other = jobs.monthly_inventory(spark, awkward_dir, region="north america", since=april)
+    assert tuples(other.groupBy("warehouse_id").agg(F.min("month"))) == [(4, april)]
 
 
 @pytest.mark.parametrize(
@@ -118,7 +121,9 @@ def test_backlog_is_cut_by_batches_however_many_rows_each_has(store, awkward):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_active_products_are_close_to_the_exact_counts(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    exact = sorted(tuple(r.values()) for r in run_sql(sql.EXACT_ACTIVE_PRODUCTS, data_dir).to_pylist())
-    for found, wanted in zip(tuples(jobs.active_products_approx(spark, data_dir)), exact, strict=True):
+    counted = run_sql(sql.EXACT_ACTIVE_PRODUCTS, data_dir).to_pylist()
+    exact = sorted(tuple(row.values()) for row in counted)
+    estimated = tuples(jobs.active_products_approx(spark, data_dir))
+    for found, wanted in zip(estimated, exact, strict=True):
         assert found[:2] == wanted[:2]
         assert found[2:] == pytest.approx(wanted[2:], rel=0.02)
