@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.times import instant, utc_date
 from stocktide.operators.merge import unseen_rows
+from stocktide.operators.micro_batches import start_batches
 from stocktide.schemas import BUSINESS_TEXT
 from stocktide.sources.landing import SOURCE_SYSTEMS, Landing
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
-from stocktide.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 

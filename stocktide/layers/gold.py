@@ -19,7 +19,7 @@ from stocktide.functions.inventory import (
     value_at_cost,
 )
 from stocktide.functions.times import Days, utc_date
-from stocktide.operators.merge import replace_days
+from stocktide.operators.merge import replace_days, replace_where
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 
@@ -60,15 +60,16 @@ def snapshot_from_positions(positions: DataFrame) -> DataFrame:
     return _with_supply(reported_stock(positions))
 
 
-def snapshot_from_movements(transactions: DataFrame) -> DataFrame:
+def snapshot_from_movements(transactions: DataFrame, first_day: date | None = None) -> DataFrame:
     """The daily snapshot from transactions alone, for the days on which a product moved.
 
     Transactions are reduced to days first, so a window holds one row per day however busy its
-    product is.
+    product is. All history up to a week before ``first_day`` is reduced to a single opening row.
     """
-    daily = transactions.groupBy(
-        utc_date("transaction_timestamp").alias("snapshot_date"), *PAIR
-    ).agg(
+    day = utc_date("transaction_timestamp")
+    if first_day:
+        day = F.greatest(day, F.date_sub(F.lit(first_day), SALES_RATE_DAYS))
+    daily = transactions.groupBy(day.alias("snapshot_date"), *PAIR).agg(
         F.sum(movement()).alias("moved"),
         F.sum(F.when(is_sale(), F.col("quantity")).otherwise(0)).alias("sold"),
         mean("unit_cost").alias("avg_unit_cost"),
@@ -81,8 +82,9 @@ def snapshot_from_movements(transactions: DataFrame) -> DataFrame:
             "sold_days": F.lit(SALES_RATE_DAYS),
         }
     )
+    wanted = stock.where(Days(first_day).include("snapshot_date"))
     value = F.col("total_quantity") * F.col("avg_unit_cost")
-    return _with_supply(stock.withColumn("total_value", value))
+    return _with_supply(wanted.withColumn("total_value", value))
 
 
 class BusinessLayer:
@@ -98,10 +100,14 @@ class BusinessLayer:
         snapshot = snapshot_from_positions(positions.where(days.include("snapshot_date")))
         replace_days(self.reported, days, snapshot, *PAIR)
 
-    def rebuild_derived(self, transactions: DataFrame, progress: Progress | None = None) -> None:
-        """Rebuild all dates, since one late transaction changes every balance after it."""
-        snapshot = snapshot_from_movements(transactions)
-        self.derived.overwrite(snapshot.sortWithinPartitions("snapshot_date"), progress)
+    def rebuild_derived(
+        self, transactions: DataFrame, first_day: date | None, progress: Progress | None = None
+    ) -> None:
+        """Rebuild all dates from ``first_day`` on, since a change moves every balance after it."""
+        snapshot = snapshot_from_movements(transactions, first_day)
+        rebuilt = Days(first_day).include("snapshot_date")
+        by_date = snapshot.sortWithinPartitions("snapshot_date")
+        replace_where(self.derived, rebuilt, by_date, progress)
 
 
 def _with_supply(stock: DataFrame) -> DataFrame:

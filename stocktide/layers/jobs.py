@@ -14,6 +14,7 @@ from stocktide.layers.dates import date_dimension
 from stocktide.layers.gold import BusinessLayer
 from stocktide.layers.suppliers import supplier_dimension
 from stocktide.plans.loads import in_loads
+from stocktide.sources.feeds import Replay
 from stocktide.sources.inputs import REPORT_TIME, Inputs
 from stocktide.sources.landing import LandingTable
 from stocktide.sources.topics import DELIVERIES, events
@@ -61,8 +62,12 @@ def bronze_ingest_resume(
     """
     folder = Store(spark, store)
     inputs, raw = Inputs(spark, data_dir), RawLayer(folder)
-    for files in inputs.stream_in_runs("landing_files", runs, folder.path("inbox/files")):
-        raw.ingest_new(LandingTable(files))
+    if runs == 1:
+        raw.ingest_new(LandingTable(inputs.stream("landing_files")))
+    else:
+        replay = Replay(inputs.table("landing_files"), folder.path("inbox/files"))
+        for _ in replay.deliver(runs):
+            raw.ingest_new(LandingTable(replay.stream()))
     return raw.file_audit()
 
 
@@ -104,11 +109,15 @@ def star_fact_conform(spark: SparkSession, data_dir: str, *, store: str | None =
     """Stage the cleaned transactions that fit the fact table, and store the rest with a reason.
 
     A row fits if it is complete, its warehouse, product and supplier are known, and its values are
-    within the fact's lengths and precisions. Returns the staged rows.
+    within the fact's lengths and precisions. The transactions are those that ``silver_merge`` has
+    stored, or else the raw ones, cleaned in the same way. Returns the staged rows.
     """
-    inputs = Inputs(spark, data_dir)
-    staging = star.Staging(Store(spark, store))
-    staging.fill(silver.clean_across_days(inputs.raw, inputs.warehouses), inputs.products)
+    inputs, folder = Inputs(spark, data_dir), Store(spark, store)
+    merged, staging = silver.CleanedLayer(folder).merged, star.Staging(folder)
+    if merged.exists():
+        staging.fill(merged.read(), inputs.products)
+    else:
+        staging.fill(silver.clean_across_days(inputs.raw, inputs.warehouses), inputs.products)
     return staging.accepted.read()
 
 
@@ -187,15 +196,15 @@ def gold_daily_snapshot(
 
 
 def gold_snapshot_from_movements(
-    spark: SparkSession, data_dir: str, *, store: str | None = None
+    spark: SparkSession, data_dir: str, *, store: str | None = None, first_day: date | None = None
 ) -> DataFrame:
     """Store the daily snapshot with stock and sales rate derived from the fact's transactions.
 
-    It needs no reports from the sites. Returns one row per warehouse, product and day on which that
-    product moved there.
+    It needs no reports from the sites. Dates before ``first_day`` are left as they are. Returns the
+    stored table: one row per warehouse, product and day on which that product moved there.
     """
     layer = BusinessLayer(Store(spark, store))
-    layer.rebuild_derived(Inputs(spark, data_dir).fact)
+    layer.rebuild_derived(Inputs(spark, data_dir).fact, first_day)
     return layer.derived.read()
 
 

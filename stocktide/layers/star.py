@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktide.layers.silver import CLEANED
 from stocktide.operators.folds import latest_per_key
@@ -13,8 +14,7 @@ from stocktide.operators.joins import lookup
 from stocktide.operators.layout import clustered
 from stocktide.operators.lineage import cached
 from stocktide.operators.merge import unseen_rows
-from stocktide.quality.constraints import violations
-from stocktide.schemas import FACT, FACT_STAGING
+from stocktide.schemas import FACT, FACT_STAGING, STAR_SCHEMA, TEXT_LIMITS
 from stocktide.storage.locking import WritePolicy, write_exclusively
 from stocktide.storage.store import Store
 from stocktide.storage.table import Table, files_behind
@@ -35,6 +35,16 @@ def fact_table(store: Store, initial: DataFrame | None = None) -> Table:
     return table
 
 
+def violations(table_name: str) -> dict[tuple[str, str], Column]:
+    """For each column and rule of a star table, the condition under which a row breaks it."""
+    required = [c.name for c in StructType.fromDDL(STAR_SCHEMA[table_name]) if not c.nullable]
+    limits = TEXT_LIMITS[table_name]
+    return {
+        **{(name, "not_null"): F.isnull(name) for name in required},
+        **{(name, "max_length"): F.length(name) > limit for name, limit in limits.items()},
+    }
+
+
 def conform(cleaned: DataFrame, products: DataFrame) -> DataFrame:
     """Add the fact's columns and ``reject_reason``, which is null for a row the fact can take."""
     suppliers = products.select("product_id", "supplier_id", F.lit(True).alias("_listed"))

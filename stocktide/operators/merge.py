@@ -182,9 +182,11 @@ def unseen_rows(
             yield unseen
 
 
-def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share their keys with one of ``rows``."""
-    return _matches(table, table.current(), rows, keys).drop(FILE_COLUMN)
+def stored_matches(
+    table: Table, rows: DataFrame, keys: Sequence[str], version: Version | None = None
+) -> DataFrame:
+    """The rows of a version, by default the current, that share their keys with one of ``rows``."""
+    return _matches(table, version or table.current(), rows, keys).drop(FILE_COLUMN)
 
 
 def within_range_of(rows: DataFrame, key: str) -> Column:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import Days
+from stocktide.functions.times import Days, utc_date
 from stocktide.layers.bronze import RawLayer
 from stocktide.layers.gold import BusinessLayer
 from stocktide.layers.silver import CleanedLayer, countable, ingestion_days
-from stocktide.operators.merge import replace_where
+from stocktide.operators.merge import replace_where, stored_matches
 from stocktide.quality.cleaned import check_columns, check_thresholds
 from stocktide.quality.verdict import Verdict
 from stocktide.sources.landing import Landing
 from stocktide.storage.store import Store
+from stocktide.storage.table import Progress
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,7 @@ _TEST_RESULTS = """
     ingestion_date date, test_name string, column_name string, failures bigint,
     metric_value double, passed boolean not null
 """
+_MERGED = "merged version"
 
 
 class Medallion:
@@ -54,9 +57,7 @@ class Medallion:
             load = self.cleaned.clean_days(raw, self._warehouses, days)
             self._record_tests(load, days)
             self.cleaned.merge_load(load, position)
-            transactions = countable(self.cleaned.merged.read())
-            costed = transactions.withColumnRenamed("unit_price", "unit_cost")
-            self.business.rebuild_derived(costed, position)
+            self._refresh_snapshot(load, position)
         return self.business.derived.read()
 
     def verdict(self) -> Verdict:
@@ -77,3 +78,22 @@ class Medallion:
         replace_where(self.test_results, in_run, results)
         if failed := self.verdict().failures.where(in_run).count():
             log.warning("%d quality tests failed; see %s", failed, self.test_results.root)
+
+    def _refresh_snapshot(self, load: DataFrame, position: Progress) -> None:
+        merged = self.cleaned.merged.current()
+        transactions = countable(self.cleaned.merged.read(merged))
+        self.business.rebuild_derived(
+            transactions.withColumnRenamed("unit_price", "unit_cost"),
+            self._first_changed_day(load),
+            {**position, _MERGED: merged.number},
+        )
+
+    def _first_changed_day(self, load: DataFrame) -> date | None:
+        """The earliest date of the load's transactions and of the versions that they replace."""
+        reflected = self.business.derived.current().progress.get(_MERGED)
+        if reflected is None:
+            return None
+        merged = self.cleaned.merged
+        replaced = stored_matches(merged, load, ["transaction_id"], merged.version(reflected))
+        changed = countable(load.unionByName(replaced))
+        return changed.agg(utc_date(F.min("transaction_timestamp"))).first()[0] or date.max

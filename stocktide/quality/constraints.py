@@ -2,21 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocktide.schemas import STAR_SCHEMA, TEXT_LIMITS
-
-
-def violations(table_name: str) -> dict[tuple[str, str], Column]:
-    """For each column and rule of a star table, the condition under which a row breaks it."""
-    required = [c.name for c in StructType.fromDDL(STAR_SCHEMA[table_name]) if not c.nullable]
-    limits = TEXT_LIMITS[table_name]
-    return {
-        **{(name, "not_null"): F.isnull(name) for name in required},
-        **{(name, "max_length"): F.length(name) > limit for name, limit in limits.items()},
-    }
+from stocktide.layers.star import violations
 
 
 def count_violations(table_name: str, rows: DataFrame) -> DataFrame:

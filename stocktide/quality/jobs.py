@@ -1,8 +1,12 @@
-"""Ready-made quality reports on a folder of input tables."""
+"""Ready-made quality reports on a folder of input tables.
+
+Given a ``store``, the checks on cleaned transactions read what ``silver_transactions`` has stored
+there. Without one they clean the raw rows themselves, and so can be run before a load.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,38 +14,51 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktide.functions.text import standard_text
 from stocktide.functions.times import Days
 from stocktide.layers.gold import BusinessLayer
-from stocktide.layers.silver import clean_each_day
+from stocktide.layers.silver import CleanedLayer, clean_each_day
 from stocktide.quality import cleaned, raw, star
 from stocktide.quality.constraints import count_violations
 from stocktide.quality.reconcile import reconcile_fact
 from stocktide.quality.snapshot import check_snapshot
-from stocktide.quality.verdict import Verdict
+from stocktide.quality.verdict import QualityError, Verdict
 from stocktide.sources.inputs import REPORT_TIME, Inputs
 from stocktide.sources.landing import LandingTable
 from stocktide.storage.store import Store
 
 
-def silver_column_tests(spark: SparkSession, data_dir: str, *, gate: bool = False) -> DataFrame:
+def silver_column_tests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    gate: bool = False,
+) -> DataFrame:
     """Run the declared column tests on each day's cleaned transactions.
 
     Returns one row per day and test with its number of failures, passing tests included. With
     ``gate``, a failed test raises ``QualityError``.
     """
-    inputs = Inputs(spark, data_dir)
-    days = clean_each_day(inputs.raw, inputs.warehouses)
-    return _report(cleaned.check_columns(days, inputs.warehouses), gate)
+    rows = _cleaned_days(spark, data_dir, store, Days(first_day, last_day))
+    return _report(cleaned.check_columns(rows, Inputs(spark, data_dir).warehouses), gate)
 
 
 def silver_quality_thresholds(
-    spark: SparkSession, data_dir: str, *, gate: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    gate: bool = False,
 ) -> DataFrame:
     """List the days with too many duplicates, critical nulls or unknown warehouses.
 
     The limits are one row in a thousand, one in a hundred, and none. Returns one row per day and
     broken limit with the measured share. With ``gate``, such a day raises ``QualityError``.
     """
-    inputs = Inputs(spark, data_dir)
-    return _report(cleaned.check_thresholds(clean_each_day(inputs.raw, inputs.warehouses)), gate)
+    rows = _cleaned_days(spark, data_dir, store, Days(first_day, last_day))
+    return _report(cleaned.check_thresholds(rows), gate)
 
 
 def gold_snapshot_tests(
@@ -61,13 +78,19 @@ def gold_snapshot_tests(
     return _report(verdict, gate)
 
 
-def dq_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_flag_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Count the quality flags by day and source system, to find the feed that sends bad data.
 
     Rows are counted after cleaning and deduplication, and one may carry several flags.
     """
-    inputs = Inputs(spark, data_dir)
-    return cleaned.flag_counts(clean_each_day(inputs.raw, inputs.warehouses))
+    return cleaned.flag_counts(_cleaned_days(spark, data_dir, store, Days(first_day, last_day)))
 
 
 def dq_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +197,17 @@ def verify_restore(
     return _report(reconcile_fact(primary, restored), gate)
 
 
+def _cleaned_days(spark: SparkSession, data_dir: str, store: str | None, days: Days) -> DataFrame:
+    in_run = days.include("ingestion_date")
+    if store is None:
+        inputs = Inputs(spark, data_dir)
+        return clean_each_day(inputs.raw.where(in_run), inputs.warehouses)
+    stored = CleanedLayer(Store(spark, store)).daily
+    if not stored.exists():
+        raise QualityError(f"{store} holds no cleaned transactions to check")
+    return stored.read().where(in_run)
+
+
 def _report(verdict: Verdict, gate: bool) -> DataFrame:
     if gate:
         verdict.raise_if_failed()

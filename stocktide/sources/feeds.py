@@ -97,6 +97,8 @@ class Replay:
 
     def deliver(self, instalments: int) -> Iterator[int]:
         """Deliver one more instalment at each step, and yield its number."""
+        if instalments < 1:
+            raise ValueError(f"there must be at least one instalment, not {instalments}")
         arrival = F.unix_micros("arrived_at")
         fractions = [step / instalments for step in range(1, instalments)]
         cuts = self._rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []

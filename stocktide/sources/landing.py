@@ -6,6 +6,7 @@ Files wait either in a folder (``LandingFolder``) or packed one per row into a t
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -180,7 +181,7 @@ class LandingFolder(Landing):
     def only(self, arrivals: DataFrame) -> Landing:
         paths: dict[str, list[str]] = {}
         for file in arrivals.collect():  # At most FILES_PER_BATCH names.
-            paths.setdefault(file.source_system, []).append(unquote(file.file_name))
+            paths.setdefault(file.source_system, []).append(_literal_path(file.file_name))
         return LandingFolder(self._spark, self._root, paths)
 
     def lines(self, source_system: str) -> DataFrame:
@@ -223,6 +224,11 @@ class LandingFolder(Landing):
         )
 
 
+def _literal_path(uri: str) -> str:
+    """Spark takes paths as patterns, so a file named like one would never be found."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _positions() -> Column:
     """Where each business column stands in ``header``, from 0; -1 if it is absent."""
     found = (f"int(array_position(header, '{name}')) - 1 as {name}" for name in BUSINESS_COLUMNS)

@@ -102,7 +102,7 @@ class LowStockAlerts(OncePerEvent):
         Of the time before that, all that matters is the event behind an alert that was still open.
         """
         reopened = affected_by(self.board.standing.read(), "cleared_at", fresh)
-        later = affected_by(self.seen.read(), "ts", fresh).select(*fresh.columns)
+        later = affected_by(self.seen_since(fresh), "ts", fresh).select(*fresh.columns)
         with cached(later):
             openers = reopened.where("raised_at < since").withColumnRenamed("raised_at", "ts")
             changes = fresh.unionByName(later).unionByName(openers.select(*fresh.columns))
@@ -166,8 +166,16 @@ class AnomalyAlerts(Consumer):
         return events(records, CHANGES).where("op != 'DELETE'")
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
+        with cached(rows):
+            insert_unseen(self.table, self._unusual(rows), CHANGES.key, batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _unusual(self, levels: DataFrame) -> DataFrame:
+        """``excess`` is n times the distance from the mean, and so a whole number as well."""
         varying = self.baseline.read().where("baseline_stddev > 0")
-        scored = lookup(rows, varying, STOCK_KEY).selectExpr(
+        scored = lookup(levels, varying, STOCK_KEY).selectExpr(
             "*", "n * qty - total as excess", "double(excess) / n / baseline_stddev as z_score"
         )
         exactly = F.expr(
@@ -175,10 +183,7 @@ class AnomalyAlerts(Consumer):
             f" > try_multiply(spread, n * {self._deviations**2})"
         )
         unusual = scored.where(F.coalesce(exactly, F.abs("z_score") > self._deviations))
-        insert_unseen(self.table, unusual.select(*self.table.schema.names), CHANGES.key, batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return unusual.select(*self.table.schema.names)
 
 
 class RestockSignals(Consumer):

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktide.functions.times import instant
+from stocktide.operators.micro_batches import start_batches
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
-from stocktide.streaming.runner import start_batches
 
 
 class Consumer(ABC):

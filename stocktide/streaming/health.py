@@ -85,33 +85,37 @@ def latency(records: DataFrame) -> DataFrame:
 
 
 class Throughput(Consumer):
-    """Records and payload bytes per partition and interval of arrival; a redelivery counts once.
+    """The records that each partition takes per interval of arrival, and the largest payload.
 
-    Arrival time, unlike event time, runs forward, so Spark's own state can do the counting and a
-    watermark keeps it small. ``max_lag`` is how far one partition may be read behind another; a
-    record that is further behind is not counted, and shows in the query's progress as dropped.
+    Records are counted by how far the offset advances. No redelivery can change that, so the state
+    is one small row per open interval. Arrival time, unlike event time, cannot lag by more than
+    the broker keeps records, and a watermark of ``max_lag``, far beyond that, loses none.
     """
 
     output_mode = "update"
     _KEYS = ("window_start", *_PARTITION)
 
-    def __init__(self, store: Store, width: timedelta = HOUR, max_lag: timedelta = 7 * DAY) -> None:
+    def __init__(
+        self, store: Store, width: timedelta = HOUR, max_lag: timedelta = 366 * DAY
+    ) -> None:
         super().__init__(store)
         self.table = store.table(
             "throughput",
-            """window_start timestamp, topic string, partition_id bigint, records bigint,
-            payload_bytes bigint""",
+            """window_start timestamp, topic string, partition_id bigint, first_offset bigint,
+            last_offset bigint, max_payload_bytes int""",
         )
         self._width, self._max_lag = duration(width), duration(max_lag)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        size = F.zeroifnull(F.octet_length("payload")).alias("size")
+        size = F.zeroifnull(F.octet_length("payload"))
         return (
-            records.select(*_PARTITION, "record_offset", "arrived_at", size)
-            .withWatermark("arrived_at", self._max_lag)
-            .dropDuplicatesWithinWatermark([*_PARTITION, "record_offset"])
+            records.withWatermark("arrived_at", self._max_lag)
             .groupBy(F.window("arrived_at", self._width), *_PARTITION)
-            .agg(F.count("*").alias("records"), F.sum("size").alias("payload_bytes"))
+            .agg(
+                F.min("record_offset").alias("first_offset"),
+                F.max("record_offset").alias("last_offset"),
+                F.max(size).alias("max_payload_bytes"),
+            )
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
@@ -122,7 +126,7 @@ class Throughput(Consumer):
             replace_keys(self.table, rows, self._KEYS, stale=rows)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().withColumn("records", F.expr("last_offset - first_offset + 1"))
 
 
 class HotKeys(Consumer):

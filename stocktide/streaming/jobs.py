@@ -1,7 +1,8 @@
 """Ready-made jobs on the table ``stream_records``.
 
 The streaming jobs take what has arrived and then stop. Given the same ``store`` again, they go on
-from there with the files that were added since.
+from there with what was added since. If the session setting ``spark.stocktide.kafkaServers`` names
+brokers, they stream their topics from there instead of from the table.
 """
 
 from __future__ import annotations
@@ -13,11 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import DAY, HOUR
-from stocktide.sources.feeds import Replay, write_kafka
+from stocktide.sources.feeds import Replay, read_kafka, write_kafka
 from stocktide.sources.inputs import REPORT_TIME, Inputs
-from stocktide.sources.topics import CHANGES, DELIVERIES, FULFILLMENT, events, records_of
+from stocktide.sources.topics import (
+    ALL_TOPICS,
+    CHANGES,
+    DELIVERIES,
+    FULFILLMENT,
+    MOVES,
+    STOCK_LEVELS,
+    Topic,
+    events,
+    records_of,
+)
 from stocktide.storage.store import Store
 from stocktide.streaming import alerts, deliveries, health, history, kpis, logs, orders, state
+from stocktide.streaming.consumer import fan_out
+
+KAFKA_SERVERS_SETTING = "spark.stocktide.kafkaServers"
 
 
 def stream_bronze_archive(
@@ -29,9 +43,11 @@ def stream_bronze_archive(
     which reads them where they lie. A redelivered record is stored once.
     """
     archive = logs.Archive(_folder(spark, store, "archive"))
-    inputs = Inputs(spark, data_dir)
-    for records in inputs.stream_in_runs("stream_records", runs, archive.store.path("inbox")):
-        archive.catch_up(records)
+    if runs == 1:
+        return archive.catch_up(_stream(spark, data_dir, *ALL_TOPICS)).read()
+    replay = Replay(Inputs(spark, data_dir).records, archive.store.path("inbox"))
+    for _ in replay.deliver(runs):
+        archive.catch_up(replay.stream())
     return archive.read()
 
 
@@ -41,7 +57,7 @@ def cdc_event_log(spark: SparkSession, data_dir: str, *, store: str | None = Non
     A redelivered record is stored once. A producer's retry has an offset of its own and stays.
     """
     consumer = logs.EventLog(_folder(spark, store, "event_log"), CHANGES)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def cdc_rejects(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -50,7 +66,7 @@ def cdc_rejects(spark: SparkSession, data_dir: str, *, store: str | None = None)
     No bad record stops the stream, and every record is either here or in the event log.
     """
     consumer = logs.Quarantine(_folder(spark, store, "rejects"), CHANGES)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def cdc_dedup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -59,7 +75,7 @@ def cdc_dedup(spark: SparkSession, data_dir: str, *, store: str | None = None) -
     Events with equal values are copies, however far apart they arrive.
     """
     consumer = logs.DistinctEvents(_folder(spark, store, "distinct_events"), CHANGES)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def cdc_fanout(
@@ -68,19 +84,24 @@ def cdc_fanout(
     *,
     store: str | None = None,
     alerts_from: datetime = REPORT_TIME - DAY,
+    runs: int = 2,
 ) -> DataFrame:
     """Feed the changes to two independent consumers and report what each received.
 
-    Analytics takes every record; it is stopped halfway and resumed. Alerting takes only the
-    records that arrive from ``alerts_from`` on, and runs throughout.
+    Alerting takes the records that arrive from ``alerts_from`` on, and runs throughout. Analytics
+    takes all, in ``runs`` runs with a restart between them; a schedule passes 1, which reads them
+    where they lie. Returns one row per consumer and partition.
     """
     folder = _folder(spark, store, "fanout")
-    replay = Replay(records_of(Inputs(spark, data_dir).records, CHANGES), folder.path("inbox"))
     analytics = logs.Inbox(folder.section("analytics"), CHANGES)
     alerting = logs.Inbox(folder.section("alerts"), CHANGES).starting_at(alerts_from)
-    with alerting.running(replay.stream()):
-        for _ in replay.deliver(2):
-            analytics.catch_up(replay.stream())
+    if runs == 1:
+        fan_out(_stream(spark, data_dir, CHANGES), [analytics, alerting])
+    else:
+        replay = Replay(records_of(Inputs(spark, data_dir).records, CHANGES), folder.path("inbox"))
+        with alerting.running(replay.stream()):
+            for _ in replay.deliver(runs):
+                analytics.catch_up(replay.stream())
     return (
         analytics.received()
         .select(F.lit("analytics").alias("consumer"), "*")
@@ -95,7 +116,7 @@ def cdc_current_state(spark: SparkSession, data_dir: str, *, store: str | None =
     deleted key. Returns one row per warehouse and sku.
     """
     consumer = state.CurrentStock(_folder(spark, store, "current_stock"))
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def cdc_merge_into_stock(
@@ -109,7 +130,7 @@ def cdc_merge_into_stock(
     inputs = Inputs(spark, data_dir)
     consumer = state.LiveStock(_folder(spark, store, "live_stock"), inputs.products)
     consumer.open_with(inputs.positions)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def state_topic_table(
@@ -120,7 +141,7 @@ def state_topic_table(
     As on the broker, the order of arrival decides, and a deletion stays visible for a day.
     """
     consumer = state.CompactedTopic(_folder(spark, store, "stock_levels"))
-    consumer.catch_up(_stream(spark, data_dir)).purge(as_of)
+    consumer.catch_up(_stream(spark, data_dir, STOCK_LEVELS)).purge(as_of)
     return consumer.read()
 
 
@@ -131,7 +152,7 @@ def cdc_state_history(spark: SparkSession, data_dir: str, *, store: str | None =
     the interval it falls into.
     """
     consumer = history.StockHistory(_folder(spark, store, "stock_history"))
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def cdc_replay_backfill(
@@ -143,7 +164,7 @@ def cdc_replay_backfill(
     date, warehouse and sku.
     """
     folder = _folder(spark, store, "backfill")
-    return history.backfill_daily_stock(_stream(spark, data_dir), folder).read()
+    return history.backfill_daily_stock(_stream(spark, data_dir, CHANGES), folder).read()
 
 
 def cdc_batch_totals(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -153,7 +174,7 @@ def cdc_batch_totals(spark: SparkSession, data_dir: str, *, store: str | None =
     events and holds the last.
     """
     consumer = kpis.BatchTotals(_folder(spark, store, "batch_totals"))
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def cdc_kpi_5min(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -163,7 +184,7 @@ def cdc_kpi_5min(spark: SparkSession, data_dir: str, *, store: str | None = None
     """
     warehouses = Inputs(spark, data_dir).warehouses
     consumer = kpis.RegionActivity(_folder(spark, store, "region_activity"), warehouses)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def cdc_kpi_hourly(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -173,7 +194,7 @@ def cdc_kpi_hourly(spark: SparkSession, data_dir: str, *, store: str | None = No
     of the event after it.
     """
     consumer = kpis.HourlyStockChange(_folder(spark, store, "hourly_change"))
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def moves_live_dashboard(
@@ -185,7 +206,7 @@ def moves_live_dashboard(
     """
     warehouses = Inputs(spark, data_dir).warehouses
     consumer = kpis.MovesDashboard(_folder(spark, store, "moves"), warehouses)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, MOVES)).read()
 
 
 def low_stock_alerts(
@@ -201,7 +222,7 @@ def low_stock_alerts(
     Returns the alerts as they stand.
     """
     consumer = alerts.LowStockAlerts(_folder(spark, store, "low_stock"), threshold)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def anomaly_alerts(
@@ -218,7 +239,7 @@ def anomaly_alerts(
     """
     consumer = alerts.AnomalyAlerts(_folder(spark, store, "anomalies"), deviations)
     consumer.learn(Inputs(spark, data_dir).records)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def restock_signals(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -251,7 +272,7 @@ def supplier_delivery_matching(
     Either side may come first and in several parts. Returns one row per delivery.
     """
     consumer = deliveries.DeliveryMatching(_folder(spark, store, "deliveries"))
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, DELIVERIES)).read()
 
 
 def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +298,8 @@ def order_lifecycle(
     for over ``stalled_hours``.
     """
     consumer = orders.OrderTracking(_folder(spark, store, "orders"))
-    return consumer.catch_up(_stream(spark, data_dir)).status(as_of, stalled_hours * HOUR)
+    consumer.catch_up(_stream(spark, data_dir, FULFILLMENT))
+    return consumer.status(as_of, stalled_hours * HOUR)
 
 
 def fulfillment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,12 +327,12 @@ def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_throughput(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Count the records and bytes that each topic partition takes per hour.
+    """Count the records that each topic partition takes per hour, by how far its offset advances.
 
     They show whether a topic has enough partitions for its load.
     """
     consumer = health.Throughput(_folder(spark, store, "throughput"))
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, *ALL_TOPICS)).read()
 
 
 def stream_hot_keys_approx(
@@ -322,7 +344,7 @@ def stream_hot_keys_approx(
     counts are estimates.
     """
     consumer = health.HotKeys(_folder(spark, store, "hot_keys"), share)
-    return consumer.catch_up(_stream(spark, data_dir)).read()
+    return consumer.catch_up(_stream(spark, data_dir, *ALL_TOPICS)).read()
 
 
 def _restock_consumer(
@@ -330,12 +352,14 @@ def _restock_consumer(
 ) -> alerts.RestockSignals:
     positions = Inputs(spark, data_dir).positions
     consumer = alerts.RestockSignals(_folder(spark, store, "restock"), positions)
-    return consumer.catch_up(_stream(spark, data_dir))
+    return consumer.catch_up(_stream(spark, data_dir, STOCK_LEVELS))
 
 
 def _folder(spark: SparkSession, store: str | None, consumer: str) -> Store:
     return Store(spark, store).section(f"streams/{consumer}")
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, *topics: Topic) -> DataFrame:
+    if servers := spark.conf.get(KAFKA_SERVERS_SETTING, None):
+        return read_kafka(spark, servers, [topic.name for topic in topics])
     return Inputs(spark, data_dir).stream("stream_records")

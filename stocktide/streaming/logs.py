@@ -126,6 +126,11 @@ class OncePerEvent(Consumer):
             # Written last, so that a batch that failed halfway finds the same events fresh again.
             append_sorted(self.seen, fresh, self._topic.key, batch)
 
+    def seen_since(self, fresh: DataFrame) -> DataFrame:
+        """The seen events from the date of the earliest fresh one on; older files stay closed."""
+        first_date = fresh.agg(utc_date(F.min("ts"))).scalar()
+        return self.seen.read().where(F.col("event_date") >= first_date).drop("event_date")
+
 
 class DistinctEvents(OncePerEvent):
     """The topic's events without their copies."""

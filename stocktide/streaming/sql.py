@@ -271,9 +271,11 @@ GROUP BY ALL
 """
 
 HOURLY_THROUGHPUT = """
-SELECT date_trunc('hour', arrived_at) AS window_start, topic, partition_id, count(*) AS records,
-       sum(ifnull(strlen(payload), 0))::BIGINT AS payload_bytes
-FROM (SELECT DISTINCT * FROM stream_records) GROUP BY ALL
+SELECT date_trunc('hour', arrived_at) AS window_start, topic, partition_id,
+       min(record_offset) AS first_offset, max(record_offset) AS last_offset,
+       ifnull(max(strlen(payload)), 0)::INT AS max_payload_bytes,
+       last_offset - first_offset + 1 AS records
+FROM stream_records GROUP BY ALL
 """
 
 _WELL_FORMED = " UNION ALL ".join(

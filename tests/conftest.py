@@ -1,8 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +14,7 @@ from stocktide.sources.inputs import TABLES, Inputs
 from stocktide.storage.store import Store
 from tests.awkward import write_awkward_tables
 from tests.build import arrow_table
+from tests.settings import changed_settings
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -72,18 +72,3 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     }
     with changed_settings(spark, settings):
         yield
-
-
-@contextmanager
-def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

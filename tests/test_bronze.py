@@ -17,6 +17,7 @@ from stocktide.sources.feeds import Replay
 from stocktide.sources.landing import SOURCE_SYSTEMS, LandingFolder, LandingTable
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.crashes import run_despite_crashes
+from tests.settings import changed_settings
 
 STAMP = ("batch_id", "ingestion_timestamp", "ingestion_date")
 
@@ -72,13 +73,10 @@ def test_large_csv_file_is_split_and_keeps_its_header(spark, tmp_path):
     (tmp_path / "ecommerce").mkdir()
     lines = ["", "sku,transaction_id", *(f"s{n},{n}" for n in range(2000))]
     (tmp_path / "ecommerce" / "large.csv").write_text("\n".join(lines))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    try:
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rows = LandingFolder(spark, str(tmp_path)).records("ecommerce")
         assert rows.rdd.getNumPartitions() > 1
         assert rows.count() == rows.where("sku = 's' || transaction_id").count() == 2000
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_later_load_lands_in_its_own_day_and_leaves_the_earlier(store, landing):
@@ -106,7 +104,7 @@ def test_each_file_in_a_folder_is_taken_once(spark, store, landing, landing_dir)
         RawLayer(store).ingest_new(LandingFolder(spark, str(landing_dir)))
 
     assert run_despite_crashes(run) == 4
-    (landing_dir / "wms" / "late.json").write_text('{"sku": "late"}\n')
+    (landing_dir / "wms" / "late [1]{a}*.json").write_text('{"sku": "late"}\n')
     run()
     run()
     sent = sum(landing.records(system).count() for system in SOURCE_SYSTEMS) + 1

@@ -4,13 +4,13 @@ import json
 import math
 from collections import Counter
 from random import Random
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import DAY, HOUR
+from stocktide.functions.times import HOUR
 from stocktide.schemas import STOCK_POSITIONS, STREAM_RECORDS
 from stocktide.sources.feeds import read_folder
 from stocktide.sources.inputs import REPORT_TIME
@@ -31,6 +31,7 @@ from stocktide.streaming.consumer import fan_out
 from tests.build import change, frame, records
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.crashes import run_despite_crashes
+from tests.settings import changed_settings
 
 
 def live_stock(store, inputs):
@@ -59,7 +60,7 @@ CONSUMERS = {
     "ANOMALIES": lambda store, _: alerts.AnomalyAlerts(store),
     "MATCHED_DELIVERIES": lambda store, _: deliveries.DeliveryMatching(store),
     "ORDER_STATUS": lambda store, _: orders.OrderTracking(store),
-    "HOURLY_THROUGHPUT": lambda store, _: health.Throughput(store, max_lag=10 * DAY),
+    "HOURLY_THROUGHPUT": lambda store, _: health.Throughput(store),
 }
 
 
@@ -209,6 +210,17 @@ def test_failing_consumer_does_not_stop_the_other(store, awkward, awkward_dir):
     assert_same_rows(repaired.read(), healthy.read())
 
 
+def test_jobs_take_their_topic_from_the_configured_brokers(spark, awkward, awkward_dir, empty_dir):
+    topic = awkward.stream("stream_records")
+    with (
+        changed_settings(spark, {jobs.KAFKA_SERVERS_SETTING: "broker:9092"}),
+        patch.object(jobs, "read_kafka", return_value=topic) as read_kafka,
+    ):
+        received = jobs.cdc_fanout(spark, empty_dir, runs=1)
+    read_kafka.assert_called_once_with(spark, "broker:9092", [CHANGES.name])
+    assert_matches_sql(received, sql.RECEIVED_PER_CONSUMER, awkward_dir)
+
+
 def test_second_backfill_replaces_the_first(spark, store, sample_dir, awkward_dir):
     jobs.cdc_replay_backfill(spark, sample_dir, store=store.root)
     backfill = jobs.cdc_replay_backfill(spark, awkward_dir, store=store.root)

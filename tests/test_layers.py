@@ -1,3 +1,5 @@
+import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from unittest.mock import patch
@@ -6,16 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide import schemas
-from stocktide.functions.times import Days
-from stocktide.layers import gold, silver, sql, star
+from stocktide.functions.times import Days, instant
+from stocktide.layers import gold, jobs, silver, sql, star
 from stocktide.layers.dates import date_dimension
 from stocktide.plans.medallion import Medallion
 from stocktide.plans.sql import SNAPSHOT_FROM_LANDED_FILES
 from stocktide.sources.feeds import Replay
-from stocktide.sources.landing import LandingTable
+from stocktide.sources.landing import LandingFolder, LandingTable
 from stocktide.storage.locking import WritePolicy
 from stocktide.storage.table import Table
-from tests.build import frame
+from tests.build import frame, utc
 from tests.compare import assert_matches_sql, tuples
 from tests.crashes import run_despite_crashes
 
@@ -61,6 +63,13 @@ def test_every_transaction_is_staged_or_rejected_with_a_reason(staging, awkward)
     assert any(reason.endswith("max_length") for reason in reasons)
 
 
+def test_staging_takes_the_merged_table_that_the_store_holds(spark, store, awkward, awkward_dir):
+    silver.CleanedLayer(store).clean_and_merge(awkward.raw, awkward.warehouses)
+    with patch.object(silver, "clean_across_days", side_effect=AssertionError("cleaned again")):
+        staged = jobs.star_fact_conform(spark, awkward_dir, store=store.root)
+    assert_matches_sql(staged, sql.STAGED_FACT_ROWS, awkward_dir)
+
+
 def test_competing_loaders_append_each_transaction_once(store, staging, awkward, awkward_dir):
     fact = star.fact_table(store, awkward.fact)
 
@@ -125,6 +134,14 @@ def test_rebuilding_a_date_that_has_no_rows_empties_only_that_date(store, awkwar
     assert set(layer.reported.current().files) == untouched
 
 
+def test_snapshot_rebuilt_from_a_day_on_equals_a_whole_rebuild(store, awkward, awkward_dir):
+    layer, first_day = gold.BusinessLayer(store), date(2023, 1, 7)
+    before = F.col("transaction_timestamp") < instant(first_day)
+    layer.rebuild_derived(awkward.fact.where(before | (F.col("quantity") > 1)), None)
+    layer.rebuild_derived(awkward.fact, first_day)
+    assert_matches_sql(layer.derived.read(), sql.SNAPSHOT_FROM_MOVEMENTS, awkward_dir)
+
+
 def test_fiscal_year_from_april_and_holidays():
     fact = frame("transaction_timestamp timestamp", [("2024-12-31 23:59:59",)])
     days = date_dimension(fact, fiscal_start_month=4, holidays=[date(2024, 4, 1)])
@@ -153,3 +170,26 @@ def test_chain_resumes_after_any_step_and_then_rests(store, awkward, awkward_dir
     assert not chain.verdict().passed
     column_tests = chain.test_results.read().where("column_name is not null")
     assert tuples(column_tests.groupBy("ingestion_date").count(), "count") == [(7,)] * 5
+
+
+def test_redated_transaction_rebuilds_from_the_date_it_leaves(spark, store, awkward, tmp_path):
+    chain = Medallion(store, awkward.warehouses)
+    (tmp_path / "wms").mkdir()
+
+    def land_and_run(arrival, days_by_id):
+        receipt = {"warehouse_id": 1, "product_id": 1, "quantity": 1}
+        receipts = [
+            receipt | {"transaction_id": n, "timestamp_string": f"2025-06-{day} 08:00:00"}
+            for n, day in days_by_id.items()
+        ]
+        file = tmp_path / "wms" / f"{arrival}.json"
+        file.write_text("\n".join(map(json.dumps, receipts)))
+        os.utime(file, (0, utc(arrival).timestamp()))
+        return chain.run(LandingFolder(spark, str(tmp_path)))
+
+    land_and_run("2025-07-01", {1: 10, 2: 12, 3: 14})
+    with patch.object(gold, "snapshot_from_movements", wraps=gold.snapshot_from_movements) as build:
+        snapshot = land_and_run("2025-07-02", {2: 20})
+    assert build.call_args.args[1] == date(2025, 6, 12)
+    stock = tuples(snapshot, "snapshot_date", "total_quantity")
+    assert [(day.day, units) for day, units in stock] == [(10, 1), (14, 2), (20, 3)]

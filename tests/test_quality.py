@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide.layers.gold import snapshot_from_positions
-from stocktide.quality import jobs
+from stocktide.layers.jobs import silver_transactions
+from stocktide.quality import jobs, sql
 from stocktide.quality.cleaned import check_thresholds
 from stocktide.quality.column_tests import NotNull, Relationship, Unique, run_column_tests
 from stocktide.quality.raw import outages
@@ -13,7 +14,7 @@ from stocktide.quality.snapshot import check_snapshot
 from stocktide.quality.verdict import QualityError
 from stocktide.schemas import STOCK_POSITIONS
 from tests.build import frame, utc
-from tests.compare import tuples
+from tests.compare import assert_matches_sql, tuples
 
 MOVEMENTS = "transaction_timestamp timestamp, quantity decimal(18,2), sku string"
 
@@ -47,6 +48,15 @@ def test_rate_passes_at_its_limit_and_fails_one_row_beyond(spark, beyond, rates)
     assert verdict.passed == (not beyond)
 
 
+def test_checks_read_stored_days_and_refuse_an_empty_store(spark, store, awkward_dir, empty_dir):
+    with pytest.raises(QualityError, match="no cleaned transactions"):
+        jobs.silver_column_tests(spark, awkward_dir, store=store.root)
+    silver_transactions(spark, awkward_dir, store=store.root)
+    counts = jobs.dq_flag_counts(spark, empty_dir, store=store.root, first_day=date(2025, 6, 30))
+    expected = f"FROM ({sql.FLAG_COUNTS}) WHERE ingestion_date >= '2025-06-30'"
+    assert_matches_sql(counts, expected, awkward_dir)
+
+
 def test_doubled_and_mislabelled_snapshot_rows_are_found(awkward):
     positions = frame(STOCK_POSITIONS, [("2025-06-01", site, 1, "a", 1, 2, 1) for site in (1, 2)])
     snapshot = snapshot_from_positions(positions)
