@@ -89,10 +89,12 @@ class RawLayer:
 
         def take(arrivals: DataFrame, batch: Progress) -> None:
             with unseen_rows(self.register, arrivals, self.register.schema.names) as new:
-                new_files = landing.only(new)
-                for (system,) in new.select("source_system").distinct().collect():
-                    self.ingest(new_files, system, ingested_at, batch)
-                self.register.append(new, batch)
+                files, systems = _each_file_once(new)
+                narrowed = landing.only(files)
+                for system in systems:
+                    self.ingest(narrowed, system, ingested_at, batch)
+                # Written last, so that a batch that failed halfway finds the same files new again.
+                self.register.append(files, batch)
 
         known = landing.arrivals().where(F.col("source_system").isin(*SOURCE_SYSTEMS))
         start_batches(known, take, self._store.path("checkpoint")).awaitTermination()
@@ -110,6 +112,15 @@ class RawLayer:
         return self.register.read().join(stored, ["file_name", "source_system"], "left").fillna(0)
 
 
+def _each_file_once(arrivals: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The distinct files and their systems. Contents are shuffled only if a name does repeat."""
+    has_repeats = F.count("*") > F.count_distinct("file_name")
+    repeats = dict(arrivals.groupBy("source_system").agg(has_repeats).collect())
+    if any(repeats.values()):
+        arrivals = arrivals.dropDuplicates(["source_system", "file_name"])
+    return arrivals, sorted(repeats)
+
+
 def _stamp(records: DataFrame, source_system: str, batch_id: str, ingested_at: Column) -> DataFrame:
     day = utc_date(ingested_at)
     return records.withColumns(

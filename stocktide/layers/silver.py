@@ -92,10 +92,11 @@ class CleanedLayer:
 
 
 def _clean(raw: DataFrame, warehouses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    typed = _typed_and_flagged(raw)
     # Repeats go first, so that the warehouse check has fewer rows and no hot transaction id.
-    unique = _last_ingested(_typed_and_flagged(raw), keys)
+    unique = _last_ingested(typed, keys)
     known = warehouses.select("warehouse_id", F.lit(True).alias("_known")).distinct()
-    checked = lookup(unique, known, "warehouse_id", "left")
+    checked = lookup(unique, known, "warehouse_id", "left", skewed_like=typed)
     unknown = F.col("_known").isNull().alias("is_invalid_warehouse_id")
     return checked.select(*unique.columns, unknown)
 

@@ -98,13 +98,19 @@ def serialization_errors(
     return statements.failures_since(inputs.table("query_log"), inputs.table("error_log"), since)
 
 
-def failed_statement_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_statement_text(
+    spark: SparkSession, data_dir: str, *, query_ids: tuple[int, ...] = ()
+) -> DataFrame:
     """Put together the whole SQL of each statement that hit a serialization error.
 
     The log holds statements in chunks. A repeated chunk counts once, and a lost one is absent.
+    ``query_ids`` narrows the result to the statements under investigation.
     """
     inputs = Inputs(spark, data_dir)
-    return statements.failed_texts(inputs.table("query_text"), inputs.table("error_log"))
+    chunks = inputs.table("query_text")
+    if query_ids:
+        chunks = chunks.where(chunks.query_id.isin(*query_ids))
+    return statements.failed_texts(chunks, inputs.table("error_log"))
 
 
 def recent_serialization_error_count(

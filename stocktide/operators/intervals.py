@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators.joins import lookup
+from stocktide.operators.lineage import materialize
 from stocktide.operators.ordered import in_balanced_chunks
 
 # Later than any timestamp in microseconds; added to one, it gives a positive number of 62 bits.
@@ -91,15 +92,14 @@ def _enclosures(spans: DataFrame) -> DataFrame:
         .where("getbit(low, bit) = int(is_inner)")
         .withColumn("prefix", F.expr("shiftright(low, bit + 1)"))
     )
-    mixed_cells = (
-        members.groupBy(*cell)
-        .agg(F.expr("count_if(not is_inner) as outers"), F.expr("count_if(is_inner) as inners"))
-        .where("outers > 0 and inners > 0")
-    )
+    # Inner spans are rare. Written out, their cells show that, and sift the others by broadcast.
+    inner_cells = members.where("is_inner").groupBy(*cell).agg(F.count("*").alias("inners"))
     chunks, by_upper_bound = in_balanced_chunks(
-        lookup(members, mixed_cells, cell), cell, ["high", "is_inner", "key"]
+        lookup(members, materialize(inner_cells), cell), cell, ["high", "is_inner", "key"]
     )
     lower = {"inners_below": F.expr("int(is_inner)"), "outers_below": F.expr("int(not is_inner)")}
-    return by_upper_bound.with_totals_before(chunks, lower).selectExpr(
+    swept = by_upper_bound.with_totals_before(chunks, lower)
+    sizes = chunks.groupBy(*cell).agg(F.expr("count_if(not is_inner) as outers"))
+    return lookup(swept, sizes, cell, skewed_like=chunks).selectExpr(
         "key", "if(is_inner, outers - outers_below, inners_below) as overlaps"
     )

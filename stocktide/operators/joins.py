@@ -17,7 +17,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, of which one key may hold most, to a dimension: inner, left, semi or anti.
 
@@ -25,11 +29,13 @@ def lookup(
     that are hot get a salt. Only their part of the dimension is copied, so it about doubles at
     most. A row's salt follows from the partition it comes from: unlike a hash of its values, that
     separates exact copies, and unlike a random number, it stays the same when a task is retried.
+
+    If the rows are costly to compute, the keys can be counted in their source, ``skewed_like``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    skew = measure_skew(rows, keys)
+    skew = measure_skew(rows if skewed_like is None else skewed_like, keys)
     if not skew.parts_by_slot:
         return rows.join(dimension, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), skew.parts()))

@@ -61,7 +61,7 @@ def merge_folded(
         files = _files_holding(table, base, changes, keys)
         rows = table.read_files(files).unionByName(changes).repartitionByRange(*keys)
         merged = (fold(rows) if files else rows).sortWithinPartitions(*keys)
-        _publish(table, base, merged, keys, progress, replaced=files)
+        _publish(table, base, table.write_files(merged), keys, progress, replaced=files)
 
 
 def merge_sums(
@@ -102,8 +102,7 @@ def replace_keys(
         return
     if files := _files_holding(table, base, stale, keys):
         rows = without_keys_in(table.read_files(files), stale, keys).unionByName(rows)
-    revised = clustered(rows, *table.partition_by, *keys)
-    _publish(table, base, revised, keys, progress, replaced=files)
+    _publish(table, base, _write_sorted(table, rows, keys), keys, progress, replaced=files)
 
 
 def replace_where(
@@ -145,18 +144,29 @@ def append_sorted(
     """Append rows in the order of the keys by which they will be searched."""
     base = table.current()
     if not base.covers(progress):
-        _publish(table, base, clustered(rows, *table.partition_by, *keys), keys, progress)
+        _publish(table, base, _write_sorted(table, rows, keys), keys, progress)
 
 
 def insert_unseen(
-    table: Table, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    progress: Progress | None = None,
+    on_new: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Append one copy of each row whose keys the table lacks. Equal keys must mean equal rows."""
+    """Append one copy of each row whose keys the table lacks. Equal keys must mean equal rows.
+
+    ``on_new`` gets those rows once they are written but before the table holds them. If it fails,
+    they are therefore new again in the next attempt.
+    """
     base = table.current()
     if base.covers(progress):
         return
     with unseen_rows(table, rows.distinct(), keys, base) as unseen:
-        _publish(table, base, clustered(unseen, *table.partition_by, *keys), keys, progress)
+        written = _write_sorted(table, unseen, keys)
+    if on_new:
+        on_new(table.read_files(written))
+    _publish(table, base, written, keys, progress)
 
 
 @contextmanager
@@ -234,14 +244,18 @@ def _matches(table: Table, base: Version, rows: DataFrame, keys: Sequence[str])
     return with_keys_in(stored, rows, keys)
 
 
+def _write_sorted(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return table.write_files(clustered(rows, *table.partition_by, *keys))
+
+
 def _publish(
     table: Table,
     base: Version,
-    rows: DataFrame,
+    written: Collection[str],
     keys: Sequence[str],
     progress: Progress | None,
     replaced: Collection[str] = (),
 ) -> None:
-    version = table.publish(base, table.write_files(rows), replaced, progress)
+    version = table.publish(base, written, replaced, progress)
     if version.number % COMPACTION_INTERVAL == 0:
         compact(table, keys)

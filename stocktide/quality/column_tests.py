@@ -72,7 +72,7 @@ def _failing_rows(
     rows: DataFrame, tests: Sequence[RowTest], per: str, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """All tests that judge a row by itself share one pass."""
-    outcomes = []
+    joined, outcomes = rows, []
     for number, test in enumerate(tests):
         match test:
             case NotNull(column):
@@ -82,12 +82,12 @@ def _failing_rows(
             case Relationship(column, parent):
                 found = f"_found_{number}"
                 values = parents[parent].select(column, F.lit(True).alias(found)).distinct()
-                rows = lookup(rows, values, column, "left")
+                joined = lookup(joined, values, column, "left", skewed_like=rows)
                 fails = F.isnotnull(column) & F.isnull(found)
             case _:
                 raise TypeError(f"{test!r} is not a column test")
         outcomes.append(_outcome(test, fails))
-    return rows.groupBy(per).agg(F.array(*outcomes).alias("outcomes"))
+    return joined.groupBy(per).agg(F.array(*outcomes).alias("outcomes"))
 
 
 def _repeated_values(rows: DataFrame, test: Unique, per: str) -> DataFrame:

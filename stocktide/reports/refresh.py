@@ -84,7 +84,7 @@ class RestatedSummary:
 
     def _categorized(self, fact: DataFrame) -> DataFrame:
         rows = lookup(fact, self._categories, "product_id", "left")
-        rows = lookup(rows, self._sites, "warehouse_id", "left")
+        rows = lookup(rows, self._sites, "warehouse_id", "left", skewed_like=fact)
         return rows.withColumn("product_category", F.expr("if(_placed, product_category, null)"))
 
 

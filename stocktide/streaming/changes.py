@@ -37,7 +37,7 @@ def count_with_last_change(changes: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def in_event_order(changes: DataFrame) -> tuple[DataFrame, ChunkedWindow]:
-    """The events with a window over each key. They are read twice, so pass cached ones."""
+    """The events with a window over each key. They are read twice, so should be at hand."""
     ranked = changes.withColumn("rank", operation_rank())
     return in_time_chunks(ranked, STOCK_KEY, ["ts", "rank", "qty"], _HOT_KEY_STRETCH)
 

@@ -11,7 +11,7 @@ from stocktide.functions.times import HOUR, MINUTE, interval_start
 from stocktide.operators.folds import negated
 from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import cached
-from stocktide.operators.merge import merge, merge_sums, replace_keys, stored_matches
+from stocktide.operators.merge import merge_folded, merge_sums, replace_keys, stored_matches
 from stocktide.sources.topics import CHANGES, MOVES, events
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
@@ -170,12 +170,13 @@ class BatchTotals(Consumer):
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         with cached(self._first_arrivals(rows)) as arrived:
-            touched = arrived.unionByName(stored_matches(self.arrivals, arrived, CHANGES.key))
+            copies = stored_matches(self.arrivals, arrived, CHANGES.key)
+            touched = arrived.unionByName(copies).select(*self._KEYS).distinct()
             neighbours = stored_matches(self.arrivals, touched, self._KEYS)
             members = self._first_arrivals(arrived.unionByName(neighbours))
             totals = count_with_last_change(members.withColumn("events", F.lit(1)), self._KEYS)
             replace_keys(self.table, totals, self._KEYS, stale=touched, progress=batch)
-            merge(self.arrivals, arrived, CHANGES.key, self._first_arrivals, batch)
+            merge_folded(self.arrivals, arrived, CHANGES.key, self._first_arrivals, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(

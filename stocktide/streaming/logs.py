@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import utc_date
-from stocktide.operators.merge import append_sorted, insert_unseen, unseen_rows
+from stocktide.operators.merge import insert_unseen
 from stocktide.schemas import STREAM_RECORDS
 from stocktide.sources.topics import Topic, decode, events
 from stocktide.storage.store import Store
@@ -119,12 +119,10 @@ class OncePerEvent(Consumer):
         return events(records, self._topic).withColumn("event_date", utc_date("ts"))
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        if self.seen.current().covers(batch):
-            return
-        with unseen_rows(self.seen, rows.distinct(), self._topic.key) as fresh:
+        def add(fresh: DataFrame) -> None:
             self.add(fresh.drop("event_date"), batch)
-            # Written last, so that a batch that failed halfway finds the same events fresh again.
-            append_sorted(self.seen, fresh, self._topic.key, batch)
+
+        insert_unseen(self.seen, rows, self._topic.key, batch, on_new=add)
 
     def seen_since(self, fresh: DataFrame) -> DataFrame:
         """The seen events from the date of the earliest fresh one on; older files stay closed."""

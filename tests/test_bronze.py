@@ -122,6 +122,15 @@ def test_file_that_is_offered_again_is_not_taken_again(store, awkward, awkward_d
     assert_matches_sql(raw.file_audit(), sql.RECORDS_PER_FILE, awkward_dir)
 
 
+def test_file_that_is_offered_twice_in_one_run_is_taken_once(store, awkward, awkward_dir):
+    replay = Replay(awkward.table("landing_files"), store.path("inbox"))
+    for _ in range(2):
+        list(replay.deliver(1))
+    raw = RawLayer(store)
+    raw.ingest_new(LandingTable(replay.stream()))
+    assert_matches_sql(raw.file_audit(), sql.RECORDS_PER_FILE, awkward_dir)
+
+
 def test_scheduled_runs_read_the_files_in_place(spark, store, awkward_dir):
     for _ in range(2):
         audit = jobs.bronze_ingest_resume(spark, awkward_dir, store=store.root, runs=1)

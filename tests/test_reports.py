@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stocktide import schemas
 from stocktide.monitoring import jobs as monitoring
+from stocktide.monitoring.sql import FAILED_TEXTS
 from stocktide.plans.loads import in_loads
 from stocktide.reports import jobs, sql
 from stocktide.reports.refresh import IncrementalSummary, RestatedSummary, refresh_points
@@ -104,6 +105,11 @@ def test_correction_takes_back_what_was_added_though_the_category_changed(store,
     assert tuples(summary.table.read()) == [(date(2025, 2, 1), 1, "Hardware", 1, 2, 2)]
 
 
+def test_statement_texts_can_be_narrowed_to_some_ids(spark, awkward_dir):
+    texts = monitoring.failed_statement_text(spark, awkward_dir, query_ids=tuple(range(20)))
+    assert_matches_sql(texts, f"FROM ({FAILED_TEXTS}) WHERE query_id < 20", awkward_dir)
+
+
 def test_backlog_is_cut_into_even_loads():
     assert in_loads([1, 2, 3, 4], 3) == [[1], [2], [3, 4]]
     assert in_loads([1, 2], 3) == [[1], [2]]
