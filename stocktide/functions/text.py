@@ -57,6 +57,11 @@ def mentions(text: Column, *words: str) -> Column:
     return text.rlike("(?i)" + "|".join(map(re.escape, words)))
 
 
+def split_lines(text: Column | str) -> Column:
+    """The lines of a text, which end in LF or CRLF. A pattern for both is several times slower."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def csv_cells(line: Column) -> Column:
     """The unquoted cells of a CSV line, however many it has (``from_csv`` needs their number)."""
 

@@ -34,11 +34,6 @@ def with_json_object(rows: DataFrame, name: str, text: str, fields: Sequence[str
     return rows.withColumn(name, elements).withColumn(name, F.when(whole, F.get(name, 0)))
 
 
-def only_json_objects(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose ``text`` is exactly one JSON object."""
-    return with_json_object(rows, "_object", text, []).where("_object is not null").drop("_object")
-
-
 def with_json_texts(rows: DataFrame, name: str, text: str, fields: Sequence[str]) -> DataFrame:
     """Like ``with_json_object`` with every field as text, and numbers spelt as they were sent.
 

@@ -16,9 +16,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.functions.text import csv_cells, has_content
+from stocktide.functions.text import csv_cells, has_content, split_lines
 from stocktide.operators.joins import lookup
-from stocktide.operators.json_objects import only_json_objects, with_json_texts
+from stocktide.operators.json_objects import with_json_object, with_json_texts
 from stocktide.operators.lineage import materialize
 from stocktide.schemas import BUSINESS_COLUMNS
 
@@ -57,13 +57,14 @@ class Landing(ABC):
         return readers[file_format(source_system)](source_system)
 
     def field_names(self, source_system: str) -> DataFrame:
-        """The ``names`` of the fields of each JSON object or CSV header, with its ``file_name``."""
+        """The field ``names`` of each CSV header or JSON line; null for a corrupt line."""
         match file_format(source_system):
             case "csv":
                 return self.headers(source_system).withColumnRenamed("header", "names")
             case "json":
-                objects = only_json_objects(self.lines(source_system), "line")
-                return objects.select("file_name", F.json_object_keys("line").alias("names"))
+                parsed = with_json_object(self.lines(source_system), "object", "line", [])
+                names = F.when(F.isnotnull("object"), F.json_object_keys("line"))
+                return parsed.select("file_name", names.alias("names"))
             case other:
                 raise ValueError(f"{other} files declare their own schema")
 
@@ -109,7 +110,13 @@ class Landing(ABC):
 
 
 class LandingTable(Landing):
-    """Files as rows of ``schemas.LANDING_FILES``. Pass a stream to follow new arrivals."""
+    """Files as rows of ``schemas.LANDING_FILES``. Pass a stream to follow new arrivals.
+
+    No scan can split a row, however large its file. The lines are therefore dealt out to the tasks
+    in blocks before they are parsed, which costs far less than the parsing.
+    """
+
+    LINES_PER_BLOCK = 1000
 
     def __init__(self, files: DataFrame) -> None:
         self._files = files
@@ -121,21 +128,17 @@ class LandingTable(Landing):
         return LandingTable(arrivals)
 
     def lines(self, source_system: str) -> DataFrame:
-        line = F.explode(F.split("file_text", r"\r?\n")).alias("line")
-        return self._of(source_system).select(*_FILE, line).where(has_content(F.col("line")))
+        files = self._of(source_system).withColumn("lines", split_lines("file_text"))
+        return self._dealt_out(files).where(has_content(F.col("line")))
 
     def headers(self, source_system: str) -> DataFrame:
         files = self._with_header(source_system).where(has_content(F.col("file_text")))
         return files.select("file_name", "header")
 
     def _csv_rows(self, source_system: str) -> DataFrame:
-        return (
-            self._with_header(source_system)
-            .select(*_FILE, _positions(), "lines")
-            .select(*_FILE, "positions", F.posexplode_outer("lines").alias("number", "line"))
-            .where("number > 0")
-            .withColumn("cells", csv_cells(F.col("line")))
-        )
+        files = self._with_header(source_system).withColumn("positions", _positions())
+        below_header = self._dealt_out(files, "positions").where("number > 0")
+        return below_header.withColumn("cells", csv_cells(F.col("line")))
 
     def _typed_rows(self, source_system: str) -> DataFrame:
         rows = self._of(source_system).select(*_FILE, F.explode("file_rows").alias("row"))
@@ -147,10 +150,16 @@ class LandingTable(Landing):
     def _with_header(self, source_system: str) -> DataFrame:
         return (
             self._of(source_system)
-            .withColumn("lines", F.filter(F.split("file_text", r"\r?\n"), has_content))
+            .withColumn("lines", F.filter(split_lines("file_text"), has_content))
             .withColumn("header", csv_cells(F.get("lines", 0)))
         )
 
+    def _dealt_out(self, files: DataFrame, *carried: str) -> DataFrame:
+        # For a plain explode, Spark would add a filter that splits each text a second time.
+        numbered = F.posexplode_outer("lines").alias("number", "line")
+        block = F.expr(f"number div {self.LINES_PER_BLOCK}")
+        return files.select(*_FILE, *carried, numbered).repartition("file_name", block)
+
 
 class LandingFolder(Landing):
     """Files under ``<root>/<source system>/``. Large ones are split between tasks.

@@ -7,14 +7,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from stocktide.functions.times import instant
 from stocktide.layers import jobs, sql
 from stocktide.layers.bronze import RawLayer
 from stocktide.quality.raw import schema_drift
-from stocktide.schemas import BUSINESS_COLUMNS
+from stocktide.schemas import BUSINESS_COLUMNS, LANDING_FILES
 from stocktide.sources.feeds import Replay
 from stocktide.sources.landing import SOURCE_SYSTEMS, LandingFolder, LandingTable
+from tests.build import frame
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.crashes import run_despite_crashes
 from tests.settings import changed_settings
@@ -79,6 +81,14 @@ def test_large_csv_file_is_split_and_keeps_its_header(spark, tmp_path):
         assert rows.count() == rows.where("sku = 's' || transaction_id").count() == 2000
 
 
+@pytest.mark.parametrize(("system", "line"), [("wms", '{"sku": "sku"}'), ("ecommerce", "sku")])
+def test_large_packed_file_is_parsed_by_several_tasks(as_on_a_cluster, system, line):
+    file = ("large", system, "2025-07-01", f"{line}\n" * 20_000, None)
+    rows = LandingTable(frame(LANDING_FILES, [file])).records(system)
+    per_task = tuples(rows.groupBy(F.spark_partition_id(), "sku").count(), "sku")
+    assert per_task == [("sku",)] * 4
+
+
 def test_later_load_lands_in_its_own_day_and_leaves_the_earlier(store, landing):
     raw = RawLayer(store)
     raw.ingest(landing, "erp", instant(date(2025, 7, 1)))

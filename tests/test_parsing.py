@@ -25,6 +25,7 @@ READINGS = {
     text.parse_event_time: {"2025-06-29T08:15:00.250Z": utc("2025-06-29 08:15:00.250")}
     | dict.fromkeys(["2025-06-29T08:15:00Z", "2025-06-29T08:15:00.250+00:00"]),
     text.standard_text: {"  GRÜN ": "grün", "\tA\u00a0 ": "\ta\u00a0", "  ": ""},
+    text.split_lines: {"a\r\nb\rc\r\r\n\nü\n": ["a", "b\rc\r", "", "ü", ""]},
     text.csv_cells: {'a,"b,""c""", d ,,""': ["a", 'b,"c"', " d ", "", ""], '"a\\",': ["a\\", ""]},
 }
 
