@@ -16,7 +16,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from stocktide.quality.verdict import QualityError
-from stocktide.session import build_session
+from stocktide.session import build_session, size_shuffles_for
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="stocktide", description="Run an inventory data job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
@@ -66,8 +67,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stocktide").setLevel(logging.INFO)
+    spark = build_session()
+    size_shuffles_for(spark, options["data_dir"])
     try:
-        result = job(build_session(), **options)
+        result = job(spark, **options)
     except QualityError as failure:
         log.error("%s", failure)
         return 1

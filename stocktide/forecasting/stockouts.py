@@ -37,6 +37,7 @@ class StockoutModel:
     weights: Mapping[str, float]
 
     def probability(self) -> Column:
+        """The chance of running out, from 0 to 1."""
         terms = (F.col(name) * weight for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 

@@ -52,13 +52,16 @@ class Days:
 
     @classmethod
     def only(cls, *days: date) -> Days:
+        """Just these days."""
         return cls(min(days, default=None), max(days, default=None), days)
 
     @property
     def is_single(self) -> bool:
+        """Whether the run covers one day at most."""
         return self.first is not None and self.first == self.last
 
     def include(self, day: str) -> Column:
+        """Whether the date in column ``day`` is one of the days."""
         condition = F.lit(True) if self.listed is None else F.col(day).isin(list(self.listed))
         if self.first:
             condition &= F.col(day) >= self.first
@@ -76,6 +79,7 @@ class Months:
 
     @property
     def start(self) -> date:
+        """The first day of the period."""
         return month_start(self.last, 1 - self.count)
 
     @property
@@ -84,9 +88,11 @@ class Months:
         return month_start(self.last, 1)
 
     def with_year_before(self) -> Months:
+        """The period with the twelve months before it."""
         return Months(self.last, self.count + 12)
 
     def include(self, month: str) -> Column:
+        """Whether the date in column ``month`` lies in the period."""
         return (F.col(month) >= self.start) & (F.col(month) < self.end)
 
 

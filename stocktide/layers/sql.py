@@ -4,15 +4,18 @@ from stocktide.schemas import BUSINESS_COLUMNS
 
 
 def read_id(column: str) -> str:
+    """An expression for the id in a text column; null if it is unreadable."""
     return f"if(regexp_full_match({column}, ' *[+-]?[0-9]+ *'), try_cast({column} AS BIGINT), NULL)"
 
 
 def read_amount(column: str) -> str:
+    """An expression for the amount in a text column; null if it is unreadable."""
     shape = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *"
     return f"if(regexp_full_match({column}, '{shape}'), try_cast({column} AS DECIMAL(18,2)), NULL)"
 
 
 def read_time(column: str, pattern: str = "%Y-%m-%d %H:%M:%S") -> str:
+    """An expression for the UTC time in a text column; null unless it is spelt exactly so."""
     parsed = f"try_strptime({column}, '{pattern}')"
     exact = f"strftime({parsed}, '{pattern}') = {column} AND year({parsed}) > 0"
     return f"if({exact}, timezone('UTC', {parsed}), NULL)"
@@ -69,6 +72,7 @@ GROUP BY ALL
 
 
 def cleaned(raw: str, one_row_per: str) -> str:
+    """A query for the cleaned rows of the relation ``raw``."""
     return f"""
     SELECT DISTINCT ON ({one_row_per}) * FROM (
         SELECT id AS transaction_id, moment AS transaction_timestamp, site AS warehouse_id,
@@ -144,6 +148,7 @@ FROM stock_positions GROUP BY ALL
 
 
 def snapshot(stock: str) -> str:
+    """A query that adds days of supply, reorder flag and risk to a query for daily stock."""
     return f"""
     SELECT snapshot_date, warehouse_id, product_id, units::DECIMAL(28,2) AS total_quantity,
            cost AS avg_unit_cost, worth AS total_value, sold / days AS avg_daily_sales_7d,
@@ -156,6 +161,7 @@ def snapshot(stock: str) -> str:
 
 
 def stock_from(transactions: str) -> str:
+    """A query for the daily stock that follows from a relation of transactions."""
     return f"""
     SELECT transaction_timestamp::DATE AS snapshot_date, warehouse_id, product_id,
            sum(sum(if(transaction_type = 'pick', -quantity, quantity))) OVER history AS units,

@@ -192,11 +192,17 @@ def unseen_rows(
             yield unseen
 
 
-def stored_matches(
-    table: Table, rows: DataFrame, keys: Sequence[str], version: Version | None = None
-) -> DataFrame:
-    """The rows of a version, by default the current, that share their keys with one of ``rows``."""
-    return _matches(table, version or table.current(), rows, keys).drop(FILE_COLUMN)
+def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share their keys with one of ``rows``."""
+    return _matches(table, table.current(), rows, keys).drop(FILE_COLUMN)
+
+
+def changed_rows(table: Table, before: Version, after: Version) -> DataFrame:
+    """The rows that came or went between two versions. Files that both have are not read."""
+    old, new = set(before.files), set(after.files)
+    gone = table.read_files(old - new).withColumn("_copies", F.lit(-1))
+    come = table.read_files(new - old).withColumn("_copies", F.lit(1))
+    return sum_per_key(gone.union(come), table.schema.names).where("_copies != 0").drop("_copies")
 
 
 def within_range_of(rows: DataFrame, key: str) -> Column:

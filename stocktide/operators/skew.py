@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.session import shuffle_partitions
+
 # The session setting for the number of rows below which no key is hot.
 MIN_HOT_ROWS_SETTING = "spark.stocktide.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 20_000
@@ -52,11 +54,11 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     slot_sql = f"int(pmod(xxhash64({', '.join(typed)}), {_SLOTS}))"
     loads = dict(rows.groupBy(F.expr(slot_sql)).count().collect())
 
-    settings, total = rows.sparkSession.conf, sum(loads.values())
+    spark, total = rows.sparkSession, sum(loads.values())
     limit = max(
-        total / int(settings.get("spark.sql.shuffle.partitions")) / 2,
+        total / shuffle_partitions(spark) / 2,
         total * _MIN_HOT_SHARE,
-        int(settings.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))),
+        int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))),
     )
     ordinary = max(total / _SLOTS, 1)
     hot = {slot: math.ceil(load / ordinary) for slot, load in loads.items() if load > limit}

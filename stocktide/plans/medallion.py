@@ -12,12 +12,12 @@ from stocktide.functions.times import Days, utc_date
 from stocktide.layers.bronze import RawLayer
 from stocktide.layers.gold import BusinessLayer
 from stocktide.layers.silver import CleanedLayer, countable, ingestion_days
-from stocktide.operators.merge import replace_where, stored_matches
+from stocktide.operators.merge import changed_rows, replace_where
 from stocktide.quality.cleaned import check_columns, check_thresholds
 from stocktide.quality.verdict import Verdict
 from stocktide.sources.landing import Landing
 from stocktide.storage.store import Store
-from stocktide.storage.table import Progress
+from stocktide.storage.table import Progress, Version
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,8 @@ class Medallion:
         self.raw = RawLayer(store)
         self.cleaned = CleanedLayer(store)
         self.test_results = store.table("silver/test_results", _TEST_RESULTS)
-        self.business = BusinessLayer(store)
+        # Kept apart from the snapshot that is derived from the fact.
+        self.business = BusinessLayer(store.section("from_cleaned"))
         self._warehouses = warehouses
         self._history = history
 
@@ -57,7 +58,7 @@ class Medallion:
             load = self.cleaned.clean_days(raw, self._warehouses, days)
             self._record_tests(load, days)
             self.cleaned.merge_load(load, position)
-            self._refresh_snapshot(load, position)
+            self._refresh_snapshot(position)
         return self.business.derived.read()
 
     def verdict(self) -> Verdict:
@@ -79,21 +80,20 @@ class Medallion:
         if failed := self.verdict().failures.where(in_run).count():
             log.warning("%d quality tests failed; see %s", failed, self.test_results.root)
 
-    def _refresh_snapshot(self, load: DataFrame, position: Progress) -> None:
+    def _refresh_snapshot(self, position: Progress) -> None:
         merged = self.cleaned.merged.current()
         transactions = countable(self.cleaned.merged.read(merged))
         self.business.rebuild_derived(
             transactions.withColumnRenamed("unit_price", "unit_cost"),
-            self._first_changed_day(load),
+            self._first_changed_day(merged),
             {**position, _MERGED: merged.number},
         )
 
-    def _first_changed_day(self, load: DataFrame) -> date | None:
-        """The earliest date of the load's transactions and of the versions that they replace."""
+    def _first_changed_day(self, merged: Version) -> date | None:
+        """The earliest date that a transaction has joined or left since the last snapshot."""
         reflected = self.business.derived.current().progress.get(_MERGED)
         if reflected is None:
             return None
-        merged = self.cleaned.merged
-        replaced = stored_matches(merged, load, ["transaction_id"], merged.version(reflected))
-        changed = countable(load.unionByName(replaced))
+        table = self.cleaned.merged
+        changed = countable(changed_rows(table, table.version(reflected), merged))
         return changed.agg(utc_date(F.min("transaction_timestamp"))).first()[0] or date.max

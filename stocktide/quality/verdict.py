@@ -22,10 +22,12 @@ class Verdict:
 
     @property
     def failures(self) -> DataFrame:
+        """The report's rows for failed tests."""
         return self.report.where(f"not {self.passed_column}") if self.passed_column else self.report
 
     @cached_property
     def passed(self) -> bool:
+        """Whether no test has failed. The first use runs the check."""
         return self.failures.isEmpty()
 
     def raise_if_failed(self) -> None:

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from stocktide.storage.files import FileSystem
+
 # Settings that can only be chosen before the session starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +28,13 @@ _SQL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Takes the place of the former in batch plans, and leaves the state of streams as it is.
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+# With more partitions, keeping track of the shuffle blocks costs more than spilling.
+_MAX_PARTITIONS = 50_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,3 +48,20 @@ def build_session(
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def size_shuffles_for(spark: SparkSession, data_dir: str) -> None:
+    """Give shuffles enough partitions for the data in a folder, unless a number was chosen.
+
+    Adaptive execution merges them again wherever a job shuffles less.
+    """
+    if spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        return
+    needed = FileSystem(spark, data_dir).size(data_dir) // _INPUT_BYTES_PER_PARTITION
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(_INITIAL_PARTITIONS, max(cores, min(needed, _MAX_PARTITIONS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle in a batch plan starts with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))

@@ -51,24 +51,30 @@ class Inputs:
 
     @property
     def raw(self) -> DataFrame:
+        """Transactions as they were sent."""
         return self.table("inventory_raw")
 
     @property
     def fact(self) -> DataFrame:
+        """The fact table of stock movements."""
         return self.table("fact_inventory_transactions")
 
     @property
     def warehouses(self) -> DataFrame:
+        """The warehouse dimension."""
         return self.table("dim_warehouses")
 
     @property
     def products(self) -> DataFrame:
+        """The product dimension."""
         return self.table("dim_products")
 
     @property
     def positions(self) -> DataFrame:
+        """End-of-day stock by storage zone, as the sites report it."""
         return self.table("stock_positions")
 
     @property
     def records(self) -> DataFrame:
+        """The stored records of all topics."""
         return self.table("stream_records")

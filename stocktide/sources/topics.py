@@ -48,6 +48,7 @@ class Topic:
 
     @property
     def schema(self) -> str:
+        """The schema of an event, as DDL."""
         types = {field.name: field.event_type for field in self.fields}
         return ", ".join(f"{name} {types[name]}" for name in self.columns)
 

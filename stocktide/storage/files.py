@@ -16,9 +16,15 @@ class FileSystem:
         self._hadoop = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
+        """The whole content of a small file."""
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -28,6 +34,7 @@ class FileSystem:
             stream.write(text.encode())
 
     def rename(self, source: str, target: str) -> None:
+        """Try to rename. File systems differ in how they refuse, so check the target after."""
         self._hadoop.rename(self._path(source), self._path(target))
 
     def create_scratch_folder(self, path: str) -> None:

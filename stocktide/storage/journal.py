@@ -35,6 +35,7 @@ class Journal:
         return number
 
     def entry(self, number: int) -> dict[str, Any]:
+        """The entry that is stored under a number."""
         return self._read(number)["entry"]
 
     def add(self, number: int, entry: dict[str, Any]) -> None:

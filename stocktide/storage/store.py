@@ -35,6 +35,7 @@ class Store:
         self.root = root.rstrip("/") if root else scratch_folder(spark)
 
     def path(self, name: str) -> str:
+        """The path of a file or folder in the store."""
         return f"{self.root}/{name}"
 
     def section(self, name: str) -> Store:
@@ -42,4 +43,5 @@ class Store:
         return Store(self.spark, self.path(name))
 
     def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
+        """The table of this name, which is empty until something is written to it."""
         return Table(self.spark, self.path(name), schema, partition_by)

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide.forecasting import demand, jobs, stockouts
+from stocktide.forecasting.sql import MONTHLY_SALES, OUTCOMES
 from stocktide.functions.times import Months, month_start
-from stocktide.layers.sql import REPORTED_STOCK
 from stocktide.schemas import STOCK_POSITIONS
 from stocktide.sources.inputs import Inputs
 from tests.build import frame
@@ -13,20 +13,6 @@ from tests.compare import assert_matches_sql, run_sql, tuples
 
 DEMAND = "product_category string, month date, units decimal(28,2)"
 
-MONTHLY_SALES = """
-SELECT product_category, date_trunc('month', transaction_timestamp)::DATE AS month,
-       sum(quantity) AS units
-FROM fact_inventory_transactions JOIN dim_products USING (product_id)
-WHERE transaction_type = 'pick' GROUP BY ALL
-"""
-
-OUTCOMES = f"""
-SELECT warehouse_id, product_id, bool_or(days_left < 7 AND units <= 0) IS TRUE AS ran_out
-FROM (SELECT *, max(snapshot_date) OVER () - snapshot_date AS days_left FROM ({REPORTED_STOCK}))
-WHERE warehouse_id IS NOT NULL AND product_id IS NOT NULL
-GROUP BY ALL HAVING bool_or(days_left = 7 AND units > 0)
-"""
-
 
 def test_forecast_halves_the_error_of_last_years_mean(spark, sample_dir):
     sales = {(c, m): u for c, m, u in zip(*run_sql(MONTHLY_SALES, sample_dir).to_pydict().values())}
