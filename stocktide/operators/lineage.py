@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from stocktide.session import COMPACT_CACHES, with_defaults
 from stocktide.storage.store import scratch_folder
 
 
@@ -17,8 +18,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
+    with with_defaults(rows.sparkSession, COMPACT_CACHES):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

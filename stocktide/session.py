@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,14 +19,21 @@ _STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Otherwise cached rows keep all shuffle partitions, however small, and are written as tiny files.
+COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# The default encoding of timestamps has no min/max statistics, so scans could skip nothing.
+TIMESTAMP_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A few hundred paths are listed sooner than a Spark job to list them is started.
+QUICK_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+
 # Applied only where neither the cluster nor the caller has chosen a value.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    **COMPACT_CACHES,
+    **TIMESTAMP_STATISTICS,
+    **QUICK_LISTING,
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -44,12 +52,21 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_unless_chosen(spark, _SQL_DEFAULTS)
     return spark
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, use these values for settings that the session leaves open."""
+    applied = _set_unless_chosen(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def size_shuffles_for(spark: SparkSession, data_dir: str) -> None:
     """Give shuffles enough partitions for the data in a folder, unless a number was chosen.
 
@@ -65,3 +82,10 @@ def size_shuffles_for(spark: SparkSession, data_dir: str) -> None:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle in a batch plan starts with."""
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def _set_unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, defaults[name])
+    return open_settings

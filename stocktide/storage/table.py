@@ -8,8 +8,7 @@ what it has done. No file is ever altered or removed.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stocktide.session import QUICK_LISTING, TIMESTAMP_STATISTICS, with_defaults
 from stocktide.storage.journal import Journal, WriteConflict
 
 Progress = Mapping[str, int]
@@ -104,16 +104,18 @@ class Table:
         if self.partition_by:
             reader = reader.option("basePath", self.root)
         origin = F.col("_metadata.file_path").alias(FILE_COLUMN)
-        return reader.parquet(*files).select(*self.schema.names, origin)
+        with with_defaults(self.spark, QUICK_LISTING):
+            return reader.parquet(*files).select(*self.schema.names, origin)
 
     def write_files(self, rows: DataFrame) -> list[str]:
         """Write rows in the declared schema. Readers don't see them before ``publish``."""
         folder = f"{self.root}/load=w{uuid4().hex}"
         declared = rows.selectExpr(*map(_as_declared, self.schema))
         writer = declared.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-        with _timestamp_statistics(rows.sparkSession):
+        with with_defaults(rows.sparkSession, TIMESTAMP_STATISTICS):
             writer.partitionBy(*self.partition_by).parquet(folder)
-        return files_behind(self.spark.read.schema(self.schema).parquet(folder))
+        with with_defaults(self.spark, QUICK_LISTING):
+            return files_behind(self.spark.read.schema(self.schema).parquet(folder))
 
     def publish(
         self,
@@ -206,18 +208,3 @@ def _as_declared(column: StructField) -> str:
     if not column.nullable:
         value = f"coalesce({value}, raise_error('{column.name} must not be null'))"
     return _cast(value, column)
-
-
-@contextmanager
-def _timestamp_statistics(spark: SparkSession) -> Iterator[None]:
-    """Spark's default timestamp encoding has no min/max statistics, so scans could skip nothing."""
-    setting = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(setting)
-    if before != "INT96":
-        yield
-        return
-    spark.conf.set(setting, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -256,8 +256,8 @@ def restock_alert_messages(
 ) -> DataFrame:
     """Publish each raised, updated and withdrawn restock signal to the alert topic.
 
-    The messages go to the Kafka brokers ``servers``; without any they are only recorded. A run
-    sends what earlier runs have not. Returns all messages so far.
+    A run sends what earlier runs have not, to the Kafka brokers ``servers``. Without any, the
+    messages are only recorded, and still count as sent. Returns all messages so far.
     """
     board = _restock_consumer(spark, data_dir, store).board
     board.publish(partial(write_kafka, servers=servers) if servers else None)

@@ -2,7 +2,7 @@ from unittest.mock import patch
 
 import pytest
 
-from stocktide.session import shuffle_partitions, size_shuffles_for
+from stocktide.session import shuffle_partitions, size_shuffles_for, with_defaults
 from stocktide.storage.files import FileSystem
 
 
@@ -28,3 +28,10 @@ def test_partitions_grow_with_the_data_up_to_a_limit(untuned, awkward_dir, terab
 def test_chosen_number_of_partitions_is_kept(spark, awkward_dir):
     size_shuffles_for(spark, awkward_dir)
     assert shuffle_partitions(spark) == 4
+
+
+def test_defaults_fill_only_open_settings_and_only_for_the_block(spark, untuned):
+    defaults = {"spark.sql.shuffle.partitions": "7"}
+    with with_defaults(spark, defaults), with_defaults(untuned, defaults):
+        assert (shuffle_partitions(spark), shuffle_partitions(untuned)) == (4, 7)
+    assert (shuffle_partitions(spark), shuffle_partitions(untuned)) == (4, 200)
