@@ -34,9 +34,9 @@ _PACKAGES = (
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name."""
-    modules = [import_module(f"stocktide.{package}.jobs") for package in _PACKAGES]
+    modules = [import_module(f"stocktide.{package}.jobs") for package in packages]
     return {
         name: member
         for module in modules
@@ -45,11 +45,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = _PACKAGES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="stocktide", description="Run an inventory data job.")
+    parser = argparse.ArgumentParser(prog="stocktide", description="Run a data job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -61,9 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = _PACKAGES) -> int:
     """Run one job and return the exit status, which is 1 if a quality gate has failed."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stocktide").setLevel(logging.INFO)

@@ -19,6 +19,10 @@ class FileSystem:
         """Whether there is such a file or folder."""
         return self._hadoop.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full address of a path, with its scheme, for readers other than Spark."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
@@ -29,9 +33,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        """Write a new text file; fails if there is one."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; fails if there is one."""
         with closing(self._hadoop.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename(self, source: str, target: str) -> None:
         """Try to rename. File systems differ in how they refuse, so check the target after."""
