@@ -1,0 +1,28 @@
+"""Building blocks for column expressions that work on one array per row."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``body``. Named inside a lambda, it is computed per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def search_steps(length: Column) -> Column:
+    """The falling powers of two with which ``count_below`` searches an array of this length."""
+    highest = F.length(F.bin(length)) - 1
+    return F.transform(F.sequence(highest, F.lit(0)), lambda bit: F.pow(2, bit).cast("int"))
+
+
+def count_below(ascending: Column, value: Column, steps: Column) -> Column:
+    """How many elements of a sorted array are less than ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
