@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A member whose value is a number that Spark would respell: a fraction, an exponent or -0.
-_RESPELT_NUMBER = r'"\s*+:\s*+(?:-?[0-9]++[.eE]|-0)'
+# A value that is a number which Spark would respell: a fraction, an exponent or -0.
+_RESPELT_NUMBER = r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)"
 # Everything up to the next number that is outside a string, then that number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
@@ -38,16 +38,20 @@ def with_json_texts(rows: DataFrame, name: str, text: str, fields: Sequence[str]
     """Like ``with_json_object`` with every field as text, and numbers spelt as they were sent.
 
     Spark reads fractions through a double, which turns 12345678.90 into 1.23456789E7. Texts that
-    hold such numbers are parsed a second time with the numbers put in quotes.
+    hold such numbers are parsed a second time, with each number in quotes and between two marks
+    made from the text's own hash. Marks and quotes are then taken out again, at any depth.
     """
     as_text = [f"{field} string" for field in fields]
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    verbatim = F.when(F.col(text).rlike(_RESPELT_NUMBER), F.from_json(quoted, ", ".join(as_text)))
+    opening, closing = (F.format_string(mark, F.xxhash64(text)) for mark in ("<%x|", "|%x>"))
+    marked = F.format_string('$1"%s$2%s"', opening, closing)
+    quoted = F.regexp_replace(F.col(text), F.lit(_NEXT_NUMBER), marked)
+    respelt = F.col(text).rlike(_RESPELT_NUMBER)
+    marks = F.format_string('"?<%1$x\\||\\|%1$x>"?', F.xxhash64(text)).alias("marks")
+    verbatim = F.when(respelt, F.struct(F.from_json(quoted, ", ".join(as_text)).alias("of"), marks))
 
     def as_sent(field: str) -> Column:
-        parsed = F.col(name)[field]
-        is_scalar = ~F.substring(parsed, 1, 1).isin("{", "[")
-        return F.coalesce(F.when(is_scalar, F.col("_verbatim")[field]), parsed).alias(field)
+        unmarked = F.regexp_replace(F.col("_verbatim.of")[field], F.col("_verbatim.marks"), "")
+        return F.coalesce(unmarked, F.col(name)[field]).alias(field)
 
     return (
         with_json_object(rows, name, text, as_text)

@@ -77,6 +77,8 @@ def test_json_values_keep_their_spelling():
         '{"a": -1E3, "b": [0.10]}': "-1E3",
         '{"a": {"b": [1, true]}, "c": 0.5}': '{"b":[1,true]}',
         '{"a": "[\\u00fc", "c": 0.5}': "[ü",
+        '{"a": {"v": 1234567890123456.78}}': '{"v":1234567890123456.78}',
+        '{"a": [0.10, "1e3", 1e3, -0]}': '[0.10,"1e3",1e3,-0]',
         '{"a": false}': "false",
         '{"a": null, "A": 1.5}': None,
     }
