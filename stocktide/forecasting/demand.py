@@ -25,8 +25,6 @@ Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 # The weight of a year against the one after it.
 _YEARLY_DISCOUNT = 0.8
-# Growth outside this range comes from too little history and not from the business.
-_GROWTH_RANGE = (0.5, 2.0)
 
 
 @dataclass(frozen=True)
@@ -94,7 +92,7 @@ def fit_growth(units_by_months_ago: Mapping[int, Decimal]) -> Growth:
         predicted = earlier * growth.size(years_ago) / growth.size(years_ago + 1)
         return np.abs(np.bincount(years_ago, predicted - later)).sum().round(2)
 
-    compound = Growth(factor=float(np.clip(later.sum() / earlier.sum(), *_GROWTH_RANGE)))
+    compound = Growth(factor=float(later.sum() / earlier.sum()))
     gain = (later - earlier).mean()
     coming = sold[:12].mean() + gain
     # A straight line is of no use if it passes through zero between the first year and the next.

@@ -7,6 +7,7 @@ from them how days of supply and a product's own record bear on that outcome.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -29,12 +30,17 @@ _REGULARIZATION = 0.001
 _LEAST_RATE = 0.05
 
 
+class UntrainedModelWarning(UserWarning):
+    """The history could teach nothing, so a rule of thumb stands in for the model."""
+
+
 @dataclass(frozen=True)
 class StockoutModel:
-    """A logistic model over the columns of ``examples``."""
+    """A logistic model over the columns of ``examples``, ``learned`` or set by hand."""
 
     intercept: float
     weights: Mapping[str, float]
+    learned: bool = True
 
     def probability(self) -> Column:
         """The chance of running out, from 0 to 1."""
@@ -79,9 +85,15 @@ def examples(positions: DataFrame, horizon_days: int) -> DataFrame:
 
 
 def train(decided: DataFrame, horizon_days: int) -> StockoutModel:
-    """Fit the model. Without both outcomes to learn from, the odds follow the cover alone."""
+    """Fit the model.
+
+    Without both outcomes to learn from, it warns with ``UntrainedModelWarning`` and lets the odds
+    follow the cover alone: they are even where the stock lasts just as long as the horizon.
+    """
     if decided.select("ran_out").distinct().count() < 2:
-        return StockoutModel(2 * math.log1p(horizon_days), {"cover": -2.0})
+        message = "the history lacks one of the two outcomes; the odds follow days of supply alone"
+        warnings.warn(message, UntrainedModelWarning, stacklevel=2)
+        return StockoutModel(2 * math.log1p(horizon_days), {"cover": -2.0}, learned=False)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(decided)
     regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4)
     fitted = regression.fit(vectors.select("features", F.expr("double(ran_out) as label")))

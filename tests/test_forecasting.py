@@ -27,7 +27,7 @@ def test_forecast_halves_the_error_of_last_years_mean(spark, sample_dir):
     assert error <= 0.5 * naive_error
 
 
-@pytest.mark.parametrize("growth", [1.5, 0.8])
+@pytest.mark.parametrize("growth", [3, 1.5, 0.8, 0.2])
 def test_forecast_continues_season_and_growth_and_ignores_the_future(growth):
     def units(step):
         return (400 if step % 12 == 1 else 100) * growth ** (step // 12)
@@ -70,9 +70,11 @@ def test_stockout_prediction_does_not_look_ahead(spark, sample_dir):
 
 
 @pytest.mark.parametrize("history", [[], [("06-01", 1, 1), ("06-02", 1, 0), ("06-01", 2, 90)]])
-def test_stockout_prediction_with_little_or_no_history(history):
+def test_stockout_prediction_with_little_or_no_history(history, recwarn):
     stocks = [*history, ("06-20", 1, 1), ("06-20", 2, 90)]
     rows = [(f"2025-{day}", 1, product, "shelf", stock, 1, 1) for day, product, stock in stocks]
     predicted = stockouts.predict(frame(STOCK_POSITIONS, rows), date(2025, 6, 20))
+    warned = any(warning.category is stockouts.UntrainedModelWarning for warning in recwarn)
+    assert warned == (not history)
     (_, scarce), (_, ample) = tuples(predicted, "product_id", "probability")
     assert 1 >= scarce > ample >= 0
