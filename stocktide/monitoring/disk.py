@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.text import mentions
@@ -64,7 +64,7 @@ def unsorted_tables(catalog: DataFrame, above_percent: float) -> DataFrame:
 def work_table_slices(catalog: DataFrame) -> DataFrame:
     """The slices of scratch tables that hold space, the largest first."""
     return (
-        catalog.where(_is_work_table())
+        catalog.where(mentions(F.col("table_name"), *WORK_TABLE_WORDS))
         .select("table_id", "table_name", F.inline("slices"))
         .where("size_mb > 0")
         .select("table_id", "table_name", "slice_no", "row_count", "unsorted", "size_mb")
@@ -106,15 +106,29 @@ def longest_unread(unread: DataFrame, top: int) -> DataFrame:
     return unread.orderBy(*order).limit(top)
 
 
-def reclaim_steps(catalog: DataFrame, unread: DataFrame, target_percent: int) -> DataFrame:
+def unused_work_tables(catalog: DataFrame, scans: DataFrame, since: datetime) -> DataFrame:
+    """The user tables that are named as scratch space and that no scan has touched since then.
+
+    One of the words must be a whole part of the name, so ``pick_attempts`` is no work table. An
+    aborted scan counts as use, too.
+    """
+    named_so = F.col("table_name").rlike(rf"(?i)(?<!\pL)({'|'.join(WORK_TABLE_WORDS)})(?!\pL)")
+    used = scans.where(F.greatest("starttime", "endtime") >= instant(since))
+    work_tables = _user_tables(catalog).where(named_so).select("table_id")
+    return work_tables.join(used.select("table_id").distinct(), "table_id", "left_anti")
+
+
+def reclaim_steps(
+    catalog: DataFrame, unused: DataFrame, unread: DataFrame, target_percent: int
+) -> DataFrame:
     """For each node that is fuller than the target, the tables to clear until it no longer is.
 
-    Work tables come first, since they can go at once, and then the ``unread_tables``, each by what
-    it holds on that node. If they don't suffice, the last step still lies above the target.
+    The ``unused_work_tables`` come first, since they can go at once, and then the ``unread_tables``,
+    each by what it holds on that node. If they don't suffice, the last step lies above the target.
     """
     used, capacity = F.col("used_mb"), F.col("capacity_mb")
     full_nodes = _nodes(catalog).where((capacity > 0) & (used * 100 > capacity * target_percent))
-    options = lookup(_clearable(catalog, unread), full_nodes, "node").withColumns(
+    options = lookup(_clearable(catalog, unused, unread), full_nodes, "node").withColumns(
         {"_later": F.col("action") == "archive", "_smaller": -F.col("freed_mb")}
     )
     chunks, in_turn = in_balanced_chunks(options, ["node"], ["_later", "_smaller", "table_id"])
@@ -158,10 +172,6 @@ def _user_tables(catalog: DataFrame) -> DataFrame:
     return catalog.where(~F.col("schema_name").isin(*SYSTEM_SCHEMAS))
 
 
-def _is_work_table() -> Column:
-    return mentions(F.col("table_name"), *WORK_TABLE_WORDS)
-
-
 def _nodes(catalog: DataFrame) -> DataFrame:
     slices = catalog.select(F.inline("slices")).where("node is not null")
     return slices.groupBy("node").agg(
@@ -170,14 +180,15 @@ def _nodes(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _clearable(catalog: DataFrame, unread: DataFrame) -> DataFrame:
+def _clearable(catalog: DataFrame, unused: DataFrame, unread: DataFrame) -> DataFrame:
     """What each user table that could be dropped or archived would free on each node."""
-    archivable = unread.select("table_id", F.lit("archive").alias("action"))
+    actions = (
+        unused.selectExpr("table_id", "'drop' as action")
+        .join(unread.select("table_id"), "table_id", "full")
+        .fillna({"action": "archive"})
+    )
     return (
-        _user_tables(catalog)
-        .join(archivable, "table_id", "left")
-        .withColumn("action", F.when(_is_work_table(), "drop").otherwise(F.col("action")))
-        .where("action is not null")
+        catalog.join(actions, "table_id")
         .select("action", "table_id", "table_name", F.inline("slices"))
         .groupBy("node", "action", "table_id", "table_name")
         .agg(F.sum("size_mb").alias("freed_mb"))

@@ -63,17 +63,23 @@ def archive_candidates(
 
 
 def disk_reclaim_plan(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME, target_percent: int = 85
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = REPORT_TIME,
+    target_percent: int = 85,
+    unused_days: int = 14,
 ) -> DataFrame:
     """Propose the tables to drop or archive until no node is fuller than ``target_percent``.
 
-    Returns numbered steps per node. They are for a person to review, since a work table is
-    recognized only by its name; nothing is dropped.
+    Only a work table that nobody has read for ``unused_days`` is proposed for a drop. Returns
+    numbered steps per node. They are for a person to review; nothing is dropped.
     """
     inputs = Inputs(spark, data_dir)
-    catalog = inputs.table("table_catalog")
-    unread = disk.unread_tables(catalog, inputs.table("scan_log"), as_of)
-    return disk.reclaim_steps(catalog, unread, target_percent)
+    catalog, scans = inputs.table("table_catalog"), inputs.table("scan_log")
+    unused = disk.unused_work_tables(catalog, scans, since=as_of - unused_days * DAY)
+    unread = disk.unread_tables(catalog, scans, as_of)
+    return disk.reclaim_steps(catalog, unused, unread, target_percent)
 
 
 def disk_spill_by_job(spark: SparkSession, data_dir: str) -> DataFrame:

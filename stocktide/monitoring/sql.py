@@ -48,7 +48,11 @@ QUALIFY row_number() OVER (ORDER BY last_scan_time NULLS FIRST, size_gb DESC, ta
 RECLAIM_STEPS = f"""
 WITH options AS (
     SELECT node, table_id, table_name, sum(size_mb)::BIGINT AS freed_mb,
-           CASE WHEN regexp_matches(lower(table_name), 'temp|worktable|internal') THEN 'drop'
+           CASE WHEN list_has_any(regexp_split_to_array(lower(table_name), '[^a-z]'),
+                                  ['temp', 'worktable', 'internal'])
+                 AND table_id NOT IN (SELECT table_id FROM scan_log
+                                      WHERE greatest(starttime, endtime) >= '2025-06-17')
+                THEN 'drop'
                 WHEN table_id IN (SELECT table_id FROM ({_ALL_UNREAD})) THEN 'archive' END AS action
     FROM {_SLICES} SEMI JOIN {_USER_TABLES} USING (table_id) GROUP BY 1, 2, 3
 )
