@@ -20,7 +20,8 @@ def count_overlaps(spans: DataFrame, group: str, key: str, start: str, end: str)
     is returned as ``first_overlap``, and ties go to the least key.
 
     The spans' starts and ends are swept from late to early. A span overlaps those that end after
-    its start, less those that start no earlier than its end, and both are running counts.
+    its start, less those that start no earlier than its end, and both are running counts. Instants,
+    which end when they start, are counted apart, since they never overlap each other.
     """
     timed = spans.select(
         F.col(group).alias("group"),
@@ -36,19 +37,29 @@ def count_overlaps(spans: DataFrame, group: str, key: str, start: str, end: str)
     swept = late_to_early.with_totals_before(
         points,
         sums={
-            "later_ends": F.expr("int(start < end and is_end)"),
-            "later_starts": F.expr("int(start < end and not is_end)"),
+            "ends": F.expr("int(start < end and is_end)"),
+            "starts": F.expr("int(start < end and not is_end)"),
+            "instant_ends": F.expr("int(start = end and is_end)"),
+            "instant_starts": F.expr("int(start = end and not is_end)"),
+        },
+        minima={
+            "oldest": F.expr("if(is_end, struct(start, key), null)"),
+            "first_reversed": F.expr("if(is_end and start > end, start, null)"),
         },
-        minima={"oldest": F.expr("if(is_end, struct(start, key), null)")},
     )
+    has_reversed = not points.where("start > end").isEmpty()
+    swept = materialize(swept) if has_reversed else swept
+    with_spans = "if(is_end, -starts, ends - int(start < end))"
+    with_instants = "if(start < end, if(is_end, -instant_starts, instant_ends), 0)"
     findings = (
-        swept.where("start < end")
-        .selectExpr("key", "if(is_end, -later_starts, later_ends - 1) as overlaps")
+        swept.where("start <= end")
+        .selectExpr("key", f"{with_spans} + {with_instants} as overlaps")
         .unionByName(_earliest_candidates(swept), allowMissingColumns=True)
     )
-    if not points.where("start >= end").isEmpty():
-        enclosed = _enclosures(points.where("is_end"))
-        findings = findings.unionByName(enclosed, allowMissingColumns=True)
+    if has_reversed:
+        encloses, is_enclosed = "first_reversed < end", "start > end and oldest.start < end"
+        involved = swept.where("not is_end").where(f"{encloses} or ({is_enclosed})")
+        findings = findings.unionByName(_enclosures(involved), allowMissingColumns=True)
     return findings.groupBy(F.col("key").alias(key)).agg(
         F.zeroifnull(F.sum("overlaps")).alias("overlaps"),
         F.min("candidate")["key"].alias("first_overlap"),
@@ -73,18 +84,19 @@ def _earliest_candidates(swept: DataFrame) -> DataFrame:
 
 
 def _enclosures(spans: DataFrame) -> DataFrame:
-    """Overlaps with spans that don't end after they start, as coarse or skewed clocks produce.
+    """Overlaps with spans that end before they start, as skewed clocks produce.
 
-    Such an inner span overlaps just the regular, outer spans that strictly enclose it. Two lower
-    bounds first differ in exactly one bit, so pairs fall apart into cells by that bit and the bits
-    above it. Within a cell all outer spans start first, and counting is a sweep of upper bounds.
+    Such an inner span overlaps just the regular, outer spans that strictly enclose it, and only
+    spans that have such a partner are passed in. Two lower bounds first differ in exactly one bit,
+    so pairs fall apart into cells by that bit and the bits above it. Within a cell all outer spans
+    start first, and counting is a sweep of upper bounds.
     """
     cell = ["group", "bit", "prefix"]
     members = (
         spans.selectExpr(
             "group",
             "key",
-            "start >= end as is_inner",
+            "start > end as is_inner",
             f"least(start, end) + {_FAR_FUTURE} as low",
             "greatest(start, end) as high",
             "explode(sequence(0, 61)) as bit",

@@ -59,20 +59,23 @@ ColumnTest = RowTest | Unique
 def run_column_tests(
     rows: DataFrame, tests: Sequence[ColumnTest], per: str, parents: Mapping[str, DataFrame]
 ) -> Verdict:
-    """Run every test on the rows of each value of ``per``, and report passing tests too."""
+    """Run every test on the rows of each value of ``per``, and report passing tests too.
+
+    The tests that judge a row by itself share one pass with the first test of uniqueness.
+    """
     by_row = [test for test in tests if not isinstance(test, Unique)]
-    reports = [_repeated_values(rows, test, per) for test in tests if isinstance(test, Unique)]
-    if by_row:
-        reports.append(_failing_rows(rows, by_row, per, parents))
+    first, *further = [test for test in tests if isinstance(test, Unique)] or [None]
+    reports = [_count(_with_faults(rows, by_row, parents), by_row, first, per)]
+    reports += [_count(rows, [], test, per) for test in further]
     report = reduce(DataFrame.unionByName, reports).select(per, F.inline("outcomes"))
     return Verdict("column tests", report.withColumn("passed", F.col("failures") == 0), "passed")
 
 
-def _failing_rows(
-    rows: DataFrame, tests: Sequence[RowTest], per: str, parents: Mapping[str, DataFrame]
+def _with_faults(
+    rows: DataFrame, tests: Sequence[RowTest], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """All tests that judge a row by itself share one pass."""
-    joined, outcomes = rows, []
+    """Add a column per test, which is 1 where the row fails it."""
+    joined = rows
     for number, test in enumerate(tests):
         match test:
             case NotNull(column):
@@ -86,18 +89,24 @@ def _failing_rows(
                 fails = F.isnotnull(column) & F.isnull(found)
             case _:
                 raise TypeError(f"{test!r} is not a column test")
-        outcomes.append(_outcome(test, fails))
-    return joined.groupBy(per).agg(F.array(*outcomes).alias("outcomes"))
+        joined = joined.withColumn(f"_faults_{number}", fails.cast("int"))
+    return joined
 
 
-def _repeated_values(rows: DataFrame, test: Unique, per: str) -> DataFrame:
-    copies = rows.groupBy(per, *test.within, test.column).agg(F.count(test.column).alias("_copies"))
-    return copies.groupBy(per).agg(F.array(_outcome(test, F.col("_copies") > 1)).alias("outcomes"))
+def _count(rows: DataFrame, by_row: Sequence[RowTest], unique: Unique | None, per: str) -> DataFrame:
+    faults = [f"_faults_{number}" for number in range(len(by_row))]
+    outcomes = [_outcome(test, F.zeroifnull(F.sum(name))) for test, name in zip(by_row, faults)]
+    if unique:
+        sums = (F.sum(name).alias(name) for name in faults)
+        values = rows.groupBy(per, *unique.within, unique.column)
+        rows = values.agg(F.count(unique.column).alias("_copies"), *sums)
+        outcomes.append(_outcome(unique, F.count_if(F.col("_copies") > 1)))
+    return rows.groupBy(per).agg(F.array(*outcomes).alias("outcomes"))
 
 
-def _outcome(test: ColumnTest, fails: Column) -> Column:
+def _outcome(test: ColumnTest, failures: Column) -> Column:
     return F.struct(
         F.lit(test.name).alias("test_name"),
         F.lit(test.column).alias("column_name"),
-        F.count_if(fails).alias("failures"),
+        failures.alias("failures"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.text import parse_business_time, parse_id
 from stocktide.functions.times import MINUTE, elapsed, instant, interval_start, utc_date
+from stocktide.operators.repeats import repeats
 from stocktide.schemas import BUSINESS_COLUMNS
 from stocktide.sources.landing import SOURCE_SYSTEMS, Landing
 
@@ -17,11 +18,14 @@ _GRACE = 0.5
 
 
 def duplicate_ids(raw: DataFrame) -> DataFrame:
-    """Ids sent more than once, with how many different versions and on how many days."""
+    """Ids sent more than once, with how many different versions and on how many days.
+
+    The ids are counted by themselves first, so only the text of the repeated ones is shuffled.
+    """
     content = F.struct(*(name for name in BUSINESS_COLUMNS if name != "transaction_id"))
+    rows = raw.withColumn("transaction_id", parse_id(raw.transaction_id))
     return (
-        raw.withColumn("transaction_id", parse_id(raw.transaction_id))
-        .where("transaction_id is not null")
+        repeats(rows, "transaction_id")
         .groupBy("transaction_id")
         .agg(
             F.count("*").alias("copies"),
@@ -30,7 +34,6 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
             F.min("ingestion_timestamp").alias("first_ingested_at"),
             F.max("ingestion_timestamp").alias("last_ingested_at"),
         )
-        .where("copies > 1")
     )
 
 
@@ -59,8 +62,9 @@ def freshness(raw: DataFrame, as_of: datetime) -> DataFrame:
 def outages(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Each silence of a source system in which it missed a run; an ongoing one has no end.
 
-    No such silence fits into the shortest cadence, so a source is reduced to one row per interval
-    of that length before it is sorted.
+    A system that has never delivered has one silence, of which neither start nor length is known.
+    No silence fits into the shortest cadence, so a source is reduced to one row per interval of
+    that length before it is sorted.
     """
     cadences = {name: system.cadence for name, system in SOURCE_SYSTEMS.items()}
     source, moment, now = F.col("source_system"), F.col("ingestion_timestamp"), instant(as_of)
@@ -72,10 +76,12 @@ def outages(raw: DataFrame, as_of: datetime) -> DataFrame:
     next_run = F.lead("first_run").over(Window.partitionBy(source).orderBy("first_run"))
     minutes = elapsed("silent_from", F.coalesce("silent_until", now), MINUTE)
     usual = F.coalesce(*(F.when(source == name, span / MINUTE) for name, span in cadences.items()))
+    systems = raw.sparkSession.range(1).select(F.explode(F.lit(list(cadences))).alias("source_system"))
     return (
-        intervals.select(source, "silent_from", next_run.alias("silent_until"))
+        systems.join(intervals, "source_system", "left")
+        .select(source, "silent_from", next_run.alias("silent_until"))
         .withColumns({"silent_minutes": minutes, "missed_runs": F.floor(minutes / usual - _GRACE)})
-        .where("missed_runs > 0")
+        .where("missed_runs > 0 or silent_from is null")
     )
 
 

@@ -8,41 +8,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import utc_month
+from stocktide.operators.joins import with_keys_in
+from stocktide.operators.lineage import materialize
 from stocktide.quality.constraints import schema_differences
 from stocktide.quality.verdict import QualityError, Verdict
 
+# Each month's rows are compared in this many buckets, by their hash.
+_BUCKETS = 1024
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of whole rows. Spark's hash skips nulls, so it is also told which columns are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
 
 def checksum(columns: Sequence[str]) -> Column:
     """An aggregate over whole rows that ignores their order but not how often each occurs."""
-    # The hash skips nulls, so it is also told which columns are null.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-    return F.coalesce(F.sum(row_hash.cast("decimal(38,0)")), F.lit(0))
+    return F.coalesce(F.sum(row_hash(columns).cast("decimal(38,0)")), F.lit(0))
 
 
 def reconcile_fact(primary: DataFrame, restored: DataFrame) -> Verdict:
     """Compare two fact tables row for row and report the differences by month.
 
-    A lost row is only in the primary, a doubled one only in the copy, a changed one in both.
-    Both tables go through one shuffle on whole rows, which has no hot key and needs no join.
-    Raises ``QualityError`` if the schemas differ.
+    A lost row is only in the primary, a doubled one only in the copy, a changed one in both. Counts
+    and checksums are compared per bucket first, and only the rows of buckets that differ are
+    shuffled. Raises ``QualityError`` if the schemas differ.
     """
     if differences := schema_differences(primary.schema, restored.schema):
         raise QualityError(f"the restored table has another schema: {'; '.join(differences)}")
-    both = primary.withColumn("_is_primary", F.lit(True)).unionByName(
-        restored.withColumn("_is_primary", F.lit(False))
+    both = primary.withColumn("_side", F.lit(1)).unionByName(restored.withColumn("_side", F.lit(-1)))
+    side, hashed, bucket = F.col("_side"), row_hash(primary.columns), ["month", "_bucket"]
+    rows = both.withColumns(
+        {"month": utc_month("transaction_timestamp"), "_bucket": F.pmod(hashed, _BUCKETS)}
     )
-    copies = both.groupBy(*primary.columns).agg(
-        F.count_if("_is_primary").alias("here"), F.count_if(~F.col("_is_primary")).alias("there")
+    buckets = materialize(
+        rows.groupBy(*bucket).agg(
+            F.count_if(side > 0).alias("primary_rows"),
+            F.count_if(side < 0).alias("restored_rows"),
+            F.sum(F.when(side > 0, F.col("quantity")).otherwise(0)).alias("primary_quantity"),
+            F.sum(F.when(side < 0, F.col("quantity")).otherwise(0)).alias("restored_quantity"),
+            F.sum(hashed.cast("decimal(20,0)") * side).alias("imbalance"),
+        )
     )
+    differing = buckets.where("primary_rows != restored_rows or imbalance != 0").select(*bucket)
+    suspects = with_keys_in(rows, materialize(differing), bucket)
+    surplus = suspects.groupBy("month", *primary.columns).agg(F.sum(side).alias("surplus"))
     report = (
-        copies.groupBy(utc_month("transaction_timestamp").alias("month"))
+        buckets.unionByName(surplus.select("month", "surplus"), allowMissingColumns=True)
+        .groupBy("month")
         .agg(
-            F.sum(copies.here).alias("primary_rows"),
-            F.sum(copies.there).alias("restored_rows"),
-            F.sum(copies.here * copies.quantity).cast("decimal(28,2)").alias("primary_quantity"),
-            F.sum(copies.there * copies.quantity).cast("decimal(28,2)").alias("restored_quantity"),
-            F.sum(F.greatest(copies.here - copies.there, F.lit(0))).alias("only_in_primary"),
-            F.sum(F.greatest(copies.there - copies.here, F.lit(0))).alias("only_in_restored"),
+            F.sum("primary_rows").alias("primary_rows"),
+            F.sum("restored_rows").alias("restored_rows"),
+            F.sum("primary_quantity").cast("decimal(28,2)").alias("primary_quantity"),
+            F.sum("restored_quantity").cast("decimal(28,2)").alias("restored_quantity"),
+            F.expr("sum(greatest(surplus, 0)) as only_in_primary"),
+            F.expr("sum(greatest(-surplus, 0)) as only_in_restored"),
         )
         .withColumn("intact", F.expr("only_in_primary = 0 and only_in_restored = 0"))
     )

@@ -108,12 +108,13 @@ SELECT * FROM (
            lead(run) OVER (PARTITION BY source_system ORDER BY run) AS silent_until,
            (epoch_us(ifnull(silent_until, '2025-07-01')) - epoch_us(run)) / 6e7 AS silent_minutes,
            round(silent_minutes / minutes)::BIGINT - 1 AS missed_runs
-    FROM (SELECT DISTINCT source_system, ingestion_timestamp AS run FROM inventory_raw)
-    JOIN (VALUES ('wms', 15), ('ecommerce', 60), ('erp', 1440)) cadence(source_system, minutes)
-         USING (source_system)
-    WHERE run <= '2025-07-01'
+    FROM (VALUES ('wms', 15), ('ecommerce', 60), ('erp', 1440)) cadence(source_system, minutes)
+    LEFT JOIN (
+        SELECT DISTINCT source_system, ingestion_timestamp AS run FROM inventory_raw
+        WHERE run <= '2025-07-01'
+    ) USING (source_system)
 )
-WHERE missed_runs > 0
+WHERE missed_runs > 0 OR silent_from IS NULL
 """
 
 SCHEMA_DRIFT = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.inventory import value_at_cost
 from stocktide.functions.times import utc_month
 from stocktide.operators.joins import fits_broadcast
+from stocktide.operators.repeats import repeats
 
 # Booked values have four decimal places, so rounding explains a difference up to this.
 BOOKING_TOLERANCE = Decimal("0.00005")
@@ -20,11 +21,11 @@ def repeated_keys(rows: DataFrame, column_name: str, key: Column | None = None)
 
     ``versions`` is 1 where the rows are plain copies, and more where they conflict.
     """
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    keyed = rows.withColumn("key_value", F.col(column_name) if key is None else key)
+    versions = repeats(keyed, "key_value").groupBy(*keyed.columns).agg(F.count("*").alias("_copies"))
     return (
-        versions.groupBy((F.col(column_name) if key is None else key).alias("key_value"))
+        versions.groupBy("key_value")
         .agg(F.sum("_copies").alias("copies"), F.count("*").alias("versions"))
-        .where("copies > 1")
         .select(
             F.lit(column_name).alias("column_name"),
             F.col("key_value").cast("string"),

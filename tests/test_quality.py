@@ -74,12 +74,16 @@ def test_doubled_and_mislabelled_snapshot_rows_are_found(awkward):
     ]
 
 
-def test_run_is_missed_from_half_a_cadence_late():
+def test_run_is_missed_from_half_a_cadence_late_and_a_mute_source_is_reported():
     runs = [("wms", f"2025-06-30 {clock}") for clock in ("08:00:01", "08:22:30", "08:45", "11:00")]
     raw = frame("source_system string, ingestion_timestamp timestamp", runs)
     found = outages(raw, utc("2025-06-30 10:00")).withColumn("ended", F.isnotnull("silent_until"))
-    shown = tuples(found, "silent_minutes", "missed_runs", "ended")
-    assert shown == [(22.5, 1, True), (75, 4, False)]
+    assert tuples(found, "source_system", "silent_minutes", "missed_runs", "ended") == [
+        ("ecommerce", None, None, False),
+        ("erp", None, None, False),
+        ("wms", 22.5, 1, True),
+        ("wms", 75, 4, False),
+    ]
 
 
 def test_declared_rules_of_the_star_schema(spark, awkward_dir, sample_dir):
