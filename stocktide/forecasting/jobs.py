@@ -10,17 +10,23 @@ from stocktide.forecasting import demand, stockouts
 from stocktide.functions.times import DAY, Months
 from stocktide.layers.gold import last_reported_day
 from stocktide.sources.inputs import REPORT_DAY, Inputs
+from stocktide.warehouse import Warehouse
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, *, last_month: date = REPORT_DAY, months: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    last_month: date = REPORT_DAY,
+    months: int = 6,
 ) -> DataFrame:
     """Forecast each category's monthly sales for a period from the sales before it.
 
     The period ends with ``last_month``. Nothing from within it affects the forecast, so the actual
     sales beside it are a fair test.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Warehouse(spark, data_dir, store)
     sold = demand.monthly_demand(inputs.fact, inputs.products)
     return demand.backtest(sold, Months(last_month, months))
 
@@ -35,7 +41,8 @@ def stockout_prediction(
     """Predict which products run out after a day, by default the last whose outcome is known.
 
     Returns a probability for each warehouse and product in stock on that day, learnt only from
-    reports up to it, and whether it did run out.
+    reports up to it, and whether it did run out. If those reports lack one of the two outcomes, a
+    rule of thumb stands in for the model, and the job says so with an ``UntrainedModelWarning``.
     """
     positions = Inputs(spark, data_dir).positions
     day = day or (last_reported_day(positions) or REPORT_DAY) - horizon_days * DAY

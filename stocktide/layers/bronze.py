@@ -7,7 +7,7 @@ partition and history is never rewritten. Repeats and event dates are the cleane
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 from functools import reduce
 from uuid import uuid4
@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import instant, utc_date
+from stocktide.operators.layout import consolidate
 from stocktide.operators.merge import unseen_rows
-from stocktide.operators.micro_batches import start_batches
+from stocktide.operators.micro_batches import run_batches
 from stocktide.schemas import BUSINESS_TEXT
-from stocktide.sources.landing import SOURCE_SYSTEMS, Landing
+from stocktide.sources.landing import SOURCE_SYSTEMS, Landing, file_format
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 
@@ -34,7 +35,7 @@ _PARTITIONS = ("year", "month", "day")
 
 
 class RawLayer:
-    """One table per source system, and a register of the files that ``ingest_new`` has taken."""
+    """One table per source system, and a register of the files that have been taken."""
 
     def __init__(self, store: Store) -> None:
         self._store = store.section("bronze")
@@ -57,47 +58,35 @@ class RawLayer:
         def added(system: str) -> DataFrame:
             table = self.tables[system]
             before, after = table.version(start.get(system, 0)), table.version(end[system])
-            return table.read_files(set(after.files).difference(before.files))
+            return table.read_folders(set(after.folders).difference(before.folders))
 
         return _dated(map(added, self.tables))
 
-    def ingest(
+    def ingest(self, landing: Landing, source_system: str, ingested_at: Column | None = None) -> None:
+        """Like ``ingest_new`` for one system. Raises ``ValueError`` if the system is unknown."""
+        file_format(source_system)
+        self.ingest_new(landing, ingested_at, [source_system])
+
+    def ingest_new(
         self,
         landing: Landing,
-        source_system: str,
         ingested_at: Column | None = None,
-        progress: Progress | None = None,
+        systems: Sequence[str] = tuple(SOURCE_SYSTEMS),
+        max_batches: int | None = None,
     ) -> None:
-        """Append all of one system's landed files as one batch, stamped by default with now.
+        """One run: take the files that no earlier run has taken, stamped by default with now.
 
-        Raises ``ValueError`` for an unknown system. After a failed read or write nothing of the
-        batch is visible, and the error goes to the caller.
+        After a failed read or write nothing of that system's batch is visible, and the error goes
+        to the caller.
         """
-        batch_id = str(uuid4())
-        if ingested_at is None:
-            ingested_at = instant(datetime.now(timezone.utc))
-        try:
-            stamped = _stamp(landing.records(source_system), source_system, batch_id, ingested_at)
-            self.tables[source_system].append(stamped, progress)
-        except Exception:
-            log.error("batch %s of %s was not ingested", batch_id, source_system)
-            raise
-        log.info("ingested batch %s of %s", batch_id, source_system)
-
-    def ingest_new(self, landing: Landing, ingested_at: Column | None = None) -> None:
-        """One scheduled run: take the files of all systems that no earlier run has taken."""
-
-        def take(arrivals: DataFrame, batch: Progress) -> None:
-            with unseen_rows(self.register, arrivals, self.register.schema.names) as new:
-                files, systems = _each_file_once(new)
-                narrowed = landing.only(files)
-                for system in systems:
-                    self.ingest(narrowed, system, ingested_at, batch)
-                # Written last, so that a batch that failed halfway finds the same files new again.
-                self.register.append(files, batch)
-
-        known = landing.arrivals().where(F.col("source_system").isin(*SOURCE_SYSTEMS))
-        start_batches(known, take, self._store.path("checkpoint")).awaitTermination()
+        arrivals = landing.arrivals().where(F.col("source_system").isin(*systems))
+        if not arrivals.isStreaming:
+            self._take(landing, arrivals, ingested_at)
+            return
+        checkpoint = self._store.path(f"checkpoints/{'-'.join(sorted(systems))}")
+        run_batches(
+            arrivals, lambda new, _: self._take(landing, new, ingested_at), checkpoint, max_batches
+        )
 
     def file_audit(self) -> DataFrame:
         """For each registered file, how many records the layer holds and from how many batches."""
@@ -111,6 +100,37 @@ class RawLayer:
         )
         return self.register.read().join(stored, ["file_name", "source_system"], "left").fillna(0)
 
+    def _take(self, landing: Landing, arrivals: DataFrame, ingested_at: Column | None) -> None:
+        self._complete_register()
+        with unseen_rows(self.register, arrivals, self.register.schema.names) as new:
+            files, systems = _each_file_once(new)
+            narrowed = landing.only(files)
+            for system in systems:
+                self._append(narrowed, system, ingested_at)
+            if systems:
+                self.register.append(files, self.position())
+                consolidate(self.register, lambda names: names.sortWithinPartitions("file_name"))
+
+    def _complete_register(self) -> None:
+        """Register the files of a run that stopped after it had stored their records."""
+        registered, position = self.register.current().progress, self.position()
+        if any(position[system] > registered.get(system, 0) for system in position):
+            records = self.added_between(registered, position)
+            files = records.selectExpr("source_file as file_name", "source_system").distinct()
+            self.register.append(files, position)
+
+    def _append(self, landing: Landing, source_system: str, ingested_at: Column | None) -> None:
+        batch_id = str(uuid4())
+        if ingested_at is None:
+            ingested_at = instant(datetime.now(timezone.utc))
+        try:
+            stamped = _stamp(landing.records(source_system), source_system, batch_id, ingested_at)
+            self.tables[source_system].append(stamped)
+        except Exception:
+            log.error("batch %s of %s was not ingested", batch_id, source_system)
+            raise
+        log.info("ingested batch %s of %s", batch_id, source_system)
+
 
 def _each_file_once(arrivals: DataFrame) -> tuple[DataFrame, list[str]]:
     """The distinct files and their systems. Contents are shuffled only if a name does repeat."""

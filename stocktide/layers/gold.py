@@ -18,7 +18,8 @@ from stocktide.functions.inventory import (
     sales_rate_totals,
     value_at_cost,
 )
-from stocktide.functions.times import Days, utc_date
+from stocktide.functions.times import DAY, Days, utc_date
+from stocktide.operators.layout import by_partition
 from stocktide.operators.merge import replace_days, replace_where
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
@@ -60,15 +61,22 @@ def snapshot_from_positions(positions: DataFrame) -> DataFrame:
     return _with_supply(reported_stock(positions))
 
 
-def snapshot_from_movements(transactions: DataFrame, first_day: date | None = None) -> DataFrame:
+def snapshot_from_movements(
+    transactions: DataFrame, first_day: date | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
     """The daily snapshot from transactions alone, for the days on which a product moved.
 
     Transactions are reduced to days first, so a window holds one row per day however busy its
     product is. All history up to a week before ``first_day`` is reduced to a single opening row.
+    If the snapshot of the ``earlier`` days is given, that row is its last balance, and the older
+    transactions are not read.
     """
     day = utc_date("transaction_timestamp")
     if first_day:
-        day = F.greatest(day, F.date_sub(F.lit(first_day), SALES_RATE_DAYS))
+        opening_day = F.date_sub(F.lit(first_day), SALES_RATE_DAYS)
+        day = F.greatest(day, opening_day)
+        if earlier is not None:
+            transactions = _with_opening_stock(transactions, earlier, opening_day)
     daily = transactions.groupBy(day.alias("snapshot_date"), *PAIR).agg(
         F.sum(movement()).alias("moved"),
         F.sum(F.when(is_sale(), F.col("quantity")).otherwise(0)).alias("sold"),
@@ -93,7 +101,12 @@ class BusinessLayer:
     def __init__(self, store: Store) -> None:
         exact = _SNAPSHOT.format(value_type="decimal(38,6)")
         self.reported = store.table("gold/daily_snapshot", exact, ["snapshot_date"])
-        self.derived = store.table("gold/movement_snapshot", _SNAPSHOT.format(value_type="double"))
+        by_month = f"{_SNAPSHOT.format(value_type='double')}, month date"
+        self.derived = store.table("gold/movement_snapshot", by_month, ["month"])
+
+    def read_derived(self) -> DataFrame:
+        """The snapshot from transactions."""
+        return self.derived.read().drop("month")
 
     def rebuild_reported(self, positions: DataFrame, days: Days) -> None:
         """Rebuild one date or a range of them, and leave the other dates as they are."""
@@ -101,13 +114,36 @@ class BusinessLayer:
         replace_days(self.reported, days, snapshot, *PAIR)
 
     def rebuild_derived(
-        self, transactions: DataFrame, first_day: date | None, progress: Progress | None = None
+        self,
+        transactions: DataFrame,
+        first_day: date | None,
+        progress: Progress | None = None,
+        earlier_days_hold: bool = False,
     ) -> None:
-        """Rebuild all dates from ``first_day`` on, since a change moves every balance after it."""
-        snapshot = snapshot_from_movements(transactions, first_day)
+        """Rebuild all dates from ``first_day`` on, since a change moves every balance after it.
+
+        Earlier months are not touched. If the caller knows that nothing before ``first_day`` has
+        changed, the stock opens from their stored balances.
+        """
+        earlier = self.read_derived() if earlier_days_hold else None
+        snapshot = snapshot_from_movements(transactions, first_day, earlier)
+        dated = snapshot.withColumn("month", F.trunc("snapshot_date", "month"))
         rebuilt = Days(first_day).include("snapshot_date")
-        by_date = snapshot.sortWithinPartitions("snapshot_date")
-        replace_where(self.derived, rebuilt, by_date, progress)
+        rebuilt &= Days(first_day and first_day.replace(day=1)).include("month")
+        replace_where(self.derived, rebuilt, by_partition(dated, "month", "snapshot_date"), progress)
+
+
+def _with_opening_stock(transactions: DataFrame, snapshot: DataFrame, day: Column) -> DataFrame:
+    """The transactions after a day, and one per product that brings in its stock at that day."""
+    midnight = F.unix_date(day).cast("long") * int(DAY.total_seconds())
+    balances = snapshot.where(F.col("snapshot_date") <= day).groupBy(*PAIR)
+    opening = balances.agg(
+        F.max_by("total_quantity", "snapshot_date").alias("quantity"),
+        F.timestamp_seconds(midnight).alias("transaction_timestamp"),
+    )
+    next_day = F.timestamp_seconds(midnight + int(DAY.total_seconds()))
+    later = transactions.where(F.col("transaction_timestamp") >= next_day)
+    return later.unionByName(opening, allowMissingColumns=True)
 
 
 def _with_supply(stock: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Ready-made jobs that build the batch layers from a folder of input tables."""
+"""Ready-made jobs that build the batch layers from a folder of input tables.
+
+Jobs that share a ``store`` build on each other: cleaning takes in what was ingested there, and the
+snapshots what was appended to the fact. Files are ingested from the table ``landing_files``, or
+from ``<landing_dir>/<source system>/`` if that is given, and never twice.
+"""
 
 from __future__ import annotations
 
@@ -14,60 +19,62 @@ from stocktide.layers.dates import date_dimension
 from stocktide.layers.gold import BusinessLayer
 from stocktide.layers.suppliers import supplier_dimension
 from stocktide.plans.loads import in_loads
-from stocktide.sources.feeds import Replay
-from stocktide.sources.inputs import REPORT_TIME, Inputs
-from stocktide.sources.landing import LandingTable
+from stocktide.sources.inputs import REPORT_TIME
 from stocktide.sources.topics import DELIVERIES, events
-from stocktide.storage.store import Store
 from stocktide.streaming.deliveries import finished_deliveries
+from stocktide.warehouse import Warehouse
 
 
-def bronze_ingest_wms(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def bronze_ingest_wms(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Append the warehouse system's JSON files to the raw layer, keeping corrupt lines.
 
     Each line becomes a row of unchanged text, stamped with its file, batch and time of ingestion,
     so that every later layer can be audited and rebuilt. Returns the system's stored rows.
     """
-    return _ingest(spark, data_dir, store, "wms")
+    return _ingest(Warehouse(spark, data_dir, store), landing_dir, "wms")
 
 
 def bronze_ingest_ecommerce(
-    spark: SparkSession, data_dir: str, *, store: str | None = None
+    spark: SparkSession, data_dir: str, *, store: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Append the shop's CSV files to the raw layer, each read by its own header.
 
     Columns may come in any order. Empty and missing fields are null and surplus ones are ignored;
     nothing else is changed. Returns the system's stored rows.
     """
-    return _ingest(spark, data_dir, store, "ecommerce").drop("corrupt_record")
+    return _ingest(Warehouse(spark, data_dir, store), landing_dir, "ecommerce").drop("corrupt_record")
 
 
-def bronze_ingest_erp(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def bronze_ingest_erp(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Append the ERP system's typed Parquet rows to the raw layer as text.
 
     As text they go through the same cleaning as those of the other systems. Returns the system's
     stored rows.
     """
-    return _ingest(spark, data_dir, store, "erp").drop("corrupt_record")
+    return _ingest(Warehouse(spark, data_dir, store), landing_dir, "erp").drop("corrupt_record")
 
 
 def bronze_ingest_resume(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    landing_dir: str | None = None,
+    runs: int = 2,
 ) -> DataFrame:
     """Ingest each new file of all source systems exactly once, across runs and restarts.
 
-    The files are worked off in ``runs`` runs with a restart between them; a schedule passes 1,
-    which reads them where they lie. Returns one row per file with the records and batches stored
-    for it.
+    The files are worked off in ``runs`` runs, of which all but the last stop after one micro-batch;
+    a schedule passes 1. Returns one row per file with the records and batches stored for it.
     """
-    folder = Store(spark, store)
-    inputs, raw = Inputs(spark, data_dir), RawLayer(folder)
-    if runs == 1:
-        raw.ingest_new(LandingTable(inputs.stream("landing_files")))
-    else:
-        replay = Replay(inputs.table("landing_files"), folder.path("inbox/files"))
-        for _ in replay.deliver(runs):
-            raw.ingest_new(LandingTable(replay.stream()))
+    inputs = Warehouse(spark, data_dir, store)
+    raw = RawLayer(inputs.store)
+    for max_batches in [1] * (runs - 1) + [None]:
+        raw.ingest_new(inputs.landing(landing_dir), max_batches=max_batches)
     return raw.file_audit()
 
 
@@ -84,8 +91,8 @@ def silver_transactions(
     Unreadable values become null, and faulty rows are flagged but kept. Of a day's rows with one
     id, the last ingested stays. Only the days of the range are read, replaced and returned.
     """
-    inputs = Inputs(spark, data_dir)
-    layer = silver.CleanedLayer(Store(spark, store))
+    inputs = Warehouse(spark, data_dir, store)
+    layer = silver.CleanedLayer(inputs.store)
     return layer.clean_days(inputs.raw, inputs.warehouses, Days(first_day, last_day))
 
 
@@ -97,8 +104,8 @@ def silver_merge(
     The row ingested last wins, so late corrections take effect and repeats across days collapse.
     Neither the order of the loads nor a repeated load changes the table, which is returned.
     """
-    inputs = Inputs(spark, data_dir)
-    layer = silver.CleanedLayer(Store(spark, store))
+    inputs = Warehouse(spark, data_dir, store)
+    layer = silver.CleanedLayer(inputs.store)
     for days in in_loads(silver.ingestion_days(inputs.raw), loads):
         load = inputs.raw.where(Days(days[0], days[-1]).include("ingestion_date"))
         layer.clean_and_merge(load, inputs.warehouses)
@@ -112,9 +119,9 @@ def star_fact_conform(spark: SparkSession, data_dir: str, *, store: str | None =
     within the fact's lengths and precisions. The transactions are those that ``silver_merge`` has
     stored, or else the raw ones, cleaned in the same way. Returns the staged rows.
     """
-    inputs, folder = Inputs(spark, data_dir), Store(spark, store)
-    merged, staging = silver.CleanedLayer(folder).merged, star.Staging(folder)
-    if merged.exists():
+    inputs = Warehouse(spark, data_dir, store)
+    merged, staging = silver.CleanedLayer(inputs.store).merged, star.Staging(inputs.store)
+    if merged.log.exists():
         staging.fill(merged.read(), inputs.products)
     else:
         staging.fill(silver.clean_across_days(inputs.raw, inputs.warehouses), inputs.products)
@@ -130,12 +137,11 @@ def fact_staging_append(
     lose nor double a transaction. It is made ``runs`` times; only the first finds anything to add.
     Returns the whole fact table.
     """
-    folder = Store(spark, store)
-    staged = star_fact_conform(spark, data_dir, store=folder.root)
-    fact = star.fact_table(folder, Inputs(spark, data_dir).fact)
+    inputs = Warehouse(spark, data_dir, store)
+    staged = star_fact_conform(spark, data_dir, store=inputs.store.root)
     for _ in range(runs):
-        star.append_staged(fact, staged)
-    return fact.read()
+        star.append_staged(inputs.stored_fact(), staged)
+    return inputs.fact
 
 
 def dim_date(
@@ -150,8 +156,9 @@ def dim_date(
 
     A fiscal year is named after the calendar year in which it ends. Returns one row per day.
     """
-    table = Store(spark, store).table("star/dim_date", schemas.DATES)
-    table.overwrite(date_dimension(Inputs(spark, data_dir).fact, fiscal_start_month, holidays))
+    inputs = Warehouse(spark, data_dir, store)
+    table = inputs.store.table("star/dim_date", schemas.DATES)
+    table.overwrite(date_dimension(inputs.fact, fiscal_start_month, holidays))
     return table.read()
 
 
@@ -169,10 +176,10 @@ def dim_suppliers(
     follows the share of deliveries that came in full. A supplier is inactive after ``idle_days``
     without a transaction. No source states a country, so that is Unknown.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Warehouse(spark, data_dir, store)
     deliveries = finished_deliveries(events(inputs.records, DELIVERIES))
     suppliers = supplier_dimension(inputs.products, inputs.fact, deliveries, as_of, idle_days * DAY)
-    table = Store(spark, store).table("star/dim_suppliers", schemas.SUPPLIERS)
+    table = inputs.store.table("star/dim_suppliers", schemas.SUPPLIERS)
     table.overwrite(suppliers)
     return table.read()
 
@@ -190,8 +197,9 @@ def gold_daily_snapshot(
     Stock for under seven days must be reordered, and under three is at high risk. Only the dates of
     the range are rebuilt. Returns the stored table: one row per date, warehouse and product.
     """
-    layer = BusinessLayer(Store(spark, store))
-    layer.rebuild_reported(Inputs(spark, data_dir).positions, Days(first_day, last_day))
+    inputs = Warehouse(spark, data_dir, store)
+    layer = BusinessLayer(inputs.store)
+    layer.rebuild_reported(inputs.positions, Days(first_day, last_day))
     return layer.reported.read()
 
 
@@ -203,12 +211,13 @@ def gold_snapshot_from_movements(
     It needs no reports from the sites. Dates before ``first_day`` are left as they are. Returns the
     stored table: one row per warehouse, product and day on which that product moved there.
     """
-    layer = BusinessLayer(Store(spark, store))
-    layer.rebuild_derived(Inputs(spark, data_dir).fact, first_day)
-    return layer.derived.read()
+    inputs = Warehouse(spark, data_dir, store)
+    layer = BusinessLayer(inputs.store)
+    layer.rebuild_derived(inputs.fact, first_day)
+    return layer.read_derived()
 
 
-def _ingest(spark: SparkSession, data_dir: str, store: str | None, source_system: str) -> DataFrame:
-    raw = RawLayer(Store(spark, store))
-    raw.ingest(LandingTable(Inputs(spark, data_dir).table("landing_files")), source_system)
+def _ingest(inputs: Warehouse, landing_dir: str | None, source_system: str) -> DataFrame:
+    raw = RawLayer(inputs.store)
+    raw.ingest(inputs.landing(landing_dir, streamed=False), source_system)
     return raw.read([source_system])

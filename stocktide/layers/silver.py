@@ -15,7 +15,8 @@ from stocktide.functions.text import parse_amount, parse_business_time, parse_id
 from stocktide.functions.times import Days
 from stocktide.operators.folds import latest_per_key
 from stocktide.operators.joins import lookup
-from stocktide.operators.merge import merge, merge_folded, replace_days
+from stocktide.operators.keyed import FoldedTable
+from stocktide.operators.merge import replace_days
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 
@@ -74,7 +75,7 @@ class CleanedLayer:
 
     def __init__(self, store: Store) -> None:
         self.daily = store.table("silver/daily_transactions", CLEANED, ["ingestion_date"])
-        self.merged = store.table("silver/transactions", CLEANED)
+        self.merged = FoldedTable(store.table("silver/transactions", CLEANED), _ID, _last_ingested)
 
     def clean_days(self, raw: DataFrame, warehouses: DataFrame, days: Days) -> DataFrame:
         """Clean one run date or several, reading and replacing only those; returns their rows."""
@@ -84,11 +85,11 @@ class CleanedLayer:
 
     def merge_load(self, cleaned: DataFrame, progress: Progress | None = None) -> None:
         """Upsert a load by transaction id. Loads may come in any order, and more than once."""
-        merge(self.merged, cleaned, _ID, _last_ingested, progress)
+        self.merged.merge(cleaned, progress)
 
     def clean_and_merge(self, raw: DataFrame, warehouses: DataFrame) -> None:
         """Like ``merge_load`` straight from raw rows, for when the daily table is not wanted."""
-        merge_folded(self.merged, clean_across_days(raw, warehouses), _ID, _last_ingested)
+        self.merged.merge_folded(clean_across_days(raw, warehouses))
 
 
 def _clean(raw: DataFrame, warehouses: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -103,19 +103,25 @@ CLEANED_PER_DAY = cleaned("inventory_raw", "ingestion_date, transaction_id")
 
 CLEANED_AND_MERGED = cleaned("inventory_raw", "transaction_id")
 
-STAGED_FACT_ROWS = f"""
-SELECT * FROM (
-    SELECT transaction_id, transaction_timestamp, warehouse_id, product_id, cleaned.sku,
-           supplier_id, transaction_type, quantity,
-           try_cast(unit_price AS DECIMAL(18,4)) AS unit_cost,
-           try_cast(quantity::DECIMAL(19,2) * unit_price AS DECIMAL(18,4)) AS total_value,
-           source_system
-    FROM ({CLEANED_AND_MERGED}) cleaned JOIN dim_products USING (product_id)
-    WHERE NOT is_invalid_warehouse_id
-)
-WHERE COLUMNS(*) IS NOT NULL
-  AND length(sku) <= 50 AND length(transaction_type) <= 20 AND length(source_system) <= 30
-"""
+
+def staged(merged: str) -> str:
+    """A query for the fact rows that a query for cleaned transactions gives."""
+    return f"""
+    SELECT * FROM (
+        SELECT transaction_id, transaction_timestamp, warehouse_id, product_id, cleaned.sku,
+               supplier_id, transaction_type, quantity,
+               try_cast(unit_price AS DECIMAL(18,4)) AS unit_cost,
+               try_cast(quantity::DECIMAL(19,2) * unit_price AS DECIMAL(18,4)) AS total_value,
+               source_system
+        FROM ({merged}) cleaned JOIN dim_products USING (product_id)
+        WHERE NOT is_invalid_warehouse_id
+    )
+    WHERE COLUMNS(*) IS NOT NULL
+      AND length(sku) <= 50 AND length(transaction_type) <= 20 AND length(source_system) <= 30
+    """
+
+
+STAGED_FACT_ROWS = staged(CLEANED_AND_MERGED)
 
 FACT_AFTER_APPEND = f"""
 FROM fact_inventory_transactions

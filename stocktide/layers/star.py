@@ -3,35 +3,38 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.layers.silver import CLEANED
+from stocktide.maintenance.tiering import TieredFact
 from stocktide.operators.folds import latest_per_key
-from stocktide.operators.joins import lookup
+from stocktide.operators.joins import lookup, with_keys_in, without_keys_in
 from stocktide.operators.layout import clustered
 from stocktide.operators.lineage import cached
-from stocktide.operators.merge import unseen_rows
+from stocktide.operators.merge import within_range_of
 from stocktide.schemas import FACT, FACT_STAGING, STAR_SCHEMA, TEXT_LIMITS
+from stocktide.storage.files import FileSystem
 from stocktide.storage.locking import WritePolicy, write_exclusively
 from stocktide.storage.store import Store
-from stocktide.storage.table import Table, files_behind
+from stocktide.storage.table import Progress, Table
 
 log = logging.getLogger(__name__)
 
 FACT_NAME = "fact_inventory_transactions"
 
 
-def fact_table(store: Store, initial: DataFrame | None = None) -> Table:
-    """The stored fact table. A new one starts as a copy of the Parquet scan ``initial``.
+def fact_table(store: Store, initial: Sequence[str] | None = None) -> Table:
+    """The stored fact table. A new one starts as a copy of the Parquet folders ``initial``.
 
-    The copy shares the files of the original, which no job ever alters.
+    The copy shares the folders of the original, which no job ever alters.
     """
     table = store.table(f"star/{FACT_NAME}", FACT)
     if initial is not None and not table.exists():
-        table.point_to(files_behind(initial))
+        table.point_to([FileSystem(store.spark, path).qualified(path) for path in initial])
     return table
 
 
@@ -75,29 +78,62 @@ class Staging:
         self.accepted = store.table("star/staging", FACT_STAGING)
         self.rejected = store.table("star/rejects", f"{CLEANED}, reject_reason string not null")
 
-    def fill(self, cleaned: DataFrame, products: DataFrame) -> None:
-        """Replace both tables; each cleaned transaction ends up in exactly one."""
+    def fill(
+        self,
+        cleaned: DataFrame,
+        products: DataFrame,
+        progress: Progress | None = None,
+        load: Callable[[DataFrame], object] | None = None,
+    ) -> None:
+        """Replace both tables; each cleaned transaction ends up in exactly one.
+
+        ``load`` gets the accepted rows. The rejected ones, with ``progress``, are stored only after
+        it has returned, so a run that stops before that can be made again from its start.
+        """
         with cached(conform(cleaned, products)) as judged:
-            self.rejected.overwrite(judged.where("reject_reason is not null"))
             self.accepted.overwrite(judged.where("reject_reason is null"))
+            if load:
+                load(self.accepted.read())
+            self.rejected.overwrite(judged.where("reject_reason is not null"), progress)
 
 
-def append_staged(fact: Table, staged: DataFrame, policy: WritePolicy = WritePolicy()) -> int:
-    """Append, as the next batch, the staged transactions that the fact lacks; returns how many.
+def unknown_to(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose transaction id the history lacks. The rows are read three times."""
+    key = ["transaction_id"]
+    candidates = history.where(within_range_of(rows, *key)).select(*key).distinct()
+    return without_keys_in(rows, with_keys_in(candidates, rows, key), key)
 
-    The append is published only on the version it was checked against, so neither a retry nor a
-    competing writer can lose or double a transaction.
+
+def append_batch(
+    fact: TieredFact,
+    new_rows: Callable[[DataFrame], DataFrame],
+    progress: Progress | None = None,
+    policy: WritePolicy = WritePolicy(),
+) -> int:
+    """Append, as the next batch, what ``new_rows`` finds new to the history; returns how many.
+
+    The history includes the archive. The append is published only on the version it was checked
+    against, so neither a retry nor a competing writer can lose or double a transaction.
     """
-    candidates = latest_per_key(staged, ["transaction_id"], ["transaction_timestamp"])
 
     def attempt() -> int:
-        base = fact.current()
-        with unseen_rows(fact, candidates, ["transaction_id"], base) as new:
+        base = fact.hot.current()
+        if base.covers(progress):
+            return 0
+        history = fact.read(base)
+        with cached(new_rows(history)) as new:
             if appended := new.count():
-                last_batch = fact.read(base).agg(F.max("batch_id")).first()[0] or 0
+                last_batch = history.agg(F.max("batch_id")).first()[0] or 0
                 batch = new.withColumn("batch_id", F.lit(last_batch + 1))
-                fact.publish(base, fact.write_files(clustered(batch, "transaction_timestamp")))
-        log.info("appended %d transactions to %s", appended, fact.root)
+                written = fact.hot.write(clustered(batch, "transaction_timestamp"))
+                fact.hot.publish(base, written, progress=progress)
+        log.info("appended %d transactions to %s", appended, fact.hot.root)
         return appended
 
-    return write_exclusively(fact, attempt, policy)
+    return write_exclusively(fact.hot, attempt, policy)
+
+
+def append_staged(fact: TieredFact, staged: DataFrame, policy: WritePolicy = WritePolicy()) -> int:
+    """Append the staged transactions whose ids the fact lacks, one row per id; returns how many."""
+    with cached(latest_per_key(staged, ["transaction_id"], ["transaction_timestamp"])) as rows:
+        return append_batch(fact, lambda history: unknown_to(history, rows), policy=policy)

@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stocktide.functions.times import as_utc, month_start
-from stocktide.layers.star import FACT_NAME, fact_table
+from stocktide.functions.times import DAY, HOUR, MINUTE, as_utc, month_start
+from stocktide.layers.star import FACT_NAME
 from stocktide.maintenance import layout
-from stocktide.maintenance.recovery import DisasterRecovery
+from stocktide.maintenance.recovery import RECOVERY_POINT_OBJECTIVE, Protected, Standby
 from stocktide.maintenance.statistics import column_statistics
-from stocktide.maintenance.tiering import TieredFact
+from stocktide.plans.loads import in_loads
+from stocktide.quality.verdict import QualityError
 from stocktide.reports.monthly import MEASURES, add_up, contributions
-from stocktide.schemas import STAR_SCHEMA
-from stocktide.sources.inputs import REPORT_TIME, Inputs
+from stocktide.sources.inputs import REPORT_TIME
+from stocktide.storage.files import FileSystem
 from stocktide.storage.store import Store
-from stocktide.storage.table import files_behind
+from stocktide.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
 
-def fact_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def fact_column_statistics(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Describe each column of the fact: nulls, distinct values, range and longest text.
 
     They guide the choice of keys and types, and show when a load has changed the data's shape.
     """
-    return column_statistics(Inputs(spark, data_dir).fact)
+    return column_statistics(Warehouse(spark, data_dir, store).fact)
 
 
 def distribution_key_skew(
     spark: SparkSession,
     data_dir: str,
     *,
+    store: str | None = None,
     candidates: tuple[str, ...] = ("warehouse_id", "product_id", "supplier_id"),
 ) -> DataFrame:
     """Measure how evenly each candidate key would spread the fact's rows.
@@ -39,20 +46,20 @@ def distribution_key_skew(
     Run it before changing the layout. Returns one row per candidate with its most frequent value
     and that value's share.
     """
-    return layout.key_skew(Inputs(spark, data_dir).fact, candidates)
+    return layout.key_skew(Warehouse(spark, data_dir, store).fact, candidates)
 
 
 def fact_layout_rewrite(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Rewrite the fact by warehouse and time, swap it in, and keep the old table beside it.
+    """Rewrite the fact by year, warehouse and time, swap it in, and keep the old table beside it.
 
     Readers of one warehouse or period can then skip most of the data. They see the old table until
     the new one is complete. Returns the rows, which are unchanged.
     """
-    folder = Store(spark, store)
-    fact = fact_table(folder, Inputs(spark, data_dir).fact)
-    layout.rewrite(fact, previous=folder.table(f"star/{FACT_NAME}_old", fact.ddl))
+    inputs = Warehouse(spark, data_dir, store)
+    fact = inputs.stored_fact().hot
+    layout.rewrite(fact, previous=inputs.store.table(f"star/{FACT_NAME}_old", fact.ddl))
     return fact.read()
 
 
@@ -69,37 +76,131 @@ def hot_cold_archive(
     Every row is in exactly one tier at every moment. Returns the totals of both tiers, read as one,
     by month and warehouse.
     """
-    folder = Store(spark, store)
-    tiers = TieredFact(fact_table(folder, Inputs(spark, data_dir).fact), archive=folder)
+    tiers = Warehouse(spark, data_dir, store).stored_fact()
     tiers.archive_before(month_start(as_utc(as_of), -hot_months))
     keys = ["tier", "month", "warehouse_id"]
     return add_up(contributions(tiers.read(), "tier"), keys).select(*keys, *MEASURES)
 
 
+def dr_snapshot_replication(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    standby: str | None = None,
+    since: datetime = REPORT_TIME - DAY,
+    until: datetime = REPORT_TIME,
+    every_hours: int = 8,
+    manual: tuple[datetime, ...] = (),
+    runs: int = 2,
+) -> DataFrame:
+    """Keep verified snapshots of the fact, the raw layer and the dimensions in a second region.
+
+    They follow a schedule, with ``manual`` ones beside it, and hold what was written before their
+    time. Those that ``standby`` lacks are copied in ``runs`` steps. Returns what it then holds.
+    """
+    tables, region = _protected(spark, data_dir, store), Standby(Store(spark, standby))
+    start, interval = as_utc(since), every_hours * HOUR
+    schedule = [start + n * interval for n in range((as_utc(until) - start) // interval + 1)]
+    for moments in in_loads(sorted([*schedule, *map(as_utc, manual)]), runs):
+        region.replicate(tables, moments)
+
+    rows, before = [], {}
+    for snapshot in region.snapshots():
+        for name, copy in snapshot.tables.items():
+            new_rows, before[name] = copy.rows - before.get(name, 0), copy.rows
+            rows.append((snapshot.taken_at, name, copy.rows, new_rows, copy.last_written_at))
+    schema = """snapshot_at timestamp, table_name string, row_count bigint, new_rows bigint,
+        last_written_at timestamp"""
+    return spark.createDataFrame(rows, schema)
+
+
+def dr_cutover(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    standby: str,
+    outage_at: datetime,
+    store: str | None = None,
+    declared_down: bool = False,
+    gate: bool = False,
+) -> DataFrame:
+    """After an outage, restore the last replicated snapshot and move readers to it for good.
+
+    It refuses while the primary's folder can be reached, unless the primary is ``declared_down``.
+    The lost rows are counted where it can; otherwise the loss is the snapshot's age. A recovery of
+    over two hours is logged, and with ``gate`` raises ``QualityError`` after the switch.
+    """
+    is_reachable = _is_reachable(spark, data_dir)
+    if is_reachable and not declared_down:
+        raise RuntimeError("the primary is available; declare it down to cut over all the same")
+    region = Standby(Store(spark, standby))
+    cutover = region.cut_over(outage_at)
+    verdict = f"recovery took {cutover.duration}; within two hours: {cutover.within_time_objective}"
+    log.log(logging.INFO if cutover.within_time_objective else logging.WARNING, verdict)
+    if gate and not cutover.within_time_objective:
+        raise QualityError(verdict)
+
+    readers, taken_at = Warehouse(spark, data_dir, standby=standby), cutover.snapshot.taken_at
+    primary, rows = _protected(spark, data_dir, store) if is_reachable else {}, []
+    for name in cutover.snapshot.tables:
+        lost, age = None, as_utc(outage_at) - taken_at
+        if name in primary:
+            lost, age = primary[name].written_between(taken_at, outage_at)
+        restored = readers.table(name).count()
+        rows.append((name, taken_at, restored, lost, age / MINUTE, age <= RECOVERY_POINT_OBJECTIVE))
+    schema = """table_name string, snapshot_at timestamp, restored_rows bigint, lost_rows bigint,
+        data_loss_minutes double, rpo_met boolean"""
+    return spark.createDataFrame(rows, schema)
+
+
 def dr_failover_restore(
     spark: SparkSession,
     data_dir: str,
     *,
     store: str | None = None,
     standby: str | None = None,
-    as_of: datetime = REPORT_TIME,
+    snapshot_at: datetime = REPORT_TIME,
+    outage_at: datetime = REPORT_TIME + 4 * HOUR,
 ) -> DataFrame:
     """Hold a failover drill on the star schema and report on each table.
 
-    The tables are copied to the standby region, restored and verified there. Readers are switched
-    over if all are intact, and are switched back when the drill ends.
+    All its rows are copied to a drill area of the standby region and verified there. Readers of
+    that area are switched over and back. The outage is by default midway between two snapshots of
+    the eight-hour schedule, which misses the recovery point objective.
     """
-    inputs = Inputs(spark, data_dir)
-    names = (FACT_NAME, "dim_warehouses", "dim_products")
-    protected = {f"star/{name}": STAR_SCHEMA[name] for name in names}
-    recovery = DisasterRecovery(Store(spark, store), Store(spark, standby), protected)
-    for name in names:
-        table = recovery.table(f"star/{name}", "primary")
-        if not table.exists():
-            table.point_to(files_behind(inputs.table(name)))
-
-    recovery.replicate(taken_at=as_of)
-    verdict = recovery.fail_over(outage_at=as_of)
-    served_from = recovery.active_region()
-    recovery.fail_back()
-    return verdict.report.withColumn("served_from", F.lit(served_from))
+    tables, region = _protected(spark, data_dir, store), Standby(Store(spark, standby).section("drill"))
+    del tables["inventory_raw"]
+    region.replicate(tables, [snapshot_at], everything=True)
+    snapshot = region.cut_over(outage_at).snapshot
+    age, rows = as_utc(outage_at) - snapshot.taken_at, []
+    try:
+        for name, copy in snapshot.tables.items():
+            restored = region.read(region.live().snapshot, name).count()
+            timing = (snapshot.taken_at, age / MINUTE, age <= RECOVERY_POINT_OBJECTIVE)
+            content = (copy.rows, restored, restored == copy.rows)
+            rows.append((name, snapshot.number, *timing, *content, "standby"))
+    finally:
+        region.fail_back()
+    schema = """table_name string, snapshot_id int, snapshot_taken_at timestamp,
+        data_loss_minutes double, within_objective boolean, expected_rows bigint,
+        restored_rows bigint, verified boolean, served_from string"""
+    return spark.createDataFrame(rows, schema)
+
+
+def _protected(spark: SparkSession, data_dir: str, store: str | None) -> dict[str, Protected]:
+    primary = Warehouse(spark, data_dir, store, follow_cutover=False)
+    return {
+        FACT_NAME: Protected(primary.fact, "transaction_timestamp"),
+        "inventory_raw": Protected(primary.raw, "ingestion_timestamp"),
+        "dim_warehouses": Protected(primary.warehouses),
+        "dim_products": Protected(primary.products),
+    }
+
+
+def _is_reachable(spark: SparkSession, folder: str) -> bool:
+    try:
+        return FileSystem(spark, folder).exists(folder)
+    except Py4JJavaError as failure:
+        log.warning("%s cannot be reached: %s", folder, failure.java_exception.getMessage())
+        return False

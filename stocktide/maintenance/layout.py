@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import PAIR
+from stocktide.functions.times import utc_date
 from stocktide.operators.layout import clustered
 from stocktide.storage.table import Table
 
@@ -15,22 +16,32 @@ DISTRIBUTION_KEY = "warehouse_id"
 SORT_KEY = ("transaction_timestamp", "warehouse_id", "product_id")
 
 
-def rewrite(
+def write_laid_out(
     table: Table,
-    previous: Table,
+    rows: DataFrame,
     distribute_by: str = DISTRIBUTION_KEY,
     sort_by: Sequence[str] = SORT_KEY,
-) -> None:
-    """Write the table again in a new layout, swap it in, and keep the old one as ``previous``.
+) -> list[str]:
+    """Write transactions to one folder per year, and return the folders.
 
-    Each file holds a narrow range of the distribution key and is sorted inside, so readers skip
-    files by that key, and row groups and pages by the sort key. Ranges, unlike hashes, cut a very
-    large warehouse into several files by time. Rows appended during the rewrite are kept.
+    Within a year each file holds a narrow range of the distribution key and is sorted inside. So
+    readers skip files by year and by that key, and row groups and pages by the sort key. Ranges,
+    unlike hashes, cut a very large warehouse into several files by time.
+    """
+    dated = rows.withColumn("year", F.year(utc_date("transaction_timestamp")))
+    arranged = clustered(dated, "year", distribute_by, *sort_by, sort_by=["year", *sort_by])
+    return table.write(arranged, split_by="year")
+
+
+def rewrite(table: Table, previous: Table) -> None:
+    """Write the table again in that layout, swap it in, and keep the old one as ``previous``.
+
+    Rows appended during the rewrite are kept.
     """
     base = table.current()
-    files = table.write_files(clustered(table.read(base), distribute_by, *sort_by, sort_by=sort_by))
-    previous.point_to(base.files)
-    table.swap_files(base.files, files)
+    folders = write_laid_out(table, table.read(base))
+    previous.point_to(base.folders)
+    table.swap(base.folders, folders)
 
 
 def save_bucketed(

@@ -1,139 +1,243 @@
-"""Disaster recovery: snapshots in a standby region, and a failover that verifies them first."""
+"""Disaster recovery: verified snapshots in a standby region, and the switch of readers to them.
+
+A table is copied in *slices* by the time at which its rows were written. A snapshot reuses each
+slice of the one before whose count and checksum are unchanged, so it copies what is new, and a late
+row costs the month that it falls into. Everything that a recovery needs lies in the standby region.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import date, datetime, timedelta
+from time import monotonic
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import MINUTE, as_utc, instant
+from stocktide.functions.times import DAY, HOUR, MINUTE, as_utc, instant, micros, utc_month
+from stocktide.operators.layout import by_partition
 from stocktide.quality.reconcile import checksum
-from stocktide.quality.verdict import Verdict
+from stocktide.quality.verdict import QualityError
 from stocktide.storage.journal import Journal
 from stocktide.storage.store import Store
 from stocktide.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-# The most recent data that an outage may cost.
-RECOVERY_POINT_OBJECTIVE = timedelta(minutes=15)
+# The most recent data that an outage may cost, and the longest that a recovery may take.
+RECOVERY_POINT_OBJECTIVE = 15 * MINUTE
+RECOVERY_TIME_OBJECTIVE = 2 * HOUR
 
-_REPORT = """
-    table_name string, snapshot_id int, snapshot_taken_at timestamp, data_loss_minutes double,
-    within_objective boolean, expected_rows bigint, restored_rows bigint, verified boolean
-"""
+_EPOCH = as_utc(date(1970, 1, 1))
+
+
+@dataclass(frozen=True)
+class Protected:
+    """A table of the primary, and the column that says when a row was written, if it has one."""
+
+    rows: DataFrame
+    written_at: str | None = None
+
+    def written_between(self, start: datetime, end: datetime) -> tuple[int, timedelta]:
+        """How many rows were written from ``start`` to before ``end``, and the oldest one's age."""
+        if not self.written_at:
+            return 0, timedelta()
+        moment = F.col(self.written_at)
+        inside = self.rows.where((moment >= instant(start)) & (moment < instant(end)))
+        count, first = inside.agg(F.count("*"), F.unix_micros(F.min(moment))).first()
+        return count, as_utc(end) - _moment(first) if count else timedelta()
 
 
 @dataclass(frozen=True)
-class _Copy:
-    """Files of the primary, their copy in the standby region, and what the originals held."""
+class Slice:
+    """What some rows hold, and the ``folder`` of their copy."""
 
-    originals: Sequence[str]
-    files: Sequence[str]
     rows: int
     checksum: int
+    last_written: int | None
+    folder: str | None = None
+
+
+@dataclass(frozen=True)
+class TableCopy:
+    """One table in a snapshot, with its slices by the microsecond at which they begin."""
+
+    schema: str
+    slices: Mapping[str, Slice]
+
+    @property
+    def rows(self) -> int:
+        """How many rows it has."""
+        return sum(part.rows for part in self.slices.values())
+
+    @property
+    def folders(self) -> list[str]:
+        """Where they lie."""
+        return [part.folder for part in self.slices.values()]
+
+    @property
+    def last_written_at(self) -> datetime | None:
+        """When the last of them was written, if that is known."""
+        known = [part.last_written for part in self.slices.values() if part.last_written is not None]
+        return _moment(max(known)) if known else None
 
 
-class DisasterRecovery:
-    """Protects the unpartitioned tables in ``schemas``, which have the same names in both regions.
-
-    Everything that a failover needs lies in the standby region; it never touches the primary.
-    """
-
-    def __init__(self, primary: Store, standby: Store, schemas: Mapping[str, str]) -> None:
-        self._regions = {"primary": primary, "standby": standby}
-        self._schemas = schemas
-        self._snapshots = Journal(standby.spark, standby.path("recovery/snapshots"))
-        self._routing = Journal(standby.spark, standby.path("recovery/routing"))
-        self._report = standby.table("recovery/failover_report", _REPORT)
-
-    def active_region(self) -> str:
-        """``primary`` or ``standby``."""
-        last = self._routing.last_number()
-        return self._routing.entry(last)["region"] if last else "primary"
-
-    def table(self, name: str, region: str | None = None) -> Table:
-        """A table in a region, by default the active one. Readers come through here."""
-        return self._regions[region or self.active_region()].table(name, self._schemas[name])
-
-    def replicate(self, taken_at: datetime) -> int:
-        """Take a snapshot of all tables and return its number. Only new files are copied."""
-        last = self._snapshots.last_number()
-        wanted = {name: set(self.table(name, "primary").current().files) for name in self._schemas}
-        tables = {}
-        for name, files in wanted.items():
-            copies = [copy for copy in self._copies(last, name) if files >= set(copy.originals)]
-            if uncopied := files.difference(*(copy.originals for copy in copies)):
-                copies.append(self._copy(name, sorted(uncopied)))
-            tables[name] = list(map(asdict, copies))
-        self._snapshots.add(last + 1, {"taken_at": as_utc(taken_at).isoformat(), "tables": tables})
-        return last + 1
-
-    def fail_over(self, outage_at: datetime, snapshot: int | None = None) -> Verdict:
-        """Restore a snapshot, by default the latest, and switch readers to it if it is intact.
-
-        If any table differs from its original or cannot be read, all are rolled back and readers
-        stay where they are.
+@dataclass(frozen=True)
+class Snapshot:
+    """All protected tables at one moment."""
+
+    number: int
+    taken_at: datetime
+    tables: Mapping[str, TableCopy]
+
+
+@dataclass(frozen=True)
+class Cutover:
+    """The snapshot that readers were switched to, and the store for all loads since."""
+
+    snapshot: Snapshot
+    store: Store
+    duration: timedelta
+
+    @property
+    def within_time_objective(self) -> bool:
+        """Whether the recovery took two hours at most."""
+        return self.duration <= RECOVERY_TIME_OBJECTIVE
+
+
+class Standby:
+    """The second region."""
+
+    def __init__(self, store: Store) -> None:
+        self._store = store.section("recovery")
+        self._snapshots = Journal(store.spark, self._store.path("snapshots"))
+        self._routing = Journal(store.spark, self._store.path("routing"))
+
+    def snapshots(self) -> list[Snapshot]:
+        """The complete snapshots, oldest first."""
+        numbers = range(1, self._snapshots.last_number() + 1)
+        return sorted(map(self._snapshot, numbers), key=lambda snapshot: snapshot.taken_at)
+
+    def read(self, snapshot: Snapshot, name: str) -> DataFrame:
+        """A table as it was in a snapshot."""
+        copy = snapshot.tables[name]
+        return self._copies(name, copy.schema).read_folders(copy.folders)
+
+    def replicate(
+        self, tables: Mapping[str, Protected], moments: Iterable[datetime], everything: bool = False
+    ) -> None:
+        """Add the snapshots at these moments that are missing, of the rows written before each.
+
+        With ``everything`` they hold all rows, whatever their time. A snapshot exists only once all
+        its tables are copied and verified; ``QualityError`` is raised if a copy differs.
+        """
+        earlier = self.snapshots()
+        taken = {snapshot.taken_at for snapshot in earlier}
+        if not (missing := sorted(set(map(as_utc, moments)) - taken)):
+            return
+        month = as_utc(missing[0].date().replace(day=1))
+        cuts = [micros(moment - _EPOCH) for moment in {*taken, *missing} if moment >= month]
+        ends = [float("inf") if everything else micros(moment - _EPOCH) for moment in missing]
+        reusable = earlier[-1].tables if earlier else {}
+        copies = {
+            name: self._copy(name, table, cuts, ends[-1], reusable.get(name))
+            for name, table in tables.items()
+        }
+        for moment, end in zip(missing, ends):
+            content = {name: asdict(_before(copy, end)) for name, copy in copies.items()}
+            entry = {"taken_at": moment.isoformat(), "tables": content}
+            self._snapshots.add(self._snapshots.last_number() + 1, entry)
+
+    def live(self) -> Cutover | None:
+        """The cutover that is in force, or None while readers use the primary."""
+        number = self._routing.last_number()
+        entry = self._routing.entry(number) if number else {}
+        if not entry:
+            return None
+        snapshot, store = self._snapshot(entry["snapshot"]), self._store.section(f"live-{number}")
+        return Cutover(snapshot, store, timedelta(seconds=entry["seconds"]))
+
+    def cut_over(self, outage_at: datetime) -> Cutover:
+        """Verify the last snapshot up to an outage, and switch readers to all its tables at once.
+
+        Nothing is visible before that one step, so a failed recovery leaves nothing to undo. It
+        raises ``QualityError`` if a table is damaged. A cutover that is in force is kept.
         """
-        snapshot = snapshot or self._snapshots.last_number()
-        if not snapshot:
-            raise RuntimeError("there is no snapshot to restore")
-        if self.active_region() == "standby":
-            raise RuntimeError("the standby region is live; a restore would undo its changes")
-        before = {name: self.table(name, "standby").current() for name in self._schemas}
-        try:
-            checks = [self._restore(name, snapshot, outage_at) for name in self._schemas]
-            self._report.overwrite(reduce(DataFrame.unionByName, checks))
-            verdict = Verdict("failover", self._report.read(), "verified")
-            if verdict.passed:
-                self._route("standby")
-            return verdict
-        finally:
-            if self.active_region() != "standby":
-                log.error("snapshot %d could not be verified; rolling back", snapshot)
-                for name, version in before.items():
-                    self.table(name, "standby").point_to(version.files)
+        if live := self.live():
+            return live
+        started = monotonic()
+        usable = [snapshot for snapshot in self.snapshots() if snapshot.taken_at <= as_utc(outage_at)]
+        if not usable:
+            raise RuntimeError(f"there is no snapshot from {outage_at} or before")
+        snapshot = usable[-1]
+        for name, copy in snapshot.tables.items():
+            _verify(name, self.read(snapshot, name), copy.slices.values())
+        self._route({"snapshot": snapshot.number, "seconds": monotonic() - started})
+        return self.live()
 
     def fail_back(self) -> None:
-        """Send readers to the primary region again, as at the end of a drill."""
-        self._route("primary")
-
-    def _route(self, region: str) -> None:
-        self._routing.add(self._routing.last_number() + 1, {"region": region})
-        log.info("readers now use the %s region", region)
-
-    def _copies(self, snapshot: int, name: str) -> list[_Copy]:
-        tables = self._snapshots.entry(snapshot)["tables"] if snapshot else {}
-        return [_Copy(**copy) for copy in tables.get(name, [])]
-
-    def _copy(self, name: str, originals: Sequence[str]) -> _Copy:
-        rows = self.table(name, "primary").read_files(originals)
-        count, total = rows.agg(F.count("*"), checksum(rows.columns)).first()
-        return _Copy(originals, self.table(name, "standby").write_files(rows), count, int(total))
-
-    def _restore(self, name: str, snapshot: int, outage_at: datetime) -> DataFrame:
-        """Restore one table, which moves no data, and return its line of the report."""
-        copies = self._copies(snapshot, name)
-        table = self.table(name, "standby")
-        restored = table.read(table.point_to([file for copy in copies for file in copy.files]))
-
-        taken_at = datetime.fromisoformat(self._snapshots.entry(snapshot)["taken_at"])
-        data_loss = as_utc(outage_at) - taken_at
-        expected_rows = sum(copy.rows for copy in copies)
-        expected_checksum = str(sum(copy.checksum for copy in copies))
-        same_content = checksum(restored.columns).cast("string") == expected_checksum
-        return restored.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(snapshot).alias("snapshot_id"),
-            instant(taken_at).alias("snapshot_taken_at"),
-            F.lit(data_loss / MINUTE).alias("data_loss_minutes"),
-            F.lit(data_loss <= RECOVERY_POINT_OBJECTIVE).alias("within_objective"),
-            F.lit(expected_rows).alias("expected_rows"),
-            F.count("*").alias("restored_rows"),
-            ((F.count("*") == expected_rows) & same_content).alias("verified"),
-        )
+        """Send readers to the primary again, as at the end of a drill."""
+        self._route({})
+
+    def _route(self, entry: dict) -> None:
+        self._routing.add(self._routing.last_number() + 1, entry)
+        log.info("readers now use the %s region", "standby" if entry else "primary")
+
+    def _snapshot(self, number: int) -> Snapshot:
+        entry = self._snapshots.entry(number)
+        tables = {
+            name: TableCopy(copy["schema"], {at: Slice(**part) for at, part in copy["slices"].items()})
+            for name, copy in entry["tables"].items()
+        }
+        return Snapshot(number, datetime.fromisoformat(entry["taken_at"]), tables)
+
+    def _copies(self, name: str, schema: str) -> Table:
+        return self._store.table(f"copies/{name}", schema)
+
+    def _copy(
+        self, name: str, table: Protected, cuts: Sequence[int], end: float, known: TableCopy | None
+    ) -> TableCopy:
+        """The table's slices that begin before ``end``. Those that are not known yet are copied."""
+        columns, schema = table.rows.columns, table.rows.schema.toNullable().toDDL()
+        written = F.unix_micros(table.written_at) if table.written_at else F.lit(None).cast("long")
+        sliced = table.rows.withColumn("slice", _slice_start(table, cuts)).where(F.col("slice") < end)
+        digests = sliced.groupBy("slice").agg(F.count("*"), checksum(columns), F.max(written))
+        slices = {str(at): Slice(n, int(total), last) for at, n, total, last in digests.collect()}
+
+        old = known.slices if known and known.schema == schema else {}
+        kept = {at: part for at, part in old.items() if slices.get(at) == replace(part, folder=None)}
+        if new := slices.keys() - kept.keys():
+            copies, wanted = self._copies(name, schema), F.col("slice").isin(*map(int, new))
+            folders = copies.write(by_partition(sliced.where(wanted), "slice"), split_by="slice")
+            _verify(name, copies.read_folders(folders), [slices[at] for at in new])
+            for folder in folders:
+                at = folder.rpartition("=")[2]
+                kept[at] = replace(slices[at], folder=folder)
+        return TableCopy(schema, kept)
+
+
+def _moment(microseconds: int) -> datetime:
+    return _EPOCH + timedelta(microseconds=microseconds)
+
+
+def _slice_start(table: Protected, cuts: Sequence[int]) -> Column:
+    """The start of a row's month or the last cut before it. Rows without a time come first."""
+    always = F.lit(-(2**62))
+    if not table.written_at:
+        return always
+    month = F.unix_date(utc_month(table.written_at)).cast("long") * micros(DAY)
+    passed = (F.when(F.unix_micros(table.written_at) >= cut, cut) for cut in cuts)
+    return F.greatest(always, month, *passed)
+
+
+def _before(copy: TableCopy, end: float) -> TableCopy:
+    return replace(copy, slices={at: part for at, part in copy.slices.items() if int(at) < end})
+
+
+def _verify(name: str, rows: DataFrame, expected: Iterable[Slice]) -> None:
+    count, total = rows.agg(F.count("*"), checksum(rows.columns)).first()
+    parts = list(expected)
+    if (count, int(total)) != (sum(p.rows for p in parts), sum(p.checksum for p in parts)):
+        raise QualityError(f"the copy of {name} in the standby region differs from its original")

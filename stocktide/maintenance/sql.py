@@ -37,3 +37,32 @@ EXACT_COLUMN_STATISTICS = " UNION ALL ".join(
     """
     for name in re.findall(r"(\w+) \S+ not null", FACT)
 )
+
+WRITE_TIMES = """
+SELECT table_name, one, written_at
+FROM unnest(['fact_inventory_transactions', 'inventory_raw', 'dim_warehouses', 'dim_products'])
+     names(table_name)
+LEFT JOIN (
+    SELECT 'fact_inventory_transactions' AS table_name, 1 AS one, transaction_timestamp AS written_at
+    FROM fact_inventory_transactions
+    UNION ALL SELECT 'inventory_raw', 1, ingestion_timestamp FROM inventory_raw
+    UNION ALL SELECT 'dim_warehouses', 1, NULL FROM dim_warehouses
+    UNION ALL SELECT 'dim_products', 1, NULL FROM dim_products
+) USING (table_name)
+"""
+
+SNAPSHOT_SIZES = f"""
+SELECT snapshot_at, table_name, row_count,
+       row_count - lag(row_count, 1, 0) OVER (PARTITION BY table_name ORDER BY snapshot_at)
+           AS new_rows,
+       last_written_at
+FROM (
+    SELECT snapshot_at, table_name,
+           count(one) FILTER ((written_at < snapshot_at) IS NOT FALSE) AS row_count,
+           max(written_at) FILTER (written_at < snapshot_at) AS last_written_at
+    FROM ({WRITE_TIMES}),
+         generate_series(TIMESTAMPTZ '2025-06-30', TIMESTAMPTZ '2025-07-01', INTERVAL 8 HOURS)
+         schedule(snapshot_at)
+    GROUP BY 1, 2
+)
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import instant, utc_date
+from stocktide.maintenance.layout import write_laid_out
 from stocktide.operators.layout import clustered
-from stocktide.operators.merge import replace_where
 from stocktide.storage.store import Store
 from stocktide.storage.table import Table, Version
 
@@ -28,20 +28,22 @@ class TieredFact:
         self.cold = archive.table("archive/transactions", f"{hot.ddl}, year int", ["year"])
 
     def archive_before(self, cutoff: date | datetime) -> None:
-        """Move the older transactions; files that hold only newer ones are not rewritten."""
+        """Move the older transactions; folders that hold only newer ones are not rewritten."""
         base = self.hot.current()
         is_cold = F.col("transaction_timestamp") < instant(cutoff)
         leaving = self.hot.read(base).where(is_cold)
         if leaving.isEmpty():
             return
         by_year = leaving.withColumn("year", F.year(utc_date("transaction_timestamp")))
-        files = self.cold.write_files(clustered(by_year, "year", "transaction_timestamp"))
-        archive = self.cold.point_to([*self._archive_of(base).files, *files])
-        replace_where(self.hot, is_cold, progress={_ARCHIVE: archive.number}, base=base)
-
-    def read(self) -> DataFrame:
-        """Every transaction once, with its ``tier``."""
-        base = self.hot.current()
+        archived = self.cold.write(clustered(by_year, "year", "transaction_timestamp"))
+        archive = self.cold.point_to([*self._archive_of(base).folders, *archived])
+        mixed = self.hot.folders_with(base, is_cold)
+        staying = write_laid_out(self.hot, self.hot.read_folders(mixed).where(~is_cold))
+        self.hot.publish(base, staying, mixed, {_ARCHIVE: archive.number})
+
+    def read(self, base: Version | None = None) -> DataFrame:
+        """Every transaction once, with its ``tier``, as of a version of the fact table."""
+        base = base or self.hot.current()
         hot = self.hot.read(base).withColumn("tier", F.lit("hot"))
         cold = self.cold.read(self._archive_of(base)).withColumn("tier", F.lit("cold"))
         return hot.unionByName(cold.drop("year"))

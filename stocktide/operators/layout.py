@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.storage.table import FILE_COLUMN, Table, files_named
+from stocktide.storage.files import FileSystem
+from stocktide.storage.table import Table
 
-SMALL_FILE_BYTES = 16 * 2**20
+MAX_FOLDERS_PER_PARTITION = 16
 
 
 def clustered(rows: DataFrame, *columns: str, sort_by: Sequence[str] = ()) -> DataFrame:
@@ -32,17 +33,19 @@ def by_partition(rows: DataFrame, partition: str, *sort_by: str) -> DataFrame:
     return rows.hint("rebalance", partition).sortWithinPartitions(partition, *sort_by)
 
 
-def compact(table: Table, sort_by: Sequence[str], small_bytes: int = SMALL_FILE_BYTES) -> int:
-    """Merge and sort the small files that frequent appends leave; returns how many there were."""
-    base = table.current()
-    if not base.files:
-        return 0
-    listing = table.spark.read.format("binaryFile").load(list(base.files))
-    located = listing.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
-    small = files_named(located.where(F.col("length") < small_bytes))
-    per_partition = Counter(map(table.partition_of, small))
-    crowded = [file for file in small if per_partition[table.partition_of(file)] > 1]
+def consolidate(table: Table, arrange: Callable[[DataFrame], DataFrame]) -> None:
+    """Where frequent appends have left a partition many folders, rewrite the small ones as one.
+
+    A folder stays as long as it is larger than all later ones together, so a row is rewritten only
+    a logarithmic number of times.
+    """
+    partitions, crowded = defaultdict(list), []
+    for folder in table.current().folders:
+        partitions[table.partition_of(folder)].append(folder)
+    for folders in partitions.values():
+        if len(folders) > MAX_FOLDERS_PER_PARTITION:
+            sizes = list(map(FileSystem(table.spark, table.root).size, folders))
+            outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+            crowded += folders[next(outgrown, -2) :]
     if crowded:
-        merged = clustered(table.read_files(crowded), *table.partition_by, *sort_by)
-        table.swap_files(crowded, table.write_files(merged))
-    return len(crowded)
+        table.swap(crowded, table.write(arrange(table.read_folders(crowded))))

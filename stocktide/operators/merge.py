@@ -1,8 +1,7 @@
-"""Row-level changes to stored tables, as Spark joins.
+"""Replacing parts of stored tables, and appending what they lack, as Spark joins.
 
-Each change finds the files that hold affected rows and rewrites only those. Rows are written in
-key order, so where the first key grows with time (an id, an hour) the files of the past are
-skipped by their Parquet statistics and a change costs what it touches, not what the table holds.
+Rows are written in key order, so where the first key grows with time (an id, an hour) the past is
+skipped by its Parquet statistics and a change costs what it touches, not what the table holds.
 
 A change that is labelled with a ``progress`` which the table covers already is skipped. That makes
 it safe to offer a micro-batch or a load again after a failure.
@@ -10,7 +9,7 @@ it safe to offer a micro-batch or a load again after a failure.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -19,112 +18,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
 from stocktide.functions.times import Days
-from stocktide.operators.folds import sum_per_key
 from stocktide.operators.joins import with_keys_in, without_keys_in
-from stocktide.operators.layout import by_partition, clustered, compact
+from stocktide.operators.layout import by_partition, clustered, consolidate
 from stocktide.operators.lineage import cached
-from stocktide.storage.table import FILE_COLUMN, Progress, Table, Version, files_named
+from stocktide.storage.table import Progress, Table, Version
 
-Fold = Callable[[DataFrame], DataFrame]
-"""Reduces rows to at most one per key. It meets its own output again, so it must be associative."""
 
-# A table that is changed by key has its small files merged once in this many versions.
-COMPACTION_INTERVAL = 50
-
-
-def merge(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    fold: Fold,
-    progress: Progress | None = None,
-) -> None:
-    """Fold changes into the stored rows of the same keys, and insert those with new keys.
-
-    The changes are folded by themselves first, which shrinks hot keys before any join.
-    """
-    merge_folded(table, fold(changes), keys, fold, progress)
-
-
-def merge_folded(
+def merge_partitions(
     table: Table,
     changes: DataFrame,
-    keys: Sequence[str],
-    fold: Fold,
+    fold: Callable[[DataFrame], DataFrame],
     progress: Progress | None = None,
 ) -> None:
-    """A ``merge`` of changes that have one row per key already."""
-    base = table.current()
-    if base.covers(progress):
-        return
-    with cached(changes):
-        files = _files_holding(table, base, changes, keys)
-        rows = table.read_files(files).unionByName(changes).repartitionByRange(*keys)
-        merged = (fold(rows) if files else rows).sortWithinPartitions(*keys)
-        _publish(table, base, table.write_files(merged), keys, progress, replaced=files)
-
-
-def merge_sums(
-    table: Table, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None
-) -> None:
-    """A ``merge`` that adds up every column that is not a key."""
-    merge(table, changes, keys, lambda rows: sum_per_key(rows, keys), progress)
-
-
-def merge_partitions(
-    table: Table, changes: DataFrame, fold: Fold, progress: Progress | None = None
-) -> None:
-    """A merge that rewrites every partition with a change as a whole, and leaves the others.
-
-    It saves the search for files where a partition, such as a month of totals, changes all over.
-    """
+    """Fold changes into the partitions that they fall into, and leave the other partitions."""
     base = table.current()
     if base.covers(progress):
         return
     (partition,) = table.partition_by
     with cached(changes):
-        touched = _extent(changes, partition, [partition]).partitions if base.files else []
-        files = table.files_in(base, touched)
-        merged = fold(table.read_files(files).unionByName(changes)) if files else changes
-        table.publish(base, table.write_files(by_partition(merged, partition)), files, progress)
-
-
-def replace_keys(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    stale: DataFrame,
-    progress: Progress | None = None,
-) -> None:
-    """Delete the stored rows that share their keys with a row of ``stale``, and insert ``rows``."""
-    base = table.current()
-    if base.covers(progress):
-        return
-    if files := _files_holding(table, base, stale, keys):
-        rows = without_keys_in(table.read_files(files), stale, keys).unionByName(rows)
-    _publish(table, base, _write_sorted(table, rows, keys), keys, progress, replaced=files)
+        touched = _extent(changes, partition, [partition]).partitions if base.folders else []
+        folders = table.folders_in(base, touched)
+        merged = fold(table.read_folders(folders).unionByName(changes)) if folders else changes
+        table.publish(base, table.write(by_partition(merged, partition)), folders, progress)
 
 
 def replace_where(
-    table: Table,
-    condition: Column,
-    rows: DataFrame | None = None,
-    progress: Progress | None = None,
-    base: Version | None = None,
+    table: Table, condition: Column, rows: DataFrame | None = None, progress: Progress | None = None
 ) -> None:
-    """Delete the stored rows that meet ``condition``, and insert ``rows`` if given.
-
-    A caller whose decision rests on a version it has read passes that version as ``base``.
-    """
-    base = base or table.current()
+    """Delete the stored rows that meet ``condition``, and insert ``rows`` if given."""
+    base = table.current()
     if base.covers(progress):
         return
-    files = files_named(table.read_with_file(base.files).where(condition)) if base.files else []
-    written = [] if rows is None else table.write_files(rows)
-    if files:
-        kept = table.read_files(files).where(~condition.eqNullSafe(True))
-        written += [] if kept.isEmpty() else table.write_files(kept)
-    table.publish(base, written, files, progress)
+    folders = table.folders_with(base, condition)
+    written = [] if rows is None else table.write(rows)
+    if folders:
+        kept = table.read_folders(folders).where(~condition.eqNullSafe(True))
+        written += [] if kept.isEmpty() else table.write(kept)
+    table.publish(base, written, folders, progress)
 
 
 def replace_days(table: Table, days: Days, rows: DataFrame, *sort_by: str) -> None:
@@ -142,9 +72,9 @@ def append_sorted(
     table: Table, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None
 ) -> None:
     """Append rows in the order of the keys by which they will be searched."""
-    base = table.current()
-    if not base.covers(progress):
-        _publish(table, base, _write_sorted(table, rows, keys), keys, progress)
+    arrange = _in_key_order(table, keys)
+    table.append(arrange(rows), progress)
+    consolidate(table, arrange)
 
 
 def insert_unseen(
@@ -159,14 +89,15 @@ def insert_unseen(
     ``on_new`` gets those rows once they are written but before the table holds them. If it fails,
     they are therefore new again in the next attempt.
     """
-    base = table.current()
+    base, arrange = table.current(), _in_key_order(table, keys)
     if base.covers(progress):
         return
     with unseen_rows(table, rows.distinct(), keys, base) as unseen:
-        written = _write_sorted(table, unseen, keys)
+        written = table.write(arrange(unseen))
     if on_new:
-        on_new(table.read_files(written))
-    _publish(table, base, written, keys, progress)
+        on_new(table.read_folders(written))
+    table.publish(base, written, progress=progress)
+    consolidate(table, arrange)
 
 
 @contextmanager
@@ -180,11 +111,12 @@ def unseen_rows(
     """
     base = base or table.current()
     with cached(rows):
-        if not base.files:
+        if not base.folders:
             yield rows
             return
         extent = _extent(rows, keys[0], table.partition_by)
-        stored = table.read_files(table.files_in(base, extent.partitions)).where(extent.in_range)
+        searched = table.folders_in(base, extent.partitions)
+        stored = table.read_folders(searched).where(extent.in_range)
         # An anti join against the table would always shuffle the table. This semi join broadcasts
         # a small batch and then runs before the distinct; a large one meets each stored key once.
         seen = with_keys_in(stored.select(*keys).distinct(), rows, keys)
@@ -192,19 +124,6 @@ def unseen_rows(
             yield unseen
 
 
-def stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share their keys with one of ``rows``."""
-    return _matches(table, table.current(), rows, keys).drop(FILE_COLUMN)
-
-
-def changed_rows(table: Table, before: Version, after: Version) -> DataFrame:
-    """The rows that came or went between two versions. Files that both have are not read."""
-    old, new = set(before.files), set(after.files)
-    gone = table.read_files(old - new).withColumn("_copies", F.lit(-1))
-    come = table.read_files(new - old).withColumn("_copies", F.lit(1))
-    return sum_per_key(gone.union(come), table.schema.names).where("_copies != 0").drop("_copies")
-
-
 def within_range_of(rows: DataFrame, key: str) -> Column:
     """A filter of literals, which scans can push down, that every value of ``key`` passes."""
     return _extent(rows, key, partition_by=()).in_range
@@ -239,29 +158,5 @@ def _from_python(value: int | str | None, kind: DataType) -> Column:
     return F.timestamp_micros(F.lit(value)) if kind == TimestampType() else F.lit(value).cast(kind)
 
 
-def _files_holding(table: Table, base: Version, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return files_named(_matches(table, base, rows, keys)) if base.files else []
-
-
-def _matches(table: Table, base: Version, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if not base.files:
-        return table.read_with_file([])
-    stored = table.read_with_file(base.files).where(within_range_of(rows, keys[0]))
-    return with_keys_in(stored, rows, keys)
-
-
-def _write_sorted(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return table.write_files(clustered(rows, *table.partition_by, *keys))
-
-
-def _publish(
-    table: Table,
-    base: Version,
-    written: Collection[str],
-    keys: Sequence[str],
-    progress: Progress | None,
-    replaced: Collection[str] = (),
-) -> None:
-    version = table.publish(base, written, replaced, progress)
-    if version.number % COMPACTION_INTERVAL == 0:
-        compact(table, keys)
+def _in_key_order(table: Table, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: clustered(rows, *table.partition_by, *keys)

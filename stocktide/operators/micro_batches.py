@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,3 +36,34 @@ def start_batches(
     else:
         writer = writer.trigger(processingTime=duration(interval))
     return writer.option("checkpointLocation", checkpoint).start()
+
+
+def run_batches(
+    stream: DataFrame,
+    apply: Callable[[DataFrame, Progress], None],
+    checkpoint: str,
+    max_batches: int | None = None,
+    output_mode: str = "append",
+) -> None:
+    """Work a stream off until it has caught up, or stop once ``max_batches`` are committed.
+
+    The rest of a backlog then waits in the checkpoint for the next run.
+    """
+    begun = 0
+
+    def is_beyond_limit() -> bool:
+        return max_batches is not None and begun > max_batches
+
+    def apply_within_limit(batch: DataFrame, label: Progress) -> None:
+        nonlocal begun
+        begun += 1
+        if is_beyond_limit():
+            # Stopping the query from outside would interrupt a batch that has begun to write.
+            raise InterruptedError(f"stopping as planned after {max_batches} batches")
+        apply(batch, label)
+
+    try:
+        start_batches(stream, apply_within_limit, checkpoint, None, output_mode).awaitTermination()
+    except StreamingQueryException:
+        if not is_beyond_limit():
+            raise

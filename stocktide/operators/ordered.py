@@ -2,19 +2,17 @@
 
 A plain window sorts each whole group in one task. A ``ChunkedWindow`` sorts a group in *chunks*,
 which are unbroken stretches of its order, and passes only a summary of each chunk along the group.
-``in_time_chunks`` and ``in_balanced_chunks`` cut groups into chunks and return a window over them.
+``in_balanced_chunks`` and ``in_chunks_if_hot`` cut the chunks and return a window over them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import interval_start
 from stocktide.operators.lineage import materialize
 from stocktide.operators.skew import measure_skew
 
@@ -56,10 +54,12 @@ class ChunkedWindow:
         rows: DataFrame,
         sums: Mapping[str, Column],
         minima: Mapping[str, Column] | None = None,
+        maxima: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add sums (0 at the start) and minima (null at the start) of the group's earlier rows."""
+        """Add sums (0 at the start) and extremes (null at the start) of a group's earlier rows."""
         totals = {name: (F.sum, value) for name, value in sums.items()}
         totals |= {name: (F.min, value) for name, value in (minima or {}).items()}
+        totals |= {name: (F.max, value) for name, value in (maxima or {}).items()}
         earlier_chunks = Window.partitionBy(*self.keys).orderBy(self.chunk).rowsBetween(*_EARLIER)
         in_chunk = Window.partitionBy(*self.chunk_keys).orderBy(*self.order)
 
@@ -68,9 +68,10 @@ class ChunkedWindow:
             of_chunk.append(aggregate(value).alias(name))
             carried[name] = aggregate(name).over(earlier_chunks)
             own = aggregate(value).over(in_chunk.rowsBetween(*_EARLIER))
-            combined[name] = (
-                F.zeroifnull(name) + F.zeroifnull(own) if name in sums else F.least(name, own)
-            )
+            if aggregate is F.sum:
+                combined[name] = F.zeroifnull(name) + F.zeroifnull(own)
+            else:
+                combined[name] = (F.least if aggregate is F.min else F.greatest)(name, own)
         chunks = rows.where(self.is_split()).groupBy(*self.chunk_keys).agg(*of_chunk)
         return rows.join(chunks.withColumns(carried), self.chunk_keys, "left").withColumns(combined)
 
@@ -104,12 +105,19 @@ class ChunkedWindow:
         return marked.where("not _asks").unionByName(answered).drop("_asks", "_answers")
 
 
-def in_time_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: timedelta
+def in_chunks_if_hot(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    merge_ties: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, ChunkedWindow]:
-    """Cut the hot groups, and only those, into intervals of the time that ``order`` begins with."""
-    chunk = F.when(measure_skew(rows, keys).is_hot(), interval_start(order[0], width))
-    return rows.withColumn(_CHUNK, chunk), ChunkedWindow(keys, _CHUNK, order)
+    """Cut ``in_balanced_chunks`` if some group would overload a task, and otherwise not at all.
+
+    No cut separates rows that tie in the order. ``merge_ties`` can shrink a flood of them first.
+    """
+    if measure_skew(rows, keys).parts_by_slot:
+        return in_balanced_chunks(merge_ties(rows) if merge_ties else rows, keys, order)
+    return rows.withColumn(_CHUNK, F.lit(None).cast("int")), ChunkedWindow(keys, _CHUNK, order)
 
 
 def in_balanced_chunks(

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stocktide.functions.times import Days, Months, as_utc, month_start
+from stocktide.layers.silver import CleanedLayer
+from stocktide.layers.star import Staging, append_staged
+from stocktide.plans.audit import audit_load
+from stocktide.plans.finance import FinanceChain
 from stocktide.plans.medallion import Medallion
-from stocktide.sources.inputs import Inputs
-from stocktide.sources.landing import LandingFolder, LandingTable
-from stocktide.storage.store import Store
+from stocktide.reports.trends import year_over_year
+from stocktide.sources.inputs import REPORT_MONTHS, REPORT_TIME
+from stocktide.sources.landing import LandingFolder
+from stocktide.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def medallion_end_to_end(
@@ -19,9 +31,65 @@ def medallion_end_to_end(
     Failed tests are recorded and don't stop the run. A run that was stopped is completed by the
     next, and one with nothing new changes nothing. Returns the snapshot.
     """
-    inputs = Inputs(spark, data_dir)
-    if landing_dir:
-        landing = LandingFolder(spark, landing_dir)
-    else:
-        landing = LandingTable(inputs.stream("landing_files"))
-    return Medallion(Store(spark, store), inputs.warehouses, history=inputs.raw).run(landing)
+    warehouse = Warehouse(spark, data_dir, store)
+    chain = Medallion(warehouse.store, warehouse.warehouses, warehouse.table("inventory_raw"))
+    return chain.run(warehouse.landing(landing_dir))
+
+
+def finance_close(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    landing_dir: str | None = None,
+    time_in_names: bool = False,
+    as_of: datetime = REPORT_TIME,
+    hot_months: int = 36,
+    last_month: date = REPORT_TIME.date(),
+    months: int = REPORT_MONTHS,
+) -> DataFrame:
+    """Take new files all the way into the fact, the monthly summary and the trend report.
+
+    A transaction that is loaded once keeps its values. Fact rows older than ``hot_months`` are
+    archived, which changes no report. With ``time_in_names``, the name of a file in ``landing_dir``
+    begins with its arrival in Unix microseconds. Returns the trend with its transaction counts.
+    """
+    warehouse = Warehouse(spark, data_dir, store)
+    landing = warehouse.landing(landing_dir)
+    if landing_dir and time_in_names:
+        stamp = F.regexp_extract("_metadata.file_name", r"^-?\d+", 0).cast("long")
+        landing = LandingFolder(spark, landing_dir, arrived_at=F.timestamp_micros(stamp))
+    FinanceChain(warehouse).run(landing, archive_before=month_start(as_utc(as_of), -hot_months))
+    warehouse.name_tables()
+    summary, sites = spark.table("gold_monthly_summary"), spark.table("star_warehouses")
+    return year_over_year(summary, sites, Months(last_month, months), "transaction_count")
+
+
+def layer_load_audit(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, runs: int = 2, gate: bool = False
+) -> DataFrame:
+    """Load the raw layer into the fact, name all tables for SQL, and account for every record.
+
+    Each is a duplicate of its day, superseded on another, rejected, known to the fact already, or
+    appended. The load is made ``runs`` times, and 0 audits the store as it is. A record that is not
+    accounted for is logged, and with ``gate`` raises ``QualityError``.
+    """
+    warehouse = Warehouse(spark, data_dir, store)
+    cleaned, staging = CleanedLayer(warehouse.store), Staging(warehouse.store)
+    fact = warehouse.stored_fact()
+    for _ in range(runs):
+        # The raw layer only ever grows, so its size tells whether there is anything to clean.
+        progress = {"raw records": warehouse.raw.count()}
+        if not staging.rejected.current().covers(progress):
+            cleaned.merge_load(cleaned.clean_days(warehouse.raw, warehouse.warehouses, Days()))
+            staging.fill(cleaned.merged.read(), warehouse.products, progress)
+        append_staged(fact, staging.accepted.read())
+
+    warehouse.name_tables()
+    opening_batch = fact.hot.read(fact.hot.version(1)).agg(F.max("batch_id")).first()[0]
+    verdict = audit_load(spark, opening_batch)
+    if gate:
+        verdict.raise_if_failed()
+    level = logging.INFO if verdict.passed else logging.WARNING
+    log.log(level, "every raw record is accounted for: %s", verdict.passed)
+    return verdict.report.drop(verdict.passed_column)

@@ -12,12 +12,12 @@ from stocktide.functions.times import Days, utc_date
 from stocktide.layers.bronze import RawLayer
 from stocktide.layers.gold import BusinessLayer
 from stocktide.layers.silver import CleanedLayer, countable, ingestion_days
-from stocktide.operators.merge import changed_rows, replace_where
+from stocktide.operators.merge import replace_where
 from stocktide.quality.cleaned import check_columns, check_thresholds
 from stocktide.quality.verdict import Verdict
 from stocktide.sources.landing import Landing
 from stocktide.storage.store import Store
-from stocktide.storage.table import Progress, Version
+from stocktide.storage.table import Version
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,9 @@ _MERGED = "merged version"
 class Medallion:
     """Runs ingestion, cleaning, tests, merge and snapshot in order.
 
-    The snapshot is written last and notes how much of the raw layer it reflects. A run handles
-    the ingestion days with records beyond that note, and every step may be repeated, so a run that
-    was stopped anywhere is completed by the next, and a run with nothing new writes nothing.
+    The merged table notes how much of the raw layer it reflects, and the snapshot how much of the
+    merged table. A run handles what lies beyond those notes, and every step may be repeated, so a
+    run that was stopped anywhere is completed by the next, and one with nothing new writes nothing.
 
     ``history`` is a raw layer that was built before this store. It is read where it lies.
     """
@@ -49,17 +49,22 @@ class Medallion:
 
     def run(self, landing: Landing) -> DataFrame:
         """Bring all layers up to date with the landed files and return the snapshot."""
+        self.ingest_and_clean(landing)
+        self._refresh_snapshot()
+        return self.business.read_derived()
+
+    def ingest_and_clean(self, landing: Landing) -> None:
+        """Bring the raw and the cleaned layer up to date, and test the days that have changed."""
         self.raw.ingest_new(landing, ingested_at=F.col("arrived_at"))
-        position, done = self.raw.position(), self.business.derived.current()
-        if not done.covers(position):
-            new = self.raw.added_between(done.progress, position)
-            days = Days.only(*ingestion_days(new if done.progress else self._with_history(new)))
-            raw = self._with_history(self.raw.read())
-            load = self.cleaned.clean_days(raw, self._warehouses, days)
-            self._record_tests(load, days)
-            self.cleaned.merge_load(load, position)
-            self._refresh_snapshot(position)
-        return self.business.derived.read()
+        position, done = self.raw.position(), self.cleaned.merged.log.current()
+        if done.covers(position):
+            return
+        new = self.raw.added_between(done.progress, position)
+        has_run = position.keys() <= done.progress.keys()
+        days = Days.only(*ingestion_days(new if has_run else self._with_history(new)))
+        load = self.cleaned.clean_days(self._with_history(self.raw.read()), self._warehouses, days)
+        self._record_tests(load, days)
+        self.cleaned.merge_load(load, position)
 
     def verdict(self) -> Verdict:
         """The stored results of all tests so far."""
@@ -80,20 +85,21 @@ class Medallion:
         if failed := self.verdict().failures.where(in_run).count():
             log.warning("%d quality tests failed; see %s", failed, self.test_results.root)
 
-    def _refresh_snapshot(self, position: Progress) -> None:
-        merged = self.cleaned.merged.current()
+    def _refresh_snapshot(self) -> None:
+        merged = self.cleaned.merged.log.current()
+        reflected = self.business.derived.current().progress.get(_MERGED)
+        if reflected == merged.number:
+            return
         transactions = countable(self.cleaned.merged.read(merged))
         self.business.rebuild_derived(
             transactions.withColumnRenamed("unit_price", "unit_cost"),
-            self._first_changed_day(merged),
-            {**position, _MERGED: merged.number},
+            None if reflected is None else self._first_changed_day(reflected, merged),
+            {_MERGED: merged.number},
+            earlier_days_hold=True,
         )
 
-    def _first_changed_day(self, merged: Version) -> date | None:
+    def _first_changed_day(self, reflected: int, merged: Version) -> date:
         """The earliest date that a transaction has joined or left since the last snapshot."""
-        reflected = self.business.derived.current().progress.get(_MERGED)
-        if reflected is None:
-            return None
         table = self.cleaned.merged
-        changed = countable(changed_rows(table, table.version(reflected), merged))
+        changed = countable(table.changed_rows(table.log.version(reflected), merged))
         return changed.agg(utc_date(F.min("transaction_timestamp"))).first()[0] or date.max

@@ -22,7 +22,7 @@ from stocktide.quality.snapshot import check_snapshot
 from stocktide.quality.verdict import QualityError, Verdict
 from stocktide.sources.inputs import REPORT_TIME, Inputs
 from stocktide.sources.landing import LandingTable
-from stocktide.storage.store import Store
+from stocktide.warehouse import Warehouse
 
 
 def silver_column_tests(
@@ -70,7 +70,8 @@ def gold_snapshot_tests(
     ``matches_source``. Returns one row per date and test. With ``gate``, a failed test raises
     ``QualityError``.
     """
-    inputs, layer = Inputs(spark, data_dir), BusinessLayer(Store(spark, store))
+    inputs = Warehouse(spark, data_dir, store)
+    layer = BusinessLayer(inputs.store)
     if not layer.reported.exists():
         layer.rebuild_reported(inputs.positions, Days())
     snapshot = layer.reported.read()
@@ -93,32 +94,34 @@ def dq_flag_counts(
     return cleaned.flag_counts(_cleaned_days(spark, data_dir, store, Days(first_day, last_day)))
 
 
-def dq_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_duplicate_ids(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """List the transaction ids that were sent again, unchanged or corrected.
 
     One version means plain repeats, and several mean that the copies disagree. Copies on different
     days get past the daily cleaning, and only the merge removes them.
     """
-    return raw.duplicate_ids(Inputs(spark, data_dir).raw)
+    return raw.duplicate_ids(Warehouse(spark, data_dir, store).raw)
 
 
-def dq_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
+def dq_freshness(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
     """Tell whether each source system has delivered as recently as it should have.
 
     Returns one row per system, even for one that has never delivered.
     """
-    return raw.freshness(Inputs(spark, data_dir).raw, as_of)
+    return raw.freshness(Warehouse(spark, data_dir, store).raw, as_of)
 
 
 def dq_feed_outages(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = REPORT_TIME
+    spark: SparkSession, data_dir: str, *, store: str | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
     """List the times in which a source system missed its runs, to know where data may be lacking.
 
     A run is missed when it is half its cadence late. Returns one row per silence, with no end if it
-    still lasts at ``as_of``.
+    still lasts at ``as_of``, and with no start if the system has never delivered.
     """
-    return raw.outages(Inputs(spark, data_dir).raw, as_of)
+    return raw.outages(Warehouse(spark, data_dir, store).raw, as_of)
 
 
 def dq_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,45 +133,49 @@ def dq_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.schema_drift(landing, "wms").unionByName(raw.schema_drift(landing, "ecommerce"))
 
 
-def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Count raw rows by ingestion day and business date, to find the dates that need a rebuild.
 
     Returns one row per source system and pair of dates. Rows with an unreadable time have no
     business date.
     """
-    return raw.lateness(Inputs(spark, data_dir).raw)
+    return raw.lateness(Warehouse(spark, data_dir, store).raw)
 
 
-def dq_star_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_star_unique_keys(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """List the transaction ids that the fact repeats and the skus that several products share.
 
     Nothing enforces these keys, and a repeat inflates every total. No rows means that both are
     unique.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Warehouse(spark, data_dir, store)
     return star.repeated_keys(inputs.fact, "transaction_id").unionByName(
         star.repeated_keys(inputs.products, "sku", standard_text("sku"))
     )
 
 
-def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_orphan_keys(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """List the warehouse and product ids of the fact that no dimension knows.
 
     Reports that join the dimensions leave these rows out, so each id comes with their number, value
     and time span.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Warehouse(spark, data_dir, store)
     return star.orphans(inputs.fact, inputs.warehouses, "warehouse_id").unionByName(
         star.orphans(inputs.fact, inputs.products, "product_id")
     )
 
 
-def dq_value_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_value_consistency(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Compare the value that the sources booked with quantity times cost, by month and source.
 
     A group passes only if every row agrees to within rounding.
     """
-    return star.value_consistency(Inputs(spark, data_dir).fact)
+    return star.value_consistency(Warehouse(spark, data_dir, store).fact)
 
 
 def dq_star_constraints(spark: SparkSession, data_dir: str, *, gate: bool = False) -> DataFrame:
@@ -199,10 +206,10 @@ def verify_restore(
 
 def _cleaned_days(spark: SparkSession, data_dir: str, store: str | None, days: Days) -> DataFrame:
     in_run = days.include("ingestion_date")
+    inputs = Warehouse(spark, data_dir, store)
     if store is None:
-        inputs = Inputs(spark, data_dir)
         return clean_each_day(inputs.raw.where(in_run), inputs.warehouses)
-    stored = CleanedLayer(Store(spark, store)).daily
+    stored = CleanedLayer(inputs.store).daily
     if not stored.exists():
         raise QualityError(f"{store} holds no cleaned transactions to check")
     return stored.read().where(in_run)

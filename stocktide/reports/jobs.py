@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.functions.times import Months
 from stocktide.reports import monthly, trends
-from stocktide.reports.refresh import IncrementalSummary, RestatedSummary, refresh_points
+from stocktide.reports.refresh import (
+    IncrementalSummary,
+    RestatedSummary,
+    freshest_summary,
+    refresh_points,
+    summary_tables,
+)
 from stocktide.sources.inputs import REPORT_DAY, REPORT_MONTHS, Inputs
-from stocktide.storage.store import Store
+from stocktide.warehouse import Warehouse
 
 
 def monthly_inventory(
@@ -27,9 +33,9 @@ def monthly_inventory(
     A table that is there already is left alone unless ``rebuild`` is set. Transactions of unknown
     products are left out. Returns the stored table.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Warehouse(spark, data_dir, store)
     return monthly.stored_product_totals(
-        Store(spark, store), inputs.fact, inputs.warehouses, inputs.products, region, since, rebuild
+        inputs.store, inputs.fact, inputs.warehouses, inputs.products, region, since, rebuild
     ).read()
 
 
@@ -54,6 +60,7 @@ def monthly_category_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    store: str | None = None,
     region: str = monthly.REPORT_REGION,
     since: date = monthly.REPORT_SINCE,
 ) -> DataFrame:
@@ -62,7 +69,7 @@ def monthly_category_report(
     It reads the fact and needs no stored table. The newest month comes first, and within it the
     greatest value.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Warehouse(spark, data_dir, store)
     return monthly.category_report(inputs.fact, inputs.warehouses, inputs.products, region, since)
 
 
@@ -72,12 +79,15 @@ def monthly_category_summary(
     """Store the totals per month, warehouse and category that the trend reports read.
 
     Its size follows from those three and not from the number of transactions, which is why reports
-    on it take seconds. Returns the stored table.
+    on it take seconds. Without ``rebuild``, a summary that is there is returned as it is, and so is
+    that of ``summary_incremental_refresh`` if it has come further.
     """
-    inputs = Inputs(spark, data_dir)
-    return monthly.stored_summary(
-        Store(spark, store), inputs.fact, inputs.warehouses, inputs.products, rebuild
-    ).read()
+    inputs = Warehouse(spark, data_dir, store)
+    rebuilt, refreshed = summary_tables(inputs.store)
+    if rebuild or not (rebuilt.exists() or refreshed.exists()):
+        totals = monthly.category_totals(inputs.fact, inputs.warehouses, inputs.products)
+        rebuilt.overwrite(totals.sortWithinPartitions("month"))
+    return freshest_summary(inputs.store)
 
 
 def summary_incremental_refresh(
@@ -88,8 +98,8 @@ def summary_incremental_refresh(
     The backlog is cut into ``refreshes`` steps. Each rewrites only the months it touches, old ones
     included if rows came late. The last is offered twice, as after a retry, and is applied once.
     """
-    inputs = Inputs(spark, data_dir)
-    summary = IncrementalSummary(Store(spark, store), inputs.warehouses, inputs.products)
+    inputs = Warehouse(spark, data_dir, store)
+    summary = IncrementalSummary(inputs.store, inputs.warehouses, inputs.products)
     points = refresh_points(summary.table, inputs.fact, refreshes)
     for last_batch in points + points[-1:]:
         summary.refresh(inputs.fact, through_batch=last_batch)
@@ -104,8 +114,8 @@ def summary_restatement(
     Rows that share a transaction id are versions of it, and only the last loaded counts. It takes
     back what the one before had added, even from another month.
     """
-    inputs = Inputs(spark, data_dir)
-    summary = RestatedSummary(Store(spark, store), inputs.warehouses, inputs.products)
+    inputs = Warehouse(spark, data_dir, store)
+    summary = RestatedSummary(inputs.store, inputs.warehouses, inputs.products)
     for last_batch in refresh_points(summary.table, inputs.fact, refreshes):
         summary.refresh(inputs.fact, through_batch=last_batch)
     return summary.table.read()
@@ -175,12 +185,14 @@ def value_trend_fit(
     return trends.trend_lines(_summary(spark, data_dir, store, period), period)
 
 
-def active_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_products_approx(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Estimate how many different products moved in each region, by month and trailing year.
 
     The estimates come from sketches and are typically within one part in a hundred.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Warehouse(spark, data_dir, store)
     return trends.active_products(inputs.fact, inputs.warehouses)
 
 
@@ -188,8 +200,8 @@ def _summary(
     spark: SparkSession, data_dir: str, store: str | None, needed: Months | None = None
 ) -> DataFrame:
     """The stored summary. Without a store, just the needed months are totalled from the fact."""
-    if store:
+    inputs = Warehouse(spark, data_dir, store)
+    if inputs.has_store:
         return monthly_category_summary(spark, data_dir, store=store, rebuild=False)
-    inputs = Inputs(spark, data_dir)
     fact = monthly.between(inputs.fact, needed.start, needed.end) if needed else inputs.fact
     return monthly.category_totals(fact, inputs.warehouses, inputs.products)

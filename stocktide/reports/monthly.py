@@ -105,16 +105,6 @@ def between(fact: DataFrame, start: date, end: date | None = None) -> DataFrame:
     return recent if end is None else recent.where(moment < instant(end))
 
 
-def stored_summary(
-    store: Store, fact: DataFrame, warehouses: DataFrame, products: DataFrame, rebuild: bool
-) -> Table:
-    """The table of ``category_totals``, built if it is missing or if ``rebuild`` is set."""
-    table = store.table("gold/monthly_category_summary", SUMMARY)
-    if rebuild or not table.exists():
-        table.overwrite(category_totals(fact, warehouses, products).sortWithinPartitions("month"))
-    return table
-
-
 def stored_product_totals(
     store: Store,
     fact: DataFrame,

@@ -33,12 +33,26 @@ _FACT = "fact batch"
 _VERSION_ORDER = ("batch_id", "transaction_timestamp", "quantity", "unit_cost", *PAIR)
 
 
+def summary_tables(store: Store) -> tuple[Table, Table]:
+    """The summary that is rebuilt as a whole, and the one that is refreshed month by month."""
+    schema = f"{SUMMARY}, last_batch_id bigint"
+    rebuilt = store.table("gold/monthly_category_summary", schema)
+    return rebuilt, store.table("gold/incremental_summary", schema, ["month"])
+
+
+def freshest_summary(store: Store) -> DataFrame:
+    """Of the two stored summaries, the one that holds the later fact batch."""
+    rebuilt, refreshed = summary_tables(store)
+    applied = refreshed.current().progress.get(_FACT)
+    is_behind = applied is not None and rebuilt.read().where(f"last_batch_id >= {applied}").isEmpty()
+    return (refreshed if is_behind else rebuilt).read().drop("last_batch_id")
+
+
 class IncrementalSummary:
     """Totals per month, warehouse and category, in which every fact row counts."""
 
     def __init__(self, store: Store, warehouses: DataFrame, products: DataFrame) -> None:
-        schema = f"{SUMMARY}, last_batch_id bigint"
-        self.table = store.table("gold/incremental_summary", schema, ["month"])
+        _, self.table = summary_tables(store)
         self._dimensions = (warehouses, products)
 
     def refresh(self, fact: DataFrame, through_batch: int) -> None:

@@ -41,20 +41,29 @@ SUMMARY_OF_LAST_VERSIONS = f"""
 SELECT {_SUMMARY} FROM ({DESCRIBED_FACT.format(fact=_LAST_VERSIONS)}) GROUP BY ALL
 """
 
-YEAR_OVER_YEAR = f"""
-WITH summary AS ({CATEGORY_SUMMARY})
-SELECT month, warehouse_id, warehouse_name, product_category, total_quantity, total_value,
-       prior_year_value, total_value - prior_year_value AS yoy_change,
-       100 * yoy_change::DOUBLE / nullif(abs(prior_year_value), 0) AS yoy_pct
-FROM summary
-JOIN dim_warehouses USING (warehouse_id)
-LEFT JOIN (
-    SELECT (month + INTERVAL 1 YEAR)::DATE AS month, warehouse_id, product_category,
-           total_value AS prior_year_value
+
+def year_over_year(fact: str, first_month: str, last_month: str) -> str:
+    """A query for the trend, with its transaction counts, over a relation of transactions."""
+    return f"""
+    WITH summary AS (SELECT {_SUMMARY} FROM ({DESCRIBED_FACT.format(fact=fact)}) GROUP BY ALL)
+    SELECT month, warehouse_id, warehouse_name, product_category, transaction_count,
+           total_quantity, total_value, prior_year_value,
+           total_value - prior_year_value AS yoy_change,
+           100 * yoy_change::DOUBLE / nullif(abs(prior_year_value), 0) AS yoy_pct
     FROM summary
-) USING (month, warehouse_id, product_category)
-WHERE month BETWEEN '2022-07-01' AND '2025-06-01'
-"""
+    JOIN dim_warehouses USING (warehouse_id)
+    LEFT JOIN (
+        SELECT (month + INTERVAL 1 YEAR)::DATE AS month, warehouse_id, product_category,
+               total_value AS prior_year_value
+        FROM summary
+    ) USING (month, warehouse_id, product_category)
+    WHERE month BETWEEN '{first_month}' AND '{last_month}'
+    """
+
+
+_TREND = year_over_year("fact_inventory_transactions", "2022-07-01", "2025-06-01")
+
+YEAR_OVER_YEAR = f"SELECT * EXCLUDE (transaction_count) FROM ({_TREND})"
 
 TOP_MOVERS = f"""
 SELECT month, region, if(yoy_change > 0, 'up', 'down') AS direction,

@@ -15,7 +15,9 @@ _SERIES = ("warehouse_id", "product_category")
 _SKETCH_BITS = 14
 
 
-def year_over_year(summary: DataFrame, warehouses: DataFrame, months: Months) -> DataFrame:
+def year_over_year(
+    summary: DataFrame, warehouses: DataFrame, months: Months, *further_measures: str
+) -> DataFrame:
     """Each month's value beside that of the same month a year earlier, if that had any rows."""
     names = warehouses.select("warehouse_id", "warehouse_name")
     named = lookup(_with_prior_year(summary, months), names, "warehouse_id")
@@ -25,6 +27,7 @@ def year_over_year(summary: DataFrame, warehouses: DataFrame, months: Months) ->
         "warehouse_id",
         "warehouse_name",
         "product_category",
+        *further_measures,
         "total_quantity",
         "total_value",
         "prior_year_value",

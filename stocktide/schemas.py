@@ -89,11 +89,21 @@ STOCK_POSITIONS = """
     quantity_on_hand decimal(18,2), unit_cost decimal(18,4), avg_daily_sales_7d decimal(18,4)
 """
 
+STOCK_COUNTS = """
+    count_id bigint, counted_at timestamp, warehouse_id bigint, product_id bigint,
+    counted_quantity decimal(18,2)
+"""
+
 STREAM_RECORDS = """
     topic string, partition_id bigint, record_offset bigint, arrived_at timestamp,
     record_key string, payload string
 """
 
+CONSUMER_OFFSETS = """
+    commit_id bigint, consumer_group string, topic string, partition_id bigint,
+    committed_at timestamp, committed_offset bigint, start_from string
+"""
+
 TABLE_CATALOG = """
     table_id bigint, schema_name string, table_name string, size_mb bigint, tbl_rows bigint,
     unsorted double, vacuum_sort_benefit double,

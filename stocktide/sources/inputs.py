@@ -19,7 +19,9 @@ TABLES = {
     "landing_files": schemas.LANDING_FILES,
     "inventory_raw": schemas.RAW_TRANSACTIONS,
     "stock_positions": schemas.STOCK_POSITIONS,
+    "stock_counts": schemas.STOCK_COUNTS,
     "stream_records": schemas.STREAM_RECORDS,
+    "consumer_offsets": schemas.CONSUMER_OFFSETS,
     "table_catalog": schemas.TABLE_CATALOG,
     "scan_log": schemas.SCAN_LOG,
     "query_log": schemas.QUERY_LOG,
@@ -35,13 +37,17 @@ class Inputs:
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 
+    def paths(self, name: str) -> list[str]:
+        """Where a table's files lie."""
+        return [f"{self._folder}/{name}.parquet"]
+
     def table(self, name: str) -> DataFrame:
         """One of the ``TABLES``."""
-        return self._spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.schema(TABLES[name]).parquet(*self.paths(name))
 
     def as_stored(self, name: str) -> DataFrame:
         """A table in the schema that its files really have."""
-        return self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.parquet(*self.paths(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, including those that are added later."""

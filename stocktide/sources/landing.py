@@ -164,17 +164,24 @@ class LandingTable(Landing):
 class LandingFolder(Landing):
     """Files under ``<root>/<source system>/``. Large ones are split between tasks.
 
-    A file's name is its URI, and it arrived when it was last modified.
+    A file's name is its URI. It arrived when it was last modified, unless ``arrived_at`` derives
+    that time from ``_metadata.file_name``, as for files that were copied from elsewhere.
     """
 
     FILES_PER_BATCH = 50_000
 
     def __init__(
-        self, spark: SparkSession, root: str, paths: Mapping[str, Sequence[str]] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        paths: Mapping[str, Sequence[str]] | None = None,
+        arrived_at: Column | None = None,
     ) -> None:
         self._spark = spark
         self._root = root.rstrip("/")
         self._paths = paths
+        modified_at = F.col("_metadata.file_modification_time")
+        self._arrived_at = modified_at if arrived_at is None else arrived_at
 
     def arrivals(self) -> DataFrame:
         listing = (
@@ -191,7 +198,7 @@ class LandingFolder(Landing):
         paths: dict[str, list[str]] = {}
         for file in arrivals.collect():  # At most FILES_PER_BATCH names.
             paths.setdefault(file.source_system, []).append(_literal_path(file.file_name))
-        return LandingFolder(self._spark, self._root, paths)
+        return LandingFolder(self._spark, self._root, paths, self._arrived_at)
 
     def lines(self, source_system: str) -> DataFrame:
         text = self._load(self._spark.read.format("text").schema("line string"), source_system)
@@ -227,7 +234,7 @@ class LandingFolder(Landing):
         return reader.load(paths).withColumns(
             {
                 "file_name": F.col("_metadata.file_path"),
-                "arrived_at": F.col("_metadata.file_modification_time"),
+                "arrived_at": self._arrived_at,
                 "split_start": F.col("_metadata.file_block_start"),
             }
         )

@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.functions.times import Months
+from stocktide.session import shuffle_partitions
 from stocktide.sources.inputs import REPORT_DAY, REPORT_MONTHS, Inputs
 from stocktide.sources.topics import DELIVERIES, events
 from stocktide.stock import aging, assortment, balances, planning, replenishment, valuation
+from stocktide.stock.shrinkage import ColocatedFacts, count_variances
 from stocktide.streaming.deliveries import finished_deliveries
+from stocktide.warehouse import Warehouse
 
 _LAST_QUARTER = Months(REPORT_DAY, 3)
 
@@ -19,6 +22,7 @@ def on_hand_daily(
     spark: SparkSession,
     data_dir: str,
     *,
+    store: str | None = None,
     first_day: date = _LAST_QUARTER.start,
     last_day: date = REPORT_DAY,
 ) -> DataFrame:
@@ -27,21 +31,22 @@ def on_hand_daily(
     The balance covers the whole history and may be negative. Returns one row per day, warehouse and
     product, from that product's first movement there.
     """
-    return balances.on_hand(Inputs(spark, data_dir).fact, first_day, last_day)
+    return balances.on_hand(Warehouse(spark, data_dir, store).fact, first_day, last_day)
 
 
-def trailing_sales_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_sales_7d(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Derive each product's seven-day sales rate per warehouse and day.
 
     The week counts calendar days. A day has a row as long as a sale lies within its week.
     """
-    return balances.trailing_sales(Inputs(spark, data_dir).fact)
+    return balances.trailing_sales(Warehouse(spark, data_dir, store).fact)
 
 
 def month_end_stock_value(
     spark: SparkSession,
     data_dir: str,
     *,
+    store: str | None = None,
     last_month: date = REPORT_DAY,
     months: int = REPORT_MONTHS,
 ) -> DataFrame:
@@ -49,42 +54,56 @@ def month_end_stock_value(
 
     Stock is valued at its latest unit cost. A month without movements repeats the one before.
     """
-    inputs, period = Inputs(spark, data_dir), Months(last_month, months)
+    inputs, period = Warehouse(spark, data_dir, store), Months(last_month, months)
     return valuation.month_end_value(inputs.fact, inputs.warehouses, inputs.products, period)
 
 
-def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average_cost(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Value each warehouse's stock of each product at its moving average cost.
 
     Each receipt blends its cost with that of the stock it joins, over the whole history. A product
     that was never received has no cost.
     """
-    return valuation.moving_average_value(Inputs(spark, data_dir).fact)
+    return valuation.moving_average_value(Warehouse(spark, data_dir, store).fact)
 
 
-def stock_aging(spark: SparkSession, data_dir: str, *, day: date = REPORT_DAY) -> DataFrame:
+def stock_aging(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, day: date = REPORT_DAY
+) -> DataFrame:
     """Show how old the stock on hand is and what it is worth, first in, first out.
 
     Old stock with no recent sale is what finance writes down. Returns one row per warehouse and
     product in stock at the end of ``day``, with its units by band of age.
     """
-    return aging.stock_by_age(Inputs(spark, data_dir).fact, day)
+    return aging.stock_by_age(Warehouse(spark, data_dir, store).fact, day)
 
 
 def inventory_turnover(
-    spark: SparkSession, data_dir: str, *, last_month: date = REPORT_DAY, months: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    last_month: date = REPORT_DAY,
+    months: int = 12,
 ) -> DataFrame:
     """Report how often each warehouse sells its stock of each category in a period.
 
     Turns are the cost of sales over the mean value held at month ends. Few turns mean that capital
     lies idle.
     """
-    inputs, period = Inputs(spark, data_dir), Months(last_month, months)
+    inputs, period = Warehouse(spark, data_dir, store), Months(last_month, months)
     return assortment.turnover(inputs.fact, inputs.warehouses, inputs.products, period)
 
 
 def abc_xyz_classes(
-    spark: SparkSession, data_dir: str, *, last_month: date = REPORT_DAY, months: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    last_month: date = REPORT_DAY,
+    months: int = 12,
 ) -> DataFrame:
     """Class each warehouse's products by their share of sales and by how steadily they sell.
 
@@ -92,13 +111,14 @@ def abc_xyz_classes(
     products make the last twentieth. X products sell evenly from month to month, and Z products
     erratically.
     """
-    return assortment.classify(Inputs(spark, data_dir).fact, Months(last_month, months))
+    return assortment.classify(Warehouse(spark, data_dir, store).fact, Months(last_month, months))
 
 
 def reorder_points(
     spark: SparkSession,
     data_dir: str,
     *,
+    store: str | None = None,
     last_day: date = REPORT_DAY,
     history_days: int = 91,
     service_level: float = 0.95,
@@ -108,7 +128,7 @@ def reorder_points(
     They follow from its recent daily sales and its supplier's lead times, such that stock lasts
     until the delivery with the probability ``service_level``.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Warehouse(spark, data_dir, store)
     demand = planning.daily_demand(inputs.fact, last_day, history_days)
     deliveries = finished_deliveries(events(inputs.records, DELIVERIES))
     return planning.reorder_levels(demand, inputs.products, deliveries, service_level)
@@ -150,3 +170,29 @@ def warehouse_stock_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     return replenishment.warehouse_health(inputs.positions, inputs.warehouses)
+
+
+def stock_count_variance(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Compare the stock that sites count with the balance of the movements at that moment.
+
+    A product's last count of a day stands. Its new variance is what the count before did not show
+    yet; below zero that is shrinkage, valued at the latest cost.
+    """
+    inputs = Warehouse(spark, data_dir, store)
+    return count_variances(inputs.table("stock_counts"), inputs.fact)
+
+
+def warehouse_shrinkage(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Report each warehouse's monthly shrinkage against its cost of sales, from co-located facts.
+
+    Movements and count variances are stored in the same ``buckets``, by default one per shuffle
+    partition, so the report adds them up and joins them without moving a row.
+    """
+    inputs = Warehouse(spark, data_dir, store)
+    folder, counts = inputs.store.section("star"), inputs.table("stock_counts")
+    facts = ColocatedFacts.build(folder, inputs.fact, counts, buckets or shuffle_partitions(spark))
+    return facts.monthly_shrinkage(inputs.warehouses)

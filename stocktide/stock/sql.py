@@ -220,3 +220,44 @@ SELECT * FROM (
 )
 WHERE units > 0
 """
+
+COUNT_VARIANCES = """
+WITH standing AS (
+    FROM stock_counts
+    WHERE warehouse_id IS NOT NULL AND product_id IS NOT NULL AND counted_quantity IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY warehouse_id, product_id, counted_at::DATE
+                                   ORDER BY counted_at DESC, count_id DESC)
+), booked AS (
+    SELECT standing.warehouse_id, standing.product_id, counted_at, counted_quantity,
+           ifnull(sum(if(transaction_type = 'pick', -quantity, quantity)), 0)::DECIMAL(28,2)
+               AS book_quantity,
+           (counted_quantity - book_quantity)::DECIMAL(28,2) AS variance_quantity,
+           last(unit_cost ORDER BY transaction_timestamp, transaction_id, unit_cost) AS cost
+    FROM standing LEFT JOIN fact_inventory_transactions fact
+      ON fact.warehouse_id = standing.warehouse_id AND fact.product_id = standing.product_id
+     AND transaction_timestamp <= counted_at
+    GROUP BY 1, 2, 3, 4
+)
+SELECT * EXCLUDE (cost),
+       (variance_quantity - lag(variance_quantity, 1, 0) OVER earlier)::DECIMAL(28,2)
+           AS new_variance,
+       new_variance * cost AS new_variance_value
+FROM booked WINDOW earlier AS (PARTITION BY warehouse_id, product_id ORDER BY counted_at)
+"""
+
+MONTHLY_SHRINKAGE = f"""
+WITH entries AS (
+    SELECT counted_at AS moment, warehouse_id, new_variance, new_variance_value, NULL AS sold
+    FROM ({COUNT_VARIANCES})
+    UNION ALL
+    SELECT transaction_timestamp, warehouse_id, NULL, NULL, quantity::DECIMAL(19,2) * unit_cost
+    FROM fact_inventory_transactions WHERE transaction_type = 'pick'
+)
+SELECT date_trunc('month', moment)::DATE AS month, warehouse_id, region,
+       count(new_variance) AS counts_taken, count(*) FILTER (new_variance != 0) AS counts_off,
+       ifnull(-sum(new_variance_value), 0) AS shrinkage_value,
+       ifnull(sum(sold), 0) AS cost_of_sales,
+       if(counts_taken > 0 AND cost_of_sales > 0,
+          100 * shrinkage_value::DOUBLE / cost_of_sales, NULL) AS shrinkage_pct
+FROM entries JOIN dim_warehouses USING (warehouse_id) GROUP BY 1, 2, 3
+"""

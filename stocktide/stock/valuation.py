@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import PAIR, is_receipt, movement
-from stocktide.functions.times import HOUR, Months, instant, utc_month
+from stocktide.functions.times import Months, instant, utc_month
 from stocktide.operators.folds import sum_per_key
-from stocktide.operators.ordered import in_time_chunks
+from stocktide.operators.ordered import in_chunks_if_hot
 from stocktide.reports.monthly import SUMMARY_KEYS, with_dimensions
 
 # The order in which a product's transactions are booked.
@@ -64,23 +65,19 @@ def moving_average_value(fact: DataFrame) -> DataFrame:
 
     A receipt turns the cost ``c`` into ``kept * c + added``, where ``kept`` is the share of the
     old stock in the new. Such steps combine into a step of the same form, so no task has to walk
-    the whole history of a hot product: its steps are combined hour by hour, and then the hours.
+    the whole history of a hot product: its steps are combined chunk by chunk, and then the chunks.
     """
     movements = fact.select(*PAIR, *_BOOKING_ORDER, movement().alias("moved"))
-    chunked, history = in_time_chunks(movements, PAIR, _BOOKING_ORDER, HOUR)
-    # No hour separates exact copies. They follow each other, and act like one large movement.
-    hot = sum_per_key(chunked.where(history.is_split()), [*history.chunk_keys, *_BOOKING_ORDER])
-    booked = history.with_totals_before(
-        chunked.where(~history.is_split()).unionByName(hot), {"stock_before": F.col("moved")}
-    )
+    # Exact copies follow each other, and act like one large movement.
+    as_one = partial(sum_per_key, keys=[*PAIR, *_BOOKING_ORDER])
+    chunked, history = in_chunks_if_hot(movements, PAIR, _BOOKING_ORDER, merge_ties=as_one)
+    booked = history.with_totals_before(chunked, {"stock_before": F.col("moved")})
 
     order = [*_BOOKING_ORDER, "stock_before"]
     chunks = _combine_steps(_cost_steps(booked), history.chunk_keys, order)
-    costs = _combine_steps(chunks, PAIR, [history.chunk])
-    stock = sum_per_key(movements.select(*PAIR, "moved"), PAIR)
     # Stock that precedes the first receipt takes that receipt's cost.
     cost = F.col("kept") * F.col("first_cost") + F.col("added")
-    return stock.join(costs, list(PAIR), "left").select(
+    return _combine_steps(chunks, PAIR, [history.chunk]).select(
         *PAIR,
         F.col("moved").cast("decimal(28,2)").alias("quantity_on_hand"),
         cost.alias("average_cost"),
@@ -89,11 +86,15 @@ def moving_average_value(fact: DataFrame) -> DataFrame:
 
 
 def _cost_steps(booked: DataFrame) -> DataFrame:
-    """What each receipt does to the cost. Stock below zero has no weight in the average."""
+    """What each movement does to the cost. Stock below zero has no weight in the average."""
     old, new = F.greatest(F.col("stock_before").cast("double"), F.lit(0.0)), F.col("moved")
     cost = F.col("unit_cost").cast("double")
-    return booked.where(is_receipt()).withColumns(
-        {"kept": old / (old + new), "added": new / (old + new) * cost, "first_cost": cost}
+    return booked.withColumns(
+        {
+            "kept": F.when(is_receipt(), old / (old + new)).otherwise(1.0),
+            "added": F.when(is_receipt(), new / (old + new) * cost).otherwise(0.0),
+            "first_cost": F.when(is_receipt(), cost),
+        }
     )
 
 
@@ -110,5 +111,6 @@ def _combine_steps(steps: DataFrame, keys: Sequence[str], order: Sequence[str])
     return weighted.groupBy(*keys).agg(
         F.product("kept").alias("kept"),
         F.sum(F.col("added") * F.col("surviving")).alias("added"),
-        F.max_by("first_cost", "age").alias("first_cost"),
+        F.expr("max_by(first_cost, age) filter (where first_cost is not null) as first_cost"),
+        F.sum("moved").alias("moved"),
     )

@@ -23,6 +23,19 @@ class FileSystem:
         """The full address of a path, with its scheme, for readers other than Spark."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def qualified(self, path: str) -> str:
+        """A path with its scheme, as Spark names it."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def partition_folders(self, path: str, levels: int) -> list[str]:
+        """The ``column=value`` folders that lie this many levels below a folder."""
+        folders = [self.qualified(path)]
+        for _ in range(levels):
+            entries = (entry for f in folders for entry in self._hadoop.listStatus(self._path(f)))
+            paths = (entry.getPath().toString() for entry in entries)
+            folders = sorted(path for path in paths if "=" in path.rpartition("/")[2])
+        return folders
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()

@@ -1,9 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
-Plain Parquet has no atomic overwrite and no merge. So Spark writes every change to a new folder,
-and one journal entry then names the files that join and leave the table, together with how far its
-inputs have been applied. Readers never see half a change, and a job that is run again can tell
-what it has done. No file is ever altered or removed.
+Plain Parquet has no atomic overwrite. So Spark writes every load to a new folder, and one journal
+entry then names the folders that join and leave the table, together with how far its inputs have
+been applied. Readers never see half a change, and a job that is run again can tell what it has done.
+The files inside the folders are Spark's business: it lists, splits and skips them.
 """
 
 from __future__ import annotations
@@ -13,21 +13,19 @@ from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stocktide.session import QUICK_LISTING, TIMESTAMP_STATISTICS, with_defaults
+from stocktide.storage.files import FileSystem
 from stocktide.storage.journal import Journal, WriteConflict
+from stocktide.storage.views import refresh_views
 
 Progress = Mapping[str, int]
 """For each named input, such as a stream, the number of the last batch taken from it."""
 
-FILE_COLUMN = "_file"
-
-# Keeps files small enough that rewriting one for a few changed rows stays cheap.
-_MAX_ROWS_PER_FILE = 8_000_000
-# One journal entry in this many lists all files, so a reader never has to go back further.
+# One journal entry in this many lists all folders, so a reader never has to go back further.
 _FULL_ENTRY_INTERVAL = 100
 # What Spark puts in a folder's name for a partition value that is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -35,10 +33,10 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Version 0 is the table before anything was written."""
+    """One state of a table, with its oldest folder first. Version 0 is the empty table."""
 
     number: int = 0
-    files: Sequence[str] = ()
+    folders: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
 
     def covers(self, progress: Progress | None) -> bool:
@@ -50,8 +48,9 @@ class Version:
 
     def changed(self, add: Iterable[str], drop: Iterable[str], progress: Progress) -> Version:
         """The version after this one."""
-        files = sorted(set(self.files).difference(drop).union(add))
-        return Version(self.number + 1, files, {**self.progress, **progress})
+        dropped = set(drop)
+        folders = dict.fromkeys([*(f for f in self.folders if f not in dropped), *add])
+        return Version(self.number + 1, tuple(folders), {**self.progress, **progress})
 
 
 class Table:
@@ -89,33 +88,32 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later changes don't affect them."""
-        return self.read_files((version or self.current()).files)
-
-    def read_files(self, files: Collection[str]) -> DataFrame:
-        """The rows in some of the table's files."""
-        return self.read_with_file(files).drop(FILE_COLUMN)
+        return self.read_folders((version or self.current()).folders)
 
-    def read_with_file(self, files: Collection[str]) -> DataFrame:
-        """Like ``read_files``, with each row's file in ``FILE_COLUMN``."""
-        if not files:
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
             nulls = [_cast("null", column) for column in self.schema]
-            return self.spark.range(1).selectExpr(*nulls, f"'' as {FILE_COLUMN}").where("false")
+            return self.spark.range(1).selectExpr(*nulls).where("false")
         reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", self.root)
-        origin = F.col("_metadata.file_path").alias(FILE_COLUMN)
         with with_defaults(self.spark, QUICK_LISTING):
-            return reader.parquet(*files).select(*self.schema.names, origin)
+            return reader.parquet(*folders).select(*self.schema.names)
 
-    def write_files(self, rows: DataFrame) -> list[str]:
-        """Write rows in the declared schema. Readers don't see them before ``publish``."""
-        folder = f"{self.root}/load=w{uuid4().hex}"
-        declared = rows.selectExpr(*map(_as_declared, self.schema))
-        writer = declared.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+    def write(self, rows: DataFrame, split_by: str | None = None) -> list[str]:
+        """Write rows to a new folder per partition. Readers don't see them before ``publish``.
+
+        A table without partitions gets one folder, or one per value of the extra column
+        ``split_by``, so that a later change can leave most of them alone.
+        """
+        load, levels = f"{self.root}/load=w{uuid4().hex}", self.partition_by
+        columns = [_as_declared(column) for column in self.schema]
+        if split_by:
+            levels, columns = (split_by,), [*columns, split_by]
         with with_defaults(rows.sparkSession, TIMESTAMP_STATISTICS):
-            writer.partitionBy(*self.partition_by).parquet(folder)
-        with with_defaults(self.spark, QUICK_LISTING):
-            return files_behind(self.spark.read.schema(self.schema).parquet(folder))
+            rows.selectExpr(*columns).write.partitionBy(*levels).parquet(load)
+        return FileSystem(self.spark, load).partition_folders(load, len(levels))
 
     def publish(
         self,
@@ -124,79 +122,67 @@ class Table:
         drop: Collection[str] = (),
         progress: Progress | None = None,
     ) -> Version:
-        """Make ``base`` less the files ``drop`` plus the files ``add`` the next version.
+        """Make ``base`` less the folders ``drop`` plus the folders ``add`` the next version.
 
         Raises ``WriteConflict`` if ``base`` is no longer the current version.
         """
         version = base.changed(add, drop, progress or {})
-        listed = add if version.number % _FULL_ENTRY_INTERVAL else version.files
+        listed = add if version.number % _FULL_ENTRY_INTERVAL else version.folders
         entry = {"add": list(listed), "drop": list(drop), "progress": version.progress}
         self._journal.add(version.number, entry)
         self._last_seen = version
+        refresh_views(self.root)
         return version
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, unless the table covers ``progress`` already."""
         base = self.current()
         if not base.covers(progress):
-            self.publish(base, self.write_files(rows), progress=progress)
+            self.publish(base, self.write(rows), progress=progress)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows, unless the table covers ``progress`` already."""
         base = self.current()
         if not base.covers(progress):
-            self.publish(base, self.write_files(rows), base.files, progress)
+            self.publish(base, self.write(rows), base.folders, progress)
 
-    def point_to(self, files: Collection[str]) -> Version:
-        """Make existing Parquet files the table's content: a copy or rollback that moves no data.
+    def point_to(self, folders: Collection[str]) -> Version:
+        """Make existing folders the table's content: a copy or rollback that moves no data.
 
-        The files of a partitioned table must be its own.
+        The folders of a partitioned table must be its own.
         """
         base = self.current()
-        return self.publish(base, files, base.files)
+        return self.publish(base, folders, base.folders)
 
-    def swap_files(self, old: Collection[str], new: Collection[str]) -> Version:
-        """Exchange files for others with the same rows, keeping what was appended meanwhile."""
+    def swap(self, old: Collection[str], new: Collection[str]) -> Version:
+        """Exchange folders for others with the same content, keeping what was added meanwhile."""
         latest = self.current()
-        if not set(old) <= set(latest.files):
+        if not set(old) <= set(latest.folders):
             raise WriteConflict(f"rows of {self.root} were changed while it was being rewritten")
         return self.publish(latest, add=new, drop=old)
 
-    def files_in_use(self, versions: int) -> set[str]:
-        """The files that readers of the last few versions need.
-
-        A clean-up must keep these for every table of a store, since tables may share files.
-        """
-        last = self._journal.last_number()
-        oldest = self.version(max(last - versions + 1, 0))
-        later = (self._journal.entry(n)["add"] for n in range(oldest.number + 1, last + 1))
-        return set(oldest.files).union(*later)
-
-    def partition_of(self, file: str) -> tuple[str, ...]:
-        """The partition that a file lies in, as ``column=value`` for each partition column."""
-        return tuple(map(unquote, file.split("/")[-1 - len(self.partition_by) : -1]))
+    def partition_of(self, folder: str) -> tuple[str, ...]:
+        """A folder's partition, as ``column=value`` for each partition column."""
+        names = folder.split("/")
+        return tuple(map(unquote, names[len(names) - len(self.partition_by) :]))
 
-    def files_in(self, version: Version, partitions: Iterable[Sequence[str | None]]) -> list[str]:
-        """A version's files in some partitions, each given by its values as text."""
+    def folders_in(self, version: Version, partitions: Iterable[Sequence[str | None]]) -> list[str]:
+        """A version's folders in some partitions, each given by its values as text."""
         wanted = {
             tuple(f"{name}={value or _NO_VALUE}" for name, value in zip(self.partition_by, values))
             for values in partitions
         }
-        return [file for file in version.files if self.partition_of(file) in wanted]
-
-
-def files_behind(scan: DataFrame) -> list[str]:
-    """The files that a plain Parquet scan reads."""
-    return sorted(map(_plain_path, scan.inputFiles()))
-
-
-def files_named(rows: DataFrame) -> list[str]:
-    """The distinct values of ``FILE_COLUMN``: at most as many as the table has files."""
-    return sorted(_plain_path(row[0]) for row in rows.select(FILE_COLUMN).distinct().collect())
-
-
-def _plain_path(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+        return [folder for folder in version.folders if self.partition_of(folder) in wanted]
+
+    def folders_with(self, version: Version, condition: Column) -> list[str]:
+        """A version's folders that hold a row which meets the condition."""
+        if not version.folders:
+            return []
+        files = self.read(version).where(condition).selectExpr("_metadata.file_path as file")
+        one_per_folder = files.groupBy(F.regexp_replace("file", "[^/]+$", "")).agg(F.min("file"))
+        paths = [unquote(uri).replace(":///", ":/", 1) for _, uri in one_per_folder.collect()]
+        holding = {path.rsplit("/", up)[0] for path in paths for up in range(path.count("/"))}
+        return [folder for folder in version.folders if folder in holding]
 
 
 def _cast(expression: str, column: StructField) -> str:

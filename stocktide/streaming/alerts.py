@@ -2,115 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import PAIR, REORDER_DAYS, Supply
 from stocktide.layers.gold import latest_stock
-from stocktide.operators.joins import lookup
+from stocktide.operators.joins import lookup, with_keys_in
+from stocktide.operators.keyed import FoldedTable
 from stocktide.operators.lineage import cached
-from stocktide.operators.merge import (
-    append_sorted,
-    insert_unseen,
-    merge_folded,
-    replace_keys,
-    stored_matches,
-)
-from stocktide.sources.feeds import to_kafka
-from stocktide.sources.topics import CHANGES, STOCK_LEVELS, decode, events
+from stocktide.quality.reconcile import checksum
+from stocktide.sources.topics import CHANGES, STOCK_LEVELS, decode
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 from stocktide.streaming.changes import STOCK_KEY, affected_by, in_event_order
 from stocktide.streaming.consumer import Consumer
 from stocktide.streaming.logs import OncePerEvent
+from stocktide.streaming.notices import AlertBoard, Outbox, held_by_subscriber
 from stocktide.streaming.state import KEYED_RECORD, last_record
 
 LOW_STOCK_UNITS = 10
 UNUSUAL_DEVIATIONS = 3
 # The topic on which operations expect low-stock alerts and restock signals.
 ALERT_TOPIC = "restock.alerts"
+ANOMALY_TOPIC = "inventory.anomalies"
 
+_RAISING_EVENT = "wh bigint, sku string, raised_at timestamp, op string, qty bigint"
+_ALERT_KEY = ("raised_at", *STOCK_KEY, "op", "qty")
 
-class AlertBoard:
-    """The alerts that are ``standing``, and an append-only feed of ``notices`` for subscribers.
 
-    A notice says that an alert was raised, updated or withdrawn. Its ``sequence`` rises with each
-    batch, and a batch that is offered again adds none.
-    """
+class ChangeRule(Protocol):
+    """Keeps a board of alerts on change events, which are meant for ``topic``."""
 
-    def __init__(self, store: Store, schema: str, keys: Sequence[str]) -> None:
-        self.standing = store.table("standing", schema)
-        self.notices = store.table("notices", f"sequence bigint, notice string, {schema}")
-        self.sent = store.table("sent", "topic string, key string, value string")
-        self._keys = list(keys)
-
-    def revise(self, before: DataFrame, after: DataFrame, batch: Progress) -> None:
-        """Replace the standing alerts ``before`` with ``after``, and announce the differences."""
-        alert = F.struct(*self.standing.schema.names)
-        old = before.select(*self._keys, alert.alias("old"))
-        new = after.select(*self._keys, alert.alias("new"))
-        notices = (
-            new.join(old, self._keys, "full")
-            .where("old is distinct from new")
-            .selectExpr(
-                f"{self.notices.current().number + 1} as sequence",
-                "if(old is null, 'raised', if(new is null, 'withdrawn', 'updated')) as notice",
-                "coalesce(new, old) as alert",
-            )
-            .select("sequence", "notice", "alert.*")
-        )
-        with cached(notices):
-            append_sorted(self.notices, notices, ["sequence", *self._keys], batch)
-            valid = notices.where("notice != 'withdrawn'").drop("sequence", "notice")
-            replace_keys(self.standing, valid, self._keys, stale=notices, progress=batch)
+    board: AlertBoard
+    topic: str
 
-    def publish(self, send: Callable[[DataFrame], None] | None, topic: str = ALERT_TOPIC) -> None:
-        """Hand the notices that are new to ``send`` as messages, and note them in ``sent``.
+    def judge(self, fresh: DataFrame, consumer: OncePerEvent, batch: Progress) -> None:
+        """Revise the board for events that the consumer has not seen before."""
 
-        The messages of one alert share a key and keep their order. After a failure some may be
-        sent again, which subscribers can tell by their ``sequence``.
-        """
-        notices, done = self.notices.current(), self.sent.current().progress.get("notices", 0)
-        if notices.number == done:
-            return
-        new = self.notices.read(notices).where(F.col("sequence") > done)
-        in_order = new.repartition(*self._keys).sortWithinPartitions("sequence")
-        messages = to_kafka(in_order, topic, self._keys)
-        if send:
-            send(messages)
-        self.sent.append(messages, {"notices": notices.number})
-
-
-class LowStockAlerts(OncePerEvent):
+
+class LowStockRule:
     """One alert each time a sku's stock turns low, cleared when it recovers or is deleted."""
 
+    topic = ALERT_TOPIC
+
     def __init__(self, store: Store, threshold: int = LOW_STOCK_UNITS) -> None:
-        super().__init__(store, CHANGES)
-        self.board = AlertBoard(
-            store,
-            """wh bigint, sku string, raised_at timestamp, op string, qty bigint,
-            cleared_at timestamp""",
-            ["raised_at", *STOCK_KEY, "op"],
-        )
+        self.board = AlertBoard(store, f"{_RAISING_EVENT}, cleared_at timestamp", _ALERT_KEY)
         self._threshold = threshold
 
-    def add(self, fresh: DataFrame, batch: Progress) -> None:
+    def judge(self, fresh: DataFrame, consumer: OncePerEvent, batch: Progress) -> None:
         """Judge each key again from its earliest fresh event on.
 
         Of the time before that, all that matters is the event behind an alert that was still open.
         """
-        reopened = affected_by(self.board.standing.read(), "cleared_at", fresh)
-        later = affected_by(self.seen_since(fresh), "ts", fresh).select(*fresh.columns)
+        reopened = affected_by(self.board.standing(), "cleared_at", fresh)
+        later = affected_by(consumer.seen_since(fresh), "ts", fresh).select(*fresh.columns)
         with cached(later):
             openers = reopened.where("raised_at < since").withColumnRenamed("raised_at", "ts")
             changes = fresh.unionByName(later).unionByName(openers.select(*fresh.columns))
             self.board.revise(reopened, low_stock_spells(changes, self._threshold), batch)
 
-    def read(self) -> DataFrame:
-        return self.board.standing.read()
-
 
 def low_stock_spells(changes: DataFrame, threshold: int) -> DataFrame:
     """The first event of each run of low stock among distinct events, and when the run ended."""
@@ -124,101 +77,180 @@ def low_stock_spells(changes: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-class AnomalyAlerts(Consumer):
-    """Events whose stock level lies far from the mean of their sku in their warehouse."""
+class AnomalyRule:
+    """An alert for each event whose level lies far from the mean of its sku in its warehouse.
+
+    ``baseline`` keeps each key's sums, to which a batch only adds. A new event moves the mean, so
+    its key's earlier events are judged again, but only if its least or greatest level is unusual.
+    """
+
+    topic = ANOMALY_TOPIC
 
     def __init__(self, store: Store, deviations: int = UNUSUAL_DEVIATIONS) -> None:
-        super().__init__(store)
-        self.baseline = store.table(
+        scores = "baseline_mean double, baseline_stddev double, z_score double"
+        self.board = AlertBoard(store, f"{_RAISING_EVENT}, {scores}", _ALERT_KEY)
+        sums = store.table(
             "baseline",
-            """wh bigint, sku string, n decimal(38,0), total decimal(38,0), spread decimal(38,0),
-            baseline_mean double, baseline_stddev double""",
-        )
-        self.table = store.table(
-            "alerts",
-            """wh bigint, sku string, ts timestamp, op string, qty bigint, baseline_mean double,
-            baseline_stddev double, z_score double""",
+            """wh bigint, sku string, n decimal(38,0), total decimal(38,0), squares decimal(38,0),
+            rough_squares double, lowest bigint, highest bigint""",
         )
+        self.baseline = FoldedTable(sums, STOCK_KEY, self._added_up)
         self._deviations = deviations
 
-    def learn(self, history: DataFrame) -> None:
-        """Replace the baseline with that of stored records.
+    def judge(self, fresh: DataFrame, consumer: OncePerEvent, batch: Progress) -> None:
+        """Add the fresh levels to the baseline, and judge their keys against it."""
+        levels = fresh.where("op != 'DELETE'")
+        terms = levels.selectExpr(
+            *STOCK_KEY,
+            "1 as n",
+            "cast(qty as decimal(19,0)) as total",
+            "try_multiply(total, total) as squares",
+            "pow(qty, 2) as rough_squares",
+            "qty as lowest",
+            "qty as highest",
+        )
+        self.baseline.merge(terms, batch)
+        with cached(levels.select(*STOCK_KEY).distinct()) as changed:
+            suspects = self._described(self.baseline.matching(changed)).where(
+                self._is_unusual("lowest") | self._is_unusual("highest")
+            )
+            history = consumer.seen.read().where("op != 'DELETE'").select(*levels.columns)
+            unusual = lookup(levels.union(history), suspects, STOCK_KEY).where(self._is_unusual("qty"))
+            alerts = unusual.withColumns({"raised_at": F.col("ts"), "z_score": self._z_score("qty")})
+            self.board.revise(with_keys_in(self.board.standing(), changed, STOCK_KEY), alerts, batch)
+
+    @staticmethod
+    def _added_up(terms: DataFrame) -> DataFrame:
+        return terms.groupBy(*STOCK_KEY).agg(
+            F.sum("n").alias("n"),
+            F.sum("total").alias("total"),
+            F.expr("if(count(squares) = count(*), try_sum(squares), null) as squares"),
+            F.sum("rough_squares").alias("rough_squares"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+        )
+
+    @staticmethod
+    def _described(sums: DataFrame) -> DataFrame:
+        """Add mean and deviation to the keys whose levels vary.
 
         ``spread`` is the variance times n(n-1). As a whole number it decides exactly for a level
         right on the limit; it is null for quantities too large for that, and doubles decide.
         """
-        levels = self.prepare(history).distinct()
-        sums = levels.groupBy(*STOCK_KEY).agg(
-            F.count("*").alias("n"),
-            F.expr("sum(cast(qty as decimal(19,0))) as total"),
-            F.expr("try_sum(cast(qty as decimal(19,0)) * qty) as squares"),
-            F.var_samp("qty").alias("variance"),
-        )
-        baseline = sums.where("n > 1").selectExpr(
+        rough_spread = "double(n) * rough_squares - pow(total, 2)"
+        return sums.where("lowest < highest").selectExpr(
             "*",
             "try_multiply(n, squares) - try_multiply(total, total) as spread",
             "double(total) / n as baseline_mean",
-            "sqrt(coalesce(double(spread) / n / (n - 1), variance)) as baseline_stddev",
+            f"sqrt(try_divide(coalesce(double(spread), greatest({rough_spread}, 0)) / n, n - 1))"
+            " as baseline_stddev",
         )
-        self.baseline.overwrite(baseline)
-
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return events(records, CHANGES).where("op != 'DELETE'")
 
-    def apply(self, rows: DataFrame, batch: Progress) -> None:
-        with cached(rows):
-            insert_unseen(self.table, self._unusual(rows), CHANGES.key, batch)
+    @staticmethod
+    def _z_score(level: str) -> Column:
+        return F.expr(f"try_divide(double(n * {level} - total) / n, baseline_stddev)")
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _unusual(self, levels: DataFrame) -> DataFrame:
-        """``excess`` is n times the distance from the mean, and so a whole number as well."""
-        varying = self.baseline.read().where("baseline_stddev > 0")
-        scored = lookup(levels, varying, STOCK_KEY).selectExpr(
-            "*", "n * qty - total as excess", "double(excess) / n / baseline_stddev as z_score"
-        )
+    def _is_unusual(self, level: str) -> Column:
+        # n times the distance from the mean is a whole number as well.
+        excess = f"n * {level} - total"
         exactly = F.expr(
-            "try_multiply(try_multiply(excess, excess), n - 1)"
+            f"try_multiply(try_multiply({excess}, {excess}), n - 1)"
             f" > try_multiply(spread, n * {self._deviations**2})"
         )
-        unusual = scored.where(F.coalesce(exactly, F.abs("z_score") > self._deviations))
-        return unusual.select(*self.table.schema.names)
+        return F.coalesce(exactly, F.abs(self._z_score(level)) > self._deviations)
+
+
+class ChangeAlerts(OncePerEvent):
+    """The alerts that one rule raises on the change stream."""
+
+    def __init__(self, store: Store, rule: ChangeRule) -> None:
+        super().__init__(store, CHANGES)
+        self.board, self._rule = rule.board, rule
+
+    def add(self, fresh: DataFrame, batch: Progress) -> None:
+        self._rule.judge(fresh, self, batch)
+
+    def read(self) -> DataFrame:
+        return self.board.standing()
+
+
+class LowStockAlerts(ChangeAlerts):
+    """The alerts of ``LowStockRule``."""
+
+    def __init__(self, store: Store, threshold: int = LOW_STOCK_UNITS) -> None:
+        super().__init__(store, LowStockRule(store, threshold))
+
+
+class AnomalyAlerts(ChangeAlerts):
+    """The alerts of ``AnomalyRule``."""
+
+    def __init__(self, store: Store, deviations: int = UNUSUAL_DEVIATIONS) -> None:
+        super().__init__(store, AnomalyRule(store, deviations))
+
+    def read(self) -> DataFrame:
+        return super().read().withColumnRenamed("raised_at", "ts")
+
+
+class AlertMessages(OncePerEvent):
+    """Applies several rules to the change stream, and puts every notice into one ``outbox``."""
+
+    def __init__(self, store: Store, rules: Mapping[str, ChangeRule]) -> None:
+        super().__init__(store, CHANGES)
+        self.outbox, self._rules = Outbox(store), rules
+
+    def add(self, fresh: DataFrame, batch: Progress) -> None:
+        for alert_type, rule in self._rules.items():
+            rule.judge(fresh, self, batch)
+            self.outbox.take(rule.board, rule.topic, STOCK_KEY, alert_type=alert_type)
+
+    def read(self) -> DataFrame:
+        schema = f"alert_type string, {_RAISING_EVENT}, cleared_at timestamp, z_score double"
+        return held_by_subscriber(self.outbox.messages.read(), schema, ["alert_type", *_ALERT_KEY])
 
 
 class RestockSignals(Consumer):
     """A signal for each product whose live stock will not last a week, withdrawn when it does.
 
-    The sales rates are those that the sites last reported when the consumer was created.
+    The sales rates are those that the sites last reported. If they differ from those of the run
+    before, all stored levels are judged again before any new record is.
     """
 
+    _KEY = ("record_key",)
+
     def __init__(self, store: Store, positions: DataFrame) -> None:
         super().__init__(store)
-        self.levels = store.table("levels", f"{KEYED_RECORD}, qty bigint")
+        levels = store.table("levels", f"{KEYED_RECORD}, qty bigint")
+        self.levels = FoldedTable(levels, self._KEY, last_record)
         self.board = AlertBoard(
             store,
             """record_key string, warehouse_id bigint, product_id bigint, qty bigint,
             avg_daily_sales_7d double, days_of_supply double, stockout_risk string""",
-            ["record_key"],
+            self._KEY,
         )
         self._rates = latest_stock(positions).select(
             F.concat_ws(":", *PAIR).alias("record_key"), *PAIR, "sold_units", "sold_days"
         )
 
+    def open(self) -> None:
+        rates = int(self._rates.agg(checksum(self._rates.columns)).first()[0])
+        judged = self.levels.log.current()
+        if judged.progress.get("rates") != rates:
+            if judged.folders:
+                self.board.revise(self.board.standing(), self._signals(self.levels.read(judged)))
+            self.levels.log.publish(judged, progress={"rates": rates})
+
     def prepare(self, records: DataFrame) -> DataFrame:
         usable = decode(records, STOCK_LEVELS).where("payload is null or reason is null")
-        return usable.where("record_key is not null").select(*self.levels.schema.names)
+        return usable.where("record_key is not null").select(*self.levels.log.schema.names)
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        key = ["record_key"]
         with cached(last_record(rows)) as arrived:
-            levels = last_record(arrived.unionByName(stored_matches(self.levels, arrived, key)))
-            standing = stored_matches(self.board.standing, arrived, key)
-            self.board.revise(standing, self._signals(levels), batch)
-            merge_folded(self.levels, arrived, key, last_record, batch)
+            self.levels.merge_folded(arrived, batch)
+            standing = with_keys_in(self.board.standing(), arrived, self._KEY)
+            self.board.revise(standing, self._signals(self.levels.matching(arrived)), batch)
 
     def read(self) -> DataFrame:
-        return self.board.standing.read().drop("record_key")
+        return self.board.standing().drop("record_key")
 
     def _signals(self, levels: DataFrame) -> DataFrame:
         supply = Supply("qty")

@@ -7,17 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import SECOND
 from stocktide.operators.folds import latest_per_key
 from stocktide.operators.joins import lookup
-from stocktide.operators.ordered import ChunkedWindow, in_time_chunks
+from stocktide.operators.ordered import ChunkedWindow, in_chunks_if_hot
 from stocktide.sources.topics import OPERATIONS
 
 STOCK_KEY = ("wh", "sku")
 
-# The events of a hot key are sorted in stretches of this length, each in a task of its own.
-_HOT_KEY_STRETCH = 10 * SECOND
-
 
 def operation_rank() -> Column:
     """Where an event stands among those of its key that have the same time."""
@@ -39,7 +35,7 @@ def count_with_last_change(changes: DataFrame, keys: Sequence[str]) -> DataFrame
 def in_event_order(changes: DataFrame) -> tuple[DataFrame, ChunkedWindow]:
     """The events with a window over each key. They are read twice, so should be at hand."""
     ranked = changes.withColumn("rank", operation_rank())
-    return in_time_chunks(ranked, STOCK_KEY, ["ts", "rank", "qty"], _HOT_KEY_STRETCH)
+    return in_chunks_if_hot(ranked, STOCK_KEY, ["ts", "rank", "qty"])
 
 
 def affected_by(stored: DataFrame, until: str, changes: DataFrame, at: str = "ts") -> DataFrame:

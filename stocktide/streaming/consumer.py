@@ -2,7 +2,7 @@
 
 Events may come any time late and any number of times, so no watermark could close a window
 without losing some. Consumers therefore keep their state in stored tables and not in the
-executors: a micro-batch reads and rewrites the part that it touches, and the rest stays on disk.
+executors: a micro-batch reads and writes the keys that it touches, and the rest stays on disk.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktide.functions.times import instant
-from stocktide.operators.micro_batches import start_batches
+from stocktide.operators.micro_batches import run_batches, start_batches
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 
@@ -33,6 +33,9 @@ class Consumer(ABC):
         self.store = store
         self._starts_at: datetime | None = None
 
+    def open(self) -> None:
+        """What to do each time before the stream starts; by default nothing."""
+
     @abstractmethod
     def prepare(self, records: DataFrame) -> DataFrame:
         """The part of the work that runs in the stream's own plan."""
@@ -52,18 +55,21 @@ class Consumer(ABC):
 
     def start(self, records: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Go on from the last stop: every ``interval``, or without one, until caught up."""
-        if self._starts_at:
-            records = records.where(F.col("arrived_at") >= instant(self._starts_at))
         checkpoint = self.store.path("checkpoint")
-        return start_batches(
-            self.prepare(records), self.apply, checkpoint, interval, self.output_mode
-        )
+        return start_batches(self._opened(records), self.apply, checkpoint, interval, self.output_mode)
 
-    def catch_up(self, records: DataFrame) -> Self:
-        """Take all records that are there now, then stop."""
-        self.start(records).awaitTermination()
+    def catch_up(self, records: DataFrame, max_batches: int | None = None) -> Self:
+        """Take all records that are there now, or only so many micro-batches, then stop."""
+        checkpoint = self.store.path("checkpoint")
+        run_batches(self._opened(records), self.apply, checkpoint, max_batches, self.output_mode)
         return self
 
+    def catch_up_in_runs(self, records: DataFrame, runs: int) -> Self:
+        """Catch up with restarts in between. Each run but the last stops after one micro-batch."""
+        for _ in range(runs - 1):
+            self.catch_up(records, max_batches=1)
+        return self.catch_up(records)
+
     @contextmanager
     def running(self, records: DataFrame, interval: timedelta = timedelta()) -> Iterator[None]:
         """Follow the stream in the background during a block, and catch up at its end."""
@@ -74,6 +80,12 @@ class Consumer(ABC):
         finally:
             query.stop()
 
+    def _opened(self, records: DataFrame) -> DataFrame:
+        self.open()
+        if self._starts_at:
+            records = records.where(F.col("arrived_at") >= instant(self._starts_at))
+        return self.prepare(records)
+
 
 def fan_out(records: DataFrame, consumers: Iterable[Consumer]) -> None:
     """Let several consumers catch up side by side, each as its own query.

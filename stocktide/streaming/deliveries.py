@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import HOUR, elapsed
-from stocktide.operators.merge import merge
+from stocktide.operators.keyed import FoldedTable
 from stocktide.operators.ordered import in_balanced_chunks
 from stocktide.sources.topics import DELIVERIES
 from stocktide.storage.store import Store
@@ -19,14 +19,15 @@ class DeliveryMatching(OncePerEvent):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store, DELIVERIES)
-        self.table = store.table(
+        deliveries = store.table(
             "deliveries",
             """delivery_id bigint, supplier_id bigint, shipped_at timestamp,
             shipped_qty decimal(38,0), received_at timestamp, received_qty decimal(38,0)""",
         )
+        self.table = FoldedTable(deliveries, ["delivery_id"], _per_delivery)
 
     def add(self, fresh: DataFrame, batch: Progress) -> None:
-        merge(self.table, _sides(fresh), ["delivery_id"], _per_delivery, batch)
+        self.table.merge(_sides(fresh), batch)
 
     def read(self) -> DataFrame:
         shipped, received = F.col("shipped_qty"), F.col("received_qty")

@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import DAY, HOUR, SECOND, duration, elapsed, utc_date
-from stocktide.operators.lineage import cached
-from stocktide.operators.merge import replace_keys
+from stocktide.functions.times import HOUR, SECOND, elapsed, interval_start, utc_date
+from stocktide.operators.keyed import FoldedTable
 from stocktide.operators.ordered import ChunkedWindow
 from stocktide.sources.topics import with_event_time
 from stocktide.storage.store import Store
@@ -87,46 +86,49 @@ def latency(records: DataFrame) -> DataFrame:
 class Throughput(Consumer):
     """The records that each partition takes per interval of arrival, and the largest payload.
 
-    Records are counted by how far the offset advances. No redelivery can change that, so the state
-    is one small row per open interval. Arrival time, unlike event time, cannot lag by more than
-    the broker keeps records, and a watermark of ``max_lag``, far beyond that, loses none.
+    The offsets that were seen are kept as bitmaps, at one bit each. So a redelivered record counts
+    once, a lost offset not at all, and no record is ever too late.
     """
 
-    output_mode = "update"
     _KEYS = ("window_start", *_PARTITION)
 
-    def __init__(
-        self, store: Store, width: timedelta = HOUR, max_lag: timedelta = 366 * DAY
-    ) -> None:
+    def __init__(self, store: Store, width: timedelta = HOUR) -> None:
         super().__init__(store)
-        self.table = store.table(
-            "throughput",
-            """window_start timestamp, topic string, partition_id bigint, first_offset bigint,
-            last_offset bigint, max_payload_bytes int""",
+        seen = store.table(
+            "offsets",
+            """window_start timestamp, topic string, partition_id bigint, block bigint,
+            offsets binary, first_offset bigint, last_offset bigint, max_payload_bytes int""",
         )
-        self._width, self._max_lag = duration(width), duration(max_lag)
+        self.table = FoldedTable(seen, [*self._KEYS, "block"], self._united)
+        self._width = width
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        size = F.zeroifnull(F.octet_length("payload"))
-        return (
-            records.withWatermark("arrived_at", self._max_lag)
-            .groupBy(F.window("arrived_at", self._width), *_PARTITION)
-            .agg(
-                F.min("record_offset").alias("first_offset"),
-                F.max("record_offset").alias("last_offset"),
-                F.max(size).alias("max_payload_bytes"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
-        )
+        return records.withColumns(
+            {
+                "window_start": interval_start("arrived_at", self._width),
+                "block": F.bitmap_bucket_number("record_offset"),
+                "first_offset": F.col("record_offset"),
+                "last_offset": F.col("record_offset"),
+                "max_payload_bytes": F.zeroifnull(F.octet_length("payload")),
+            }
+        ).drop("record_key", "payload")
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        # Spark saves its state only when a batch is computed, so a repeated one is not skipped.
-        with cached(rows):
-            replace_keys(self.table, rows, self._KEYS, stale=rows)
+        offsets = F.bitmap_construct_agg(F.bitmap_bit_position("record_offset")).alias("offsets")
+        self.table.merge_folded(rows.groupBy(*self.table.keys).agg(offsets, *self._extremes()), batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().withColumn("records", F.expr("last_offset - first_offset + 1"))
+        records = F.sum(F.bitmap_count("offsets")).alias("records")
+        return self.table.read().groupBy(*self._KEYS).agg(*self._extremes(), records)
+
+    def _united(self, blocks: DataFrame) -> DataFrame:
+        offsets = F.bitmap_or_agg("offsets").alias("offsets")
+        return blocks.groupBy(*self.table.keys).agg(offsets, *self._extremes())
+
+    @staticmethod
+    def _extremes() -> list[Column]:
+        greatest = (F.max(name).alias(name) for name in ("last_offset", "max_payload_bytes"))
+        return [F.min("first_offset").alias("first_offset"), *greatest]
 
 
 class HotKeys(Consumer):

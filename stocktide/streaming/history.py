@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import utc_date
+from stocktide.operators.keyed import FoldedTable, ReplacedTable
 from stocktide.operators.layout import by_partition
 from stocktide.operators.lineage import cached
-from stocktide.operators.merge import merge, replace_keys
 from stocktide.sources.topics import CHANGES, events
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress, Table
@@ -19,8 +21,7 @@ from stocktide.streaming.consumer import Consumer
 class StockHistory(Consumer):
     """Each stock level with the time from which, and until which, it held.
 
-    A late event splits the interval that it falls into. Open intervals have a partition of their
-    own, so closing one does not rewrite the files of those closed long ago.
+    A late event splits the interval that it falls into.
     """
 
     _KEYS = ("ts", *STOCK_KEY)
@@ -28,7 +29,7 @@ class StockHistory(Consumer):
     def __init__(self, store: Store) -> None:
         super().__init__(store)
         schema = f"{CHANGES.schema}, valid_to timestamp, is_current boolean"
-        self.table = store.table("history", schema, ["is_current"])
+        self.table = ReplacedTable(store, "history", schema, self._KEYS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return events(records, CHANGES)
@@ -36,21 +37,19 @@ class StockHistory(Consumer):
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         with cached(rows):
             stored = affected_by(self.table.read(), "valid_to", rows).select(*CHANGES.columns)
-            with cached(stored), cached(self._intervals(rows.unionByName(stored))) as intervals:
-                replace_keys(self.table, intervals, self._KEYS, stale=intervals, progress=batch)
+            with cached(last_change(rows.unionByName(stored), self._KEYS)) as levels:
+                self.table.replace(self._intervals(levels), progress=batch)
 
     def read(self) -> DataFrame:
         held = self.table.read().where("op != 'DELETE'")
         return held.selectExpr(*STOCK_KEY, "ts as valid_from", "valid_to", "qty", "is_current")
 
-    def _intervals(self, changes: DataFrame) -> DataFrame:
-        """Of a key's events at one time the last counts, and it holds until the next that does."""
-        ordered, by_key = in_event_order(changes)
-        return (
-            by_key.with_next(last_change(ordered, ["ts", *by_key.chunk_keys]), "valid_to", "ts")
-            .withColumn("is_current", F.isnull("valid_to"))
-            .select(*self.table.schema.names)
-        )
+    @staticmethod
+    def _intervals(levels: DataFrame) -> DataFrame:
+        """Given the last event of each key and time, each holds until the next."""
+        ordered, by_key = in_event_order(levels)
+        held = by_key.with_next(ordered, "valid_to", "ts")
+        return held.withColumn("is_current", F.isnull("valid_to"))
 
 
 class DailyClosings(Consumer):
@@ -60,13 +59,14 @@ class DailyClosings(Consumer):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.table = store.table("closings", f"{CHANGES.schema}, event_date date")
+        closings = store.table("closings", f"{CHANGES.schema}, event_date date")
+        self.table = FoldedTable(closings, self._KEYS, partial(last_change, keys=self._KEYS))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return events(records, CHANGES).withColumn("event_date", utc_date("ts"))
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        merge(self.table, rows, self._KEYS, lambda both: last_change(both, self._KEYS), batch)
+        self.table.merge(rows, batch)
 
     def read(self) -> DataFrame:
         """A key's closing stock carries over to later dates until its next change."""

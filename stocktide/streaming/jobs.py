@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import DAY, HOUR
-from stocktide.sources.feeds import Replay, read_kafka, write_kafka
+from stocktide.sources.feeds import read_kafka, write_kafka
 from stocktide.sources.inputs import REPORT_TIME, Inputs
 from stocktide.sources.topics import (
     ALL_TOPICS,
@@ -25,11 +25,14 @@ from stocktide.sources.topics import (
     STOCK_LEVELS,
     Topic,
     events,
-    records_of,
 )
 from stocktide.storage.store import Store
 from stocktide.streaming import alerts, deliveries, health, history, kpis, logs, orders, state
 from stocktide.streaming.consumer import fan_out
+from stocktide.streaming.fact_load import MovesIntoFact
+from stocktide.streaming.lag import hourly_lag
+from stocktide.streaming.notices import Outbox
+from stocktide.warehouse import Warehouse
 
 KAFKA_SERVERS_SETTING = "spark.stocktide.kafkaServers"
 
@@ -39,16 +42,11 @@ def stream_bronze_archive(
 ) -> DataFrame:
     """Archive every record of every topic unchanged, so that it outlives the broker's retention.
 
-    The records are worked off in ``runs`` runs with a restart between them; a schedule passes 1,
-    which reads them where they lie. A redelivered record is stored once.
+    The records are worked off in ``runs`` runs with a restart between them; a schedule passes 1.
+    A redelivered record is stored once.
     """
     archive = logs.Archive(_folder(spark, store, "archive"))
-    if runs == 1:
-        return archive.catch_up(_stream(spark, data_dir, *ALL_TOPICS)).read()
-    replay = Replay(Inputs(spark, data_dir).records, archive.store.path("inbox"))
-    for _ in replay.deliver(runs):
-        archive.catch_up(replay.stream())
-    return archive.read()
+    return archive.catch_up_in_runs(_stream(spark, data_dir, *ALL_TOPICS), runs).read()
 
 
 def cdc_event_log(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -89,19 +87,18 @@ def cdc_fanout(
     """Feed the changes to two independent consumers and report what each received.
 
     Alerting takes the records that arrive from ``alerts_from`` on, and runs throughout. Analytics
-    takes all, in ``runs`` runs with a restart between them; a schedule passes 1, which reads them
-    where they lie. Returns one row per consumer and partition.
+    takes all, in ``runs`` runs with a restart between them; a schedule passes 1. Returns one row per
+    consumer and partition.
     """
     folder = _folder(spark, store, "fanout")
     analytics = logs.Inbox(folder.section("analytics"), CHANGES)
     alerting = logs.Inbox(folder.section("alerts"), CHANGES).starting_at(alerts_from)
+    records = _stream(spark, data_dir, CHANGES)
     if runs == 1:
-        fan_out(_stream(spark, data_dir, CHANGES), [analytics, alerting])
+        fan_out(records, [analytics, alerting])
     else:
-        replay = Replay(records_of(Inputs(spark, data_dir).records, CHANGES), folder.path("inbox"))
-        with alerting.running(replay.stream()):
-            for _ in replay.deliver(runs):
-                analytics.catch_up(replay.stream())
+        with alerting.running(records):
+            analytics.catch_up_in_runs(records, runs)
     return (
         analytics.received()
         .select(F.lit("analytics").alias("consumer"), "*")
@@ -232,21 +229,21 @@ def anomaly_alerts(
     store: str | None = None,
     deviations: int = alerts.UNUSUAL_DEVIATIONS,
 ) -> DataFrame:
-    """Learn each sku's usual stock level, then alert on the events that are far from it.
+    """Follow each sku's usual stock level, and alert on the events that are far from it.
 
     Such a level is often a miscount. Returns one row per event that lies more than ``deviations``
-    standard deviations from the mean of its sku in its warehouse.
+    standard deviations from the mean of its sku in its warehouse. New events move that mean, and so
+    revise the earlier alerts of their sku.
     """
     consumer = alerts.AnomalyAlerts(_folder(spark, store, "anomalies"), deviations)
-    consumer.learn(Inputs(spark, data_dir).records)
     return consumer.catch_up(_stream(spark, data_dir, CHANGES)).read()
 
 
 def restock_signals(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Signal the products whose live stock covers less than a week of sales.
 
-    The sales rates are those last reported. A signal is withdrawn when the stock recovers. Returns
-    the signals that stand.
+    The sales rates are those last reported, and new rates apply to all stock. A signal is withdrawn
+    when the stock recovers. Returns the signals that stand.
     """
     return _restock_consumer(spark, data_dir, store).read()
 
@@ -257,11 +254,52 @@ def restock_alert_messages(
     """Publish each raised, updated and withdrawn restock signal to the alert topic.
 
     A run sends what earlier runs have not, to the Kafka brokers ``servers``. Without any, the
-    messages are only recorded, and still count as sent. Returns all messages so far.
+    messages wait for a later run. Returns all messages so far.
+    """
+    consumer = _restock_consumer(spark, data_dir, store)
+    outbox = Outbox(consumer.store)
+    outbox.take(consumer.board, alerts.ALERT_TOPIC, ["record_key"])
+    if servers:
+        outbox.deliver(partial(write_kafka, servers=servers))
+    return outbox.messages.read().drop("sequence")
+
+
+def stock_alert_messages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    servers: str | None = None,
+    runs: int = 2,
+) -> DataFrame:
+    """Publish each raised, changed and withdrawn low-stock or anomaly alert as a keyed message.
+
+    Messages are stored as the stream runs, in ``runs`` runs with a restart between them, and then go
+    to the Kafka brokers ``servers``. Without any, they wait for a later run. Returns the alerts that
+    a subscriber holds after all messages, each with its latest.
     """
-    board = _restock_consumer(spark, data_dir, store).board
-    board.publish(partial(write_kafka, servers=servers) if servers else None)
-    return board.sent.read()
+    folder = _folder(spark, store, "stock_alerts")
+    rules = {
+        "low_stock": alerts.LowStockRule(folder.section("low_stock")),
+        "anomaly": alerts.AnomalyRule(folder.section("anomaly")),
+    }
+    consumer = alerts.AlertMessages(folder, rules)
+    consumer.catch_up_in_runs(_stream(spark, data_dir, CHANGES), runs)
+    if servers:
+        consumer.outbox.deliver(partial(write_kafka, servers=servers))
+    return consumer.read()
+
+
+def moves_into_fact(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Append each streamed movement to the fact once, at its product's cost of that moment.
+
+    Movements that the fact holds already are skipped, and those that it cannot take are set aside
+    with a reason. Returns the rows that the stream has added.
+    """
+    warehouse = Warehouse(spark, data_dir, store)
+    folder, fact = warehouse.store.section("streams/fact_load"), warehouse.stored_fact()
+    consumer = MovesIntoFact(folder, fact, warehouse.warehouses, warehouse.products)
+    return consumer.catch_up(_stream(spark, data_dir, MOVES)).read()
 
 
 def supplier_delivery_matching(
@@ -318,6 +356,22 @@ def stream_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.offset_audit(Inputs(spark, data_dir).records)
 
 
+def consumer_lag(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = REPORT_TIME - 2 * DAY,
+    as_of: datetime = REPORT_TIME,
+) -> DataFrame:
+    """Report hour by hour how far each consumer group is behind each partition.
+
+    The lag is the number of records that it has not read, and the age of the oldest of them. Lost
+    offsets don't count, and a group without a position begins where its setting says.
+    """
+    inputs = Inputs(spark, data_dir)
+    return hourly_lag(inputs.table("consumer_offsets"), inputs.records, since, as_of)
+
+
 def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the delay from event to arrival, by topic and day.
 
@@ -327,7 +381,7 @@ def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_throughput(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Count the records that each topic partition takes per hour, by how far its offset advances.
+    """Count the records that each topic partition takes per hour, redelivered ones once.
 
     They show whether a topic has enough partitions for its load.
     """

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.times import HOUR, MINUTE, interval_start
 from stocktide.operators.folds import negated
-from stocktide.operators.joins import lookup
+from stocktide.operators.joins import lookup, with_keys_in
+from stocktide.operators.keyed import FoldedTable, ReplacedTable
 from stocktide.operators.lineage import cached
-from stocktide.operators.merge import merge_folded, merge_sums, replace_keys, stored_matches
+from stocktide.operators.merge import within_range_of
 from stocktide.sources.topics import CHANGES, MOVES, events
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
@@ -28,11 +29,12 @@ class RegionActivity(OncePerEvent):
 
     def __init__(self, store: Store, warehouses: DataFrame, width: timedelta = 5 * MINUTE) -> None:
         super().__init__(store, CHANGES)
-        self.table = store.table(
+        figures = store.table(
             "figures",
             f"""window_start timestamp, region string, inserts bigint, updates bigint,
             deletes bigint, total_qty {_SUM}""",
         )
+        self.table = FoldedTable.of_sums(figures, ["window_start", "region"])
         self._regions = warehouses.selectExpr("warehouse_id as wh", "region")
         self._width = width
 
@@ -49,7 +51,7 @@ class RegionActivity(OncePerEvent):
                 f"cast(qty as {_SUM}) as total_qty",
             )
         )
-        merge_sums(self.table, counts, ["window_start", "region"], batch)
+        self.table.merge(counts, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -76,14 +78,14 @@ class HourlyStockChange(OncePerEvent):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store, CHANGES)
-        self.table = store.table(
+        figures = store.table(
             "figures",
             f"""window_start timestamp, wh bigint, events bigint, skus_changed bigint,
             net_change {_SUM}""",
         )
-        self.levels = store.table(
-            "levels", f"hour timestamp, next_hour timestamp, events bigint, {CHANGES.schema}"
-        )
+        self.table = FoldedTable.of_sums(figures, self._KEYS)
+        levels = f"hour timestamp, next_hour timestamp, events bigint, {CHANGES.schema}"
+        self.levels = ReplacedTable(store, "levels", levels, self._LEVEL_KEYS)
 
     def add(self, fresh: DataFrame, batch: Progress) -> None:
         changes = fresh.withColumns({"hour": interval_start("ts", HOUR), "events": F.lit(1)})
@@ -94,8 +96,8 @@ class HourlyStockChange(OncePerEvent):
         )
         with cached(after):
             difference = self._effects(after).union(negated(self._effects(before), self._KEYS))
-            merge_sums(self.table, difference, self._KEYS, batch)
-            replace_keys(self.levels, after, self._LEVEL_KEYS, stale=after, progress=batch)
+            self.table.merge(difference, batch)
+            self.levels.replace(after, progress=batch)
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("net_change", F.col("net_change").try_cast("bigint"))
@@ -122,19 +124,19 @@ class MovesDashboard(OncePerEvent):
     def __init__(self, store: Store, warehouses: DataFrame) -> None:
         super().__init__(store, MOVES)
         units = ", ".join(f"{name} {_SUM}" for name in self._UNITS)
-        self.table = store.table(
+        figures = store.table(
             "figures", f"window_start timestamp, warehouse_id bigint, moves bigint, {units}"
         )
+        self.table = FoldedTable.of_sums(figures, ["window_start", "warehouse_id"])
         self._regions = warehouses.select("warehouse_id", "region")
 
     def add(self, fresh: DataFrame, batch: Progress) -> None:
-        keys = ["window_start", "warehouse_id"]
         units = [
             f"cast(if(type = '{kind}', qty, 0) as {_SUM}) as {name}"
             for name, kind in self._UNITS.items()
         ]
         hourly = fresh.withColumn("window_start", interval_start("ts", HOUR))
-        merge_sums(self.table, hourly.selectExpr(*keys, "1 as moves", *units), keys, batch)
+        self.table.merge(hourly.selectExpr(*self.table.keys, "1 as moves", *units), batch)
 
     def read(self) -> DataFrame:
         figures = self.table.read()
@@ -160,8 +162,9 @@ class BatchTotals(Consumer):
 
     def __init__(self, store: Store, width: timedelta = 5 * MINUTE) -> None:
         super().__init__(store)
-        self.arrivals = store.table("arrivals", f"{CHANGES.schema}, batch_start timestamp")
-        self.table = store.table("totals", f"{self.arrivals.ddl}, events bigint")
+        arrivals = store.table("arrivals", f"{CHANGES.schema}, batch_start timestamp")
+        self.arrivals = FoldedTable(arrivals, CHANGES.key, self._first_arrivals)
+        self.table = ReplacedTable(store, "totals", f"{arrivals.ddl}, events bigint", self._KEYS)
         self._width = width
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -170,13 +173,14 @@ class BatchTotals(Consumer):
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         with cached(self._first_arrivals(rows)) as arrived:
-            copies = stored_matches(self.arrivals, arrived, CHANGES.key)
+            copies = self.arrivals.matching(arrived)
             touched = arrived.unionByName(copies).select(*self._KEYS).distinct()
-            neighbours = stored_matches(self.arrivals, touched, self._KEYS)
+            recent = self.arrivals.read().where(within_range_of(touched, "batch_start"))
+            neighbours = with_keys_in(recent, touched, self._KEYS)
             members = self._first_arrivals(arrived.unionByName(neighbours))
             totals = count_with_last_change(members.withColumn("events", F.lit(1)), self._KEYS)
-            replace_keys(self.table, totals, self._KEYS, stale=touched, progress=batch)
-            merge_folded(self.arrivals, arrived, CHANGES.key, self._first_arrivals, batch)
+            self.table.replace(totals, stale=touched, progress=batch)
+            self.arrivals.merge_folded(arrived, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(

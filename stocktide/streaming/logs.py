@@ -74,6 +74,16 @@ class Quarantine(_RecordLog):
     def prepare(self, records: DataFrame) -> DataFrame:
         return decode(records, self._topic).where("reason is not null")
 
+    def decode_all(self, records: DataFrame) -> DataFrame:
+        """For a consumer that will ``sift``: all records, with a payload only if it is malformed."""
+        only_if_malformed = F.when(F.isnotnull("reason"), F.col("payload"))
+        return decode(records, self._topic).withColumn("payload", only_if_malformed)
+
+    def sift(self, decoded: DataFrame, batch: Progress) -> DataFrame:
+        """Keep the malformed records of a batch, and return the events of the others."""
+        self.apply(decoded.where("reason is not null"), batch)
+        return decoded.where("reason is null").select(*self._topic.columns)
+
 
 class Inbox(_RecordLog):
     """All of the topic's records, decoded as far as they can be."""
@@ -116,7 +126,12 @@ class OncePerEvent(Consumer):
         """Account for events that are not in ``seen`` yet."""
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return events(records, self._topic).withColumn("event_date", utc_date("ts"))
+        return self.dated(events(records, self._topic))
+
+    @staticmethod
+    def dated(rows: DataFrame) -> DataFrame:
+        """Events as ``apply`` takes them."""
+        return rows.withColumn("event_date", utc_date("ts"))
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         def add(fresh: DataFrame) -> None:

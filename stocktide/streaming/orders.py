@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import HOUR, elapsed, instant
-from stocktide.operators.merge import merge
+from stocktide.operators.keyed import FoldedTable
 from stocktide.sources.topics import FULFILLMENT, STAGES, events
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
@@ -26,13 +26,14 @@ class OrderTracking(Consumer):
         super().__init__(store)
         times = ("first_event_at", "last_event_at", *_REACHED_AT.values())
         schema = ", ".join(f"{name} timestamp" for name in times)
-        self.table = store.table("orders", f"order_id bigint, warehouse_id bigint, {schema}")
+        orders = store.table("orders", f"order_id bigint, warehouse_id bigint, {schema}")
+        self.table = FoldedTable(orders, ["order_id"], _per_order)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return _milestones(events(records, FULFILLMENT))
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        merge(self.table, rows, ["order_id"], _per_order, batch)
+        self.table.merge(rows, batch)
 
     def read(self) -> DataFrame:
         """Each order's furthest stage, and whether it skipped a stage or took them out of order."""

@@ -184,6 +184,57 @@ WINDOW usual AS (PARTITION BY wh, sku)
 QUALIFY round(abs(z_score), 12) > 3
 """
 
+HELD_ALERTS = f"""
+SELECT *, wh || ':' || sku AS message_key FROM (
+    SELECT 'low_stock' AS alert_type, *, NULL::DOUBLE AS z_score FROM ({LOW_STOCK_ALERTS})
+    UNION ALL SELECT 'anomaly', wh, sku, ts, op, qty, NULL, z_score FROM ({ANOMALIES})
+)
+"""
+
+VALUED_MOVES = f"""
+SELECT * FROM (
+    SELECT move_id AS transaction_id, ts AS transaction_timestamp, warehouse_id, product_id,
+           lower(trim(sku, ' ')) AS sku, supplier_id, type AS transaction_type,
+           try_cast(qty AS DECIMAL(18,2)) AS quantity, cost AS unit_cost,
+           try_cast(quantity::DECIMAL(19,2) * cost AS DECIMAL(18,4)) AS total_value,
+           'inventory.moves' AS source_system
+    FROM (
+        SELECT *, (
+            SELECT last(unit_cost ORDER BY transaction_timestamp, transaction_id, unit_cost)
+            FROM fact_inventory_transactions booked
+            WHERE booked.product_id = moves.product_id AND transaction_timestamp <= ts
+        ) AS cost
+        FROM (SELECT DISTINCT move_id, type, warehouse_id, product_id, qty, ts {_MOVES}) moves
+        ANTI JOIN fact_inventory_transactions ON transaction_id = move_id
+    )
+    SEMI JOIN dim_warehouses USING (warehouse_id) JOIN dim_products USING (product_id)
+)
+WHERE COLUMNS(*) IS NOT NULL AND length(sku) <= 50
+"""
+
+HOURLY_LAG = """
+WITH positions AS (
+    FROM generate_series(TIMESTAMPTZ '2025-06-29', TIMESTAMPTZ '2025-07-01', INTERVAL 1 HOUR)
+         hours(checked_at)
+    JOIN consumer_offsets ON committed_at <= checked_at
+    QUALIFY 1 = row_number() OVER (PARTITION BY checked_at, consumer_group, topic, partition_id
+                                   ORDER BY committed_at DESC, commit_id DESC)
+), paired AS (
+    SELECT positions.*, record_offset, arrived_at,
+           CASE WHEN committed_offset IS NOT NULL THEN record_offset >= committed_offset
+                WHEN start_from = 'latest' THEN arrived_at > committed_at
+                ELSE record_offset IS NOT NULL END AS is_unread
+    FROM positions LEFT JOIN (SELECT DISTINCT * FROM stream_records) records
+      ON records.topic = positions.topic AND records.partition_id = positions.partition_id
+     AND arrived_at <= checked_at
+)
+SELECT checked_at, consumer_group, topic, partition_id, committed_offset,
+       max(record_offset) AS last_offset, count(*) FILTER (is_unread) AS lag_records,
+       ifnull(max(epoch_us(checked_at) - epoch_us(arrived_at)) FILTER (is_unread), 0) / 1e6
+           AS lag_seconds
+FROM paired GROUP BY 1, 2, 3, 4, 5
+"""
+
 RESTOCK_SIGNALS = f"""
 SELECT warehouse_id, product_id, qty, sold / days AS avg_daily_sales_7d,
        qty * days / sold AS days_of_supply,
@@ -274,7 +325,7 @@ HOURLY_THROUGHPUT = """
 SELECT date_trunc('hour', arrived_at) AS window_start, topic, partition_id,
        min(record_offset) AS first_offset, max(record_offset) AS last_offset,
        ifnull(max(strlen(payload)), 0)::INT AS max_payload_bytes,
-       last_offset - first_offset + 1 AS records
+       count(DISTINCT record_offset) AS records
 FROM stream_records GROUP BY ALL
 """
 

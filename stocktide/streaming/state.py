@@ -7,19 +7,21 @@ that comes late would bring the key back.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import PAIR
 from stocktide.functions.text import standard_text
-from stocktide.functions.times import as_utc, instant, micros, utc_date
+from stocktide.functions.times import as_utc, instant, utc_date
 from stocktide.layers.gold import last_reported_day, stock_on
 from stocktide.operators.folds import latest_per_key
 from stocktide.operators.joins import lookup
+from stocktide.operators.keyed import FoldedTable
 from stocktide.operators.lineage import cached
-from stocktide.operators.merge import insert_unseen, merge, replace_where
-from stocktide.sources.topics import CHANGES, STOCK_LEVELS, decode, events, records_of
+from stocktide.operators.merge import insert_unseen
+from stocktide.sources.topics import CHANGES, STOCK_LEVELS, events, records_of
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
 from stocktide.streaming.changes import STOCK_KEY, last_change
@@ -36,18 +38,15 @@ class CurrentStock(Consumer):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.table = store.table("stock", CHANGES.schema)
+        self.table = FoldedTable(store.table("stock", CHANGES.schema), STOCK_KEY, last_change)
         self.quarantine = Quarantine(store.section("quarantine"), CHANGES)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        only_if_malformed = F.when(F.isnotnull("reason"), F.col("payload"))
-        return decode(records, CHANGES).withColumn("payload", only_if_malformed)
+        return self.quarantine.decode_all(records)
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         with cached(rows):
-            self.quarantine.apply(rows.where("reason is not null"), batch)
-            changes = rows.where("reason is null").select(*CHANGES.columns)
-            merge(self.table, changes, STOCK_KEY, last_change, batch)
+            self.table.merge(self.quarantine.sift(rows, batch), batch)
 
     def read(self) -> DataFrame:
         live = self.table.read().where("op != 'DELETE'")
@@ -58,34 +57,31 @@ class LiveStock(Consumer):
     """The last reported stock per warehouse and product, with all later changes merged in.
 
     A sku stands for the first product that has it. Events of unknown skus go to ``unmatched``.
+    Each key's last report and last change are kept side by side, so newer reports take effect
+    without a replay: a change counts only if it is later than the day of the reports.
     """
 
-    _OPENING_DAY = "opening day"
-
     def __init__(self, store: Store, products: DataFrame) -> None:
         super().__init__(store)
-        self.table = store.table(
-            "stock",
-            "warehouse_id bigint, product_id bigint, op string, qty decimal(28,2), ts timestamp",
-        )
+        pair = "warehouse_id bigint, product_id bigint"
+        self.opening = store.table("opening", f"{pair}, total_quantity decimal(28,2)")
+        changes = store.table("stock", f"{pair}, op string, qty decimal(28,2), ts timestamp")
+        self.table = FoldedTable(changes, PAIR, partial(last_change, keys=PAIR))
         self.unmatched = store.table("unmatched", CHANGES.schema)
         self._products = products.groupBy(standard_text("sku").alias("sku")).agg(
             F.min("product_id").alias("product_id")
         )
 
     def open_with(self, positions: DataFrame) -> None:
-        """Start a new table from the newest day of the sites' reports; keep one that exists."""
-        if not self.table.exists() and (day := last_reported_day(positions)):
-            opening = stock_on(positions, day).selectExpr(
-                *PAIR, "'INSERT' as op", "total_quantity as qty", "null as ts"
-            )
-            self.table.overwrite(opening, {self._OPENING_DAY: day.toordinal()})
+        """Start from the newest day of the sites' reports, unless that is the start already."""
+        if day := last_reported_day(positions):
+            reports = {"day": day.toordinal(), "reports": positions.where(F.col("snapshot_date") == day).count()}
+            if (stored := self.opening.current()).progress != reports:
+                written = self.opening.write(stock_on(positions, day))
+                self.opening.publish(stored, written, stored.folders, reports)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        changes = events(records, CHANGES)
-        if opening_day := self.table.current().progress.get(self._OPENING_DAY):
-            return changes.where(utc_date("ts") > date.fromordinal(opening_day))
-        return changes
+        return self._after_opening(events(records, CHANGES))
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         with cached(lookup(rows, self._products, "sku", "left")) as resolved:
@@ -94,46 +90,47 @@ class LiveStock(Consumer):
             changes = resolved.where("product_id is not null").selectExpr(
                 "wh as warehouse_id", "product_id", "op", "qty", "ts"
             )
-            merge(self.table, changes, PAIR, lambda both: last_change(both, PAIR), batch)
+            self.table.merge(changes, batch)
 
     def read(self) -> DataFrame:
-        live = self.table.read().where("op != 'DELETE'")
-        return live.selectExpr(*PAIR, "qty as quantity", "ts as changed_at")
+        both = self.opening.read().join(self._after_opening(self.table.read()), list(PAIR), "full")
+        return both.where("op is distinct from 'DELETE'").selectExpr(
+            *PAIR, "coalesce(qty, total_quantity) as quantity", "ts as changed_at"
+        )
+
+    def _after_opening(self, changes: DataFrame) -> DataFrame:
+        day = self.opening.current().progress.get("day")
+        return changes.where(utc_date("ts") > date.fromordinal(day)) if day else changes
 
 
 class CompactedTopic(Consumer):
     """The last record of each key of the stock level topic. A null payload is a tombstone."""
 
-    _PURGED_BEFORE = "purged before"
-
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self.table = store.table("state", f"{KEYED_RECORD}, payload string")
+        state = store.table("state", f"{KEYED_RECORD}, payload string, is_purged boolean")
+        self.table = FoldedTable(state, ["record_key"], last_record)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         keyed = records_of(records, STOCK_LEVELS).where("record_key is not null")
-        return keyed.select(*self.table.schema.names)
+        return keyed.withColumn("is_purged", F.lit(False)).select(*self.table.log.schema.names)
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        if horizon := self.table.current().progress.get(self._PURGED_BEFORE):
-            rows = rows.where(F.unix_micros("arrived_at") >= horizon)
-        merge(self.table, rows, ["record_key"], last_record, batch)
+        self.table.merge(rows, batch)
 
     def purge(self, as_of: datetime, retention: timedelta = TOMBSTONE_RETENTION) -> None:
-        """Drop expired tombstones. Call this only after catching up.
+        """Take expired tombstones out of the table that readers see.
 
-        Any record from before their time is a redelivery from then on. It is ignored, so that it
-        cannot revive a key whose tombstone is gone.
+        Only their keys and positions are remembered, so that an older record which is read later
+        cannot revive such a key. Every other record counts, however old it is.
         """
-        horizon = as_utc(as_of) - retention
-        progress = {self._PURGED_BEFORE: micros(horizon - as_utc(date(1970, 1, 1)))}
-        expired = F.isnull("payload") & (F.col("arrived_at") < instant(horizon))
-        replace_where(self.table, expired, progress=progress)
+        is_old = F.col("arrived_at") < instant(as_utc(as_of) - retention)
+        tombstones = self.table.read().where("payload is null and not is_purged")
+        self.table.merge_folded(tombstones.where(is_old).withColumn("is_purged", F.lit(True)))
 
     def read(self) -> DataFrame:
-        return self.table.read().selectExpr(
-            "record_key", "payload", "arrived_at", "payload is null as is_tombstone"
-        )
+        visible = self.table.read().where("not is_purged")
+        return visible.selectExpr("record_key", "payload", "arrived_at", "payload is null as is_tombstone")
 
 
 def last_record(records: DataFrame) -> DataFrame:

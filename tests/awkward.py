@@ -40,7 +40,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "inventory_raw": _raw,
         "fact_inventory_transactions": _fact,
         "stock_positions": _positions,
+        "stock_counts": _counts,
         "stream_records": _records,
+        "consumer_offsets": _commits,
         "scan_log": _scans,
         "error_log": _errors,
         "query_text": _chunks,
@@ -174,6 +176,32 @@ def _positions(random: Random) -> Iterator[tuple]:
         )
 
 
+def _counts(random: Random) -> Iterator[tuple]:
+    for count_id in range(250):
+        day = utc(random.choice(["2020-01-01", "2021-07-01", "2023-01-01", "2025-04-01"]))
+        yield (
+            count_id,
+            day + random.choice([-TICK, 0 * DAY, HOUR - TICK, HOUR, 6 * DAY, 40 * DAY]),
+            _mostly(random, [1, 2, 3, 4], [9, None]),
+            _mostly(random, [1, 2, 3, 4, 5], [None]),
+            random.choice([None, 0, 0, "0.33", 7, -1]),
+        )
+
+
+def _commits(random: Random) -> Iterator[tuple]:
+    marks = [-TICK, 0 * DAY, HOUR, HOUR + 5 * MINUTE, 2 * HOUR + TICK, DAY, 3 * DAY]
+    for commit_id in range(110):
+        yield (
+            commit_id,
+            random.choice(["alerts", "Alerts", "audit"]),
+            random.choice(["inventory_cdc", "inventory_cdc", "inventory.moves", "silent"]),
+            _mostly(random, [0, 1], [7]),
+            NOW - random.choice(marks),
+            random.choice([None, None, -(2**63), 4001, 4020, 2**26, 2**28, 2**29, 2**63 - 1]),
+            random.choice(["earliest", "latest", "latest", "LATEST", None]),
+        )
+
+
 def _payload(random: Random, fields: dict, sent_at: datetime) -> str | None:
     fields["ts"] = sent_at.isoformat(timespec="milliseconds").replace("+00:00", "Z")
     if random.random() < 0.12:

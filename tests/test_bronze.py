@@ -14,11 +14,11 @@ from stocktide.layers import jobs, sql
 from stocktide.layers.bronze import RawLayer
 from stocktide.quality.raw import schema_drift
 from stocktide.schemas import BUSINESS_COLUMNS, LANDING_FILES
-from stocktide.sources.feeds import Replay
 from stocktide.sources.landing import SOURCE_SYSTEMS, LandingFolder, LandingTable
 from tests.build import frame
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.crashes import run_despite_crashes
+from tests.replay import Replay
 from tests.settings import changed_settings
 
 STAMP = ("batch_id", "ingestion_timestamp", "ingestion_date")
@@ -89,14 +89,15 @@ def test_large_packed_file_is_parsed_by_several_tasks(as_on_a_cluster, system, l
     assert per_task == [("sku",)] * 4
 
 
-def test_later_load_lands_in_its_own_day_and_leaves_the_earlier(store, landing):
+def test_later_load_lands_in_its_own_day_and_leaves_the_earlier(store, awkward, landing):
     raw = RawLayer(store)
     raw.ingest(landing, "erp", instant(date(2025, 7, 1)))
-    first = set(raw.tables["erp"].current().files)
-    raw.ingest(landing, "erp", instant(date(2025, 8, 2)))
-    both = set(raw.tables["erp"].current().files)
+    first = set(raw.tables["erp"].current().folders)
+    resent = awkward.table("landing_files").withColumn("file_name", F.upper("file_name"))
+    raw.ingest(LandingTable(resent), "erp", instant(date(2025, 8, 2)))
+    both = set(raw.tables["erp"].current().folders)
     assert first < both
-    assert all("/erp/" in file and "/year=2025/month=8/day=2/" in file for file in both - first)
+    assert all("/erp/" in new and new.endswith("/year=2025/month=8/day=2") for new in both - first)
     assert tuples(raw.read().groupBy("ingestion_date", "batch_id").count(), "count") == [(40,)] * 2
 
 
@@ -141,8 +142,8 @@ def test_file_that_is_offered_twice_in_one_run_is_taken_once(store, awkward, awk
     assert_matches_sql(raw.file_audit(), sql.RECORDS_PER_FILE, awkward_dir)
 
 
-def test_scheduled_runs_read_the_files_in_place(spark, store, awkward_dir):
-    for _ in range(2):
-        audit = jobs.bronze_ingest_resume(spark, awkward_dir, store=store.root, runs=1)
-    assert_matches_sql(audit, sql.RECORDS_PER_FILE, awkward_dir)
-    assert not Path(store.path("inbox")).exists()
+def test_no_job_takes_a_file_that_another_has_taken(spark, store, awkward_dir):
+    for job in (jobs.bronze_ingest_wms, jobs.bronze_ingest_resume, jobs.bronze_ingest_erp):
+        job(spark, awkward_dir, store=store.root)
+    assert_matches_sql(RawLayer(store).file_audit(), sql.RECORDS_PER_FILE, awkward_dir)
+    assert [folder.name for folder in Path(store.root).iterdir()] == ["bronze"]

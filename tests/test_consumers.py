@@ -28,6 +28,7 @@ from stocktide.streaming import (
     state,
 )
 from stocktide.streaming.consumer import fan_out
+from stocktide.streaming.notices import Outbox
 from tests.build import change, frame, records
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.crashes import run_despite_crashes
@@ -84,13 +85,13 @@ def feed(consumer, batch_number, topic, *payloads):
 @pytest.mark.parametrize("definition", CONSUMERS)
 def test_shuffled_redelivered_and_crashing(store, inbox, stream, awkward, awkward_dir, definition):
     consumer = CONSUMERS[definition](store, awkward)
-    if isinstance(consumer, alerts.AnomalyAlerts):
-        consumer.learn(awkward.records)
     shuffled = pq.read_table(f"{awkward_dir}/stream_records.parquet")
     third = shuffled.num_rows // 3
 
     pq.write_table(shuffled[:third], inbox / "1.parquet")
     consumer.catch_up(stream)
+    if isinstance(consumer, state.CompactedTopic):
+        consumer.purge(REPORT_TIME)
     pq.write_table(shuffled[third - 50 : 2 * third], inbox / "2.parquet")
     pq.write_table(shuffled[2 * third - 50 :], inbox / "3.parquet")
     assert run_despite_crashes(lambda: consumer.catch_up(stream)) > 0
@@ -102,6 +103,31 @@ def test_shuffled_redelivered_and_crashing(store, inbox, stream, awkward, awkwar
     assert_matches_sql(result, getattr(sql, definition), awkward_dir)
 
 
+def test_run_that_is_limited_to_one_batch_leaves_the_rest_to_the_next(store, inbox, stream):
+    for number in range(3):
+        pq.write_table(records("t", ["x"], number).toArrow(), inbox / f"{number}.parquet")
+    archive = logs.Archive(store)
+    stored = [archive.catch_up(stream, limit).read().count() for limit in (1, 1, None)]
+    assert stored == [1, 2, 3]
+
+
+def test_throughput_counts_records_despite_gaps_repeats_and_a_future_stamp(store, inbox, stream):
+    consumer = health.Throughput(store)
+    for year, offsets in ((2030, [99]), (2025, [0, 7, 7, 2**40]), (2025, [7])):
+        rows = frame(STREAM_RECORDS, [("t", 0, n, f"{year}-01-01", None, None) for n in offsets])
+        pq.write_table(rows.toArrow(), inbox / f"{year}-{len(offsets)}.parquet")
+        consumer.catch_up(stream)
+    assert tuples(consumer.read(), "first_offset", "records") == [(0, 3), (99, 1)]
+
+
+def test_new_events_withdraw_an_anomaly_that_has_become_usual(store):
+    consumer = alerts.AnomalyAlerts(store)
+    feed(consumer, 0, CHANGES, *(change(f"08:{n:02}", 90 if n == 0 else 5) for n in range(20)))
+    feed(consumer, 1, CHANGES, *(change(f"09:{n:02}", 90) for n in range(5)))
+    notices = tuples(consumer.board.notices.read(), "sequence", "notice", "qty")
+    assert notices == [(1, "raised", 90), (2, "withdrawn", 90)]
+
+
 def test_records_that_cannot_be_applied_are_kept_apart(store, awkward, awkward_dir):
     stream = awkward.stream("stream_records")
     current = state.CurrentStock(store.section("current")).catch_up(stream)
@@ -130,20 +156,21 @@ def test_late_event_withdraws_an_alert_and_a_retry_announces_nothing(store):
 def test_each_notice_is_published_once_and_in_order_despite_a_failed_send(store):
     consumer, received = alerts.LowStockAlerts(store), []
 
-    def send(messages):
-        received.extend(messages.collect())
+    def publish(send=lambda messages: received.extend(messages.collect())):
+        Outbox(store).take(consumer.board, alerts.ALERT_TOPIC, ["wh", "sku"])
+        Outbox(store).deliver(send)
 
     feed(consumer, 0, CHANGES, change("10:00", 5))
     with pytest.raises(ConnectionError):
-        consumer.board.publish(Mock(side_effect=ConnectionError))
+        publish(Mock(side_effect=ConnectionError))
     feed(consumer, 1, CHANGES, change("12:00", 10))
-    consumer.board.publish(send)
+    publish()
     feed(consumer, 2, CHANGES, change("11:00", 10))
     for _ in range(2):
-        consumer.board.publish(send)
+        publish()
     assert [json.loads(message.value)["sequence"] for message in received] == [1, 2, 3]
     assert len({(message.topic, message.key) for message in received}) == 1
-    assert tuples(consumer.board.sent.read()) == sorted(received)
+    assert tuples(Outbox(store).messages.read().drop("sequence")) == sorted(received)
 
 
 def test_published_messages_decode_to_the_standing_signals(spark, sample_dir):
@@ -181,12 +208,11 @@ def test_level_at_exactly_three_deviations_is_usual_and_huge_levels_are_judged(s
         for minute, qty in enumerate(quantities)
     ]
     consumer = alerts.AnomalyAlerts(store)
-    consumer.learn(records(CHANGES.name, payloads))
     feed(consumer, 0, CHANGES, *payloads)
     assert tuples(consumer.read(), "sku", "qty") == [("huge", 2**63 - 1)] * 2
 
 
-def test_redelivery_cannot_revive_a_key_whose_tombstone_was_purged(store):
+def test_purge_bars_older_records_of_its_own_keys_only(store):
     consumer = state.CompactedTopic(store)
     rows = consumer.prepare(records(STOCK_LEVELS.name, ["level", None]))
     consumer.apply(rows, {"test": 0})
@@ -194,7 +220,10 @@ def test_redelivery_cannot_revive_a_key_whose_tombstone_was_purged(store):
     assert tuples(consumer.read(), "is_tombstone") == [(True,)]
     consumer.purge(REPORT_TIME + HOUR)
     consumer.apply(rows.where("payload is not null"), {"test": 1})
-    assert consumer.table.read().isEmpty()
+    assert consumer.read().isEmpty()
+    unseen = rows.where("payload is not null").withColumn("record_key", F.lit("other"))
+    consumer.apply(unseen, {"test": 2})
+    assert tuples(consumer.read(), "record_key") == [("other",)]
 
 
 def test_failing_consumer_does_not_stop_the_other(store, awkward, awkward_dir):

@@ -32,6 +32,7 @@ EXPECTED = {
     layers.gold_daily_snapshot: layers_sql.SNAPSHOT_FROM_POSITIONS,
     layers.gold_snapshot_from_movements: layers_sql.SNAPSHOT_FROM_MOVEMENTS,
     plans.medallion_end_to_end: plans_sql.SNAPSHOT_FROM_LANDED_FILES,
+    plans.layer_load_audit: plans_sql.FATE_OF_RAW_RECORDS,
     quality.silver_column_tests: quality_sql.COLUMN_TEST_RESULTS,
     quality.silver_quality_thresholds: quality_sql.THRESHOLD_BREACHES,
     quality.gold_snapshot_tests: quality_sql.SNAPSHOT_TEST_RESULTS,
@@ -66,6 +67,8 @@ EXPECTED = {
     stock.reorder_worklist: stock_sql.REORDER_LIST,
     stock.stockout_risk_spells: stock_sql.RISK_SPELLS,
     stock.warehouse_stock_health: stock_sql.WAREHOUSE_HEALTH,
+    stock.stock_count_variance: stock_sql.COUNT_VARIANCES,
+    stock.warehouse_shrinkage: stock_sql.MONTHLY_SHRINKAGE,
     streaming.stream_bronze_archive: streaming_sql.ARCHIVE,
     streaming.cdc_event_log: streaming_sql.EVENT_LOG,
     streaming.cdc_rejects: streaming_sql.REJECTS,
@@ -89,9 +92,13 @@ EXPECTED = {
     streaming.fulfillment_funnel: streaming_sql.FUNNEL,
     streaming.stream_offset_audit: streaming_sql.OFFSET_AUDIT,
     streaming.stream_throughput: streaming_sql.HOURLY_THROUGHPUT,
+    streaming.stock_alert_messages: streaming_sql.HELD_ALERTS,
+    streaming.moves_into_fact: streaming_sql.VALUED_MOVES,
+    streaming.consumer_lag: streaming_sql.HOURLY_LAG,
     maintenance.distribution_key_skew: maintenance_sql.KEY_SKEW,
     maintenance.fact_layout_rewrite: maintenance_sql.UNCHANGED_FACT,
     maintenance.hot_cold_archive: maintenance_sql.TOTALS_BY_TIER,
+    maintenance.dr_snapshot_replication: maintenance_sql.SNAPSHOT_SIZES,
     monitoring.node_capacity_used: monitoring_sql.NODE_USAGE,
     monitoring.largest_tables: monitoring_sql.LARGEST_TABLES,
     monitoring.vacuum_candidates: monitoring_sql.UNSORTED_TABLES,
@@ -107,19 +114,27 @@ EXPECTED = {
     monitoring.writer_pools: monitoring_sql.JOB_POOLS,
 }
 
+# Columns whose values are the job's own choice.
+OPEN_COLUMNS = {streaming.stock_alert_messages: ["message"], streaming.moves_into_fact: ["batch_id"]}
+
 each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
+def fixed_part(job, result):
+    return result.drop(*OPEN_COLUMNS.get(job, []))
+
+
 @each_job
 def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), EXPECTED[job], sample_dir)
+    assert_matches_sql(fixed_part(job, job(spark, sample_dir)), EXPECTED[job], sample_dir)
 
 
 @each_job
 def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_on_a_cluster, job):
-    assert_matches_sql(job(spark, awkward_dir), EXPECTED[job], awkward_dir)
+    assert_matches_sql(fixed_part(job, job(spark, awkward_dir)), EXPECTED[job], awkward_dir)
 
 
 @each_job
 def test_on_empty_tables(spark, empty_dir, job):
-    assert_same_table(job(spark, empty_dir).toArrow(), run_sql(EXPECTED[job], empty_dir))
+    result = fixed_part(job, job(spark, empty_dir))
+    assert_same_table(result.toArrow(), run_sql(EXPECTED[job], empty_dir))

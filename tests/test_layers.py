@@ -11,21 +11,22 @@ from stocktide import schemas
 from stocktide.functions.times import Days, instant
 from stocktide.layers import gold, jobs, silver, sql, star
 from stocktide.layers.dates import date_dimension
+from stocktide.maintenance.tiering import TieredFact
 from stocktide.plans.medallion import Medallion
 from stocktide.plans.sql import SNAPSHOT_FROM_LANDED_FILES
-from stocktide.sources.feeds import Replay
 from stocktide.sources.landing import LandingFolder, LandingTable
 from stocktide.storage.locking import WritePolicy
 from stocktide.storage.table import Table
 from tests.build import frame, utc
 from tests.compare import assert_matches_sql, tuples
 from tests.crashes import run_despite_crashes
+from tests.replay import Replay
 
 DAY = date(2025, 6, 28)
 
 
-def files_of_other_days(table):
-    return {file for file in table.current().files if f"={DAY}/" not in file}
+def folders_of_other_days(table):
+    return {folder for folder in table.current().folders if not folder.endswith(f"={DAY}")}
 
 
 @pytest.fixture
@@ -39,9 +40,9 @@ def test_cleaning_a_day_again_replaces_only_that_day(store, awkward, awkward_dir
     layer = silver.CleanedLayer(store)
     incomplete = awkward.raw.where(f"ingestion_date != '{DAY}' or source_system = 'wms'")
     layer.clean_days(incomplete, awkward.warehouses, Days())
-    untouched = files_of_other_days(layer.daily)
+    untouched = folders_of_other_days(layer.daily)
     layer.clean_days(awkward.raw, awkward.warehouses, Days.only(DAY))
-    assert files_of_other_days(layer.daily) == untouched
+    assert folders_of_other_days(layer.daily) == untouched
     assert_matches_sql(layer.daily.read(), sql.CLEANED_PER_DAY, awkward_dir)
 
 
@@ -71,11 +72,12 @@ def test_staging_takes_the_merged_table_that_the_store_holds(spark, store, awkwa
 
 
 def test_competing_loaders_append_each_transaction_once(store, staging, awkward, awkward_dir):
-    fact = star.fact_table(store, awkward.fact)
+    fact = star.fact_table(store, awkward.paths(star.FACT_NAME))
 
     def load(_):
         policy = WritePolicy(poll_seconds=0.05)
-        return star.append_staged(star.fact_table(store), staging.accepted.read(), policy)
+        own_handle = TieredFact(star.fact_table(store), store)
+        return star.append_staged(own_handle, staging.accepted.read(), policy)
 
     with ThreadPoolExecutor(3) as pool:
         appended = list(pool.map(load, range(3)))
@@ -85,21 +87,21 @@ def test_competing_loaders_append_each_transaction_once(store, staging, awkward,
 
 def test_load_is_checked_again_after_a_writer_without_lock_got_in_first(store, staging):
     fact, staged = star.fact_table(store), staging.accepted.read()
-    write_files = fact.write_files
+    write = fact.write
 
     def let_rival_in(rows):
         if not fact.exists():
             star.fact_table(store).append(staged.limit(5).withColumn("batch_id", F.lit(40)))
-        return write_files(rows)
+        return write(rows)
 
-    with patch.object(fact, "write_files", let_rival_in):
-        star.append_staged(fact, staged, WritePolicy(first_backoff_seconds=0))
+    with patch.object(fact, "write", let_rival_in):
+        star.append_staged(TieredFact(fact, store), staged, WritePolicy(first_backoff_seconds=0))
     assert tuples(fact.read().groupBy("batch_id").count()) == [(40, 5), (41, staged.count() - 5)]
 
 
 def test_first_load_of_an_empty_fact_is_batch_one(store, staging):
     fact = star.fact_table(store)
-    star.append_staged(fact, staging.accepted.read())
+    star.append_staged(TieredFact(fact, store), staging.accepted.read())
     assert set(tuples(fact.read(), "batch_id")) == {(1,)}
 
 
@@ -128,18 +130,25 @@ def test_supply_limits_are_exact():
 def test_rebuilding_a_date_that_has_no_rows_empties_only_that_date(store, awkward):
     layer = gold.BusinessLayer(store)
     layer.rebuild_reported(awkward.positions, Days())
-    untouched = files_of_other_days(layer.reported)
-    assert untouched < set(layer.reported.current().files)
+    untouched = folders_of_other_days(layer.reported)
+    assert untouched < set(layer.reported.current().folders)
     layer.rebuild_reported(awkward.positions.where(F.col("snapshot_date") != DAY), Days.only(DAY))
-    assert set(layer.reported.current().files) == untouched
+    assert set(layer.reported.current().folders) == untouched
 
 
-def test_snapshot_rebuilt_from_a_day_on_equals_a_whole_rebuild(store, awkward, awkward_dir):
+@pytest.mark.parametrize("from_balance", [False, True])
+def test_snapshot_rebuilt_from_a_day_on_equals_a_whole_rebuild_and_leaves_older_months(
+    store, awkward, awkward_dir, from_balance
+):
     layer, first_day = gold.BusinessLayer(store), date(2023, 1, 7)
     before = F.col("transaction_timestamp") < instant(first_day)
     layer.rebuild_derived(awkward.fact.where(before | (F.col("quantity") > 1)), None)
-    layer.rebuild_derived(awkward.fact, first_day)
-    assert_matches_sql(layer.derived.read(), sql.SNAPSHOT_FROM_MOVEMENTS, awkward_dir)
+    older = {folder for folder in layer.derived.current().folders if folder[-10:] < "2023-01-01"}
+    recent = awkward.fact.where(F.col("transaction_timestamp") >= instant(date(2023, 1, 1)))
+    needed = recent if from_balance else awkward.fact
+    layer.rebuild_derived(needed, first_day, earlier_days_hold=from_balance)
+    assert_matches_sql(layer.read_derived(), sql.SNAPSHOT_FROM_MOVEMENTS, awkward_dir)
+    assert set() < older < set(layer.derived.current().folders)
 
 
 def test_fiscal_year_from_april_and_holidays():

@@ -5,31 +5,27 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import MINUTE, instant
-from stocktide.layers.star import fact_table
+from stocktide.functions.times import instant
+from stocktide.layers.star import FACT_NAME, fact_table
 from stocktide.maintenance import jobs, layout, sql
-from stocktide.maintenance.recovery import DisasterRecovery
 from stocktide.maintenance.statistics import column_statistics
 from stocktide.maintenance.tiering import TieredFact
-from stocktide.operators.layout import compact
-from stocktide.sources.inputs import REPORT_TIME
+from stocktide.operators.layout import consolidate
 from stocktide.storage.journal import WriteConflict
-from stocktide.storage.store import Store
-from tests.build import frame
+from tests.build import frame, utc
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.crashes import PlannedCrash, run_despite_crashes
 
 
-def local(file):
-    return Path(file.removeprefix("file:"))
+def files_in(folder):
+    return [pq.ParquetFile(path) for path in sorted(Path(folder[len("file:") :]).glob("*.parquet"))]
 
 
 @pytest.fixture
 def fact(store, awkward):
-    return fact_table(store, awkward.fact)
+    return fact_table(store, awkward.paths(FACT_NAME))
 
 
 @pytest.fixture
@@ -37,14 +33,6 @@ def previous(store, fact):
     return store.table("previous", fact.ddl)
 
 
-@pytest.fixture
-def recovery(spark, store):
-    plan = DisasterRecovery(store.section("east"), store.section("west"), {"ids": "id bigint"})
-    plan.table("ids").append(spark.range(3).coalesce(1))
-    plan.replicate(REPORT_TIME)
-    return plan
-
-
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_statistics_are_exact_but_for_the_distinct_values(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -68,14 +56,31 @@ def test_rewrite_groups_by_warehouse_and_sorts_by_time(fact, previous, awkward,
     assert_same_rows(fact.read(), awkward.fact)
     assert previous.read().inputFiles() == awkward.fact.inputFiles()
 
-    warehouses = []
-    for file in map(pq.ParquetFile, map(local, fact.current().files)):
-        columns = file.read().to_pydict()
-        assert columns["transaction_timestamp"] == sorted(columns["transaction_timestamp"])
-        assert file.metadata.row_group(0).column(1).statistics.has_min_max
-        warehouses += sorted(set(columns["warehouse_id"]))
-    assert warehouses == sorted(warehouses)
-    assert warehouses.count(1) > 1, "the largest warehouse is cut into several files"
+    for year in fact.current().folders:
+        warehouses = []
+        for file in files_in(year):
+            columns = file.read().to_pydict()
+            assert columns["transaction_timestamp"] == sorted(columns["transaction_timestamp"])
+            assert {f"{moment.year}" for moment in columns["transaction_timestamp"]} == {year[-4:]}
+            warehouses += sorted(set(columns["warehouse_id"]))
+        assert warehouses == sorted(warehouses)
+
+
+def test_largest_warehouse_is_cut_into_several_files(fact, awkward, as_on_a_cluster):
+    one_year = awkward.fact.where("transaction_timestamp between '2023-01-02' and '2023-12-30'")
+    (folder,) = layout.write_laid_out(fact, one_year)
+    assert sum(1 in file.read()["warehouse_id"].to_pylist() for file in files_in(folder)) > 1
+
+
+def test_reader_of_a_period_can_skip_all_earlier_years(spark, store, sample_dir):
+    jobs.fact_layout_rewrite(spark, sample_dir, store=store.root)
+    fact, since = fact_table(store), utc("2023-01-01")
+    footers = [file.metadata for folder in fact.current().folders for file in files_in(folder)]
+    groups = [footer.row_group(n) for footer in footers for n in range(footer.num_row_groups)]
+    needed = [group for group in groups if group.column(1).statistics.max >= since]
+    recent = fact.read().where(F.col("transaction_timestamp") >= instant(since))
+    assert sum(group.num_rows for group in needed) == recent.count()
+    assert sum(g.total_byte_size for g in needed) < 0.8 * sum(g.total_byte_size for g in groups)
 
 
 def test_stop_before_the_swap_leaves_the_old_table(fact, previous):
@@ -96,13 +101,16 @@ def test_rewrite_keeps_a_load_and_yields_to_a_change_made_meanwhile(fact, previo
     assert fact.read().count() == 3
 
 
-def test_compaction_merges_small_files_and_keeps_progress(spark, store):
+def test_consolidation_merges_small_folders_and_keeps_large_ones_and_progress(spark, store):
     table = store.table("log", "id bigint, day bigint", ["day"])
-    rows = spark.range(4).selectExpr("id", "id div 3 as day")
+    rows = spark.range(9000).selectExpr("id", "bigint(id = 3) as day")
+    table.append(rows.where("id > 3"))
+    (large,) = table.current().folders
     for number in range(4):
         table.append(rows.where(rows.id == number), {"stream": number})
-    assert [compact(table, ["id"]) for _ in range(2)] == [3, 0]
-    assert len(table.current().files) == 2
+    with patch("stocktide.operators.layout.MAX_FOLDERS_PER_PARTITION", 3):
+        consolidate(table, lambda small: small)
+    assert (len(table.current().folders), table.current().folders[0]) == (3, large)
     assert table.current().covers({"stream": 3})
     assert_same_rows(table.read(), rows)
 
@@ -121,48 +129,3 @@ def test_each_row_is_in_one_tier_at_every_moment(store, fact, awkward):
     settled = fact.current(), tiers.cold.current()
     archive(cutoff)
     assert (fact.current(), tiers.cold.current()) == settled
-
-
-def test_failover_serves_the_last_snapshot_without_the_primary(spark, store, recovery):
-    recovery.table("ids").append(spark.range(3, 5).coalesce(1))
-    recovery.replicate(REPORT_TIME + 10 * MINUTE)
-    recovery.table("ids").append(spark.range(5, 9))
-    assert len(list(Path(store.path("west")).rglob("*.parquet"))) == 2, "nothing is copied twice"
-
-    gone = Store(spark, "unreachable://east")
-    standby = DisasterRecovery(gone, store.section("west"), {"ids": "id bigint"})
-    verdict = standby.fail_over(outage_at=REPORT_TIME + 30 * MINUTE)
-    shown = ("restored_rows", "verified", "data_loss_minutes", "within_objective")
-    assert tuples(verdict.report, *shown) == [(5, True, 20, False)]
-    assert recovery.table("ids").read().count() == 5
-    with pytest.raises(RuntimeError, match="live"):
-        standby.fail_over(REPORT_TIME)
-    standby.fail_back()
-    assert recovery.table("ids").read().count() == 9
-
-
-def test_snapshot_forgets_rows_that_the_primary_replaced(spark, recovery):
-    recovery.table("ids").overwrite(spark.range(7, 8))
-    recovery.replicate(REPORT_TIME)
-    assert recovery.fail_over(REPORT_TIME).passed
-    assert tuples(recovery.table("ids").read()) == [(7,)]
-
-
-def test_damaged_or_missing_snapshot_is_rolled_back(spark, store, recovery):
-    (copy,) = Path(store.path("west")).rglob("*.parquet")
-    # The damage is made up for the test: as many rows as before, but other ones.
-    copy.with_name(f".{copy.name}.crc").unlink()
-    pq.write_table(spark.range(1, 4).toArrow(), copy)
-    assert not recovery.fail_over(REPORT_TIME).passed
-    copy.unlink()
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        recovery.fail_over(REPORT_TIME)
-    assert recovery.active_region() == "primary"
-    assert recovery.table("ids", "standby").read().isEmpty()
-
-
-def test_drill_verifies_every_table_of_the_star(spark, awkward, awkward_dir):
-    report = jobs.dr_failover_restore(spark, awkward_dir)
-    sizes = sorted(rows.count() for rows in (awkward.fact, awkward.warehouses, awkward.products))
-    shown = tuples(report, "restored_rows", "verified", "served_from")
-    assert shown == [(size, True, "standby") for size in sizes]

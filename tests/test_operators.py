@@ -6,28 +6,29 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.times import MINUTE
 from stocktide.operators.components import connected_components
 from stocktide.operators.folds import latest_per_key
 from stocktide.operators.intervals import count_overlaps
 from stocktide.operators.joins import fits_broadcast, lookup
+from stocktide.operators.keyed import FoldedTable, ReplacedTable
 from stocktide.operators.layout import clustered
-from stocktide.operators.merge import insert_unseen, merge_sums, replace_keys, replace_where
-from stocktide.operators.ordered import ChunkedWindow, in_balanced_chunks, in_time_chunks
+from stocktide.operators.merge import insert_unseen, replace_where
+from stocktide.operators.ordered import ChunkedWindow, in_balanced_chunks, in_chunks_if_hot
 from stocktide.operators.skew import measure_skew
 from tests.build import frame
 from tests.compare import assert_same_rows, tuples
+from tests.settings import changed_settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
 @pytest.fixture
 def skewed(spark):
-    """Key 0 holds half of the rows."""
-    return spark.range(600).selectExpr(
+    """Key 0 holds half of the rows, and all come in one burst."""
+    return spark.range(0, 600, numPartitions=8).selectExpr(
         "if(id % 2 = 0, 0, id % 41) as key",
         "id",
-        "timestamp_seconds(id) as time",
+        "timestamp_seconds(0) as time",
         "id div 50 as chunk",
         "nullif(id % 7, 3) as value",
     )
@@ -76,7 +77,7 @@ def test_clustering_spreads_a_flood_of_copies(spark):
 CHUNKINGS = {
     "given": lambda rows: (rows, ChunkedWindow(["key"], "chunk", ["id"])),
     "balanced": lambda rows: in_balanced_chunks(rows, ["key"], ["id"]),
-    "by time": lambda rows: in_time_chunks(rows, ["key"], ["time"], MINUTE),
+    "if hot": lambda rows: in_chunks_if_hot(rows, ["key"], ["time", "id"]),
 }
 
 
@@ -87,18 +88,19 @@ def test_chunked_window_equals_a_plain_window(skewed, chunking):
     plain = Window.partitionBy("key").orderBy("id")
     earlier = plain.rowsBetween(Window.unboundedPreceding, -1)
     value = F.col("value")
-    totals = chunked.with_totals_before(rows, {"sum": value}, {"min": value})
+    totals = chunked.with_totals_before(rows, {"sum": value}, {"min": value}, {"max": value})
     for result, name, expected in [
         (chunked.with_next(rows, "next", "value"), "next", F.lead(value).over(plain)),
         (chunked.with_previous(rows, "last", "value"), "last", F.lag(value).over(plain)),
         (chunked.with_rank(rows, "rank"), "rank", F.row_number().over(plain)),
         (totals, "sum", F.zeroifnull(F.sum(value).over(earlier))),
         (totals, "min", F.min(value).over(earlier)),
+        (totals, "max", F.max(value).over(earlier)),
     ]:
         assert tuples(result, "id", name) == tuples(rows.select("id", expected)), name
 
 
-@pytest.mark.parametrize("shortest", [1, -6])
+@pytest.mark.parametrize("shortest", [1, 0, -6])
 def test_overlaps_equal_a_comparison_of_all_pairs(shortest):
     random = Random(shortest)
     spans = []
@@ -134,16 +136,22 @@ def test_components_of_long_chains_and_a_hub():
     assert tuples(found) == [(node, group[0]) for group in groups for node in group[1:]]
 
 
-def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, store):
-    table = store.table("sums", "id bigint, n bigint")
-    merge_sums(table, spark.range(400).withColumn("n", F.lit(1)), ["id"])
-    before = set(table.current().files)
-    merge_sums(table, frame(table.ddl, [(399, 5), (399, 1), (-1, 2), (None, 3)]), ["id"])
-    assert (len(before), len(before - set(table.current().files))) == (4, 1)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_merge_writes_as_many_rows_as_it_changes_keys(spark, store, broadcast_limit):
+    log = store.table("sums", "id bigint, n bigint")
+    table = FoldedTable.of_sums(log, ["id"])
+    table.merge(spark.range(400).withColumn("n", F.lit(1)))
+    before = log.current()
+    table.merge(frame(log.ddl, [(399, 5), (399, 1), (-1, 2), (None, 3)]))
+    assert log.current().folders[:-1] == before.folders
+    assert log.read_folders(log.current().folders[-1:]).count() == 3
 
-    merge_sums(table, frame(table.ddl, [(None, 1)]), ["id"])
-    assert tuples(table.read().where("n > 1")) == [(None, 4), (-1, 2), (399, 7)]
-    assert table.read().count() == 402
+    table.merge(frame(log.ddl, [(None, 1), (0, 0)]))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert tuples(table.read().where("n > 1")) == [(None, 4), (-1, 2), (399, 7)]
+        assert table.read().count() == 402
+    changed = table.changed_rows(before, log.current())
+    assert tuples(changed) == [(None, 4), (-1, 2), (399, 1), (399, 7)]
 
 
 def test_keys_are_found_at_the_ends_of_the_calendar(spark, store):
@@ -159,27 +167,29 @@ def test_search_for_seen_keys_opens_only_their_partitions(store):
     table = store.table("log", "id int, name string", ["name"])
     rows = [(1, "a/b=c%20"), (2, None), (3, "other")]
     insert_unseen(table, frame(table.ddl, rows), ["id"])
-    with patch.object(table, "read_files", wraps=table.read_files) as read_files:
+    with patch.object(table, "read_folders", wraps=table.read_folders) as read_folders:
         insert_unseen(table, frame(table.ddl, rows[:2]), ["id"])
-    assert len(read_files.call_args.args[0]) == 2
+    assert len(read_folders.call_args.args[0]) == 2
     assert tuples(table.read()) == rows
 
 
-def test_small_appends_are_compacted_along_the_way(spark, store):
+def test_small_appends_are_consolidated_along_the_way(spark, store):
     table = store.table("log", "id bigint")
-    with patch("stocktide.operators.merge.COMPACTION_INTERVAL", 3):
+    with patch("stocktide.operators.layout.MAX_FOLDERS_PER_PARTITION", 2):
         for number in range(3):
             insert_unseen(table, spark.range(number + 1), ["id"], {"stream": number})
-    assert set(table.current().files).isdisjoint(table.version(3).files)
+    assert set(table.current().folders).isdisjoint(table.version(3).folders)
     assert table.current().covers({"stream": 2})
     assert tuples(table.read()) == [(0,), (1,), (2,)]
 
 
-def test_replacing_keys_deletes_updates_and_inserts(store):
-    table = store.table("rows", "id int, text string")
-    table.append(frame(table.ddl, [(1, "old"), (2, "old"), (3, "old")]))
-    new = frame(table.ddl, [(2, "new"), (4, "new")])
-    replace_keys(table, new, ["id"], stale=frame("id int", [(1,), (2,)]))
+@pytest.mark.parametrize("max_folders", [1, 16])
+def test_replacing_keys_deletes_updates_and_inserts(store, max_folders):
+    schema = "id int, text string"
+    table = ReplacedTable(store, "rows", schema, ["id"])
+    with patch("stocktide.operators.layout.MAX_FOLDERS_PER_PARTITION", max_folders):
+        table.replace(frame(schema, [(1, "old"), (2, "old"), (3, "old")]))
+        table.replace(frame(schema, [(2, "new"), (4, "new")]), stale=frame("id int", [(1,), (2,)]))
     assert tuples(table.read()) == [(2, "new"), (3, "old"), (4, "new")]
 
 

@@ -12,8 +12,10 @@ from stocktide.layers import silver
 from stocktide.layers.bronze import RawLayer
 from stocktide.maintenance.layout import save_bucketed
 from stocktide.monitoring import jobs as monitoring
-from stocktide.operators.merge import stored_matches
+from stocktide.operators.intervals import count_overlaps
+from stocktide.operators.keyed import FoldedTable
 from stocktide.quality import jobs as quality
+from stocktide.quality.reconcile import reconcile_fact
 from stocktide.reports import jobs as reports
 from stocktide.reports.monthly import category_totals
 from stocktide.sources.landing import LandingTable
@@ -39,11 +41,13 @@ def count_nodes(plan_text, name):
     ("job", "shuffles"),
     [
         (quality.dq_flag_counts, 3),
+        (quality.silver_column_tests, 4),
         (quality.dq_value_consistency, 1),
         (reports.yoy_top_movers, 3),
         (stock.on_hand_daily, 2),
         (stock.trailing_sales_7d, 2),
         (stock.stockout_risk_spells, 2),
+        (stock.warehouse_shrinkage, 0),
         (monitoring.largest_tables, 0),
         (streaming.fulfillment_funnel, 2),
         (streaming.stream_latency_percentiles, 2),
@@ -87,9 +91,9 @@ def test_cleaning_a_day_prunes_the_raw_partitions(store, awkward, plan):
 
 
 def test_search_for_keys_is_narrowed_to_their_range(spark, store, plan):
-    table = store.table("ids", "id bigint")
-    table.append(spark.range(100))
-    text = plan(stored_matches(table, spark.range(90, 95), ["id"]))
+    table = FoldedTable(store.table("ids", "id bigint"), ["id"], lambda rows: rows.distinct())
+    table.merge(spark.range(100))
+    text = plan(table.matching(spark.range(90, 95)))
     assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,94)" in text
 
 
@@ -99,3 +103,28 @@ def test_bucketed_tables_join_without_a_shuffle(store, awkward, plan, as_on_a_cl
     joined = stock.join(fact.groupBy(*PAIR).agg(F.sum("quantity")), list(PAIR))
     assert "Exchange" not in plan(joined)
     assert joined.count() == awkward.positions.join(awkward.fact, list(PAIR), "left_semi").count()
+
+
+def test_valuation_of_a_hot_product_reads_only_its_chunks(spark, awkward_dir, plan, as_on_a_cluster):
+    text = plan(stock.moving_average_cost(spark, awkward_dir))
+    assert "fact_inventory_transactions" not in text
+    assert count_nodes(text, "Scan parquet") == 2
+    assert count_nodes(text, "Exchange") <= 5
+
+
+def test_statement_of_no_length_adds_nothing_to_the_plan(spark, plan):
+    def nodes(shortest):
+        times = "timestamp_seconds(id) as s", f"timestamp_seconds(id + id % 3 + {shortest}) as e"
+        spans = spark.range(20).selectExpr("0 as g", "id", *times)
+        return count_nodes(plan(count_overlaps(spans, "g", "id", "s", "e")), r"\w+")
+
+    assert nodes(shortest=0) == nodes(shortest=1)
+
+
+@pytest.mark.parametrize("job", [quality.dq_duplicate_ids, quality.dq_star_unique_keys])
+def test_only_rows_with_a_repeated_key_are_shuffled(spark, sample_dir, plan, job):
+    assert "BroadcastHashJoin LeftSemi" in plan(job(spark, sample_dir))
+
+
+def test_only_rows_of_differing_buckets_are_compared(awkward, plan):
+    assert "BroadcastHashJoin LeftSemi" in plan(reconcile_fact(awkward.fact, awkward.fact).report)

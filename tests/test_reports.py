@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from stocktide import schemas
 from stocktide.monitoring import jobs as monitoring
+from stocktide.monitoring.disk import unused_work_tables
 from stocktide.monitoring.sql import FAILED_TEXTS
 from stocktide.plans.loads import in_loads
 from stocktide.reports import jobs, sql
 from stocktide.reports.refresh import IncrementalSummary, RestatedSummary, refresh_points
-from tests.build import frame
+from tests.build import frame, utc
 from tests.compare import assert_matches_sql, run_sql, tuples
 from tests.crashes import run_despite_crashes
 
@@ -89,10 +90,10 @@ def test_late_row_rewrites_only_its_own_month(store, awkward, kind):
     fact = transactions((1, "2025-01-05", 1, 1), (2, "2025-02-05", 2, 1), (3, "2025-01-06", 4, 2))
     summary = kind(store, awkward.warehouses, awkward.products)
     summary.refresh(fact, 1)
-    before = set(summary.table.current().files)
+    before = set(summary.table.current().folders)
     summary.refresh(fact, 2)
-    kept = before & set(summary.table.current().files)
-    assert [summary.table.partition_of(file) for file in kept] == [("month=2025-02-01",)]
+    kept = before & set(summary.table.current().folders)
+    assert [summary.table.partition_of(folder) for folder in kept] == [("month=2025-02-01",)]
     assert tuples(summary.table.read(), "total_quantity") == [(2,), (5,)]
 
 
@@ -110,6 +111,14 @@ def test_statement_texts_can_be_narrowed_to_some_ids(spark, awkward_dir):
     assert_matches_sql(texts, f"FROM ({FAILED_TEXTS}) WHERE query_id < 20", awkward_dir)
 
 
+def test_only_unused_tables_with_a_whole_scratch_word_may_be_dropped():
+    names = ["pick_attempts", "templates", "TEMP_load", "load_temp2", "temp_read", "temp_aborted"]
+    tables = [(n, "gold", name, 1, 1, None, None, []) for n, name in enumerate(names)]
+    scans = [(2, "2025-06-01", "2025-06-01"), (4, "2025-06-09", "2025-06-10"), (5, "2025-06-20", None)]
+    catalog, log = frame(schemas.TABLE_CATALOG, tables), frame(schemas.SCAN_LOG, scans)
+    assert tuples(unused_work_tables(catalog, log, since=utc("2025-06-10"))) == [(2,), (3,)]
+
+
 def test_backlog_is_cut_into_even_loads():
     assert in_loads([1, 2, 3, 4], 3) == [[1], [2], [3, 4]]
     assert in_loads([1, 2], 3) == [[1], [2]]

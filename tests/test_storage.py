@@ -50,7 +50,7 @@ def test_change_based_on_an_old_version_is_refused(spark, table):
     base = table.current()
     table.append(spark.range(1))
     with pytest.raises(WriteConflict):
-        table.publish(base, table.write_files(spark.range(5)))
+        table.publish(base, table.write(spark.range(5)))
     assert tuples(table.read()) == [(0,)]
 
 
@@ -64,7 +64,11 @@ def test_any_version_is_found_again_without_reading_the_whole_journal(store, tab
             assert reader.current() == reader.current() == versions[10]
         assert entry.call_count == 3
         assert [reader.version(number) for number in range(11)] == versions
-        assert reader.files_in_use(2) == {*versions[9].files, *versions[10].files}
+
+
+def test_a_load_is_published_as_one_folder_however_many_files_it_has(spark, table):
+    table.append(spark.range(0, 30, numPartitions=30))
+    assert (len(table.current().folders), len(table.read().inputFiles())) == (1, 30)
 
 
 def test_partition_values_survive_in_folder_names(store):
