@@ -2,7 +2,7 @@
 
 After Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 The most frequent words are themselves, and every other word is its *shape*: its case, length and
-kinds of characters. Every n-gram of every document is counted.
+kinds of characters. Every n-gram of every document is counted, but copies share one weight.
 
 The model is one sorted array of n-gram hashes per order. It lists an n-gram only if that has at
 least ``1 / max_ngrams`` of its order's counts, and leaves the probability of the others to the lower
@@ -17,10 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.llm.arrays import Words, find_sorted, offsets_of, ranges, run_sums, scramble
+from stocktide.llm.copy_weights import UNIT, CopyWeights
 from stocktide.llm.corpus import whole_text
 from stocktide.llm.tasks import Columns, map_partitions, slices
 from stocktide.llm.unigrams import MAX_LISTED_WORD_BYTES, count_words
@@ -104,12 +106,13 @@ class KneserNey:
         cls, docs: DataFrame, order: int = 3, words: int = 500, max_ngrams: int = 1_000_000
     ) -> KneserNey:
         """Count all texts. Words that tie for the vocabulary enter it in alphabetical order."""
-        counted = count_words(docs, lower_case=False)
+        weights = docs.sparkSession.sparkContext.broadcast(CopyWeights.measure(docs))
+        counted = count_words(docs, lower_case=False, weigh=lambda texts: weights.value.of(texts))
         listable = counted.where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
         frequent = listable.orderBy(F.desc("count"), "word").take(words)
         coder = NgramCoder(pa.array([row.word for row in frequent], pa.string()), order)
 
-        counts = materialize(_count_ngrams(docs, coder))
+        counts = materialize(_count_ngrams(docs, coder, weights))
         levels = [_estimate(counts, coder.base, max_ngrams)]
         for length in range(order - 1, 0, -1):
             # A lower order counts the different tokens that precede an n-gram.
@@ -145,23 +148,30 @@ def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _count_ngrams(docs: DataFrame, coder: NgramCoder) -> DataFrame:
-    def counted(parts: list[np.ndarray]) -> Columns:
-        return dict(zip(("ngram", "count"), np.unique(np.concatenate(parts), return_counts=True)))
+def _count_ngrams(docs: DataFrame, coder: NgramCoder, weights: Broadcast[CopyWeights]) -> DataFrame:
+    """Each n-gram's weighted count, rounded up to a whole number."""
+
+    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
+        ngrams, amounts = map(np.concatenate, zip(*parts))
+        encoded = pa.array(ngrams).dictionary_encode()
+        sums = np.bincount(encoded.indices.to_numpy(), amounts)
+        return {"ngram": encoded.dictionary, "weight": sums.astype(np.int64)}
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         pending = []
         for part in slices(batches, "text"):
-            pending.append(coder.ngrams(Words.of(part["text"]))[0])
-            if sum(map(len, pending)) > _MAX_PENDING_NGRAMS:
+            ngrams, offsets = coder.ngrams(Words.of(part["text"]))
+            pending.append((ngrams, np.repeat(weights.value.of(part["text"]), np.diff(offsets))))
+            if sum(len(ngrams) for ngrams, _ in pending) > _MAX_PENDING_NGRAMS:
                 yield counted(pending)
                 pending = []
         if pending:
             yield counted(pending)
 
-    partial = map_partitions(docs.select(whole_text()), work, "ngram long, count long")
+    partial = map_partitions(docs.select(whole_text()), work, "ngram long, weight long")
+    count = F.ceil(F.sum("weight") / UNIT)
     # The tasks have combined their counts already; Spark need not try again before the shuffle.
-    return partial.repartition("ngram").groupBy("ngram").agg(F.sum("count").alias("count"))
+    return partial.repartition("ngram").groupBy("ngram").agg(count.alias("count"))
 
 
 def _estimate(counts: DataFrame, base: int, max_ngrams: int) -> tuple[HashArray, HashArray]:

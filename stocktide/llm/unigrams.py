@@ -7,7 +7,7 @@ any number but none of which is hot, are joined to their counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,10 @@ _FREQUENT_SHARE = 2**-21
 MAX_LISTED_WORD_BYTES = 32
 
 
-def count_words(docs: DataFrame, lower_case: bool) -> DataFrame:
-    """The ``count`` of each ``word``, with A-Z in lower case if asked for."""
+def count_words(
+    docs: DataFrame, lower_case: bool, weigh: Callable[[pa.Array], np.ndarray] | None = None
+) -> DataFrame:
+    """The ``count`` of each ``word``, if asked for with A-Z in lower case and texts weighted."""
 
     def summed(parts: list[pa.Table]) -> Columns:
         totals = pa.concat_tables(parts).group_by("word", use_threads=False)
@@ -39,7 +41,9 @@ def count_words(docs: DataFrame, lower_case: bool) -> DataFrame:
         pending = []
         for part in slices(batches, "text"):
             words = Words.of(pc.ascii_lower(part["text"]) if lower_case else part["text"])
-            pending.append(pa.table({"word": words.distinct, "n": np.bincount(words.codes)}))
+            weights = weigh and np.repeat(weigh(part["text"]), words.counts)
+            counts = np.bincount(words.codes, weights).astype(np.int64)
+            pending.append(pa.table({"word": words.distinct, "n": counts}))
             if sum(map(len, pending)) > _MAX_PENDING_WORDS:
                 yield summed(pending)
                 pending = []
