@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocktide.functions.arrays import count_below, let, search_steps
 from stocktide.llm.corpus import WORD
-from stocktide.llm.expressions import count_below, let, search_steps
 
 # A hash and a word position share one long, which sorts much faster than a struct. No string that
 # Spark can hold has more words than these bits can number.

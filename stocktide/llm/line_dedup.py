@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.functions.arrays import let
 from stocktide.llm.arrays import from_binary, hash_strings, offsets_of, to_binary
 from stocktide.llm.corpus import DOC_KEY_FIELD, attach, doc_key, whole_text
 from stocktide.llm.cuckoo import CuckooFilter, FilterFullError
-from stocktide.llm.expressions import let
 from stocktide.llm.tasks import Columns, map_partitions, ship_library, slices
 from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import materialize

@@ -16,8 +16,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.arrays import count_below, search_steps
 from stocktide.llm.corpus import doc_id
-from stocktide.llm.expressions import count_below, search_steps
 from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import materialize
 from stocktide.operators.ordered import in_balanced_chunks
@@ -47,7 +47,7 @@ def assign_shards(
 
     A null size is 0. Rows with a null id have no links. Linked rows with the same id move together
     but get a slot each. A repeated link weighs more; links to oneself, to null or to unknown ids
-    are ignored. Among equally good shards an item keeps its own, else it takes the highest. Other
+    are ignored. Among equally good shards an item keeps its own, else it takes the emptiest. Other
     columns are kept, but for ``shard`` and ``slot``, which are replaced. No items give no rows.
     """
     if shards < 1:
@@ -77,11 +77,17 @@ def assign_shards(
 def _propagate(
     labels: DataFrame, edges: DataFrame, shards: int, capacity: float, max_steps: int
 ) -> DataFrame:
+    idle_steps = 0
     for step in range(max_steps):
-        requests = materialize(_requests(labels, edges, shards, step))
+        loads = _loads(labels, shards)
+        requests = materialize(_requests(labels, edges, loads, step))
         flows = requests.groupBy("target", "priority", "shard").agg(F.sum("size")).collect()
-        cutoffs = admission_cutoffs(flows, _loads(labels, shards), capacity)
-        if all(priority < cutoffs[target] for target, priority, *_ in flows):
+        if not flows:
+            break
+        cutoffs = admission_cutoffs(flows, loads, capacity)
+        is_idle = all(priority < cutoffs[target] for target, priority, *_ in flows)
+        idle_steps = idle_steps + 1 if is_idle else 0
+        if idle_steps == 2:
             break
         admitted = requests.where(F.col("priority") >= F.lit(cutoffs)[F.col("target")])
         moved = labels.join(admitted.select("doc_id", "target"), "doc_id", "left")
@@ -89,24 +95,27 @@ def _propagate(
     return labels
 
 
-def _requests(labels: DataFrame, edges: DataFrame, shards: int, step: int) -> DataFrame:
+def _requests(labels: DataFrame, edges: DataFrame, loads: list[int], step: int) -> DataFrame:
     """The nodes that would cut fewer edges in a ``target`` shard, each with a ``priority``."""
     seen = lookup(edges, labels.selectExpr("doc_id as neighbour", "shard as target"), "neighbour")
     votes = seen.groupBy("doc_id", "target").count().join(labels, "doc_id")
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
+    appeal = F.struct("count", -F.lit(loads)[F.col("target")], "target")
     choices = votes.groupBy("doc_id", "size", "shard").agg(
-        F.max(F.struct("count", "target"))["target"].alias("target"),
+        F.max(appeal)["target"].alias("target"),
         (F.max("count") - at_home).alias("gain"),
     )
     wishes = materialize(choices.where("gain > 0"))
 
-    # Two neighbours that head for each other would only trade places, so the lesser one waits.
-    approaching = lookup(edges.where("doc_id > neighbour"), wishes, "doc_id")
+    # Two neighbours that head for each other would only trade places, so one of them waits. They
+    # take turns, since the other may be turned away by a full shard.
+    goes_first = "doc_id < neighbour" if step % 2 else "doc_id > neighbour"
+    approaching = lookup(edges.where(goes_first), wishes, "doc_id")
     awaited = approaching.selectExpr("neighbour as doc_id", "target as shard").distinct()
-    lots = max(1, _LOTS // shards**2)
+    lots = max(1, _LOTS // len(loads) ** 2)
     standing = F.least("gain", F.lit(_TOP_GAIN)) * lots + F.pmod(F.hash("doc_id", F.lit(step)), lots)
     movers = wishes.join(awaited, ["doc_id", "shard"], "left_anti")
-    return movers.withColumn("priority", standing * shards + F.col("shard"))
+    return movers.withColumn("priority", standing * len(loads) + F.col("shard"))
 
 
 def admission_cutoffs(
