@@ -52,14 +52,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_unless_chosen(spark, _SQL_DEFAULTS)
+    set_unless_chosen(spark, _SQL_DEFAULTS)
     return spark
 
 
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, use these values for settings that the session leaves open."""
-    applied = _set_unless_chosen(spark, defaults)
+    applied = set_unless_chosen(spark, defaults)
     try:
         yield
     finally:
@@ -84,7 +84,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-def _set_unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def set_unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Use these values for the settings that the session leaves open, and return their names."""
     open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in open_settings:
         spark.conf.set(name, defaults[name])
