@@ -95,19 +95,22 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Both are gapless from 0. Pieces of equal length are ranked by id, nulls first, and start;
     repeated pieces get a place each. Other columns are kept, but for those two, which are replaced.
+    The pieces are stored once and ranked without their ids, which are shuffled once at most.
     """
-    own = pieces.drop("sequence_id", "offset")
-    stored = materialize(own).select("length", "doc_id", "start", F.struct("*").alias("piece"))
-    placements = plan_packs(dict(stored.groupBy("length").count().collect()), capacity)
+    piece, row = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")
+    stored = materialize(pieces.drop("sequence_id", "offset").select(row, piece))
+    lengths = stored.select("row", "piece.length", "piece.doc_id", "piece.start")
+    placements = plan_packs(dict(lengths.groupBy("length").count().collect()), capacity)
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
 
-    chunks, window = in_balanced_chunks(stored, ["length"], ["doc_id", "start"])
+    chunks, window = in_balanced_chunks(lengths, ["length"], ["doc_id", "start"])
     ranked = window.with_totals_before(chunks, {"rank": F.lit(1)})
     number = F.col("rank") - F.col("first_rank")
     placed = ranked.join(F.broadcast(plan), "length").where(number.between(0, F.col("pieces") - 1))
-    sequence = (F.col("first_sequence") + number).alias("sequence_id")
-    return placed.select("piece.*", sequence, "offset")
+    places = placed.select("row", (F.col("first_sequence") + number).alias("sequence_id"), "offset")
+    # As a hash join, the ids are streamed past their places and never sorted.
+    return stored.join(places.hint("shuffle_hash"), "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
