@@ -39,7 +39,9 @@ class CopyWeights:
     def measure(cls, docs: DataFrame) -> CopyWeights:
         """Count the retained values of all texts."""
         sketches = map_texts(
-            docs.select(whole_text()), lambda texts: {"sketch": _sketches(texts)}, "sketch array<long>"
+            docs.select(whole_text()),
+            lambda texts: {"sketch": _sketches(texts)},
+            "sketch array<long>",
         )
         counts = sketches.select(F.explode("sketch").alias("value")).groupBy("value").count()
         repeated = materialize(counts.where("count > 1"))

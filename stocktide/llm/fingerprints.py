@@ -79,7 +79,8 @@ def _ring(by_kmer: Column, steps: Column) -> Column:
 
     def numbered(entry: Column, index: Column) -> Column:
         kmer = entry.bitwiseAND(_HASH)
-        earlier = F.when(F.get(by_kmer, index - 1) >= kmer, index - count_below(by_kmer, kmer, steps))
-        return _with_position(F.xxhash64(kmer, earlier.otherwise(0)), entry.bitwiseAND(_POSITION))
+        is_repeat = F.get(by_kmer, index - 1) >= kmer
+        earlier = F.when(is_repeat, index - count_below(by_kmer, kmer, steps)).otherwise(0)
+        return _with_position(F.xxhash64(kmer, earlier), entry.bitwiseAND(_POSITION))
 
     return F.sort_array(F.transform(by_kmer, numbered))

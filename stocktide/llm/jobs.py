@@ -40,7 +40,13 @@ def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> D
     )
     placed = assign_shards(items, link_equal(items, "text_hash"), shards)
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' as law",
+        "shard",
+        "slot",
+        "int(null) as grown_shard",
     )
 
 
@@ -55,7 +61,9 @@ def packed_pieces(
     """Pack the documents' tokens into sequences, and list each piece with its place."""
     tokenizer_file = tokenizer_file or vocabulary_file(WORD_VOCABULARY)
     pieces = cut_pieces(read_documents(spark, data_dir), tokenizer_file, end_id, sequence_length)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens")
+    digests = pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens"
+    )
     return place_pieces(digests, sequence_length)
 
 
@@ -69,8 +77,8 @@ def near_duplicate_groups(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 2, percent: int = 80
 ) -> DataFrame:
     """Group the documents that share most of their word pairs, and name the one to keep."""
-    groups = find_near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words, percent))
-    return groups.drop("doc_key")
+    similarity = Similarity(shingle_words, percent)
+    return find_near_duplicates(read_documents(spark, data_dir), similarity).drop("doc_key")
 
 
 def deduplicated_lines(
@@ -112,7 +120,13 @@ def source_mix(
     """Say how many words of each document a mix of the sources at these weights takes."""
     mix = mix_sources(read_documents(spark, data_dir), weights, [budget], max_epochs)
     return mix.selectExpr(
-        "doc_key.doc_id", "size", "source_size", "target", "size * copies as taken", "source", "copies"
+        "doc_key.doc_id",
+        "size",
+        "source_size",
+        "target",
+        "size * copies as taken",
+        "source",
+        "copies",
     )
 
 

@@ -5,8 +5,8 @@ The most frequent words are themselves, and every other word is its *shape*: its
 kinds of characters. Every n-gram of every document is counted, but copies share one weight.
 
 The model is one sorted array of n-gram hashes per order. It lists an n-gram only if that has at
-least ``1 / max_ngrams`` of its order's counts, and leaves the probability of the others to the lower
-order. So it never has more than ``max_ngrams`` entries per order and can always be broadcast.
+least ``1 / max_ngrams`` of its order's counts, and leaves the probability of the others to the
+lower order. So it never has more than ``max_ngrams`` entries per order and can always be broadcast.
 """
 
 from __future__ import annotations

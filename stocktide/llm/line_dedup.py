@@ -81,7 +81,9 @@ class LineIndex:
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
         """An index that ``save`` has completed."""
         rules = json.loads(FileSystem(spark, folder).read_text(f"{folder}/rules.json"))
-        tables = (spark.read.schema(kind).parquet(f"{folder}/{name}") for name, kind in _TABLES.items())
+        tables = (
+            spark.read.schema(kind).parquet(f"{folder}/{name}") for name, kind in _TABLES.items()
+        )
         return cls(LineRules(**rules), *tables)
 
     def save(self, folder: str) -> None:

@@ -125,7 +125,7 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 def _connect(
     rows: pa.RecordBatch, cells: np.ndarray, similar: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """For each row, the first row of its component. All cells advance together, member by member."""
+    """For each row, the first row of its component. All cells take their turns together."""
     labels, asks = rows["label"].to_numpy(), rows["asks"].to_numpy(zero_copy_only=False)
     opens_cell = np.append(True, cells[1:] != cells[:-1])
     opens_label = opens_cell | np.append(True, labels[1:] != labels[:-1])

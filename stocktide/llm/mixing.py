@@ -50,7 +50,9 @@ def mix_sources(
         raise ValueError("give at least one budget, and no negative one")
     size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
-    sized = materialize(docs.select(doc_key(), origin, F.zeroifnull(size).cast("long").alias("size")))
+    sized = materialize(
+        docs.select(doc_key(), origin, F.zeroifnull(size).cast("long").alias("size"))
+    )
     ticket = F.shiftrightunsigned(F.xxhash64("doc_key", F.lit(seed)), 64 - _TICKET_BITS)
     items = sized.withColumn("ticket", ticket)
 
@@ -63,7 +65,13 @@ def mix_sources(
     once_more = (F.col("ticket") < F.col("threshold")) & (F.col("size") > 0)
     copies = F.col("epochs") + F.when(once_more, 1).otherwise(0)
     return lookup(items, materialize(cuts), "origin").select(
-        "doc_key", "origin.source", "size", "source_size", "budget", "target", copies.alias("copies")
+        "doc_key",
+        "origin.source",
+        "size",
+        "source_size",
+        "budget",
+        "target",
+        copies.alias("copies"),
     )
 
 
@@ -72,7 +80,8 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     taken = mix.where("copies > 0").select("doc_key", "source", "copies").distinct()
     joined, found = attach(docs, materialize(taken), "inner")
     own = joined.where(F.col("source").cast("string").eqNullSafe(F.col(found)["source"]))
-    return own.withColumn(found, F.explode(F.sequence(F.lit(1), F.col(found)["copies"]))).drop(found)
+    each_copy = F.explode(F.sequence(F.lit(1), F.col(found)["copies"]))
+    return own.withColumn(found, each_copy).drop(found)
 
 
 def _with_weights(

@@ -131,7 +131,8 @@ class Similarity:
         def test(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
             pairs = np.flatnonzero(self._sizes_allow(sizes[ones], sizes[others]))
             unshared = _unshared_in_union(sketches[ones[pairs]], sketches[others[pairs]])
-            largest_union = (sizes[ones[pairs]] + sizes[others[pairs]]) * 100 // (100 + self.percent)
+            together = sizes[ones[pairs]] + sizes[others[pairs]]
+            largest_union = together * 100 // (100 + self.percent)
             pairs = pairs[unshared <= self._unshared(largest_union)]
 
             linked = np.zeros(len(ones), bool)
@@ -151,7 +152,7 @@ class Similarity:
         return 100 * np.minimum(ones, others) >= self.percent * np.maximum(ones, others)
 
     def _unshared(self, sizes: np.ndarray) -> np.ndarray:
-        """The most unshared values to expect in the sketch of a set of which ``percent`` is shared."""
+        """The most unshared values to expect in the sketch of a set that is ``percent`` shared."""
         drawn, share = np.minimum(sizes, self.sketch_size), 1 - self.percent / 100
         variance = drawn * share * (1 - share) * (1 - drawn / np.maximum(sizes, 1))
         likely = np.ceil(drawn * share + _DEVIATIONS * np.sqrt(variance)).astype(np.int64)
@@ -181,7 +182,8 @@ def find_near_duplicates(
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = lookup(grouped, least, "component").select("digest", "component_id")
-    return lookup(sketches.select("doc_key", "n_shingles", "digest"), named, "digest", "left").selectExpr(
+    documents = sketches.select("doc_key", "n_shingles", "digest")
+    return lookup(documents, named, "digest", "left").selectExpr(
         "doc_key",
         "doc_key.doc_id",
         "n_shingles",

@@ -110,7 +110,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     placed = ranked.join(F.broadcast(plan), "length").where(number.between(0, F.col("pieces") - 1))
     places = placed.select("row", (F.col("first_sequence") + number).alias("sequence_id"), "offset")
     # As a hash join, the ids are streamed past their places and never sorted.
-    return stored.join(places.hint("shuffle_hash"), "row").select("piece.*", "sequence_id", "offset")
+    return stored.join(places.hint("shuffle_hash"), "row").select(
+        "piece.*", "sequence_id", "offset"
+    )
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

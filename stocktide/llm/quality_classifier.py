@@ -73,9 +73,14 @@ def classify(features: DataFrame, model: AdditiveModel) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in batches:
-            yield {"doc_id": rows["doc_id"], "score": model.probabilities(_matrix(rows["features"]))}
-
-    scored = map_partitions(features.select("doc_id", "features"), work, "doc_id long, score double")
+            yield {
+                "doc_id": rows["doc_id"],
+                "score": model.probabilities(_matrix(rows["features"])),
+            }
+
+    scored = map_partitions(
+        features.select("doc_id", "features"), work, "doc_id long, score double"
+    )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -113,7 +113,8 @@ def _requests(labels: DataFrame, edges: DataFrame, loads: list[int], step: int)
     approaching = lookup(edges.where(goes_first), wishes, "doc_id")
     awaited = approaching.selectExpr("neighbour as doc_id", "target as shard").distinct()
     lots = max(1, _LOTS // len(loads) ** 2)
-    standing = F.least("gain", F.lit(_TOP_GAIN)) * lots + F.pmod(F.hash("doc_id", F.lit(step)), lots)
+    lot = F.pmod(F.hash("doc_id", F.lit(step)), lots)
+    standing = F.least("gain", F.lit(_TOP_GAIN)) * lots + lot
     movers = wishes.join(awaited, ["doc_id", "shard"], "left_anti")
     return movers.withColumn("priority", standing * len(loads) + F.col("shard"))
 

@@ -5,7 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from stocktide.llm.corpus import WORD
 
 _TEXTS = f"""(
-    SELECT * REPLACE (ifnull(text, '') AS text), regexp_extract_all(ifnull(text, ''), '{WORD}') AS words
+    SELECT * REPLACE (ifnull(text, '') AS text),
+           regexp_extract_all(ifnull(text, ''), '{WORD}') AS words
     FROM documents
 )"""
 
@@ -25,14 +26,15 @@ WITH keyed AS (
     FROM keyed WINDOW same AS (PARTITION BY key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
-       sha256(ifnull(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), '')) AS kept_sha256
+       sha256(ifnull(string_agg(line, chr(10) ORDER BY number) FILTER (NOT goes), ''))
+           AS kept_sha256
 FROM judged GROUP BY doc_id
 """
 
 TEXT_STATISTICS = f"""
 WITH windows AS (
     SELECT doc_id, place, [word, lead(word) OVER text, lead(word, 2) OVER text] AS three
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM {_TEXTS})
+    FROM (SELECT *, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM {_TEXTS})
     WINDOW text AS (PARTITION BY doc_id ORDER BY place)
 ), repeated_words AS (
     SELECT doc_id, count(DISTINCT covered) AS n FROM (

@@ -21,7 +21,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = "doc_key ids size shard line count kept copies number node features _chunk a.b".split()
 
-_VOCABULARY = ["".join(parts) for n in (1, 2, 3) for parts in product("ka lo mi tu ven sor pa é".split(), repeat=n)]
+_SYLLABLES = "ka lo mi tu ven sor pa é".split()
+_VOCABULARY = ["".join(parts) for n in (1, 2, 3) for parts in product(_SYLLABLES, repeat=n)]
 
 
 def prose(seed: int, length: int) -> str:

@@ -12,8 +12,12 @@ from tests.llm.corpora import in_any_order, prose, words
 
 
 def estimates(original, others, **sizes):
-    rows = frame("n int, one string, other string", [(n, original, t) for n, t in enumerate(others)])
-    signed = rows.select("n", *(order_minhash(F.col(c), **sizes).alias(c) for c in ("one", "other")))
+    rows = frame(
+        "n int, one string, other string", [(n, original, t) for n, t in enumerate(others)]
+    )
+    signed = rows.select(
+        "n", *(order_minhash(F.col(c), **sizes).alias(c) for c in ("one", "other"))
+    )
     return [value for _, value in tuples(signed.select("n", likeness(signed.one, signed.other)))]
 
 
@@ -26,7 +30,9 @@ def chance_of_agreement(one, other):
 
     here, there = numbered(one), numbered(other)
     shared, union = here.keys() & there.keys(), len(here.keys() | there.keys())
-    agreeing = sum((here[a] < here[b]) == (there[a] < there[b]) for a in shared for b in shared - {a})
+    agreeing = sum(
+        (here[a] < here[b]) == (there[a] < there[b]) for a in shared for b in shared - {a}
+    )
     return agreeing / (union * (union - 1))
 
 

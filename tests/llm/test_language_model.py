@@ -11,7 +11,16 @@ from stocktide.llm.language_model import LanguageModel
 from stocktide.llm.unigrams import score_unigrams
 from tests.build import frame
 from tests.compare import tuples
-from tests.llm.corpora import as_bytes, documents, fold_of, in_any_order, lower, prose, token_ids, words
+from tests.llm.corpora import (
+    as_bytes,
+    documents,
+    fold_of,
+    in_any_order,
+    lower,
+    prose,
+    token_ids,
+    words,
+)
 
 SMALL = Network(context=6, stride=4, width=4, symbols=16, classes=5)
 
@@ -26,19 +35,25 @@ def unigram_scores(rows, training):
 
 
 def assert_base_scores(scores, rows, training):
-    expected = [(*row, pytest.approx(score)) for *row, score in in_any_order(unigram_scores(rows, training))]
+    expected = [
+        (*row, pytest.approx(score)) for *row, score in in_any_order(unigram_scores(rows, training))
+    ]
     assert tuples(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score") == expected
 
 
 @pytest.fixture
 def model():
     untrained = LanguageModel.untrained(np.arange(12.0), SMALL)
-    return replace(untrained, weights=np.random.default_rng(0).normal(0, 0.7, len(untrained.weights)))
+    return replace(
+        untrained, weights=np.random.default_rng(0).normal(0, 0.7, len(untrained.weights))
+    )
 
 
 def logs_of(model, *texts):
     offsets = np.cumsum([0, *map(len, texts)])
-    return np.split(model.log_probabilities(np.concatenate(texts).astype(int), offsets), offsets[1:-1])
+    return np.split(
+        model.log_probabilities(np.concatenate(texts).astype(int), offsets), offsets[1:-1]
+    )
 
 
 def test_gradient_equals_finite_differences(model):
@@ -49,7 +64,9 @@ def test_gradient_equals_finite_differences(model):
 
     steps = np.eye(len(model.weights)) * 1e-6
     expected = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in steps]
-    assert SMALL.gradient(model.weights, windows, targets, real) == pytest.approx(expected, abs=1e-5)
+    assert SMALL.gradient(model.weights, windows, targets, real) == pytest.approx(
+        expected, abs=1e-5
+    )
 
 
 @pytest.mark.parametrize("known", [0, 3, 4, 9])
@@ -67,9 +84,13 @@ def test_first_token_of_a_window_sees_the_end_of_the_window_before(model):
 
 def test_training_learns_to_look_two_tokens_back():
     pairs = np.random.default_rng(0).integers(8, size=(6200, 2)).tolist()
-    encoded = frame("n int, ids binary", [(n, as_bytes((pair * 200)[n % 150 :])) for n, pair in enumerate(pairs)])
+    encoded = frame(
+        "n int, ids binary",
+        [(n, as_bytes((pair * 200)[n % 150 :])) for n, pair in enumerate(pairs)],
+    )
     model = LanguageModel.train(encoded.where("n >= 200").repartition(2), vocabulary=8)
-    score, tokens = model.score(encoded.where("n < 200")).groupBy().sum("score", "n_subwords").first()
+    held_out = model.score(encoded.where("n < 200"))
+    score, tokens = held_out.groupBy().sum("score", "n_subwords").first()
     assert 10 ** (-score / tokens) < 2.5, "a model without context has a perplexity of 8"
 
 
@@ -85,6 +106,8 @@ def test_odd_rows_get_exact_base_scores_and_finite_model_scores(spark, rows, cor
     assert_base_scores(scores, rows, [row for row in rows if fold_of(row[0], 5) != 1])
     found = tuples(scores, "doc_id", "held_out", "n_subwords", "score")
     ids = token_ids(WORD_VOCABULARY, [row[1] for row in rows], 0)
-    expected = in_any_order((row[0], fold_of(row[0], 5) == 1, len(own)) for row, own in zip(rows, ids))
+    expected = in_any_order(
+        (row[0], fold_of(row[0], 5) == 1, len(own)) for row, own in zip(rows, ids)
+    )
     assert [row[:3] for row in found] == expected
     assert all(-math.inf < score < 0 for *_, score in found)

@@ -49,7 +49,9 @@ def test_insertions_and_deletions_equal_a_fresh_index(spark, tmp_path, as_on_a_c
         assert tuples(index.deduplicate(documents(rows)), "doc_id", "text") == by_hand(rows)
 
     # The second insertion repeats a document, and overflows the filters that the first has built.
-    index = LineIndex.empty(spark, RULES).insert(documents(first)).insert(documents(later + first[:1]))
+    index = LineIndex.empty(spark, RULES).insert(documents(first)).insert(
+        documents(later + first[:1])
+    )
     assert_fresh(index, first + later)
     index.save(str(tmp_path / "index"))
     index = LineIndex.load(spark, str(tmp_path / "index")).delete(documents([*later, (99, "")]))

@@ -11,7 +11,9 @@ from tests.llm.corpora import documents, in_any_order, words
 
 def test_excess_is_shared_again_until_no_source_is_above_its_limit():
     sizes = {"B": 10, "a": 100, "é": 890, None: 1000}
-    docs = documents([(n, "w " * size, "en", source) for n, (source, size) in enumerate(sizes.items())])
+    docs = documents(
+        [(n, "w " * size, "en", source) for n, (source, size) in enumerate(sizes.items())]
+    )
     targets = dict(tuples(mix_sources(docs, [5, 2, 1]), "source", "target"))
     assert targets == pytest.approx({"B": 30, "a": 300, "é": 1670 / 6, None: 1670 * 5 / 6})
 
@@ -24,7 +26,10 @@ def test_budget_beyond_all_limits_takes_every_weighted_source_in_full():
 
 def test_thresholds_equal_a_sort_by_ticket_and_are_nested(spark, as_on_a_cluster):
     docs = spark.range(30_000).selectExpr(
-        "id as doc_id", "'' as text", "if(id % 10 < 9, 'hot', 'rare') as source", "id % 17 as tokens"
+        "id as doc_id",
+        "'' as text",
+        "if(id % 10 < 9, 'hot', 'rare') as source",
+        "id % 17 as tokens",
     )
     mix = mix_sources(docs, {"hot": 3, "rare": 1}, budgets=[0.1, 0.5, 1], size=docs.tokens)
     ticket = F.shiftrightunsigned(F.xxhash64("doc_key", F.lit(0)), 4).alias("ticket")

@@ -16,7 +16,9 @@ RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
 def by_all_pairs(rows, width):
     texts = [words(lower(row[1])) for row in rows]
-    sets = [{tuple(t[i : i + width]) for i in range(max(len(t) - width + 1, bool(t)))} for t in texts]
+    sets = [
+        {tuple(t[i : i + width]) for i in range(max(len(t) - width + 1, bool(t)))} for t in texts
+    ]
     groups = [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         small, large = sorted((sets[a], sets[b]), key=len)
@@ -53,7 +55,9 @@ def test_no_link_is_lost_in_a_family_that_is_split_into_many_blocks(as_on_a_clus
     assert tuples(find_near_duplicates(documents(rows), block_size=12), *RESULT) == expected
 
 
-@pytest.mark.parametrize(("own", "shared", "other"), [(0, 4, 1), (0, 56, 14), (50, 400, 50), (0, 400, 100)])
+@pytest.mark.parametrize(
+    ("own", "shared", "other"), [(0, 4, 1), (0, 56, 14), (50, 400, 50), (0, 400, 100)]
+)
 def test_pairs_at_the_threshold_pass_every_filter_and_one_shingle_less_fails(own, shared, other):
     def text(pair, first, count):
         return " ".join(f"{pair}-{n}" for n in range(first, first + count))
@@ -61,7 +65,8 @@ def test_pairs_at_the_threshold_pass_every_filter_and_one_shingle_less_fails(own
     spans = [(0, own + shared), (own, shared + other), (own, shared + other + 1)]
     texts = pa.array([text(pair, *span) for pair in range(300) for span in spans])
     similarity, firsts = Similarity(shingle_words=1), np.arange(0, len(texts), 3)
-    assert similarity.overlap_test(pa.array(similarity.sketch(texts)["outline"]))(firsts, firsts + 1).all()
+    overlapping = similarity.overlap_test(pa.array(similarity.sketch(texts)["outline"]))
+    assert overlapping(firsts, firsts + 1).all()
     linked = similarity.link_test(to_binary(*similarity.shingle_sets(texts)))
     assert linked(firsts, firsts + 1).all()
     assert not linked(firsts, firsts + 2).any()

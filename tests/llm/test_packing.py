@@ -26,7 +26,9 @@ def fill_levels(pieces, capacity):
 def planned_pieces(histogram, capacity):
     plan = plan_packs(histogram, capacity)
     ranks = Counter((p.length, p.first_rank + n) for p in plan for n in range(p.pieces))
-    assert ranks == {(length, rank): 1 for length, count in histogram.items() for rank in range(count)}
+    assert ranks == {
+        (length, rank): 1 for length, count in histogram.items() for rank in range(count)
+    }
     return [(p.first_sequence + n, p.offset, p.length) for p in plan for n in range(p.pieces)]
 
 
@@ -56,7 +58,9 @@ def test_each_id_lies_in_exactly_one_piece(spark, rows, corpus_dir, as_on_a_clus
 
 
 def test_sample_needs_under_one_percent_of_padding(spark, sample_dir):
-    used = fill_levels(tuples(packed_pieces(spark, sample_dir), "sequence_id", "offset", "length"), 2048)
+    used = fill_levels(
+        tuples(packed_pieces(spark, sample_dir), "sequence_id", "offset", "length"), 2048
+    )
     assert sum(used) > 0.99 * 2048 * len(used)
 
 

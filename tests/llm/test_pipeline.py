@@ -29,7 +29,9 @@ def test_decisions_of_every_stage_reach_the_sequences(spark, tmp_path):
 
     pieces = tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids")
     kept = clean | {5: texts[5]}
-    expected = dict(zip(kept, map(as_bytes, token_ids(jobs.WORD_VOCABULARY, list(kept.values()), 1))))
+    expected = dict(
+        zip(kept, map(as_bytes, token_ids(jobs.WORD_VOCABULARY, list(kept.values()), 1)))
+    )
     assert all(ids == expected[doc_id] for doc_id, ids in pieces)
     assert {doc_id for doc_id, _ in pieces} >= set(range(20))
     per_source = Counter("ab"[doc_id >= 20] for doc_id, _ in pieces)

@@ -7,20 +7,29 @@ from tests.compare import tuples
 from tests.llm.corpora import fold_of, in_any_order
 
 
-def test_held_out_labels_are_predicted_and_never_learnt_from(spark, sample_dir, sample_quality, tmp_path):
+def test_held_out_labels_are_predicted_and_never_learnt_from(
+    spark, sample_dir, sample_quality, tmp_path
+):
     scores = tuples(quality_scores(spark, sample_dir))
-    hits = [sample_quality[n] == label for n, held_out, _, label in scores if held_out and n in sample_quality]
+    hits = [
+        sample_quality[n] == label
+        for n, held_out, _, label in scores if held_out and n in sample_quality
+    ]
     assert sum(hits) >= 0.97 * len(hits)
 
     flipped = [(n, label ^ (fold_of(n, 3) == 1)) for n, label in sample_quality.items()]
-    spark.createDataFrame(flipped, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(flipped, "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     assert tuples(quality_scores(spark, str(tmp_path))) == scores
 
 
 def test_every_odd_row_gets_a_probability(spark, rows, corpus_dir):
     scores = tuples(quality_scores(spark, corpus_dir))
-    assert [row[:2] for row in scores] == in_any_order((row[0], fold_of(row[0], 3) == 1) for row in rows)
+    assert [row[:2] for row in scores] == in_any_order(
+        (row[0], fold_of(row[0], 3) == 1) for row in rows
+    )
     assert all(0 < score < 1 and label == (score >= 0.5) for *_, score, label in scores)
 
 

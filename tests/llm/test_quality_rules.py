@@ -74,12 +74,16 @@ def test_each_language_has_its_own_band_with_two_edges():
     model = KneserNey.train(documents(usual(range(1000, 1400))))
     strangers = [(200, prose(200, 120), "tidy"), (201, counting(201, 2))]
     rejected = judge_quality(documents(usual(range(80)) + strangers), model=model).where("not kept")
-    sides = rejected.selectExpr("doc_id", "perplexity > max_perplexity", "perplexity < min_perplexity")
+    sides = rejected.selectExpr(
+        "doc_id", "perplexity > max_perplexity", "perplexity < min_perplexity"
+    )
     assert tuples(sides) == [(200, True, False), (201, False, True)]
 
 
 def test_prose_is_kept_however_often_it_is_copied(sample_texts, sample_quality):
-    clean = [text for n, text in sample_texts.items() if sample_quality.get(n) and len(words(text)) > 99]
+    clean = [
+        text for n, text in sample_texts.items() if sample_quality.get(n) and len(words(text)) > 99
+    ]
     exact, near = clean[0], words(clean[1])
     edits = [" ".join([*near[: n % 99], f"edit{n}", *near[n % 99 + 1 :]]) for n in range(300)]
     texts = [*[exact] * 300, *edits, *clean]
@@ -89,7 +93,8 @@ def test_prose_is_kept_however_often_it_is_copied(sample_texts, sample_quality):
 
 def test_windows_and_lines_never_reach_into_the_next_text():
     texts = pa.array(["a b", "c a b c", "", "x y z x y z w", " \n \né|\né|\né| ", "a a a a"])
-    assert {name: list(found) for name, found in base_statistics(texts, Words.of(texts)).items()} == {
+    statistics = base_statistics(texts, Words.of(texts))
+    assert {name: list(found) for name, found in statistics.items()} == {
         "n_words": [2, 4, 0, 7, 3, 4],
         "word_chars": [2, 4, 0, 7, 6, 4],
         "n_symbols": [0, 0, 0, 0, 3, 0],

@@ -12,19 +12,29 @@ from tests.compare import tuples
 from tests.llm.corpora import as_bytes, documents, in_any_order, prose, token_ids
 
 
-def test_files_give_back_all_ids_in_the_order_of_the_documents(spark, rows, corpus_dir, as_on_a_cluster):
+def test_files_give_back_all_ids_in_the_order_of_the_documents(
+    spark, rows, corpus_dir, as_on_a_cluster
+):
     ordered = in_any_order((row[0], row[1] or "") for row in rows)
     ids = token_ids(BYTE_VOCABULARY, [text for _, text in ordered], 2)
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(at, row[0], len(own), zlib.crc32(as_bytes(own))) for at, row, own in zip(starts, ordered, ids)]
-    assert tuples(token_records(spark, corpus_dir), "start", "doc_id", "n_tokens", "ids_crc32") == expected
+    expected = [
+        (at, row[0], len(own), zlib.crc32(as_bytes(own)))
+        for at, row, own in zip(starts, ordered, ids)
+    ]
+    found = token_records(spark, corpus_dir)
+    assert tuples(found, "start", "doc_id", "n_tokens", "ids_crc32") == expected
 
 
 def test_shuffled_reads_follow_the_seed_and_ignore_a_stray_file(spark, tmp_path, as_on_a_cluster):
     files = RecordFiles(spark, str(tmp_path / "the records"))
-    files.write(documents([(n, prose(n, n)) for n in range(60)]), vocabulary_file(BYTE_VOCABULARY), 2)
+    files.write(
+        documents([(n, prose(n, n)) for n in range(60)]), vocabulary_file(BYTE_VOCABULARY), 2
+    )
     (tmp_path / "the records" / "records" / "tokens-000000-lost-task.records").write_bytes(b"half")
-    first, again, other = ([tuple(row) for row in files.shuffled(seed).collect()] for seed in (1, 1, 2))
+    first, again, other = (
+        [tuple(row) for row in files.shuffled(seed).collect()] for seed in (1, 1, 2)
+    )
     assert sorted(first) != first == again != other
     assert sorted(first) == sorted(other) == tuples(files.scan(), "doc_id", "ids")
     assert files.index().select("file").distinct().count() == 4

@@ -31,7 +31,9 @@ def test_every_row_is_placed_once(spark, rows, corpus_dir):
 
 def test_copies_stay_together_unless_their_group_would_overfill_a_shard(as_on_a_cluster):
     groups = [-1] * 400 + [n // 4 for n in range(200)] + list(range(1000, 1600))
-    items = frame("doc_id long, size long, text int", [(n, 5 + n % 11, g) for n, g in enumerate(groups)])
+    items = frame(
+        "doc_id long, size long, text int", [(n, 5 + n % 11, g) for n, g in enumerate(groups)]
+    )
     placed = assign_shards(items, link_equal(items, "text"), shards=8)
     loads = loads_of(placed)
     assert len(loads) == 8
@@ -43,7 +45,9 @@ def test_copies_stay_together_unless_their_group_would_overfill_a_shard(as_on_a_
 
 
 def test_propagation_uncuts_most_edges_of_planted_communities():
-    edges = [pair for first in range(0, 120, 6) for pair in combinations(range(first, first + 6), 2)]
+    edges = [
+        pair for first in range(0, 120, 6) for pair in combinations(range(first, first + 6), 2)
+    ]
     items = frame("doc_id long, size long", [(n, 1) for n in range(120)])
     placed = assign_shards(items, frame(LINKS, edges), shards=4, max_steps=4, slack=0.2)
     shard = dict(tuples(placed, "doc_id", "shard"))
@@ -52,7 +56,9 @@ def test_propagation_uncuts_most_edges_of_planted_communities():
 
 
 def test_odd_links_are_ignored_and_other_columns_kept():
-    items = frame("doc_id long, size long, shard string, item int", [(1, None, "x", 7), (2, 3, "x", 8)])
+    items = frame(
+        "doc_id long, size long, shard string, item int", [(1, None, "x", 7), (2, 3, "x", 8)]
+    )
     links = frame(LINKS, [(1, 1), (1, None), (None, 2), (2, 99)])
     placed = assign_shards(items, links, shards=1)
     assert tuples(placed) == [(1, None, 7, 0, 0), (2, 3, 8, 0, 1)]
@@ -60,4 +66,6 @@ def test_odd_links_are_ignored_and_other_columns_kept():
 
 def test_full_shards_can_trade_but_not_grow():
     assert admission_cutoffs([(0, 5, 1, 10), (1, 4, 0, 10)], [100, 100], 100) == [0, 0]
-    assert admission_cutoffs([(0, 5, 1, 10), (0, 3, 1, 10), (1, 4, 0, 10)], [100, 100], 100) == [4, 0]
+    assert admission_cutoffs([(0, 5, 1, 10), (0, 3, 1, 10), (1, 4, 0, 10)], [100, 100], 100) == [
+        4, 0
+    ]
