@@ -62,7 +62,9 @@ class RawLayer:
 
         return _dated(map(added, self.tables))
 
-    def ingest(self, landing: Landing, source_system: str, ingested_at: Column | None = None) -> None:
+    def ingest(
+        self, landing: Landing, source_system: str, ingested_at: Column | None = None
+    ) -> None:
         """Like ``ingest_new`` for one system. Raises ``ValueError`` if the system is unknown."""
         file_format(source_system)
         self.ingest_new(landing, ingested_at, [source_system])

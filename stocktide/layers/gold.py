@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.inventory import (
@@ -130,7 +130,9 @@ class BusinessLayer:
         dated = snapshot.withColumn("month", F.trunc("snapshot_date", "month"))
         rebuilt = Days(first_day).include("snapshot_date")
         rebuilt &= Days(first_day and first_day.replace(day=1)).include("month")
-        replace_where(self.derived, rebuilt, by_partition(dated, "month", "snapshot_date"), progress)
+        replace_where(
+            self.derived, rebuilt, by_partition(dated, "month", "snapshot_date"), progress
+        )
 
 
 def _with_opening_stock(transactions: DataFrame, snapshot: DataFrame, day: Column) -> DataFrame:

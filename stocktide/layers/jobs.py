@@ -44,7 +44,8 @@ def bronze_ingest_ecommerce(
     Columns may come in any order. Empty and missing fields are null and surplus ones are ignored;
     nothing else is changed. Returns the system's stored rows.
     """
-    return _ingest(Warehouse(spark, data_dir, store), landing_dir, "ecommerce").drop("corrupt_record")
+    stored = _ingest(Warehouse(spark, data_dir, store), landing_dir, "ecommerce")
+    return stored.drop("corrupt_record")
 
 
 def bronze_ingest_erp(

@@ -169,7 +169,8 @@ def dr_failover_restore(
     that area are switched over and back. The outage is by default midway between two snapshots of
     the eight-hour schedule, which misses the recovery point objective.
     """
-    tables, region = _protected(spark, data_dir, store), Standby(Store(spark, standby).section("drill"))
+    region = Standby(Store(spark, standby).section("drill"))
+    tables = _protected(spark, data_dir, store)
     del tables["inventory_raw"]
     region.replicate(tables, [snapshot_at], everything=True)
     snapshot = region.cut_over(outage_at).snapshot

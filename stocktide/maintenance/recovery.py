@@ -80,7 +80,9 @@ class TableCopy:
     @property
     def last_written_at(self) -> datetime | None:
         """When the last of them was written, if that is known."""
-        known = [part.last_written for part in self.slices.values() if part.last_written is not None]
+        known = [
+            part.last_written for part in self.slices.values() if part.last_written is not None
+        ]
         return _moment(max(known)) if known else None
 
 
@@ -168,7 +170,9 @@ class Standby:
         if live := self.live():
             return live
         started = monotonic()
-        usable = [snapshot for snapshot in self.snapshots() if snapshot.taken_at <= as_utc(outage_at)]
+        usable = [
+            snapshot for snapshot in self.snapshots() if snapshot.taken_at <= as_utc(outage_at)
+        ]
         if not usable:
             raise RuntimeError(f"there is no snapshot from {outage_at} or before")
         snapshot = usable[-1]
@@ -188,7 +192,9 @@ class Standby:
     def _snapshot(self, number: int) -> Snapshot:
         entry = self._snapshots.entry(number)
         tables = {
-            name: TableCopy(copy["schema"], {at: Slice(**part) for at, part in copy["slices"].items()})
+            name: TableCopy(
+                copy["schema"], {at: Slice(**part) for at, part in copy["slices"].items()}
+            )
             for name, copy in entry["tables"].items()
         }
         return Snapshot(number, datetime.fromisoformat(entry["taken_at"]), tables)
@@ -202,12 +208,15 @@ class Standby:
         """The table's slices that begin before ``end``. Those that are not known yet are copied."""
         columns, schema = table.rows.columns, table.rows.schema.toNullable().toDDL()
         written = F.unix_micros(table.written_at) if table.written_at else F.lit(None).cast("long")
-        sliced = table.rows.withColumn("slice", _slice_start(table, cuts)).where(F.col("slice") < end)
+        start = _slice_start(table, cuts)
+        sliced = table.rows.where(start < end).withColumn("slice", start)
         digests = sliced.groupBy("slice").agg(F.count("*"), checksum(columns), F.max(written))
         slices = {str(at): Slice(n, int(total), last) for at, n, total, last in digests.collect()}
 
         old = known.slices if known and known.schema == schema else {}
-        kept = {at: part for at, part in old.items() if slices.get(at) == replace(part, folder=None)}
+        kept = {
+            at: part for at, part in old.items() if slices.get(at) == replace(part, folder=None)
+        }
         if new := slices.keys() - kept.keys():
             copies, wanted = self._copies(name, schema), F.col("slice").isin(*map(int, new))
             folders = copies.write(by_partition(sliced.where(wanted), "slice"), split_by="slice")

@@ -43,7 +43,8 @@ SELECT table_name, one, written_at
 FROM unnest(['fact_inventory_transactions', 'inventory_raw', 'dim_warehouses', 'dim_products'])
      names(table_name)
 LEFT JOIN (
-    SELECT 'fact_inventory_transactions' AS table_name, 1 AS one, transaction_timestamp AS written_at
+    SELECT 'fact_inventory_transactions' AS table_name, 1 AS one,
+           transaction_timestamp AS written_at
     FROM fact_inventory_transactions
     UNION ALL SELECT 'inventory_raw', 1, ingestion_timestamp FROM inventory_raw
     UNION ALL SELECT 'dim_warehouses', 1, NULL FROM dim_warehouses

@@ -123,8 +123,9 @@ def reclaim_steps(
 ) -> DataFrame:
     """For each node that is fuller than the target, the tables to clear until it no longer is.
 
-    The ``unused_work_tables`` come first, since they can go at once, and then the ``unread_tables``,
-    each by what it holds on that node. If they don't suffice, the last step lies above the target.
+    The ``unused_work_tables`` come first, since they can go at once, and then the
+    ``unread_tables``, each by what it holds on that node. If they don't suffice, the last step lies
+    above the target.
     """
     used, capacity = F.col("used_mb"), F.col("capacity_mb")
     full_nodes = _nodes(catalog).where((capacity > 0) & (used * 100 > capacity * target_percent))

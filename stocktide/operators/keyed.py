@@ -87,7 +87,9 @@ class ReplacedTable(FoldedTable):
 
     def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str]) -> None:
         log = store.table(name, f"{schema}, _change bigint, _is_live boolean")
-        super().__init__(log, keys, partial(latest_per_key, keys=keys, order=["_change", "_is_live"]))
+        super().__init__(
+            log, keys, partial(latest_per_key, keys=keys, order=["_change", "_is_live"])
+        )
         self.columns = log.schema.names[:-2]
 
     def replace(

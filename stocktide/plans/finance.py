@@ -49,5 +49,8 @@ class FinanceChain:
             retried = without_keys_in(rejected.read(), touched, merged.keys).drop("reject_reason")
             pending = merged.matching(touched, version=now).unionByName(retried)
         self.staging.fill(
-            pending, self._products, {_MERGED: now.number}, lambda rows: append_staged(self.fact, rows)
+            pending,
+            self._products,
+            {_MERGED: now.number},
+            lambda rows: append_staged(self.fact, rows),
         )

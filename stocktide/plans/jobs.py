@@ -66,7 +66,12 @@ def finance_close(
 
 
 def layer_load_audit(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, runs: int = 2, gate: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    runs: int = 2,
+    gate: bool = False,
 ) -> DataFrame:
     """Load the raw layer into the fact, name all tables for SQL, and account for every record.
 

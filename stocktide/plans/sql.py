@@ -25,8 +25,9 @@ _COUNTABLE_WITH_LANDED = f"""(
 SNAPSHOT_FROM_LANDED_FILES = snapshot(stock_from(_COUNTABLE_WITH_LANDED))
 
 FATE_OF_RAW_RECORDS = f"""
-WITH daily AS (SELECT ingestion_date, source_system, count(*) AS n FROM ({CLEANED_PER_DAY}) GROUP BY ALL),
-merged AS (
+WITH daily AS (
+    SELECT ingestion_date, source_system, count(*) AS n FROM ({CLEANED_PER_DAY}) GROUP BY ALL
+), merged AS (
     SELECT ingestion_date, merged.source_system, count(*) AS n, count(total_value) AS accepted,
            count(total_value) FILTER (is_new) AS appended, sum(total_value) FILTER (is_new) AS worth
     FROM (

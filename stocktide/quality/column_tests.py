@@ -93,7 +93,9 @@ def _with_faults(
     return joined
 
 
-def _count(rows: DataFrame, by_row: Sequence[RowTest], unique: Unique | None, per: str) -> DataFrame:
+def _count(
+    rows: DataFrame, by_row: Sequence[RowTest], unique: Unique | None, per: str
+) -> DataFrame:
     faults = [f"_faults_{number}" for number in range(len(by_row))]
     outcomes = [_outcome(test, F.zeroifnull(F.sum(name))) for test, name in zip(by_row, faults)]
     if unique:

@@ -76,7 +76,9 @@ def outages(raw: DataFrame, as_of: datetime) -> DataFrame:
     next_run = F.lead("first_run").over(Window.partitionBy(source).orderBy("first_run"))
     minutes = elapsed("silent_from", F.coalesce("silent_until", now), MINUTE)
     usual = F.coalesce(*(F.when(source == name, span / MINUTE) for name, span in cadences.items()))
-    systems = raw.sparkSession.range(1).select(F.explode(F.lit(list(cadences))).alias("source_system"))
+    systems = raw.sparkSession.range(1).select(
+        F.explode(F.lit(list(cadences))).alias("source_system")
+    )
     return (
         systems.join(intervals, "source_system", "left")
         .select(source, "silent_from", next_run.alias("silent_until"))

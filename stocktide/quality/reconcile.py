@@ -36,7 +36,9 @@ def reconcile_fact(primary: DataFrame, restored: DataFrame) -> Verdict:
     """
     if differences := schema_differences(primary.schema, restored.schema):
         raise QualityError(f"the restored table has another schema: {'; '.join(differences)}")
-    both = primary.withColumn("_side", F.lit(1)).unionByName(restored.withColumn("_side", F.lit(-1)))
+    both = primary.withColumn("_side", F.lit(1)).unionByName(
+        restored.withColumn("_side", F.lit(-1))
+    )
     side, hashed, bucket = F.col("_side"), row_hash(primary.columns), ["month", "_bucket"]
     rows = both.withColumns(
         {"month": utc_month("transaction_timestamp"), "_bucket": F.pmod(hashed, _BUCKETS)}

@@ -22,7 +22,8 @@ def repeated_keys(rows: DataFrame, column_name: str, key: Column | None = None)
     ``versions`` is 1 where the rows are plain copies, and more where they conflict.
     """
     keyed = rows.withColumn("key_value", F.col(column_name) if key is None else key)
-    versions = repeats(keyed, "key_value").groupBy(*keyed.columns).agg(F.count("*").alias("_copies"))
+    repeated = repeats(keyed, "key_value")
+    versions = repeated.groupBy(*keyed.columns).agg(F.count("*").alias("_copies"))
     return (
         versions.groupBy("key_value")
         .agg(F.sum("_copies").alias("copies"), F.count("*").alias("versions"))

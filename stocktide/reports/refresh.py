@@ -43,9 +43,10 @@ def summary_tables(store: Store) -> tuple[Table, Table]:
 def freshest_summary(store: Store) -> DataFrame:
     """Of the two stored summaries, the one that holds the later fact batch."""
     rebuilt, refreshed = summary_tables(store)
-    applied = refreshed.current().progress.get(_FACT)
-    is_behind = applied is not None and rebuilt.read().where(f"last_batch_id >= {applied}").isEmpty()
-    return (refreshed if is_behind else rebuilt).read().drop("last_batch_id")
+    applied, totals = refreshed.current().progress.get(_FACT), rebuilt.read()
+    if applied is not None and totals.where(totals.last_batch_id >= applied).isEmpty():
+        totals = refreshed.read()
+    return totals.drop("last_batch_id")
 
 
 class IncrementalSummary:

@@ -68,7 +68,9 @@ class ColocatedFacts:
     variances: DataFrame
 
     @classmethod
-    def build(cls, store: Store, fact: DataFrame, counts: DataFrame, buckets: int) -> ColocatedFacts:
+    def build(
+        cls, store: Store, fact: DataFrame, counts: DataFrame, buckets: int
+    ) -> ColocatedFacts:
         """Store both as new catalog tables."""
         load = uuid4().hex
 
@@ -90,9 +92,10 @@ class ColocatedFacts:
             F.zeroifnull(-F.sum("new_variance_value")).alias("shrinkage_value"),
         )
         sales = self.movements.where(is_sale()).groupBy(*_PLACE)
-        both = counted.join(sales.agg(F.sum(value_at_cost()).alias("cost_of_sales")), list(_PLACE), "full")
+        sold = sales.agg(F.sum(value_at_cost()).alias("cost_of_sales"))
+        both = counted.join(sold, list(_PLACE), "full")
         figures = ("counts_taken", "counts_off", "shrinkage_value", "cost_of_sales")
-        percent = "if(cost_of_sales > 0, 100 * double(shrinkage_value) / double(cost_of_sales), null)"
+        percent = "if(cost_of_sales > 0, 100 * double(shrinkage_value) / cost_of_sales, null)"
         return lookup(both, warehouses.select("warehouse_id", "region"), "warehouse_id").select(
             "month",
             "warehouse_id",

@@ -2,8 +2,8 @@
 
 Plain Parquet has no atomic overwrite. So Spark writes every load to a new folder, and one journal
 entry then names the folders that join and leave the table, together with how far its inputs have
-been applied. Readers never see half a change, and a job that is run again can tell what it has done.
-The files inside the folders are Spark's business: it lists, splits and skips them.
+been applied. Readers never see half a change, and a job that is run again can tell what it has
+done. The files inside the folders are Spark's business: it lists, splits and skips them.
 """
 
 from __future__ import annotations

@@ -115,9 +115,13 @@ class AnomalyRule:
                 self._is_unusual("lowest") | self._is_unusual("highest")
             )
             history = consumer.seen.read().where("op != 'DELETE'").select(*levels.columns)
-            unusual = lookup(levels.union(history), suspects, STOCK_KEY).where(self._is_unusual("qty"))
-            alerts = unusual.withColumns({"raised_at": F.col("ts"), "z_score": self._z_score("qty")})
-            self.board.revise(with_keys_in(self.board.standing(), changed, STOCK_KEY), alerts, batch)
+            alerts = (
+                lookup(levels.union(history), suspects, STOCK_KEY)
+                .where(self._is_unusual("qty"))
+                .withColumns({"raised_at": F.col("ts"), "z_score": self._z_score("qty")})
+            )
+            standing = with_keys_in(self.board.standing(), changed, STOCK_KEY)
+            self.board.revise(standing, alerts, batch)
 
     @staticmethod
     def _added_up(terms: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ class Consumer(ABC):
     def start(self, records: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Go on from the last stop: every ``interval``, or without one, until caught up."""
         checkpoint = self.store.path("checkpoint")
-        return start_batches(self._opened(records), self.apply, checkpoint, interval, self.output_mode)
+        return start_batches(
+            self._opened(records), self.apply, checkpoint, interval, self.output_mode
+        )
 
     def catch_up(self, records: DataFrame, max_batches: int | None = None) -> Self:
         """Take all records that are there now, or only so many micro-batches, then stop."""

@@ -39,13 +39,18 @@ class MovesIntoFact(OncePerEvent):
         self._fact = fact
         self._sites = warehouses.select("warehouse_id", F.lit(True).alias("is_placed"))
         self._products = products.select(
-            "product_id", standard_text("sku").alias("sku"), "supplier_id", F.lit(True).alias("is_listed")
+            "product_id",
+            standard_text("sku").alias("sku"),
+            "supplier_id",
+            F.lit(True).alias("is_listed"),
         )
 
     def open(self) -> None:
         if not self.set_aside.exists():
             last_batch = self._fact.read().agg(F.max("batch_id")).first()[0] or 0
-            self.set_aside.publish(self.set_aside.current(), progress={self._OPENING_BATCH: last_batch})
+            self.set_aside.publish(
+                self.set_aside.current(), progress={self._OPENING_BATCH: last_batch}
+            )
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return self.quarantine.decode_all(records)
@@ -56,7 +61,9 @@ class MovesIntoFact(OncePerEvent):
 
     def add(self, fresh: DataFrame, batch: Progress) -> None:
         booked = self._fact.read().where(f"not ({self._is_streamed()})")
-        moves = materialize(unknown_to(booked, fresh.withColumn("transaction_id", F.col("move_id"))))
+        moves = materialize(
+            unknown_to(booked, fresh.withColumn("transaction_id", F.col("move_id")))
+        )
         with cached(self._conformed(with_last_cost(moves, booked), moves)) as judged:
             append_sorted(self.set_aside, judged.where("reason is not null"), ["ts"], batch)
             append_batch(self._fact, lambda _: judged.where("reason is null"), batch)
@@ -67,7 +74,9 @@ class MovesIntoFact(OncePerEvent):
 
     def _is_streamed(self) -> str:
         opening = self.set_aside.current().progress.get(self._OPENING_BATCH)
-        return "false" if opening is None else f"source_system = '{MOVES.name}' and batch_id > {opening}"
+        if opening is None:
+            return "false"
+        return f"source_system = '{MOVES.name}' and batch_id > {opening}"
 
     def _conformed(self, costed: DataFrame, moves: DataFrame) -> DataFrame:
         """Add the fact's columns and a ``reason``, which is null for a row that it can take."""
@@ -86,16 +95,21 @@ class MovesIntoFact(OncePerEvent):
             "unknown_product": F.isnull("is_listed"),
             "no_cost": F.isnull("unit_cost"),
             "amount_too_large": F.isnull("total_value"),
-            **{f"{column}_breaks_{rule}": found for (column, rule), found in violations(FACT_NAME).items()},
+            **{
+                f"{column}_breaks_{rule}": found
+                for (column, rule), found in violations(FACT_NAME).items()
+            },
         }
-        return rows.withColumn("reason", F.coalesce(*(F.when(c, name) for name, c in faults.items())))
+        return rows.withColumn(
+            "reason", F.coalesce(*(F.when(c, name) for name, c in faults.items()))
+        )
 
 
 def with_last_cost(moves: DataFrame, fact: DataFrame) -> DataFrame:
     """Add the ``unit_cost`` of the product's last transaction at or before each move's ``ts``.
 
-    All history before the earliest move is reduced to one row per product first. Moves and costs are
-    then sorted together, in chunks of equal size however hot a product is.
+    All history before the earliest move is reduced to one row per product first. Moves and costs
+    are then sorted together, in chunks of equal size however hot a product is.
     """
     first, last = moves.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
     moment = F.col("transaction_timestamp")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import HOUR, SECOND, elapsed, interval_start, utc_date
@@ -115,7 +115,9 @@ class Throughput(Consumer):
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         offsets = F.bitmap_construct_agg(F.bitmap_bit_position("record_offset")).alias("offsets")
-        self.table.merge_folded(rows.groupBy(*self.table.keys).agg(offsets, *self._extremes()), batch)
+        self.table.merge_folded(
+            rows.groupBy(*self.table.keys).agg(offsets, *self._extremes()), batch
+        )
 
     def read(self) -> DataFrame:
         records = F.sum(F.bitmap_count("offsets")).alias("records")

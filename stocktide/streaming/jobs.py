@@ -87,8 +87,8 @@ def cdc_fanout(
     """Feed the changes to two independent consumers and report what each received.
 
     Alerting takes the records that arrive from ``alerts_from`` on, and runs throughout. Analytics
-    takes all, in ``runs`` runs with a restart between them; a schedule passes 1. Returns one row per
-    consumer and partition.
+    takes all, in ``runs`` runs with a restart between them; a schedule passes 1. Returns one row
+    per consumer and partition.
     """
     folder = _folder(spark, store, "fanout")
     analytics = logs.Inbox(folder.section("analytics"), CHANGES)
@@ -274,9 +274,9 @@ def stock_alert_messages(
 ) -> DataFrame:
     """Publish each raised, changed and withdrawn low-stock or anomaly alert as a keyed message.
 
-    Messages are stored as the stream runs, in ``runs`` runs with a restart between them, and then go
-    to the Kafka brokers ``servers``. Without any, they wait for a later run. Returns the alerts that
-    a subscriber holds after all messages, each with its latest.
+    Messages are stored as the stream runs, in ``runs`` runs with a restart between them, and then
+    go to the Kafka brokers ``servers``. Without any, they wait for a later run. Returns the alerts
+    that a subscriber holds after all messages, each with its latest.
     """
     folder = _folder(spark, store, "stock_alerts")
     rules = {

@@ -21,16 +21,19 @@ _HOUR = micros(HOUR)
 def hourly_lag(commits: DataFrame, records: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each group's unread records, and the age of the oldest, at every full hour of a period.
 
-    Offsets need not rise with arrival. A partition's records are first counted in cells, whose edges
-    are the hours and the positions that any group held at them. A cell is thus read or unread as a
-    whole, and the positions are joined to the cells, whose number does not grow with the records.
+    Offsets need not rise with arrival. A partition's records are first counted in cells, whose
+    edges are the hours and the positions that any group held at them. A cell is thus read or unread
+    as a whole, and the positions are joined to the cells, whose number does not grow with the
+    records.
     """
     last_hour = _hour_at_or_after(F.unix_micros(instant(end)) + 1) - _HOUR
     positions = materialize(_positions(commits, F.unix_micros(instant(start)), last_hour))
     cells = _cells(records, positions, last_hour)
 
     is_there = F.col("first_arrival") <= F.col("hour")
-    is_unread = is_there & F.expr("coalesce(last >= committed_offset, first_arrival > joined, true)")
+    is_unread = is_there & F.expr(
+        "coalesce(last >= committed_offset, first_arrival > joined, true)"
+    )
     oldest = F.min(F.when(is_unread, F.col("first_arrival")))
     return (
         positions.join(cells, list(_PARTITION), "left")
@@ -76,7 +79,10 @@ def _cells(records: DataFrame, positions: DataFrame, last_hour: Column) -> DataF
     def segment(cuts: str, value: str) -> Column:
         return count_below(F.col(cuts), F.col(value), search_steps(F.size(cuts)))
 
-    segments = {"read_to": segment("read_to", "record_offset"), "joinings": segment("joinings", "at")}
+    segments = {
+        "read_to": segment("read_to", "record_offset"),
+        "joinings": segment("joinings", "at"),
+    }
     return (
         placed.withColumns(segments)
         .distinct()

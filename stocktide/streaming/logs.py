@@ -75,7 +75,7 @@ class Quarantine(_RecordLog):
         return decode(records, self._topic).where("reason is not null")
 
     def decode_all(self, records: DataFrame) -> DataFrame:
-        """For a consumer that will ``sift``: all records, with a payload only if it is malformed."""
+        """All records, with a payload only if it is malformed, for a consumer to ``sift``."""
         only_if_malformed = F.when(F.isnotnull("reason"), F.col("payload"))
         return decode(records, self._topic).withColumn("payload", only_if_malformed)
 

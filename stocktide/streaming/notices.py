@@ -70,7 +70,8 @@ class Outbox:
 
     def take(self, board: AlertBoard, topic: str, keys: Sequence[str], **labels: str) -> None:
         """Store a JSON message for each new notice of a board, with constant ``labels`` added."""
-        source, announced, stored = " ".join([topic, *labels.values()]), board.notices.current(), self.messages.current()
+        source = " ".join([topic, *labels.values()])
+        announced, stored = board.notices.current(), self.messages.current()
         if announced.number <= (taken := stored.progress.get(source, 0)):
             return
         new = board.notices.read(announced).where(F.col("sequence") > taken)

@@ -75,7 +75,8 @@ class LiveStock(Consumer):
     def open_with(self, positions: DataFrame) -> None:
         """Start from the newest day of the sites' reports, unless that is the start already."""
         if day := last_reported_day(positions):
-            reports = {"day": day.toordinal(), "reports": positions.where(F.col("snapshot_date") == day).count()}
+            count = positions.where(F.col("snapshot_date") == day).count()
+            reports = {"day": day.toordinal(), "reports": count}
             if (stored := self.opening.current()).progress != reports:
                 written = self.opening.write(stock_on(positions, day))
                 self.opening.publish(stored, written, stored.folders, reports)
@@ -130,7 +131,9 @@ class CompactedTopic(Consumer):
 
     def read(self) -> DataFrame:
         visible = self.table.read().where("not is_purged")
-        return visible.selectExpr("record_key", "payload", "arrived_at", "payload is null as is_tombstone")
+        return visible.selectExpr(
+            "record_key", "payload", "arrived_at", "payload is null as is_tombstone"
+        )
 
 
 def last_record(records: DataFrame) -> DataFrame:

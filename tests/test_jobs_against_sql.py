@@ -115,7 +115,10 @@ EXPECTED = {
 }
 
 # Columns whose values are the job's own choice.
-OPEN_COLUMNS = {streaming.stock_alert_messages: ["message"], streaming.moves_into_fact: ["batch_id"]}
+OPEN_COLUMNS = {
+    streaming.stock_alert_messages: ["message"],
+    streaming.moves_into_fact: ["batch_id"],
+}
 
 each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 

@@ -105,7 +105,9 @@ def test_bucketed_tables_join_without_a_shuffle(store, awkward, plan, as_on_a_cl
     assert joined.count() == awkward.positions.join(awkward.fact, list(PAIR), "left_semi").count()
 
 
-def test_valuation_of_a_hot_product_reads_only_its_chunks(spark, awkward_dir, plan, as_on_a_cluster):
+def test_valuation_of_a_hot_product_reads_only_its_chunks(
+    spark, awkward_dir, plan, as_on_a_cluster
+):
     text = plan(stock.moving_average_cost(spark, awkward_dir))
     assert "fact_inventory_transactions" not in text
     assert count_nodes(text, "Scan parquet") == 2

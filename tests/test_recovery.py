@@ -100,7 +100,9 @@ def test_reads_and_loads_go_on_without_the_primary(spark, store, awkward_dir, tm
 
 
 @pytest.mark.parametrize(("minutes", "is_met"), [(15, True), (16, False)])
-def test_drill_verifies_every_table_and_judges_the_loss(spark, awkward, awkward_dir, minutes, is_met):
+def test_drill_verifies_every_table_and_judges_the_loss(
+    spark, awkward, awkward_dir, minutes, is_met
+):
     report = jobs.dr_failover_restore(spark, awkward_dir, outage_at=REPORT_TIME + minutes * MINUTE)
     sizes = sorted(rows.count() for rows in (awkward.fact, awkward.warehouses, awkward.products))
     shown = tuples(report, "restored_rows", "verified", "served_from", "within_objective")

@@ -114,7 +114,9 @@ def test_statement_texts_can_be_narrowed_to_some_ids(spark, awkward_dir):
 def test_only_unused_tables_with_a_whole_scratch_word_may_be_dropped():
     names = ["pick_attempts", "templates", "TEMP_load", "load_temp2", "temp_read", "temp_aborted"]
     tables = [(n, "gold", name, 1, 1, None, None, []) for n, name in enumerate(names)]
-    scans = [(2, "2025-06-01", "2025-06-01"), (4, "2025-06-09", "2025-06-10"), (5, "2025-06-20", None)]
+    scans = [
+        (2, "2025-06-01", "2025-06-01"), (4, "2025-06-09", "2025-06-10"), (5, "2025-06-20", None)
+    ]
     catalog, log = frame(schemas.TABLE_CATALOG, tables), frame(schemas.SCAN_LOG, scans)
     assert tuples(unused_work_tables(catalog, log, since=utc("2025-06-10"))) == [(2,), (3,)]
 

@@ -16,11 +16,12 @@ from tests.build import utc
 from tests.compare import assert_matches_sql, tuples
 from tests.test_jobs_against_sql import EXPECTED, fixed_part
 
+ARRIVAL = pc.field("arrived_at")
 # What has arrived at the first call. The later records include some that are older than these.
 FIRST_PARTS = {
-    "stream_records": (pc.field("arrived_at") < utc("2025-06-29")) & (pc.field("partition_id") == 0),
+    "stream_records": (ARRIVAL < utc("2025-06-29")) & (pc.field("partition_id") == 0),
     "stock_positions": pc.field("snapshot_date") < date(2025, 6, 28),
-    "landing_files": pc.field("arrived_at") < utc("2025-07-01 00:30"),
+    "landing_files": ARRIVAL < utc("2025-07-01 00:30"),
 }
 
 RESUMABLE = [

@@ -17,7 +17,7 @@ from stocktide.warehouse import Warehouse
 from tests.compare import assert_same_rows, tuples
 from tests.crashes import run_despite_crashes
 
-MARCH = date(2025, 3, 1)
+FEBRUARY = date(2025, 2, 1)
 
 
 @pytest.fixture
@@ -42,13 +42,14 @@ def test_landed_row_reaches_the_trend_and_archiving_leaves_it(spark, store, awkw
     def run(job, **options):
         return job(spark, awkward_dir, store=store.root, **options)
 
-    assert run(reports.yoy_trend).where(f"month = '{MARCH}'").isEmpty()
-    run(layers.bronze_ingest_wms, landing_dir=land("a.json", (9001, "2025-03-05", 7)))
+    assert run(reports.yoy_trend).where(f"month = '{FEBRUARY}'").isEmpty()
+    run(layers.bronze_ingest_wms, landing_dir=land("a.json", (9001, "2025-02-05", 7)))
     run(layers.silver_merge, loads=1)
     run(layers.fact_staging_append, runs=1)
     run(reports.summary_incremental_refresh, refreshes=1)
     trend = run(reports.yoy_trend)
-    assert tuples(trend.where(trend.month == MARCH), "total_quantity", "total_value") == [(7, 14)]
+    february = trend.where(trend.month == FEBRUARY)
+    assert tuples(february, "total_quantity", "total_value") == [(7, 14)]
 
     run(hot_cold_archive)
     run(reports.monthly_category_summary)
@@ -56,22 +57,23 @@ def test_landed_row_reaches_the_trend_and_archiving_leaves_it(spark, store, awkw
     later_session = spark.newSession()
     Warehouse(later_session, awkward_dir, store.root).name_tables()
     for name in ("bronze_transactions", "silver_transactions", "star_staging", "star_fact"):
-        assert later_session.sql(f"FROM {name} SELECT * WHERE string(transaction_id) = '9001'").count() == 1
+        found = later_session.sql(f"SELECT * FROM {name} WHERE string(transaction_id) = '9001'")
+        assert found.count() == 1
 
 
 def test_chain_resumes_and_never_loads_an_id_again(spark, store, awkward_dir, land):
     def run():
         return plans.finance_close(spark, awkward_dir, store=store.root, landing_dir=landing_dir)
 
-    landing_dir = land("a.json", (9001, "2025-03-05", 7), (9002, "2020-01-01", 1))
+    landing_dir = land("a.json", (9001, "2025-02-05", 7), (9002, "2020-01-01", 1))
     run()
     # Both ids come again with other values, and the second is in the archive by now.
-    land("b.json", (9001, "2025-03-05", 70), (9002, "2025-03-05", 10), (9003, "2025-03-06", 1))
+    land("b.json", (9001, "2025-02-05", 70), (9002, "2025-02-05", 10), (9003, "2025-02-06", 1))
     assert run_despite_crashes(run) == 9
     with patch.object(Table, "publish", side_effect=AssertionError("nothing is new")):
         report = run()
-    march = report.where(report.month == MARCH)
-    assert tuples(march, "transaction_count", "total_quantity") == [(2, 8)]
+    february = report.where(report.month == FEBRUARY)
+    assert tuples(february, "transaction_count", "total_quantity") == [(2, 8)]
 
 
 def test_names_follow_a_rebuild_and_the_audit_notices_lost_rows(spark, store, awkward_dir):
