@@ -17,12 +17,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import stocktide
+from stocktide.session import set_unless_chosen
 from stocktide.storage.files import FileSystem
 from stocktide.storage.store import scratch_folder
 
 Columns = Mapping[str, Any]
 
 _SLICE_BYTES = 2 * 2**20
+# Spark holds each batch several times outside its heap, where nothing limits it.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _SLICE_BYTES)}
 
 
 def map_partitions(
@@ -32,12 +35,14 @@ def map_partitions(
 ) -> DataFrame:
     """Turn each partition's Arrow batches into rows, which ``work`` yields as arrays by name."""
     ship_library(rows.sparkSession)
+    set_unless_chosen(rows.sparkSession, _SMALL_BATCHES)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields.toNullable())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields.toNullable())
 
