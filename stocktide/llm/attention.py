@@ -1,25 +1,43 @@
 """One layer of causal self-attention in NumPy, with its gradients.
 
 A batch is a stack of windows of input symbols. The last positions of each window predict the class
-of the token after them; the earlier ones are context only. A position attends to itself and to those
-before it, with a learned bias per pair of positions.
+of the token after them; the earlier ones are context only. A position attends to itself and to
+those before it, with a learned bias per pair of positions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from math import prod
+from math import e, log2, prod
+from typing import NamedTuple
 
 import numpy as np
 
 # Attention scores are clipped here, so that their exponentials neither overflow nor vanish.
 _MAX_SCORE = 30.0
+# Powers of two are computed several times faster than powers of e.
+_BITS = log2(e)
+# The output layer takes this many positions at a time, so that their scores stay in the cache.
+_OUTPUT_ROWS = 768
+
+
+class _Activations(NamedTuple):
+    """What the attention layer computes. ``columns`` is ``inputs`` with each window transposed."""
+
+    inputs: np.ndarray
+    columns: np.ndarray
+    current: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    mixed: np.ndarray
+    hidden: np.ndarray
 
 
 @dataclass(frozen=True)
 class Network:
-    """The sizes of a model. Its weights are one flat array, so they are easy to send and average."""
+    """The sizes of a model. Its weights are one flat array, which is easy to send and average."""
 
     context: int = 24
     stride: int = 16
@@ -28,8 +46,8 @@ class Network:
     classes: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.context:
-            raise ValueError("the stride must be positive and no longer than the context")
+        if not 0 < self.stride <= self.context or self.width % 2:
+            raise ValueError("the stride must be from 1 to the context, and the width even")
 
     def unpack(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a flat array as the model's matrices."""
@@ -48,27 +66,26 @@ class Network:
         self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The natural log probability of each target class, one per predicting position."""
-        chances = self._forward(self.unpack(weights), windows)[-1]
-        return np.log(chances[np.arange(len(targets)), targets] / _row_sums(chances))
+        model, chances = self.unpack(weights), np.empty(len(targets), weights.dtype)
+        for rows, odds, totals in _class_odds(model, self._attend(model, windows).hidden):
+            chances[rows] = odds.ravel()[self._cells(targets[rows])] / totals
+        return np.log(chances) + model["bias"][targets]
 
     def gradient(
         self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray, real: np.ndarray
     ) -> np.ndarray:
         """The gradient of the cross-entropy, summed over the targets that are not padding."""
-        model, result = self.unpack(weights), np.empty_like(weights)
+        model, result = self.unpack(weights), np.zeros_like(weights)
         slopes = self.unpack(result)
-        inputs, current, queries, attention, mixed, hidden, errors = self._forward(model, windows)
-        errors *= (real / _row_sums(errors))[:, None]
-        errors[np.arange(len(targets)), targets] -= real
-        slopes["output"][:] = hidden.T @ errors
-        slopes["bias"][:] = _row_sums(errors.T)
-
-        d_sum = (errors @ model["output"].T) * (1 - hidden * hidden)
+        inputs, columns, current, queries, attention, mixed, hidden = self._attend(model, windows)
+        d_sum = self._through_output(model, slopes, hidden, targets, real) * (1 - hidden * hidden)
         slopes["value"][:] = mixed.T @ d_sum
-        d_mixed = d_sum @ model["value"].T
+        d_mixed = d_sum @ model["value"].T.copy()
         expected = _row_sums(d_mixed * mixed).reshape(-1, self.stride, 1)
         d_mixed = d_mixed.reshape(queries.shape)
-        d_scores = (d_mixed @ inputs.mT - expected) * attention
+        d_scores = d_mixed @ columns
+        d_scores -= expected
+        d_scores *= attention
         slopes["position"][:] = d_scores.sum(axis=0)
 
         d_queries = (d_scores @ inputs).reshape(current.shape)
@@ -76,13 +93,20 @@ class Network:
         slopes["query"][:] = d_affinity @ model["key"]
         slopes["key"][:] = d_affinity.T @ model["query"]
 
-        d_inputs = attention.mT @ d_mixed + d_scores.mT @ queries
-        d_current = d_sum + d_queries @ (model["key"] @ model["query"].T)
-        d_inputs[:, -self.stride :] += d_current.reshape(queries.shape)
-        for feature, values in enumerate(d_inputs.reshape(-1, self.width).T):
-            slopes["embedding"][:, feature] = np.bincount(windows.ravel(), values, self.symbols)
+        d_inputs = attention.mT @ d_mixed
+        d_inputs += d_scores.mT @ queries
+        d_sum += d_queries @ (model["key"] @ model["query"].T)
+        d_inputs[:, -self.stride :] += d_sum.reshape(queries.shape)
+        # Scattering costs by the element, and a complex number carries two values as one.
+        pair = np.result_type(weights.dtype, np.complex64)
+        places = self._embedding_pairs.take(windows, axis=0).ravel()
+        np.add.at(slopes["embedding"].view(pair).ravel(), places, d_inputs.view(pair).ravel())
         return result
 
+    @cached_property
+    def _embedding_pairs(self) -> np.ndarray:
+        return np.arange(self.symbols * self.width // 2).reshape(self.symbols, -1)
+
     @cached_property
     def _layout(self) -> dict[str, tuple[slice, tuple[int, ...]]]:
         shapes = {
@@ -100,24 +124,55 @@ class Network:
             start += prod(shape)
         return layout
 
-    def _forward(self, model: dict[str, np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All activations, of which the last is proportional to the classes' probabilities.
+    def _attend(self, model: dict[str, np.ndarray], windows: np.ndarray) -> _Activations:
+        """Keys and values are linear in the inputs.
 
-        Keys and values are linear in the inputs, so their matrices are applied to the queries and
-        to the mixture instead, of which there are fewer.
+        So their matrices are applied to the queries and to the mixture, of which there are fewer.
         """
         inputs = model["embedding"].take(windows, axis=0)
-        current = inputs[:, -self.stride :].reshape(-1, self.width)
+        columns, current = inputs.mT.copy(), inputs[:, -self.stride :].reshape(-1, self.width)
         queries = (current @ (model["query"] @ model["key"].T)).reshape(-1, self.stride, self.width)
         visible = np.tri(self.stride, self.context, self.context - self.stride, bool)
-        attention = np.exp(np.clip(queries @ inputs.mT, -_MAX_SCORE, _MAX_SCORE))
+        attention = queries @ columns
+        attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention)
+        attention *= _BITS
+        np.exp2(attention, out=attention)
         attention *= np.exp(model["position"]) * visible
-        attention /= _row_sums(attention.reshape(-1, self.context)).reshape(-1, self.stride, 1)
+        attention *= 1 / _row_sums(attention.reshape(-1, self.context)).reshape(-1, self.stride, 1)
         mixed = (attention @ inputs).reshape(current.shape)
-        hidden = np.tanh(current + mixed @ model["value"])
-        chances = hidden @ model["output"]
-        chances += model["bias"]
-        return inputs, current, queries, attention, mixed, hidden, np.exp(chances, out=chances)
+        hidden = mixed @ model["value"]
+        hidden += current
+        np.tanh(hidden, out=hidden)
+        return _Activations(inputs, columns, current, queries, attention, mixed, hidden)
+
+    def _through_output(
+        self,
+        model: dict[str, np.ndarray],
+        slopes: dict[str, np.ndarray],
+        hidden: np.ndarray,
+        targets: np.ndarray,
+        real: np.ndarray,
+    ) -> np.ndarray:
+        """Fill in the slopes of the output layer, and return those of ``hidden``.
+
+        An error is ``prior * odds / total``, less 1 at the target. Both factors are applied to the
+        small matrices on either side, so the large one is only ever multiplied.
+        """
+        priors, d_hidden = np.exp(model["bias"]), np.empty_like(hidden)
+        backwards = (model["output"] * priors).T.copy()
+        for rows, odds, totals in _class_odds(model, hidden):
+            odds.ravel()[self._cells(targets[rows])] -= totals / priors[targets[rows]]
+            scales = real[rows] / totals
+            per_value = scales.repeat(self.width).reshape(-1, self.width)
+            slopes["output"] += (hidden[rows] * per_value).T @ odds
+            slopes["bias"] += scales @ odds
+            np.multiply(odds @ backwards, per_value, out=d_hidden[rows])
+        slopes["output"] *= priors
+        slopes["bias"] *= priors
+        return d_hidden
+
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        return np.arange(0, len(targets) * self.classes, self.classes) + targets
 
 
 class Adam:
@@ -138,6 +193,17 @@ class Adam:
         self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
 
 
+def _class_odds(
+    model: dict[str, np.ndarray], hidden: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Block by block, how much likelier than its prior each class is, up to each row's total."""
+    priors, in_bits = np.exp(model["bias"]), model["output"] * _BITS
+    for first in range(0, len(hidden), _OUTPUT_ROWS):
+        rows = slice(first, first + _OUTPUT_ROWS)
+        odds = hidden[rows] @ in_bits
+        yield rows, np.exp2(odds, out=odds), odds @ priors
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """For short rows a product is several times faster than ``sum``."""
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)

@@ -5,8 +5,8 @@ training, by exact counts, so the model is a proper distribution over the whole
 price of a small output layer.
 
 Training is one pass over every training token. The documents are dealt into a few phases of growing
-size; in each, all tasks start from the same weights, and what they learn is averaged. A task that is
-lost starts again from those weights.
+size; in each, all tasks start from the same weights, and what they learn is averaged. A task that
+is lost starts again from those weights.
 """
 
 from __future__ import annotations
@@ -117,10 +117,10 @@ class LanguageModel:
         lengths, lead = np.diff(offsets), context - stride + 1
         counts = -(-lengths // stride)
         bases = offsets_of(counts * stride + lead)
-        stream = np.full(bases[-1] + context, _START_SYMBOL)
+        stream = np.full(bases[-1] + context, _START_SYMBOL, np.int32)
         stream[ranges(bases[:-1] + lead, lengths)] = self.symbols[ids]
         starts = np.repeat(bases[:-1], counts) + ranges(np.zeros_like(counts), counts) * stride
-        targets = np.full((len(starts), stride), -1)
+        targets = np.full((len(starts), stride), -1, np.int32)
         targets.ravel()[ranges(offsets_of(counts)[:-1] * stride, lengths)] = self.classes[ids]
 
         windows, order = sliding_window_view(stream, context), np.arange(len(starts))
@@ -129,7 +129,7 @@ class LanguageModel:
         for first in range(0, len(order), _WINDOWS_PER_BATCH):
             chosen = order[first : first + _WINDOWS_PER_BATCH]
             wanted = targets[chosen].ravel()
-            yield windows[starts[chosen]], wanted, wanted >= 0
+            yield windows[starts[chosen]], np.maximum(wanted, 0), wanted >= 0
 
     def _trained_on(self, ids: DataFrame, rate: float) -> LanguageModel:
         """The mean, by tokens, of the weights that each task reaches on its rows."""
