@@ -37,7 +37,9 @@ _WORDS_PER_CALL = 2048
 # The last byte but one of the characters beyond ASCII that are white space.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0xA0, 0x80, 0x81)
 # A tokenizer that encodes these differently word by word is always given whole texts.
-_PROBES = ("It's  in the\n\n end. \tNew York,\r\n12 3456 ok \n", " café  au\nlait!\n\nÉ x  ")
+_PROBES = (
+    "It's  in the\n\n end. \tNew York,\r\n12 3456 e.g., U.S... ok \n", " café  au\nlait!\n\nÉ x  "
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -144,13 +146,18 @@ def _worker_encoder(definition: str) -> WordwiseEncoder:
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words with the white space before them, and the number of each text's first word."""
+    """Words with the white space before them, and the number of each text's first word.
+
+    A full stop or comma after a letter begins a new word, which leaves far fewer different ones.
+    """
     content, offsets = from_binary(texts, "u1")
     is_space = (content == 0x20) | (content - np.uint8(0x09) <= 0x0D - 0x09)
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
     after_wide = np.flatnonzero(is_cut[1:] & (content >= 0x80)) + 1
     is_cut[after_wide] = ~np.isin(content[after_wide - 2], _WIDE_SPACE_BYTES)
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1
+    is_cut[stops] = (content[stops - 1] | 0x20) - np.uint8(ord("a")) < 26
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(content, cuts), np.searchsorted(cuts, offsets)

@@ -12,7 +12,7 @@ from stocktide.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
 from stocktide.llm.subwords import WordwiseEncoder, vocabulary_file
 from stocktide.llm.tasks import slices
 
-PARTS = [*"  \n\t\r\v\x1c\x85\xa0 ᠎   　aBΣé́日😀1.'", "'s", "<|endoftext|>"]
+PARTS = [*"  \n\t\r\v\x1c\x85\xa0 ᠎   　aBΣé́日😀1.,'", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), min_size=1, max_size=5)
 
 
@@ -39,5 +39,7 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name, prefix_space):
 
 def test_batches_are_sliced_between_texts_and_never_inside_one():
     texts = ["a" * 2**22, "", "b" * 2**20, "c" * 2**20, "d"]
-    parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], "text")]
+    parts = [
+        part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], "text")
+    ]
     assert parts == [texts[:1], texts[1:4], texts[4:]]
