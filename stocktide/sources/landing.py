@@ -21,6 +21,7 @@ from stocktide.operators.joins import lookup
 from stocktide.operators.json_objects import with_json_object, with_json_texts
 from stocktide.operators.lineage import materialize
 from stocktide.schemas import BUSINESS_COLUMNS
+from stocktide.storage.files import FileSystem
 
 
 @dataclass(frozen=True)
@@ -184,6 +185,8 @@ class LandingFolder(Landing):
         self._arrived_at = modified_at if arrived_at is None else arrived_at
 
     def arrivals(self) -> DataFrame:
+        if not FileSystem(self._spark, self._root).exists(self._root):
+            raise FileNotFoundError(f"there is no landing folder {self._root}")
         listing = (
             self._spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")

@@ -6,7 +6,6 @@ from uuid import UUID
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import instant
@@ -105,7 +104,7 @@ def test_failures_reach_the_caller_and_store_nothing(spark, store, landing, tmp_
     raw = RawLayer(store)
     with pytest.raises(ValueError, match="unknown source system 'WMS'"):
         raw.ingest(landing, "WMS")
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
         raw.ingest(LandingFolder(spark, str(tmp_path / "nowhere")), "wms")
     assert raw.read().isEmpty()
 
