@@ -64,6 +64,7 @@ def deduplicate_lines(
 class LineIndex:
     """The lines of a set of documents. A change returns a new index and leaves this one valid.
 
+    It writes only the counts that it changes, on top of the earlier ones; ``save`` merges them.
     Rows with the same id count as one document. So do all rows with a null id, the least of all.
     """
 
@@ -99,18 +100,12 @@ class LineIndex:
 
     def delete(self, docs: DataFrame) -> LineIndex:
         """Forget the documents with these values of ``doc_id``. Unknown ones are ignored."""
-        gone = docs.select(_holder(F.col("doc_id"))).distinct()
+        gone = materialize(docs.select(_holder(F.col("doc_id"))).distinct())
         touched = materialize(self.holders.join(gone, "holder").select("line").distinct())
-        holders = materialize(self.holders.join(gone, "holder", "anti").select("line", "holder"))
-        recounted = _count(lookup(holders, touched, "line", "left_semi"))
-        before = self.counts.join(touched.withColumn("touched", F.lit(True)), "line", "left")
-        cleared = before.selectExpr(
-            "line",
-            "if(touched, 0, documents) as documents",
-            "if(touched, null, keeper) as keeper",
-            "documents as before",
-        )
-        return self._revised(holders, cleared, recounted)
+        holders = self.holders.join(gone, "holder", "anti").select("line", "holder")
+        remaining = _count(lookup(holders, touched, "line", "left_semi"))
+        recounted = touched.join(remaining, "line", "left").fillna({"documents": 0})
+        return self._revised(holders, self._beside_old_counts(recounted))
 
     def deduplicate(self, docs: DataFrame, report: str | None = None) -> DataFrame:
         """Remove each common line from ``text``, except in the greatest id that holds it.
@@ -124,31 +119,36 @@ class LineIndex:
     def _with_lines(self, lines: DataFrame) -> LineIndex:
         held = lines.select("line", _holder(F.col("doc_key.doc_id"))).distinct()
         new = materialize(held.join(self.holders, ["line", "holder"], "anti"))
-        earlier = self.counts.withColumn("before", F.col("documents"))
-        return self._revised(self.holders.unionByName(new), earlier, _count(new))
-
-    def _revised(self, holders: DataFrame, earlier: DataFrame, added: DataFrame) -> LineIndex:
-        """Add to the counts, and tell the filters which keys began or ceased to be common."""
-        both = earlier.unionByName(added.withColumn("before", F.lit(0)))
-        revised = materialize(
-            both.groupBy("line").agg(
-                F.sum("documents").alias("documents"),
-                F.max("keeper").alias("keeper"),
-                (F.sum("before") >= self.rules.min_documents).alias("was_common"),
-            )
+        added = self._beside_old_counts(_count(new)).withColumns(
+            {
+                "documents": F.expr("documents + before"),
+                "keeper": F.greatest("keeper", "old_keeper"),
+            }
         )
-        keys = revised.withColumns({"shard": self._shard(), "is_common": self._is_common()})
-        counts = revised.where("documents > 0").drop("was_common")
-        return LineIndex(self.rules, holders, counts, self._revised_filters(keys))
-
-    def _revised_filters(self, keys: DataFrame) -> DataFrame:
-        ship_library(keys.sparkSession)
-        changes = keys.where("is_common != was_common").select("shard", "line", "is_common")
+        return self._revised(self.holders.unionByName(new), added)
+
+    def _beside_old_counts(self, touched: DataFrame) -> DataFrame:
+        old = self.counts.selectExpr("line", "documents as before", "keeper as old_keeper")
+        return touched.join(old, "line", "left").fillna({"before": 0})
+
+    def _revised(self, holders: DataFrame, touched: DataFrame) -> LineIndex:
+        """Replace some counts, and tell the filters which keys began or ceased to be common."""
+        was_common = (F.col("before") >= self.rules.min_documents).alias("was_common")
+        revised = materialize(touched.select(*self.counts.columns, was_common))
+        held = revised.where("documents > 0").drop("was_common")
+        counts = self.counts.join(revised, "line", "anti").unionByName(held)
+        crossed = revised.where(self._is_common() != F.col("was_common"))
+        return LineIndex(self.rules, holders, counts, self._revised_filters(crossed, counts))
+
+    def _revised_filters(self, crossed: DataFrame, counts: DataFrame) -> DataFrame:
+        ship_library(counts.sparkSession)
+        shard = self._shard().alias("shard")
+        changes = crossed.select(shard, "line", self._is_common().alias("is_common"))
         by_shard = changes.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         edited = materialize(by_shard.applyInArrow(_edit_filter, _TABLES["filters"]))
         # There is one row per shard at most.
         wanting = F.broadcast(edited.where("tags is null").select("shard"))
-        common = keys.where("is_common").join(wanting, "shard").select("shard", "line")
+        common = counts.where(self._is_common()).select(shard, "line").join(wanting, "shard")
         built = common.groupBy("shard").applyInArrow(_build_filter, _TABLES["filters"])
         return materialize(edited.where("tags is not null").unionByName(built))
 
