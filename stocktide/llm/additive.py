@@ -1,7 +1,7 @@
 """A generalised additive model with pairwise interactions, for two classes.
 
 After Lou et al., "Accurate Intelligible Models with Pairwise Interactions" (2013). Features are cut
-into bins. Boosting goes round the features and fits each a shallow tree over its bins, which is
+into bins. Boosting takes the features in turn and fits each a shallow tree over its bins, which is
 added to that feature's table. The pairs of features that best explain what is left then get tables
 in the same way. The log odds of a row are the sum of one entry from each table.
 """

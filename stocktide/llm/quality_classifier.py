@@ -62,8 +62,10 @@ def train_classifier(
     ignored. Repeated labels count once, and an id with both labels is an example of both.
     """
     known = labels.select(doc_id(), F.col("label").cast("int")).where("label in (0, 1)").distinct()
-    examples = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "label", "features")
-    sample = examples.select("features", "label").limit(max_examples).toArrow()
+    examples, lot = features.join(known, "doc_id"), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinned out first, or every task would send its own best candidates to be sorted in one place.
+    thinned = examples.where(lot * examples.count() <= 2 * max_examples)
+    sample = thinned.orderBy(lot, "label", "features").limit(max_examples).toArrow()
     rows = _matrix(sample["features"].combine_chunks())
     return AdditiveModel.fit(rows, sample["label"].to_numpy(), boosting)
 
