@@ -55,21 +55,23 @@ def assign_shards(
     kept = F.struct("*").alias("item")
     size = F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size")
     rows = items.drop("shard", "slot").select(doc_id(), size, kept)
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total, mean = rows.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
 
     both_ways = "stack(2, doc_id, neighbour, neighbour, doc_id) as (doc_id, neighbour)"
     pairs = links.select(doc_id(), F.col("neighbour").cast("long")).where("doc_id != neighbour")
     edges = materialize(pairs.selectExpr(both_ways))
     nodes = rows.join(edges.select("doc_id").distinct(), "doc_id", "left_semi")
     nodes = materialize(nodes.groupBy("doc_id").agg(F.sum("size").alias("size")))
-    linked_size = nodes.agg(F.sum("size")).first()[0] or 0
-    labels = materialize(_pour(nodes, F.xxhash64("doc_id"), [0] * shards, linked_size))
+    labels = materialize(_pour(nodes, F.xxhash64("doc_id"), [0] * shards))
     labels = _propagate(labels, edges, shards, (1 + slack) * total / shards, max_steps)
 
     labelled = materialize(rows.join(labels.drop("size"), "doc_id", "left"))
     free = labelled.where("shard is null").drop("shard")
-    levelled = _pour(free, -F.col("size"), _loads(labels, shards), total - linked_size)
-    placed = labelled.where("shard is not null").unionByName(levelled)
+    placed, is_small = labelled.where("shard is not null"), F.col("size") <= mean / 2
+    # The small items make up for what the large ones leave uneven.
+    for batch in (free.where(~is_small), free.where(is_small)):
+        levelled = _pour(batch, -F.col("size"), _loads(placed, shards))
+        placed = placed.unionByName(materialize(levelled))
     chunks, window = in_balanced_chunks(placed, ["shard"], ["doc_id", "size"])
     return window.with_totals_before(chunks, {"slot": F.lit(1)}).select("item.*", "shard", "slot")
 
@@ -145,8 +147,9 @@ def admission_cutoffs(
     return cutoffs
 
 
-def _pour(rows: DataFrame, order: Column, loads: Sequence[int], amount: int) -> DataFrame:
-    """Add the ``shard`` for rows of this total size, so that they fill the shards to one level."""
+def _pour(rows: DataFrame, order: Column, loads: Sequence[int]) -> DataFrame:
+    """Give rows a ``shard``, in this order, so that they fill the shards up to one level."""
+    amount = rows.agg(F.zeroifnull(F.sum("size"))).first()[0]
     filled = accumulate(sorted(loads))
     level = min((amount + below) / count for count, below in enumerate(filled, 1))
     brims = F.lit(list(accumulate(max(0.0, level - load) for load in loads)))

@@ -29,6 +29,14 @@ def test_every_row_is_placed_once(spark, rows, corpus_dir):
     assert loads_of(placed).keys() <= set(range(8))
 
 
+def test_sample_shards_differ_by_under_one_percent_and_split_no_copies(spark, sample_dir):
+    placed = balanced_shards(spark, sample_dir)
+    loads = loads_of(placed).values()
+    assert max(loads) < 1.01 * min(loads)
+    homes = set(tuples(placed, "text_crc32", "shard"))
+    assert len(homes) == len(dict(homes))
+
+
 def test_copies_stay_together_unless_their_group_would_overfill_a_shard(as_on_a_cluster):
     groups = [-1] * 400 + [n // 4 for n in range(200)] + list(range(1000, 1600))
     items = frame(
