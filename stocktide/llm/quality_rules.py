@@ -30,18 +30,21 @@ class QualityRules:
 
     On a log scale a band reaches ``deviations`` robust standard deviations to either side of the
     median, and at least the factor ``min_factor``. It is no quota: a clean corpus loses nothing.
+    The perplexity of a short text varies more by chance, so its band is wider: a text of
+    ``noisy_words`` words is taken to have twice the variance of a long one.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     deviations: float = 5.0
     min_factor: float = 1.8
+    noisy_words: int = 60
 
 
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNey | None = None
 ) -> DataFrame:
-    """One row per document: its statistics, ``perplexity``, its language's band, and the verdicts.
+    """One row per document: its statistics, ``perplexity``, the band for it, and the verdicts.
 
     ``base_failed`` documents are never ``kept`` and have no part in the bands. Unless a model is
     given, one is trained on the documents. A null or empty text has no words and fails. A null
@@ -62,9 +65,12 @@ def judge_quality(
     scored = materialize(measured.withColumn("base_failed", failed))
 
     banded = lookup(scored, materialize(_bands(scored, rules)), "language", "left")
-    inside = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    verdicts = banded.withColumn("kept", ~F.col("base_failed") & inside)
-    return verdicts.select("doc_key.doc_id", "language.lang", "*").drop("language")
+    reach = F.col("reach") * F.sqrt(1 + rules.noisy_words / F.greatest("n_words", F.lit(1)))
+    low, high = F.exp(F.col("median") - reach), F.exp(F.col("median") + reach)
+    kept = ~F.col("base_failed") & F.col("perplexity").between(low, high)
+    verdicts = banded.withColumns({"min_perplexity": low, "max_perplexity": high, "kept": kept})
+    named = verdicts.select("doc_key.doc_id", "language.lang", "*")
+    return named.drop("language", "median", "reach")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -81,5 +87,4 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     first, median, third = (F.col("quartiles")[i] for i in range(3))
     spread = rules.deviations * (third - first) / _QUARTILE_SPAN
     reach = F.greatest(spread, F.log(F.lit(rules.min_factor)))
-    edges = {"min_perplexity": F.exp(median - reach), "max_perplexity": F.exp(median + reach)}
-    return quartiles.withColumns(edges).drop("quartiles")
+    return quartiles.select("language", median.alias("median"), reach.alias("reach"))
