@@ -29,6 +29,8 @@ from stocktide.llm.tasks import Columns, map_partitions, slices
 # Each phase's end, in sixteenths of the documents, and its learning rate.
 _PHASES = ((1, 0.02), (4, 0.01), (16, 0.004))
 _WINDOWS_PER_BATCH = 192
+# With fewer tokens a task would take too few steps for the mean of all tasks to learn much.
+_MIN_TOKENS_PER_TASK = 1_000_000
 # The tasks' weights are added up in this many groups before they are collected.
 _SUMS = 16
 _WEIGHTED = "tokens long, weighted binary"
@@ -53,8 +55,9 @@ class LanguageModel:
 
         Repeated rows count each time. Without rows, all ids of the vocabulary are equally likely.
         """
-        ids = encoded.select("ids")
-        model = cls.untrained(_count_ids(ids, vocabulary), network, seed)
+        counts = _count_ids(encoded.select("ids"), vocabulary)
+        model = cls.untrained(counts, network, seed)
+        ids = encoded.select("ids").coalesce(int(counts.sum()) // _MIN_TOKENS_PER_TASK + 1)
         lot, begin = F.pmod(F.xxhash64("ids", F.lit(seed)), _PHASES[-1][0]), 0
         for end, rate in _PHASES:
             model, begin = model._trained_on(ids.where(lot.between(begin, end - 1)), rate), end
