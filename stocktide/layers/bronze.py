@@ -110,7 +110,8 @@ class RawLayer:
             for system in systems:
                 self._append(narrowed, system, ingested_at)
             if systems:
-                self.register.append(files, self.position())
+                own = {system: self.tables[system].current().number for system in systems}
+                self.register.append(files, own)
                 consolidate(self.register, lambda names: names.sortWithinPartitions("file_name"))
 
     def _complete_register(self) -> None:

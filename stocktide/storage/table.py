@@ -131,7 +131,7 @@ class Table:
         entry = {"add": list(listed), "drop": list(drop), "progress": version.progress}
         self._journal.add(version.number, entry)
         self._last_seen = version
-        refresh_views(self.root)
+        refresh_views(self.spark, self.root)
         return version
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-_sources: dict[str, tuple[Callable[[], DataFrame], Collection[str]]] = {}
+_sources: dict[tuple[SparkSession, str], tuple[Callable[[], DataFrame], Collection[str]]] = {}
 
 
 def name_view(name: str, read: Callable[[], DataFrame], roots: Collection[str]) -> None:
@@ -14,12 +14,13 @@ def name_view(name: str, read: Callable[[], DataFrame], roots: Collection[str])
 
     What other processes publish shows once the name is given again.
     """
-    _sources[name] = read, roots
-    read().createOrReplaceTempView(name)
+    rows = read()
+    rows.createOrReplaceTempView(name)
+    _sources[rows.sparkSession, name] = read, roots
 
 
-def refresh_views(root: str) -> None:
-    """Bring the views of the table at ``root`` up to date."""
-    for name, (read, roots) in list(_sources.items()):
-        if root in roots:
+def refresh_views(spark: SparkSession, root: str) -> None:
+    """Bring the views of the table at ``root`` up to date, in all sessions of the application."""
+    for (session, name), (read, roots) in list(_sources.items()):
+        if root in roots and session.sparkContext is spark.sparkContext:
             read().createOrReplaceTempView(name)
