@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import HOUR
+from stocktide.layers.star import fact_table
+from stocktide.maintenance.tiering import TieredFact
 from stocktide.schemas import STOCK_POSITIONS, STREAM_RECORDS
 from stocktide.sources.feeds import read_folder
 from stocktide.sources.inputs import REPORT_TIME
-from stocktide.sources.topics import CHANGES, STOCK_LEVELS
+from stocktide.sources.topics import CHANGES, MOVES, STOCK_LEVELS
 from stocktide.streaming import (
     alerts,
     deliveries,
@@ -28,6 +30,7 @@ from stocktide.streaming import (
     state,
 )
 from stocktide.streaming.consumer import fan_out
+from stocktide.streaming.fact_load import MovesIntoFact
 from stocktide.streaming.notices import Outbox
 from tests.build import change, frame, records
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
@@ -137,6 +140,26 @@ def test_records_that_cannot_be_applied_are_kept_apart(store, awkward, awkward_d
     assert_matches_sql(live.unmatched.read(), unknown, awkward_dir)
 
 
+def test_movements_that_the_fact_cannot_take_are_set_aside_with_a_reason(store, awkward):
+    def move(move_id, warehouse=1, product=1, qty=2, year=2025):
+        place = {"warehouse_id": warehouse, "product_id": product}
+        fields = {"move_id": move_id, "type": "pick", "qty": qty} | place
+        return json.dumps(fields | {"ts": f"{year}-06-29T08:00:00.000Z"})
+
+    fact = fact_table(store)
+    fact.append(frame(fact.ddl, [(1, "2025-01-01", 2, 1, "a", 7, "pick", 1, 3, 3, "wms", 4)]))
+    tiers = TieredFact(fact, store)
+    consumer = MovesIntoFact(store.section("moves"), tiers, awkward.warehouses, awkward.products)
+    consumer.open()
+    faulty = [move(3, warehouse=9), move(4, product=9), move(5, year=2024), move(6, qty=10**15)]
+    for number in (0, 0, 1):
+        feed(consumer, number, MOVES, move(1), move(2), *faulty, "garbled")
+    assert tuples(consumer.read(), "transaction_id", "total_value", "batch_id") == [(2, 6, 5)]
+    reasons = [reason for _, reason in tuples(consumer.set_aside.read(), "move_id", "reason")]
+    assert reasons == ["unknown_warehouse", "unknown_product", "no_cost", "amount_too_large"]
+    assert tuples(consumer.quarantine.read(), "reason") == [("bad_json",)] * 2
+
+
 def test_late_event_withdraws_an_alert_and_a_retry_announces_nothing(store):
     consumer = alerts.LowStockAlerts(store)
     feed(consumer, 0, CHANGES, change("08:00", 50), change("10:00", 5))
