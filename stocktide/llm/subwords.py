@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -25,7 +26,7 @@ from stocktide.llm.arrays import (
     ranges,
     to_binary,
 )
-from stocktide.llm.tasks import Columns, map_texts
+from stocktide.llm.tasks import LONG_SLICE_BYTES, Columns, map_texts
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -52,14 +53,14 @@ def vocabulary_size(tokenizer_file: str) -> int:
     return max(Tokenizer.from_file(tokenizer_file).get_vocab().values()) + 1
 
 
-def encode_texts(rows: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Replace the non-null ``text`` by its ``ids``, with ``end_id`` and no other token added."""
+def encode_lower_case(rows: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """Replace the non-null ``text``, with A-Z in lower case, by its ``ids`` and ``end_id``."""
     encoder = SharedEncoder(rows, tokenizer_file, end_id)
 
     def measure(texts: pa.Array) -> Columns:
-        return {"ids": to_binary(*encoder.encode(texts))}
+        return {"ids": to_binary(*encoder.encode(pc.ascii_lower(texts)))}
 
-    return map_texts(rows, measure, "ids binary")
+    return map_texts(rows, measure, "ids binary", LONG_SLICE_BYTES)
 
 
 class SharedEncoder:

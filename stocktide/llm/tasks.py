@@ -24,6 +24,8 @@ from stocktide.storage.store import scratch_folder
 Columns = Mapping[str, Any]
 
 _SLICE_BYTES = 2 * 2**20
+# For work that is done per distinct word of a slice, and so costs less on longer ones.
+LONG_SLICE_BYTES = 2 * _SLICE_BYTES
 # Spark holds each batch several times outside its heap, where nothing limits it.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _SLICE_BYTES)}
 
@@ -47,22 +49,29 @@ def map_partitions(
     return rows.mapInArrow(run, fields.toNullable())
 
 
-def map_texts(rows: DataFrame, measure: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame,
+    measure: Callable[[pa.Array], Columns],
+    schema: str,
+    slice_bytes: int = _SLICE_BYTES,
+) -> DataFrame:
     """Replace the non-null ``text`` by the columns that ``measure`` derives, one value per text."""
     carried = rows.drop("text").schema
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", slice_bytes):
             yield {**{name: part[name] for name in carried.names}, **measure(part["text"])}
 
     return map_partitions(rows, work, StructType([*carried, *StructType.fromDDL(schema)]))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds at most 2 MB and one value more. No value is cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds at most so many bytes and one whole value more."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
-        _, starts = np.unique((np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
 

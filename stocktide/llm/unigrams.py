@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stocktide.llm.arrays import Words, offsets_of
 from stocktide.llm.corpus import doc_key, whole_text
-from stocktide.llm.tasks import Columns, map_partitions, map_texts, slices
+from stocktide.llm.tasks import LONG_SLICE_BYTES, Columns, map_partitions, map_texts, slices
 from stocktide.operators.lineage import materialize
 
 # A task hands its counts to Spark when it holds this many.
@@ -82,7 +82,7 @@ def score_unigrams(docs: DataFrame, training: DataFrame, added: float = 0.5) ->
         }
 
     schema = "n_tokens long, known long, logs double, rare array<string>"
-    measured = map_texts(docs.select(doc_key(), whole_text()), measure, schema)
+    measured = map_texts(docs.select(doc_key(), whole_text()), measure, schema, LONG_SLICE_BYTES)
     distinct_rows = measured.dropDuplicates(["doc_key"])
     partial = materialize(distinct_rows.withColumn("row", F.monotonically_increasing_id()))
     # So far every rare word counts as unknown. Those that were seen make up the difference.
