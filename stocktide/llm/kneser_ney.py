@@ -35,7 +35,7 @@ _BEGIN, _END, _FIRST_SHAPE = 0, 1, 2
 _FIRST_WORD = _FIRST_SHAPE + 2 ** len(_SHAPE_PATTERNS)
 # For n-grams seen once, twice and more often, where the counts of counts give no usable values.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_MAX_PENDING_NGRAMS = 5_000_000
+_MAX_PENDING_NGRAMS = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -151,17 +151,19 @@ def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
 def _count_ngrams(docs: DataFrame, coder: NgramCoder, weights: Broadcast[CopyWeights]) -> DataFrame:
     """Each n-gram's weighted count, rounded up to a whole number."""
 
-    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
-        ngrams, amounts = map(np.concatenate, zip(*parts))
+    def summed(ngrams: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encoded = pa.array(ngrams).dictionary_encode()
         sums = np.bincount(encoded.indices.to_numpy(), amounts)
-        return {"ngram": encoded.dictionary, "weight": sums.astype(np.int64)}
+        return encoded.dictionary.to_numpy(), sums.astype(np.int64)
+
+    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
+        return dict(zip(("ngram", "weight"), summed(*map(np.concatenate, zip(*parts)))))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         pending = []
         for part in slices(batches, "text"):
             ngrams, offsets = coder.ngrams(Words.of(part["text"]))
-            pending.append((ngrams, np.repeat(weights.value.of(part["text"]), np.diff(offsets))))
+            pending.append(summed(ngrams, weights.value.of(part["text"]).repeat(np.diff(offsets))))
             if sum(len(ngrams) for ngrams, _ in pending) > _MAX_PENDING_NGRAMS:
                 yield counted(pending)
                 pending = []

@@ -8,7 +8,6 @@ times faster than encoding running text and gives the same ids.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -26,7 +25,7 @@ from stocktide.llm.arrays import (
     ranges,
     to_binary,
 )
-from stocktide.llm.tasks import LONG_SLICE_BYTES, Columns, map_texts
+from stocktide.llm.tasks import LONG_SLICE_BYTES, Columns, kept_by_worker, map_texts
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -73,7 +72,8 @@ class SharedEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and each text's offset among them."""
-        ids, offsets = _worker_encoder(self._definition.value).encode(texts)
+        definition = self._definition.value
+        ids, offsets = kept_by_worker(definition, lambda: WordwiseEncoder(definition)).encode(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
@@ -141,11 +141,6 @@ class WordwiseEncoder:
         return np.array(ids, ID_TYPE), offsets_of(np.array(lengths, np.int64))
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> WordwiseEncoder:
-    return WordwiseEncoder(definition)
-
-
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words with the white space before them, and the number of each text's first word.
 

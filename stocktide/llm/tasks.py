@@ -7,7 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from stocktide.storage.files import FileSystem
 from stocktide.storage.store import scratch_folder
 
 Columns = Mapping[str, Any]
+Kept = TypeVar("Kept")
 
 _SLICE_BYTES = 2 * 2**20
 # For work that is done per distinct word of a slice, and so costs less on longer ones.
@@ -29,6 +30,10 @@ LONG_SLICE_BYTES = 2 * _SLICE_BYTES
 # Spark holds each batch several times outside its heap, where nothing limits it.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _SLICE_BYTES)}
 
+# What the running task of this worker has asked to keep, and what the task before it had.
+_kept_now: dict[str, Any] = {}
+_kept_before: dict[str, Any] = {}
+
 
 def map_partitions(
     rows: DataFrame,
@@ -42,6 +47,7 @@ def map_partitions(
     arrow_schema = to_arrow_schema(fields.toNullable())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _begin_task()
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
         pa.default_memory_pool().release_unused()
@@ -76,6 +82,13 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def kept_by_worker(key: str, make: Callable[[], Kept]) -> Kept:
+    """An object that a worker hands from task to task, and frees once its tasks stop asking."""
+    if key not in _kept_now:
+        _kept_now[key] = _kept_before.pop(key) if key in _kept_before else make()
+    return _kept_now[key]
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library. Run from an archive, it has been sent to them already."""
@@ -90,3 +103,10 @@ def ship_library(spark: SparkSession) -> None:
     files, path = FileSystem(spark, folder), f"{folder}/{Path(folder).name}.zip"
     files.create_bytes(path, content.getvalue())
     spark.sparkContext.addPyFile(files.uri(path))
+
+
+def _begin_task() -> None:
+    """Named functions are imported by the worker, so this acts on its memory and not on a copy."""
+    _kept_before.clear()
+    _kept_before.update(_kept_now)
+    _kept_now.clear()
