@@ -23,6 +23,23 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return indices
 
 
+def padded(values: np.ndarray, lengths: np.ndarray, gaps: np.ndarray, filler: int) -> np.ndarray:
+    """Runs of these lengths with fillers around them. There is one gap more than there are runs."""
+    spans = np.empty(len(lengths) + len(gaps), np.int64)
+    spans[0::2], spans[1::2] = gaps, lengths
+    is_value = np.repeat(np.arange(len(spans)) % 2 == 1, spans)
+    result = np.full(len(is_value), filler, values.dtype)
+    result[is_value] = values
+    return result
+
+
+def take_runs(
+    values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs one after the other, and their offsets. Each is copied in one piece."""
+    return from_binary(_as_large_binary(values, offsets).take(chosen), values.dtype.str)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run, in 64 bits; 0 for an empty run."""
     kind = np.float64 if values.dtype.kind == "f" else np.int64
@@ -41,9 +58,7 @@ def find_sorted(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each run's bytes as one binary value."""
-    bounds = pa.py_buffer(np.asarray(offsets, np.int64) * values.itemsize)
-    buffers = [None, bounds, pa.py_buffer(np.ascontiguousarray(values))]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+    return _as_large_binary(values, offsets).cast(pa.binary())
 
 
 def from_binary(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
@@ -103,3 +118,9 @@ class Words:
     def total(self, per_distinct_word: np.ndarray | pa.Array) -> np.ndarray:
         """For each text, the sum over its words of a value that is given per distinct word."""
         return run_sums(np.asarray(per_distinct_word)[self.codes], self.offsets)
+
+
+def _as_large_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    bounds = pa.py_buffer(np.asarray(offsets, np.int64) * values.itemsize)
+    buffers = [None, bounds, pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

@@ -16,7 +16,13 @@ from stocktide.llm.quality_classifier import classify, extract_features, train_c
 from stocktide.llm.quality_rules import judge_quality
 from stocktide.llm.records import RecordFiles
 from stocktide.llm.sharding import assign_shards, link_equal
-from stocktide.llm.subwords import ID_BYTES, encode_lower_case, vocabulary_file, vocabulary_size
+from stocktide.llm.subwords import (
+    ID_BYTES,
+    encode_lower_case,
+    narrowest_id_type,
+    vocabulary_file,
+    vocabulary_size,
+)
 from stocktide.llm.unigrams import score_unigrams
 from stocktide.operators.lineage import materialize
 from stocktide.storage.store import scratch_folder
@@ -102,9 +108,10 @@ def language_model_scores(
 
     tokenizer_file = tokenizer_file or vocabulary_file(WORD_VOCABULARY)
     end_id = vocabulary_size(tokenizer_file)
+    id_type = narrowest_id_type(end_id + 1)
     texts = docs.select(doc_key(), held_out.alias("held_out"), whole_text())
-    encoded = materialize(encode_lower_case(texts, tokenizer_file, end_id))
-    model = LanguageModel.train(encoded.where("not held_out"), end_id + 1)
+    encoded = materialize(encode_lower_case(texts, tokenizer_file, end_id, id_type))
+    model = LanguageModel.train(encoded.where("not held_out"), end_id + 1, id_type=id_type)
     scores = model.score(encoded).join(base, "doc_key")
     return scores.select("doc_key.doc_id", "held_out", *base.columns[1:], "score", "n_subwords")
 

@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import from_binary, offsets_of, ranges, run_sums
+from stocktide.llm.arrays import from_binary, offsets_of, padded, ranges, run_sums
 from stocktide.llm.attention import Adam, Network
 from stocktide.llm.subwords import ID_TYPE
 from stocktide.llm.tasks import Columns, map_partitions, slices
@@ -35,6 +35,7 @@ _MIN_TOKENS_PER_TASK = 1_000_000
 _SUMS = 16
 _WEIGHTED = "tokens long, weighted binary"
 _START_SYMBOL = 0
+_NO_CLASS = -1
 
 
 @dataclass(frozen=True)
@@ -46,17 +47,24 @@ class LanguageModel:
     symbols: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    id_type: str = ID_TYPE
 
     @classmethod
     def train(
-        cls, encoded: DataFrame, vocabulary: int, network: Network = Network(), seed: int = 0
+        cls,
+        encoded: DataFrame,
+        vocabulary: int,
+        network: Network = Network(),
+        seed: int = 0,
+        id_type: str = ID_TYPE,
     ) -> LanguageModel:
         """Learn from the ``ids`` of all rows, which are read once per phase and once for counting.
 
         Repeated rows count each time. Without rows, all ids of the vocabulary are equally likely.
+        ``id_type`` says how the ids are stored, in these rows and in those that are scored later.
         """
-        counts = _count_ids(encoded.select("ids"), vocabulary)
-        model = cls.untrained(counts, network, seed)
+        counts = _count_ids(encoded.select("ids"), vocabulary, id_type)
+        model = replace(cls.untrained(counts, network, seed), id_type=id_type)
         ids = encoded.select("ids").coalesce(int(counts.sum()) // _MIN_TOKENS_PER_TASK + 1)
         lot, begin = F.pmod(F.xxhash64("ids", F.lit(seed)), _PHASES[-1][0]), 0
         for end, rate in _PHASES:
@@ -77,7 +85,8 @@ class LanguageModel:
         classes = np.minimum(ranks, (below * network.classes).astype(np.int64))
         class_shares = np.bincount(classes, shares, network.classes)
         weights = network.initial_weights(class_shares, seed)
-        return cls(network, weights, symbols, classes, np.log(shares / class_shares[classes]))
+        log_shares = np.log(shares / class_shares[classes])
+        return cls(network, weights, symbols.astype(np.int32), classes.astype(np.int32), log_shares)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Replace each row's ``ids`` by their number, ``n_subwords``, and log10 probability.
@@ -91,7 +100,7 @@ class LanguageModel:
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for part in slices(batches, "ids"):
-                ids, offsets = from_binary(part["ids"], ID_TYPE)
+                ids, offsets = from_binary(part["ids"], shared.value.id_type)
                 logs = run_sums(shared.value.log_probabilities(ids, offsets), offsets)
                 scores = {"n_subwords": np.diff(offsets), "score": logs / math.log(10)}
                 yield {name: part[name] for name in carried_names} | scores
@@ -102,11 +111,12 @@ class LanguageModel:
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each id, given those before it in its text."""
-        of_classes = [
-            self.network.log_probabilities(self.weights, windows, targets)[real]
-            for windows, targets, real in self.batches(ids, offsets)
-        ]
-        return np.concatenate([[], *of_classes]) + self.log_shares[ids]
+        logs, done = self.log_shares[ids], 0
+        for windows, targets, real in self.batches(ids, offsets):
+            of_classes = self.network.log_probabilities(self.weights, windows, targets)[real]
+            logs[done : done + len(of_classes)] += of_classes
+            done += len(of_classes)
+        return logs
 
     def batches(
         self, ids: np.ndarray, offsets: np.ndarray, shuffled: bool = False
@@ -119,20 +129,19 @@ class LanguageModel:
         context, stride = self.network.context, self.network.stride
         lengths, lead = np.diff(offsets), context - stride + 1
         counts = -(-lengths // stride)
-        bases = offsets_of(counts * stride + lead)
-        stream = np.full(bases[-1] + context, _START_SYMBOL, np.int32)
-        stream[ranges(bases[:-1] + lead, lengths)] = self.symbols[ids]
+        bases, unused = offsets_of(counts * stride + lead), np.append(0, counts * stride - lengths)
+        gaps = unused + np.append(np.full_like(lengths, lead), context)
+        stream = padded(self.symbols[ids], lengths, gaps, _START_SYMBOL)
         starts = np.repeat(bases[:-1], counts) + ranges(np.zeros_like(counts), counts) * stride
-        targets = np.full((len(starts), stride), -1, np.int32)
-        targets.ravel()[ranges(offsets_of(counts)[:-1] * stride, lengths)] = self.classes[ids]
+        targets = padded(self.classes[ids], lengths, unused, _NO_CLASS).reshape(-1, stride)
 
         windows, order = sliding_window_view(stream, context), np.arange(len(starts))
         if shuffled:
             np.random.default_rng(0).shuffle(order)
         for first in range(0, len(order), _WINDOWS_PER_BATCH):
             chosen = order[first : first + _WINDOWS_PER_BATCH]
-            wanted = targets[chosen].ravel()
-            yield windows[starts[chosen]], np.maximum(wanted, 0), wanted >= 0
+            wanted = targets.take(chosen, axis=0).ravel()
+            yield windows[starts[chosen]], np.maximum(wanted, 0), wanted != _NO_CLASS
 
     def _trained_on(self, ids: DataFrame, rate: float) -> LanguageModel:
         """The mean, by tokens, of the weights that each task reaches on its rows."""
@@ -143,7 +152,7 @@ class LanguageModel:
             weights, tokens = model.weights.copy(), 0
             optimizer = Adam(weights, rate)
             for part in slices(batches, "ids"):
-                values, offsets = from_binary(part["ids"], ID_TYPE)
+                values, offsets = from_binary(part["ids"], model.id_type)
                 tokens += len(values)
                 for batch in model.batches(values, offsets, shuffled=True):
                     optimizer.step(model.network.gradient(weights, *batch))
@@ -168,11 +177,11 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"tokens": [tokens], "weighted": [total.tobytes()]}
 
 
-def _count_ids(ids: DataFrame, vocabulary: int) -> np.ndarray:
+def _count_ids(ids: DataFrame, vocabulary: int, id_type: str) -> np.ndarray:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(vocabulary, np.int64)
         for part in slices(batches, "ids"):
-            counts += np.bincount(from_binary(part["ids"], ID_TYPE)[0], minlength=vocabulary)
+            counts += np.bincount(from_binary(part["ids"], id_type)[0], minlength=vocabulary)
         yield {"id": np.flatnonzero(counts), "n": counts[counts > 0]}
 
     partial = map_partitions(ids.dropna(), work, "id long, n long")

@@ -23,6 +23,7 @@ from stocktide.llm.arrays import (
     hash_strings,
     offsets_of,
     ranges,
+    take_runs,
     to_binary,
 )
 from stocktide.llm.tasks import LONG_SLICE_BYTES, Columns, kept_by_worker, map_texts
@@ -52,12 +53,20 @@ def vocabulary_size(tokenizer_file: str) -> int:
     return max(Tokenizer.from_file(tokenizer_file).get_vocab().values()) + 1
 
 
-def encode_lower_case(rows: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def narrowest_id_type(vocabulary: int) -> str:
+    """The type with the fewest bytes, two or four, that holds so many different ids."""
+    return "<u2" if vocabulary <= 2**16 else ID_TYPE
+
+
+def encode_lower_case(
+    rows: DataFrame, tokenizer_file: str, end_id: int, id_type: str = ID_TYPE
+) -> DataFrame:
     """Replace the non-null ``text``, with A-Z in lower case, by its ``ids`` and ``end_id``."""
     encoder = SharedEncoder(rows, tokenizer_file, end_id)
 
     def measure(texts: pa.Array) -> Columns:
-        return {"ids": to_binary(*encoder.encode(pc.ascii_lower(texts)))}
+        ids, offsets = encoder.encode(pc.ascii_lower(texts))
+        return {"ids": to_binary(ids.astype(id_type, copy=False), offsets)}
 
     return map_texts(rows, measure, "ids binary", LONG_SLICE_BYTES)
 
@@ -98,9 +107,9 @@ class WordwiseEncoder:
         words, first_words = _cut_after_words(texts)
         encoded = words.dictionary_encode()
         starts, lengths = self._recall(encoded.dictionary)
-        codes = encoded.indices.to_numpy()
-        starts, lengths = starts[codes], lengths[codes]
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[first_words]
+        spellings = self._ids[ranges(starts, lengths)]
+        ids, offsets = take_runs(spellings, offsets_of(lengths), encoded.indices.to_numpy())
+        return ids, offsets[first_words]
 
     def _forget(self) -> None:
         self._hashes, self._checks = np.empty(0, np.uint64), np.empty(0, np.uint64)

@@ -8,6 +8,7 @@ import pytest
 from stocktide.llm.attention import Network
 from stocktide.llm.jobs import WORD_VOCABULARY, language_model_scores
 from stocktide.llm.language_model import LanguageModel
+from stocktide.llm.subwords import narrowest_id_type
 from stocktide.llm.unigrams import score_unigrams
 from tests.build import frame
 from tests.compare import tuples
@@ -82,6 +83,16 @@ def test_first_token_of_a_window_sees_the_end_of_the_window_before(model):
     assert one[4] != pytest.approx(other[4])
 
 
+def test_scores_do_not_depend_on_how_ids_are_stored(model):
+    texts = [[], [3], list(range(12)) * 3]
+    expected = [pytest.approx(logs.sum() / math.log(10)) for logs in logs_of(model, *texts)]
+    for vocabulary, width in ((2**16, 2), (2**16 + 1, 4)):
+        id_type = narrowest_id_type(vocabulary)
+        rows = [(n, np.array(ids, f"<u{width}").tobytes()) for n, ids in enumerate(texts)]
+        scores = replace(model, id_type=id_type).score(frame("n int, ids binary", rows))
+        assert [score for _, score in tuples(scores, "n", "score")] == expected
+
+
 def test_training_learns_to_look_two_tokens_back():
     pairs = np.random.default_rng(0).integers(8, size=(6200, 2)).tolist()
     encoded = frame(
