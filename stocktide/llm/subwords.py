@@ -35,6 +35,11 @@ ID_BYTES = 4
 # A worker forgets all words when it remembers this many ids, which is about 150 MB in all.
 _MAX_REMEMBERED_IDS = 12_000_000
 _WORDS_PER_CALL = 2048
+# Much of a tokenizer's time goes into each text as such, so new words are given to it in lines,
+# each followed by a separator. That is safe for a word which any text is cut before and after.
+_WORDS_PER_LINE = 64
+_SEPARATOR = b" |"
+_SEPARABLE = r"^ [^|]*[!-{]$"
 # The last byte but one of the characters beyond ASCII that are white space.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0xA0, 0x80, 0x81)
 # A tokenizer that encodes these differently word by word is always given whole texts.
@@ -99,6 +104,7 @@ class WordwiseEncoder:
         probes = pa.array(_PROBES)
         by_word, whole = self._tokenize(_cut_after_words(probes)[0]), self._tokenize(probes)
         self._wordwise = np.array_equal(by_word[0], whole[0])
+        self._separator_ids, _ = self._tokenize(pa.array([_SEPARATOR]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset among them."""
@@ -129,7 +135,7 @@ class WordwiseEncoder:
 
         new = order[entries[order] < 0]
         entries[new] = len(self._checks) + np.arange(len(new))
-        ids, offsets = self._tokenize(words.take(new))
+        ids, offsets = self._tokenize_words(words.take(new))
         gaps = np.searchsorted(self._hashes, hashes[new])
         self._hashes = np.insert(self._hashes, gaps, hashes[new])
         self._entries = np.insert(self._entries, gaps, entries[new])
@@ -138,11 +144,27 @@ class WordwiseEncoder:
         self._ids = np.concatenate([self._ids, ids])
         return self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
 
-    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``_tokenize``, but in lines wherever a separator's id tells words apart."""
+        separable = np.asarray(pc.match_substring_regex(words, _SEPARABLE))
+        lines = _in_lines(words.filter(separable))
+        joined, _ = self._tokenize(lines, _WORDS_PER_CALL // _WORDS_PER_LINE)
+        ends = np.flatnonzero(np.isin(joined, self._separator_ids))
+        if len(self._separator_ids) != 1 or len(ends) != separable.sum():
+            return self._tokenize(words)
+        single, single_offsets = self._tokenize(words.filter(~separable))
+        ids = np.concatenate([np.delete(joined, ends), single])
+        lengths = np.concatenate([np.diff(ends, prepend=-1) - 1, np.diff(single_offsets)])
+        places = np.argsort(np.argsort(~separable, kind="stable"))
+        return take_runs(ids, offsets_of(lengths), places)
+
+    def _tokenize(
+        self, texts: pa.Array, per_call: int = _WORDS_PER_CALL
+    ) -> tuple[np.ndarray, np.ndarray]:
         raw = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
         ids, lengths = [], []
-        for start in range(0, len(raw), _WORDS_PER_CALL):
-            strings = [text.decode(errors="replace") for text in raw[start:][:_WORDS_PER_CALL]]
+        for start in range(0, len(raw), per_call):
+            strings = [text.decode(errors="replace") for text in raw[start:][:per_call]]
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             found = [encoding.ids for encoding in encodings]
             ids.extend(chain.from_iterable(found))
@@ -150,6 +172,12 @@ class WordwiseEncoder:
         return np.array(ids, ID_TYPE), offsets_of(np.array(lengths, np.int64))
 
 
+def _in_lines(words: pa.Array) -> pa.Array:
+    """Lines of several words, with a separator after each word."""
+    content, offsets = from_binary(pc.binary_join_element_wise(words, _SEPARATOR, b""), "u1")
+    return to_binary(content, np.append(offsets[:-1:_WORDS_PER_LINE], offsets[-1]))
+
+
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words with the white space before them, and the number of each text's first word.
 

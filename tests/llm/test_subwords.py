@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Replace
 
 from stocktide.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
 from stocktide.llm.subwords import WordwiseEncoder, vocabulary_file
@@ -37,6 +38,18 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name, prefix_space):
     compare()
 
 
+@pytest.mark.parametrize("name", [WORD_VOCABULARY, BYTE_VOCABULARY])
+@pytest.mark.parametrize("rewritten", [None, ("7", " | "), ("|", ""), ("|", "| |")])
+def test_new_words_are_told_apart_whatever_becomes_of_their_separator(name, rewritten):
+    tokenizer = Tokenizer.from_file(vocabulary_file(name))
+    if rewritten:
+        tokenizer.normalizer = Replace(*rewritten)
+    endings = ["", "|", " |", "é", "<", "'", "\n", " "]
+    text = " ".join(f"word{n}{endings[n % len(endings)]}" for n in range(5000))
+    ids, _ = WordwiseEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_batches_are_sliced_between_texts_and_never_inside_one():
     texts = ["a" * 2**22, "", "b" * 2**20, "c" * 2**20, "d"]
     parts = [
