@@ -24,7 +24,10 @@ _OUTPUT_ROWS = 768
 
 
 class _Activations(NamedTuple):
-    """What the attention layer computes. ``columns`` is ``inputs`` with each window transposed."""
+    """What the attention layer computes.
+
+    ``columns`` is ``inputs`` with each window transposed, and ``queries`` give scores in bits.
+    """
 
     inputs: np.ndarray
     columns: np.ndarray
@@ -68,8 +71,8 @@ class Network:
         """The natural log probability of each target class, one per predicting position."""
         model, chances = self.unpack(weights), np.empty(len(targets), weights.dtype)
         for rows, odds, totals in _class_odds(model, self._attend(model, windows).hidden):
-            chances[rows] = odds.ravel()[self._cells(targets[rows])] / totals
-        return np.log(chances) + model["bias"][targets]
+            np.divide(odds.take(self._cells(targets[rows])), totals, out=chances[rows])
+        return np.log(chances) + model["bias"].take(targets)
 
     def gradient(
         self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray, real: np.ndarray
@@ -78,7 +81,8 @@ class Network:
         model, result = self.unpack(weights), np.zeros_like(weights)
         slopes = self.unpack(result)
         inputs, columns, current, queries, attention, mixed, hidden = self._attend(model, windows)
-        d_sum = self._through_output(model, slopes, hidden, targets, real) * (1 - hidden * hidden)
+        d_sum = self._through_output(model, slopes, hidden, targets, real)
+        d_sum *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         slopes["value"][:] = mixed.T @ d_sum
         d_mixed = d_sum @ model["value"].T.copy()
         expected = _row_sums(d_mixed * mixed).reshape(-1, self.stride, 1)
@@ -94,7 +98,7 @@ class Network:
         slopes["key"][:] = d_affinity.T @ model["query"]
 
         d_inputs = attention.mT @ d_mixed
-        d_inputs += d_scores.mT @ queries
+        d_inputs += d_scores.mT @ np.multiply(queries, 1 / _BITS, out=queries)
         d_sum += d_queries @ (model["key"] @ model["query"].T)
         d_inputs[:, -self.stride :] += d_sum.reshape(queries.shape)
         # Scattering costs by the element, and a complex number carries two values as one.
@@ -107,6 +111,14 @@ class Network:
     def _embedding_pairs(self) -> np.ndarray:
         return np.arange(self.symbols * self.width // 2).reshape(self.symbols, -1)
 
+    @cached_property
+    def _causal_mask(self) -> np.ndarray:
+        return np.tri(self.stride, self.context, self.context - self.stride, np.float32)
+
+    @cached_property
+    def _first_cells(self) -> np.ndarray:
+        return np.arange(_OUTPUT_ROWS) * self.classes
+
     @cached_property
     def _layout(self) -> dict[str, tuple[slice, tuple[int, ...]]]:
         shapes = {
@@ -131,13 +143,12 @@ class Network:
         """
         inputs = model["embedding"].take(windows, axis=0)
         columns, current = inputs.mT.copy(), inputs[:, -self.stride :].reshape(-1, self.width)
-        queries = (current @ (model["query"] @ model["key"].T)).reshape(-1, self.stride, self.width)
-        visible = np.tri(self.stride, self.context, self.context - self.stride, bool)
+        affinity = model["query"] @ model["key"].T * _BITS
+        queries = (current @ affinity).reshape(-1, self.stride, self.width)
         attention = queries @ columns
-        attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention)
-        attention *= _BITS
+        attention.clip(-_MAX_SCORE * _BITS, _MAX_SCORE * _BITS, out=attention)
         np.exp2(attention, out=attention)
-        attention *= np.exp(model["position"]) * visible
+        attention *= np.exp(model["position"]) * self._causal_mask
         attention *= 1 / _row_sums(attention.reshape(-1, self.context)).reshape(-1, self.stride, 1)
         mixed = (attention @ inputs).reshape(current.shape)
         hidden = mixed @ model["value"]
@@ -160,9 +171,10 @@ class Network:
         """
         priors, d_hidden = np.exp(model["bias"]), np.empty_like(hidden)
         backwards = (model["output"] * priors).T.copy()
+        target_priors, counted = priors.take(targets), real.astype(hidden.dtype)
         for rows, odds, totals in _class_odds(model, hidden):
-            odds.ravel()[self._cells(targets[rows])] -= totals / priors[targets[rows]]
-            scales = real[rows] / totals
+            np.subtract.at(odds.ravel(), self._cells(targets[rows]), totals / target_priors[rows])
+            scales = counted[rows] / totals
             per_value = scales.repeat(self.width).reshape(-1, self.width)
             slopes["output"] += (hidden[rows] * per_value).T @ odds
             slopes["bias"] += scales @ odds
@@ -172,7 +184,7 @@ class Network:
         return d_hidden
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(0, len(targets) * self.classes, self.classes) + targets
+        return self._first_cells[: len(targets)] + targets
 
 
 class Adam:
@@ -186,11 +198,17 @@ class Adam:
         """Move against a gradient."""
         self._steps += 1
         # Without the tiny term, the moments of unused symbols decay into slow subnormal numbers.
-        gradient = gradient + 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
+        tenth = 0.1 * gradient
+        tenth += 1e-13
+        self._mean *= 0.9
+        self._mean += tenth
+        self._square *= 0.99
+        self._square += np.square(tenth, out=tenth)
         rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
+        divisor = np.sqrt(self._square, out=tenth)
+        divisor += 1e-3
+        divisor *= 1 / rate
+        self._weights -= np.divide(self._mean, divisor, out=divisor)
 
 
 def _class_odds(

@@ -86,7 +86,9 @@ class LanguageModel:
         class_shares = np.bincount(classes, shares, network.classes)
         weights = network.initial_weights(class_shares, seed)
         log_shares = np.log(shares / class_shares[classes])
-        return cls(network, weights, symbols.astype(np.int32), classes.astype(np.int32), log_shares)
+        # Windows are read in random order, so the narrower they are, the more stay in the cache.
+        narrow = np.min_scalar_type(-max(network.symbols, network.classes))
+        return cls(network, weights, symbols.astype(narrow), classes.astype(narrow), log_shares)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Replace each row's ``ids`` by their number, ``n_subwords``, and log10 probability.
@@ -140,7 +142,7 @@ class LanguageModel:
             np.random.default_rng(0).shuffle(order)
         for first in range(0, len(order), _WINDOWS_PER_BATCH):
             chosen = order[first : first + _WINDOWS_PER_BATCH]
-            wanted = targets.take(chosen, axis=0).ravel()
+            wanted = targets.take(chosen, axis=0).ravel().astype(np.intp)
             yield windows[starts[chosen]], np.maximum(wanted, 0), wanted != _NO_CLASS
 
     def _trained_on(self, ids: DataFrame, rate: float) -> LanguageModel:

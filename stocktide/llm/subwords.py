@@ -8,14 +8,16 @@ times faster than encoding running text and gives the same ids.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from stocktide.llm.arrays import (
     find_sorted,
@@ -40,6 +42,9 @@ _WORDS_PER_CALL = 2048
 _WORDS_PER_LINE = 64
 _SEPARATOR = b" |"
 _SEPARABLE = r"^ [^|]*[!-{]$"
+# Plain words go straight to a tokenizer's model if its other steps leave all of these as they are.
+_PLAIN = r"^ [a-z]+$"
+_PLAIN_PROBES = (ascii_lowercase * 9, *map("".join, product(ascii_lowercase, repeat=2)))
 # The last byte but one of the characters beyond ASCII that are white space.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0xA0, 0x80, 0x81)
 # A tokenizer that encodes these differently word by word is always given whole texts.
@@ -102,14 +107,14 @@ class WordwiseEncoder:
         self._limit = max_remembered_ids
         self._forget()
         probes = pa.array(_PROBES)
-        by_word, whole = self._tokenize(_cut_after_words(probes)[0]), self._tokenize(probes)
-        self._wordwise = np.array_equal(by_word[0], whole[0])
-        self._separator_ids, _ = self._tokenize(pa.array([_SEPARATOR]))
+        by_word, _ = _tokenize(self._tokenizer, _cut_after_words(probes)[0])
+        self._wordwise = np.array_equal(by_word, _tokenize(self._tokenizer, probes)[0])
+        self._plain_tokenizer = _for_plain_words(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset among them."""
         if not self._wordwise:
-            return self._tokenize(texts)
+            return _tokenize(self._tokenizer, texts)
         words, first_words = _cut_after_words(texts)
         encoded = words.dictionary_encode()
         starts, lengths = self._recall(encoded.dictionary)
@@ -139,43 +144,67 @@ class WordwiseEncoder:
         gaps = np.searchsorted(self._hashes, hashes[new])
         self._hashes = np.insert(self._hashes, gaps, hashes[new])
         self._entries = np.insert(self._entries, gaps, entries[new])
-        self._checks = np.concatenate([self._checks, checks[new]])
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
+        _extend(self._checks, checks[new])
+        _extend(self._offsets, offsets[1:] + len(self._ids))
+        _extend(self._ids, ids)
         return self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
 
     def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same as ``_tokenize``, but in lines wherever a separator's id tells words apart."""
+        """The ids and offsets of words, each found in the quickest way that is safe for it."""
+        plain = np.asarray(pc.match_substring_regex(words, _PLAIN))
         separable = np.asarray(pc.match_substring_regex(words, _SEPARABLE))
-        lines = _in_lines(words.filter(separable))
-        joined, _ = self._tokenize(lines, _WORDS_PER_CALL // _WORDS_PER_LINE)
-        ends = np.flatnonzero(np.isin(joined, self._separator_ids))
-        if len(self._separator_ids) != 1 or len(ends) != separable.sum():
-            return self._tokenize(words)
-        single, single_offsets = self._tokenize(words.filter(~separable))
-        ids = np.concatenate([np.delete(joined, ends), single])
-        lengths = np.concatenate([np.diff(ends, prepend=-1) - 1, np.diff(single_offsets)])
-        places = np.argsort(np.argsort(~separable, kind="stable"))
-        return take_runs(ids, offsets_of(lengths), places)
-
-    def _tokenize(
-        self, texts: pa.Array, per_call: int = _WORDS_PER_CALL
-    ) -> tuple[np.ndarray, np.ndarray]:
-        raw = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        ids, lengths = [], []
-        for start in range(0, len(raw), per_call):
-            strings = [text.decode(errors="replace") for text in raw[start:][:per_call]]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            found = [encoding.ids for encoding in encodings]
-            ids.extend(chain.from_iterable(found))
-            lengths.extend(map(len, found))
-        return np.array(ids, ID_TYPE), offsets_of(np.array(lengths, np.int64))
-
-
-def _in_lines(words: pa.Array) -> pa.Array:
-    """Lines of several words, with a separator after each word."""
+        kinds = [np.flatnonzero(kind) for kind in (plain, separable & ~plain, ~separable)]
+        ids, offsets = zip(
+            _tokenize_in_lines(self._plain_tokenizer, words.take(kinds[0])),
+            _tokenize_in_lines(self._tokenizer, words.take(kinds[1])),
+            _tokenize(self._tokenizer, words.take(kinds[2])),
+        )
+        lengths = np.concatenate([np.diff(part) for part in offsets])
+        places = np.argsort(np.concatenate(kinds))
+        return take_runs(np.concatenate(ids), offsets_of(lengths), places)
+
+
+def _extend(array: np.ndarray, values: np.ndarray) -> None:
+    """Append in place, which seldom has to copy. There must be no view of the array."""
+    end = len(array)
+    array.resize(end + len(values), refcheck=False)
+    array[end:] = values
+
+
+def _for_plain_words(tokenizer: Tokenizer) -> Tokenizer:
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    words = pa.array([f" {word.strip().lower()}" for word in chain(_PLAIN_PROBES, added)])
+    words = words.filter(pc.match_substring_regex(words, _PLAIN))
+    agrees = np.array_equal(_tokenize(bare, words)[0], _tokenize(tokenizer, words)[0])
+    return bare if agrees else tokenizer
+
+
+def _tokenize(
+    tokenizer: Tokenizer, texts: pa.Array, per_call: int = _WORDS_PER_CALL
+) -> tuple[np.ndarray, np.ndarray]:
+    raw = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    ids, lengths = [], []
+    for start in range(0, len(raw), per_call):
+        strings = [text.decode(errors="replace") for text in raw[start:][:per_call]]
+        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        found = [encoding.ids for encoding in encodings]
+        ids.extend(chain.from_iterable(found))
+        lengths.extend(map(len, found))
+    return np.array(ids, ID_TYPE), offsets_of(np.array(lengths, np.int64))
+
+
+def _tokenize_in_lines(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``_tokenize``, to which it falls back unless one id tells all words apart."""
     content, offsets = from_binary(pc.binary_join_element_wise(words, _SEPARATOR, b""), "u1")
-    return to_binary(content, np.append(offsets[:-1:_WORDS_PER_LINE], offsets[-1]))
+    lines = to_binary(content, np.append(offsets[:-1:_WORDS_PER_LINE], offsets[-1]))
+    ids, _ = _tokenize(tokenizer, lines, _WORDS_PER_CALL // _WORDS_PER_LINE)
+    separator, _ = _tokenize(tokenizer, pa.array([_SEPARATOR]))
+    ends = np.flatnonzero(np.isin(ids, separator))
+    if len(separator) != 1 or len(ends) != len(words):
+        return _tokenize(tokenizer, words)
+    return np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1)
 
 
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -83,8 +83,7 @@ def score_unigrams(docs: DataFrame, training: DataFrame, added: float = 0.5) ->
 
     schema = "n_tokens long, known long, logs double, rare array<string>"
     measured = map_texts(docs.select(doc_key(), whole_text()), measure, schema, LONG_SLICE_BYTES)
-    distinct_rows = measured.dropDuplicates(["doc_key"])
-    partial = materialize(distinct_rows.withColumn("row", F.monotonically_increasing_id()))
+    partial = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
     # So far every rare word counts as unknown. Those that were seen make up the difference.
     rare_words = partial.select("row", F.explode("rare").alias("word"))
     corrections = (
@@ -94,10 +93,11 @@ def score_unigrams(docs: DataFrame, training: DataFrame, added: float = 0.5) ->
     )
     denominator = math.log10(total + added * (distinct + (ends > 0) + 1))
     score = F.col("logs") + F.zeroifnull("gain") - F.col("n_tokens") * denominator
-    return partial.join(corrections, "row", "left").select(
+    scores = partial.join(corrections, "row", "left").select(
         "doc_key",
         "n_tokens",
         (F.col("known") + F.zeroifnull("seen")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         score.alias("base_score"),
     )
+    return scores.dropDuplicates(["doc_key"])

@@ -12,6 +12,7 @@ from tokenizers.normalizers import Replace
 from stocktide.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
 from stocktide.llm.subwords import WordwiseEncoder, vocabulary_file
 from stocktide.llm.tasks import slices
+from tests.llm.corpora import prose
 
 PARTS = [*"  \n\t\r\v\x1c\x85\xa0 ᠎   　aBΣé́日😀1.,'", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), min_size=1, max_size=5)
@@ -50,6 +51,19 @@ def test_new_words_are_told_apart_whatever_becomes_of_their_separator(name, rewr
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", [WORD_VOCABULARY, BYTE_VOCABULARY])
+@pytest.mark.parametrize("step", [None, "normalizer", "added token"])
+def test_plain_words_pass_every_step_that_would_change_them(name, step):
+    tokenizer = Tokenizer.from_file(vocabulary_file(name))
+    if step == "normalizer":
+        tokenizer.normalizer = Replace("ka", "q")
+    elif step == "added token":
+        tokenizer.add_tokens(["lomitu"])
+    text = prose(0, 5000)
+    ids, _ = WordwiseEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_batches_are_sliced_between_texts_and_never_inside_one():
     texts = ["a" * 2**22, "", "b" * 2**20, "c" * 2**20, "d"]
     parts = [
