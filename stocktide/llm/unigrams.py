@@ -51,7 +51,8 @@ def count_words(
             yield summed(pending)
 
     partial = map_partitions(docs.select(whole_text()), work, "word string, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    # The tasks have combined their counts already; Spark need not try again before the shuffle.
+    return partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def score_unigrams(docs: DataFrame, training: DataFrame, added: float = 0.5) -> DataFrame:
