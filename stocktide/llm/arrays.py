@@ -119,6 +119,11 @@ class Words:
         """For each text, the sum over its words of a value that is given per distinct word."""
         return run_sums(np.asarray(per_distinct_word)[self.codes], self.offsets)
 
+    def spelled(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts with each distinct word replaced by its run of values, and their offsets."""
+        runs, bounds = take_runs(values, offsets, self.codes)
+        return runs, bounds[self.offsets]
+
 
 def _as_large_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     bounds = pa.py_buffer(np.asarray(offsets, np.int64) * values.itemsize)

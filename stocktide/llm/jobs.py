@@ -18,12 +18,14 @@ from stocktide.llm.records import RecordFiles
 from stocktide.llm.sharding import assign_shards, link_equal
 from stocktide.llm.subwords import (
     ID_BYTES,
-    encode_lower_case,
+    SharedEncoder,
     narrowest_id_type,
+    subword_ids,
     vocabulary_file,
     vocabulary_size,
 )
-from stocktide.llm.unigrams import score_unigrams
+from stocktide.llm.unigrams import UnigramModel
+from stocktide.llm.word_measures import measure_words
 from stocktide.operators.lineage import materialize
 from stocktide.storage.store import scratch_folder
 
@@ -103,17 +105,20 @@ def language_model_scores(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Train an attention model on four fifths of the documents, and score all against unigrams."""
-    docs, held_out = read_documents(spark, data_dir), in_fold(1, 5)
-    base = score_unigrams(docs, docs.where(~held_out))
-
     tokenizer_file = tokenizer_file or vocabulary_file(WORD_VOCABULARY)
     end_id = vocabulary_size(tokenizer_file)
     id_type = narrowest_id_type(end_id + 1)
-    texts = docs.select(doc_key(), held_out.alias("held_out"), whole_text())
-    encoded = materialize(encode_lower_case(texts, tokenizer_file, end_id, id_type))
+
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, 5)
+    unigrams = UnigramModel(docs.where(~held_out))
+    encoder = SharedEncoder(docs, tokenizer_file, end_id)
+    measured = measure_words(docs, unigrams.first_look(), subword_ids(encoder, id_type))
+    base = unigrams.score(measured)
+
+    encoded = measured.select("row", "doc_id", held_out.alias("held_out"), "ids")
     model = LanguageModel.train(encoded.where("not held_out"), end_id + 1, id_type=id_type)
-    scores = model.score(encoded).join(base, "doc_key")
-    return scores.select("doc_key.doc_id", "held_out", *base.columns[1:], "score", "n_subwords")
+    scores = model.score(encoded).join(base, "row")
+    return scores.select("doc_id", "held_out", *base.columns[1:], "score", "n_subwords")
 
 
 def source_mix(

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from stocktide.llm.arrays import (
+    Words,
     find_sorted,
     from_binary,
     hash_strings,
@@ -28,7 +29,8 @@ from stocktide.llm.arrays import (
     take_runs,
     to_binary,
 )
-from stocktide.llm.tasks import LONG_SLICE_BYTES, Columns, kept_by_worker, map_texts
+from stocktide.llm.tasks import Columns, kept_by_worker
+from stocktide.llm.word_measures import WordMeasure
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -68,17 +70,13 @@ def narrowest_id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 2**16 else ID_TYPE
 
 
-def encode_lower_case(
-    rows: DataFrame, tokenizer_file: str, end_id: int, id_type: str = ID_TYPE
-) -> DataFrame:
-    """Replace the non-null ``text``, with A-Z in lower case, by its ``ids`` and ``end_id``."""
-    encoder = SharedEncoder(rows, tokenizer_file, end_id)
+def subword_ids(encoder: SharedEncoder, id_type: str = ID_TYPE) -> WordMeasure:
+    """The ``ids`` of each text's words and of its end, whatever white space lay between them."""
 
-    def measure(texts: pa.Array) -> Columns:
-        ids, offsets = encoder.encode(pc.ascii_lower(texts))
-        return {"ids": to_binary(ids.astype(id_type, copy=False), offsets)}
+    def measure(words: Words) -> Columns:
+        return {"ids": to_binary(*encoder.encode_words(words, id_type))}
 
-    return map_texts(rows, measure, "ids binary", LONG_SLICE_BYTES)
+    return WordMeasure(measure, "ids binary")
 
 
 class SharedEncoder:
@@ -91,8 +89,19 @@ class SharedEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and each text's offset among them."""
+        return self._closed(*self._of_worker().encode(texts))
+
+    def encode_words(self, words: Words, id_type: str = ID_TYPE) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode``, for texts that are split already. Each word follows one space."""
+        spaced = pc.binary_join_element_wise("", words.distinct, " ")
+        spellings, offsets = self._of_worker().encode(spaced)
+        return self._closed(*words.spelled(spellings.astype(id_type), offsets))
+
+    def _of_worker(self) -> WordwiseEncoder:
         definition = self._definition.value
-        ids, offsets = kept_by_worker(definition, lambda: WordwiseEncoder(definition)).encode(texts)
+        return kept_by_worker(definition, lambda: WordwiseEncoder(definition))
+
+    def _closed(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 

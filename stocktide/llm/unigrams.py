@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.arrays import Words, offsets_of
-from stocktide.llm.corpus import doc_key, whole_text
-from stocktide.llm.tasks import LONG_SLICE_BYTES, Columns, map_partitions, map_texts, slices
+from stocktide.llm.corpus import whole_text
+from stocktide.llm.tasks import Columns, map_partitions, slices
+from stocktide.llm.word_measures import WordMeasure
 from stocktide.operators.lineage import materialize
 
 # A task hands its counts to Spark when it holds this many.
@@ -55,50 +56,60 @@ def count_words(
     return partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def score_unigrams(docs: DataFrame, training: DataFrame, added: float = 0.5) -> DataFrame:
-    """The ``base_score`` of each distinct ``doc_key``: its log10 probability, word by word.
+class UnigramModel:
+    """How often each token occurs in training texts: their lower-cased words, and one end each.
 
-    A text's ``n_tokens`` are its lower-cased words and one end. ``added`` is added to the count of
-    every token in the ``train_tokens``, and to that of one more token that stands for all unknown
-    ones. ``n_known`` tokens of the text were seen in training.
+    ``added`` is added to every count, and to that of one more token that stands for all unknown
+    ones. Repeated rows count each time. Without rows, every token is unknown.
     """
-    counts, ends = materialize(count_words(training, lower_case=True)), training.count()
-    distinct, words_seen = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    total = words_seen + ends
-    is_frequent = F.col("count") >= total * _FREQUENT_SHARE
-    is_frequent &= F.octet_length("word") <= MAX_LISTED_WORD_BYTES
-    frequent = docs.sparkSession.sparkContext.broadcast(counts.where(is_frequent).toArrow())
-
-    def measure(texts: pa.Array) -> Columns:
-        words, table = Words.of(pc.ascii_lower(texts)), frequent.value
-        found = table["count"].take(pc.index_in(words.distinct, value_set=table["word"]))
-        seen = found.fill_null(0).to_numpy()
-        known = words.total(seen > 0)
-        rare = words.distinct.take(words.codes[(seen == 0)[words.codes]])
-        return {
-            "n_tokens": words.counts + 1,
-            "known": known + (ends > 0),
-            "logs": words.total(np.log10(seen + added)) + math.log10(ends + added),
-            "rare": pa.ListArray.from_arrays(offsets_of(words.counts - known), rare),
-        }
-
-    schema = "n_tokens long, known long, logs double, rare array<string>"
-    measured = map_texts(docs.select(doc_key(), whole_text()), measure, schema, LONG_SLICE_BYTES)
-    partial = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
-    # So far every rare word counts as unknown. Those that were seen make up the difference.
-    rare_words = partial.select("row", F.explode("rare").alias("word"))
-    corrections = (
-        rare_words.join(counts.where(~is_frequent).hint("shuffle_hash"), "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("seen"), F.sum(F.log10(1 + F.col("count") / added)).alias("gain"))
-    )
-    denominator = math.log10(total + added * (distinct + (ends > 0) + 1))
-    score = F.col("logs") + F.zeroifnull("gain") - F.col("n_tokens") * denominator
-    scores = partial.join(corrections, "row", "left").select(
-        "doc_key",
-        "n_tokens",
-        (F.col("known") + F.zeroifnull("seen")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        score.alias("base_score"),
-    )
-    return scores.dropDuplicates(["doc_key"])
+
+    def __init__(self, training: DataFrame, added: float = 0.5) -> None:
+        counts, ends = materialize(count_words(training, lower_case=True)), training.count()
+        distinct, words_seen = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        self._added, self._ends, self._tokens = added, ends, words_seen + ends
+        self._log_total = math.log10(self._tokens + added * (distinct + (ends > 0) + 1))
+        is_frequent = F.col("count") >= self._tokens * _FREQUENT_SHARE
+        is_frequent &= F.octet_length("word") <= MAX_LISTED_WORD_BYTES
+        frequent, self._rare = counts.where(is_frequent).toArrow(), counts.where(~is_frequent)
+        self._frequent = training.sparkSession.sparkContext.broadcast(frequent)
+
+    def first_look(self) -> WordMeasure:
+        """Score a text's frequent words and its end, and set its rare words aside for ``score``."""
+        frequent, added, ends = self._frequent, self._added, self._ends
+
+        def measure(words: Words) -> Columns:
+            table = frequent.value
+            found = table["count"].take(pc.index_in(words.distinct, value_set=table["word"]))
+            seen = found.fill_null(0).to_numpy()
+            known = words.total(seen > 0)
+            rare = words.distinct.take(words.codes[(seen == 0)[words.codes]])
+            return {
+                "n_tokens": words.counts + 1,
+                "known": known + (ends > 0),
+                "logs": words.total(np.log10(seen + added)) + math.log10(ends + added),
+                "rare": pa.ListArray.from_arrays(offsets_of(words.counts - known), rare),
+            }
+
+        return WordMeasure(measure, "n_tokens long, known long, logs double, rare array<string>")
+
+    def score(self, measured: DataFrame) -> DataFrame:
+        """The ``base_score``, a log10 probability, of each ``row`` that has had its first look.
+
+        Of its ``n_tokens``, ``n_known`` were among the ``train_tokens``.
+        """
+        # So far every rare word counts as unknown. Those that were seen make up the difference.
+        rare_words = measured.select("row", F.explode("rare").alias("word"))
+        gain = F.log10(1 + F.col("count") / self._added)
+        corrections = (
+            rare_words.join(self._rare.hint("shuffle_hash"), "word")
+            .groupBy("row")
+            .agg(F.count("*").alias("seen"), F.sum(gain).alias("gain"))
+        )
+        score = F.col("logs") + F.zeroifnull("gain") - F.col("n_tokens") * self._log_total
+        return measured.join(corrections, "row", "left").select(
+            "row",
+            "n_tokens",
+            (F.col("known") + F.zeroifnull("seen")).alias("n_known"),
+            F.lit(self._tokens).cast("long").alias("train_tokens"),
+            score.alias("base_score"),
+        )

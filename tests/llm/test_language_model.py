@@ -9,7 +9,8 @@ from stocktide.llm.attention import Network
 from stocktide.llm.jobs import WORD_VOCABULARY, language_model_scores
 from stocktide.llm.language_model import LanguageModel
 from stocktide.llm.subwords import narrowest_id_type
-from stocktide.llm.unigrams import score_unigrams
+from stocktide.llm.unigrams import UnigramModel
+from stocktide.llm.word_measures import measure_words
 from tests.build import frame
 from tests.compare import tuples
 from tests.llm.corpora import (
@@ -108,8 +109,10 @@ def test_training_learns_to_look_two_tokens_back():
 def test_rare_words_are_joined_to_the_same_counts_as_frequent_ones(monkeypatch, as_on_a_cluster):
     monkeypatch.setattr("stocktide.llm.unigrams._FREQUENT_SHARE", 0.01)
     rows = [(n, prose(n, 100).title()) for n in range(10)]
-    scores = score_unigrams(documents(rows), documents(rows[3:]))
-    assert_base_scores(scores.select("doc_key.doc_id", "*"), rows, rows[3:])
+    unigrams = UnigramModel(documents(rows[3:]))
+    measured = measure_words(documents(rows), unigrams.first_look())
+    scores = unigrams.score(measured).join(measured.select("row", "doc_id"), "row")
+    assert_base_scores(scores, rows, rows[3:])
 
 
 def test_odd_rows_get_exact_base_scores_and_finite_model_scores(spark, rows, corpus_dir):
