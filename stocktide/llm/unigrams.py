@@ -23,7 +23,8 @@ from stocktide.operators.lineage import materialize
 
 # A task hands its counts to Spark when it holds this many.
 _MAX_PENDING_WORDS = 1_000_000
-# A frequent word has at least this share of all tokens, so there are at most 2**21 of them.
+# A word is frequent if it has this share of all tokens for every 32 bytes of its length. So the
+# frequent words take 64 MB at most, and even a long one is among them before it becomes hot.
 _FREQUENT_SHARE = 2**-21
 MAX_LISTED_WORD_BYTES = 32
 
@@ -68,8 +69,8 @@ class UnigramModel:
         distinct, words_seen = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
         self._added, self._ends, self._tokens = added, ends, words_seen + ends
         self._log_total = math.log10(self._tokens + added * (distinct + (ends > 0) + 1))
-        is_frequent = F.col("count") >= self._tokens * _FREQUENT_SHARE
-        is_frequent &= F.octet_length("word") <= MAX_LISTED_WORD_BYTES
+        places = F.ceil(F.octet_length("word") / MAX_LISTED_WORD_BYTES)
+        is_frequent = F.col("count") >= places * self._tokens * _FREQUENT_SHARE
         frequent, self._rare = counts.where(is_frequent).toArrow(), counts.where(~is_frequent)
         self._frequent = training.sparkSession.sparkContext.broadcast(frequent)
 

@@ -115,6 +115,13 @@ def test_rare_words_are_joined_to_the_same_counts_as_frequent_ones(monkeypatch,
     assert_base_scores(scores, rows, rows[3:])
 
 
+def test_long_word_in_every_text_is_scored_without_a_shuffle(monkeypatch):
+    monkeypatch.setattr("stocktide.llm.unigrams._FREQUENT_SHARE", 0.05)
+    docs = documents([(n, f"word{n} {'=' * 100}") for n in range(10)])
+    measured = measure_words(docs, UnigramModel(docs).first_look())
+    assert tuples(measured, "doc_id", "rare") == [(n, [f"word{n}"]) for n in range(10)]
+
+
 def test_odd_rows_get_exact_base_scores_and_finite_model_scores(spark, rows, corpus_dir):
     scores = language_model_scores(spark, corpus_dir)
     assert_base_scores(scores, rows, [row for row in rows if fold_of(row[0], 5) != 1])
