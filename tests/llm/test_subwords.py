@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +11,11 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Replace
 
 from stocktide.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
-from stocktide.llm.subwords import WordwiseEncoder, vocabulary_file
+from stocktide.llm.subwords import SharedEncoder, WordwiseEncoder, subword_ids, vocabulary_file
 from stocktide.llm.tasks import slices
-from tests.llm.corpora import prose
+from stocktide.llm.word_measures import measure_words
+from tests.compare import tuples
+from tests.llm.corpora import as_bytes, lower, prose, token_ids, words
 
 PARTS = [*"  \n\t\r\v\x1c\x85\xa0 ᠎   　aBΣé́日😀1.,'", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join), min_size=1, max_size=5)
@@ -64,6 +67,15 @@ def test_plain_words_pass_every_step_that_would_change_them(name, step):
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", [WORD_VOCABULARY, BYTE_VOCABULARY])
+def test_split_texts_get_the_ids_of_their_words_and_a_row_number_each(name, rows, docs):
+    measured = measure_words(docs, subword_ids(SharedEncoder(docs, vocabulary_file(name), 7)))
+    spaced = ["".join(f" {word}" for word in words(lower(row[1]))) for row in rows]
+    expected = zip((row[0] for row in rows), map(as_bytes, token_ids(name, spaced, 7)))
+    assert Counter(tuples(measured, "doc_id", "ids")) == Counter(expected)
+    assert len(set(tuples(measured, "row"))) == len(rows)
+
+
 def test_batches_are_sliced_between_texts_and_never_inside_one():
     texts = ["a" * 2**22, "", "b" * 2**20, "c" * 2**20, "d"]
     parts = [
