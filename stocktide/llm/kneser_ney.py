@@ -1,141 +1,142 @@
 """An interpolated modified Kneser-Ney model of words, counted by Spark.
 
 After Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-The most frequent words are themselves, and every other word is its *shape*: its case, length and
-kinds of characters. Every n-gram of every document is counted, but copies share one weight.
+Every n-gram of every document is counted, but copies share one weight.
 
-The model is one sorted array of n-gram hashes per order. It lists an n-gram only if that has at
-least ``1 / max_ngrams`` of its order's counts, and leaves the probability of the others to the
-lower order. So it never has more than ``max_ngrams`` entries per order and can always be broadcast.
+The model is one Spark table per order, which holds all of its n-grams. For scoring, the frequent
+ones are broadcast and looked up where the text lies. The rare ones, of which there can be any
+number but none of which is hot, are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import Words, find_sorted, offsets_of, ranges, run_sums, scramble
-from stocktide.llm.copy_weights import UNIT, CopyWeights
-from stocktide.llm.corpus import whole_text
-from stocktide.llm.tasks import Columns, map_partitions, slices
-from stocktide.llm.unigrams import MAX_LISTED_WORD_BYTES, count_words
+from stocktide.llm.arrays import Words, find_sorted, offsets_of, run_sums
+from stocktide.llm.copy_weights import CopyWeights
+from stocktide.llm.ngrams import (
+    FormCoder,
+    NgramCoder,
+    count_ngrams,
+    key_column,
+    keys_of,
+    token_columns,
+)
+from stocktide.llm.tasks import Columns
+from stocktide.llm.word_measures import WordMeasure
+from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import materialize
+from stocktide.operators.skew import measure_skew
 
-# A word's shape says which of these it matches: capitalized, two capitals in a row, a digit, a
-# character that prose has no use for, closing punctuation, and at least eight characters.
-_SHAPE_PATTERNS = (r"^\p{Lu}", r"\p{Lu}{2}", r"\d", r"[#*$%&|<>=_~^{}@/\\]", r"[.,;:!?]$", r"^.{8}")
-_BEGIN, _END, _FIRST_SHAPE = 0, 1, 2
-_FIRST_WORD = _FIRST_SHAPE + 2 ** len(_SHAPE_PATTERNS)
 # For n-grams seen once, twice and more often, where the counts of counts give no usable values.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_MAX_PENDING_NGRAMS = 1_500_000
-
-
-@dataclass(frozen=True)
-class NgramCoder:
-    """Writes an n-gram as one number, with a digit per token and the last token last."""
-
-    vocabulary: pa.Array
-    order: int
-
-    def __post_init__(self) -> None:
-        if self.order < 1 or self.base**self.order >= 2**63:
-            raise ValueError("the order must be positive, and an n-gram must fit into 63 bits")
-
-    @property
-    def base(self) -> int:
-        """The number of different tokens."""
-        return _FIRST_WORD + len(self.vocabulary)
-
-    def ngrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends with each word and each text's end, and each text's offset."""
-        lead = self.order - 1
-        bases = offsets_of(words.counts + self.order)
-        tokens = np.full(bases[-1], _BEGIN)
-        tokens[ranges(bases[:-1] + lead, words.counts)] = self._tokens(words.distinct)[words.codes]
-        tokens[bases[1:] - 1] = _END
-        numbers = tokens[: len(tokens) - lead]
-        for shift in range(1, self.order):
-            numbers = numbers * self.base + tokens[shift : shift + len(numbers)]
-        return numbers[ranges(bases[:-1], words.counts + 1)], offsets_of(words.counts + 1)
-
-    def _tokens(self, words: pa.Array) -> np.ndarray:
-        shapes = np.full(len(words), _FIRST_SHAPE)
-        for bit, pattern in enumerate(_SHAPE_PATTERNS):
-            shapes += np.asarray(pc.match_substring_regex(words, pattern)) * 2**bit
-        listed = pc.index_in(words, value_set=self.vocabulary).fill_null(-1).to_numpy()
-        return np.where(listed >= 0, _FIRST_WORD + listed, shapes)
-
-
-@dataclass(frozen=True)
-class HashArray:
-    """Values in the order of their keys' hashes. The hash is one to one, so nothing collides."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, default: float) -> HashArray:
-        """An array in which any other key has the value ``default``."""
-        hashes = scramble(keys)
-        order = np.argsort(hashes)
-        return cls(hashes[order], np.append(values[order], default).astype(np.float32))
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The values of keys, which are searched in hash order to stay within the cache."""
-        hashes, inverse = np.unique(scramble(keys), return_inverse=True)
-        return self.values[find_sorted(self.hashes, hashes)][inverse]
+# A cost is a negative log probability in so many steps. Whole numbers add up alike in any order.
+_STEPS_PER_NAT = 2**24
+_MAX_BROADCAST_NGRAMS = 1_000_000
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """From order 1 up: each n-gram's discounted probability, and what each context has left."""
+    """From order 1 up: each ``ngram``'s ``chance``, and what its ``context`` has ``left_over``."""
 
     coder: NgramCoder
-    levels: Sequence[tuple[HashArray, HashArray]]
+    levels: Sequence[DataFrame]
 
     @classmethod
     def train(
-        cls, docs: DataFrame, order: int = 3, words: int = 500, max_ngrams: int = 1_000_000
+        cls,
+        docs: DataFrame,
+        coder: NgramCoder | None = None,
+        weights: Broadcast[CopyWeights] | None = None,
     ) -> KneserNey:
-        """Count all texts. Words that tie for the vocabulary enter it in alphabetical order."""
-        weights = docs.sparkSession.sparkContext.broadcast(CopyWeights.measure(docs))
-        counted = count_words(docs, lower_case=False, weigh=lambda texts: weights.value.of(texts))
-        listable = counted.where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
-        frequent = listable.orderBy(F.desc("count"), "word").take(words)
-        coder = NgramCoder(pa.array([row.word for row in frequent], pa.string()), order)
-
-        counts = materialize(_count_ngrams(docs, coder, weights))
-        levels = [_estimate(counts, coder.base, max_ngrams)]
-        for length in range(order - 1, 0, -1):
+        """Count all texts. Their copy weights are measured unless they are given."""
+        weights = weights or docs.sparkSession.sparkContext.broadcast(CopyWeights.measure(docs))
+        coder = coder or FormCoder.of(docs, weights)
+        counts = [materialize(count_ngrams(docs, coder, weights))]
+        for length in range(coder.order - 1, 0, -1):
             # A lower order counts the different tokens that precede an n-gram.
-            suffix = (F.col("ngram") % coder.base**length).alias("ngram")
-            counts = materialize(counts.groupBy(suffix).count())
-            levels.insert(0, _estimate(counts, coder.base, max_ngrams))
+            counts.insert(0, materialize(counts[0].groupBy(*token_columns(length)).count()))
+        levels = []
+        for length, counted in enumerate(counts, 1):
+            level = _estimate(counted, length, levels[-1] if levels else None, 1 / coder.size)
+            levels.append(materialize(level) if length < coder.order else level)
         return cls(coder, levels)
 
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last token, given the others."""
-        base = self.coder.base
-        chances = np.full(len(ngrams), 1 / (base - 1))
-        for length, (discounted, left_over) in enumerate(self.levels, 1):
-            suffixes = ngrams % base**length
-            chances = discounted.get(suffixes) + left_over.get(suffixes // base) * chances
-        return chances
-
-    def perplexities(self, words: Words) -> np.ndarray:
-        """Each text's perplexity per token, its end included."""
-        ngrams, offsets = self.coder.ngrams(words)
-        encoded = pa.array(ngrams).dictionary_encode()
-        logs = np.log(self.probabilities(encoded.dictionary.to_numpy()))[encoded.indices.to_numpy()]
-        return np.exp(-run_sums(logs, offsets) / np.diff(offsets))
+    def probabilities(self, ngrams: DataFrame) -> DataFrame:
+        """Add to any n-grams the ``probability`` of their last token, given the others."""
+        rows = ngrams.withColumn("probability", F.lit(1 / self.coder.size))
+        for length, level in enumerate(self.levels, 1):
+            keyed = rows.withColumns(_keys(length))
+            contexts = materialize(level.select("context", "left_over").dropDuplicates(["context"]))
+            found = lookup(keyed, level.select("ngram", "chance"), "ngram", "left")
+            found = lookup(found, contexts, "context", "left", skewed_like=keyed)
+            chance = F.coalesce("chance", F.col("left_over") * F.col("probability"), "probability")
+            rows = materialize(found.select(*ngrams.columns, chance.alias("probability")))
+        return rows
+
+    def scorer(self, docs: DataFrame, max_broadcast: int = _MAX_BROADCAST_NGRAMS) -> Scorer:
+        """Prepare to score any documents."""
+        ngrams = self.probabilities(materialize(count_ngrams(docs, self.coder)))
+        return Scorer(self.coder, ngrams.withColumns(_keys(self.coder.order)), max_broadcast)
+
+    def training_scorer(self, max_broadcast: int = _MAX_BROADCAST_NGRAMS) -> Scorer:
+        """Prepare to score the documents that were counted."""
+        ngrams = self.levels[-1].withColumnRenamed("chance", "probability")
+        return Scorer(self.coder, ngrams, max_broadcast)
+
+
+class Scorer:
+    """The perplexities of documents, from the ``probability`` of each ``ngram`` in them.
+
+    At most ``max_broadcast`` n-grams are broadcast, which changes the plan but never a result.
+    They are chosen by their ``occurrences``, as even a text of little weight may have many copies.
+    """
+
+    def __init__(self, coder: NgramCoder, ngrams: DataFrame, max_broadcast: int) -> None:
+        cost = F.rint(-F.log("probability") * _STEPS_PER_NAT).cast("long").alias("cost")
+        costs = materialize(ngrams.select("ngram", "occurrences", cost))
+        total = costs.agg(F.zeroifnull(F.sum("occurrences"))).first()[0]
+        is_frequent = F.col("occurrences") >= total / max_broadcast
+        frequent = costs.where(is_frequent).drop("occurrences").toArrow().sort_by("ngram")
+        self._coder, self._rare = coder, costs.where(~is_frequent)
+        self._frequent = ngrams.sparkSession.sparkContext.broadcast(
+            (frequent["ngram"].to_numpy(), np.append(frequent["cost"].to_numpy(), 0))
+        )
+
+    def first_look(self, name: str) -> WordMeasure:
+        """Add up the costs of a text's frequent n-grams, and set the others aside for ``score``."""
+        coder, frequent = self._coder, self._frequent
+
+        def measure(words: Words) -> Columns:
+            listed, costs = frequent.value
+            ngrams, offsets = coder.ngrams(words)
+            keys = keys_of(ngrams)
+            # Keys are searched in ascending order to stay within the cache.
+            distinct, inverse = np.unique(keys, return_inverse=True)
+            places = find_sorted(listed, distinct)[inverse]
+            bounds = offsets_of(run_sums(places < 0, offsets))
+            return {
+                f"{name}_cost": run_sums(costs[places], offsets),
+                f"{name}_rare": pa.ListArray.from_arrays(bounds, keys[places < 0]),
+            }
+
+        return WordMeasure(measure, f"{name}_cost long, {name}_rare array<long>")
+
+    def score(self, measured: DataFrame, name: str) -> DataFrame:
+        """Turn each ``row``'s first look into its perplexity per token: ``n_words`` and one end."""
+        rare_ngrams = measured.select("row", F.explode(f"{name}_rare").alias("ngram"))
+        rest = rare_ngrams.join(self._rare, "ngram").groupBy("row").agg(F.sum("cost").alias("rest"))
+        nats = (F.col(f"{name}_cost") + F.zeroifnull("rest")) / _STEPS_PER_NAT
+        perplexity = F.exp(nats / (F.col("n_words") + 1))
+        scored = measured.join(rest, "row", "left").withColumn(name, perplexity)
+        return scored.drop(f"{name}_cost", f"{name}_rare", "rest")
 
 
 def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -148,45 +149,43 @@ def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _count_ngrams(docs: DataFrame, coder: NgramCoder, weights: Broadcast[CopyWeights]) -> DataFrame:
-    """Each n-gram's weighted count, rounded up to a whole number."""
-
-    def summed(ngrams: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        encoded = pa.array(ngrams).dictionary_encode()
-        sums = np.bincount(encoded.indices.to_numpy(), amounts)
-        return encoded.dictionary.to_numpy(), sums.astype(np.int64)
-
-    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
-        return dict(zip(("ngram", "weight"), summed(*map(np.concatenate, zip(*parts)))))
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        pending = []
-        for part in slices(batches, "text"):
-            ngrams, offsets = coder.ngrams(Words.of(part["text"]))
-            pending.append(summed(ngrams, weights.value.of(part["text"]).repeat(np.diff(offsets))))
-            if sum(len(ngrams) for ngrams, _ in pending) > _MAX_PENDING_NGRAMS:
-                yield counted(pending)
-                pending = []
-        if pending:
-            yield counted(pending)
-
-    partial = map_partitions(docs.select(whole_text()), work, "ngram long, weight long")
-    count = F.ceil(F.sum("weight") / UNIT)
-    # The tasks have combined their counts already; Spark need not try again before the shuffle.
-    return partial.repartition("ngram").groupBy("ngram").agg(count.alias("count"))
-
-
-def _estimate(counts: DataFrame, base: int, max_ngrams: int) -> tuple[HashArray, HashArray]:
-    """One order of the model. No context has more n-grams than there are tokens."""
-    count = F.col("count")
-    rare = (F.count_if(count == times) for times in (1, 2, 3, 4))
-    total, *counts_of_counts = counts.agg(F.zeroifnull(F.sum(count)), *rare).first()
-    discount = F.lit(list(discounts(counts_of_counts)))[F.least(count, F.lit(3)) - 1]
-    in_context = F.sum(count).over(Window.partitionBy(F.expr(f"ngram div {base}")))
-    estimates = counts.withColumn("share", (count - discount) / in_context)
-    listed = estimates.where(count >= total / max_ngrams).select("ngram", "share").toArrow()
-
-    ngrams, shares = (listed.sort_by("ngram")[name].to_numpy() for name in ("ngram", "share"))
-    contexts, owners = np.unique(ngrams // base, return_inverse=True)
-    left_over = 1 - np.bincount(owners, shares, len(contexts))
-    return HashArray.of(ngrams, shares, 0.0), HashArray.of(contexts, left_over, 1.0)
+def _keys(length: int) -> dict[str, Column]:
+    return {
+        "ngram": key_column(length),
+        "context": key_column(length, skip=1),
+        "suffix": key_column(length - 1),
+    }
+
+
+def _estimate(counts: DataFrame, length: int, lower: DataFrame | None, uniform: float) -> DataFrame:
+    """One order of the model. The first is interpolated with the uniform distribution."""
+    count, total = F.col("count"), F.col("total")
+    taken = discounts(counts.agg(*(F.count_if(count == times) for times in (1, 2, 3, 4))).first())
+    keyed = counts.withColumns(_keys(length)).drop(*token_columns(length))
+    kinds = {f"seen_{times}": F.count_if(F.least(count, F.lit(3)) == times) for times in (1, 2, 3)}
+    rows = _with_context_sums(keyed, {"total": F.sum(count), **kinds})
+    rows = rows.withColumn("freed", sum(F.col(kind) * part for kind, part in zip(kinds, taken)))
+    if lower is None:
+        rows = rows.withColumns({"lower": F.lit(uniform)})
+    else:
+        suffixes = lower.selectExpr("ngram as suffix", "chance as lower")
+        rows = lookup(rows, suffixes, "suffix", skewed_like=keyed)
+
+    def discount(seen: Column) -> Column:
+        return F.lit([0.0, *taken])[F.least(seen, F.lit(3))]
+
+    freed = F.col("freed")
+    chance = (count - discount(count) + freed * F.col("lower")) / total
+    estimates = {"left_over": freed / total, "chance": chance}
+    return rows.withColumns(estimates).select(*keyed.drop("suffix", "count").columns, *estimates)
+
+
+def _with_context_sums(ngrams: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """Add sums over each n-gram's context. Hot contexts are joined, so no task gets all of one."""
+    skew, window = measure_skew(ngrams, ["context"]), Window.partitionBy("context")
+    usual = ngrams.where(~skew.is_hot()).withColumns({k: v.over(window) for k, v in sums.items()})
+    if not skew.parts_by_slot:
+        return usual
+    hot = ngrams.where(skew.is_hot())
+    summed = hot.groupBy("context").agg(*(value.alias(name) for name, value in sums.items()))
+    return usual.unionByName(lookup(hot, materialize(summed), "context"))

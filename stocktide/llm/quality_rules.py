@@ -51,18 +51,21 @@ def judge_quality(
     ``lang`` is a language, and a perplexity on a band's edge is inside. Ids are only passed on, so
     repeated rows share their verdict. Other columns are ignored, and no documents give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model or KneserNey.train(docs))
+    scorer = model.scorer(docs) if model else KneserNey.train(docs).training_scorer()
+    look = scorer.first_look("perplexity")
 
     def measure(texts: pa.Array) -> Columns:
         words = Words.of(texts)
-        return {**base_statistics(texts, words), "perplexity": shared.value.perplexities(words)}
+        return {**base_statistics(texts, words), **look.of(words)}
 
     language = F.struct(F.col("lang").cast("string").alias("lang")).alias("language")
     texts = docs.select(doc_key(), language, whole_text())
-    measured = map_texts(texts, measure, f"{BASE_STATISTICS}, perplexity double")
+    measured = map_texts(texts, measure, f"{BASE_STATISTICS}, {look.schema}")
+    measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
+    measured = scorer.score(measured, "perplexity")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
-    scored = materialize(measured.withColumn("base_failed", failed))
+    scored = materialize(measured.drop("row").withColumn("base_failed", failed))
 
     banded = lookup(scored, materialize(_bands(scored, rules)), "language", "left")
     reach = F.col("reach") * F.sqrt(1 + rules.noisy_words / F.greatest("n_words", F.lit(1)))

@@ -5,12 +5,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stocktide.llm.arrays import Words
+from stocktide.llm.arrays import Words, scramble
+from stocktide.llm.copy_weights import CopyWeights
 from stocktide.llm.jobs import quality_verdicts
 from stocktide.llm.kneser_ney import KneserNey, discounts
+from stocktide.llm.ngrams import FormCoder, token_columns
 from stocktide.llm.quality_rules import judge_quality
 from stocktide.llm.sql import TEXT_STATISTICS
 from stocktide.llm.text_statistics import base_statistics
+from stocktide.llm.word_measures import WordMeasure, measure_words
 from tests.compare import assert_matches_sql, tuples
 from tests.llm.corpora import documents, in_any_order, prose, words
 
@@ -28,23 +31,48 @@ def textbook_probability(counts, ngram, tokens):
     return (counts[ngram] - taken[min(counts[ngram], 3)] + freed * shorter) / sum(rivals)
 
 
-def test_model_equals_the_textbook_and_stays_a_distribution_when_pruned():
-    texts = [prose(n, 100) for n in range(20)] + [""]
-    docs = documents(list(enumerate(texts)))
-    model, pruned = (KneserNey.train(docs, words=60, max_ngrams=most) for most in (10**6, 400))
-    base = model.coder.base
+def ngrams_of(coder, texts):
+    ngrams, _ = coder.ngrams(Words.of(pa.array(texts)))
+    return list(map(tuple, ngrams[::-1].T.view(np.int64).tolist()))
+
 
-    def digits(numbers):
-        return [(n // base**2, n // base % base, n % base) for n in numbers.tolist()]
+def perplexities(scorer, docs):
+    lengths = WordMeasure(lambda found: {"n_words": found.counts}, "n_words long")
+    scored = scorer.score(measure_words(docs, lengths, scorer.first_look("value")), "value")
+    return [value for _, value in tuples(scored, "doc_id", "value")]
 
-    counts = Counter(digits(model.coder.ngrams(Words.of(pa.array(texts)))[0]))
-    unseen, _ = model.coder.ngrams(Words.of(pa.array([prose(99, 80) + " NEW 42!"])))
-    expected = [textbook_probability(counts, ngram, base - 1) for ngram in digits(unseen)]
-    assert model.probabilities(unseen) == pytest.approx(expected, rel=1e-5)
 
-    assert max(len(listed.hashes) for listed, _ in pruned.levels) <= 400 < len(counts)
-    for context in unseen // base:
-        assert pruned.probabilities(context * base + np.arange(1, base)).sum() == pytest.approx(1)
+def test_model_equals_the_textbook_and_is_a_distribution(spark):
+    texts = [prose(n, 100) for n in range(20)] + [""]
+    docs = documents(list(enumerate(texts)))
+    weights = spark.sparkContext.broadcast(CopyWeights.measure(docs))
+    coder = FormCoder.of(docs, weights, words=60)
+    model, counts = KneserNey.train(docs, coder, weights), Counter(ngrams_of(coder, texts))
+
+    unseen = ngrams_of(coder, [prose(99, 80) + " NEW 42!"])
+    tokens = scramble(np.arange(coder.size) + 1).view(np.int64).tolist()
+    asked = [(*ngram[:-1], token) for ngram in unseen for token in tokens]
+    answers = model.probabilities(spark.createDataFrame(asked, token_columns(3)[::-1]))
+    found = {row[:-1]: row[-1] for row in tuples(answers)}
+    expected = [textbook_probability(counts, ngram, coder.size) for ngram in unseen]
+    assert [found[ngram] for ngram in unseen] == pytest.approx(expected, rel=1e-5)
+    for ngram in unseen:
+        assert sum(found[*ngram[:-1], token] for token in tokens) == pytest.approx(1)
+
+
+def test_size_of_the_broadcast_changes_no_perplexity(as_on_a_cluster):
+    texts = [prose(n, 100) for n in range(20)]
+    model = KneserNey.train(documents(list(enumerate(texts))))
+    coder, counts = model.coder, Counter(ngrams_of(model.coder, texts))
+
+    def textbook(text):
+        chances = [textbook_probability(counts, n, coder.size) for n in ngrams_of(coder, [text])]
+        return np.exp(-np.log(chances).mean())
+
+    asked = [texts[0], prose(99, 40) + " new", ""]
+    docs = documents(list(enumerate(asked)))
+    broadcast, joined = (perplexities(model.scorer(docs, most), docs) for most in (10**6, 100))
+    assert broadcast == joined == pytest.approx(list(map(textbook, asked)), rel=1e-6)
 
 
 def test_discounts_follow_the_counts_of_counts():
