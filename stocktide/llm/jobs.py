@@ -182,4 +182,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "perplexity",
         "min_perplexity",
         "max_perplexity",
+        "form_perplexity",
+        "min_form_perplexity",
+        "max_form_perplexity",
     )

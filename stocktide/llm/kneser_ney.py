@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from stocktide.llm.arrays import Words, find_sorted, offsets_of, run_sums
 from stocktide.llm.copy_weights import CopyWeights
 from stocktide.llm.ngrams import (
-    FormCoder,
     NgramCoder,
+    WordCoder,
     count_ngrams,
     key_column,
     keys_of,
@@ -44,7 +44,10 @@ _MAX_BROADCAST_NGRAMS = 1_000_000
 
 @dataclass(frozen=True)
 class KneserNey:
-    """From order 1 up: each ``ngram``'s ``chance``, and what its ``context`` has ``left_over``."""
+    """From order 1 up: each ``ngram``'s ``chance``, and what its ``context`` has ``left_over``.
+
+    ``held_out`` is the chance that the n-gram would have if it had been counted once less.
+    """
 
     coder: NgramCoder
     levels: Sequence[DataFrame]
@@ -53,12 +56,11 @@ class KneserNey:
     def train(
         cls,
         docs: DataFrame,
-        coder: NgramCoder | None = None,
+        coder: NgramCoder = WordCoder(),
         weights: Broadcast[CopyWeights] | None = None,
     ) -> KneserNey:
         """Count all texts. Their copy weights are measured unless they are given."""
         weights = weights or docs.sparkSession.sparkContext.broadcast(CopyWeights.measure(docs))
-        coder = coder or FormCoder.of(docs, weights)
         counts = [materialize(count_ngrams(docs, coder, weights))]
         for length in range(coder.order - 1, 0, -1):
             # A lower order counts the different tokens that precede an n-gram.
@@ -87,8 +89,11 @@ class KneserNey:
         return Scorer(self.coder, ngrams.withColumns(_keys(self.coder.order)), max_broadcast)
 
     def training_scorer(self, max_broadcast: int = _MAX_BROADCAST_NGRAMS) -> Scorer:
-        """Prepare to score the documents that were counted."""
-        ngrams = self.levels[-1].withColumnRenamed("chance", "probability")
+        """Prepare to score the documents that were counted, each token without its own count.
+
+        Otherwise any n-gram that occurs just once, as those of gibberish do, would predict itself.
+        """
+        ngrams = self.levels[-1].withColumnRenamed("held_out", "probability")
         return Scorer(self.coder, ngrams, max_broadcast)
 
 
@@ -130,13 +135,12 @@ class Scorer:
         return WordMeasure(measure, f"{name}_cost long, {name}_rare array<long>")
 
     def score(self, measured: DataFrame, name: str) -> DataFrame:
-        """Turn each ``row``'s first look into its perplexity per token: ``n_words`` and one end."""
+        """The perplexity of each ``row`` that has had its first look: ``n_words`` and one end."""
         rare_ngrams = measured.select("row", F.explode(f"{name}_rare").alias("ngram"))
         rest = rare_ngrams.join(self._rare, "ngram").groupBy("row").agg(F.sum("cost").alias("rest"))
         nats = (F.col(f"{name}_cost") + F.zeroifnull("rest")) / _STEPS_PER_NAT
         perplexity = F.exp(nats / (F.col("n_words") + 1))
-        scored = measured.join(rest, "row", "left").withColumn(name, perplexity)
-        return scored.drop(f"{name}_cost", f"{name}_rare", "rest")
+        return measured.join(rest, "row", "left").select("row", perplexity.alias(name))
 
 
 def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -166,9 +170,11 @@ def _estimate(counts: DataFrame, length: int, lower: DataFrame | None, uniform:
     rows = _with_context_sums(keyed, {"total": F.sum(count), **kinds})
     rows = rows.withColumn("freed", sum(F.col(kind) * part for kind, part in zip(kinds, taken)))
     if lower is None:
-        rows = rows.withColumns({"lower": F.lit(uniform)})
+        rows = rows.withColumns({"lower": F.lit(uniform), "lower_held_out": F.lit(uniform)})
     else:
-        suffixes = lower.selectExpr("ngram as suffix", "chance as lower")
+        suffixes = lower.selectExpr(
+            "ngram as suffix", "chance as lower", "held_out as lower_held_out"
+        )
         rows = lookup(rows, suffixes, "suffix", skewed_like=keyed)
 
     def discount(seen: Column) -> Column:
@@ -176,7 +182,12 @@ def _estimate(counts: DataFrame, length: int, lower: DataFrame | None, uniform:
 
     freed = F.col("freed")
     chance = (count - discount(count) + freed * F.col("lower")) / total
-    estimates = {"left_over": freed / total, "chance": chance}
+    # An n-gram that loses its only count no longer counts for the lower order either.
+    fallback = F.when(count == 1, F.col("lower_held_out")).otherwise(F.col("lower"))
+    still_freed = freed - discount(count) + discount(count - 1)
+    mass = count - 1 - discount(count - 1) + still_freed * fallback
+    held_out = F.when(total > 1, mass / (total - 1)).otherwise(fallback)
+    estimates = {"left_over": freed / total, "chance": chance, "held_out": held_out}
     return rows.withColumns(estimates).select(*keyed.drop("suffix", "count").columns, *estimates)
 
 

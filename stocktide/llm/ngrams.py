@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import Words, offsets_of, ranges, scramble
+from stocktide.llm.arrays import Words, hash_strings, offsets_of, ranges, scramble
 from stocktide.llm.copy_weights import UNIT, CopyWeights
 from stocktide.llm.corpus import whole_text
 from stocktide.llm.tasks import Columns, map_partitions, slices
@@ -63,6 +63,18 @@ class NgramCoder(ABC):
         return tokens[lasts - np.arange(self.order)[:, None]], offsets_of(words.counts + 1)
 
 
+@dataclass(frozen=True)
+class WordCoder(NgramCoder):
+    """Reads every word as itself. Any hash may be a word, so a given new one is very unlikely."""
+
+    @property
+    def size(self) -> int:
+        return 2**64
+
+    def tokens(self, words: pa.Array) -> np.ndarray:
+        return hash_strings(words)[:, 0]
+
+
 @dataclass(frozen=True)
 class FormCoder(NgramCoder):
     """Reads how a text is built: its function words, and between them only the words' shapes."""
@@ -145,7 +157,8 @@ def count_ngrams(
 
     schema = ", ".join(f"{name} long" for name in [*names, "occurrences", "weight"])
     partial = map_partitions(docs.select(whole_text()), work, schema)
-    count = F.ceil(F.sum("weight") / UNIT)
+    # The weights of near copies add up to about one, and a little more must not count as two.
+    count = F.greatest(F.floor(F.sum("weight") / UNIT + 0.5), F.lit(1))
     # The tasks have combined their counts already; Spark need not try again before the shuffle.
     grouped = partial.repartition(*names).groupBy(*names)
     return grouped.agg(F.sum("occurrences").alias("occurrences"), count.alias("count"))

@@ -2,6 +2,10 @@
 
 Gibberish surprises an n-gram model far more than prose does, and menus, lists and spam far less.
 Languages differ in their usual perplexity, so each has its own band around its own median.
+
+A text must lie in the bands of two models. That of all its words finds gibberish, however much it
+looks like prose. That of its form finds menus and markup, whose very common and very rare words
+average out to an ordinary perplexity under the first.
 """
 
 from __future__ import annotations
@@ -11,10 +15,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktide.llm.arrays import Words
+from stocktide.llm.copy_weights import CopyWeights
 from stocktide.llm.corpus import doc_key, whole_text, without_documents
 from stocktide.llm.kneser_ney import KneserNey
+from stocktide.llm.ngrams import FormCoder, WordCoder
 from stocktide.llm.tasks import Columns, map_texts
 from stocktide.llm.text_statistics import BASE_STATISTICS, base_statistics
 from stocktide.operators.joins import lookup
@@ -44,36 +51,53 @@ class QualityRules:
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNey | None = None
 ) -> DataFrame:
-    """One row per document: its statistics, ``perplexity``, the band for it, and the verdicts.
+    """One row per document: its statistics, its perplexities with their bands, and the verdicts.
+
+    ``perplexity`` is that of the words, under ``model`` or else under one trained on the documents.
+    The model for ``form_perplexity`` is always trained on them.
 
-    ``base_failed`` documents are never ``kept`` and have no part in the bands. Unless a model is
-    given, one is trained on the documents. A null or empty text has no words and fails. A null
-    ``lang`` is a language, and a perplexity on a band's edge is inside. Ids are only passed on, so
-    repeated rows share their verdict. Other columns are ignored, and no documents give no rows.
+    ``base_failed`` documents are never ``kept`` and have no part in the bands. A null or empty text
+    has no words and fails. A null ``lang`` is a language, and a perplexity on a band's edge is
+    inside. Ids are only passed on, so repeated rows share their verdict. Other columns are ignored,
+    and no documents give no rows.
     """
-    scorer = model.scorer(docs) if model else KneserNey.train(docs).training_scorer()
-    look = scorer.first_look("perplexity")
+    weights = docs.sparkSession.sparkContext.broadcast(CopyWeights.measure(docs))
+    of_words = model or KneserNey.train(docs, WordCoder(), weights)
+    of_forms = KneserNey.train(docs, FormCoder.of(docs, weights), weights)
+    scorers = {
+        "perplexity": of_words.scorer(docs) if model else of_words.training_scorer(),
+        "form_perplexity": of_forms.training_scorer(),
+    }
+    looks = [scorer.first_look(name) for name, scorer in scorers.items()]
 
     def measure(texts: pa.Array) -> Columns:
         words = Words.of(texts)
-        return {**base_statistics(texts, words), **look.of(words)}
+        costs = {name: values for look in looks for name, values in look.of(words).items()}
+        return {**base_statistics(texts, words), **costs}
 
     language = F.struct(F.col("lang").cast("string").alias("lang")).alias("language")
     texts = docs.select(doc_key(), language, whole_text())
-    measured = map_texts(texts, measure, f"{BASE_STATISTICS}, {look.schema}")
+    schema = ", ".join([BASE_STATISTICS, *(look.schema for look in looks)])
+    measured = map_texts(texts, measure, schema)
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
-    measured = scorer.score(measured, "perplexity")
+    statistics = StructType.fromDDL(BASE_STATISTICS).names
+    scored = measured.select("row", "doc_key", "language", *statistics)
+    for name, scorer in scorers.items():
+        scored = scored.join(scorer.score(measured, name), "row")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive
-    scored = materialize(measured.drop("row").withColumn("base_failed", failed))
+    scored = materialize(scored.drop("row").withColumn("base_failed", failed))
 
-    banded = lookup(scored, materialize(_bands(scored, rules)), "language", "left")
+    verdicts, kept = scored, ~F.col("base_failed")
     reach = F.col("reach") * F.sqrt(1 + rules.noisy_words / F.greatest("n_words", F.lit(1)))
     low, high = F.exp(F.col("median") - reach), F.exp(F.col("median") + reach)
-    kept = ~F.col("base_failed") & F.col("perplexity").between(low, high)
-    verdicts = banded.withColumns({"min_perplexity": low, "max_perplexity": high, "kept": kept})
-    named = verdicts.select("doc_key.doc_id", "language.lang", "*")
-    return named.drop("language", "median", "reach")
+    for name in scorers:
+        banded = lookup(verdicts, materialize(_bands(scored, name, rules)), "language", "left")
+        edges = {f"min_{name}": low, f"max_{name}": high}
+        verdicts = banded.withColumns(edges).drop("median", "reach")
+        kept &= F.col(name).between(*map(F.col, edges))
+    named = verdicts.select("doc_key.doc_id", "language.lang", "*", kept.alias("kept"))
+    return named.drop("language")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -82,9 +106,9 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return without_documents(docs, materialize(rejected))
 
 
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+def _bands(scored: DataFrame, perplexity: str, rules: QualityRules) -> DataFrame:
     # Exact percentiles keep a count per value. Rounding leaves some thousand values per language.
-    level = F.round(F.log("perplexity"), 3)
+    level = F.round(F.log(perplexity), 3)
     passed = scored.where("not base_failed").groupBy("language")
     quartiles = passed.agg(F.percentile(level, [0.25, 0.5, 0.75]).alias("quartiles"))
     first, median, third = (F.col("quartiles")[i] for i in range(3))

@@ -1,5 +1,7 @@
+import re
 from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,17 @@ from tests.compare import assert_matches_sql, tuples
 from tests.llm.corpora import documents, in_any_order, prose, words
 
 
-def textbook_probability(counts, ngram, tokens):
-    """Interpolated modified Kneser-Ney, from the counts of the longest n-grams."""
+def textbook_probability(counts, ngram, tokens, fitted=None):
+    """Interpolated modified Kneser-Ney, from the counts of the longest n-grams.
+
+    The discounts are those of the ``fitted`` counts, by default the same.
+    """
     if not ngram:
         return 1 / tokens
-    shorter = textbook_probability(Counter(seen[1:] for seen in counts), ngram[1:], tokens)
-    taken = (0, *discounts([list(counts.values()).count(times) for times in (1, 2, 3, 4)]))
+    fitted = fitted or counts
+    lower, lower_fitted = (Counter(seen[1:] for seen in each) for each in (counts, fitted))
+    shorter = textbook_probability(lower, ngram[1:], tokens, lower_fitted)
+    taken = (0, *discounts([list(fitted.values()).count(times) for times in (1, 2, 3, 4)]))
     rivals = [count for seen, count in counts.items() if seen[:-1] == ngram[:-1]]
     if not rivals:
         return shorter
@@ -38,7 +45,8 @@ def ngrams_of(coder, texts):
 
 def perplexities(scorer, docs):
     lengths = WordMeasure(lambda found: {"n_words": found.counts}, "n_words long")
-    scored = scorer.score(measure_words(docs, lengths, scorer.first_look("value")), "value")
+    measured = measure_words(docs, lengths, scorer.first_look("value"))
+    scored = measured.join(scorer.score(measured, "value"), "row")
     return [value for _, value in tuples(scored, "doc_id", "value")]
 
 
@@ -75,6 +83,38 @@ def test_size_of_the_broadcast_changes_no_perplexity(as_on_a_cluster):
     assert broadcast == joined == pytest.approx(list(map(textbook, asked)), rel=1e-6)
 
 
+def test_counted_tokens_are_scored_without_their_own_count():
+    texts = [prose(n, 60) + " and so on" for n in range(8)] + [""]
+    docs = documents(list(enumerate(texts)))
+    model = KneserNey.train(docs)
+    coder, counts = model.coder, Counter(ngrams_of(model.coder, texts))
+
+    def held_out(ngram):
+        return textbook_probability(counts - Counter([ngram]), ngram, coder.size, counts)
+
+    logs = [np.log(list(map(held_out, ngrams_of(coder, [text])))).mean() for text in texts]
+    found = perplexities(model.training_scorer(100), docs)
+    assert found == pytest.approx(np.exp(-np.array(logs)), rel=1e-6)
+
+
+def test_gibberish_in_the_form_of_prose_is_rejected(spark, sample_dir, sample_quality):
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    texts = tuples(sample, "doc_id", "text", "lang")
+    common = dict(Counter(word for _, text, _ in texts for word in words(text)).most_common(500))
+    random = Random(0)
+
+    # Made up for the test: a text of each language with random letters in all but common words.
+    def garbled(word):
+        letters = re.sub("[a-z]", lambda _: random.choice(ascii_lowercase), word)
+        return word if word in common else letters
+
+    long = (row for row in texts if sample_quality.get(row[0]) and len(words(row[1])) > 300)
+    clean = {lang: (n, text) for n, text, lang in long}
+    junk = [(~n, " ".join(map(garbled, words(text))), lang) for lang, (n, text) in clean.items()]
+    kept = dict(tuples(judge_quality(documents(texts + junk)), "doc_id", "kept"))
+    assert [(kept[n], kept[~n]) for n, _ in clean.values()] == [(True, False)] * 4
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts([60, 20, 10, 5]) == pytest.approx((0.6, 1.1, 1.8))
     assert discounts([5, 0, 0, 0]) == discounts([1, 1, 100, 1]) == (0.5, 1.0, 1.5)
