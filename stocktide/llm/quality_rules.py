@@ -10,8 +10,10 @@ average out to an ordinary perplexity under the first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +24,13 @@ from stocktide.llm.copy_weights import CopyWeights
 from stocktide.llm.corpus import doc_key, whole_text, without_documents
 from stocktide.llm.kneser_ney import KneserNey
 from stocktide.llm.ngrams import FormCoder, WordCoder
-from stocktide.llm.tasks import Columns, map_texts
+from stocktide.llm.tasks import Columns, map_partitions, map_texts
 from stocktide.llm.text_statistics import BASE_STATISTICS, base_statistics
 from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import materialize
 
-# The quartiles of a normal distribution are this many standard deviations apart.
-_QUARTILE_SPAN = 1.349
+# Half of a normal distribution lies within this many standard deviations of its median.
+_MEDIAN_DEVIATION = 0.6745
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class QualityRules:
     On a log scale a band reaches ``deviations`` robust standard deviations to either side of the
     median, and at least the factor ``min_factor``. It is no quota: a clean corpus loses nothing.
     The perplexity of a short text varies more by chance, so its band is wider: a text of
-    ``noisy_words`` words is taken to have twice the variance of a long one.
+    ``noisy_words`` words is taken to have twice the variance of a long one. A family of copies
+    counts as one text.
     """
 
     min_words: int = 50
@@ -73,15 +76,15 @@ def judge_quality(
     def measure(texts: pa.Array) -> Columns:
         words = Words.of(texts)
         costs = {name: values for look in looks for name, values in look.of(words).items()}
-        return {**base_statistics(texts, words), **costs}
+        return {**base_statistics(texts, words), **costs, "weight": weights.value.of(texts)}
 
     language = F.struct(F.col("lang").cast("string").alias("lang")).alias("language")
     texts = docs.select(doc_key(), language, whole_text())
-    schema = ", ".join([BASE_STATISTICS, *(look.schema for look in looks)])
+    schema = ", ".join([BASE_STATISTICS, "weight long", *(look.schema for look in looks)])
     measured = map_texts(texts, measure, schema)
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
     statistics = StructType.fromDDL(BASE_STATISTICS).names
-    scored = measured.select("row", "doc_key", "language", *statistics)
+    scored = measured.select("row", "doc_key", "language", "weight", *statistics)
     for name, scorer in scorers.items():
         scored = scored.join(scorer.score(measured, name), "row")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -97,7 +100,7 @@ def judge_quality(
         verdicts = banded.withColumns(edges).drop("median", "reach")
         kept &= F.col(name).between(*map(F.col, edges))
     named = verdicts.select("doc_key.doc_id", "language.lang", "*", kept.alias("kept"))
-    return named.drop("language")
+    return named.drop("language", "weight")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -107,11 +110,32 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def _bands(scored: DataFrame, perplexity: str, rules: QualityRules) -> DataFrame:
-    # Exact percentiles keep a count per value. Rounding leaves some thousand values per language.
-    level = F.round(F.log(perplexity), 3)
-    passed = scored.where("not base_failed").groupBy("language")
-    quartiles = passed.agg(F.percentile(level, [0.25, 0.5, 0.75]).alias("quartiles"))
-    first, median, third = (F.col("quartiles")[i] for i in range(3))
-    spread = rules.deviations * (third - first) / _QUARTILE_SPAN
-    reach = F.greatest(spread, F.log(F.lit(rules.min_factor)))
-    return quartiles.select("language", median.alias("median"), reach.alias("reach"))
+    # Exact medians need a weight per value. Rounding leaves some thousand values per language.
+    level = F.round(F.log(perplexity), 3).alias("level")
+    passed = scored.where("not base_failed").groupBy("language", level)
+    bins = passed.agg(F.sum("weight").alias("weight")).groupBy("language")
+    histograms = bins.agg(F.collect_list(F.struct("level", "weight")).alias("bins"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            found = [_spread(*map(np.asarray, each.values.flatten())) for each in batch["bins"]]
+            medians, deviations = map(np.array, zip(*found))
+            reach = np.maximum(rules.deviations * deviations, np.log(rules.min_factor))
+            yield {"language": batch["language"], "median": medians, "reach": reach}
+
+    schema = "language struct<lang: string>, median double, reach double"
+    return map_partitions(histograms, work, schema)
+
+
+def _spread(levels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """The median, and the standard deviation that the median absolute deviation implies."""
+    median = _median(levels, weights)
+    return median, _median(np.abs(levels - median), weights) / _MEDIAN_DEVIATION
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted median, which lies midway between two values if they split the weight evenly."""
+    order = np.argsort(values)
+    below = np.cumsum(weights[order])
+    middle = [np.searchsorted(below, below[-1] / 2, side) for side in ("left", "right")]
+    return values[order[middle]].mean()

@@ -159,6 +159,21 @@ def test_prose_is_kept_however_often_it_is_copied(sample_texts, sample_quality):
     assert tuples(rejected, "doc_id") == []
 
 
+def test_a_flood_of_junk_does_not_widen_the_band(spark, sample_dir, sample_quality):
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet").where("lang = 'en'")
+    texts = tuples(sample, "doc_id", "text")
+    clean = [text for n, text in texts if sample_quality.get(n) and len(words(text)) > 99]
+    entries = sorted({word for text in clean for word in words(text)})
+
+    # Made up for the test: menus, which are all one text in one language and differ in the other.
+    menus = [" | ".join(Random(n).sample(entries, 150)) for n in range(len(clean) // 4 + 1)]
+    junk = [(menus[0], "copies")] * len(clean) + [(menu, "source") for menu in menus[1:]]
+    usual = [(text, ("copies", "source")[n % 2]) for n, text in enumerate(clean)]
+    docs = documents([(n, *row) for n, row in enumerate(usual + junk)])
+    kept = judge_quality(docs).where("kept")
+    assert tuples(kept, "doc_id") == [(n,) for n in range(len(usual))]
+
+
 def test_windows_and_lines_never_reach_into_the_next_text():
     texts = pa.array(["a b", "c a b c", "", "x y z x y z w", " \n \né|\né|\né| ", "a a a a"])
     statistics = base_statistics(texts, Words.of(texts))
