@@ -11,53 +11,50 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import find_sorted, offsets_of, ranges
-from stocktide.llm.corpus import whole_text
+from stocktide.llm.arrays import offsets_of, ranges
+from stocktide.llm.corpus import attach, doc_key, whole_text
 from stocktide.llm.near_duplicates import Similarity
 from stocktide.llm.tasks import map_texts
+from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import materialize
 
 # The weight of a text without copies. Whole numbers add up alike in any order.
 UNIT = 2**18
 
 _RETAINED = 11
-# A value is listed if it has at least one in this many of all counts, which bounds the list.
-_MAX_LISTED = 2_000_000
 
 
 @dataclass(frozen=True)
 class CopyWeights:
-    """The ascending ``values`` that several texts retain, and how many ``texts`` do."""
+    """The ``weight`` of each ``doc_key`` whose text has copies."""
 
-    values: np.ndarray
-    texts: np.ndarray
+    copied: DataFrame
 
     @classmethod
     def measure(cls, docs: DataFrame) -> CopyWeights:
-        """Count the retained values of all texts."""
+        """Count the retained values of all texts, and join each text's values to their counts."""
         sketches = map_texts(
-            docs.select(whole_text()),
+            docs.select(doc_key(), whole_text()),
             lambda texts: {"sketch": _sketches(texts)},
             "sketch array<long>",
         )
-        counts = sketches.select(F.explode("sketch").alias("value")).groupBy("value").count()
-        repeated = materialize(counts.where("count > 1"))
-        total = repeated.agg(F.zeroifnull(F.sum("count"))).first()[0]
-        listed = repeated.where(F.col("count") >= total / _MAX_LISTED).toArrow().sort_by("value")
-        return cls(listed["value"].to_numpy(), np.append(listed["count"].to_numpy(), 1))
-
-    def of(self, texts: pa.Array) -> np.ndarray:
-        """Each text's weight, from 1 to ``UNIT``."""
-        sketches = _sketches(texts)
-        counts = self.texts[find_sorted(self.values, sketches.flatten().to_numpy())]
-        offsets = sketches.offsets.to_numpy()
-        sizes, copies = np.diff(offsets), np.ones(len(texts), np.int64)
-        in_order = counts[np.lexsort([counts, np.repeat(np.arange(len(texts)), sizes)])]
-        copies[sizes > 0] = in_order[(offsets[:-1] + sizes // 2)[sizes > 0]]
-        return np.maximum(UNIT // copies, 1)
+        distinct = materialize(sketches.groupBy("doc_key", "sketch").count())
+        values = distinct.select("doc_key", "count", F.explode("sketch").alias("value"))
+        counts = values.groupBy("value").agg(F.sum("count").alias("texts"))
+        found = lookup(values, materialize(counts.where("texts > 1")), "value", "left")
+        in_order = F.sort_array(F.collect_list(F.coalesce("texts", F.lit(1))))
+        copies = found.groupBy("doc_key").agg(in_order.alias("texts"))
+        weight = f"greatest({UNIT} div texts[size(texts) div 2], 1) as weight"
+        return cls(materialize(copies.selectExpr("doc_key", weight).where(F.col("weight") < UNIT)))
+
+    def texts(self, docs: DataFrame, *columns: Column) -> DataFrame:
+        """These columns of each document, its ``text``, and its ``weight`` from 1 to ``UNIT``."""
+        joined, found = attach(docs, self.copied)
+        weight = F.coalesce(F.col(found)["weight"], F.lit(UNIT)).alias("weight")
+        return joined.select(*columns, whole_text(), weight)
 
 
 def _sketches(texts: pa.Array) -> pa.ListArray:

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,10 +56,10 @@ class KneserNey:
         cls,
         docs: DataFrame,
         coder: NgramCoder = WordCoder(),
-        weights: Broadcast[CopyWeights] | None = None,
+        weights: CopyWeights | None = None,
     ) -> KneserNey:
         """Count all texts. Their copy weights are measured unless they are given."""
-        weights = weights or docs.sparkSession.sparkContext.broadcast(CopyWeights.measure(docs))
+        weights = weights or CopyWeights.measure(docs)
         counts = [materialize(count_ngrams(docs, coder, weights))]
         for length in range(coder.order - 1, 0, -1):
             # A lower order counts the different tokens that precede an n-gram.

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,9 +81,9 @@ class FormCoder(NgramCoder):
     function_words: pa.Array
 
     @classmethod
-    def of(cls, docs: DataFrame, weights: Broadcast[CopyWeights], words: int = 500) -> FormCoder:
+    def of(cls, docs: DataFrame, weights: CopyWeights, words: int = 500) -> FormCoder:
         """Take the most frequent words for function words; of equals, the alphabetically first."""
-        counted = count_words(docs, lower_case=False, weigh=lambda texts: weights.value.of(texts))
+        counted = count_words(weights.texts(docs), lower_case=False, weighted=True)
         listable = counted.where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
         frequent = listable.orderBy(F.desc("count"), "word").take(words)
         return cls(pa.array([row.word for row in frequent], pa.string()))
@@ -124,7 +123,7 @@ def key_column(length: int, skip: int = 0) -> Column:
 
 
 def count_ngrams(
-    docs: DataFrame, coder: NgramCoder, weights: Broadcast[CopyWeights] | None = None
+    docs: DataFrame, coder: NgramCoder, weights: CopyWeights | None = None
 ) -> DataFrame:
     """Each n-gram's tokens, its ``occurrences``, and its weighted ``count``, which is 1 or more."""
     names = token_columns(coder.order)
@@ -147,7 +146,7 @@ def count_ngrams(
         pending = []
         for part in slices(batches, "text"):
             ngrams, offsets = coder.ngrams(Words.of(part["text"]))
-            weight = weights.value.of(part["text"]) if weights else np.full(len(part), UNIT)
+            weight = part["weight"].to_numpy()
             pending.append(summed((ngrams, np.ones(offsets[-1]), weight.repeat(np.diff(offsets)))))
             if sum(ngrams.shape[1] for ngrams, *_ in pending) > _MAX_PENDING_NGRAMS:
                 yield from counted(pending)
@@ -156,7 +155,8 @@ def count_ngrams(
             yield from counted(pending)
 
     schema = ", ".join(f"{name} long" for name in [*names, "occurrences", "weight"])
-    partial = map_partitions(docs.select(whole_text()), work, schema)
+    alike = docs.select(whole_text(), F.lit(UNIT).alias("weight"))
+    partial = map_partitions(weights.texts(docs) if weights else alike, work, schema)
     # The weights of near copies add up to about one, and a little more must not count as two.
     count = F.greatest(F.floor(F.sum("weight") / UNIT + 0.5), F.lit(1))
     # The tasks have combined their counts already; Spark need not try again before the shuffle.

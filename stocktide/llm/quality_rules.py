@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from stocktide.llm.arrays import Words
 from stocktide.llm.copy_weights import CopyWeights
-from stocktide.llm.corpus import doc_key, whole_text, without_documents
+from stocktide.llm.corpus import doc_key, without_documents
 from stocktide.llm.kneser_ney import KneserNey
 from stocktide.llm.ngrams import FormCoder, WordCoder
 from stocktide.llm.tasks import Columns, map_partitions, map_texts
@@ -64,7 +64,7 @@ def judge_quality(
     inside. Ids are only passed on, so repeated rows share their verdict. Other columns are ignored,
     and no documents give no rows.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(CopyWeights.measure(docs))
+    weights = CopyWeights.measure(docs)
     of_words = model or KneserNey.train(docs, WordCoder(), weights)
     of_forms = KneserNey.train(docs, FormCoder.of(docs, weights), weights)
     scorers = {
@@ -76,11 +76,11 @@ def judge_quality(
     def measure(texts: pa.Array) -> Columns:
         words = Words.of(texts)
         costs = {name: values for look in looks for name, values in look.of(words).items()}
-        return {**base_statistics(texts, words), **costs, "weight": weights.value.of(texts)}
+        return {**base_statistics(texts, words), **costs}
 
     language = F.struct(F.col("lang").cast("string").alias("lang")).alias("language")
-    texts = docs.select(doc_key(), language, whole_text())
-    schema = ", ".join([BASE_STATISTICS, "weight long", *(look.schema for look in looks)])
+    texts = weights.texts(docs, doc_key(), language)
+    schema = ", ".join([BASE_STATISTICS, *(look.schema for look in looks)])
     measured = map_texts(texts, measure, schema)
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()))
     statistics = StructType.fromDDL(BASE_STATISTICS).names

@@ -7,7 +7,7 @@ any number but none of which is hot, are joined to their counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,8 @@ _FREQUENT_SHARE = 2**-21
 MAX_LISTED_WORD_BYTES = 32
 
 
-def count_words(
-    docs: DataFrame, lower_case: bool, weigh: Callable[[pa.Array], np.ndarray] | None = None
-) -> DataFrame:
-    """The ``count`` of each ``word``, if asked for with A-Z in lower case and texts weighted."""
+def count_words(docs: DataFrame, lower_case: bool, weighted: bool = False) -> DataFrame:
+    """The ``count`` of each ``word``, if asked for in lower case and by the texts' ``weight``."""
 
     def summed(parts: list[pa.Table]) -> Columns:
         totals = pa.concat_tables(parts).group_by("word", use_threads=False)
@@ -43,7 +41,7 @@ def count_words(
         pending = []
         for part in slices(batches, "text"):
             words = Words.of(pc.ascii_lower(part["text"]) if lower_case else part["text"])
-            weights = weigh and np.repeat(weigh(part["text"]), words.counts)
+            weights = np.repeat(part["weight"].to_numpy(), words.counts) if weighted else None
             counts = np.bincount(words.codes, weights).astype(np.int64)
             pending.append(pa.table({"word": words.distinct, "n": counts}))
             if sum(map(len, pending)) > _MAX_PENDING_WORDS:
@@ -52,7 +50,8 @@ def count_words(
         if pending:
             yield summed(pending)
 
-    partial = map_partitions(docs.select(whole_text()), work, "word string, count long")
+    texts = docs.select(whole_text(), "weight") if weighted else docs.select(whole_text())
+    partial = map_partitions(texts, work, "word string, count long")
     # The tasks have combined their counts already; Spark need not try again before the shuffle.
     return partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 

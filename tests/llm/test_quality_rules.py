@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from stocktide.llm.arrays import Words, scramble
-from stocktide.llm.copy_weights import CopyWeights
+from stocktide.llm.copy_weights import UNIT, CopyWeights
 from stocktide.llm.jobs import quality_verdicts
 from stocktide.llm.kneser_ney import KneserNey, discounts
 from stocktide.llm.ngrams import FormCoder, token_columns
@@ -53,7 +53,7 @@ def perplexities(scorer, docs):
 def test_model_equals_the_textbook_and_is_a_distribution(spark):
     texts = [prose(n, 100) for n in range(20)] + [""]
     docs = documents(list(enumerate(texts)))
-    weights = spark.sparkContext.broadcast(CopyWeights.measure(docs))
+    weights = CopyWeights.measure(docs)
     coder = FormCoder.of(docs, weights, words=60)
     model, counts = KneserNey.train(docs, coder, weights), Counter(ngrams_of(coder, texts))
 
@@ -174,6 +174,16 @@ def test_a_flood_of_junk_does_not_widen_the_band(spark, sample_dir, sample_quali
     assert tuples(kept, "doc_id") == [(n,) for n in range(len(usual))]
 
 
+def test_families_of_any_size_are_weighted_without_collecting(monkeypatch, as_on_a_cluster):
+    sizes = [1, 2, 3, 200]
+    docs = documents([(size * 10 + n % 2, prose(size, 80)) for size in sizes for n in range(size)])
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", lambda _: pytest.fail("counts must stay in Spark"))
+        weighted = CopyWeights.measure(docs).texts(docs, docs["doc_id"])
+    found = Counter((n // 10, weight) for n, weight in tuples(weighted, "doc_id", "weight"))
+    assert found == {(size, UNIT // size): size for size in sizes}
+
+
 def test_windows_and_lines_never_reach_into_the_next_text():
     texts = pa.array(["a b", "c a b c", "", "x y z x y z w", " \n \né|\né|\né| ", "a a a a"])
     statistics = base_statistics(texts, Words.of(texts))
