@@ -5,13 +5,15 @@ Every n-gram of every document is counted, but copies share one weight.
 
 The model is one Spark table per order, which holds all of its n-grams. For scoring, the frequent
 ones are broadcast and looked up where the text lies. The rare ones, of which there can be any
-number but none of which is hot, are joined.
+number but none of which is hot, are joined. Those tables take many times the room of the texts, so
+a model of trigrams scores its own documents without storing them; see ``held_out``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 
 from stocktide.llm.arrays import Words, find_sorted, offsets_of, run_sums
 from stocktide.llm.copy_weights import CopyWeights
+from stocktide.llm.held_out import HeldOutScorer
 from stocktide.llm.ngrams import (
+    CommonWords,
     NgramCoder,
     WordCoder,
     count_ngrams,
@@ -28,28 +32,23 @@ from stocktide.llm.ngrams import (
     keys_of,
     token_columns,
 )
+from stocktide.llm.smoothing import STEPS_PER_NAT, discounts
 from stocktide.llm.tasks import Columns
 from stocktide.llm.word_measures import WordMeasure
 from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import materialize
 from stocktide.operators.skew import measure_skew
 
-# For n-grams seen once, twice and more often, where the counts of counts give no usable values.
-_FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# A cost is a negative log probability in so many steps. Whole numbers add up alike in any order.
-_STEPS_PER_NAT = 2**24
 _MAX_BROADCAST_NGRAMS = 1_000_000
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """From order 1 up: each ``ngram``'s ``chance``, and what its ``context`` has ``left_over``.
-
-    ``held_out`` is the chance that the n-gram would have if it had been counted once less.
-    """
+    """The model of some documents. They are counted when it is first used."""
 
     coder: NgramCoder
-    levels: Sequence[DataFrame]
+    docs: DataFrame
+    weights: CopyWeights
 
     @classmethod
     def train(
@@ -58,9 +57,17 @@ class KneserNey:
         coder: NgramCoder = WordCoder(),
         weights: CopyWeights | None = None,
     ) -> KneserNey:
-        """Count all texts. Their copy weights are measured unless they are given."""
-        weights = weights or CopyWeights.measure(docs)
-        counts = [materialize(count_ngrams(docs, coder, weights))]
+        """Learn from all texts. Their copy weights are measured unless they are given."""
+        return cls(coder, docs, weights or CopyWeights.measure(docs))
+
+    @cached_property
+    def levels(self) -> Sequence[DataFrame]:
+        """From order 1 up: each ``ngram``'s ``chance``, and what its ``context`` has ``left_over``.
+
+        ``held_out`` is the chance that the n-gram would have if it had been counted once less.
+        """
+        coder = self.coder
+        counts = [materialize(count_ngrams(self.docs, coder, self.weights))]
         for length in range(coder.order - 1, 0, -1):
             # A lower order counts the different tokens that precede an n-gram.
             counts.insert(0, materialize(counts[0].groupBy(*token_columns(length)).count()))
@@ -68,7 +75,7 @@ class KneserNey:
         for length, counted in enumerate(counts, 1):
             level = _estimate(counted, length, levels[-1] if levels else None, 1 / coder.size)
             levels.append(materialize(level) if length < coder.order else level)
-        return cls(coder, levels)
+        return levels
 
     def probabilities(self, ngrams: DataFrame) -> DataFrame:
         """Add to any n-grams the ``probability`` of their last token, given the others."""
@@ -87,11 +94,17 @@ class KneserNey:
         ngrams = self.probabilities(materialize(count_ngrams(docs, self.coder)))
         return Scorer(self.coder, ngrams.withColumns(_keys(self.coder.order)), max_broadcast)
 
-    def training_scorer(self, max_broadcast: int = _MAX_BROADCAST_NGRAMS) -> Scorer:
-        """Prepare to score the documents that were counted, each token without its own count.
+    def training_scorer(
+        self, max_broadcast: int = _MAX_BROADCAST_NGRAMS, common: CommonWords | None = None
+    ) -> HeldOutScorer | Scorer:
+        """Prepare to score all the model's own documents, each token without its own count.
 
         Otherwise any n-gram that occurs just once, as those of gibberish do, would predict itself.
+        The documents' ``common`` words are counted unless they are given.
         """
+        if self.coder.order == 3:
+            common = common or CommonWords.of(self.docs, self.weights)
+            return HeldOutScorer(self.coder, self.weights, common, max_broadcast)
         ngrams = self.levels[-1].withColumnRenamed("held_out", "probability")
         return Scorer(self.coder, ngrams, max_broadcast)
 
@@ -104,7 +117,7 @@ class Scorer:
     """
 
     def __init__(self, coder: NgramCoder, ngrams: DataFrame, max_broadcast: int) -> None:
-        cost = F.rint(-F.log("probability") * _STEPS_PER_NAT).cast("long").alias("cost")
+        cost = F.rint(-F.log("probability") * STEPS_PER_NAT).cast("long").alias("cost")
         costs = materialize(ngrams.select("ngram", "occurrences", cost))
         total = costs.agg(F.zeroifnull(F.sum("occurrences"))).first()[0]
         is_frequent = F.col("occurrences") >= total / max_broadcast
@@ -137,21 +150,11 @@ class Scorer:
         """The perplexity of each ``row`` that has had its first look: ``n_words`` and one end."""
         rare_ngrams = measured.select("row", F.explode(f"{name}_rare").alias("ngram"))
         rest = rare_ngrams.join(self._rare, "ngram").groupBy("row").agg(F.sum("cost").alias("rest"))
-        nats = (F.col(f"{name}_cost") + F.zeroifnull("rest")) / _STEPS_PER_NAT
+        nats = (F.col(f"{name}_cost") + F.zeroifnull("rest")) / STEPS_PER_NAT
         perplexity = F.exp(nats / (F.col("n_words") + 1))
         return measured.join(rest, "row", "left").select("row", perplexity.alias(name))
 
 
-def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
-    """The three discounts, from how many n-grams were seen one, two, three and four times."""
-    if not all(counts_of_counts):
-        return _FALLBACK_DISCOUNTS
-    seen = (None, *counts_of_counts)
-    ratio = seen[1] / (seen[1] + 2 * seen[2])
-    found = tuple(k - (k + 1) * ratio * seen[k + 1] / seen[k] for k in (1, 2, 3))
-    return found if min(found) > 0 else _FALLBACK_DISCOUNTS
-
-
 def _keys(length: int) -> dict[str, Column]:
     return {
         "ngram": key_column(length),

@@ -30,6 +30,23 @@ _FIRST_SHAPE = 2
 _FIRST_WORD = _FIRST_SHAPE + 2 ** len(_SHAPE_PATTERNS)
 _MAX_PENDING_NGRAMS = 1_500_000
 _NGRAMS_PER_BATCH = 200_000
+_FUNCTION_WORDS = 500
+
+
+@dataclass(frozen=True)
+class CommonWords:
+    """The most frequent words with their weighted counts; of equals, the alphabetically first."""
+
+    words: pa.Array
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, docs: DataFrame, weights: CopyWeights, words: int = 2**16) -> CommonWords:
+        """Count the words of all texts, and keep so many, the most frequent first."""
+        counted = count_words(weights.texts(docs), lower_case=False, weighted=True)
+        listable = counted.where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
+        frequent = listable.orderBy(F.desc("count"), "word").limit(words).toArrow()
+        return cls(frequent["word"].combine_chunks(), frequent["count"].to_numpy())
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -81,12 +98,14 @@ class FormCoder(NgramCoder):
     function_words: pa.Array
 
     @classmethod
-    def of(cls, docs: DataFrame, weights: CopyWeights, words: int = 500) -> FormCoder:
+    def of(cls, docs: DataFrame, weights: CopyWeights, words: int = _FUNCTION_WORDS) -> FormCoder:
         """Take the most frequent words for function words; of equals, the alphabetically first."""
-        counted = count_words(weights.texts(docs), lower_case=False, weighted=True)
-        listable = counted.where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
-        frequent = listable.orderBy(F.desc("count"), "word").take(words)
-        return cls(pa.array([row.word for row in frequent], pa.string()))
+        return cls.among(CommonWords.of(docs, weights, words), words)
+
+    @classmethod
+    def among(cls, common: CommonWords, words: int = _FUNCTION_WORDS) -> FormCoder:
+        """Like ``of``, from words that have been counted already."""
+        return cls(pa.array(common.words[:words].to_pylist(), pa.string()))
 
     @property
     def size(self) -> int:

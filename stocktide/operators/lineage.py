@@ -1,4 +1,4 @@
-"""Ways to compute a DataFrame once and use it several times, both safe against executor loss."""
+"""Ways to compute a DataFrame once and use it several times, all safe against executor loss."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from stocktide.session import COMPACT_CACHES, with_defaults
+from stocktide.storage.files import FileSystem
 from stocktide.storage.store import scratch_folder
 
 
@@ -35,3 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for bulky rows: tightly compressed, and gone at the end of a block."""
+    spark = rows.sparkSession
+    parent = scratch_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -25,6 +25,8 @@ COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "
 TIMESTAMP_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # A few hundred paths are listed sooner than a Spark job to list them is started.
 QUICK_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+# Otherwise the shuffle files of a finished step stay until the next garbage collection.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Applied only where neither the cluster nor the caller has chosen a value.
 _SQL_DEFAULTS = {

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,13 @@ class FileSystem:
             raise FileExistsError(path)
         self._hadoop.mkdirs(self._path(path))
         self._hadoop.deleteOnExit(self._path(path))
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder inside ``parent``, and remove it again at the end of a block."""
+        path = f"{parent}/{uuid4().hex}"
+        self.create_scratch_folder(path)
+        try:
+            yield path
+        finally:
+            self._hadoop.delete(self._path(path), True)
