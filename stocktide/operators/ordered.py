@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.lineage import materialize
 from stocktide.operators.skew import measure_skew
+from stocktide.session import shuffle_partitions, wider_shuffles, with_defaults
+
+# The session setting for the number of rows that one task of a window should sort.
+WINDOW_ROWS_SETTING = "spark.stocktide.windowRowsPerTask"
+_DEFAULT_WINDOW_ROWS = 250_000
 
 _CHUNK = "_chunk"
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -25,12 +30,14 @@ class ChunkedWindow:
     """Groups by non-null ``keys``, each in the ascending order of ``order``.
 
     ``chunk`` names a column that never decreases in that order. It is null throughout a group that
-    is not split, and such a group costs no more than in a plain window.
+    is not split, and such a group costs no more than in a plain window. The chunks are dealt to so
+    many ``tasks``, or else to as many as Spark chooses.
     """
 
     keys: Sequence[str]
     chunk: str
     order: Sequence[str]
+    tasks: int | None = None
 
     @property
     def chunk_keys(self) -> list[str]:
@@ -73,12 +80,16 @@ class ChunkedWindow:
             else:
                 combined[name] = (F.least if aggregate is F.min else F.greatest)(name, own)
         chunks = rows.where(self.is_split()).groupBy(*self.chunk_keys).agg(*of_chunk)
-        return rows.join(chunks.withColumns(carried), self.chunk_keys, "left").withColumns(combined)
+        joined = self._dealt(rows).join(chunks.withColumns(carried), self.chunk_keys, "left")
+        return joined.withColumns(combined)
 
     def with_rank(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1, like ``row_number``."""
         return self.with_totals_before(rows, {name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.tasks, *self.chunk_keys) if self.tasks else rows
+
     def _with_neighbour(
         self,
         rows: DataFrame,
@@ -93,7 +104,7 @@ class ChunkedWindow:
         """
         in_chunk = Window.partitionBy(*self.chunk_keys).orderBy(*self.order)
         in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        marked = rows.withColumns(
+        marked = self._dealt(rows).withColumns(
             {
                 name: toward(column).over(in_chunk),
                 "_asks": self.is_split() & toward(F.lit(False), 1, True).over(in_chunk),
@@ -114,19 +125,34 @@ def in_chunks_if_hot(
     """Cut ``in_balanced_chunks`` if some group would overload a task, and otherwise not at all.
 
     No cut separates rows that tie in the order. ``merge_ties`` can shrink a flood of them first.
+
+    The number of tasks follows the number of rows. Adaptive execution never adds partitions, and
+    merges them by their compressed size, which is a small part of what sorting them takes.
     """
-    if measure_skew(rows, keys).parts_by_slot:
-        return in_balanced_chunks(merge_ties(rows) if merge_ties else rows, keys, order)
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(WINDOW_ROWS_SETTING, str(_DEFAULT_WINDOW_ROWS)))
+    skew = measure_skew(rows, keys, max_rows=per_task)
+    is_large = skew.total_rows > per_task
+    tasks = max(-(-skew.total_rows // per_task), spark.sparkContext.defaultParallelism)
+    if skew.parts_by_slot:
+        merged = merge_ties(rows) if merge_ties else rows
+        if not is_large:
+            return in_balanced_chunks(merged, keys, order)
+        with with_defaults(spark, wider_shuffles(spark, tasks)):
+            return in_balanced_chunks(merged, keys, order, max(tasks, shuffle_partitions(spark)))
+    if is_large:
+        rows = rows.repartition(tasks, *keys)
     return rows.withColumn(_CHUNK, F.lit(None).cast("int")), ChunkedWindow(keys, _CHUNK, order)
 
 
 def in_balanced_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None
 ) -> tuple[DataFrame, ChunkedWindow]:
     """Cut groups into chunks of similar size, however their values are distributed.
 
     The cuts come from range partitioning, which samples; the rows are written out so that every
-    later step sees the same cuts.
+    later step sees the same cuts. There are ranges for so many ``tasks``, or as Spark chooses.
     """
-    chunked = rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
-    return materialize(chunked), ChunkedWindow(keys, _CHUNK, order)
+    ranges = rows.repartitionByRange(*([tasks] if tasks else []), *keys, *order)
+    chunked = ranges.withColumn(_CHUNK, F.spark_partition_id())
+    return materialize(chunked), ChunkedWindow(keys, _CHUNK, order, tasks)

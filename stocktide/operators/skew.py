@@ -32,6 +32,7 @@ class Skew:
 
     slot_sql: str
     parts_by_slot: Mapping[int, int]
+    total_rows: int
 
     def is_hot(self) -> Column:
         """Whether a row's key is hot. With no hot key it is a constant that the optimizer drops."""
@@ -47,8 +48,8 @@ class Skew:
         return F.when(self.is_hot(), F.expr(f"map({entries})[{self.slot_sql}]")).otherwise(1)
 
 
-def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
-    """Find the keys that would fill over half of an average shuffle partition by themselves."""
+def measure_skew(rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf) -> Skew:
+    """Find the keys with over ``max_rows`` rows, or with half of an average shuffle partition."""
     # The hash depends on the type, which may differ on the other side of a join.
     typed = (f"try_cast(`{key}` as {rows.schema[key].dataType.simpleString()})" for key in keys)
     slot_sql = f"int(pmod(xxhash64({', '.join(typed)}), {_SLOTS}))"
@@ -56,10 +57,10 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
 
     spark, total = rows.sparkSession, sum(loads.values())
     limit = max(
-        total / shuffle_partitions(spark) / 2,
+        min(total / shuffle_partitions(spark) / 2, max_rows),
         total * _MIN_HOT_SHARE,
         int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))),
     )
     ordinary = max(total / _SLOTS, 1)
     hot = {slot: math.ceil(load / ordinary) for slot, load in loads.items() if load > limit}
-    return Skew(slot_sql, hot)
+    return Skew(slot_sql, hot, total)

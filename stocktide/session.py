@@ -86,6 +86,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def wider_shuffles(spark: SparkSession, partitions: int) -> dict[str, str]:
+    """Defaults under which a shuffle in a batch plan starts with at least so many partitions."""
+    return {_INITIAL_PARTITIONS: str(max(partitions, shuffle_partitions(spark)))}
+
+
 def set_unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Use these values for the settings that the session leaves open, and return their names."""
     open_settings = [name for name in defaults if spark.conf.get(name, None) is None]

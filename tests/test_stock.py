@@ -4,12 +4,16 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocktide import schemas
 from stocktide.functions.times import MINUTE, Months
+from stocktide.operators.ordered import WINDOW_ROWS_SETTING
+from stocktide.operators.skew import MIN_HOT_ROWS_SETTING
 from stocktide.stock import aging, assortment, planning, valuation
 from tests.build import frame, utc
 from tests.compare import tuples
+from tests.settings import changed_settings
 
 DAY = date(2025, 6, 30)
 
@@ -49,6 +53,27 @@ def test_moving_average_of_a_hot_product_equals_booking_row_by_row(as_on_a_clust
     assert tuples(valued, "product_id", "quantity_on_hand", "average_cost") == expected
 
 
+@pytest.mark.parametrize("busiest", [0, 700])
+def test_no_task_of_the_moving_average_books_far_more_than_its_share(spark, monkeypatch, busiest):
+    products = [0] * busiest + [1 + n % 530 for n in range(5300)]
+    start = utc("2025-06-01")
+    rows = [(item, start + n * MINUTE, "receipt", 1, n % 7) for n, item in enumerate(products)]
+    loads, cost_steps = [], valuation._cost_steps
+
+    def watched(booked):
+        tasks = booked.select(F.spark_partition_id().alias("task"), "stock_before")
+        loads.extend(tasks.toPandas()["task"].value_counts())
+        return cost_steps(booked)
+
+    monkeypatch.setattr(valuation, "_cost_steps", watched)
+    with changed_settings(spark, {WINDOW_ROWS_SETTING: "150", MIN_HOT_ROWS_SETTING: "1"}):
+        valued = valuation.moving_average_value(movements(*rows))
+        found = dict(tuples(valued, "product_id", "average_cost"))
+    assert sum(loads) == len(rows) and max(loads) < 700
+    costs = {item: [row[-1] for row in rows if row[0] == item] for item in set(products)}
+    assert found == pytest.approx({item: sum(paid) / len(paid) for item, paid in costs.items()})
+
+
 def test_stock_on_hand_stems_from_the_newest_receipts():
     fact = movements(
         (1, "2024-01-01", "receipt", 10, 1),
