@@ -20,6 +20,7 @@ from stocktide.operators.layout import consolidate
 from stocktide.operators.merge import unseen_rows
 from stocktide.operators.micro_batches import run_batches
 from stocktide.schemas import BUSINESS_TEXT
+from stocktide.session import with_defaults
 from stocktide.sources.landing import SOURCE_SYSTEMS, Landing, file_format
 from stocktide.storage.store import Store
 from stocktide.storage.table import Progress
@@ -86,9 +87,12 @@ class RawLayer:
             self._take(landing, arrivals, ingested_at)
             return
         checkpoint = self._store.path(f"checkpoints/{'-'.join(sorted(systems))}")
-        run_batches(
-            arrivals, lambda new, _: self._take(landing, new, ingested_at), checkpoint, max_batches
-        )
+
+        def take(new: DataFrame, _: Progress) -> None:
+            self._take(landing, new, ingested_at)
+
+        with with_defaults(self._store.spark, landing.read_defaults()):
+            run_batches(arrivals, take, checkpoint, max_batches)
 
     def file_audit(self) -> DataFrame:
         """For each registered file, how many records the layer holds and from how many batches."""

@@ -21,6 +21,7 @@ from stocktide.operators.joins import lookup
 from stocktide.operators.json_objects import with_json_object, with_json_texts
 from stocktide.operators.lineage import materialize
 from stocktide.schemas import BUSINESS_COLUMNS
+from stocktide.session import with_defaults
 from stocktide.storage.files import FileSystem
 
 
@@ -69,6 +70,10 @@ class Landing(ABC):
             case other:
                 raise ValueError(f"{other} files declare their own schema")
 
+    def read_defaults(self) -> dict[str, str]:
+        """The settings under which this landing is best read, where the session has no others."""
+        return {}
+
     @abstractmethod
     def arrivals(self) -> DataFrame:
         """A stream with a row per file, holding at least ``file_name`` and ``source_system``."""
@@ -184,6 +189,19 @@ class LandingFolder(Landing):
         modified_at = F.col("_metadata.file_modification_time")
         self._arrived_at = modified_at if arrived_at is None else arrived_at
 
+    def read_defaults(self) -> dict[str, str]:
+        # Otherwise each file is looked up by a task of its own, and only 32 are read by one.
+        # Every task sends back some kilobytes of metrics, about as much as a small file holds.
+        listing = "spark.sql.sources.parallelPartitionDiscovery"
+        defaults = {
+            f"{listing}.parallelism": str(2 * self._spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "128k",
+        }
+        if FileSystem(self._spark, self._root).qualified(self._root).startswith("file:"):
+            # A mounted folder tells a file's size sooner than a task could report it.
+            defaults[f"{listing}.threshold"] = str(self.FILES_PER_BATCH)
+        return defaults
+
     def arrivals(self) -> DataFrame:
         if not FileSystem(self._spark, self._root).exists(self._root):
             raise FileNotFoundError(f"there is no landing folder {self._root}")
@@ -234,7 +252,9 @@ class LandingFolder(Landing):
     def _load(self, reader: DataFrameReader, source_system: str) -> DataFrame:
         whole_folder = [f"{self._root}/{source_system}"]
         paths = whole_folder if self._paths is None else list(self._paths[source_system])
-        return reader.load(paths).withColumns(
+        with with_defaults(self._spark, self.read_defaults()):
+            rows = reader.load(paths)
+        return rows.withColumns(
             {
                 "file_name": F.col("_metadata.file_path"),
                 "arrived_at": self._arrived_at,

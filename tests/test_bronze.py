@@ -6,6 +6,7 @@ from uuid import UUID
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stocktide.functions.times import instant
@@ -123,6 +124,22 @@ def test_each_file_in_a_folder_is_taken_once(spark, store, landing, landing_dir)
     assert all(batches == min(records, 1) for records, batches in audit)
 
 
+def test_small_files_share_their_tasks(spark, store, tmp_path):
+    files = 100 * spark.sparkContext.defaultParallelism
+    (tmp_path / "wms").mkdir()
+    for number in range(files):
+        (tmp_path / "wms" / f"{number}.json").write_text(f'{{"transaction_id": {number}}}')
+
+    def tasks_so_far():
+        probe = spark.sparkContext.parallelize([0], 1)
+        return probe.map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    raw, before = RawLayer(store), tasks_so_far()
+    raw.ingest_new(LandingFolder(spark, str(tmp_path)))
+    assert tasks_so_far() - before < files / 4
+    assert raw.read().count() == files
+
+
 def test_file_that_is_offered_again_is_not_taken_again(store, awkward, awkward_dir):
     replay = Replay(awkward.table("landing_files"), store.path("inbox"))
     raw = RawLayer(store)
