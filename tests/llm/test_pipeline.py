@@ -1,4 +1,5 @@
 from collections import Counter
+from tempfile import mkdtemp
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,17 @@ def test_each_stage_takes_odd_rows(spark, rows, docs, corpus_dir, name, stage):
     assert result.isEmpty() == (not rows)
 
 
+def test_first_stage_leaves_little_on_disk_for_the_later_ones(spark, tmp_path, monkeypatch):
+    texts = [prose(n, 2000) for n in range(100)]
+    docs = documents(list(enumerate([*texts, "too short"])))
+    with monkeypatch.context() as patch:
+        patch.setattr("stocktide.operators.lineage.scratch_folder", lambda _: mkdtemp(dir=tmp_path))
+        kept = corpus_pipeline.filter_by_quality(spark, docs, str(tmp_path))
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 2
+    assert tuples(kept, "doc_id") == [(n,) for n in range(100)]
+
+
 def test_decisions_of_every_stage_reach_the_sequences(spark, tmp_path):
     banner = "A banner that is long enough to be counted as a common line"
     clean = {n: prose(n, 200) for n in range(40)}
