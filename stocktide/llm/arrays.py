@@ -56,6 +56,23 @@ def find_sorted(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ascending[places] == wanted, places, -1)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The indices that sort keys of 0 or more. Sorting values is far faster, so they ride along."""
+    bits = len(keys).bit_length()
+    dropped = max(int(keys.max(initial=0)).bit_length() + bits - 63, 0)
+    order = (keys >> dropped).astype(np.int64, copy=False)
+    order <<= bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= 2**bits - 1
+    if dropped:
+        # Wide keys have given their lowest bits to the indices, which seldom affects their order.
+        nearly = keys.take(order)
+        if (nearly[1:] < nearly[:-1]).any():
+            return order[np.argsort(nearly, kind="stable")]
+    return order
+
+
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each run's bytes as one binary value."""
     return _as_large_binary(values, offsets).cast(pa.binary())

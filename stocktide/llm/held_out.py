@@ -7,8 +7,8 @@ are shuffled in packed parcels, one from each block of texts to each bucket, and
 2. Those parts are added up, and the totals are sent back.
 3. Buckets count again, now with the texts in which each trigram occurs, and send these their costs.
 
-Each step runs in a few waves, so only one wave's shuffle files are needed at once.
-Neither buckets nor waves change a result.
+Each step runs in waves, more of them for a larger corpus, so only one wave's shuffle files are
+needed at once. Neither buckets nor waves change a result.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import Words, find_sorted, from_binary, offsets_of, padded, to_binary
+from stocktide.llm.arrays import Words, from_binary, offsets_of, padded, stable_order, to_binary
 from stocktide.llm.copy_weights import UNIT, CopyWeights
 from stocktide.llm.ngrams import CommonWords, NgramCoder
 from stocktide.llm.smoothing import STEPS_PER_NAT, discounts
@@ -36,8 +37,10 @@ from stocktide.llm.trigram_buckets import (
     UNLISTED,
     Bucket,
     Dealing,
+    distinct,
     pack,
-    stable_order,
+    run_bounds,
+    shortened,
     unpack,
 )
 from stocktide.llm.word_measures import WordMeasure
@@ -46,9 +49,9 @@ from stocktide.operators.lineage import materialize, stored_briefly
 # The session setting for the number of trigrams that a task works on at once.
 BUCKET_TRIGRAMS_SETTING = "spark.stocktide.bucketTrigrams"
 _DEFAULT_BUCKET_TRIGRAMS = 750_000
-_PARTS_PER_BUCKET = 3
-_WAVES = 6
-_MIN_BUCKETS_PER_WAVE = 6
+# The trigrams of a small vocabulary repeat within each block, so more fit a bucket and a wave.
+_REPEATS_PER_BUCKET, _REPEATS_PER_WAVE = 4, 3
+_COUNTING_TASKS = 4
 _SLICE_TOKENS = 100_000
 _COST_BYTES = 5
 _PARCELS_PER_BATCH = 200
@@ -65,6 +68,17 @@ class _Parcel(NamedTuple):
     content: bytes
 
 
+class CodeCounts(NamedTuple):
+    """How often each short code is the middle of a trigram, and the ``weights`` of its words.
+
+    The words of no single unlisted token weigh more than ``unlisted_limit`` together.
+    """
+
+    occurrences: np.ndarray
+    weights: np.ndarray
+    unlisted_limit: int
+
+
 class HeldOutScorer:
     """The perplexities of all documents of a corpus under the trigrams of that corpus.
 
@@ -74,46 +88,61 @@ class HeldOutScorer:
     def __init__(
         self, coder: NgramCoder, weights: CopyWeights, common: CommonWords, max_broadcast: int
     ) -> None:
-        tokens, places = np.unique(coder.tokens(common.words), return_inverse=True)
+        tokens, examples, places = np.unique(
+            coder.tokens(common.words), return_index=True, return_inverse=True
+        )
         counts = np.bincount(places, common.counts)
         listed = np.argsort(-counts, kind="stable")[: min(max_broadcast, UNLISTED - END - 1)]
         self._coder, self._weights = coder, weights
-        self._listed, self._shares = tokens[listed], counts[listed] / max(counts.sum(), 1)
+        self.listed_words = common.words.take(examples[listed])
+        self.short_codes = partial(_short_codes, pa.array(tokens[listed]))
+
+    def first_look(
+        self, name: str, mark: Callable[[pa.Array], np.ndarray] | None = None
+    ) -> WordMeasure:
+        """Set a text's codes aside for ``score``: two bytes each, and the unlisted tokens whole.
 
-    def first_look(self, name: str) -> WordMeasure:
-        """Set a text's codes aside for ``score``: two bytes each, and the unlisted tokens whole."""
-        coder, order = self._coder, np.argsort(self._listed)
-        listed, codes = self._listed[order], np.append(order + END + 1, UNLISTED).astype("<u2")
+        With ``mark``, the byte that it gives to each unlisted word is set aside as well.
+        """
+        coder, short_codes = self._coder, self.short_codes
+        names = [f"{name}_{part}" for part in ("low", "high", "rare", *["marks"] * bool(mark))]
 
         def measure(words: Words) -> Columns:
             tokens = coder.tokens(words.distinct)
-            short = codes[find_sorted(listed, tokens)][words.codes]
-            rare = np.flatnonzero(short == UNLISTED)
-            bounds = np.searchsorted(rare, words.offsets)
-            return {
-                f"{name}_low": to_binary(short.view("u1")[0::2], words.offsets),
-                f"{name}_high": to_binary(short.view("u1")[1::2], words.offsets),
-                f"{name}_rare": to_binary(tokens[words.codes[rare]], bounds),
-            }
-
-        return WordMeasure(measure, f"{name}_low binary, {name}_high binary, {name}_rare binary")
-
-    def score(self, measured: DataFrame, name: str) -> DataFrame:
+            codes = short_codes(tokens)
+            short = codes.take(words.codes)
+            at = np.flatnonzero(short == UNLISTED)
+            rare, bounds = words.codes.take(at), np.searchsorted(at, words.offsets)
+            found = [to_binary(short.view("u1")[place::2], words.offsets) for place in (0, 1)]
+            found.append(to_binary(tokens.take(rare), bounds))
+            if mark:
+                marks, unlisted = np.zeros(len(codes), "u1"), np.flatnonzero(codes == UNLISTED)
+                marks[unlisted] = mark(words.distinct.take(unlisted))
+                found.append(to_binary(marks.take(rare), bounds))
+            return dict(zip(names, found))
+
+        return WordMeasure(measure, ", ".join(f"{column} binary" for column in names))
+
+    def count(self, measured: DataFrame, name: str) -> CodeCounts:
+        """Count the codes in the stored first looks of the whole corpus."""
+        counted = map_partitions(self._texts(measured, name), _count_codes, _PARCELS)
+        totals = _added_up(counted, range(_COUNTING_TASKS), (3, 2**16 // _COUNTING_TASKS))
+        occurrences, weights, unlisted = np.hstack(totals)
+        return CodeCounts(occurrences, weights, int(unlisted.max()))
+
+    def score(self, measured: DataFrame, name: str, counts: CodeCounts | None = None) -> DataFrame:
         """The perplexity of each ``row``. The stored first looks must be those of the whole corpus.
 
-        They need ``n_words``, and each text's ``weight`` if the corpus has copies.
+        They need ``n_words``, and each text's ``weight`` if the corpus has copies. Their codes are
+        counted unless ``counts`` are given.
         """
-        if "weight" not in measured.columns:
-            if not self._weights.copied.isEmpty():
-                raise ValueError("a corpus with copies must be measured with its weights")
-            measured = measured.withColumn("weight", F.lit(UNIT))
-        codes = (F.col(f"{name}_{part}").alias(part) for part in ("low", "high", "rare"))
-        texts = measured.select("row", "weight", *codes)
+        texts, counts = self._texts(measured, name), counts or self.count(measured, name)
         settings = measured.sparkSession.conf
         block = int(settings.get(BUCKET_TRIGRAMS_SETTING, str(_DEFAULT_BUCKET_TRIGRAMS)))
-        dealing = self._dealing(measured, block)
-        # The trigrams of a small vocabulary repeat within each block, so their parcels are small.
-        most_waves = _WAVES if self._coder.size > UNLISTED else 1
+        is_small = self._coder.size <= UNLISTED
+        dealing = Dealing.of(counts.occurrences, block * (_REPEATS_PER_BUCKET if is_small else 1))
+        # The tightly packed trigrams of common tokens come last, when the most sums are stored.
+        waves = dealing.waves(_REPEATS_PER_WAVE if is_small else 1)[::-1]
 
         def trigrams(wave: range, with_texts: bool) -> DataFrame:
             send = partial(_send_trigrams, dealing, wave, block, with_texts)
@@ -122,40 +151,49 @@ class HeldOutScorer:
         with ExitStack() as until_scored:
             with ExitStack() as until_added:
                 report, parts = partial(_report_sums, dealing), []
-                for wave in _waves(dealing.buckets, most_waves):
+                for wave in waves:
                     reported = _deliver(trigrams(wave, with_texts=False), wave, report)
                     parts.append(until_added.enter_context(stored_briefly(reported)))
                 reported, parts = reduce(DataFrame.union, parts), []
-                for wave in _waves(dealing.shards, most_waves):
+                for wave in _even_runs(dealing.shards, -(-len(waves) // 2)):
                     added = _deliver(_of_kind(reported, _SUMS), wave, _add_sums)
                     parts.append(until_scored.enter_context(stored_briefly(added)))
                 totals = reduce(DataFrame.union, parts)
-                tallies = _added_tallies(_of_kind(reported.union(totals), _TALLY))
+                tallied = _of_kind(reported.union(totals), _TALLY)
+                tallies = np.vstack(_added_up(tallied, range(1, 4), (1, 6)))
 
             charge, parts = partial(_charge_texts, dealing, tallies, 1 / self._coder.size), []
-            for wave in _waves(dealing.buckets, most_waves):
+            for wave in waves:
                 asked = trigrams(wave, with_texts=True).union(_of_kind(totals, _SUMS))
-                charged = _deliver(asked, wave, charge).repartition(len(wave), "receiver")
+                charged = _deliver(asked, wave, charge).repartition(-(-len(wave) // 4), "receiver")
                 parts.append(materialize(_receive(charged, _add_costs, "row long, cost long")))
 
         costs = reduce(DataFrame.union, parts).groupBy("row").agg(F.sum("cost").alias("cost"))
         perplexity = F.exp(F.col("cost") / STEPS_PER_NAT / (F.col("n_words") + 1)).alias(name)
         return measured.select("row", "n_words").join(costs, "row").select("row", perplexity)
 
-    def _dealing(self, measured: DataFrame, bucket_trigrams: int) -> Dealing:
-        texts, words = measured.agg(F.count("*"), F.zeroifnull(F.sum("n_words"))).first()
-        trigrams = max(texts + words, 1)
-        buckets = -(-trigrams // bucket_trigrams)
-        shares = np.zeros(UNLISTED + 1)
-        shares[BEGIN] = texts / trigrams
-        shares[END + 1 : END + 1 + len(self._shares)] = self._shares
-        parts = np.ceil(shares * buckets * _PARTS_PER_BUCKET).clip(1, buckets)
-        return Dealing(buckets, parts.astype(np.uint32))
+    def _texts(self, measured: DataFrame, name: str) -> DataFrame:
+        if "weight" not in measured.columns:
+            if not self._weights.copied.isEmpty():
+                raise ValueError("a corpus with copies must be measured with its weights")
+            measured = measured.withColumn("weight", F.lit(UNIT))
+        codes = (F.col(f"{name}_{part}").alias(part) for part in ("low", "high", "rare"))
+        return measured.select("row", "weight", *codes)
+
+
+def stored_codes(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The short codes whose bytes are in ``low`` and ``high``, and each text's offset."""
+    (low, offsets), (high, _) = (from_binary(texts[part], "u1") for part in ("low", "high"))
+    return high.astype(np.uint16) << 8 | low, offsets
+
+
+def _short_codes(listed: pa.Array, tokens: np.ndarray) -> np.ndarray:
+    places = pc.index_in(pa.array(tokens), value_set=listed).fill_null(UNLISTED - END - 1)
+    return (places.to_numpy() + END + 1).astype("<u2")
 
 
-def _waves(buckets: int, most: int) -> list[range]:
-    waves = max(min(most, buckets // _MIN_BUCKETS_PER_WAVE), 1)
-    return [range(*ends) for ends in pairwise(buckets * at // waves for at in range(waves + 1))]
+def _even_runs(length: int, runs: int) -> list[range]:
+    return [range(*ends) for ends in pairwise(length * at // runs for at in range(runs + 1))]
 
 
 def _of_kind(parcels: DataFrame, kind: int) -> DataFrame:
@@ -195,61 +233,80 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
     return ((int(values[start]), start, end) for start, end in pairwise(cuts) if start < end)
 
 
+def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The occurrences and weights of the codes, and the weights of unlisted tokens by 16 bits."""
+    counts = np.zeros((3, 2**16), np.int64)
+    for texts in slices(batches, "low", 4 * _SLICE_TOKENS):
+        (short, offsets), (rare, bounds) = stored_codes(texts), from_binary(texts["rare"], "<u8")
+        counts[0] += np.bincount(short, minlength=2**16)
+        counts[0, BEGIN] += texts.num_rows
+        for total, codes, ends in zip(counts[1:], (short, rare.astype("u2")), (offsets, bounds)):
+            weights = texts["weight"].to_numpy().astype(float).repeat(np.diff(ends))
+            total += np.bincount(codes, weights, 2**16).astype(np.int64)
+    pieces = enumerate(np.hsplit(counts, _COUNTING_TASKS))
+    yield _as_columns([_Parcel(to, _TALLY, 0, pack(piece)) for to, piece in pieces])
+
+
 def _send_trigrams(
     dealing: Dealing, wave: range, block: int, with_texts: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """Cut the texts into blocks of consecutive rows. A block sends under its first row."""
-    pending, size, next_row = [], 0, None
+    pending, size, next_row, middles = [], 0, None, dealing.middles_in(wave)
     for part in slices(batches, "low", _SLICE_TOKENS):
         rows = part["row"].to_numpy()
         for _, start, end in _runs(rows - np.arange(len(rows))):
             if size and (size >= block or rows[start] != next_row):
                 yield _block_parcels(pending, with_texts)
                 pending, size = [], 0
-            pending.append(_trigrams_in(part.slice(start, end - start), dealing, wave))
+            pending.append(_trigrams_in(part.slice(start, end - start), dealing, wave, middles))
             size, next_row = size + len(pending[-1][0]), rows[end - 1] + 1
     if size:
         yield _block_parcels(pending, with_texts)
 
 
-def _trigrams_in(texts: pa.RecordBatch, dealing: Dealing, wave: range) -> tuple[np.ndarray, ...]:
-    """The bucket, the three codes, the weight and the row of each trigram of a wave."""
-    (low, offsets), (high, _) = (from_binary(texts[part], "u1") for part in ("low", "high"))
+def _trigrams_in(
+    texts: pa.RecordBatch, dealing: Dealing, wave: range, middles: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """A sort key, the bucket, the three codes, the weight and the row of each trigram of a wave."""
+    short, offsets = stored_codes(texts)
     lengths = np.diff(offsets)
     # Two beginnings precede each text, and one end follows it.
     gaps = np.hstack([2, np.full(len(lengths) - 1, 3), 1])
-    short = padded(high.astype(np.uint16) << 8 | low, lengths, gaps, BEGIN)
-    bounds = offsets_of(lengths + 3)
+    short, bounds = padded(short, lengths, gaps, BEGIN), offsets_of(lengths + 3)
     short[bounds[1:] - 1] = END
     codes = short.astype(np.uint64)
-    codes[short == UNLISTED] = from_binary(texts["rare"], "<u8")[0]
-    buckets = dealing.buckets_of(codes)
-    at = np.flatnonzero((buckets >= wave.start) & (buckets < wave.stop) & (short[2:] != BEGIN))
+    at = np.flatnonzero(middles.take(codes[1:-1].view(np.int64)) & (short[2:] != BEGIN))
+    codes[np.flatnonzero(short == UNLISTED)] = from_binary(texts["rare"], "<u8")[0]
+    buckets = dealing.buckets_of(codes[1:].take(at), codes[2:].take(at))
+    own = np.flatnonzero((buckets >= wave.start) & (buckets < wave.stop))
+    at, buckets = at.take(own), buckets.take(own)
+    first, middle, last = (codes[place:].take(at) for place in range(3))
+    # Buckets ascend with their middle codes, so the sum of the two sorts by both.
+    keys = (buckets + shortened(middle) << 16 | shortened(last)) << 10
+    keys |= (first + middle + last).view(np.int64) & 2**10 - 1
     per_text = np.diff(np.searchsorted(at, bounds))
     carried = (texts[name].to_numpy().repeat(per_text) for name in ("weight", "row"))
-    return buckets[at], codes[at], codes[1:][at], codes[2:][at], *carried
+    return keys, buckets.astype(np.int32), first, middle, last, *carried
 
 
 def _block_parcels(pending: Sequence[tuple[np.ndarray, ...]], with_texts: bool) -> Columns:
-    """Sorting brings equal trigrams together, so that a frequent one is sent once per block."""
-    buckets, *codes, weights, rows = map(np.hstack, zip(*pending))
-    first, middle, last = (np.minimum(each, UNLISTED).view(np.int64) for each in codes)
-    order = stable_order(last << 16 | first)
-    order = order[stable_order((buckets.astype(np.int64) << 16 | middle)[order])]
-    codes = [each[order] for each in codes]
-    differs = reduce(np.logical_or, (each[1:] != each[:-1] for each in codes))
-    starts = np.flatnonzero(np.append(True, differs))
-    summed = np.add.reduceat(weights[order].astype(np.uint64), starts)
-    entries = np.stack([*(each[starts] for each in codes), summed])
-
-    sender, runs = int(rows[0]), list(_runs(buckets[order[starts]]))
-    parcels = [_Parcel(to, _COUNTS, sender, pack(entries[:, a:b])) for to, a, b in runs]
-    if with_texts:
-        # The lowest bit marks the first occurrence of each entry.
-        texts, bounds = (rows[order] - sender) << 1, np.append(starts, len(order))
-        texts[starts] |= 1
-        for to, a, b in runs:
-            parcels.append(_Parcel(to, _TEXTS, sender, pack(texts[None, bounds[a] : bounds[b]])))
+    """Sorting brings most equal trigrams together, and each run of them is sent as one entry."""
+    keys, buckets, *codes, weights, rows = zip(*pending)
+    order = stable_order(np.hstack(keys))
+    codes = [np.hstack(each).take(order) for each in codes]
+    bounds = run_bounds(*codes)
+    starts, summed = bounds[:-1], np.diff(offsets_of(np.hstack(weights).take(order)).take(bounds))
+    rows = np.hstack(rows)
+
+    sender, parcels = int(rows[0]), []
+    for to, a, b in _runs(np.hstack(buckets).take(order.take(starts))):
+        entries = [*(each.take(starts[a:b]) for each in codes), summed[a:b].view(np.uint64)]
+        parcels.append(_Parcel(to, _COUNTS, sender, pack(np.stack(entries))))
+        if with_texts:
+            # The lowest bit marks the first occurrence of each entry.
+            texts = (rows.take(order[bounds[a] : bounds[b]]) - sender) << 1
+            texts[starts[a:b] - bounds[a]] |= 1
+            parcels.append(_Parcel(to, _TEXTS, sender, pack(texts[None])))
     return _as_columns(parcels)
 
 
@@ -270,14 +327,14 @@ def _report_sums(dealing: Dealing, number: int, parcels: Iterator[_Parcel]) -> I
 def _add_sums(shard: int, parcels: Iterator[_Parcel]) -> Iterator[Columns]:
     """Answer each bucket with the totals of the sums that it has reported, in the same order."""
     parts, senders = _opened(parcels)
-    tokens, kinds = (pa.array(row).dictionary_encode().indices.to_numpy() for row in parts[:2])
-    names = pa.array(tokens.astype(np.int64) << 32 | kinds).dictionary_encode()
-    places, totals = names.indices.to_numpy(), np.zeros((4, len(names.dictionary)), np.int64)
+    names, places = distinct(distinct(parts[0])[1] << 16 | parts[1].view(np.int64))
+    totals = np.zeros((4, len(names)), np.int64)
     for total, part in zip(totals, parts[2:].view(np.int64)):
         np.add.at(total, places, part)
-    is_unigram = np.zeros(len(names.dictionary), bool)
+    is_unigram = np.zeros(len(names), bool)
     is_unigram[places[parts[1] == LAST_TOKEN]] = True
-    sent = [_Parcel(to, _SUMS, shard, pack(totals[:, places[at]])) for to, at in senders.items()]
+    answers = ((to, totals.take(places[at], axis=1)) for to, at in senders.items())
+    sent = [_Parcel(to, _SUMS, shard, pack(answer)) for to, answer in answers]
     yield _as_columns([*sent, _tally(1, totals[0, is_unigram])])
 
 
@@ -288,14 +345,15 @@ def _tally(length: int, counts: np.ndarray) -> _Parcel:
     return _Parcel(length, _TALLY, 0, pack(tally[None]))
 
 
-def _added_tallies(parcels: DataFrame) -> np.ndarray:
-    """One tally for each order, from 1 up."""
+def _added_up(parcels: DataFrame, receivers: range, shape: tuple[int, int]) -> list[np.ndarray]:
+    """For each receiver, the sum of the tables of this shape that were sent to it."""
 
-    def add(length: int, own: Iterator[_Parcel]) -> Iterator[Columns]:
-        yield {"length": [length], "tally": sum(unpack(each.content) for each in own).tolist()}
+    def add(receiver: int, own: Iterator[_Parcel]) -> Iterator[Columns]:
+        yield {"receiver": [receiver], "total": [pack(sum(unpack(each.content) for each in own))]}
 
-    found = dict(_deliver(parcels, range(1, 4), add, "length long, tally array<long>").collect())
-    return np.array([found.get(length, [0] * 6) for length in (1, 2, 3)])
+    found = dict(_deliver(parcels, receivers, add, "receiver long, total binary").collect())
+    nothing = pack(np.zeros(shape, np.int64))
+    return [unpack(found.get(receiver, nothing)).view(np.int64) for receiver in receivers]
 
 
 def _charge_texts(

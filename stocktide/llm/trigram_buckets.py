@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 
+from stocktide.llm.arrays import offsets_of, stable_order
 from stocktide.llm.copy_weights import UNIT
 
 # A frequent token has a code between ``END`` and ``UNLISTED``. Any other is its own 64-bit code.
@@ -22,29 +25,73 @@ BEGIN, END, UNLISTED = 0, 1, 2**16 - 1
 LAST_TOKEN, _MIDDLE_TOKEN = END, UNLISTED
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_HASH_BITS = 31
 _HEADER_BYTES = 12
+# Formulas are worked out for so many n-grams at a time, which fit into the processor's cache.
+_CACHED_NGRAMS = 2**14
+_USUAL_WAVES, _MAX_WAVES = 6, 16
+_MIN_BUCKETS_PER_WAVE = 6
+# The room that trigrams take, by whether their middle token has a short code or a long one.
+_SHORT_ROOM, _LONG_ROOM = 1, 2
 
 
 @dataclass(frozen=True)
 class Dealing:
-    """The number of ``buckets``, and into how many ``parts`` each short middle code is split."""
+    """The ``first`` bucket of each short middle code, and the number of ``parts`` it is split into.
 
-    buckets: int
+    The unlisted tokens share the parts of ``UNLISTED``, and each of them lies in only one.
+    """
+
+    first: np.ndarray
     parts: np.ndarray
 
+    @classmethod
+    def of(cls, occurrences: np.ndarray, bucket_trigrams: int) -> Dealing:
+        """Fill one bucket after the other, and split only the codes that overflow a whole one."""
+        first, parts = np.zeros(UNLISTED + 1, np.int32), np.zeros(UNLISTED + 1, np.int32)
+        buckets = room = 0
+        for code in np.flatnonzero(occurrences).tolist():
+            count = int(occurrences[code])
+            parts[code] = needed = -(-count // bucket_trigrams)
+            if count > room:
+                buckets, room = buckets + needed, bucket_trigrams
+            first[code], room = buckets - needed, room - count
+        return cls(first, parts)
+
+    @property
+    def buckets(self) -> int:
+        """The number of tasks that count trigrams."""
+        return max(int((self.first + self.parts).max()), 1)
+
     @property
     def shards(self) -> int:
         """The number of tasks that add up the shared sums."""
         return -(-self.buckets // 4)
 
-    def parts_of(self, codes: np.ndarray) -> np.ndarray:
-        """The parts of each of these middle tokens."""
-        return self.parts[np.minimum(codes, UNLISTED).view(np.int64)]
+    def waves(self, merged: int = 1) -> list[range]:
+        """Runs of buckets that take about equal room, or so many of those runs merged into one.
+
+        More buckets get smaller parcels, which pack less tightly, so they are given more waves.
+        """
+        wanted = min(max(isqrt(self.buckets // _MIN_BUCKETS_PER_WAVE), _USUAL_WAVES), _MAX_WAVES)
+        waves = max(min(wanted // merged, self.buckets // _MIN_BUCKETS_PER_WAVE), 1)
+        long = self.parts[UNLISTED]
+        room = offsets_of(np.repeat([_SHORT_ROOM, _LONG_ROOM], [self.buckets - long, long]))
+        cuts = np.searchsorted(room, room[-1] * np.arange(waves + 1) // waves)
+        return [range(*ends) for ends in pairwise(cuts.tolist())]
 
-    def buckets_of(self, codes: np.ndarray) -> np.ndarray:
-        """The bucket of each three neighbours in a row of codes."""
-        hashes = _hashed(codes)
-        return (hashes[1:-1] + hashes[2:] % self.parts_of(codes[1:-1])) % np.uint32(self.buckets)
+    def middles_in(self, wave: range) -> np.ndarray:
+        """For each short code, whether it has a part in one of these buckets."""
+        return (self.first < wave.stop) & (self.first + self.parts > wave.start)
+
+    def is_split(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each of these middle tokens lies in several buckets."""
+        return (self.parts.take(shortened(codes)) > 1) & (codes < UNLISTED)
+
+    def buckets_of(self, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The bucket of each trigram, from its middle and last code."""
+        short, hashes = shortened(middle), _hashed(np.where(middle < UNLISTED, last, middle))
+        return self.first.take(short) + (hashes * self.parts.take(short) >> _HASH_BITS)
 
 
 class Bucket:
@@ -57,37 +104,45 @@ class Bucket:
         codes, (first, middle, last) = _numbered(entries[:3])
         bits = len(codes).bit_length()
         mask = 2**bits - 1
-        bigrams, suffix = _distinct(middle << bits | last)
-        trigrams, self._trigram = _distinct(suffix << bits | first)
-        self._suffix = trigrams >> bits
-        middles, self._middle = _distinct(bigrams >> bits)
-        lasts, self._last = _distinct(bigrams & mask)
-        contexts, self._context = _distinct(self._middle[self._suffix] << bits | trigrams & mask)
-
-        weights = np.zeros(len(trigrams), np.int64)
-        np.add.at(weights, self._trigram, entries[3].view(np.int64))
+        pairs = middle << bits | first
+        by_context = stable_order(pairs)
+        contexts, context = _ranked(pairs.take(by_context))
+        # A second stable sort leaves the entries of each trigram next to each other.
+        pairs = (middle << bits | last).take(by_context)
+        by_suffix = stable_order(pairs)
+        bigrams, suffix = _ranked(pairs.take(by_suffix))
+        context, self._order = context.take(by_suffix), by_context.take(by_suffix)
+        self._bounds = run_bounds(suffix, context)
+        self._suffix, self._context = (each.take(self._bounds[:-1]) for each in (suffix, context))
+        middles, self._middle = _ranked(bigrams >> bits)
+        preceded = np.bincount(bigrams & mask)
+        lasts = np.flatnonzero(preceded > 0)
+        self._last = (np.cumsum(preceded > 0) - 1).take(bigrams & mask)
+
+        weights = np.diff(offsets_of(entries[3].view(np.int64).take(self._order))[self._bounds])
         # The weights of near copies add up to about one, and a little more must not count as two.
         self.trigram_counts = np.maximum((weights + UNIT // 2) // UNIT, 1)
         # A lower order counts the different tokens that precede an n-gram.
         self.bigram_counts = np.bincount(self._suffix)
         self._sums = np.hstack(
             [
-                np.pad(np.bincount(self._last)[None], ((0, 3), (0, 0))),
+                np.pad(preceded[None, lasts], ((0, 3), (0, 0))),
                 _context_sums(self._middle, self.bigram_counts),
                 _context_sums(self._context, self.trigram_counts),
             ]
         )
         self._order_starts = [len(lasts), len(lasts) + len(middles)]
 
-        is_split = dealing.parts_of(codes[middles]) > 1
-        is_shared = np.hstack([np.ones(len(lasts), bool), is_split, is_split[contexts >> bits]])
-        tokens = codes[np.hstack([lasts, middles, contexts & mask])[is_shared]]
-        kinds = np.repeat([LAST_TOKEN, _MIDDLE_TOKEN], [len(lasts), len(middles)])
-        kinds = codes[np.hstack([kinds, middles[contexts >> bits]])[is_shared]]
-        shards = (_hashed(tokens) % dealing.shards).astype(np.int64)
+        split = np.flatnonzero(dealing.is_split(middles))
+        of_split = np.flatnonzero(dealing.is_split(contexts >> bits)) if len(split) else split
+        tokens = codes[np.hstack([lasts, middles[split], contexts[of_split] & mask])]
+        kinds = np.repeat([LAST_TOKEN, _MIDDLE_TOKEN], [len(lasts), len(split)])
+        kinds = codes[np.hstack([kinds, contexts[of_split] >> bits])]
+        shards = _hashed(tokens) % dealing.shards
         order = stable_order(shards)
         self.shared_names, self.shards = np.stack([tokens[order], kinds[order]]), shards[order]
-        self._shared = np.flatnonzero(is_shared)[order]
+        higher = map(np.add, (split, of_split), self._order_starts)
+        self._shared = np.hstack([np.arange(len(lasts)), *higher])[order]
 
     def shared_sums(self) -> np.ndarray:
         """This bucket's part of each shared sum, as a column of four numbers."""
@@ -102,7 +157,8 @@ class Bucket:
     ) -> np.ndarray:
         """The chance that each entry's trigram would have if it had been counted once less."""
         sums = self._sums.copy()
-        sums[:, self._shared] = shared_totals
+        for row, totals in zip(sums, shared_totals):
+            row[self._shared] = totals
         of_lasts, of_middles, of_contexts = np.hsplit(sums, self._order_starts)
         nothing = np.zeros(of_lasts.shape[1], np.int64)
         orders = (
@@ -110,26 +166,26 @@ class Bucket:
             (self.bigram_counts, of_middles, self._middle, self._last),
             (self.trigram_counts, of_contexts, self._context, self._suffix),
         )
-        chance = held_out = np.array([uniform])
+        chances = np.full((2, 1), uniform)
         for (count, (total, *seen), context, suffix), taken in zip(orders, discounts):
-            freed = sum(kind * part for kind, part in zip(seen, taken))[context]
-            total, lower = total[context], chance[suffix]
-            now, before = (np.take([0.0, *taken], each, mode="clip") for each in (count, count - 1))
-            # An n-gram that loses its only count no longer counts for the lower order either.
-            fallback = np.where(count == 1, held_out[suffix], lower)
-            mass = count - 1 - before + (freed - now + before) * fallback
-            chance = (count - now + freed * lower) / total
-            held_out = np.where(total > 1, mass / np.maximum(total - 1, 1), fallback)
-        return held_out[self._trigram]
+            freed = sum(kind * part for kind, part in zip(seen, taken))
+            lower, chances = chances, np.empty((2, len(count)))
+            for start in range(0, len(count), _CACHED_NGRAMS):
+                at = slice(start, start + _CACHED_NGRAMS)
+                given = total.take(context[at]), freed.take(context[at]), *lower.take(suffix[at], 1)
+                chances[0, at], chances[1, at] = _interpolated(count[at], taken, *given)
+        held_out = np.empty(len(self._order))
+        held_out[self._order] = chances[1].repeat(np.diff(self._bounds))
+        return held_out
 
 
 def pack(table: np.ndarray, width: int = 3) -> bytes:
     """Compress rows of 64-bit numbers, of which most fit into ``width`` bytes, without loss."""
     values, limit = table.ravel().view("<u8"), 256**width - 1
-    narrow = np.minimum(values, limit)
+    narrow = np.minimum(values, limit).astype("<u4" if width <= 4 else "<u8", copy=False)
     # Bytes of the same significance resemble each other, so they are put side by side.
-    content = narrow.view("u1").reshape(-1, 8).T[:width].tobytes()
-    content += values[narrow == limit].tobytes()
+    planes = [(narrow >> 8 * place).astype("u1") for place in range(width)]
+    content = b"".join([*planes, values.take(np.flatnonzero(narrow == limit))])
     header = np.array([*table.shape, len(content)], "<u4").tobytes()
     return header + pa.compress(content, "zstd", asbytes=True)
 
@@ -138,37 +194,68 @@ def unpack(packed: bytes, width: int = 3) -> np.ndarray:
     """The numbers that were packed with this width, unsigned."""
     rows, columns, length = np.frombuffer(packed[:_HEADER_BYTES], "<u4").tolist()
     content = np.frombuffer(pa.decompress(packed[_HEADER_BYTES:], length, "zstd"), "u1")
-    values = np.zeros(rows * columns, "<u8")
-    for place, plane in enumerate(content[: width * len(values)].reshape(width, -1)):
-        values.view("u1")[place::8] = plane
-    values[values == 256**width - 1] = content[width * len(values) :].view("<u8")
+    values = np.zeros(rows * columns, "<u4" if width <= 4 else "<u8")
+    for plane in content[: width * len(values)].reshape(width, -1)[::-1]:
+        values <<= 8
+        values |= plane
+    wide = np.flatnonzero(values == 256**width - 1)
+    values = values.astype("<u8", copy=False)
+    values[wide] = content[width * len(values) :].view("<u8")
     return values.reshape(rows, columns)
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """The indices that sort keys of 0 or more. Sorting values is far faster, so they ride along."""
-    bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
-        return np.argsort(keys, kind="stable")
-    return np.sort(keys << bits | np.arange(len(keys))) & (2**bits - 1)
+def shortened(codes: np.ndarray) -> np.ndarray:
+    """64-bit codes with ``UNLISTED`` in place of the long ones."""
+    return np.minimum(codes, UNLISTED).view(np.int64)
+
 
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where the runs of equal rows begin, and where the last one ends."""
+    is_bound = np.zeros(len(columns[0]) + 1, bool)
+    is_bound[[0, -1]] = True
+    for column in columns:
+        is_bound[1:-1] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_bound)
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the place of each key among them."""
-    order = stable_order(keys)
-    ascending = keys[order]
-    is_new = np.append(True, ascending[1:] != ascending[:-1])
-    places = np.empty(len(keys), np.int64)
-    places[order] = np.cumsum(is_new) - 1
-    return ascending[is_new], places
+    order, places = stable_order(keys), np.empty(len(keys), np.int64)
+    found, places[order] = _ranked(keys.take(order))
+    return found, places
+
+
+def _ranked(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``distinct``, for keys that are in order already."""
+    is_new = np.ones(len(ascending), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    return ascending.take(np.flatnonzero(is_new)), np.cumsum(is_new) - 1
 
 
 def _numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All short codes followed by the long ones that occur, and each code's place among them."""
-    places, is_long = codes.astype(np.int64), codes > UNLISTED
-    long_codes, found = np.unique(codes[is_long], return_inverse=True)
-    places[is_long] = UNLISTED + 1 + found
-    return np.append(np.arange(UNLISTED + 1, dtype=np.uint64), long_codes), places
+    places, long = codes.ravel().astype(np.int64), np.flatnonzero(codes > UNLISTED)
+    long_codes, found = distinct(codes.take(long))
+    places[long] = UNLISTED + 1 + found
+    numbered = np.append(np.arange(UNLISTED + 1, dtype=np.uint64), long_codes)
+    return numbered, places.reshape(codes.shape)
+
+
+def _interpolated(
+    count: np.ndarray,
+    taken: Sequence[float],
+    total: np.ndarray,
+    freed: np.ndarray,
+    lower: np.ndarray,
+    lower_held_out: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chances of n-grams as they were counted, and if each had been counted once less."""
+    now, before = (np.take([0.0, *taken], each, mode="clip") for each in (count, count - 1))
+    # An n-gram that loses its only count no longer counts for the lower order either.
+    fallback = np.where(count == 1, lower_held_out, lower)
+    mass = count - 1 - before + (freed - now + before) * fallback
+    chance = (count - now + freed * lower) / total
+    return chance, np.where(total > 1, mass / np.maximum(total - 1, 1), fallback)
 
 
 def _context_sums(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -180,4 +267,4 @@ def _context_sums(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _hashed(codes: np.ndarray) -> np.ndarray:
-    return (codes * _MULTIPLIER >> 33).astype(np.uint32)
+    return (codes * _MULTIPLIER >> 64 - _HASH_BITS).view(np.int64)
