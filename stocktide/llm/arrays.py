@@ -92,7 +92,7 @@ def from_binary(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 128-bit hash of each string, as a row of two unsigned halves."""
     digests = map(xxhash.xxh3_128_digest, strings.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    return np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
+    return np.fromiter(digests, "S16", len(strings)).view("<u8").reshape(-1, 2)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -7,14 +7,15 @@ number of texts that retain each. A passage that is only a small part of a text
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import offsets_of, ranges
+from stocktide.llm.arrays import Words, offsets_of, ranges
 from stocktide.llm.corpus import attach, doc_key, whole_text
 from stocktide.llm.near_duplicates import Similarity
 from stocktide.llm.tasks import map_texts
@@ -38,17 +39,24 @@ class CopyWeights:
         """Count the retained values of all texts, and join each text's values to their counts."""
         sketches = map_texts(
             docs.select(doc_key(), whole_text()),
-            lambda texts: {"sketch": _sketches(texts)},
+            lambda texts: {"sketch": copy_sketches(Words.of(texts))},
             "sketch array<long>",
         )
+        return cls.of_sketches(sketches)
+
+    @classmethod
+    def of_sketches(cls, sketches: DataFrame) -> CopyWeights:
+        """Like ``measure``, from the ``doc_key`` and the ``sketch`` of each document."""
         distinct = materialize(sketches.groupBy("doc_key", "sketch").count())
-        values = distinct.select("doc_key", "count", F.explode("sketch").alias("value"))
+        # The median's rank from the top. A text with fewer shared values than that has no copies.
+        rank = F.expr("int((size(sketch) + 1) div 2)").alias("rank")
+        values = distinct.select("doc_key", "count", rank, F.explode("sketch").alias("value"))
         counts = values.groupBy("value").agg(F.sum("count").alias("texts"))
-        found = lookup(values, materialize(counts.where("texts > 1")), "value", "left")
-        in_order = F.sort_array(F.collect_list(F.coalesce("texts", F.lit(1))))
-        copies = found.groupBy("doc_key").agg(in_order.alias("texts"))
-        weight = f"greatest({UNIT} div texts[size(texts) div 2], 1) as weight"
-        return cls(materialize(copies.selectExpr("doc_key", weight).where(F.col("weight") < UNIT)))
+        shared = lookup(values, materialize(counts.where("texts > 1")), "value")
+        in_order = F.sort_array(F.collect_list("texts"), asc=False)
+        copies = shared.groupBy("doc_key", "rank").agg(in_order.alias("texts"))
+        weight = f"greatest({UNIT} div texts[rank - 1], 1) as weight"
+        return cls(materialize(copies.where("size(texts) >= rank").selectExpr("doc_key", weight)))
 
     def texts(self, docs: DataFrame, *columns: Column) -> DataFrame:
         """These columns of each document, its ``text``, and its ``weight`` from 1 to ``UNIT``."""
@@ -57,7 +65,9 @@ class CopyWeights:
         return joined.select(*columns, whole_text(), weight)
 
 
-def _sketches(texts: pa.Array) -> pa.ListArray:
-    values, offsets = Similarity(shingle_words=3).shingle_sets(texts)
+def copy_sketches(words: Words) -> pa.ListArray:
+    """The shingle hashes that each text retains."""
+    lowered = replace(words, distinct=pc.ascii_lower(words.distinct))
+    values, offsets = Similarity(shingle_words=3).sets_of_words(lowered)
     sizes = np.minimum(np.diff(offsets), _RETAINED)
     return pa.ListArray.from_arrays(offsets_of(sizes), values[ranges(offsets[:-1], sizes)])

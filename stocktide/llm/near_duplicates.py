@@ -66,9 +66,13 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ascending hashes of each text's distinct shingles, and each text's offset."""
-        words, gap = Words.of(pc.ascii_lower(texts)), self.shingle_words - 1
-        starts = words.offsets[:-1] + gap * np.arange(len(texts))
-        padded = np.zeros(len(words.codes) + gap * (len(texts) + 1), np.uint64)
+        return self.sets_of_words(Words.of(pc.ascii_lower(texts)))
+
+    def sets_of_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``shingle_sets``, from the texts' words in lower case."""
+        gap = self.shingle_words - 1
+        starts = words.offsets[:-1] + gap * np.arange(len(words.counts))
+        padded = np.zeros(len(words.codes) + gap * len(words.offsets), np.uint64)
         padded[ranges(starts, words.counts)] = hash_strings(words.distinct)[:, 0][words.codes]
         hashes = np.zeros(len(padded) - gap, np.uint64)
         for shift in range(self.shingle_words):

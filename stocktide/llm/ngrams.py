@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import Words, hash_strings, offsets_of, ranges, scramble
+from stocktide.llm.arrays import Words, from_binary, hash_strings, offsets_of, ranges, scramble
 from stocktide.llm.copy_weights import UNIT, CopyWeights
 from stocktide.llm.corpus import whole_text
 from stocktide.llm.tasks import Columns, map_partitions, slices
@@ -25,12 +26,14 @@ from stocktide.llm.unigrams import MAX_LISTED_WORD_BYTES, count_words
 # A word's shape says which of these it matches: capitalized, two capitals in a row, a digit, a
 # character that prose has no use for, closing punctuation, and at least eight characters.
 _SHAPE_PATTERNS = (r"^\p{Lu}", r"\p{Lu}{2}", r"\d", r"[#*$%&|<>=_~^{}@/\\]", r"[.,;:!?]$", r"^.{8}")
+_CAPITALIZED, _TWO_CAPITALS, _DIGIT, _SYMBOL, _CLOSING, _LONG, _NOT_ASCII = (2**n for n in range(7))
 _BEGIN, _END = scramble(np.arange(2))
 _FIRST_SHAPE = 2
 _FIRST_WORD = _FIRST_SHAPE + 2 ** len(_SHAPE_PATTERNS)
+SHAPE_TOKENS = scramble(np.arange(_FIRST_SHAPE, _FIRST_WORD))
 _MAX_PENDING_NGRAMS = 1_500_000
 _NGRAMS_PER_BATCH = 200_000
-_FUNCTION_WORDS = 500
+FUNCTION_WORDS = 500
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,11 @@ class CommonWords:
     def of(cls, docs: DataFrame, weights: CopyWeights, words: int = 2**16) -> CommonWords:
         """Count the words of all texts, and keep so many, the most frequent first."""
         counted = count_words(weights.texts(docs), lower_case=False, weighted=True)
+        return cls.among(counted, words)
+
+    @classmethod
+    def among(cls, counted: DataFrame, words: int) -> CommonWords:
+        """Like ``of``, from the ``count`` of each ``word``."""
         listable = counted.where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
         frequent = listable.orderBy(F.desc("count"), "word").limit(words).toArrow()
         return cls(frequent["word"].combine_chunks(), frequent["count"].to_numpy())
@@ -98,12 +106,12 @@ class FormCoder(NgramCoder):
     function_words: pa.Array
 
     @classmethod
-    def of(cls, docs: DataFrame, weights: CopyWeights, words: int = _FUNCTION_WORDS) -> FormCoder:
+    def of(cls, docs: DataFrame, weights: CopyWeights, words: int = FUNCTION_WORDS) -> FormCoder:
         """Take the most frequent words for function words; of equals, the alphabetically first."""
         return cls.among(CommonWords.of(docs, weights, words), words)
 
     @classmethod
-    def among(cls, common: CommonWords, words: int = _FUNCTION_WORDS) -> FormCoder:
+    def among(cls, common: CommonWords, words: int = FUNCTION_WORDS) -> FormCoder:
         """Like ``of``, from words that have been counted already."""
         return cls(pa.array(common.words[:words].to_pylist(), pa.string()))
 
@@ -112,13 +120,38 @@ class FormCoder(NgramCoder):
         return _FIRST_WORD + len(self.function_words) - 1
 
     def tokens(self, words: pa.Array) -> np.ndarray:
-        shapes = np.full(len(words), _FIRST_SHAPE)
-        for bit, pattern in enumerate(_SHAPE_PATTERNS):
-            shapes += np.asarray(pc.match_substring_regex(words, pattern)) * 2**bit
+        shapes = _FIRST_SHAPE + word_shapes(words)
         listed = pc.index_in(words, value_set=self.function_words).fill_null(-1).to_numpy()
         return scramble(np.where(listed >= 0, _FIRST_WORD + listed, shapes))
 
 
+def word_shapes(words: pa.Array) -> np.ndarray:
+    """The shape of each word. That of an ASCII word is put together from its characters' shapes."""
+    content, offsets = from_binary(words, "u1")
+    own, starts = _byte_shapes().take(content), offsets[:-1]
+    twice = (own & np.roll(own, 1) & _CAPITALIZED) * _TWO_CAPITALS
+    twice[starts] = 0
+    shapes = np.bitwise_or.reduceat(own & (_DIGIT | _SYMBOL | _NOT_ASCII) | twice, starts)
+    shapes |= own[starts] & _CAPITALIZED | own[offsets[1:] - 1] & _CLOSING
+    shapes[np.flatnonzero(np.diff(offsets) >= 8)] |= _LONG
+    others = np.flatnonzero(shapes >= _NOT_ASCII)
+    shapes[others] = _matched_shapes(words.take(others))
+    return shapes
+
+
+@cache
+def _byte_shapes() -> np.ndarray:
+    of_ascii = _matched_shapes(pa.array(list(map(chr, range(128)))))
+    return np.append(of_ascii, np.full(128, _NOT_ASCII, "u1"))
+
+
+def _matched_shapes(words: pa.Array) -> np.ndarray:
+    shapes = np.zeros(len(words), "u1")
+    for bit, pattern in enumerate(_SHAPE_PATTERNS):
+        shapes |= np.asarray(pc.match_substring_regex(words, pattern), "u1") << bit
+    return shapes
+
+
 def token_columns(length: int) -> list[str]:
     """The columns that hold the last ``length`` tokens of an n-gram."""
     return [f"token_{place}" for place in range(length)]

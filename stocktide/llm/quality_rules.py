@@ -11,6 +11,7 @@ average out to an ordinary perplexity under the first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.llm.arrays import Words
-from stocktide.llm.copy_weights import CopyWeights
 from stocktide.llm.corpus import doc_key, without_documents
-from stocktide.llm.held_out import HeldOutScorer
-from stocktide.llm.kneser_ney import KneserNey, Scorer
-from stocktide.llm.ngrams import CommonWords, FormCoder, WordCoder
+from stocktide.llm.kneser_ney import KneserNey
+from stocktide.llm.ngrams import WordCoder, word_shapes
 from stocktide.llm.tasks import Columns, map_partitions, map_texts
 from stocktide.llm.text_statistics import BASE_STATISTICS, base_statistics
+from stocktide.llm.word_codes import as_forms, form_coder, weights_and_listed_words
 from stocktide.operators.joins import lookup
 from stocktide.operators.lineage import materialize, stored_briefly
 from stocktide.session import PROMPT_SHUFFLE_CLEANUP, with_defaults
@@ -88,47 +88,43 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 def _scored(docs: DataFrame, rules: QualityRules, model: KneserNey | None) -> DataFrame:
     """Store each document's statistics, its two perplexities and the verdict of the base rules."""
-    weights = CopyWeights.measure(docs)
-    common = CommonWords.of(docs, weights)
-    of_words = model or KneserNey.train(docs, WordCoder(), weights)
-    of_forms = KneserNey.train(docs, FormCoder.among(common), weights)
-    by_words = of_words.scorer(docs) if model else of_words.training_scorer(common=common)
-    # One model after the other, so that the texts are stored in the codes of only one at a time.
-    perplexities = _perplexities(weights.texts(docs, doc_key()), by_words, "perplexity")
-    by_forms = of_forms.training_scorer(common=common)
-    look = by_forms.first_look("form_perplexity")
+    weights, listed = weights_and_listed_words(docs)
+    coded = KneserNey.train(docs, WordCoder(), weights).training_scorer(common=listed)
+    given = model.scorer(docs) if model else None
+    looks = [coded.first_look("codes", word_shapes)]
+    if given:
+        looks.append(given.first_look("perplexity"))
 
     def measure(texts: pa.Array) -> Columns:
         words = Words.of(texts)
-        return {**base_statistics(texts, words), **look.of(words)}
+        seen = {name: values for look in looks for name, values in look.of(words).items()}
+        return {**base_statistics(texts, words), **seen}
 
     language = F.struct(F.col("lang").cast("string").alias("lang")).alias("language")
-    texts = weights.texts(docs, doc_key(), language)
-    looked_at = map_texts(texts, measure, f"{BASE_STATISTICS}, {look.schema}")
+    schema = ", ".join([BASE_STATISTICS, *(look.schema for look in looks)])
+    looked_at = map_texts(weights.texts(docs, doc_key(), language), measure, schema)
     statistics = StructType.fromDDL(BASE_STATISTICS).names
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = ((F.col("n_words") < rules.min_words) | repetitive).alias("base_failed")
-    with stored_briefly(looked_at.withColumn("row", F.monotonically_increasing_id())) as measured:
-        scored = lookup(measured, perplexities, "doc_key")
-        scored = scored.join(by_forms.score(measured, "form_perplexity"), "row")
+    with ExitStack() as until_scored:
+        # The forms are much smaller than the words, and take their place once those are scored.
+        with stored_briefly(looked_at.withColumn("row", F.monotonically_increasing_id())) as words:
+            counts = coded.count(words, "codes")
+            if given:
+                of_words = given.score(words, "perplexity")
+            else:
+                of_words = coded.score(words, "codes", counts)
+            of_words = materialize(of_words.toDF("row", "perplexity"))
+            coder = form_coder(docs, weights, coded, counts)
+            by_forms = KneserNey.train(docs, coder, weights).training_scorer(common=listed)
+            recoded = as_forms(words, "codes", coded, coder, by_forms)
+            forms = until_scored.enter_context(stored_briefly(recoded))
+        of_forms = by_forms.score(forms, "codes").toDF("row", "form_perplexity")
+        scored = forms.join(of_words, "row").join(of_forms, "row")
         found = (*statistics, "perplexity", "form_perplexity", failed)
         return materialize(scored.select("doc_key", "language", "weight", *found))
 
 
-def _perplexities(texts: DataFrame, scorer: HeldOutScorer | Scorer, name: str) -> DataFrame:
-    """Store the perplexity of each distinct ``doc_key``."""
-    look = scorer.first_look(name)
-
-    def measure(texts: pa.Array) -> Columns:
-        words = Words.of(texts)
-        return {"n_words": words.counts, **look.of(words)}
-
-    looked_at = map_texts(texts, measure, f"n_words long, {look.schema}")
-    with stored_briefly(looked_at.withColumn("row", F.monotonically_increasing_id())) as measured:
-        scored = measured.join(scorer.score(measured, name), "row")
-        return materialize(scored.groupBy("doc_key").agg(F.min(name).alias(name)))
-
-
 def _bands(scored: DataFrame, perplexity: str, rules: QualityRules) -> DataFrame:
     # Exact medians need a weight per value. Rounding leaves some thousand values per language.
     level = F.round(F.log(perplexity), 3).alias("level")

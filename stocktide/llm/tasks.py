@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -110,3 +111,10 @@ def _begin_task() -> None:
     _kept_before.clear()
     _kept_before.update(_kept_now)
     _kept_now.clear()
+    _freeze_imports()
+
+
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after each task, and need not search its imports every time."""
+    gc.freeze()

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stocktide.llm.arrays import Words, from_binary, run_sums, scramble
+from stocktide.llm.arrays import Words, from_binary, run_sums, scramble, stable_order
 
 SYMBOLS = "#*$%&|<>"
 BASE_STATISTICS = (
@@ -53,7 +53,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     for shift in range(1, _WINDOW_WORDS):
         hashes = scramble(hashes) + words.codes[shift : shift + windows].astype(np.uint64)
     starts = np.flatnonzero(owners[:windows] == owners[_WINDOW_WORDS - 1 :])
-    starts = starts[np.argsort(hashes[starts])]
+    starts = starts[stable_order(hashes[starts])]
     twins = np.flatnonzero(np.diff(hashes[starts]) == 0)
     covered = np.zeros(len(owners), bool)
     for shift in range(_WINDOW_WORDS):
