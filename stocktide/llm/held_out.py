@@ -25,11 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.arrays import Words, from_binary, offsets_of, padded, stable_order, to_binary
+from stocktide.llm.arrays import Words, from_binary, offsets_of, to_binary
 from stocktide.llm.copy_weights import UNIT, CopyWeights
 from stocktide.llm.ngrams import CommonWords, NgramCoder
 from stocktide.llm.smoothing import STEPS_PER_NAT, discounts
 from stocktide.llm.tasks import Columns, map_partitions, slices
+from stocktide.llm.trigram_blocks import Block, stored_codes
 from stocktide.llm.trigram_buckets import (
     BEGIN,
     END,
@@ -37,10 +38,10 @@ from stocktide.llm.trigram_buckets import (
     UNLISTED,
     Bucket,
     Dealing,
+    Entries,
     distinct,
     pack,
     run_bounds,
-    shortened,
     unpack,
 )
 from stocktide.llm.word_measures import WordMeasure
@@ -52,7 +53,7 @@ _DEFAULT_BUCKET_TRIGRAMS = 750_000
 # The trigrams of a small vocabulary repeat within each block, so more fit a bucket and a wave.
 _REPEATS_PER_BUCKET, _REPEATS_PER_WAVE = 4, 3
 _COUNTING_TASKS = 4
-_SLICE_TOKENS = 100_000
+_SLICE_TOKENS = 400_000
 _COST_BYTES = 5
 _PARCELS_PER_BATCH = 200
 
@@ -181,12 +182,6 @@ class HeldOutScorer:
         return measured.select("row", "weight", *codes)
 
 
-def stored_codes(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The short codes whose bytes are in ``low`` and ``high``, and each text's offset."""
-    (low, offsets), (high, _) = (from_binary(texts[part], "u1") for part in ("low", "high"))
-    return high.astype(np.uint16) << 8 | low, offsets
-
-
 def _short_codes(listed: pa.Array, tokens: np.ndarray) -> np.ndarray:
     places = pc.index_in(pa.array(tokens), value_set=listed).fill_null(UNLISTED - END - 1)
     return (places.to_numpy() + END + 1).astype("<u2")
@@ -236,7 +231,7 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
 def _count_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The occurrences and weights of the codes, and the weights of unlisted tokens by 16 bits."""
     counts = np.zeros((3, 2**16), np.int64)
-    for texts in slices(batches, "low", 4 * _SLICE_TOKENS):
+    for texts in slices(batches, "low", _SLICE_TOKENS):
         (short, offsets), (rare, bounds) = stored_codes(texts), from_binary(texts["rare"], "<u8")
         counts[0] += np.bincount(short, minlength=2**16)
         counts[0, BEGIN] += texts.num_rows
@@ -251,74 +246,43 @@ def _send_trigrams(
     dealing: Dealing, wave: range, block: int, with_texts: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """Cut the texts into blocks of consecutive rows. A block sends under its first row."""
-    pending, size, next_row, middles = [], 0, None, dealing.middles_in(wave)
+    pending, next_row = Block(dealing, wave), 0
     for part in slices(batches, "low", _SLICE_TOKENS):
-        rows = part["row"].to_numpy()
-        for _, start, end in _runs(rows - np.arange(len(rows))):
-            if size and (size >= block or rows[start] != next_row):
-                yield _block_parcels(pending, with_texts)
-                pending, size = [], 0
-            pending.append(_trigrams_in(part.slice(start, end - start), dealing, wave, middles))
-            size, next_row = size + len(pending[-1][0]), rows[end - 1] + 1
-    if size:
-        yield _block_parcels(pending, with_texts)
-
-
-def _trigrams_in(
-    texts: pa.RecordBatch, dealing: Dealing, wave: range, middles: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """A sort key, the bucket, the three codes, the weight and the row of each trigram of a wave."""
-    short, offsets = stored_codes(texts)
-    lengths = np.diff(offsets)
-    # Two beginnings precede each text, and one end follows it.
-    gaps = np.hstack([2, np.full(len(lengths) - 1, 3), 1])
-    short, bounds = padded(short, lengths, gaps, BEGIN), offsets_of(lengths + 3)
-    short[bounds[1:] - 1] = END
-    codes = short.astype(np.uint64)
-    at = np.flatnonzero(middles.take(codes[1:-1].view(np.int64)) & (short[2:] != BEGIN))
-    codes[np.flatnonzero(short == UNLISTED)] = from_binary(texts["rare"], "<u8")[0]
-    buckets = dealing.buckets_of(codes[1:].take(at), codes[2:].take(at))
-    own = np.flatnonzero((buckets >= wave.start) & (buckets < wave.stop))
-    at, buckets = at.take(own), buckets.take(own)
-    first, middle, last = (codes[place:].take(at) for place in range(3))
-    # Buckets ascend with their middle codes, so the sum of the two sorts by both.
-    keys = (buckets + shortened(middle) << 16 | shortened(last)) << 10
-    keys |= (first + middle + last).view(np.int64) & 2**10 - 1
-    per_text = np.diff(np.searchsorted(at, bounds))
-    carried = (texts[name].to_numpy().repeat(per_text) for name in ("weight", "row"))
-    return keys, buckets.astype(np.int32), first, middle, last, *carried
-
-
-def _block_parcels(pending: Sequence[tuple[np.ndarray, ...]], with_texts: bool) -> Columns:
-    """Sorting brings most equal trigrams together, and each run of them is sent as one entry."""
-    keys, buckets, *codes, weights, rows = zip(*pending)
-    order = stable_order(np.hstack(keys))
-    codes = [np.hstack(each).take(order) for each in codes]
-    bounds = run_bounds(*codes)
-    starts, summed = bounds[:-1], np.diff(offsets_of(np.hstack(weights).take(order)).take(bounds))
-    rows = np.hstack(rows)
-
-    sender, parcels = int(rows[0]), []
-    for to, a, b in _runs(np.hstack(buckets).take(order.take(starts))):
-        entries = [*(each.take(starts[a:b]) for each in codes), summed[a:b].view(np.uint64)]
-        parcels.append(_Parcel(to, _COUNTS, sender, pack(np.stack(entries))))
+        rows = part["row"].to_numpy().astype(np.int64)
+        runs = run_bounds(rows - np.arange(len(rows)), rows // pending.max_texts)
+        for start, end in pairwise(runs.tolist()):
+            is_full = pending.trigrams >= block or pending.texts + end - start > pending.max_texts
+            if is_full or rows[start] != next_row:
+                yield from _block_parcels(pending, next_row - pending.texts, with_texts)
+            pending.add(part.slice(start, end - start))
+            next_row = int(rows[end - 1]) + 1
+    yield from _block_parcels(pending, next_row - pending.texts, with_texts)
+
+
+def _block_parcels(block: Block, sender: int, with_texts: bool) -> Iterator[Columns]:
+    parcels = []
+    for to, entries, texts in block.drain():
+        parcels.append(_Parcel(to, _COUNTS, sender, entries.pack()))
         if with_texts:
-            # The lowest bit marks the first occurrence of each entry.
-            texts = (rows.take(order[bounds[a] : bounds[b]]) - sender) << 1
-            texts[starts[a:b] - bounds[a]] |= 1
-            parcels.append(_Parcel(to, _TEXTS, sender, pack(texts[None])))
-    return _as_columns(parcels)
+            parcels.append(_Parcel(to, _TEXTS, sender, pack(texts[None].astype(np.int64))))
+    if parcels:
+        yield _as_columns(parcels)
 
 
 def _opened(parcels: Iterable[_Parcel]) -> tuple[np.ndarray, dict[int, slice]]:
     """The parcels' numbers side by side, and the columns that each sender has sent."""
     tables = {parcel.sender: unpack(parcel.content) for parcel in parcels}
-    bounds = pairwise(offsets_of([table.shape[1] for table in tables.values()]))
-    return np.hstack(list(tables.values())), {key: slice(*at) for key, at in zip(tables, bounds)}
+    senders = _spans({sender: table.shape[1] for sender, table in tables.items()})
+    return np.hstack(list(tables.values())), senders
+
+
+def _spans(sizes: dict[int, int]) -> dict[int, slice]:
+    bounds = pairwise(offsets_of(list(sizes.values())))
+    return {sender: slice(*at) for sender, at in zip(sizes, bounds)}
 
 
 def _report_sums(dealing: Dealing, number: int, parcels: Iterator[_Parcel]) -> Iterator[Columns]:
-    bucket = Bucket(_opened(parcels)[0], dealing)
+    bucket = Bucket([Entries.unpack(parcel.content) for parcel in parcels], dealing)
     parts = np.vstack([bucket.shared_names.view(np.int64), bucket.shared_sums()])
     sent = [_Parcel(to, _SUMS, number, pack(parts[:, a:b])) for to, a, b in _runs(bucket.shards)]
     yield _as_columns([*sent, _tally(2, bucket.bigram_counts), _tally(3, bucket.trigram_counts)])
@@ -361,8 +325,9 @@ def _charge_texts(
 ) -> Iterator[Columns]:
     """Only the counts are held. The occurrences, however many, pass through block by block."""
     kinds = (own for _, own in groupby(parcels, lambda parcel: parcel.kind))
-    entries, senders = _opened(next(kinds))
-    bucket = Bucket(entries, dealing)
+    entries = {parcel.sender: Entries.unpack(parcel.content) for parcel in next(kinds)}
+    senders = _spans({sender: len(each.weights) for sender, each in entries.items()})
+    bucket = Bucket(list(entries.values()), dealing)
     del entries
     unigram_sums = np.append(tallies[0, :3], tallies[0, 3:].sum())
     taken = [discounts(tally[1:5]) for tally in tallies.tolist()]

@@ -30,6 +30,8 @@ _SLICE_BYTES = 2 * 2**20
 LONG_SLICE_BYTES = 2 * _SLICE_BYTES
 # Spark holds each batch several times outside its heap, where nothing limits it.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _SLICE_BYTES)}
+# Just below the largest block that glibc's allocator adapts to.
+_REUSED_BYTES = 31 * 2**20
 
 # What the running task of this worker has asked to keep, and what the task before it had.
 _kept_now: dict[str, Any] = {}
@@ -112,9 +114,20 @@ def _begin_task() -> None:
     _kept_before.update(_kept_now)
     _kept_now.clear()
     _freeze_imports()
+    _reuse_freed_memory()
 
 
 @cache
 def _freeze_imports() -> None:
     """A worker collects garbage after each task, and need not search its imports every time."""
     gc.freeze()
+
+
+@cache
+def _reuse_freed_memory() -> None:
+    """Free one large block, so that the arrays of a slice can take the place of the last slice's.
+
+    glibc keeps free memory up to twice the largest block freed so far; see mallopt(3). The rest
+    goes back to the kernel, which must clear each page anew. Other allocators take no notice.
+    """
+    np.empty(_REUSED_BYTES, np.uint8)

@@ -14,6 +14,8 @@ BASE_STATISTICS = (
 )
 
 _WINDOW_WORDS = 3
+_SLOTS_PER_WORD, _SLOT_BITS = 4, 15
+_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 def base_statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
@@ -49,13 +51,34 @@ def _repeated_words(words: Words) -> np.ndarray:
     """The words that lie in a window which their text holds more than once, by 64-bit hashes."""
     owners = words.owners
     windows = max(len(owners) - _WINDOW_WORDS + 1, 0)
-    hashes = (owners << 32 | words.codes)[:windows]
+    is_whole = owners[:windows] == owners[_WINDOW_WORDS - 1 :]
+    starts = np.flatnonzero(is_whole & _may_repeat(words, windows))
+    hashes = scramble(owners.take(starts) << 32 | words.codes.take(starts))
     for shift in range(1, _WINDOW_WORDS):
-        hashes = scramble(hashes) + words.codes[shift : shift + windows].astype(np.uint64)
-    starts = np.flatnonzero(owners[:windows] == owners[_WINDOW_WORDS - 1 :])
-    starts = starts[stable_order(hashes[starts])]
-    twins = np.flatnonzero(np.diff(hashes[starts]) == 0)
+        hashes = scramble(hashes + words.codes.take(starts + shift).astype(np.uint64))
+    order = stable_order(hashes)
+    starts, twins = starts.take(order), np.flatnonzero(np.diff(hashes.take(order)) == 0)
     covered = np.zeros(len(owners), bool)
     for shift in range(_WINDOW_WORDS):
         covered[starts[twins] + shift] = covered[starts[twins + 1] + shift] = True
     return run_sums(covered, words.offsets)
+
+
+def _may_repeat(words: Words, windows: int) -> np.ndarray:
+    """Whether each window shares its slot in a table, as equal windows of one text always do.
+
+    Most have a slot to themselves, and need no sorting. Those of a text lie close, for the cache.
+    """
+    hashes, codes = np.zeros(windows, np.uint32), words.codes.astype(np.uint32)
+    for shift in range(_WINDOW_WORDS):
+        hashes += codes[shift : shift + windows]
+        hashes *= _MULTIPLIER
+    slots = (words.offsets[:-1] * _SLOTS_PER_WORD).repeat(words.counts)[:windows]
+    slots += hashes >> 32 - _SLOT_BITS
+    numbers = np.arange(windows, dtype=np.uint32)
+    table = np.empty(slots.max(initial=0) + 1, np.uint32)
+    table[slots] = numbers
+    holders = table.take(slots)
+    shares = holders != numbers
+    shares[holders.take(np.flatnonzero(shares))] = True
+    return shares

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ BEGIN, END, UNLISTED = 0, 1, 2**16 - 1
 LAST_TOKEN, _MIDDLE_TOKEN = END, UNLISTED
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_HASH_BITS = 31
+_HASH_BITS, _KEY_BITS = 31, 63
+_ODD_FACTOR = 0x9E3779B1
 _HEADER_BYTES = 12
 # Formulas are worked out for so many n-grams at a time, which fit into the processor's cache.
 _CACHED_NGRAMS = 2**14
@@ -80,73 +83,97 @@ class Dealing:
         cuts = np.searchsorted(room, room[-1] * np.arange(waves + 1) // waves)
         return [range(*ends) for ends in pairwise(cuts.tolist())]
 
-    def middles_in(self, wave: range) -> np.ndarray:
-        """For each short code, whether it has a part in one of these buckets."""
-        return (self.first < wave.stop) & (self.first + self.parts > wave.start)
-
     def is_split(self, codes: np.ndarray) -> np.ndarray:
         """Whether each of these middle tokens lies in several buckets."""
         return (self.parts.take(shortened(codes)) > 1) & (codes < UNLISTED)
 
-    def buckets_of(self, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The bucket of each trigram, from its middle and last code."""
-        short, hashes = shortened(middle), _hashed(np.where(middle < UNLISTED, last, middle))
-        return self.first.take(short) + (hashes * self.parts.take(short) >> _HASH_BITS)
+    def parts_of(self, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The part of each trigram. Parts are numbered through all codes, in order."""
+        short = shortened(middle)
+        firsts, parts = self._first_parts.take(short), self.parts.take(short)
+        if parts.max(initial=1) == 1:
+            return firsts
+        return firsts + (_hashed(np.where(middle < UNLISTED, last, middle)) * parts >> _HASH_BITS)
+
+    @cached_property
+    def _first_parts(self) -> np.ndarray:
+        return offsets_of(self.parts)
+
+
+class Entries(NamedTuple):
+    """Trigrams as rows of first, middle and last short ``codes``, with their ``weights``.
+
+    ``unlisted`` holds the token behind each code that is ``UNLISTED``, row by row.
+    """
+
+    codes: np.ndarray
+    unlisted: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Entries:
+        """The entries that were packed."""
+        width, size, content = _decompressed(packed)
+        codes, weights, tokens = np.split(content, [6 * size, (6 + width) * size])
+        return cls(_joined(codes, 2).reshape(3, size), tokens.view("<u8"), _joined(weights, width))
+
+    def pack(self) -> bytes:
+        """Compress the entries without loss."""
+        width = int(self.weights.max()).bit_length() // 8 + 1
+        planes = [*_planes(self.codes.ravel(), 2), *_planes(self.weights, width)]
+        return _compressed(width, len(self.weights), [*planes, self.unlisted])
 
 
 class Bucket:
-    """The counts of all three orders, from rows of first, middle and last codes and of weights.
+    """The counts of all three orders, from the entries that the blocks of texts have sent.
 
     Everything is kept in the order of the codes, so it does not depend on how the counts arrive.
     """
 
-    def __init__(self, entries: np.ndarray, dealing: Dealing) -> None:
-        codes, (first, middle, last) = _numbered(entries[:3])
-        bits = len(codes).bit_length()
+    def __init__(self, sent: Sequence[Entries], dealing: Dealing) -> None:
+        codes, (first, middle, last) = _numbered(sent)
+        self._bits = bits = len(codes).bit_length()
         mask = 2**bits - 1
-        pairs = middle << bits | first
-        by_context = stable_order(pairs)
-        contexts, context = _ranked(pairs.take(by_context))
-        # A second stable sort leaves the entries of each trigram next to each other.
-        pairs = (middle << bits | last).take(by_context)
-        by_suffix = stable_order(pairs)
-        bigrams, suffix = _ranked(pairs.take(by_suffix))
-        context, self._order = context.take(by_suffix), by_context.take(by_suffix)
-        self._bounds = run_bounds(suffix, context)
-        self._suffix, self._context = (each.take(self._bounds[:-1]) for each in (suffix, context))
+        pairs = middle.astype(np.int64) << bits | last
+        # Where three codes are too wide for one key, the rank of a pair stands in for two of them.
+        narrow = pairs - pairs.min() if 3 * bits <= _KEY_BITS else distinct(pairs)[1]
+        # The low bits of a key may be sorted last, so the codes of frequent tokens are spread out.
+        self._order = stable_order(narrow << bits | first * _ODD_FACTOR & mask)
+        pairs, first = pairs.take(self._order), first.take(self._order)
+        self._bounds = run_bounds(pairs, first)
+        self._first = first.take(self._bounds[:-1])
+        bigrams, self._suffix = _ranked(pairs.take(self._bounds[:-1]))
         middles, self._middle = _ranked(bigrams >> bits)
         preceded = np.bincount(bigrams & mask)
         lasts = np.flatnonzero(preceded > 0)
         self._last = (np.cumsum(preceded > 0) - 1).take(bigrams & mask)
 
-        weights = np.diff(offsets_of(entries[3].view(np.int64).take(self._order))[self._bounds])
+        weights = np.concatenate([entries.weights for entries in sent]).take(self._order)
+        weights = np.diff(offsets_of(weights).take(self._bounds))
         # The weights of near copies add up to about one, and a little more must not count as two.
         self.trigram_counts = np.maximum((weights + UNIT // 2) // UNIT, 1)
         # A lower order counts the different tokens that precede an n-gram.
         self.bigram_counts = np.bincount(self._suffix)
-        self._sums = np.hstack(
-            [
-                np.pad(preceded[None, lasts], ((0, 3), (0, 0))),
-                _context_sums(self._middle, self.bigram_counts),
-                _context_sums(self._context, self.trigram_counts),
-            ]
-        )
-        self._order_starts = [len(lasts), len(lasts) + len(middles)]
-
-        split = np.flatnonzero(dealing.is_split(middles))
-        of_split = np.flatnonzero(dealing.is_split(contexts >> bits)) if len(split) else split
-        tokens = codes[np.hstack([lasts, middles[split], contexts[of_split] & mask])]
-        kinds = np.repeat([LAST_TOKEN, _MIDDLE_TOKEN], [len(lasts), len(split)])
-        kinds = codes[np.hstack([kinds, contexts[of_split] >> bits])]
-        shards = _hashed(tokens) % dealing.shards
-        order = stable_order(shards)
-        self.shared_names, self.shards = np.stack([tokens[order], kinds[order]]), shards[order]
-        higher = map(np.add, (split, of_split), self._order_starts)
-        self._shared = np.hstack([np.arange(len(lasts)), *higher])[order]
+        self._preceded = preceded.take(lasts)
+
+        tokens, kinds = codes.take(lasts), np.full(len(lasts), LAST_TOKEN, np.uint64)
+        # A split token has its buckets to itself, so either all contexts are shared or none.
+        self._is_split = dealing.is_split(middles[:1]).any()
+        if self._is_split:
+            firsts = codes.take(self._contexts[0] & mask)
+            tokens = np.hstack([tokens, codes[middles], firsts])
+            kinds = np.array([LAST_TOKEN, _MIDDLE_TOKEN, *middles], np.uint64)
+            kinds = kinds.repeat([len(lasts), 1, len(firsts)])
+        shards = _hashed(tokens) * dealing.shards >> _HASH_BITS
+        self._by_shard = shards.astype(np.min_scalar_type(dealing.shards)).argsort(kind="stable")
+        self.shared_names = np.stack([tokens, kinds]).take(self._by_shard, axis=1)
+        self.shards = shards.take(self._by_shard)
 
     def shared_sums(self) -> np.ndarray:
         """This bucket's part of each shared sum, as a column of four numbers."""
-        return self._sums.take(self._shared, axis=1)
+        of_lasts = np.pad(self._preceded[None], ((0, 3), (0, 0)))
+        sums = np.hstack([of_lasts, *self._own_sums()]) if self._is_split else of_lasts
+        return sums.take(self._by_shard, axis=1)
 
     def held_out(
         self,
@@ -156,15 +183,16 @@ class Bucket:
         uniform: float,
     ) -> np.ndarray:
         """The chance that each entry's trigram would have if it had been counted once less."""
-        sums = self._sums.copy()
+        sums = np.empty(shared_totals.shape, np.int64)
         for row, totals in zip(sums, shared_totals):
-            row[self._shared] = totals
-        of_lasts, of_middles, of_contexts = np.hsplit(sums, self._order_starts)
+            row[self._by_shard] = totals
+        of_lasts, *higher = np.hsplit(sums, [len(self._preceded), len(self._preceded) + 1])
+        of_middles, of_contexts = higher if self._is_split else self._own_sums()
         nothing = np.zeros(of_lasts.shape[1], np.int64)
         orders = (
             (of_lasts[0], unigram_sums[:, None], nothing, nothing),
             (self.bigram_counts, of_middles, self._middle, self._last),
-            (self.trigram_counts, of_contexts, self._context, self._suffix),
+            (self.trigram_counts, of_contexts, self._contexts[1], self._suffix),
         )
         chances = np.full((2, 1), uniform)
         for (count, (total, *seen), context, suffix), taken in zip(orders, discounts):
@@ -178,26 +206,29 @@ class Bucket:
         held_out[self._order] = chances[1].repeat(np.diff(self._bounds))
         return held_out
 
+    @cached_property
+    def _contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each context, which ends in its first code, and the context of each trigram."""
+        return distinct(self._middle.take(self._suffix) << self._bits | self._first)
+
+    def _own_sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sums over this bucket's contexts of one token and of two."""
+        of_middles = _context_sums(self._middle, self.bigram_counts)
+        return of_middles, _context_sums(self._contexts[1], self.trigram_counts)
+
 
 def pack(table: np.ndarray, width: int = 3) -> bytes:
     """Compress rows of 64-bit numbers, of which most fit into ``width`` bytes, without loss."""
     values, limit = table.ravel().view("<u8"), 256**width - 1
     narrow = np.minimum(values, limit).astype("<u4" if width <= 4 else "<u8", copy=False)
-    # Bytes of the same significance resemble each other, so they are put side by side.
-    planes = [(narrow >> 8 * place).astype("u1") for place in range(width)]
-    content = b"".join([*planes, values.take(np.flatnonzero(narrow == limit))])
-    header = np.array([*table.shape, len(content)], "<u4").tobytes()
-    return header + pa.compress(content, "zstd", asbytes=True)
+    wide = values.take(np.flatnonzero(narrow == limit))
+    return _compressed(*table.shape, [*_planes(narrow, width), wide])
 
 
 def unpack(packed: bytes, width: int = 3) -> np.ndarray:
     """The numbers that were packed with this width, unsigned."""
-    rows, columns, length = np.frombuffer(packed[:_HEADER_BYTES], "<u4").tolist()
-    content = np.frombuffer(pa.decompress(packed[_HEADER_BYTES:], length, "zstd"), "u1")
-    values = np.zeros(rows * columns, "<u4" if width <= 4 else "<u8")
-    for plane in content[: width * len(values)].reshape(width, -1)[::-1]:
-        values <<= 8
-        values |= plane
+    rows, columns, content = _decompressed(packed)
+    values = _joined(content[: width * rows * columns], width)
     wide = np.flatnonzero(values == 256**width - 1)
     values = values.astype("<u8", copy=False)
     values[wide] = content[width * len(values) :].view("<u8")
@@ -205,8 +236,8 @@ def unpack(packed: bytes, width: int = 3) -> np.ndarray:
 
 
 def shortened(codes: np.ndarray) -> np.ndarray:
-    """64-bit codes with ``UNLISTED`` in place of the long ones."""
-    return np.minimum(codes, UNLISTED).view(np.int64)
+    """The codes in 64 bits, with ``UNLISTED`` in place of the long ones."""
+    return np.minimum(codes, UNLISTED).astype(np.uint64, copy=False).view(np.int64)
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
@@ -220,6 +251,10 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the place of each key among them."""
+    if keys.max(initial=0) < len(keys):
+        occurs = np.zeros(len(keys), bool)
+        occurs[keys] = True
+        return np.flatnonzero(occurs).astype(keys.dtype), (np.cumsum(occurs) - 1)[keys]
     order, places = stable_order(keys), np.empty(len(keys), np.int64)
     found, places[order] = _ranked(keys.take(order))
     return found, places
@@ -232,13 +267,42 @@ def _ranked(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ascending.take(np.flatnonzero(is_new)), np.cumsum(is_new) - 1
 
 
-def _numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _numbered(sent: Sequence[Entries]) -> tuple[np.ndarray, np.ndarray]:
     """All short codes followed by the long ones that occur, and each code's place among them."""
-    places, long = codes.ravel().astype(np.int64), np.flatnonzero(codes > UNLISTED)
-    long_codes, found = distinct(codes.take(long))
-    places[long] = UNLISTED + 1 + found
+    long_codes, found = distinct(np.concatenate([entries.unlisted for entries in sent]))
+    found += UNLISTED + 1
+    places = [entries.codes.astype("u4") for entries in sent]
+    bounds = pairwise(offsets_of([len(entries.unlisted) for entries in sent]))
+    for table, (start, end) in zip(places, bounds):
+        table.ravel()[np.flatnonzero(table == UNLISTED)] = found[start:end]
     numbered = np.append(np.arange(UNLISTED + 1, dtype=np.uint64), long_codes)
-    return numbered, places.reshape(codes.shape)
+    return numbered, np.hstack(places)
+
+
+def _planes(values: np.ndarray, width: int) -> list[np.ndarray]:
+    """Bytes of the same significance resemble each other, so they are put side by side."""
+    return [(values >> 8 * place).astype("u1") for place in range(width)]
+
+
+def _joined(planes: np.ndarray, width: int) -> np.ndarray:
+    """The numbers that were cut into so many planes, in the narrowest type that holds them."""
+    *lower, highest = planes.reshape(width, -1)
+    values = highest.astype(np.min_scalar_type(256**width - 1))
+    for plane in reversed(lower):
+        values <<= 8
+        values |= plane
+    return values
+
+
+def _compressed(rows: int, columns: int, pieces: Sequence[np.ndarray]) -> bytes:
+    content = b"".join(pieces)
+    header = np.array([rows, columns, len(content)], "<u4").tobytes()
+    return header + pa.compress(content, "zstd", asbytes=True)
+
+
+def _decompressed(packed: bytes) -> tuple[int, int, np.ndarray]:
+    rows, columns, length = np.frombuffer(packed[:_HEADER_BYTES], "<u4").tolist()
+    return rows, columns, np.frombuffer(pa.decompress(packed[_HEADER_BYTES:], length, "zstd"), "u1")
 
 
 def _interpolated(

@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 from stocktide.llm.arrays import Words, find_sorted, from_binary, stable_order, to_binary
 from stocktide.llm.copy_weights import CopyWeights, copy_sketches
 from stocktide.llm.corpus import DOC_KEY_FIELD, doc_key, whole_text
-from stocktide.llm.held_out import CodeCounts, HeldOutScorer, stored_codes
+from stocktide.llm.held_out import CodeCounts, HeldOutScorer
 from stocktide.llm.ngrams import FUNCTION_WORDS, SHAPE_TOKENS, CommonWords, FormCoder, WordCoder
 from stocktide.llm.tasks import Columns, map_partitions, slices
+from stocktide.llm.trigram_blocks import stored_codes
 from stocktide.llm.trigram_buckets import END, UNLISTED
 from stocktide.llm.unigrams import MAX_LISTED_WORD_BYTES
 from stocktide.operators.lineage import stored_briefly
